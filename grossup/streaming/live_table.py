@@ -1,0 +1,38 @@
+"""Exactly-once upserts from a stream into a Parquet table."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from grossup.sources.stored import StoredTable
+
+WRITES_BEFORE_COMPACTION = 32
+
+
+class LiveTable:
+    """A stored table that takes each batch's changes as an append and resolves them by key when read.
+
+    A batch therefore costs its own size and not the table's. Now and then the changes are folded
+    into one write. Without ``resolve`` the table is a plain log.
+    """
+
+    def __init__(self, stored: StoredTable, resolve: Callable[[DataFrame], DataFrame] | None = None):
+        self.stored = stored
+        self.resolve = resolve
+
+    def read(self) -> DataFrame:
+        changes = self.stored.read()
+        return self.resolve(changes) if self.resolve else changes
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Take in a batch, unless the table has it already because the stream is replaying it after a stop."""
+        receipt = self.stored.receipt()
+        if receipt is None:
+            self.stored.create(changes, batch_id=batch_id)
+        elif batch_id <= receipt["batch_id"]:
+            # The batch must still be computed, or stateful steps before it would not commit their state.
+            changes.write.format("noop").mode("append").save()
+        elif self.resolve and len(receipt["writes"]) >= WRITES_BEFORE_COMPACTION:
+            self.stored.create(self.resolve(self.stored.read().unionByName(changes)), replace=True, batch_id=batch_id)
+        else:
+            self.stored.append(changes, batch_id=batch_id)
