@@ -8,7 +8,7 @@ from grossup.functions import predicates as is_
 from grossup.functions.codes import yes_no_code
 from grossup.functions.measures import COMPOSITE_MEASURES, add_up, headcount_share, in_thousands, or_zero, total
 from grossup.functions.sql import all_of, is_in
-from grossup.operators.frames import aggregate, project, union_all, with_columns
+from grossup.operators.frames import aggregate, apply_layout, project, union_all, with_columns
 from grossup.operators.imputation.prepare import fill_zeros
 from grossup.operators.sites import PRODUCT
 from grossup.operators.weights import WEIGHTS, apply_weights
@@ -160,7 +160,7 @@ def archive(base: DataFrame, ni: DataFrame | None, merge_sites: bool = False) ->
     rows = project(_both(base, ni), (*categories, *q.VALUE_COLUMNS), **categories)
     if merge_sites:
         rows = aggregate(rows, list(categories), {name: total(name) for name in q.VALUE_COLUMNS})
-    return project(rows, ARCHIVE_LAYOUT, **dict.fromkeys(RETIRED_QUESTIONS, "0D"))
+    return apply_layout(rows, ARCHIVE_LAYOUT, **dict.fromkeys(RETIRED_QUESTIONS, "0D"))
 
 
 def national_accounts(base: DataFrame) -> DataFrame:

@@ -8,24 +8,30 @@ from pyspark.sql import functions as F
 
 from grossup.errors import DataError
 from grossup.functions.sql import Scalar, all_of, literal, quoted
-from grossup.sources.files import Location
 
-BROADCAST_BYTES = 4 << 20
-BROADCAST_FILES = 64
 SUMMARY_ROWS = 100_000
 
 
 def with_columns(rows: DataFrame, columns: Mapping[str, str] | None = None, /, **more: str) -> DataFrame:
     """Replace or add columns in one projection; each expression sees the row as it was."""
-    changes = {**(columns or {}), **more}
-    kept = {name: quoted(name) for name in rows.columns}
-    return rows.selectExpr(*{**kept, **{name: f"{sql} AS {quoted(name)}" for name, sql in changes.items()}}.values())
+    return rows.withColumns({name: F.expr(sql) for name, sql in {**(columns or {}), **more}.items()})
 
 
 def project(rows: DataFrame, layout: Sequence[str], /, **derived: str) -> DataFrame:
-    """The columns of ``layout`` in its order: derived if named so, else copied, else null text."""
-    sources = {**{name: quoted(name) for name in rows.columns}, **derived}
-    return rows.selectExpr(*(f"{sources.get(name, 'string(NULL)')} AS {quoted(name)}" for name in layout))
+    """The columns of ``layout`` in its order, each copied unless it is ``derived``."""
+    return rows.selectExpr(*(f"{derived[name]} AS {quoted(name)}" if name in derived else quoted(name) for name in layout))
+
+
+def apply_layout(rows: DataFrame, layout: Sequence[str], /, **derived: str) -> DataFrame:
+    """Like ``project``, for a file layout that may declare columns which the data lacks; these are null."""
+    absent = [name for name in layout if name not in rows.columns]
+    return project(rows, layout, **{**dict.fromkeys(absent, "string(NULL)"), **derived})
+
+
+def held(rows: DataFrame, columns: Iterable[str]) -> tuple[str, ...]:
+    """Those of ``columns`` that ``rows`` has."""
+    present = set(rows.columns)
+    return tuple(name for name in columns if name in present)
 
 
 def aggregate(
@@ -47,9 +53,9 @@ def union_all(*frames: DataFrame) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), map(with_flags, frames))
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: str | Column = "line_no") -> DataFrame:
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column] = ("line_no",)) -> DataFrame:
     """The first row of each key. Spark applies the limit in each task before it shuffles."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(order))
+    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("position", position).where("position = 1").drop("position")
 
 
@@ -81,12 +87,3 @@ def collect_summary(summary: DataFrame, what: str) -> list[Row]:
     if len(rows) > SUMMARY_ROWS:
         raise DataError(f"there are more than {SUMMARY_ROWS} {what}, so their codes cannot be sound")
     return rows
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Broadcast a lookup whose files are measured to be small; a larger one is joined by shuffle."""
-    files = table.inputFiles()
-    if 0 < len(files) <= BROADCAST_FILES:
-        if sum(Location.of_uri(table.sparkSession, file).size() for file in files) <= BROADCAST_BYTES:
-            return F.broadcast(table)
-    return table

@@ -1,6 +1,9 @@
 """Filling in non-response.
 
-``prepare`` brings both forms into one layout. ``ratios`` carries last period's rows forward and
-grows them. Units without history are given civil or defence by ``civil_defence`` and values by
-``means``. ``breakdowns`` then splits imputed and short-form totals into their parts.
+``prepare`` turns both forms into classed lines. ``ratios`` carries last period's lines forward
+and grows them. Units without history are given civil or defence by ``civil_defence`` and values
+by ``means``. ``breakdowns`` then splits imputed and short-form totals into their parts.
+
+The steps after ``prepare`` work on whichever value columns the lines hold, so a job that needs
+only spend never ranks or stores the other forty-nine.
 """

@@ -1,6 +1,7 @@
 """Splitting imputed and short-form masters into their parts, in the proportions of clear long forms."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,88 +10,108 @@ from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.measures import or_zero, staff_totals, total
 from grossup.functions.sql import all_of, array_of, is_in
-from grossup.operators.frames import aggregate, broadcast_if_small, with_columns
+from grossup.operators.frames import aggregate, held, with_columns
 from grossup.operators.imputation.means import DONOR, donor_place
+from grossup.operators.imputation.targets import CLASS, by_class
+from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small
 
-PARTS = tuple(q.MASTER_OF)
-MONEY_PARTS = tuple(part for part in PARTS if part in q.MONEY_COLUMNS)
-
+# The largest firms are unlike any short form, so their classes take no part in expansion.
 ORDINARY_CLASS = f"({is_.VALID_CLASS} AND NOT contains(imp_class, '_{q.REFERENCE_LIST_CELL}'))"
 EXPANDED = all_of(is_.SHORT, is_in("imp_marker", ["R", "TMI", "constructed"]), ORDINARY_CLASS)
 
+# Pool of clear long lines: (the column that divides it, the lines that belong to it).
+POOLS = {
+    "donor_shares": ("imp_class", "is_donor"),
+    "class_shares": ("imp_class", ORDINARY_CLASS),
+    "wider_shares": ("q200", ORDINARY_CLASS),
+}
 
-def donor_pools(rows: DataFrame, means: DataFrame) -> DataFrame:
-    """Sums of clear long lines by class and by whether they were trimmed: one pass that all proportions come from."""
-    bounds = {
-        f"{end}_{master}": f"max(if(variable = '{master}', {end}_kept, NULL))"
-        for master in q.MONEY_MASTERS
-        for end in ("lowest", "highest")
-    }
-    kept_range = aggregate(means.where(is_.LONG), ["imp_class"], bounds)
-    standing = {"is_donor": DONOR}
-    for master in q.MONEY_MASTERS:
-        place = donor_place(master)
-        standing[f"{master}_trimmed"] = f"{DONOR} AND ({place} < lowest_{master} OR {place} > highest_{master})"
-    lines = rows.where(all_of(is_.CLEAR, is_.LONG)).join(broadcast_if_small(kept_range), "imp_class", "left")
-    return aggregate(
-        with_columns(lines, standing),
-        ["imp_class", "q200", *standing],
-        {name: total(name) for name in (*q.MASTERS, *PARTS)},
-        **{f"{master}_positive": f"count_if({master} > 0)" for master in q.MASTERS},
-    )
 
+class Proportions(NamedTuple):
+    """For each pool of donors, an array of the shares that ``parts`` have of their masters."""
 
-def split_imputed_money(rows: DataFrame, pools: DataFrame) -> DataFrame:
-    """Break down the money of long TMI lines like that of the donors behind their means."""
-    shares = aggregate(pools.where("is_donor"), ["imp_class"], shares=_shares(MONEY_PARTS))
-    paired = rows.join(broadcast_if_small(shares), "imp_class", "left").withColumn(
-        "splits", F.expr(f"{is_.LONG} AND imp_marker = 'TMI'")
-    )
-    return _split(paired, MONEY_PARTS, lambda index: f"shares[{index}]").drop("shares", "splits")
+    parts: Sequence[str]
+    table: DataFrame
+
+    def attach(self, rows: DataFrame, pool: str) -> DataFrame:
+        key, _ = POOLS[pool]
+        shares = self.table.where(F.col("pool") == pool).selectExpr(f"member AS {key}", f"shares AS {pool}")
+        return rows.join(broadcast_if_small(shares), key, "left")
 
 
-def expand_short_forms(rows: DataFrame, pools: DataFrame, least_donors: int) -> DataFrame:
-    """Estimate the breakdowns that short forms don't ask for.
+def donor_proportions(long_lines: DataFrame, means: DataFrame, least_donors: int) -> Proportions:
+    """Every pool's proportions, from one pass over the clear long lines that trimming keeps.
 
-    A class with more than ``least_donors`` positive donors gives its own proportions; otherwise
-    all civil or all defence donors do. The largest firms are unlike any short form and stay out.
+    Staff follow the trimming of in-house spend. A share is 0 unless the master's sum is positive,
+    and a class's own share is null unless it has more than ``least_donors`` positive donors.
     """
-    ordinary = pools.where(ORDINARY_CLASS)
-    own = aggregate(ordinary, ["imp_class"], own=_shares(PARTS, least_donors))
-    wider = aggregate(ordinary, ["q200"], wider=_shares(PARTS))
-    paired = (
-        rows.join(broadcast_if_small(own), "imp_class", "left")
-        .join(broadcast_if_small(wider), "q200", "left")
-        .withColumn("splits", F.expr(EXPANDED))
+    parts = held(long_lines, q.MASTER_OF)
+    memberships = ", ".join(f"'{pool}', if({belongs}, {key}, NULL)" for pool, (key, belongs) in POOLS.items())
+    pooled = _kept_sums(long_lines, means, parts).selectExpr("*", f"explode(map({memberships})) AS (pool, member)")
+    by_pool = pooled.where("member IS NOT NULL").repartition("pool", "member")
+    share = f"""CASE WHEN pool = 'class_shares' AND sum(donors) <= {least_donors} THEN NULL
+                     WHEN sum(whole) > 0 THEN sum(part) / sum(whole) ELSE 0D END"""
+    shares = aggregate(by_pool, ["pool", "member", "part_no"], share=share)
+    table = aggregate(shares, ["pool", "member"], shares="sort_array(collect_list(struct(part_no, share))).share")
+    return Proportions(parts, materialise(table, "proportions"))
+
+
+def _kept_sums(long_lines: DataFrame, means: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """A few rows per class and part: the sums of the ``part`` and of its ``whole``, and the positive ``donors``."""
+    masters = held(long_lines, q.MASTERS)
+    ranges = by_class(means, "struct(lowest_kept, highest_kept)", "kept")
+    standing = {"is_donor": DONOR}
+    for master in held(long_lines, q.MONEY_MASTERS):
+        kept = f"{donor_place(master)} BETWEEN kept['{master}'].lowest_kept AND kept['{master}'].highest_kept"
+        standing[f"{master}_trimmed"] = f"{DONOR} AND NOT {kept}"
+    sums = aggregate(
+        with_columns(long_lines.where(is_.CLEAR).join(broadcast_if_small(ranges), list(CLASS), "left"), standing),
+        ["imp_class", "q200", *standing],
+        parts=array_of(map(total, parts)),
+        masters=array_of(
+            f"struct({total(master)} AS whole, count_if({master} > 0) AS donors, "
+            f"{master if master in q.MONEY_MASTERS else 'q211'}_trimmed AS trimmed)"
+            for master in masters
+        ),
+    )
+    master_numbers = array_of(str(masters.index(q.MASTER_OF[part])) for part in parts)
+    return (
+        sums.selectExpr("*", "posexplode(parts) AS (part_no, part)")
+        .withColumn("master", F.expr(f"masters[{master_numbers}[part_no]]"))
+        .select("imp_class", "q200", "is_donor", "part_no", "part", "master.*")
+        .where("NOT trimmed")
     )
-    return _split(paired, PARTS, lambda index: f"coalesce(own[{index}], wider[{index}], 0D)").drop("own", "wider", "splits")
 
 
-def rebuild_staff_totals(rows: DataFrame) -> DataFrame:
-    """Total the staff parts of long lines. Expanded short lines keep their masters and gain only the totals by sex."""
-    rebuilt = {
-        name: f"if({is_.LONG if name in q.MASTERS else f'{is_.LONG} OR {EXPANDED}'}, {parts}, {name})"
-        for name, parts in staff_totals(null_as_zero=False).items()
+def split_imputed_money(long_lines: DataFrame, proportions: Proportions) -> DataFrame:
+    """Break down the money of TMI lines like that of the donors behind their means."""
+    amounts = {
+        part: f"if(imp_marker = 'TMI', {q.MASTER_OF[part]} * donor_shares[{index}], {part})"
+        for index, part in enumerate(proportions.parts)
+        if part in q.MONEY_COLUMNS
     }
-    return with_columns(rows, rebuilt)
+    return with_columns(proportions.attach(long_lines, "donor_shares"), amounts).drop("donor_shares")
 
 
-def _shares(parts: Sequence[str], least_donors: int | None = None) -> str:
-    """Aggregate over pools: each part's share of its master, 0 unless the master's sum is positive.
-
-    Staff follow the trimming of in-house spend. With ``least_donors``, a master that has no more
-    positive donors than that gives null.
-    """
+def expand_short_forms(short_lines: DataFrame, proportions: Proportions) -> DataFrame:
+    """Add the breakdowns that short forms don't ask for: like their class's, or else like all civil or defence work."""
+    paired = proportions.attach(proportions.attach(short_lines, "class_shares"), "wider_shares")
+    wholes = {f"{master}_whole": f"if({EXPANDED}, {or_zero(master)}, NULL)" for master in held(short_lines, q.MASTERS)}
+    amounts = {
+        part: f"{q.MASTER_OF[part]}_whole * coalesce(class_shares[{index}], wider_shares[{index}], 0D)"
+        for index, part in enumerate(proportions.parts)
+    }
+    return with_columns(with_columns(paired, wholes), amounts).drop(*wholes, *POOLS)
 
-    def share(part: str) -> str:
-        master = q.MASTER_OF[part]
-        kept = f"NOT {master if master in q.MONEY_MASTERS else 'q211'}_trimmed"
-        ratio = f"if({total(master, kept)} > 0, {total(part, kept)} / {total(master, kept)}, 0D)"
-        return ratio if least_donors is None else f"if({total(f'{master}_positive', kept)} > {least_donors}, {ratio}, NULL)"
 
-    return array_of(map(share, parts))
+def total_long_staff(long_lines: DataFrame) -> DataFrame:
+    """Rebuild the staff totals of long lines from their parts; a null part gives a null total."""
+    totals = staff_totals(null_as_zero=False)
+    return with_columns(long_lines, {name: f"if({is_.LONG}, {parts}, {name})" for name, parts in totals.items()})
 
 
-def _split(rows: DataFrame, parts: Sequence[str], share: Callable[[int], str]) -> DataFrame:
-    amounts = {part: f"{or_zero(q.MASTER_OF[part])} * {share(index)}" for index, part in enumerate(parts)}
-    return with_columns(rows, {part: f"if(splits, {amount}, {part})" for part, amount in amounts.items()})
+def total_short_staff(expanded: DataFrame) -> DataFrame:
+    """Add the totals by sex to expanded short lines, which keep the masters that they reported."""
+    totals = staff_totals(null_as_zero=False)
+    return with_columns(expanded, {name: parts for name, parts in totals.items() if name not in q.MASTERS})

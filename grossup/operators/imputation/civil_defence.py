@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from grossup.functions import predicates as is_
 from grossup.functions.codes import BUSINESS_CLASS
 from grossup.functions.sql import all_of, any_of, first_true
-from grossup.operators.frames import aggregate, broadcast_if_small, join_null_safe
+from grossup.operators.frames import aggregate, join_null_safe
+from grossup.sources.sizes import broadcast_if_small
 
 SEEDS = 1000
 GROUP = ("largest_firms", "pg_alpha", "rusic")

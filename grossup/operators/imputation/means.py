@@ -3,19 +3,19 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from grossup import questionnaire as q
 from grossup.errors import DataError
 from grossup.functions import predicates as is_
-from grossup.functions.sql import all_of, array_of, first_true, is_in, quoted
-from grossup.operators.frames import aggregate, broadcast_if_small, join_null_safe, with_columns
+from grossup.functions.sql import all_of, first_true, is_in, quoted
+from grossup.operators.frames import aggregate, held, join_null_safe, with_columns
 from grossup.operators.imputation.targets import ALL_TARGETS, CLASS, SERIES, by_class, per_target
 from grossup.operators.ranking import trim_by_rank
 from grossup.questionnaire import ROW_KEY
 from grossup.settings import Trim
 from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small
 
 CLASSED_LINE = all_of(is_.DETAIL, is_.IMPUTABLE_FORM, is_.IN_IMPUTATION, is_.VALID_CLASS)
 DONOR = all_of(is_.CLEAR, f"NOT {is_.POSTCODE_ONLY}", CLASSED_LINE)
@@ -33,7 +33,8 @@ def donor_place(value: str) -> str:
 
 def trim_donors(rows: DataFrame, trim: Trim) -> DataFrame:
     """One row per donor and target, ranked within its class with the extremes flagged."""
-    values = rows.where(DONOR).selectExpr(*ROW_KEY, *CLASS, f"{SIZE_ORDER} AS size_order", per_target(value="{}"))
+    each_target = per_target(held(rows, ALL_TARGETS), value="{}")
+    values = rows.where(DONOR).selectExpr(*ROW_KEY, *CLASS, f"{SIZE_ORDER} AS size_order", each_target)
     return trim_by_rank(values, SERIES, DONOR_ORDER[1:], trim)
 
 
@@ -61,15 +62,13 @@ def trimmed_means(donors: DataFrame) -> DataFrame:
 
 def impute_trimmed_means(rows: DataFrame, means: DataFrame) -> DataFrame:
     """Give recipients their class's means, even over doubtful reported values, and mark them TMI."""
-    profiles = by_class(means, "trimmed_mean", prefix="mean").selectExpr(
-        *CLASS, f"{array_of(f'mean_{target}' for target in ALL_TARGETS)} AS means"
-    )
+    profiles = broadcast_if_small(by_class(means, "trimmed_mean", "means"))
     marked = with_columns(
-        rows.join(broadcast_if_small(profiles), list(CLASS), "left"),
+        rows.join(profiles, list(CLASS), "left"),
         imp_marker=f"if({RECIPIENT}, if(means IS NULL, 'No mean found', 'TMI'), imp_marker)",
         means=f"if({RECIPIENT}, means, NULL)",
     )
-    targets = {target: f"coalesce(means[{index}], {target})" for index, target in enumerate(ALL_TARGETS)}
+    targets = {target: f"coalesce(means['{target}'], {target})" for target in held(rows, ALL_TARGETS)}
     return with_columns(marked, targets, q604="if(means IS NULL, q604, 'Yes')").drop("means")
 
 

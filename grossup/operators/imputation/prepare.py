@@ -1,80 +1,98 @@
-"""Bringing long and short forms into the one layout that imputation works on."""
+"""Turning long and short forms into the classed lines that imputation works on."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.codes import BUSINESS_CLASS, NONPROFIT_CLASS
 from grossup.functions.measures import civil_or_defence, headcount_share, round_staff, total
-from grossup.functions.sql import all_of, any_of, first_true
+from grossup.functions.sql import all_of, array_of, first_true
 from grossup.functions.text import standard_postcode
-from grossup.operators.frames import aggregate, with_columns
+from grossup.operators.frames import aggregate, project, with_columns
+from grossup.operators.lookups import add_product_group
 from grossup.operators.units import first_answer, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY
 
-# Unit columns that every row takes from its head row.
-HEAD_COLUMNS = ("period", "status", "formtype", "selectiontype", "cellnumber", "rusic", "employees", "referencepostcode")
+# Unit columns that every line takes from its head row.
+HEAD_COLUMNS = tuple("period status formtype selectiontype cellnumber rusic employees referencepostcode".split())
 LINE_COLUMNS = ("q200", "pg_alpha", "pg_numeric", "q601", "q602", "q604", "imp_class", "imp_marker")
-LAYOUT = (*ROW_KEY, *HEAD_COLUMNS, *LINE_COLUMNS, *q.VALUE_COLUMNS)
+
+# What a line holds besides its values.
+DESCRIPTION = (*ROW_KEY, *HEAD_COLUMNS, *LINE_COLUMNS)
+
+CONSTRUCTION_FLAGS = ("is_constructed", "force_imputation")
+MARKER = first_true({"constructed": "is_constructed AND NOT force_imputation", "R": is_.CLEAR, "no_imputation": "true"})
 
 # The short-form questions that hold each master's civil and defence amounts.
 SHORT_FORM_SOURCES = {"q211": ("q701", "q702"), "q305": ("q703", "q704"), "emp_total": ("q706", "q707")}
 
 
-def with_unit_facts(responses: DataFrame) -> DataFrame:
-    """Give each row what holds for its whole unit; the other steps here start from this.
+def with_construction_flags(responses: DataFrame) -> DataFrame:
+    """Responses that haven't been through construction, flagged as untouched by it."""
+    missing = [flag for flag in CONSTRUCTION_FLAGS if flag not in responses.columns]
+    return with_columns(responses, dict.fromkeys(missing, "false")) if missing else responses
+
+
+def long_forms(responses: DataFrame) -> DataFrame:
+    """The rows of units whose head row is long, each beside what holds for its whole unit.
 
     The head row's unit columns replace the row's own. ``is_head`` marks that row, and the
     ``unit_`` columns hold the unit's first answers and its salary totals.
     """
     from_head_row = (*HEAD_COLUMNS, "legalstatus", "region")
-    if "is_constructed" not in responses.columns:
-        responses = responses.withColumns({"is_constructed": F.lit(False), "force_imputation": F.lit(False)})
+    responses = with_construction_flags(responses)
     facts = summarise_units(
         responses,
-        {f"unit_{question}": first_answer(question) for question in ("q604", *q.STAFF_QUESTIONS)},
         head=from_head(["instance", *from_head_row]),
+        unit_q604=first_answer("q604"),
+        unit_staff=array_of(map(first_answer, q.STAFF_QUESTIONS)),
         unit_salaries=total("q202"),
         unit_civil_salaries=total("q202", where="q200 = 'C'"),
         unit_defence_salaries=total("q202", where="q200 = 'D'"),
         unit_constructed="bool_or(is_constructed)",
     )
-    head_columns = {name: f"head.{name}" for name in from_head_row}
-    return with_columns(join_summary(responses, facts), head_columns, is_head="instance <=> head.instance").drop("head")
+    return with_columns(
+        join_summary(responses, facts.where(f"head.formtype = '{q.LONG_FORM}'")),
+        {name: f"head.{name}" for name in from_head_row},
+        is_head="instance <=> head.instance",
+        source_instance="instance",
+        q604="unit_q604",
+        like_salaries=civil_or_defence("unit_civil_salaries", "unit_defence_salaries"),
+    )
 
 
 def apportion_staff(rows: DataFrame) -> DataFrame:
-    """Share a long form's unit-level staff numbers among its lines in proportion to salaries.
+    """Share the unit-level staff numbers of ``long_forms`` among their rows in proportion to salaries.
 
     Full-time equivalents are shared within civil and within defence, headcounts over the whole unit.
     """
 
-    def share(answer: str, salaries: str, without_salaries: str) -> str:
-        amount = round_staff(f"({answer} * q202) / {salaries}")
+    def answer(question: str) -> str:
+        return f"unit_staff[{q.STAFF_QUESTIONS.index(question)}]"
+
+    def share(staff: str, salaries: str, without_salaries: str) -> str:
+        amount = round_staff(f"({staff} * q202) / {salaries}")
         return f"CASE WHEN {salaries} > 0 THEN {amount} WHEN {salaries} = 0 THEN {without_salaries} END"
 
-    staff = {}
+    shares = {}
     for column, civil, defence in zip(q.FTE_COLUMNS, q.CIVIL_FTE_QUESTIONS, q.DEFENCE_FTE_QUESTIONS):
-        staff[column] = share(civil_or_defence(f"unit_{civil}", f"unit_{defence}"), "like_salaries", "0D")
+        shares[column] = share(civil_or_defence(answer(civil), answer(defence)), "like_salaries", "0D")
     for column, question in zip(q.HEADCOUNT_COLUMNS, q.HEADCOUNT_QUESTIONS):
-        staff[column] = share(f"unit_{question}", "unit_salaries", f"if({is_.UNIT_LEVEL}, NULL, 0D)")
-    rows = rows.withColumn("like_salaries", F.expr(civil_or_defence("unit_civil_salaries", "unit_defence_salaries")))
-    staffed = with_columns(rows, staff).drop("like_salaries")
-    return staffed.withColumn("headcount_total", F.col("headcount_tot_m") + F.col("headcount_tot_f"))
+        shares[column] = share(answer(question), "unit_salaries", "if(source_instance = 0, NULL, 0D)")
+    return with_columns(with_columns(rows, shares), headcount_total="headcount_tot_m + headcount_tot_f")
 
 
 def repair_no_activity(rows: DataFrame) -> DataFrame:
-    """Leave long forms that are unreturned or report no research with exactly one detail row.
+    """Leave ``long_forms`` that are unreturned or report no research with exactly one detail row.
 
     It is there to be imputed or to count as a zero; detail rows that contradict a 'No' are dropped.
     """
-    instances = f"""CASE WHEN NOT {is_.LONG} THEN array(instance)
-                         WHEN {is_.UNRETURNED} AND NOT unit_constructed THEN if(is_head, array(1L), NULL)
-                         WHEN unit_q604 = 'No' THEN if(instance = 0, array(0L, 1L), NULL)
+    instances = f"""CASE WHEN {is_.UNRETURNED} AND NOT unit_constructed THEN if(is_head, array(1L), NULL)
+                         WHEN {is_.NO_ACTIVITY} THEN if(instance = 0, array(0L, 1L), NULL)
                          ELSE array(instance) END"""
-    traced = with_columns(rows, source_instance="instance", q604=f"if({is_.LONG}, unit_q604, q604)")
-    return traced.withColumn("instance", F.explode(F.expr(instances)))
+    return with_columns(rows, instance=f"explode({instances})")
 
 
 def contradicted_no_activity(responses: DataFrame) -> DataFrame:
@@ -82,33 +100,29 @@ def contradicted_no_activity(responses: DataFrame) -> DataFrame:
     units = summarise_units(
         responses, head=from_head(["formtype"]), answer=first_answer("q604"), has_detail=f"bool_or({is_.DETAIL})"
     )
-    return join_summary(responses, units.where(f"head.formtype = '{q.LONG_FORM}' AND answer = 'No' AND has_detail"), "semi")
+    contradicted = units.where(f"head.formtype = '{q.LONG_FORM}' AND answer = 'No' AND has_detail")
+    return join_summary(responses, contradicted, "semi")
 
 
-def fill_zeros(rows: DataFrame, columns: tuple[str, ...], where: str) -> DataFrame:
+def fill_zeros(rows: DataFrame, columns: Sequence[str], where: str) -> DataFrame:
     """Read boxes left empty as 0 on the rows that meet ``where``."""
-    filled = {name: f"coalesce({name}, empty_box)" for name in columns}
-    return with_columns(rows.withColumn("empty_box", F.expr(f"if({where}, 0D, NULL)")), filled).drop("empty_box")
-
-
-def split_short_forms(rows: DataFrame) -> DataFrame:
-    """Turn each short form into an instance 0, a civil line and a defence line, holding only the masters."""
-    instances = f"CASE WHEN NOT {is_.SHORT} THEN array(instance) WHEN is_head THEN array(0L, 1L, 2L) END"
-    lines = (
-        fill_zeros(rows, q.SHORT_FORM_QUESTIONS, is_.CLEAR)
-        .withColumn("is_short", F.expr(is_.SHORT))
-        .withColumn("instance", F.explode(F.expr(instances)))
-        .withColumn("q200", F.expr("if(is_short, CASE instance WHEN 1 THEN 'C' WHEN 2 THEN 'D' END, q200)"))
+    return with_columns(rows, {name: f"coalesce({name}, if({where}, 0D, NULL))" for name in columns})
+
+
+def split_short_forms(heads: DataFrame) -> DataFrame:
+    """Turn each short head row into an instance 0, a civil line and a defence line, which hold only the masters."""
+    forms = fill_zeros(heads.where(is_.SHORT), q.SHORT_FORM_QUESTIONS, is_.CLEAR).drop("instance", "q200")
+    lines = forms.selectExpr("*", "explode(map(0L, NULL, 1L, 'C', 2L, 'D')) AS (instance, q200)")
+    return with_columns(
+        lines,
+        {master: civil_or_defence(*sources) for master, sources in SHORT_FORM_SOURCES.items()},
+        headcount_total=civil_or_defence(*map(headcount_share, SHORT_FORM_SOURCES["emp_total"])),
     )
-    masters = {master: civil_or_defence(*sources) for master, sources in SHORT_FORM_SOURCES.items()}
-    masters["headcount_total"] = civil_or_defence(*map(headcount_share, SHORT_FORM_SOURCES["emp_total"]))
-    values = {name: f"if(is_short, {masters.get(name, 'NULL')}, {name})" for name in q.VALUE_COLUMNS}
-    return with_columns(lines, values).drop("is_short")
 
 
-def remove_defence(rows: DataFrame) -> DataFrame:
-    """Keep non-profit work civil. A defence line is dropped, or emptied if it also names a site."""
-    emptied = {name: f"if(q200 = 'D', NULL, {name})" for name in q.VALUE_COLUMNS}
+def remove_defence(rows: DataFrame, values: Sequence[str] = q.VALUE_COLUMNS) -> DataFrame:
+    """Keep non-profit work civil. A defence line is dropped, or emptied of its ``values`` if it also names a site."""
+    emptied = {name: f"if(q200 = 'D', NULL, {name})" for name in values}
     q200 = f"CASE WHEN q200 IS NULL AND {is_.DETAIL} THEN 'C' WHEN q200 <> 'D' THEN q200 END"
     return with_columns(rows.where("NOT q200 <=> 'D' OR q601 IS NOT NULL"), emptied, q200=q200)
 
@@ -116,24 +130,44 @@ def remove_defence(rows: DataFrame) -> DataFrame:
 def mark_manual_trims(rows: DataFrame, trims: DataFrame | None) -> DataFrame:
     """Add ``manual_trim`` from the first line of the trim file for each key; a line without an instance means 1."""
     if trims is None:
-        return rows.withColumn("manual_trim", F.lit(False))
+        return with_columns(rows, manual_trim="false")
     decisions = aggregate(trims.fillna({"instance": 1}), ROW_KEY, manual_trim="min_by(manual_trim, line_no)")
-    return rows.join(decisions, list(ROW_KEY), "left").withColumn("manual_trim", F.expr("manual_trim <=> true"))
+    return with_columns(rows.join(decisions, list(ROW_KEY), "left"), manual_trim="manual_trim <=> true")
 
 
-def prepare(responses: DataFrame, trims: DataFrame | None, survey_type: str = q.BUSINESS) -> DataFrame:
-    """One survey's responses, which have their product groups, as lines with a class and a marker.
+def prepare_long_forms(
+    responses: DataFrame, code_lookups: DataFrame, trims: DataFrame | None, survey_type: str = q.BUSINESS
+) -> DataFrame:
+    """One survey's long forms as lines with a class, a marker, staff and money.
 
-    Businesses are classed by civil or defence and product. Non-profits, which all get the long
-    form and count as civil, are classed by area.
+    Businesses are classed by civil or defence and product. Non-profits count as civil and are
+    classed by area. The money travels as one array, so that the joins copy narrow rows.
     """
-    business = survey_type == q.BUSINESS
-    forms = any_of(is_.LONG, is_.SHORT) if business else is_.LONG
-    rows = with_unit_facts(responses).where(all_of(is_.POPULATIONS[survey_type], forms))
-    rows = repair_no_activity(apportion_staff(rows.withColumn("q601", F.expr(standard_postcode("q601")))))
-    rows = split_short_forms(rows) if business else remove_defence(rows)
-
-    marker = first_true({"constructed": "is_constructed AND NOT force_imputation", "R": is_.CLEAR, "no_imputation": "true"})
-    rows = with_columns(rows, imp_class=BUSINESS_CLASS if business else NONPROFIT_CLASS, imp_marker=marker)
-    answered_line = all_of(is_.CLEAR, is_.LONG, is_.DETAIL, f"NOT {is_.POSTCODE_ONLY}")
-    return mark_manual_trims(fill_zeros(rows.selectExpr(*LAYOUT), q.VALUE_COLUMNS, answered_line), trims)
+    needed = [*ROW_KEY, *q.UNIT_COLUMNS, *q.questions(200, 201, 202, 211, 601, 602, 604), *q.STAFF_QUESTIONS]
+    packed = project(
+        with_construction_flags(responses),
+        [*needed, *CONSTRUCTION_FLAGS, "money"],
+        q601=standard_postcode("q601"),
+        money=array_of(q.MONEY_COLUMNS),
+    )
+    rows = long_forms(add_product_group(packed, code_lookups)).where(is_.POPULATIONS[survey_type])
+    lines = apportion_staff(mark_manual_trims(repair_no_activity(rows), trims))
+    if survey_type == q.NONPROFIT:
+        lines = remove_defence(lines, ["money", "q211", *q.STAFF_COLUMNS])
+
+    answered = all_of(is_.CLEAR, is_.DETAIL, f"NOT {is_.POSTCODE_ONLY}")
+    return project(
+        with_columns(lines, empty_box=f"if({answered}, 0D, NULL)"),
+        [*DESCRIPTION, "manual_trim", *q.VALUE_COLUMNS],
+        imp_class=BUSINESS_CLASS if survey_type == q.BUSINESS else NONPROFIT_CLASS,
+        imp_marker=MARKER,
+        **{name: f"coalesce(money[{index}], empty_box)" for index, name in enumerate(q.MONEY_COLUMNS)},
+        **{name: f"coalesce({name}, empty_box)" for name in q.STAFF_COLUMNS},
+    )
+
+
+def prepare_short_forms(heads: DataFrame, code_lookups: DataFrame, trims: DataFrame | None) -> DataFrame:
+    """Business head rows that are short forms, as lines like those of long forms but with only the masters."""
+    described = with_columns(with_construction_flags(heads), q601=standard_postcode("q601"), imp_marker=MARKER)
+    lines = mark_manual_trims(split_short_forms(add_product_group(described, code_lookups)), trims)
+    return project(lines, [*DESCRIPTION, "manual_trim", *q.MASTERS], imp_class=BUSINESS_CLASS)

@@ -1,22 +1,23 @@
 """Non-responders with history: last period's lines, grown by the mean of responders' ratios."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.codes import BUSINESS_CLASS
 from grossup.functions.measures import or_zero, total
-from grossup.functions.sql import all_of, recode
+from grossup.functions.sql import all_of, array_of, recode
 from grossup.functions.text import standard_postcode
-from grossup.operators.frames import aggregate, broadcast_if_small, project, with_columns
-from grossup.operators.imputation.prepare import HEAD_COLUMNS, LAYOUT
+from grossup.operators.frames import aggregate, held, project, with_columns
+from grossup.operators.imputation.prepare import DESCRIPTION, HEAD_COLUMNS
 from grossup.operators.imputation.targets import ALL_TARGETS, CLASS, SERIES, by_class, per_target
 from grossup.operators.ranking import trim_by_rank
 from grossup.operators.units import LAST_SLICE, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import Trim
-
-CARRIED_ANSWERS = ("q200", "q201", "q601", "q602", "q604", *q.VALUE_COLUMNS)
+from grossup.sources.sizes import broadcast_if_small
 
 
 def units_to_carry(rows: DataFrame, backdata: DataFrame, short_forms: bool = True) -> DataFrame:
@@ -37,36 +38,40 @@ def units_to_carry(rows: DataFrame, backdata: DataFrame, short_forms: bool = Tru
     )
 
 
-def carry_forward(units: DataFrame, backdata: DataFrame, survey_type: str = q.BUSINESS) -> DataFrame:
+def carry_forward(
+    units: DataFrame, backdata: DataFrame, survey_type: str = q.BUSINESS, values: Sequence[str] = q.VALUE_COLUMNS
+) -> DataFrame:
     """The lines that ``units_to_carry`` had last period, marked CF. Non-profits keep their area as class."""
-    prior = backdata.where(is_.HISTORY).selectExpr(*ROW_KEY, *CARRIED_ANSWERS)
-    lines = join_summary(prior, units).distinct().withColumnRenamed("q201", "pg_alpha")
+    prior = backdata.where(is_.HISTORY).selectExpr(
+        *ROW_KEY, "q200", "q201 AS pg_alpha", "q601", "q602", "q604", f"{array_of(values)} AS amounts"
+    )
     return project(
-        lines,
-        LAYOUT,
+        join_summary(prior, units).distinct(),
+        [*DESCRIPTION, *values],
         q601=standard_postcode("q601"),
         imp_class=BUSINESS_CLASS if survey_type == q.BUSINESS else "imp_class",
         imp_marker="'CF'",
-        **{name: or_zero(name) for name in q.VALUE_COLUMNS},
+        **{name: or_zero(f"amounts[{index}]") for index, name in enumerate(values)},
     )
 
 
 def without_carried(rows: DataFrame, units: DataFrame) -> DataFrame:
-    """The rows of all other units. Only non-responders go through the join."""
-    return rows.where(f"NOT {is_.BAD}").unionByName(join_summary(rows.where(is_.BAD), units, "anti"))
+    """The lines of all units but those of ``units_to_carry``."""
+    return join_summary(rows, units, "anti")
 
 
 def growth_ratios(rows: DataFrame, backdata: DataFrame) -> DataFrame:
     """Each target's growth for every unit that returned lines of a class, on the same form, in both periods."""
+    targets = held(rows, ALL_TARGETS)
     returned_line = all_of(is_.RETURNED, is_.DETAIL, is_.VALID_CLASS)
     current = rows.where(all_of(returned_line, f"NOT {is_.SAMPLED}", is_.IN_IMPUTATION))
     form = recode("formtype", {int(form): form for form in q.TARGETS})
-    previous = backdata.where(returned_line).selectExpr(*ROW_KEY, f"{form} AS formtype", "imp_class", *ALL_TARGETS)
+    previous = backdata.where(returned_line).selectExpr(*ROW_KEY, f"{form} AS formtype", "imp_class", *targets)
 
     keys = ["formtype", UNIT, "imp_class"]
-    sums = "struct(" + ", ".join(f"{total(target)} AS {target}" for target in ALL_TARGETS) + ")"
+    sums = "struct(" + ", ".join(f"{total(target)} AS {target}" for target in targets) + ")"
     pairs = aggregate(current, keys, now=sums).join(aggregate(previous.distinct(), keys, before=sums), keys)
-    values = pairs.selectExpr(*keys, per_target(current_value="now.{}", previous_value="before.{}"))
+    values = pairs.selectExpr(*keys, per_target(targets, current_value="now.{}", previous_value="before.{}"))
     return with_columns(values, ratio="try_divide(nullif(current_value, 0D), previous_value)")
 
 
@@ -90,11 +95,13 @@ def growth_links(trimmed_ratios: DataFrame, least_ratios: int) -> DataFrame:
 def apply_links(carried: DataFrame, links: DataFrame) -> DataFrame:
     """Grow carried lines whose class has links, marking them MoR. A breakdown without its own link takes its master's."""
 
-    def grown(name: str) -> str:
-        candidates = [f"link_{target}" for target in (name, q.MASTER_OF.get(name)) if target in ALL_TARGETS]
-        return f"{name} * coalesce({', '.join([*candidates, '1D'])})"
+    def link(name: str) -> str:
+        candidates = [f"links['{target}']" for target in (name, q.MASTER_OF.get(name)) if target in ALL_TARGETS]
+        return f"coalesce({', '.join([*candidates, '1D'])})"
 
-    factors = by_class(links, "if(link = 0, 1D, link)", prefix="link")
-    linked = carried.join(broadcast_if_small(factors), list(CLASS), "left")
-    values = {name: grown(name) for name in q.VALUE_COLUMNS}
-    return project(linked, LAYOUT, imp_marker="if(link_q211 IS NULL, imp_marker, 'MoR')", **values)
+    factors = broadcast_if_small(by_class(links, "if(link = 0, 1D, link)", "links"))
+    return with_columns(
+        carried.join(factors, list(CLASS), "left"),
+        {name: f"{name} * {link(name)}" for name in held(carried, q.VALUE_COLUMNS)},
+        imp_marker="if(links IS NULL, imp_marker, 'MoR')",
+    ).drop("links")

@@ -3,9 +3,11 @@
 With a row per target, a single sort ranks every class on every variable.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from grossup.functions.sql import array_of
+from grossup.functions.sql import array_of, literal
 from grossup.operators.frames import aggregate
 from grossup.questionnaire import TARGETS
 
@@ -16,21 +18,20 @@ CLASS = ("formtype", "imp_class")
 SERIES = (*CLASS, "variable")
 
 
-def per_target(**columns: str) -> str:
-    """Generator: a row for each target of the row's form, named in ``variable``.
+def per_target(targets: Sequence[str], **columns: str) -> str:
+    """Generator: a row for each of ``targets`` that is imputed on the row's form, named in ``variable``.
 
     In each column's expression, ``{}`` stands for the target.
     """
 
     def row(target: str) -> str:
         cells = (f"{template.format(target)} AS {name}" for name, template in columns.items())
-        return f"struct('{target}' AS variable, {', '.join(cells)})"
+        return f"struct({literal(target)} AS variable, {', '.join(cells)})"
 
-    forms = " ".join(f"WHEN '{form}' THEN {array_of(map(row, targets))}" for form, targets in TARGETS.items())
-    return f"inline(CASE formtype {forms} END)"
+    rows = {form: array_of(row(target) for target in targets if target in TARGETS[form]) for form in TARGETS}
+    return f"inline(CASE formtype {' '.join(f'WHEN {literal(form)} THEN {rows[form]}' for form in rows)} END)"
 
 
-def by_class(series: DataFrame, value: str, prefix: str) -> DataFrame:
-    """One row per class, with ``value`` of each target in the column ``<prefix>_<target>``."""
-    columns = {f"{prefix}_{target}": f"max(if(variable = '{target}', {value}, NULL))" for target in ALL_TARGETS}
-    return aggregate(series, CLASS, columns)
+def by_class(series: DataFrame, value: str, name: str) -> DataFrame:
+    """One row per class, whose column ``name`` maps each of the form's few targets to its ``value``."""
+    return aggregate(series, CLASS, {name: f"map_from_entries(collect_list(struct(variable, {value})))"})

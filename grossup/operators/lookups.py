@@ -1,7 +1,8 @@
 """Enriching rows from lookups. No lookup loses or multiplies a row, and a miss gives null.
 
-The code lists and the cell populations don't grow with the survey and are broadcast once
-measured. Owners and postcodes do grow, so they are joined by shuffle where they are large.
+A lookup is broadcast only while its files measure small, as the code lists and cell populations
+always do. Owners and postcodes grow with the survey and are then joined by shuffle. Both sides are
+shuffled for that join alone, which lets adaptive execution split a hot or null key.
 """
 
 from pyspark.sql import DataFrame
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from grossup.functions.codes import AREA, ROW_POSTCODE
 from grossup.functions.sql import first_true, is_in, literal
 from grossup.functions.text import is_blank, read_number, whole
-from grossup.operators.frames import aggregate, broadcast_if_small, with_columns
+from grossup.operators.frames import aggregate, with_columns
 from grossup.operators.units import join_units
 from grossup.questionnaire import REFERENCE_LIST_CELL, UNIT
+from grossup.sources.sizes import broadcast_if_small
 
 REGION_LEVELS = ("itl2", "itl1")
 CODE_MAPPERS = ("sic_pg_num", "pg_num_alpha", "sic_pg_alpha", *REGION_LEVELS)
@@ -45,7 +47,7 @@ def owner_or_home(owner: str) -> str:
 def add_owner(rows: DataFrame, unit_owners: DataFrame) -> DataFrame:
     """Set ``ultfoc``, the owner's country, taking a unit without one to be home-owned."""
     owners = unit_owners.selectExpr(f"ruref AS {UNIT}", "ultfoc")
-    return rows.drop("ultfoc").join(owners, UNIT, "left").withColumn("ultfoc", F.expr(owner_or_home("ultfoc")))
+    return rows.drop("ultfoc").join(broadcast_if_small(owners), UNIT, "left").withColumn("ultfoc", F.expr(owner_or_home("ultfoc")))
 
 
 def add_population(rows: DataFrame, cell_universe: DataFrame, how: str = "left") -> DataFrame:
@@ -55,13 +57,9 @@ def add_population(rows: DataFrame, cell_universe: DataFrame, how: str = "left")
 
 
 def add_local_area(rows: DataFrame, directory: DataFrame, postcode: str = ROW_POSTCODE) -> DataFrame:
-    """Set ``postcode``, null unless the directory lists it, and its local area ``itl``.
-
-    Both sides are shuffled for this join alone, so adaptive execution splits a hot or null postcode.
-    """
-    located = rows.withColumn("postcode", F.expr(postcode)).join(
-        directory.select("pcd2", "itl"), F.expr("postcode = pcd2"), "left"
-    )
+    """Set ``postcode``, null unless the directory lists it, and its local area ``itl``."""
+    areas = broadcast_if_small(directory.select("pcd2", "itl"))
+    located = with_columns(rows, postcode=postcode).join(areas, F.expr("postcode = pcd2"), "left")
     return located.drop("postcode").withColumnRenamed("pcd2", "postcode")
 
 

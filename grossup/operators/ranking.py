@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grossup.functions.sql import literal
-from grossup.operators.frames import aggregate, broadcast_if_small, join_null_safe, with_columns
+from grossup.operators.frames import aggregate, join_null_safe, with_columns
 from grossup.settings import Trim
 from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small
 
 
 def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], **tallies: str) -> DataFrame:

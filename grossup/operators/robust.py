@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from grossup.functions import predicates as is_
 from grossup.functions.codes import DIVISION
 from grossup.functions.measures import total
-from grossup.operators.frames import aggregate, broadcast_if_small, collect_summary, constant_rows, with_columns
+from grossup.operators.frames import aggregate, collect_summary, constant_rows, with_columns
 from grossup.operators.ranking import exact_medians
 from grossup.operators.units import from_head
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small
 
 # For normal data: the standard deviation per median absolute deviation, and the clip that is 95% efficient.
 MAD_TO_DEVIATION = 1.4826

@@ -11,15 +11,16 @@ from grossup.functions.codes import ROW_POSTCODE
 from grossup.functions.measures import or_zero, total
 from grossup.functions.sql import all_of, first_true, literal, quoted
 from grossup.functions.text import is_blank
-from grossup.operators.frames import aggregate, join_null_safe, project, with_columns
+from grossup.operators.frames import aggregate, held, join_null_safe, project, with_columns
 from grossup.operators.lookups import add_local_area
 from grossup.operators.units import first_answer, join_summary, join_units, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
 
 PRODUCT = ("q200", "pg_alpha", "pg_numeric")
-LAYOUT = (*ROW_KEY, *PRODUCT, "formtype", "postcode", "itl", "q602", "q604", *q.VALUE_COLUMNS)
+DESCRIPTION = (*ROW_KEY, *PRODUCT, "formtype", "postcode", "itl", "q602", "q604")
 
 LONG_LINE = all_of(is_.LONG, is_.DETAIL)
+HAS_PRODUCT = all_of(*(f"{code} IS NOT NULL" for code in PRODUCT))
 
 # A line names its site; an imputed line that names none falls back on the unit's address.
 HAS_SITE = f"(q601 IS NOT NULL OR {is_.IMPUTED})"
@@ -71,21 +72,38 @@ def spread_over_sites(imputed: DataFrame, candidates: DataFrame, directory: Data
     a unit without a usable site, is lost here and shows in the control totals. Other rows stay
     whole at their own postcode.
     """
+    values = held(imputed, q.VALUE_COLUMNS)
+    layout = (*DESCRIPTION, *values)
     usable = imputed.where(is_.USABLE)
     lines = usable.where(LONG_LINE)
     products = aggregate(
-        lines.dropna(subset=PRODUCT),
+        lines.where(HAS_PRODUCT),
         [UNIT, *PRODUCT],
-        {name: total(name) for name in q.VALUE_COLUMNS},
+        {name: total(name) for name in values},
         q604=first_answer("q604"),
     )
-    shares = {name: f"{name} * site_weight" for name in q.VALUE_COLUMNS}
+    shares = {name: f"{name} * site_weight" for name in values}
     pairs = join_units(weigh_sites(candidates), products, "inner", extent=candidates)
-    spread = project(pairs, LAYOUT, formtype=literal(q.LONG_FORM), q602="percent", **shares)
+    spread = project(pairs, layout, formtype=literal(q.LONG_FORM), q602="percent", **shares)
 
     siteless = summarise_units(imputed.where(LONG_LINE), has_site=f"bool_or({HAS_SITE})").where("NOT has_site")
     whole = usable.where(f"NOT {LONG_LINE}").unionByName(join_summary(lines.where(f"NOT {HAS_SITE}"), siteless, "semi"))
-    return spread.union(project(add_local_area(whole, directory, ROW_POSTCODE), LAYOUT, q602=f"if({is_.SHORT}, 100D, q602)"))
+    return spread.union(project(add_local_area(whole, directory, ROW_POSTCODE), layout, q602=f"if({is_.SHORT}, 100D, q602)"))
+
+
+def lost_spend(imputed: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The usable spend that ``spread_over_sites`` cannot place, by unit and ``reason``."""
+    lines = with_columns(imputed.where(all_of(is_.USABLE, LONG_LINE, "q211 <> 0")), coded=HAS_PRODUCT)
+    amounts = aggregate(lines, [UNIT, "coded"], line_count="count(*)", spend="sum(q211)")
+    sited = aggregate(candidates, [UNIT], listed="count_if(named AND postcode IS NOT NULL) > 0")
+    placed = aggregate(weigh_sites(candidates), [UNIT], placed="count(*)")
+    reasons = {
+        "no_listed_site": "placed IS NULL AND NOT listed",
+        "no_percentages": "placed IS NULL",
+        "no_product_code": "NOT coded",
+    }
+    judged = with_columns(amounts.join(sited, UNIT).join(placed, UNIT, "left"), reason=first_true(reasons))
+    return aggregate(judged.dropna(subset="reason"), [UNIT, "reason"], line_count="sum(line_count)", spend="sum(spend)")
 
 
 def factor_sets(factors: DataFrame, tolerance: float = FACTOR_TOLERANCE) -> DataFrame:

@@ -9,10 +9,11 @@ from grossup.functions.codes import utc_day
 from grossup.functions.measures import round_half_up
 from grossup.functions.sql import all_of, array_of, literal
 from grossup.functions.text import is_blank
-from grossup.operators.frames import aggregate, broadcast_if_small
+from grossup.operators.frames import aggregate
 from grossup.operators.outliers import eligible_values
 from grossup.settings import Clips, Trim
 from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small
 
 # A quantile's rank is out by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.functions import predicates as is_
-from grossup.functions.codes import DIVISION
+from grossup.functions.codes import COUNTRY, DIVISION
 from grossup.functions.measures import or_zero, total
 from grossup.functions.sql import literal, quoted, recode
-from grossup.operators.frames import aggregate, broadcast_if_small, union_all, with_columns
+from grossup.operators.frames import aggregate, union_all, with_columns
 from grossup.operators.lookups import REGION_LEVELS, add_regions, region_names
 from grossup.operators.units import join_units
 from grossup.questionnaire import UNIT
+from grossup.sources.sizes import broadcast_if_small
 
 LOCATED = "(itl1 IS NOT NULL AND itl2 IS NOT NULL)"
 
@@ -73,7 +74,7 @@ def by_industry(base: DataFrame, code_lookups: DataFrame) -> DataFrame:
 
 def by_region(gb: DataFrame, ni: DataFrame | None, code_lookups: DataFrame) -> DataFrame:
     """Spend and staff at both levels of region, over the rows that have both."""
-    values = ["q211", *q.STAFF_COLUMNS]
+    values = q.SPEND_AND_STAFF
     region = ["region_level", "region_code"]
     levels = sum_by_scope(gb, ni, REGION_LEVELS, values).unpivot(["scope", *values], list(REGION_LEVELS), *region)
     sums = aggregate(levels, ["scope", *region], {value: total(value) for value in values})
@@ -87,6 +88,14 @@ def by_civil_defence(base: DataFrame) -> DataFrame:
     return sums.selectExpr("q200", f"{category} AS category", "spend")
 
 
+def by_country(gb: DataFrame, ni: DataFrame | None) -> DataFrame:
+    """Spend by the country where units are registered, wherever their sites are; null is a country too."""
+    rows = gb.select("region", "q211")
+    if ni is not None:
+        rows = rows.union(ni.selectExpr(literal(q.NI_REGION), "q211"))
+    return aggregate(with_columns(rows, country=COUNTRY), ["country"], spend=total("q211"))
+
+
 def fte_totals(base: DataFrame) -> DataFrame:
     """National full-time equivalents in all and by occupation, one row each."""
     return named_totals(base, {name: total(name) for name in q.FTE_COLUMNS}).withColumnRenamed("name", "variable")

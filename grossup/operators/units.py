@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from grossup.operators.frames import aggregate
 from grossup.questionnaire import UNIT
+from grossup.sources.sizes import is_small
 
 INSTANCES_PER_SLICE = 64
 SLICES = 16_384
@@ -50,10 +51,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, how: str = "inner") -> Dat
 
 
 def join_units(rows: DataFrame, units: DataFrame, how: str = "left", extent: DataFrame | None = None) -> DataFrame:
-    """Join any table with a few rows per unit to ``rows``.
+    """Join any table with a few rows per unit to ``rows``: by broadcast while it is small, and otherwise salted.
 
     The large units are found by a second, two-column pass over ``rows``. Where these are costly
     to compute, give as ``extent`` a cheaper table that holds at least the same keys.
     """
+    if is_small(units):
+        return rows.join(F.broadcast(units), UNIT, how)
     large = summarise_units((rows if extent is None else extent).where(f"{SLICE} > 0"))
     return join_summary(rows, units.join(large, UNIT, "left"), how)

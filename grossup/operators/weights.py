@@ -8,11 +8,12 @@ from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.measures import staff_totals, total
 from grossup.functions.sql import all_of, array_of
-from grossup.operators.frames import aggregate, broadcast_if_small, constant_rows, with_columns
+from grossup.operators.frames import aggregate, constant_rows, with_columns
 from grossup.operators.lookups import add_population
 from grossup.operators.outliers import is_clipped, rank_returns
 from grossup.questionnaire import UNIT
 from grossup.settings import Clips
+from grossup.sources.sizes import broadcast_if_small
 
 WEIGHTS = ("a_weight", "g_weight")
 SAMPLE = all_of(is_.SAMPLED_RETURN, is_.SHORT)

@@ -25,13 +25,13 @@ RAKING_MARGINS = ("region", "sizeband", "formtype")
 
 def imputation_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How much of each product group's estimate was returned, and how much came from each imputation method."""
-    estimate = Estimate(Run(spark, data_dir, settings))
+    estimate = Estimate(Run(spark, data_dir, settings), q.SPEND)
     return tables.imputation_shares(*estimate.run.together(estimate.imputation.imputed, lambda: estimate.weighted))
 
 
 def top_contributors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three enterprise groups that dominate each published cell of region and product, for disclosure review."""
-    return tables.dominant_contributors(Estimate(Run(spark, data_dir, settings)).base)
+    return tables.dominant_contributors(Estimate(Run(spark, data_dir, settings), q.SPEND).base)
 
 
 def late_return_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -25,7 +25,8 @@ from grossup.plans.quality import publish_checks
 from grossup.plans.run import Run
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import DEFAULTS, Settings
-from grossup.sources.scratch import fill_cores, materialise
+from grossup.sources.scratch import materialise
+from grossup.sources.sizes import fill_cores
 from grossup.sources.stored import StoredTable
 from grossup.sources.workspace import observed
 

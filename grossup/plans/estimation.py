@@ -1,6 +1,6 @@
 """From responses to the publication base: outliers, weights and sites around imputation."""
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from grossup.functions.codes import FORM_STATUS, PERIOD_YEAR, SIZE_BAND
 from grossup.functions.measures import total
 from grossup.operators import lookups, outliers, sites, tables, weights
 from grossup.operators.extracts import ARCHIVE_ANSWERS, ENTERPRISE_COLUMNS
-from grossup.operators.frames import aggregate, first_per_key, union_all, with_columns
+from grossup.operators.frames import aggregate, first_per_key, with_columns
 from grossup.operators.second_source import conform_second_source
-from grossup.operators.units import head_rows, join_units
+from grossup.operators.units import join_units
 from grossup.plans import corrections, mapping
 from grossup.plans.imputation import Imputation, export_unusable
 from grossup.plans.run import Run, once
@@ -21,13 +21,10 @@ from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.scratch import materialise
 
-STAGES = ("mapped", "imputed", "flagged", "weighted", "apportioned", "publishable", "second_source")
+STAGES = ("mapped", "imputed", "relocated", "flagged", "weighted", "apportioned", "publishable", "second_source")
 
-# Each of these is read several times by the stages after it, so it is stored in any case.
-SHARED_STAGES = ("imputed", "flagged", "weighted")
-
-# The unit-level answers that outliers, weights and the extracts take from a unit's head row.
-HEAD_ANSWERS = (*q.questions(201, 601, 604, 605, 713, 714), *ARCHIVE_ANSWERS, *q.SHORT_FORM_QUESTIONS)
+# Each of these is read several times by the stages after it, so it is never left lazy.
+SHARED_STAGES = ("imputed", "relocated", "flagged")
 
 # The unit's columns that go on each of its published rows.
 PUBLISHED_UNIT_COLUMNS = (
@@ -46,16 +43,25 @@ class Estimate:
     Outliers and weights need only head rows, so they run beside imputation, one row per unit.
     """
 
-    def __init__(self, run: Run, keep: Collection[str] = (), source: Callable[[], DataFrame] | None = None):
-        """``source`` gives the wide responses; by default they are the run's frozen ones."""
+    def __init__(
+        self,
+        run: Run,
+        values: Sequence[str] = q.VALUE_COLUMNS,
+        keep: Collection[str] = (),
+        source: Callable[[], DataFrame] | None = None,
+    ):
+        """Estimate ``values`` from the wide responses that ``source`` gives, by default the run's frozen ones."""
         self.run = run
         self.settings = run.settings
         self.inputs = run.inputs
-        self._keep = {*SHARED_STAGES, *keep}
+        self._values = values
+        self._keep = keep
         self._source = source or (lambda: run.frozen)
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self.run.workspace.resume(name, build) if name in self._keep else build()
+        if name in self._keep:
+            return self.run.workspace.resume(name, build)
+        return materialise(build(), name) if name in SHARED_STAGES else build()
 
     @once
     def responses(self) -> DataFrame:
@@ -63,17 +69,15 @@ class Estimate:
         rows = self._source()
         if self.settings.constructions:
             # A constructed row can land on the key of the unreturned form that it stands in for.
-            rows = first_per_key(corrections.constructed(self.run, rows), ROW_KEY, F.desc("is_constructed"))
+            constructed_first = [F.desc("is_constructed"), F.xxhash64(*q.ANSWER_COLUMNS)]
+            rows = first_per_key(corrections.constructed(self.run, rows), ROW_KEY, constructed_first)
         if self.settings.reference_list:
             rows = corrections.with_reference_list(self.run, rows)
         return rows
 
     @once
     def mapped(self) -> DataFrame:
-        """The responses with product groups, and, if they are to be stored, with every other lookup."""
-        if "mapped" in self._keep:
-            return self._stage("mapped", self._map_fully)
-        return lookups.add_product_group(self.responses, self.inputs["code_lookups"])
+        return self._stage("mapped", self._map_fully)
 
     def _map_fully(self) -> DataFrame:
         inputs = self.inputs
@@ -85,7 +89,7 @@ class Estimate:
 
     @once
     def imputation(self) -> Imputation:
-        return Imputation(self.run, self.mapped)
+        return Imputation(self.run, self.mapped if "mapped" in self._keep else self.responses, self._values)
 
     @once
     def imputed(self) -> DataFrame:
@@ -93,16 +97,11 @@ class Estimate:
         rows = self._stage("imputed", lambda: self.imputation.imputed())
         if not self.settings.postcode_corrections:
             return rows
-        return self.run.workspace.resume(
-            "relocated", lambda: corrections.with_postcode_patches(self.run, rows).selectExpr(*rows.columns)
-        )
+        return self._stage("relocated", lambda: corrections.with_postcode_patches(self.run, rows).select(*rows.columns))
 
     @once
     def units(self) -> DataFrame:
-        """The survey's units, as their head rows describe them."""
-        heads = head_rows(self.mapped, ["instance", *q.UNIT_COLUMNS, *HEAD_ANSWERS])
-        population = heads.where(is_.POPULATIONS[self.settings.survey_type])
-        return materialise(with_columns(population, period_year=PERIOD_YEAR, sizeband=SIZE_BAND, form_status=FORM_STATUS), "units")
+        return with_columns(self.imputation.units, period_year=PERIOD_YEAR, sizeband=SIZE_BAND, form_status=FORM_STATUS)
 
     @once
     def ranked_returns(self) -> DataFrame:
@@ -193,14 +192,11 @@ class Estimate:
         """Write the rows left out for their marker and the sites named twice, and report the spend lost."""
         workspace = self.run.workspace
         repeated = self.candidate_sites.where("named AND mentions > 1").select(UNIT, "q601", "mentions", "percent")
-        spend = union_all(
-            self.imputed.where(is_.USABLE).selectExpr("q211 AS before"), self.apportioned.selectExpr("q211 AS after")
-        )
-        sums = aggregate(spend, [], before=total("before"), after=total("after"), lost=f"{total('before')} - {total('after')}")
+        lost = sites.lost_spend(self.imputed, self.candidate_sites)
         self.run.together(
             lambda: export_unusable(self.run, self.imputed),
             lambda: workspace.report_rows("sites_named_twice", repeated),
-            lambda: workspace.report("site_apportionment_spend", **sums.first().asDict()),
+            lambda: workspace.report_rows("spend_lost_in_apportionment", lost, spend=total("spend")),
         )
 
 
@@ -255,16 +251,30 @@ def weight_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return units
 
 
+def estimated_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each usable line's spend and staff beside their grossed-up values, to check what the weights do."""
+    estimate = Estimate(Run(spark, data_dir, settings), q.SPEND_AND_STAFF)
+    imputed, units = estimate.run.together(lambda: estimate.imputed, lambda: estimate.weighted)
+    lines = imputed.where(is_.USABLE).select(*ROW_KEY, "imp_marker", *q.SPEND_AND_STAFF)
+    return weights.apply_weights(join_units(lines, units.select(UNIT, *weights.WEIGHTS)), suffix="_estimated")
+
+
 def site_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each long-form unit's sites and the share of its work that is done at each."""
-    return sites.weigh_sites(Estimate(Run(spark, data_dir, settings)).candidate_sites).drop("itl")
+    return sites.weigh_sites(Estimate(Run(spark, data_dir, settings), q.SPEND).candidate_sites).drop("itl")
 
 
 def apportion_sites(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spread each unit's spend and staff, product by product, over its sites."""
     estimate = Estimate(Run(spark, data_dir, settings), keep=["apportioned"])
-    estimate.export_site_audits()
-    return estimate.apportioned
+    apportioned, _ = estimate.run.together(lambda: estimate.apportioned, estimate.export_site_audits)
+    return apportioned
+
+
+def site_spend_losses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The units whose spend is lost in site apportionment and why, so that analysts can correct them."""
+    estimate = Estimate(Run(spark, data_dir, settings), q.SPEND)
+    return sites.lost_spend(estimate.imputed, estimate.candidate_sites)
 
 
 def publication_base(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

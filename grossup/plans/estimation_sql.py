@@ -16,6 +16,7 @@ from grossup.plans.plain_sql import (
     flag,
     lookup,
     postcode,
+    same_key,
     statement,
 )
 
@@ -104,7 +105,16 @@ _APPORTIONED: Steps = {
 SITE_WEIGHTS = statement(BUSINESS_IMPUTED | _APPORTIONED, "FROM sites")
 APPORTION_SITES = statement(BUSINESS_IMPUTED | _APPORTIONED, "FROM apportioned")
 
-_MEN, _WOMEN = (added(q.BREAKDOWNS["headcount_total"][first::2]) for first in (0, 1))
+
+def _grossed(rows: str) -> str:
+    men, women = (added(q.BREAKDOWNS["headcount_total"][first::2]) for first in (0, 1))
+    return f"""
+        SELECT * REPLACE ({added(q.BREAKDOWNS["emp_total"])} AS emp_total, {men} AS headcount_tot_m,
+                          {women} AS headcount_tot_f, {men} + {women} AS headcount_total)
+        FROM (SELECT * REPLACE ({each(q.MONEY_COLUMNS, "{c} * a_weight AS {c}")},
+                                {each(q.STAFF_COLUMNS, "{c} * a_weight * g_weight AS {c}")}) FROM {rows})"""
+
+
 _BASE: Steps = {
     "unweighted": f"""
         SELECT a.*, {lookup("itl2", "itl")} AS itl2, {lookup("itl1", "itl")} AS itl1, a_weight, g_weight,
@@ -113,11 +123,7 @@ _BASE: Steps = {
                CASE WHEN {blank("o.ultfoc")} THEN 'GB' ELSE o.ultfoc END AS ultfoc
         FROM apportioned a JOIN weighted USING (reference) LEFT JOIN unit_owners o ON ruref = reference
         WHERE a.q211 > 0 AND a.q604 IS DISTINCT FROM 'No' AND a.instance IS DISTINCT FROM 0""",
-    "base": f"""
-        SELECT * REPLACE ({added(q.BREAKDOWNS["emp_total"])} AS emp_total, {_MEN} AS headcount_tot_m,
-                          {_WOMEN} AS headcount_tot_f, {_MEN} + {_WOMEN} AS headcount_total)
-        FROM (SELECT * REPLACE ({each(q.MONEY_COLUMNS, "{c} * a_weight AS {c}")},
-                                {each(q.STAFF_COLUMNS, "{c} * a_weight * g_weight AS {c}")}) FROM unweighted)""",
+    "base": _grossed("unweighted"),
 }
 BUSINESS_BASE = BUSINESS_IMPUTED | WEIGHTED | _APPORTIONED | _BASE
 NONPROFIT_BASE = NONPROFIT_IMPUTED | {"weighted": "SELECT *, 1 AS a_weight, 1 AS g_weight FROM heads"} | _APPORTIONED | _BASE
@@ -125,3 +131,26 @@ PUBLICATION_BASE = statement(
     BUSINESS_BASE,
     f"SELECT reference, instance, q200, pg_alpha, pg_numeric, itl, itl2, itl1, a_weight, g_weight, {VALUES} FROM base",
 )
+
+SITE_SPEND_LOSSES = statement(
+    BUSINESS_BASE,
+    f"""SELECT reference,
+               CASE WHEN reference IN (SELECT reference FROM sites) THEN 'no_product_code'
+                    WHEN reference IN (SELECT reference FROM named_sites JOIN postcode_directory ON pcd2 = postcode)
+                    THEN 'no_percentages' ELSE 'no_listed_site' END AS reason,
+               count(*) AS line_count, sum(q211) AS spend
+        FROM imputed i SEMI JOIN all_sites USING (reference)
+        WHERE {GOOD} AND {_LONG_LINE} AND q211 <> 0
+          AND (q200 || pg_alpha || pg_numeric IS NULL OR reference NOT IN (SELECT reference FROM sites))
+        GROUP BY 1, 2""",
+)
+
+ESTIMATED_RESPONSES = statement(
+    {
+        **BUSINESS_BASE,
+        "usable": f"SELECT i.*, a_weight, g_weight FROM imputed i JOIN weighted USING (reference) WHERE {GOOD}",
+    },
+    f"""SELECT u.reference, u.instance, u.imp_marker, {each(q.SPEND_AND_STAFF, "u.{c}")}, u.a_weight, u.g_weight,
+               {each(q.SPEND_AND_STAFF, "g.{c} AS {c}_estimated")}
+        FROM usable u JOIN ({_grossed("usable")}) g ON {same_key("u", "g")}""",
+)

@@ -15,7 +15,7 @@ from grossup.plans.staging import MAIN_COLUMNS, latest_responses
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.delimited import read_csv
 from grossup.sources.files import Location
-from grossup.sources.schemas import TABLES, WIDE_RESPONSES, ddl
+from grossup.sources.schemas import TABLES, WIDE_RESPONSES, conform
 from grossup.sources.scratch import materialise
 
 # The number under which the input ``frozen_responses`` is kept among the versions.
@@ -38,11 +38,11 @@ def freeze(run: Run, build: Callable[[], DataFrame]) -> DataFrame:
     return save_version(run, settings.run, lambda: build().withColumn("last_frozen", F.lit(settings.stamp)))
 
 
-def refreeze(run: Run, edits: DataFrame) -> DataFrame:
+def refreeze(run: Run) -> DataFrame:
     """Freeze the outcome of a review, reporting what it changed and any keys that blocked its additions."""
 
     def reviewed() -> DataFrame:
-        outcome = changes.apply_review(run.frozen, edits)
+        outcome = changes.apply_review(run.frozen, review_lines(run))
         run.together(
             lambda: run.workspace.report_rows("keys_blocking_additions", outcome.blocking_keys),
             lambda: run.workspace.report("refreeze", **outcome.counts.first().asDict()),
@@ -52,14 +52,18 @@ def refreeze(run: Run, edits: DataFrame) -> DataFrame:
     return freeze(run, reviewed)
 
 
-def read_review_files(spark: SparkSession, **paths: str) -> DataFrame:
-    """Review files that analysts have marked, by kind, as numbered edit lines. A missing file is skipped."""
+def review_lines(run: Run) -> DataFrame:
+    """The lines of the three review files in their declared layout and order. A missing or empty file is skipped."""
+    spark, folder = run.spark, run.settings.review_folder
+    if folder is None:
+        return run.inputs.edits(*changes.REVIEW_FILES)
+    locations = {file: Location(spark, folder) / f"{file}.csv" for file in changes.REVIEW_FILES}
     files = [
-        read_csv(spark, path, REVIEW_FILE_SCHEMA).withColumn("edit_file", F.lit(kind))
-        for kind, path in paths.items()
-        if Location(spark, path).has_content()
+        read_csv(spark, location.path, REVIEW_FILE_SCHEMA).withColumn("edit_file", F.lit(file))
+        for file, location in locations.items()
+        if location.has_content()
     ]
-    lines = union_all(spark.createDataFrame([], ddl(TABLES["analyst_edits"])), *files)
+    lines = union_all(conform(spark.range(0), TABLES["analyst_edits"]), *files)
     return materialise(lines.withColumn("line_no", F.monotonically_increasing_id()), "review")
 
 
@@ -97,7 +101,7 @@ def compare_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DE
 def refreeze_reviewed_changes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge the accepted amendments, additions and deletions into the frozen data, as its next version."""
     run = Run(spark, data_dir, settings)
-    return refreeze(run, run.inputs.edits(*changes.REVIEW_FILES)).selectExpr(*q.ROW_KEY, *MAIN_COLUMNS, "last_frozen")
+    return refreeze(run).selectExpr(*q.ROW_KEY, *MAIN_COLUMNS, "last_frozen")
 
 
 def run_to_run_diff(
@@ -110,7 +114,7 @@ def run_to_run_diff(
 ) -> DataFrame:
     """Refreeze, then compare the two stored versions key by key, naming the columns that differ."""
     run = Run(spark, data_dir, settings)
-    old, new = run.frozen, refreeze(run, run.inputs.edits(*changes.REVIEW_FILES))
+    old, new = run.frozen, refreeze(run)
     run.workspace.report(
         "columns_in_one_run",
         old_only=sorted(set(old.columns) - set(new.columns)),

@@ -1,10 +1,11 @@
 """Starting the non-profit series: backdata from an extract of the system that came before."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from grossup import questionnaire as q
 from grossup.operators.imputation.backdata import convert_historic
 from grossup.plans.run import Run
+from grossup.settings import DEFAULTS, Settings
 from grossup.sources.delimited import read_csv
 from grossup.sources.schemas import ROW_KEY, typed
 from grossup.sources.scratch import materialise
@@ -34,3 +35,9 @@ def convert_extract(run: Run, path: str) -> DataFrame:
     backdata = materialise(convert_historic(extract, run.inputs["code_lookups"]), "backdata")
     run.workspace.export("backdata", backdata)
     return backdata
+
+
+def historic_backdata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Convert ``historic_extract.csv``, in thousands and held per unit, into backdata for non-profit imputation."""
+    run = Run(spark, data_dir, settings.for_survey(q.NONPROFIT))
+    return convert_extract(run, (run.inputs.folder / "historic_extract.csv").path)

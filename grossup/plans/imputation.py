@@ -1,28 +1,37 @@
 """Imputation for non-response, as a whole and step by step."""
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.sql import is_in
 from grossup.operators.checks import rule_violations
-from grossup.operators.frames import aggregate, broadcast_if_small, union_all
+from grossup.operators.frames import aggregate, union_all
 from grossup.operators.imputation import breakdowns, civil_defence, means, prepare, ratios
 from grossup.operators.imputation.backdata import as_backdata
 from grossup.operators.imputation.targets import CLASS, SERIES
-from grossup.operators.lookups import add_product_group
-from grossup.operators.units import from_head
+from grossup.operators.units import from_head, head_rows
 from grossup.plans.run import Run, once
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.delimited import read_csv
 from grossup.sources.schemas import TABLES
 from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small
 
 LINES = (*ROW_KEY, *prepare.LINE_COLUMNS, *q.VALUE_COLUMNS)
 DONOR_AUDIT = (*ROW_KEY, "variable", *CLASS, "value", "value_rank", "trimmed")
 MEAN_AUDIT = (*SERIES, "class_size", "zero_count", "kept_count", "trimmed_mean")
 
+# The unit-level answers that short lines, outliers, weights and the extracts take from a head row.
+HEAD_ANSWERS = (*q.questions(201, 251, 307, 308, 309, 601, 602, 604, 605, 713, 714), *q.SHORT_FORM_QUESTIONS)
+
+# Other long lines go straight to the result, past every join.
+MAY_CHANGE = f"({is_.BAD} OR {is_.NO_ACTIVITY})"
+
 # Written to files, but left out of the widest results.
 FINER_FUNDING = q.questions(*range(242, 251))
 
@@ -30,32 +39,55 @@ FINER_FUNDING = q.questions(*range(242, 251))
 class Imputation:
     """The steps of imputation, each worked out when first asked for.
 
-    The wide rows are stored once, as ``prepared``. Every statistic is a narrow pass over them that
-    ends in a small stored table, and one last pass applies all those tables together.
+    The lines are stored once: the long ones wide, and the far more numerous short ones with only
+    their masters. Every statistic is a pass over them that ends in a small stored table, and one
+    last pass applies all those tables together.
     """
 
-    def __init__(self, run: Run, responses: DataFrame | None = None):
-        """``responses`` have their product groups; by default they are the run's frozen responses."""
+    def __init__(self, run: Run, responses: DataFrame | None = None, values: Sequence[str] = q.VALUE_COLUMNS):
+        """Impute ``values`` in ``responses``, by default the frozen ones. Parts need their masters, and all need spend."""
         self.run = run
         self.settings = run.settings
-        self.responses = add_product_group(run.frozen, run.inputs["code_lookups"]) if responses is None else responses
+        self.responses = prepare.with_construction_flags(run.frozen if responses is None else responses)
+        self.values = values
 
     @once
-    def prepared(self) -> DataFrame:
-        return materialise(prepare.prepare(self.responses, self.run.flags("trim"), self.settings.survey_type), "prepared")
+    def units(self) -> DataFrame:
+        """The survey's units, as their head rows describe them."""
+        heads = head_rows(self.responses, ["instance", *q.UNIT_COLUMNS, *HEAD_ANSWERS, *prepare.CONSTRUCTION_FLAGS])
+        return materialise(heads.where(is_.POPULATIONS[self.settings.survey_type]), "units")
+
+    @once
+    def long_lines(self) -> DataFrame:
+        code_lookups, trims = self.run.inputs["code_lookups"], self.run.flags("trim")
+        return self._store(prepare.prepare_long_forms(self.responses, code_lookups, trims, self.settings.survey_type))
+
+    @once
+    def short_lines(self) -> DataFrame:
+        return self._store(prepare.prepare_short_forms(self.units, self.run.inputs["code_lookups"], self.run.flags("trim")))
+
+    def _store(self, lines: DataFrame) -> DataFrame:
+        return materialise(lines.drop(*set(q.VALUE_COLUMNS).difference(self.values)), "lines")
+
+    @once
+    def lines(self) -> DataFrame:
+        """All lines before imputation. Only businesses get short forms."""
+        if not self.settings.is_business:
+            return self.long_lines
+        return union_all(*self.run.together(lambda: self.long_lines, lambda: self.short_lines))
 
     @once
     def carried_units(self) -> DataFrame:
-        units = ratios.units_to_carry(self.prepared, self.run.inputs["backdata"], self.settings.carry_short_forms)
+        units = ratios.units_to_carry(self.lines, self.run.inputs["backdata"], self.settings.carry_short_forms)
         return materialise(units, "carried_units")
 
     @once
     def carried(self) -> DataFrame:
-        return ratios.carry_forward(self.carried_units, self.run.inputs["backdata"], self.settings.survey_type)
+        return ratios.carry_forward(self.carried_units, self.run.inputs["backdata"], self.settings.survey_type, self.values)
 
     @once
     def growth(self) -> DataFrame:
-        return ratios.growth_ratios(self.prepared, self.run.inputs["backdata"])
+        return ratios.growth_ratios(self.lines, self.run.inputs["backdata"])
 
     @once
     def trimmed_growth(self) -> DataFrame:
@@ -71,44 +103,67 @@ class Imputation:
 
     @once
     def civil_shares(self) -> DataFrame:
-        return materialise(civil_defence.civil_shares(self.prepared), "civil_shares")
+        return materialise(civil_defence.civil_shares(self.long_lines), "civil_shares")
 
-    def drawn(self, rows: DataFrame) -> DataFrame:
-        """Prepared rows after the civil or defence draw, which non-profits don't need."""
-        return civil_defence.draw_civil_defence(rows, self.civil_shares) if self.settings.is_business else rows
+    def drawn(self, lines: DataFrame) -> DataFrame:
+        """``lines`` after the civil or defence draw, which non-profits don't need."""
+        return civil_defence.draw_civil_defence(lines, self.civil_shares) if self.settings.is_business else lines
 
     @once
     def donors(self) -> DataFrame:
-        return means.trim_donors(self.drawn(self.prepared), self.settings.trim)
+        return means.trim_donors(self.drawn(self.lines), self.settings.trim)
 
     @once
     def class_means(self) -> DataFrame:
         return materialise(means.trimmed_means(self.donors), "class_means")
 
     @once
-    def pools(self) -> DataFrame:
-        return materialise(breakdowns.donor_pools(self.drawn(self.prepared), self.class_means), "pools")
+    def proportions(self) -> breakdowns.Proportions:
+        return breakdowns.donor_proportions(self.drawn(self.long_lines), self.class_means, self.settings.expansion_donors)
+
+    def _uncarried(self, lines: DataFrame) -> DataFrame:
+        return ratios.without_carried(lines, self.carried_units) if self.settings.use_backdata else lines
+
+    def _needs(self, columns: Iterable[str]) -> bool:
+        return not set(self.values).isdisjoint(columns)
+
+    @once
+    def averaged_long(self) -> DataFrame:
+        """The long lines that may need imputing and aren't carried forward, with class means filled in and broken down."""
+        open_lines = self.drawn(self._uncarried(self.long_lines.where(MAY_CHANGE)))
+        averaged = means.impute_trimmed_means(open_lines, self.class_means)
+        if not self._needs(q.BREAKDOWNS["q211"] + q.BREAKDOWNS["q305"]):
+            return averaged
+        return breakdowns.split_imputed_money(averaged, self.proportions)
 
     @once
-    def averaged(self) -> DataFrame:
-        """The rows of all units that aren't carried forward, with class means filled in."""
-        pools, rows = self.pools, self.prepared
-        if self.settings.use_backdata:
-            rows = ratios.without_carried(rows, self.carried_units)
-        return breakdowns.split_imputed_money(means.impute_trimmed_means(self.drawn(rows), self.class_means), pools)
+    def averaged_short(self) -> DataFrame:
+        """The short lines that aren't carried forward, with class means filled in."""
+        averaged = means.impute_trimmed_means(self._uncarried(self.short_lines.where(is_.BAD)), self.class_means)
+        return averaged.unionByName(self.short_lines.where(f"NOT {is_.BAD}"))
 
     @once
     def expanded(self) -> DataFrame:
-        if not self.settings.is_business:
-            return self.averaged
-        return breakdowns.expand_short_forms(self.averaged, self.pools, self.settings.expansion_donors)
+        """``averaged_short`` with the breakdowns that the short form doesn't ask for."""
+        if not self._needs(q.MASTER_OF):
+            return self.averaged_short
+        expanded = breakdowns.expand_short_forms(self.averaged_short, self.proportions)
+        return breakdowns.total_short_staff(expanded) if self._needs(q.STAFF_COLUMNS) else expanded
 
     def imputed(self) -> DataFrame:
         """Every line once, returned or imputed, with its ``imp_marker``."""
-        branches = [lambda: self.expanded.selectExpr(*prepare.LAYOUT)]
+
+        def finished(lines: DataFrame) -> DataFrame:
+            totalled = breakdowns.total_long_staff(lines) if self._needs(q.STAFF_COLUMNS) else lines
+            return totalled.selectExpr(*prepare.DESCRIPTION, *self.values)
+
+        branches = [lambda: finished(self.long_lines.where(f"NOT {MAY_CHANGE}")), lambda: finished(self.averaged_long)]
+        if self.settings.is_business:
+            branches.append(lambda: self.expanded.selectExpr(*prepare.DESCRIPTION, *self.values))
         if self.settings.use_backdata:
-            branches.append(lambda: self.grown)
-        return breakdowns.rebuild_staff_totals(union_all(*self.run.together(*branches)))
+            branches.append(lambda: finished(self.grown))
+        _, *parts = self.run.together(lambda: self.class_means, *branches)
+        return reduce(DataFrame.union, parts)
 
     def export_donors(self) -> None:
         """Write the donors and their trim flags, with an empty column in which analysts mark manual trims."""
@@ -130,8 +185,7 @@ class Imputation:
         self.run.together(*audits)
 
     def report_broken_sums(self, imputed: DataFrame) -> None:
-        broken = rule_violations(imputed.where(is_.IMPUTED), q.MONEY_IDENTITIES)
-        self.run.workspace.report_rows("imputed_identity_violations", broken)
+        self.run.workspace.report_rows("imputed_identity_violations", broken_sums(imputed))
 
     def _export_links(self) -> None:
         growth = self.trimmed_growth.selectExpr(
@@ -145,6 +199,10 @@ class Imputation:
         self.run.workspace.report_rows("units_with_defence", found)
 
 
+def broken_sums(imputed: DataFrame) -> DataFrame:
+    return rule_violations(imputed.where(is_.IMPUTED), q.MONEY_IDENTITIES)
+
+
 def _impute(run: Run) -> DataFrame:
     imputation = Imputation(run)
     imputed, _ = run.together(lambda: run.workspace.resume("imputed", imputation.imputed), imputation.export_audits)
@@ -164,33 +222,39 @@ def impute_nonprofit(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def staff_apportionment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each long-form row's share of its unit's staff, in proportion to salaries."""
-    rows = prepare.with_unit_facts(Run(spark, data_dir, settings).frozen).where(is_.LONG)
+    rows = prepare.long_forms(Run(spark, data_dir, settings).frozen)
     return prepare.apportion_staff(rows).select(*ROW_KEY, *q.STAFF_COLUMNS)
 
 
 def short_form_to_long(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each short form in the long form's layout, with one civil and one defence line."""
-    rows = prepare.with_unit_facts(Run(spark, data_dir, settings).frozen).where(is_.SHORT)
-    return prepare.split_short_forms(prepare.apportion_staff(rows)).select(*ROW_KEY, "q200", *q.MASTERS)
+    heads = head_rows(Run(spark, data_dir, settings).frozen, ["formtype", "status", *q.SHORT_FORM_QUESTIONS])
+    return prepare.split_short_forms(heads).select(*ROW_KEY, "q200", *q.MASTERS)
 
 
 def no_activity_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The long forms once unreturned and no-research ones have a single detail row; contradictions are exported."""
     run = Run(spark, data_dir, settings)
     run.workspace.report_rows("no_activity_with_detail", prepare.contradicted_no_activity(run.frozen))
-    repaired = prepare.repair_no_activity(prepare.with_unit_facts(run.frozen).where(is_.LONG))
+    repaired = prepare.repair_no_activity(prepare.long_forms(run.frozen))
     return repaired.select(*ROW_KEY, "source_instance", "q604", "q200", "q211")
 
 
+def no_activity_contradictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of long forms that report no research and yet have detail rows, which imputation will drop."""
+    rows = prepare.contradicted_no_activity(Run(spark, data_dir, settings).frozen)
+    return rows.select(*ROW_KEY, "status", "q604", "q200", "q201", "q211", "q601")
+
+
 def imputation_input(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Long and short forms in one layout, with markers, classes and manual trims."""
-    return Imputation(Run(spark, data_dir, settings)).prepared.selectExpr(*LINES, "manual_trim").drop("q602")
+    return Imputation(Run(spark, data_dir, settings)).lines.selectExpr(*LINES, "manual_trim").drop("q602")
 
 
 def civil_defence_draw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines for which civil or defence is drawn, with the share and tier that the draw used."""
     imputation = Imputation(Run(spark, data_dir, settings))
-    drawn = imputation.drawn(imputation.prepared.where(civil_defence.RECIPIENT))
+    drawn = imputation.drawn(imputation.long_lines.where(civil_defence.RECIPIENT))
     return drawn.select(*ROW_KEY, "tier", "civil_share", "q200", "imp_class")
 
 
@@ -228,8 +292,12 @@ def trimmed_class_means(spark: SparkSession, data_dir: str, settings: Settings =
 
 def trimmed_mean_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines of non-responders without history, imputed from class means and broken down."""
-    rows = Imputation(Run(spark, data_dir, settings)).averaged.where(is_in("imp_marker", ["TMI", "No mean found"]))
-    return rows.selectExpr(*ROW_KEY, *CLASS, "imp_marker", *q.VALUE_COLUMNS)
+    imputation = Imputation(Run(spark, data_dir, settings))
+    _, *forms = imputation.run.together(
+        lambda: imputation.class_means, lambda: imputation.averaged_long, lambda: imputation.averaged_short
+    )
+    recipients = union_all(*forms).where(is_in("imp_marker", ["TMI", "No mean found"]))
+    return recipients.selectExpr(*ROW_KEY, *CLASS, "imp_marker", *q.VALUE_COLUMNS)
 
 
 def short_form_expansion(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -238,6 +306,11 @@ def short_form_expansion(spark: SparkSession, data_dir: str, settings: Settings
     return rows.selectExpr(*ROW_KEY, "imp_class", *q.VALUE_COLUMNS).drop("headcount_tot_m", "headcount_tot_f")
 
 
+def imputed_identity_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Imputed lines whose money doesn't add up, because their history or their donors didn't."""
+    return broken_sums(materialise(Imputation(Run(spark, data_dir, settings)).imputed().where(is_.IMPUTED), "imputed"))
+
+
 def export_unusable(run: Run, imputed: DataFrame) -> DataFrame:
     columns = "formtype status selectiontype cellnumber imp_class imp_marker q211"
     unusable = materialise(imputed.where(f"NOT {is_.USABLE}").select(*ROW_KEY, *columns.split()), "unusable")
@@ -248,7 +321,7 @@ def export_unusable(run: Run, imputed: DataFrame) -> DataFrame:
 def unusable_rows(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows that imputation could not fill, and that therefore stay out of all results."""
     run = Run(spark, data_dir, settings)
-    return export_unusable(run, Imputation(run).imputed())
+    return export_unusable(run, Imputation(run, values=q.SPEND).imputed())
 
 
 def next_period_backdata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -12,6 +12,7 @@ from grossup.plans.plain_sql import (
     HEADS,
     VALUES,
     Steps,
+    broken_identities,
     each,
     four_decimals,
     postcode,
@@ -84,6 +85,11 @@ RESHAPED: Steps = {
 STAFF_APPORTIONMENT = statement(RESHAPED, "FROM staff")
 SHORT_FORM_TO_LONG = statement(RESHAPED, f"SELECT reference, instance, q200, {each(q.MASTERS)} FROM short_lines")
 NO_ACTIVITY_REPAIR = statement(RESHAPED, "SELECT reference, instance, source_instance, q604, q200, q211 FROM repaired")
+NO_ACTIVITY_CONTRADICTIONS = statement(
+    RESHAPED,
+    """SELECT reference, instance, status, q604, q200, q201, q211, q601 FROM long_rows
+       WHERE reference IN (SELECT reference FROM long_answers WHERE q604 = 'No' AND source_instance > 0)""",
+)
 
 
 def _business_class(q200: str, letter: str, cell: str) -> str:
@@ -311,6 +317,9 @@ SHORT_FORM_EXPANSION = statement(
 )
 IMPUTE_BUSINESS = statement(BUSINESS_IMPUTED, f"SELECT {_CODES}, {VALUES} FROM imputed")
 IMPUTE_NONPROFIT = statement(NONPROFIT_IMPUTED, f"SELECT {_CODES}, {VALUES} FROM imputed")
+IMPUTED_IDENTITY_VIOLATIONS = statement(
+    BUSINESS_IMPUTED, broken_identities("(FROM imputed WHERE imp_marker IN ('CF', 'MoR', 'TMI'))", q.MONEY_IDENTITIES)
+)
 UNUSABLE_ROWS = statement(
     BUSINESS_IMPUTED,
     f"""SELECT reference, i.instance, i.formtype, status, selectiontype, cellnumber, imp_class, imp_marker, i.q211

@@ -71,11 +71,11 @@ def names_where(conditions: dict[str, str]) -> str:
     return f"list_sort(list_distinct([{names}]))"
 
 
-def broken_identities(rows: str) -> str:
+def broken_identities(rows: str, identities: Iterable[q.Identity] = q.IDENTITIES) -> str:
     return " UNION ALL ".join(
         f"""SELECT reference, instance, '{name}' AS rule, {added(addends)} - {total} AS difference
             FROM {rows} WHERE abs(difference) > 0.5"""
-        for name, addends, total in q.IDENTITIES
+        for name, addends, total in identities
     )
 
 

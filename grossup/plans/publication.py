@@ -12,6 +12,13 @@ from grossup.settings import DEFAULTS, Settings
 from grossup.sources.delimited import write_labelled_csv
 from grossup.sources.scratch import materialise
 
+UNRETURNED_ARCHIVE_COLUMNS = (
+    "wowentref",
+    *extracts.ARCHIVE_BLANKS,
+    *(name for name in extracts.RETIRED_QUESTIONS if name >= "q230"),
+    *FINER_FUNDING,
+)
+
 
 def _export_table(estimate: Estimate, name: str, table: DataFrame, order: list[str], split_by: tuple[str, ...] = ()) -> DataFrame:
     table = materialise(table, name)
@@ -38,6 +45,11 @@ def export_by_civil_defence(estimate: Estimate) -> DataFrame:
     return _export_table(estimate, "spend_by_civil_defence", tables.by_civil_defence(estimate.base), ["q200"])
 
 
+def export_by_country(estimate: Estimate) -> DataFrame:
+    table = tables.by_country(estimate.base, estimate.second_source)
+    return _export_table(estimate, "spend_by_country", table, ["country"])
+
+
 def export_fte_totals(estimate: Estimate) -> DataFrame:
     return _export_table(estimate, "fte_totals", tables.fte_totals(estimate.base), [])
 
@@ -73,6 +85,12 @@ def export_archive(estimate: Estimate) -> DataFrame:
     return extract
 
 
+def export_merged_archive(estimate: Estimate) -> DataFrame:
+    extract = extracts.archive(estimate.base, estimate.second_source, merge_sites=True)
+    estimate.run.workspace.report_rows("merged_archive", extract, control_total=total("q211"))
+    return extract
+
+
 def export_national_accounts(estimate: Estimate) -> DataFrame:
     extract = extracts.national_accounts(estimate.base)
     write_labelled_csv(extract, estimate.run.workspace.export_path("national_accounts"), extracts.ACCOUNTS_LABELS)
@@ -88,27 +106,32 @@ def _for_extract(spark: SparkSession, data_dir: str, settings: Settings) -> Esti
 
 def spend_by_product_group(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """In-house spend by product group on a fixed layout, for Great Britain and for the whole country."""
-    return export_by_product_group(Estimate(Run(spark, data_dir, settings)))
+    return export_by_product_group(Estimate(Run(spark, data_dir, settings), q.SPEND))
 
 
 def spend_by_industry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """In-house spend by division of industry on a fixed layout, with small divisions merged."""
-    return export_by_industry(Estimate(Run(spark, data_dir, settings)))
+    return export_by_industry(Estimate(Run(spark, data_dir, settings), q.SPEND))
 
 
 def spend_by_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spend and staff at two levels of region, with and without Northern Ireland."""
-    return export_by_region(Estimate(Run(spark, data_dir, settings)))
+    return export_by_region(Estimate(Run(spark, data_dir, settings), q.SPEND_AND_STAFF))
 
 
 def spend_by_civil_defence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """In-house spend split into civil and defence."""
-    return export_by_civil_defence(Estimate(Run(spark, data_dir, settings)))
+    return export_by_civil_defence(Estimate(Run(spark, data_dir, settings), q.SPEND))
+
+
+def spend_by_country(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """In-house spend by the country where units are registered, to set beside the table by site."""
+    return export_by_country(Estimate(Run(spark, data_dir, settings), q.SPEND))
 
 
 def fte_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """National totals of full-time equivalent research staff by occupation."""
-    return export_fte_totals(Estimate(Run(spark, data_dir, settings)))
+    return export_fte_totals(Estimate(Run(spark, data_dir, settings), q.SPEND_AND_STAFF))
 
 
 def short_form_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -135,8 +158,12 @@ def regional_microdata(spark: SparkSession, data_dir: str, settings: Settings =
 
 def archive_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both sources in the archive's fixed layout. Most of its padding is written but not returned."""
-    padding = (*extracts.ARCHIVE_BLANKS, *(name for name in extracts.RETIRED_QUESTIONS if name >= "q230"))
-    return export_archive(_for_extract(spark, data_dir, settings)).drop("wowentref", *padding, *FINER_FUNDING)
+    return export_archive(_for_extract(spark, data_dir, settings)).drop(*UNRETURNED_ARCHIVE_COLUMNS)
+
+
+def merged_archive_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The archive extract with each unit's sites summed, leaving one row per unit and product."""
+    return export_merged_archive(_for_extract(spark, data_dir, settings)).drop(*UNRETURNED_ARCHIVE_COLUMNS)
 
 
 def national_accounts_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

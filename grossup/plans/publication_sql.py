@@ -61,6 +61,13 @@ SPEND_BY_CIVIL_DEFENCE = statement(
     """SELECT q200, CASE q200 WHEN 'C' THEN 'Civil' WHEN 'D' THEN 'Defence' ELSE q200 END AS category, sum(q211) AS spend
        FROM base WHERE q200 IS NOT NULL GROUP BY q200""",
 )
+SPEND_BY_COUNTRY = statement(
+    PUBLISHED,
+    f"""SELECT CASE WHEN formtype = '0003' OR region = 'YY' THEN 'Northern Ireland' WHEN region = 'WW' THEN 'Wales'
+                    WHEN region = 'XX' THEN 'Scotland' WHEN region IN {q.GB_REGIONS} THEN 'England' END AS country,
+               coalesce(sum(q211), 0) AS spend
+        FROM united GROUP BY country""",
+)
 FTE_TOTALS = statement(
     PUBLISHED, each(q.FTE_COLUMNS, "SELECT '{c}' AS variable, coalesce(sum({c}), 0) AS total FROM base", " UNION ALL ")
 )
@@ -97,14 +104,29 @@ REGIONAL_MICRODATA = statement(
         UNION ALL SELECT 'NI', {_MICRODATA} FROM ni""",
 )
 
-_RETIRED = q.questions(208, 213, 215, 217, 224)
-ARCHIVE_EXTRACT = statement(
-    PUBLISHED,
-    f"""SELECT period_year, sizeband, q200 AS civ_or_def, pg_alpha AS product_group, reference AS ru_ref,
+
+def _archived(rows: str) -> str:
+    retired = q.questions(208, 213, 215, 217, 224)
+    money = sorted(c for c in SHORTER_VALUES + retired if c not in q.STAFF_COLUMNS)
+    return f"""
+        SELECT period_year, sizeband, q200 AS civ_or_def, pg_alpha AS product_group, reference AS ru_ref,
                formtype AS form_type, form_status, employment AS employee_count, rusic AS current_sic,
-               ultfoc AS foreign_owner, {each(sorted(c for c in SHORTER_VALUES + _RETIRED if c not in q.STAFF_COLUMNS))},
-               {each(q.STAFF_COLUMNS)}, {each(q.questions(251, 307, 308, 309), _YES_NO)}
-        FROM (SELECT *, {each(_RETIRED, "0e0 AS {c}")} FROM united)""",
+               ultfoc AS foreign_owner, {each(money)}, {each(q.STAFF_COLUMNS)},
+               {each(q.questions(251, 307, 308, 309), _YES_NO)}
+        FROM (SELECT *, {each(retired, "0e0 AS {c}")} FROM {rows})"""
+
+
+ARCHIVE_EXTRACT = statement(PUBLISHED, _archived("united"))
+MERGED_ARCHIVE_EXTRACT = statement(
+    {
+        **PUBLISHED,
+        "merged": f"""
+            SELECT period_year, sizeband, q200, pg_alpha, reference, formtype, form_status, employment, rusic, ultfoc,
+                   wowenterprisereference, q251, q307, q308, q309,
+                   {each(q.VALUE_COLUMNS, "coalesce(sum({c}), 0) AS {c}")}
+            FROM united GROUP BY ALL""",
+    },
+    _archived("merged"),
 )
 
 _THOUSANDS = f"CASE WHEN {{c}} > 0 THEN {half_even('{c} / 1000')} ELSE {{c}} END AS {{c}}"

@@ -1,8 +1,7 @@
 """What every job is given."""
 
-import threading
 from collections.abc import Callable
-from functools import cached_property
+from concurrent.futures import Future
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +13,24 @@ from grossup.sources.stored import StoredTable
 from grossup.sources.workspace import Workspace
 
 
-class once(cached_property):
-    """A cached property that is computed a single time even if several threads ask for it at once."""
+class once[T]:
+    """A property that is computed a single time. Threads that ask meanwhile wait, and share its value or its error."""
 
-    def __get__(self, instance: Any, owner: type | None = None) -> Any:
+    def __init__(self, compute: Callable[[Any], T]):
+        self.compute = compute
+        self.__doc__ = compute.__doc__
+
+    def __get__(self, instance: Any, owner: type | None = None) -> T:
         if instance is None:
             return self
-        with instance.__dict__.setdefault(f"_{self.attrname}_lock", threading.Lock()):
-            return super().__get__(instance, owner)
+        mine = Future()
+        outcome = vars(instance).setdefault(f"_{self.compute.__name__}_outcome", mine)
+        if outcome is mine:
+            try:
+                outcome.set_result(self.compute(instance))
+            except BaseException as error:
+                outcome.set_exception(error)
+        return outcome.result()
 
 
 class Run:

@@ -40,11 +40,18 @@ def stage_files(run: Run, snapshot_path: str) -> DataFrame:
 
 
 def stage_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Keep the contributors and their answers as a JSON snapshot, and stage it as typed, postcode-checked wide rows."""
+    """Stage the JSON snapshot as typed, postcode-checked wide rows.
+
+    It is the input folder's ``snapshot`` if there is one, and is otherwise landed from the
+    tables of contributors and responses.
+    """
     run = Run(spark, data_dir, settings)
-    snapshot_path = (run.workspace.files / "snapshot").path
-    write_snapshot(run.inputs["contributors"], run.inputs["responses"], snapshot_path)
-    return stage_files(run, snapshot_path).selectExpr(*q.ROW_KEY, "survey_type", *MAIN_COLUMNS, "postcodes_harmonised")
+    snapshot = run.inputs.folder / "snapshot"
+    if not snapshot.exists():
+        snapshot = run.workspace.files / "snapshot"
+        write_snapshot(run.inputs["contributors"], run.inputs["responses"], snapshot.path)
+    staged = stage_files(run, snapshot.path)
+    return staged.selectExpr(*q.ROW_KEY, "survey_type", *MAIN_COLUMNS, "postcodes_harmonised")
 
 
 def response_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

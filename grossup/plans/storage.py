@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grossup import questionnaire as q
 from grossup.functions.codes import PERIOD_YEAR, SURVEY_TYPE
 from grossup.functions.measures import total
-from grossup.operators.frames import aggregate, project
+from grossup.operators.frames import aggregate, apply_layout, project
 from grossup.operators.staging import assemble_responses
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
@@ -39,7 +39,7 @@ BACKDATA_SURVEY_TYPE = f"if(startswith(imp_class, 'area'), '{q.NONPROFIT}', '{q.
 def csv_export_round_trip(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Export the frozen rows as sorted CSV under a declared layout, and return what a reader of the files gets."""
     run = Run(spark, data_dir, settings)
-    rows = project(run.frozen, tuple(EXPORT_SCHEMA), **EXPORT_SOURCES)
+    rows = apply_layout(run.frozen, tuple(EXPORT_SCHEMA), **EXPORT_SOURCES)
     path = run.workspace.export("responses", rows, order=["ru_ref", "instance"])
     return read_csv(spark, path, EXPORT_SCHEMA, keep_empty_text=False)
 

@@ -99,6 +99,8 @@ FTE_COLUMNS = (*BREAKDOWNS["emp_total"], "emp_total")
 HEADCOUNT_COLUMNS = (*BREAKDOWNS["headcount_total"], "headcount_tot_m", "headcount_tot_f")
 STAFF_COLUMNS = (*FTE_COLUMNS, *HEADCOUNT_COLUMNS, "headcount_total")
 VALUE_COLUMNS = MONEY_COLUMNS + STAFF_COLUMNS
+SPEND = ("q211",)
+SPEND_AND_STAFF = SPEND + STAFF_COLUMNS
 
 # The values that are imputed in their own right on each form; the rest follow from them.
 TARGETS = {

@@ -43,6 +43,7 @@ class Settings:
     Attributes:
         folder: Where tables and files are written. By default, a new folder under ``spark.checkpoint.dir``.
         frozen_version: Start from this version frozen in ``folder``, not from the input ``frozen_responses``.
+        review_folder: Take the marked review files from here as CSV, not from the input ``analyst_edits``.
         survey_type: ``business`` or ``nonprofit``.
         year, run, run_date: Name the output files and stamp frozen versions.
         clips: Outlier shares.
@@ -54,12 +55,13 @@ class Settings:
         use_second_source: Add Northern Ireland to the business outputs.
         use_analyst_flags: Apply manual trims and outlier overrides.
         constructions, reference_list, postcode_corrections: Apply these analyst files.
-        outputs: Names of the files to write, or ``None`` for all of them.
+        outputs: Names of the files to write, or ``None`` for the survey's usual ones.
         strict: Stop on faulty data instead of setting it aside and reporting it.
     """
 
     folder: str | None = None
     frozen_version: int | None = None
+    review_folder: str | None = None
     survey_type: str = BUSINESS
     year: int = 2023
     run: int = 2

@@ -15,6 +15,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 1_000_000
 
+# For landed copies of inputs, which are bulky and read only by Spark.
+LANDING_CODEC = "snappy"
+
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -28,7 +31,9 @@ DIALECT = {
 UNUSED_TEXT = "\ufdd0"
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), split_by: Sequence[str] = ()) -> None:
+def write_csv(
+    rows: DataFrame, path: str, order: Sequence[str] = (), split_by: Sequence[str] = (), compression: str = "none"
+) -> None:
     """Write a new folder of CSV files, each with a header.
 
     With ``order``, the files in name order hold the rows ascending, nulls last. With
@@ -40,7 +45,7 @@ def write_csv(rows: DataFrame, path: str, order: Sequence[str] = (), split_by: S
     if lists:
         rows = rows.withColumns(lists)
     writer = rows.write.options(**DIALECT, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
-    writer.partitionBy(*split_by).csv(path)
+    writer.partitionBy(*split_by).csv(path, compression=compression)
 
 
 def write_labelled_csv(rows: DataFrame, path: str, labels: Mapping[str, str]) -> None:

@@ -2,7 +2,6 @@
 
 import json
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -14,10 +13,6 @@ class Location:
         self.spark = spark
         self.path = str(path).rstrip("/")
 
-    @classmethod
-    def of_uri(cls, spark: SparkSession, uri: str) -> "Location":
-        return cls(spark, unquote(uri))
-
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path}/{name}")
 
@@ -25,12 +20,12 @@ class Location:
         return self.path
 
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.exists(path)
 
     def size(self) -> int:
         """The bytes in this file, or in all files under this folder."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         return file_system.getContentSummary(path).getLength()
 
     def has_content(self) -> bool:
@@ -38,7 +33,7 @@ class Location:
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers of the children named ``prefix`` plus a number, ascending."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         children = file_system.listStatus(path) if file_system.exists(path) else []
         names = (child.getPath().getName() for child in children)
         suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
@@ -48,12 +43,12 @@ class Location:
         return max(self.numbers(prefix), default=0) + 1
 
     def make_folder(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         file_system.mkdirs(path)
 
     def write_json(self, note: Any) -> None:
         """Write a new file; one that exists already is an error."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         stream = file_system.create(path, False)
         try:
             stream.write(json.dumps(note, default=str).encode())
@@ -62,7 +57,7 @@ class Location:
 
     def read_json(self) -> Any:
         """The file's content, or ``None`` if it is missing or its writer was cut off."""
-        file_system, path = self._resolve()
+        file_system, path = self.resolve()
         if not file_system.exists(path):
             return None
         stream = file_system.open(path)
@@ -73,6 +68,7 @@ class Location:
         finally:
             stream.close()
 
-    def _resolve(self) -> tuple[Any, Any]:
+    def resolve(self) -> tuple[Any, Any]:
+        """Hadoop's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

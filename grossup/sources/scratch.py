@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup.errors import SettingsError
+from grossup.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -16,8 +17,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not spark.sparkContext.master.startswith("local"):
             raise SettingsError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="grossup-")
-        spark.conf.set(SHARED_FOLDER_SETTING, folder)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="grossup-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder.rstrip("/")
 
 
@@ -27,18 +28,14 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def materialise(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute ``rows`` once and read them back as Parquet.
+    """Compute ``rows`` once and read them back from a new Parquet folder, which goes when the application ends.
 
-    Besides cutting lineage, this lets each later reader prune columns, and tells Spark the
-    table's true size, so that it broadcasts the table only while it is small.
+    Besides cutting lineage, this lets each later reader prune columns, and gives the table a
+    measurable size on which to decide whether it may be broadcast.
     """
     spark = rows.sparkSession
     path = fresh_path(spark, f"scratch/{label}")
     rows.write.parquet(path)
+    file_system, made = Location(spark, path).resolve()
+    file_system.deleteOnExit(made)
     return spark.read.schema(rows.schema).parquet(path)
-
-
-def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has cores; a larger one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows

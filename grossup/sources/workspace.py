@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grossup.errors import DataError, SettingsError
 from grossup.settings import Settings
-from grossup.sources.delimited import read_csv, write_csv
+from grossup.sources.delimited import LANDING_CODEC, read_csv, write_csv
 from grossup.sources.files import Location
 from grossup.sources.schemas import TABLES
 from grossup.sources.scratch import fresh_path
@@ -64,7 +64,7 @@ class Workspace:
     def land(self, name: str, rows: DataFrame) -> DataFrame:
         """Keep a CSV copy of an input as it was received, and read the job's input from that copy."""
         path = (self.files / "landed" / f"{name}.csv").path
-        write_csv(rows, path)
+        write_csv(rows, path, compression=LANDING_CODEC)
         return read_csv(self.spark, path, TABLES[name])
 
     def report(self, name: str, **figures: Any) -> None:
