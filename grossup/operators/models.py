@@ -6,9 +6,11 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grossup.functions import predicates as is_
@@ -19,7 +21,7 @@ from grossup.operators.frames import aggregate, union_all
 from grossup.operators.units import from_head
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.session import together
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, scratch_folder
 
 # Scores are cut to this many decimals, beyond which they would vary with the order in which tasks finish.
 SCORE_DECIMALS = 6
@@ -31,13 +33,14 @@ class Learner:
 
     features: tuple[str, ...]
     estimator: Callable[[], Pipeline]
+    output: Callable[[], Column]
     prior: float
 
     def score(self, model: PipelineModel | None, rows: DataFrame) -> DataFrame:
         """``rows``, which have the features, with the ``score`` of a fitted or a loaded model."""
         if model is None:
             return rows.withColumn("score", F.lit(self.prior))
-        return model.transform(rows).select(*rows.columns, F.round("prediction", SCORE_DECIMALS).alias("score"))
+        return model.transform(rows).select(*rows.columns, F.round(self.output(), SCORE_DECIMALS).alias("score"))
 
 
 class CrossFit(NamedTuple):
@@ -57,7 +60,12 @@ def cross_fit(rows: DataFrame, learner: Learner, seed: int = 0, folds: int = 4)
     examples = materialise(aggregate(known, ["fold", "target", *learner.features], weight="count(*)"), "examples")
 
     def fit(training: DataFrame) -> PipelineModel | None:
-        return None if training.isEmpty() else learner.estimator().fit(training)
+        if training.isEmpty():
+            return None
+        # Reloading sheds the training summary, which holds the session and cannot be sent to tasks.
+        with scratch_folder(rows.sparkSession, "model") as path:
+            learner.estimator().fit(training).save(path)
+        return PipelineModel.load(path)
 
     training_sets = [examples, *(examples.where(F.col("fold") != fold) for fold in range(folds))]
     full, *held_out = together(rows.sparkSession, *(partial(fit, training) for training in training_sets))
@@ -100,12 +108,12 @@ def line_features(responses: DataFrame) -> DataFrame:
 
 
 def _logistic_regression() -> Pipeline:
-    hasher = FeatureHasher(inputCols=list(LINE_CATEGORIES), outputCol="features", numFeatures=512)
-    regression = GeneralizedLinearRegression(labelCol="target", weightCol="weight", family="binomial", regParam=0.05, tol=1e-3)
+    hasher = FeatureHasher(inputCols=list(LINE_CATEGORIES), outputCol="features", numFeatures=8192)
+    regression = LogisticRegression(labelCol="target", weightCol="weight", family="binomial", regParam=0.01, tol=1e-4)
     return Pipeline(stages=[hasher, regression])
 
 
-DEFENCE_LEARNER = Learner(tuple(LINE_CATEGORIES), _logistic_regression, 0.5)
+DEFENCE_LEARNER = Learner(tuple(LINE_CATEGORIES), _logistic_regression, lambda: vector_to_array("probability")[1], 0.5)
 
 # Last period's spend says most where it is known, so size gets a separate slope there.
 UNIT_NUMBERS = {
@@ -144,4 +152,4 @@ def _ridge_regression() -> Pipeline:
     return Pipeline(stages=[hasher, assembler, regression])
 
 
-SPEND_LEARNER = Learner((*UNIT_NUMBERS, *UNIT_CATEGORIES), _ridge_regression, 0.0)
+SPEND_LEARNER = Learner((*UNIT_NUMBERS, *UNIT_CATEGORIES), _ridge_regression, lambda: F.col("prediction"), 0.0)

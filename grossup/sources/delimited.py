@@ -18,18 +18,19 @@ ROWS_PER_FILE = 1_000_000
 # For landed copies of inputs, which are bulky and read only by Spark.
 LANDING_CODEC = "snappy"
 
+# A Unicode noncharacter, which exchanged text never holds. It fills the options that cannot be
+# switched off: by default a quoted empty cell is read as null, and a NUL after a quote is dropped.
+UNUSED_TEXT = "\ufdd0"
+
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": UNUSED_TEXT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Spark reads a quoted empty cell as null unless some other text stands for null. This is a
-# Unicode noncharacter, which exchanged text never holds; it isn't written to any file.
-UNUSED_TEXT = "\ufdd0"
-
 
 def write_csv(
     rows: DataFrame, path: str, order: Sequence[str] = (), split_by: Sequence[str] = (), compression: str = "none"

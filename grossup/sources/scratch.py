@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,15 +29,21 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/grossup/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A fresh path to write a folder to. Once that has been made, it is set to go when the application ends."""
+    path = fresh_path(spark, f"scratch/{label}")
+    yield path
+    file_system, made = Location(spark, path).resolve()
+    file_system.deleteOnExit(made)
+
+
 def materialise(rows: DataFrame, label: str = "rows") -> DataFrame:
-    """Compute ``rows`` once and read them back from a new Parquet folder, which goes when the application ends.
+    """Compute ``rows`` once and read them back from a scratch folder of Parquet.
 
     Besides cutting lineage, this lets each later reader prune columns, and gives the table a
     measurable size on which to decide whether it may be broadcast.
     """
-    spark = rows.sparkSession
-    path = fresh_path(spark, f"scratch/{label}")
-    rows.write.parquet(path)
-    file_system, made = Location(spark, path).resolve()
-    file_system.deleteOnExit(made)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_folder(rows.sparkSession, label) as path:
+        rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,8 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
 import csv
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
 
@@ -86,3 +88,30 @@ def read_export(path: str | Path) -> list[dict[str, str]]:
         with file.open(newline="", encoding="utf-8") as lines:
             rows.extend(csv.DictReader(lines))
     return rows
+
+
+def exported(folder: Path, name: str, start: int = 1) -> Path:
+    """The folder of CSV that a job's ``start``-th start exported as ``name``."""
+    (path,) = (folder / f"files-{start}").glob(f"*[0-9]_{name}_??-??-??_v*.csv")
+    return path
+
+
+def reported(folder: Path, name: str, start: int = 1) -> dict[str, Any]:
+    return json.loads((folder / f"files-{start}" / f"{name}.json").read_text())
+
+
+def file_times(folder: Path) -> dict[Path, int]:
+    """Every file under ``folder`` with the time that it was written, to show that nothing was touched."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+@contextmanager
+def spark_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
