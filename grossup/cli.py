@@ -80,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--survey-type", choices=(BUSINESS, NONPROFIT))
     parser.add_argument("--year", type=int)
     parser.add_argument("--run", type=int)
-    parser.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="yyyy-mm-dd; today by default")
+    parser.add_argument("--run-date", type=date.fromisoformat, default=date.today(), help="today by default")
     parser.add_argument("--clips", type=float, nargs=2, metavar=("UPPER", "LOWER"))
     parser.add_argument("--trim", type=int, nargs=3, metavar=("LOWER_PERCENT", "UPPER_PERCENT", "THRESHOLD"))
     parser.add_argument("--least-ratios", type=int)

@@ -46,7 +46,8 @@ def read_as(text: str, data_type: str) -> str:
     """
     digits = f"replace({text}, ',', '')"
     if data_type in ("bigint", "int"):
-        return rf"try_cast(regexp_replace({text}, r',|\.0*\s*$', '') AS {data_type})"
+        plain = rf"if(contains({text}, '.'), regexp_replace({digits}, r'\.0*\s*$', ''), {digits})"
+        return f"try_cast({plain} AS {data_type})"
     if data_type == "double":
         return finite(f"try_cast({digits} AS double)")
     if data_type == "boolean":

@@ -193,12 +193,11 @@ def diff_runs(
 
 def spend_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     """By cell, how clear spend moves between versions through units entering, leaving and revising."""
-    sides = {"old": old, "new": new}
-    rows = union_all(
-        *(rows.where(CLEAR).selectExpr("cellnumber", UNIT, f"{or_zero(ROW_SPEND)} AS {side}") for side, rows in sides.items())
-    )
+    before = old.where(CLEAR).selectExpr("cellnumber", UNIT, f"{or_zero(ROW_SPEND)} AS old")
+    after = new.where(CLEAR).selectExpr("cellnumber", UNIT, f"{or_zero(ROW_SPEND)} AS new")
+    units = aggregate(union_all(before, after), ["cellnumber", UNIT], old="sum(old)", new="sum(new)")
     return aggregate(
-        aggregate(rows, ["cellnumber", UNIT], {side: f"sum({side})" for side in sides}),
+        units,
         ["cellnumber"],
         old_units="count(old)",
         new_units="count(new)",

@@ -10,7 +10,7 @@ from grossup.functions.codes import ROW_SPEND
 from grossup.functions.measures import identity_gap, total
 from grossup.functions.sql import Scalar, array_of, is_in, literal
 from grossup.functions.text import finite, is_blank
-from grossup.operators.frames import aggregate, join_null_safe
+from grossup.operators.frames import aggregate, join_null_safe, with_columns
 from grossup.operators.units import first_answer, from_head
 from grossup.questionnaire import ROW_KEY, UNIT
 
@@ -40,7 +40,8 @@ def malformed(column: str, pattern: str) -> str:
 def verdicts(rows: DataFrame, violations: Mapping[str, str]) -> DataFrame:
     """A row of ``check_name``, ``violations`` and ``passed`` for each named count over ``rows``."""
     counts = aggregate(rows, [], {name: f"bigint(coalesce({count}, 0))" for name, count in violations.items()})
-    return counts.unpivot([], list(violations), "check_name", "violations").withColumn("passed", F.col("violations") == 0)
+    listed = counts.unpivot([], list(violations), "check_name", "violations")
+    return with_columns(listed, passed="violations = 0")
 
 
 def check_table(rows: DataFrame, grain: Sequence[str], faults: Mapping[str, str]) -> DataFrame:
@@ -62,13 +63,9 @@ def check_reconciles(
     name: str, published: DataFrame, source: DataFrame, keys: Sequence[str], column: str, tolerance: float
 ) -> DataFrame:
     """Count the groups that one side lacks, or whose sums of ``column`` differ by more than a relative tolerance."""
-    sums = join_null_safe(aggregate(published, keys, stated=total(column)), aggregate(source, keys, found=total(column)), keys, "full")
-    return verdicts(sums, {name: f"count_if(coalesce(abs(stated - found) > {literal(tolerance)} * abs(found), true))"})
-
-
-def null_counts(rows: DataFrame) -> DataFrame:
-    """A ``<column>_filled`` check for every column."""
-    return verdicts(rows, {f"{name}_filled": f"count_if({name} IS NULL)" for name in rows.columns})
+    stated, found = aggregate(published, keys, stated=total(column)), aggregate(source, keys, found=total(column))
+    differs = f"coalesce(abs(stated - found) > {literal(tolerance)} * abs(found), true)"
+    return verdicts(join_null_safe(stated, found, keys, "full"), {name: f"count_if({differs})"})
 
 
 def broken_rules(
@@ -83,7 +80,8 @@ def broken_rules(
 
     gaps = {identity.name: identity_gap(identity) for identity in identities}
     findings = [finding(rule, gap, f"abs({gap}) > {literal(float(tolerance))}") for rule, gap in gaps.items()]
-    findings += [finding(rule, f"{part} - {whole}", f"{part} > {whole}") for rule, (part, whole) in (inequalities or {}).items()]
+    for rule, (part, whole) in (inequalities or {}).items():
+        findings.append(finding(rule, f"{part} - {whole}", f"{part} > {whole}"))
     return f"array_compact({array_of(findings)})"
 
 

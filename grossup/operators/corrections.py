@@ -12,7 +12,7 @@ from grossup.functions.sql import first_true
 from grossup.functions.text import snake_case, standard_formtype, standard_postcode
 from grossup.operators.frames import aggregate, join_null_safe, union_all, with_columns
 from grossup.operators.lookups import add_local_area, add_regions
-from grossup.operators.units import head_rows, join_units
+from grossup.operators.units import from_head, head_rows, join_units
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.sources.scratch import materialise
 
@@ -40,8 +40,8 @@ def mark_existing(lines: DataFrame, rows: DataFrame) -> DataFrame:
 
 def faulty_corrections(corrections: DataFrame, responses: DataFrame) -> DataFrame:
     """The lines of the construction and postcode files that cannot be applied, each with its first fault."""
-    lines = corrections.selectExpr("line_no", "edit_file", *ROW_KEY, f"{KIND} AS kind", *INHERITED_CELLS, *POSTCODE_CELLS)
-    heads = head_rows(responses, INHERITED_CELLS).selectExpr(UNIT, "struct(formtype, cellnumber) AS head")
+    lines = with_columns(corrections, kind=KIND)
+    heads = aggregate(responses, [UNIT], head=from_head(INHERITED_CELLS))
     starts = lines.where(f"edit_file = 'construction' AND {PROMOTION} AND {UNIT_LEVEL}")
     units = heads.join(starts.selectExpr(UNIT, "true AS starts_at_zero").distinct(), UNIT, "full")
     known = join_units(mark_existing(count_repeats(lines, ["edit_file", *ROW_KEY]), responses), units, extent=lines)
@@ -111,7 +111,7 @@ def _rows_to_patch(responses: DataFrame, patches: DataFrame) -> DataFrame:
 
 
 def _new_rows(responses: DataFrame, patches: DataFrame) -> DataFrame:
-    heads = head_rows(responses, INHERITED_CELLS).selectExpr(UNIT, "struct(formtype, cellnumber) AS head")
+    heads = aggregate(responses, [UNIT], head=from_head(INHERITED_CELLS))
     inherited = {cell: f"coalesce({cell}, head.{cell})" for cell in INHERITED_CELLS}
     return with_columns(join_units(patches, heads), inherited, is_constructed="true").drop("head", "kind")
 

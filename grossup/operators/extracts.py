@@ -166,7 +166,9 @@ def archive(base: DataFrame, ni: DataFrame | None, merge_sites: bool = False) ->
 def national_accounts(base: DataFrame) -> DataFrame:
     """Non-profit results with money in thousands and software spend reclassified."""
     scaled = with_columns(base, {name: in_thousands(name) for name in q.MONEY_COLUMNS})
-    adjusted = {code: f"{or_zero(source)} {sign} {or_zero('q221')}" for code, (source, sign) in SOFTWARE_ADJUSTMENTS.items()}
+    adjusted = {
+        code: f"{or_zero(source)} {sign} {or_zero('q221')}" for code, (source, sign) in SOFTWARE_ADJUSTMENTS.items()
+    }
     return project(scaled, tuple(ACCOUNTS_LABELS), **adjusted)
 
 

@@ -19,7 +19,8 @@ def with_columns(rows: DataFrame, columns: Mapping[str, str] | None = None, /, *
 
 def project(rows: DataFrame, layout: Sequence[str], /, **derived: str) -> DataFrame:
     """The columns of ``layout`` in its order, each copied unless it is ``derived``."""
-    return rows.selectExpr(*(f"{derived[name]} AS {quoted(name)}" if name in derived else quoted(name) for name in layout))
+    expressions = {name: f"{sql} AS {quoted(name)}" for name, sql in derived.items()}
+    return rows.selectExpr(*(expressions.get(name, quoted(name)) for name in layout))
 
 
 def apply_layout(rows: DataFrame, layout: Sequence[str], /, **derived: str) -> DataFrame:
@@ -72,7 +73,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 def pair_versions(old: DataFrame, new: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per key with structs ``old`` and ``new`` of ``columns``, null for a side that lacks the key."""
     cells = f"struct({', '.join(map(quoted, columns))})"
-    return join_null_safe(old.selectExpr(*keys, f"{cells} AS old"), new.selectExpr(*keys, f"{cells} AS new"), keys, "full")
+    before, after = old.selectExpr(*keys, f"{cells} AS old"), new.selectExpr(*keys, f"{cells} AS new")
+    return join_null_safe(before, after, keys, "full")
 
 
 def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Scalar]]) -> DataFrame:

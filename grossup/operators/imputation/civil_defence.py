@@ -28,14 +28,16 @@ def civil_shares(rows: DataFrame) -> DataFrame:
         donors=f"count_if({is_.CLEAR} AND q200 IN ('C', 'D'))",
     )
     product = Window.partitionBy("largest_firms", "pg_alpha")
+    product_share = F.try_divide(F.sum("civil").over(product), F.sum("donors").over(product))
     known_product, known_industry = F.isnotnull("pg_alpha"), F.isnotnull("rusic")
     tiers = {
         "pg_sic_group_imputed": F.when(known_product & known_industry, F.try_divide("civil", "donors")),
-        "pg_group_imputed": F.when(known_product, F.try_divide(F.sum("civil").over(product), F.sum("donors").over(product))),
+        "pg_group_imputed": F.when(known_product, product_share),
         "fall_back_imputed": counts.selectExpr("try_divide(sum(civil), sum(donors))").scalar(),
     }
     tier = first_true({name: f"{name} IS NOT NULL" for name in tiers})
-    return counts.withColumns(tiers).selectExpr(*GROUP, f"{tier} AS tier", f"coalesce({', '.join(tiers)}) AS civil_share")
+    share = f"coalesce({', '.join(tiers)})"
+    return counts.withColumns(tiers).selectExpr(*GROUP, f"{tier} AS tier", f"{share} AS civil_share")
 
 
 def draw_civil_defence(rows: DataFrame, shares: DataFrame) -> DataFrame:

@@ -85,8 +85,9 @@ def impute_class_means(
     value = quoted(target)
     means = aggregate(rows.where(is_in("status", clear_statuses)), classes, class_mean=f"avg({value})")
     recipient = is_in("status", impute_statuses)
+    markers = {"not_imputed": f"NOT {recipient}", "no_mean_found": "class_mean IS NULL", "TMI": "true"}
     return with_columns(
         join_null_safe(rows, broadcast_if_small(materialise(means, "class_means")), classes, "left"),
         {f"{target}_imputed": f"if({recipient}, coalesce(class_mean, {value}), {value})"},
-        imp_marker=first_true({"not_imputed": f"NOT {recipient}", "no_mean_found": "class_mean IS NULL", "TMI": "true"}),
+        imp_marker=first_true(markers),
     ).drop("class_mean")

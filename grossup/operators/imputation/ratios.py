@@ -93,7 +93,7 @@ def growth_links(trimmed_ratios: DataFrame, least_ratios: int) -> DataFrame:
 
 
 def apply_links(carried: DataFrame, links: DataFrame) -> DataFrame:
-    """Grow carried lines whose class has links, marking them MoR. A breakdown without its own link takes its master's."""
+    """Grow carried lines whose class has links, marking them MoR. A part without a link takes its master's."""
 
     def link(name: str) -> str:
         candidates = [f"links['{target}']" for target in (name, q.MASTER_OF.get(name)) if target in ALL_TARGETS]

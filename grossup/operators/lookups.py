@@ -47,7 +47,8 @@ def owner_or_home(owner: str) -> str:
 def add_owner(rows: DataFrame, unit_owners: DataFrame) -> DataFrame:
     """Set ``ultfoc``, the owner's country, taking a unit without one to be home-owned."""
     owners = unit_owners.selectExpr(f"ruref AS {UNIT}", "ultfoc")
-    return rows.drop("ultfoc").join(broadcast_if_small(owners), UNIT, "left").withColumn("ultfoc", F.expr(owner_or_home("ultfoc")))
+    owned = rows.drop("ultfoc").join(broadcast_if_small(owners), UNIT, "left")
+    return with_columns(owned, ultfoc=owner_or_home("ultfoc"))
 
 
 def add_population(rows: DataFrame, cell_universe: DataFrame, how: str = "left") -> DataFrame:
@@ -97,15 +98,16 @@ def add_geography(rows: DataFrame, directory: DataFrame, code_lookups: DataFrame
     return add_region_names(located, code_lookups).withColumn("area", F.expr(AREA))
 
 
-def unmatched_keys(mapped: DataFrame, unit_owners: DataFrame) -> DataFrame:
-    """The non-null keys of ``map_rows`` output that a lookup missed, with the rows and units affected."""
+def unmatched_keys(mapped: DataFrame, unit_owners: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """The non-null keys of mapped rows that a lookup missed, with the rows and units affected."""
     missed = {
         "cell": "if(uni_count IS NULL, cellnumber, NULL)",
-        "industry": "if(q201 IS NULL AND pg_numeric IS NULL, rusic, NULL)",
+        "industry": "if(q201 IS NULL AND usual IS NULL, rusic, NULL)",
         "product": "if(pg_alpha IS NULL, q201, NULL)",
         "region": "if(itl2 IS NULL OR itl1 IS NULL, itl, NULL)",
     }
-    keys = mapped.selectExpr(UNIT, *(f"string({key}) AS {name}" for name, key in missed.items()))
+    rows = look_up(mapped, "rusic", code_table(code_lookups, usual="sic_pg_num"))
+    keys = rows.selectExpr(UNIT, *(f"string({key}) AS {name}" for name, key in missed.items()))
     owned = unit_owners.where(f"NOT {is_blank('ultfoc')}").select("ruref")
     per_unit = (
         aggregate(keys, keys.columns, row_count="count(*)")

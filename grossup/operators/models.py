@@ -76,7 +76,11 @@ def cross_fit(rows: DataFrame, learner: Learner, seed: int = 0, folds: int = 4)
 def held_out_errors(scored: DataFrame) -> DataFrame:
     """One row: the mean squared error of the scores, and that of always giving the mean target."""
     return aggregate(
-        scored, [], examples="count(target)", model_error="avg(pow(score - target, 2))", baseline_error="var_pop(target)"
+        scored,
+        [],
+        examples="count(target)",
+        model_error="avg(pow(score - target, 2))",
+        baseline_error="var_pop(target)",
     )
 
 
@@ -137,7 +141,7 @@ UNIT_CATEGORIES = {
 def unit_features(responses: DataFrame, backdata: DataFrame) -> DataFrame:
     """Each clear or bad unit with features from the register and last period; the ``target`` is its log spend."""
     register = ["status", "employment", "frozenturnover", "rusic", "cellnumber", "formtype", "region"]
-    units = aggregate(responses, [UNIT], head=from_head(register), spend=total(ROW_SPEND)).select(UNIT, "head.*", "spend")
+    units = aggregate(responses, [UNIT], head=from_head(register), spend=total(ROW_SPEND)).select("*", "head.*")
     history = aggregate(backdata.select(*ROW_KEY, "q211").distinct(), [UNIT], prior_spend="sum(q211)")
     reported = f"if({is_.CLEAR} AND spend > 0, spend, NULL)"
     features = (f"{sql} AS {name}" for name, sql in {**UNIT_NUMBERS, **UNIT_CATEGORIES}.items())

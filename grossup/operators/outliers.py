@@ -19,7 +19,9 @@ from grossup.settings import Clips
 QUESTION_FLAGS = {question: f"{question}_outlier" for question in q.SHORT_FORM_QUESTIONS}
 
 
-def eligible_values(rows: DataFrame, keep: Sequence[str], questions: Sequence[str] = q.SHORT_FORM_QUESTIONS) -> DataFrame:
+def eligible_values(
+    rows: DataFrame, keep: Sequence[str], questions: Sequence[str] = q.SHORT_FORM_QUESTIONS
+) -> DataFrame:
     """One row per sampled clear return and question with a positive answer, as ``variable`` and ``value``."""
     return rows.where(is_.SAMPLED_RETURN).unpivot(list(keep), list(questions), "variable", "value").where("value > 0")
 
@@ -82,7 +84,8 @@ def judge_decisions(decisions: DataFrame, rows: DataFrame) -> DataFrame:
 
 def apply_decisions(rows: DataFrame, judged: DataFrame, default: bool = False) -> DataFrame:
     """Set ``outlier`` from a sound decision, else any ``auto_outlier``, else ``default``, and record which it was."""
-    sound = judged.where("reason IS NULL").selectExpr(*ROW_KEY, f"{read_flag('manual_outlier')} AS decision", "outlier_reason")
+    decision = f"{read_flag('manual_outlier')} AS decision"
+    sound = judged.where("reason IS NULL").selectExpr(*ROW_KEY, decision, "outlier_reason")
     automatic = "auto_outlier" if "auto_outlier" in rows.columns else "boolean(NULL)"
     sources = {"manual_outlier": "decision IS NOT NULL", "auto": f"{automatic} IS NOT NULL", "default_none": "true"}
     return with_columns(

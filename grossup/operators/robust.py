@@ -22,7 +22,8 @@ HUBER_CLIP = 1.345
 
 def log_growth(responses: DataFrame, backdata: DataFrame) -> DataFrame:
     """Each unit's ``division`` and, as ``value``, the logarithm of its growth in returned spend."""
-    current = aggregate(responses, [UNIT], head=from_head(["rusic"]), now=total("q211", f"{is_.CLEAR} AND {is_.DETAIL}"))
+    returned_spend = total("q211", where=f"{is_.CLEAR} AND {is_.DETAIL}")
+    current = aggregate(responses, [UNIT], head=from_head(["rusic"]), now=returned_spend)
     prior_lines = backdata.where(f"{is_.RETURNED} AND {is_.DETAIL}").select(*ROW_KEY, "q211").distinct()
     pairs = current.select(UNIT, "head.*", "now").join(aggregate(prior_lines, [UNIT], before=total("q211")), UNIT)
     return pairs.where("now > 0 AND before > 0 AND rusic IS NOT NULL").selectExpr(
@@ -63,7 +64,8 @@ def huber_means(rows: DataFrame, group: str, tolerance: float = 1e-10, max_steps
     """
     spark, values = rows.sparkSession, materialise(rows, "values")
     medians = materialise(exact_medians(values, [group], [UNIT]).withColumnRenamed("median", "start"), "medians")
-    distances = with_columns(values.join(broadcast_if_small(medians.select(group, "start")), group), value="abs(value - start)")
+    started = values.join(broadcast_if_small(medians.select(group, "start")), group)
+    distances = with_columns(started, value="abs(value - start)")
     fits = {
         row[group]: _Fit(row.start, HUBER_CLIP * (MAD_TO_DEVIATION * row.median), max_steps, converged=row.median == 0)
         for row in collect_summary(exact_medians(distances, [group, "start"], [UNIT]), f"values of {group}")

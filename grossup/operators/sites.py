@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.functions import predicates as is_
-from grossup.functions.codes import ROW_POSTCODE
 from grossup.functions.measures import or_zero, total
 from grossup.functions.sql import all_of, first_true, literal, quoted
 from grossup.functions.text import is_blank
@@ -88,7 +87,8 @@ def spread_over_sites(imputed: DataFrame, candidates: DataFrame, directory: Data
 
     siteless = summarise_units(imputed.where(LONG_LINE), has_site=f"bool_or({HAS_SITE})").where("NOT has_site")
     whole = usable.where(f"NOT {LONG_LINE}").unionByName(join_summary(lines.where(f"NOT {HAS_SITE}"), siteless, "semi"))
-    return spread.union(project(add_local_area(whole, directory, ROW_POSTCODE), layout, q602=f"if({is_.SHORT}, 100D, q602)"))
+    located = add_local_area(whole, directory)
+    return spread.union(project(located, layout, q602=f"if({is_.SHORT}, 100D, q602)"))
 
 
 def lost_spend(imputed: DataFrame, candidates: DataFrame) -> DataFrame:

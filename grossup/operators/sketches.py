@@ -26,8 +26,15 @@ def trim_bounds(responses: DataFrame, trim: Trim) -> DataFrame:
     lines = responses.where(all_of(is_.CLEAR, is_.LONG, is_.DETAIL)).dropna(subset=["q200", "q201"])
     values = lines.unpivot(["q200", "q201"], list(q.MONEY_MASTERS), "variable", "value").where("value > 0")
     levels = array_of(map(literal, (trim.lower_percent / 100, 0.5, 1 - trim.upper_percent / 100)))
-    sketched = aggregate(values, keys, donor_count="count(*)", at=f"percentile_approx(value, {levels}, {QUANTILE_ACCURACY})")
-    return sketched.selectExpr(*keys, "donor_count", "at[0] AS lower_bound", "at[1] AS median_value", "at[2] AS upper_bound")
+    quantiles = f"percentile_approx(value, {levels}, {QUANTILE_ACCURACY})"
+    return aggregate(
+        values,
+        keys,
+        donor_count="count(*)",
+        lower_bound=f"{quantiles}[0]",
+        median_value=f"{quantiles}[1]",
+        upper_bound=f"{quantiles}[2]",
+    )
 
 
 def outlier_cutoffs(responses: DataFrame, clips: Clips) -> DataFrame:
@@ -47,6 +54,7 @@ def question_coverage(responses: DataFrame) -> DataFrame:
         "questioncode", f"substr(string({utc_day('createddate')}), 1, 7) AS month", q.UNIT
     )
     counts = answers.groupingSets([["questioncode", "month"], ["questioncode"]], "questioncode", "month").agg(
-        F.count("*").alias("answer_rows"), F.approx_count_distinct(q.UNIT, DISTINCT_RELATIVE_ERROR).alias("approx_units")
+        F.count("*").alias("answer_rows"),
+        F.approx_count_distinct(q.UNIT, DISTINCT_RELATIVE_ERROR).alias("approx_units"),
     )
     return counts.fillna({"month": "all"})

@@ -10,7 +10,7 @@ from grossup.errors import DataError
 from grossup.functions.codes import ROW_POSTCODE, SURVEY_TYPE
 from grossup.functions.sql import is_in
 from grossup.functions.text import is_blank, read_day_first_date, read_number, standard_postcode, whole
-from grossup.operators.frames import aggregate, constant_rows, union_all, with_columns
+from grossup.operators.frames import aggregate, constant_rows, project, union_all, with_columns
 from grossup.operators.lookups import add_local_area
 from grossup.operators.units import LAST_SLICE, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
@@ -19,37 +19,54 @@ CANONICAL_NAMES = {"survey": "survey_type", "period": "survey_year"}
 
 # Aggregate: of several answers to a question the earliest counts, and of those the smallest text.
 EARLIEST_ANSWER = "min(struct(createddate, response))"
+FEW_QUESTIONS = 8
+
+
+def question_code(column: str) -> str:
+    return column.removeprefix("q")
 
 
 def asks(columns: Iterable[str]) -> str:
     """True for answers to the questions that fill ``columns``."""
-    return is_in("questioncode", [column.removeprefix("q") for column in columns])
+    return is_in("questioncode", map(question_code, columns))
+
+
+def earliest_answers(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per unit and non-null instance, with each question's earliest non-null answer as text.
+
+    This is a single aggregate, which also runs on a stream, but it tests every answer against every question.
+    """
+    coded = with_columns(responses.where("instance IS NOT NULL"), code=_wanted_code(columns))
+    earliest = {name: f"{EARLIEST_ANSWER} FILTER (WHERE code = {question_code(name)})" for name in columns}
+    return aggregate(coded, ROW_KEY, {name: f"({answer}).response" for name, answer in earliest.items()})
 
 
 def pivot_answers(responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMNS) -> DataFrame:
-    """One row per unit and non-null instance, holding each question's earliest non-null answer, typed.
+    """Like ``earliest_answers``, but typed, and at a cost per answer that doesn't grow with the questions.
 
-    Repeated and second answers are reduced first, so the list that is gathered for a row has at
-    most one entry per question. Answers that aren't wanted collapse to one entry, which keeps
-    their row in being.
+    For many questions, repeated and second answers are reduced first, so the map that is then
+    gathered for a row has at most one entry per question.
     """
-    wanted = f"{asks(columns)} AND response IS NOT NULL"
-    answers = responses.where("instance IS NOT NULL").selectExpr(
-        *ROW_KEY,
-        f"if({wanted}, int(questioncode), 0) AS code",
-        "createddate",
-        f"if({wanted}, response, NULL) AS response",
-    )
-    earliest = aggregate(answers, [*ROW_KEY, "code"], text=f"{EARLIEST_ANSWER}.response")
+    if len(columns) <= FEW_QUESTIONS:
+        cells = {name: _typed(name, name, read_number(name)) for name in columns}
+        return with_columns(earliest_answers(responses, columns), cells)
+
+    coded = with_columns(responses.where("instance IS NOT NULL"), code=_wanted_code(columns))
+    earliest = aggregate(coded, [*ROW_KEY, "code"], text=f"{EARLIEST_ANSWER}.response")
     entry = f"struct(code, struct(text, {read_number('text')} AS number))"
     forms = aggregate(earliest, ROW_KEY, answers=f"map_from_entries(collect_list({entry}))")
+    entries = {name: f"answers[{question_code(name)}]" for name in columns}
+    cells = {name: _typed(name, f"{entry}.text", f"{entry}.number") for name, entry in entries.items()}
+    return project(forms, [*ROW_KEY, *columns], **cells)
+
+
+def _wanted_code(columns: Sequence[str]) -> str:
+    """An answer's question as a number. All unwanted and null answers share 0, which keeps their row in being."""
+    return f"if({asks(columns)} AND response IS NOT NULL, int(questioncode), 0)"
 
-    def cell(column: str) -> str:
-        answer = f"answers[{column.removeprefix('q')}]"
-        readings = {"string": f"{answer}.text", "double": f"{answer}.number", "bigint": whole(f"{answer}.number")}
-        return f"{readings[q.ANSWER_TYPES[column]]} AS {column}"
 
-    return forms.selectExpr(*ROW_KEY, *map(cell, columns))
+def _typed(column: str, text: str, number: str) -> str:
+    return {"string": text, "double": number, "bigint": whole(number)}[q.ANSWER_TYPES[column]]
 
 
 def assemble_responses(

@@ -66,7 +66,8 @@ def by_industry(base: DataFrame, code_lookups: DataFrame) -> DataFrame:
         "explode(array(string(division), 'All')) AS member", "q211"
     )
     low, high = (f"try_cast(regexp_extract(sic, r'{DIVISION_RANGE}', {group}) AS int)" for group in (1, 2))
-    members = "CASE WHEN sic = 'All' THEN array('All') WHEN low <= high THEN cast(sequence(low, high) AS array<string>) END"
+    members = """CASE WHEN sic = 'All' THEN array('All')
+                      WHEN low <= high THEN cast(sequence(low, high) AS array<string>) END"""
     layout = with_columns(table_layout(code_lookups, "sic_layout", "sic"), low=low, high=f"coalesce({high}, {low})")
     lines = layout.withColumn("member", F.explode_outer(F.expr(members))).join(amounts, "member", "left")
     return aggregate(lines, ["sic", "label", "ranking"], spend=total("q211"))
@@ -162,7 +163,9 @@ def dominant_contributors(base: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
-def curated_measures(rows: DataFrame, measures: Mapping[str, str], by: Sequence[str], **provenance: str | None) -> DataFrame:
+def curated_measures(
+    rows: DataFrame, measures: Mapping[str, str], by: Sequence[str], **provenance: str | None
+) -> DataFrame:
     """Unweighted sums as rows of ``output_measure`` and ``output_value``, stamped with where they came from.
 
     ``measures`` maps each published name to its column. A null in one of them fails the job.

@@ -8,7 +8,7 @@ from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.measures import staff_totals, total
 from grossup.functions.sql import all_of, array_of
-from grossup.operators.frames import aggregate, constant_rows, with_columns
+from grossup.operators.frames import aggregate, constant_rows, held, with_columns
 from grossup.operators.lookups import add_population
 from grossup.operators.outliers import is_clipped, rank_returns
 from grossup.questionnaire import UNIT
@@ -66,8 +66,11 @@ def apply_weights(rows: DataFrame, suffix: str = "") -> DataFrame:
 
     With a ``suffix`` the results go in new columns beside the unweighted ones.
     """
-    factors = {**dict.fromkeys(WEIGHTED_BY_FIRMS, "a_weight"), **dict.fromkeys(WEIGHTED_BY_EMPLOYMENT, "a_weight * g_weight")}
-    weighted = with_columns(rows, {name + suffix: f"{name} * {factors[name]}" for name in rows.columns if name in factors})
+    weighted = with_columns(
+        rows,
+        {name + suffix: f"{name} * a_weight" for name in held(rows, WEIGHTED_BY_FIRMS)},
+        **{name + suffix: f"{name} * a_weight * g_weight" for name in held(rows, WEIGHTED_BY_EMPLOYMENT)},
+    )
     if not set(q.STAFF_COLUMNS) <= set(rows.columns):
         return weighted
     return with_columns(weighted, staff_totals(null_as_zero=True, suffix=suffix))
@@ -77,7 +80,9 @@ def clip_sensitivity(rows: DataFrame, cell_universe: DataFrame, percents: Sequen
     """Grossed-up short-form spend under each pair of upper and lower clip percentages, from one ranking."""
     sample = add_population(rows.where(SAMPLE), cell_universe, "inner")
     flags = {f"outlier_{upper}_{lower}": (upper, lower) for upper, lower in percents}
-    clipped = {flag: f"bool_or({is_clipped(Clips(upper / 100, lower / 100))})" for flag, (upper, lower) in flags.items()}
+    clipped = {
+        flag: f"bool_or({is_clipped(Clips(upper / 100, lower / 100))})" for flag, (upper, lower) in flags.items()
+    }
     settings = array_of(
         f"struct({upper} AS upper_percent, {lower} AS lower_percent, {flag} <=> true AS outlier)"
         for flag, (upper, lower) in flags.items()

@@ -80,7 +80,9 @@ def approx_question_coverage(spark: SparkSession, data_dir: str, settings: Setti
     return sketches.question_coverage(Run(spark, data_dir, settings).inputs["responses"])
 
 
-def bootstrap_standard_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0) -> DataFrame:
+def bootstrap_standard_errors(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0
+) -> DataFrame:
     """The grossed-up short-form totals, with resampling standard errors and 95% intervals."""
     run = Run(spark, data_dir, settings)
     sample = add_population(run.frozen.where(is_.BUSINESS).where(weights.SAMPLE), run.inputs["cell_universe"], "inner")
@@ -104,8 +106,11 @@ def civil_defence_model(spark: SparkSession, data_dir: str, settings: Settings =
     return scored.selectExpr(*ROW_KEY, "label", "score AS p_defence", "if(score >= 0.5, 'D', 'C') AS predicted")
 
 
-def spend_model_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0) -> DataFrame:
+def spend_model_imputation(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0
+) -> DataFrame:
     """Each unit's spend as predicted from the register and last period, as a check on class-mean imputation."""
     run = Run(spark, data_dir, settings)
-    scored = _learn(run, "spend_model", models.unit_features(run.frozen, run.inputs["backdata"]), models.SPEND_LEARNER, seed)
+    units = models.unit_features(run.frozen, run.inputs["backdata"])
+    scored = _learn(run, "spend_model", units, models.SPEND_LEARNER, seed)
     return scored.selectExpr(UNIT, "reported_spend", "exp(score) AS predicted_spend")

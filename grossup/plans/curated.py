@@ -25,6 +25,7 @@ from grossup.plans.quality import publish_checks
 from grossup.plans.run import Run
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import DEFAULTS, Settings
+from grossup.sources.schemas import required
 from grossup.sources.scratch import materialise
 from grossup.sources.sizes import fill_cores
 from grossup.sources.stored import StoredTable
@@ -50,9 +51,9 @@ def stage_rows(run: Run, columns: tuple[str, ...] = q.ANSWER_COLUMNS) -> DataFra
 def map_rows(run: Run, staged: DataFrame) -> DataFrame:
     """One row per response that can hold spend, with owner and population. What cannot be mapped is quarantined."""
     owners, cells = run.inputs["unit_owners"], run.inputs["cell_universe"]
-    fault = first_true({"unknown_unit": "survey_year IS NULL", "unknown_cell": "cellnumber IS NOT NULL AND uni_count IS NULL"})
+    faults = {"unknown_unit": "survey_year IS NULL", "unknown_cell": "cellnumber IS NOT NULL AND uni_count IS NULL"}
     responses = staged.where(f"NOT ({is_.LONG} AND {is_.UNIT_LEVEL})")
-    judged = lookups.add_population(responses, cells).withColumn("reason", F.expr(fault))
+    judged = with_columns(lookups.add_population(responses, cells), reason=first_true(faults))
     quarantined = judged.where("reason IS NOT NULL").select(*ROW_KEY, "cellnumber", *SPEND_QUESTIONS, "reason")
     run.together(
         lambda: require_sound_lookups(run.workspace, unit_owners=owners, cell_universe=cells),
@@ -135,7 +136,10 @@ class Warehouse:
         self._land([name for stage in pending for name in STAGES[stage].inputs])
         rows = None
         for stage in STAGES:
-            rows = self._store(stage, STAGES[stage].build(self.run, rows)) if stage in pending else self.table(stage).read()
+            if stage in pending:
+                rows = self._store(stage, STAGES[stage].build(self.run, rows))
+            else:
+                rows = self.table(stage).read()
         return {stage: "built" if stage in pending else "reused" for stage in STAGES}
 
     def check(self) -> DataFrame:
@@ -151,8 +155,13 @@ class Warehouse:
         return list(dropwhile(finished.__contains__, STAGES)) if existing == "reuse" else list(STAGES)
 
     def _land(self, names: list[str]) -> None:
+        """Land inputs as CSV and work from those copies, each parsed once."""
         run = self.run
-        landed = run.together(*(partial(run.workspace.land, name, fill_cores(run.inputs[name])) for name in names))
+
+        def land(name: str) -> DataFrame:
+            return materialise(run.workspace.land(name, fill_cores(run.inputs[name])).select(*required(name)), name)
+
+        landed = run.together(*(partial(land, name) for name in names))
         run.inputs = run.inputs.replacing(**dict(zip(names, landed)))
 
     def _store(self, stage: str, rows: DataFrame) -> DataFrame:
@@ -174,7 +183,12 @@ class InterruptedWarehouse(Warehouse):
 
 
 def _mapped(run: Run) -> DataFrame:
-    return run.workspace.resume("mapped_responses", lambda: map_rows(run, materialise(stage_rows(run, SPEND_QUESTIONS), "staged")))
+    """The mapped table for the single-stage jobs, which need only the two spend questions staged."""
+
+    def build() -> DataFrame:
+        return map_rows(run, materialise(stage_rows(run, SPEND_QUESTIONS), "staged"))
+
+    return run.workspace.resume("mapped_responses", build)
 
 
 def curated_mapped_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -192,7 +206,9 @@ def audited_outlier_overrides(spark: SparkSession, data_dir: str, settings: Sett
     """Apply analysts' reasoned outlier decisions to single responses, recording where each flag came from."""
     run = Run(spark, data_dir, settings)
     decided = adjust_outliers(run, _mapped(run))
-    return decided.select(*ROW_KEY, *SURVEY, "outlier", "outlier_source", "outlier_adjustment_applied", "outlier_reason")
+    return decided.select(
+        *ROW_KEY, *SURVEY, "outlier", "outlier_source", "outlier_adjustment_applied", "outlier_reason"
+    )
 
 
 def curated_response_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -225,7 +241,9 @@ def early_regional_estimate(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
-def curated_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, existing: str = "refuse") -> DataFrame:
+def curated_statistics(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, existing: str = "refuse"
+) -> DataFrame:
     """Run the whole estimate from the inputs, landed as CSV, to the checked table of curated statistics."""
     warehouse = Warehouse(Run(spark, data_dir, settings))
     warehouse.build(existing)
@@ -249,10 +267,9 @@ def curated_statistics_resume(spark: SparkSession, data_dir: str, settings: Sett
     warehouse = Warehouse(Run(spark, data_dir, replace(settings, folder=first_start.workspace.folder.path)))
     actions = warehouse.build("reuse")
     warehouse.check()
-    return union_all(
-        *(
-            warehouse.table(stage).read().selectExpr(f"'{stage}' AS stage", f"'{action}' AS action", "count(*) AS row_count")
-            for stage, action in actions.items()
-            if stage != "staged"
-        )
-    )
+
+    def summary(stage: str) -> DataFrame:
+        labels = (f"'{stage}' AS stage", f"'{actions[stage]}' AS action")
+        return warehouse.table(stage).read().selectExpr(*labels, "count(*) AS row_count")
+
+    return union_all(*(summary(stage) for stage in STAGES if stage != "staged"))

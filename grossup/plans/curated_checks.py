@@ -6,9 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup.errors import DataError
+from grossup.functions.sql import literal
 from grossup.functions.text import is_blank
 from grossup.operators import checks
-from grossup.operators.frames import union_all
+from grossup.operators.frames import constant_rows, union_all, with_columns
 from grossup.operators.sites import FACTOR_TOLERANCE
 from grossup.questionnaire import ROW_KEY
 from grossup.sources.schemas import require_columns
@@ -70,23 +71,30 @@ def check_stages(spark: SparkSession, table: Callable[[str], StoredTable]) -> Da
         try:
             verdicts = check(stage).selectExpr("*", "string(NULL) AS detail")
         except DataError as error:
-            failures = [(name, 1, False, str(error)) for name in names]
-            verdicts = spark.createDataFrame(failures, "check_name string, violations bigint, passed boolean, detail string")
+            failures = constant_rows(spark, ["check_name"], [(name,) for name in names])
+            verdicts = with_columns(failures, violations="1L", passed="false", detail=literal(str(error)))
         return verdicts.selectExpr(f"'{stage}' AS stage", "*")
 
     def rows_are_sound(stage: str) -> DataFrame:
         return checks.check_table(read(stage), EXPECTATIONS[stage].grain, EXPECTATIONS[stage].faults)
 
     def proportions_sum(stage: str) -> DataFrame:
-        return checks.check_group_sums("proportions_sum", read(stage), ROW_KEY, "site_proportion", 1.0, FACTOR_TOLERANCE)
+        return checks.check_group_sums(
+            "proportions_sum", read(stage), ROW_KEY, "site_proportion", 1.0, FACTOR_TOLERANCE
+        )
 
     def reconciles(stage: str) -> DataFrame:
-        published = read(stage).where(f"output_measure = '{SPEND_MEASURE}'").withColumnRenamed("output_value", "spend_apportioned")
+        column = "spend_apportioned"
+        published = read(stage).where(f"output_measure = '{SPEND_MEASURE}'").withColumnRenamed("output_value", column)
         source = read("site_apportioned")
-        return checks.check_reconciles("reconciles", published, source, SURVEY, "spend_apportioned", RECONCILIATION_TOLERANCE)
+        return checks.check_reconciles("reconciles", published, source, SURVEY, column, RECONCILIATION_TOLERANCE)
 
+    row_checks = [
+        attempt(stage, ["non_empty", "unique_grain", *expected.faults], rows_are_sound)
+        for stage, expected in EXPECTATIONS.items()
+    ]
     return union_all(
-        *(attempt(stage, ["non_empty", "unique_grain", *expected.faults], rows_are_sound) for stage, expected in EXPECTATIONS.items()),
+        *row_checks,
         attempt("site_apportioned", ["proportions_sum"], proportions_sum),
         attempt("curated", ["reconciles"], reconciles),
     )

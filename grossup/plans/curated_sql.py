@@ -22,8 +22,8 @@ SITE_FACTOR_FAULTS = f"""
 _STAGES: Steps = {
     **STAGED,
     "mapped": f"""
-        SELECT reference, coalesce(instance, 0) AS instance, period // 100 AS survey_year, survey_type, status, formtype,
-               selectiontype, cellnumber, employment, q709, coalesce(q211, q709) AS spend,
+        SELECT reference, coalesce(instance, 0) AS instance, period // 100 AS survey_year, survey_type, status,
+               formtype, selectiontype, cellnumber, employment, q709, coalesce(q211, q709) AS spend,
                CASE WHEN {blank("o.ultfoc")} THEN 'GB' ELSE o.ultfoc END AS ultfoc, uni_count, uni_employment
         FROM staged s LEFT JOIN unit_owners o ON ruref = reference LEFT JOIN cell_universe ON cell_no = cellnumber
         WHERE reference IN (SELECT reference FROM contributors) AND cell_no IS NOT DISTINCT FROM cellnumber
@@ -35,7 +35,8 @@ _STAGES: Steps = {
                     ELSE 'not_imputed' END AS imp_marker
         FROM mapped""",
     "decisions": f"""
-        SELECT {_KEY}, {flag("manual_outlier")} AS decision, outlier_reason FROM analyst_flags WHERE flag_file = 'audited'
+        SELECT {_KEY}, {flag("manual_outlier")} AS decision, outlier_reason FROM analyst_flags
+        WHERE flag_file = 'audited'
         QUALIFY count(*) OVER (PARTITION BY {_KEY}) = 1 AND decision IS NOT NULL AND NOT {blank("outlier_reason")}""",
     "outlier_adjusted": f"""
         SELECT *, decision IS TRUE AS outlier, decision IS NOT NULL AS outlier_adjustment_applied,
@@ -53,7 +54,8 @@ _STAGES: Steps = {
         FROM estimated JOIN site_factors USING ({_RESPONSE}) ANTI JOIN ({SITE_FACTOR_FAULTS}) USING ({_RESPONSE})
         WHERE spend_imputed IS NOT NULL""",
     "curated": """
-        SELECT survey_year, survey_type, 'total_211_apportioned' AS output_measure, sum(spend_apportioned) AS output_value,
+        SELECT survey_year, survey_type, 'total_211_apportioned' AS output_measure,
+               sum(spend_apportioned) AS output_value,
                'intermediate.site_apportioned_responses' AS source_table_identifier,
                CAST(NULL AS VARCHAR) AS source_snapshot_id, '24-10-01_v2' AS run_id
         FROM site_apportioned GROUP BY survey_year, survey_type""",
@@ -62,7 +64,8 @@ _STAGES: Steps = {
 CURATED_MAPPED_RESPONSES = statement(_STAGES, "FROM mapped")
 CLASS_MEAN_IMPUTATION = statement(_STAGES, f"SELECT {_KEY}, {_CELL}, spend, spend_imputed, imp_marker FROM imputed")
 AUDITED_OUTLIER_OVERRIDES = statement(
-    _STAGES, f"SELECT {_RESPONSE}, outlier, outlier_source, outlier_adjustment_applied, outlier_reason FROM outlier_adjusted"
+    _STAGES,
+    f"SELECT {_RESPONSE}, outlier, outlier_source, outlier_adjustment_applied, outlier_reason FROM outlier_adjusted",
 )
 CURATED_RESPONSE_WEIGHTS = statement(_STAGES, f"SELECT {_KEY}, {_CELL}, outlier, a_weight, g_weight FROM estimated")
 EXPLICIT_SITE_ALLOCATION = statement(_STAGES, "FROM site_apportioned")
@@ -100,12 +103,14 @@ _CHECKS = (
        WHERE (abs(output_value - amount) <= 1e-9 * abs(amount)) IS NOT TRUE""",
 )
 CURATED_STAGE_CHECKS = statement(
-    _STAGES, f"SELECT subject AS stage, check_name, violations, violations = 0 AS passed FROM ({' UNION ALL '.join(_CHECKS)})"
+    _STAGES,
+    f"SELECT subject AS stage, check_name, violations, violations = 0 AS passed FROM ({' UNION ALL '.join(_CHECKS)})",
 )
 
 EARLY_REGIONAL_ESTIMATE = statement(
     _STAGES,
-    """SELECT survey_year, survey_type, region, ultfoc <> 'GB' AS foreign_owned, count(DISTINCT reference) AS unit_count,
+    """SELECT survey_year, survey_type, region, ultfoc <> 'GB' AS foreign_owned,
+              count(DISTINCT reference) AS unit_count,
               coalesce(sum(spend_imputed * a_weight), 0) AS estimated_spend,
               coalesce(sum(spend_imputed * a_weight) FILTER (imp_marker = 'TMI'), 0) AS imputed_spend
        FROM estimated JOIN (SELECT DISTINCT reference, region FROM contributors) USING (reference) GROUP BY ALL""",

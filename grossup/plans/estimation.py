@@ -9,6 +9,7 @@ from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.codes import FORM_STATUS, PERIOD_YEAR, SIZE_BAND
 from grossup.functions.measures import total
+from grossup.functions.sql import all_of
 from grossup.operators import lookups, outliers, sites, tables, weights
 from grossup.operators.extracts import ARCHIVE_ANSWERS, ENTERPRISE_COLUMNS
 from grossup.operators.frames import aggregate, first_per_key, with_columns
@@ -139,8 +140,10 @@ class Estimate:
 
     @once
     def apportioned(self) -> DataFrame:
-        directory = self.inputs["postcode_directory"]
-        return self._stage("apportioned", lambda: sites.spread_over_sites(self.imputed, self.candidate_sites, directory))
+        def build() -> DataFrame:
+            return sites.spread_over_sites(self.imputed, self.candidate_sites, self.inputs["postcode_directory"])
+
+        return self._stage("apportioned", build)
 
     @once
     def publishable(self) -> DataFrame:
@@ -160,19 +163,21 @@ class Estimate:
 
     @once
     def second_source(self) -> DataFrame | None:
-        if not (self.settings.is_business and self.settings.use_second_source):
-            return None
-        inputs = self.inputs
-        return self._stage(
-            "second_source", lambda: conform_second_source(inputs["ni_responses"], inputs.edits("ni"), inputs["code_lookups"])
-        )
+        """Northern Ireland's rows, which join the business survey only in its outputs."""
+
+        def build() -> DataFrame:
+            inputs = self.inputs
+            return conform_second_source(inputs["ni_responses"], inputs.edits("ni"), inputs["code_lookups"])
+
+        wanted = self.settings.is_business and self.settings.use_second_source
+        return self._stage("second_source", build) if wanted else None
 
     def export_outlier_audits(self) -> None:
         """Write the file in which analysts review outliers, and count flags and overrides."""
         workspace = self.run.workspace
-        review = self.flagged.where(f"{is_.SAMPLED} AND {is_.SHORT} AND {is_.UNIT_LEVEL}").select(
-            UNIT, "status", "cellnumber", *q.SHORT_FORM_QUESTIONS, *outliers.QUESTION_FLAGS.values(), "auto_outlier", "outlier"
-        )
+        flags = (*outliers.QUESTION_FLAGS.values(), "auto_outlier", "outlier")
+        forms = self.flagged.where(all_of(is_.SAMPLED, is_.SHORT, is_.UNIT_LEVEL))
+        review = forms.select(UNIT, "status", "cellnumber", *q.SHORT_FORM_QUESTIONS, *flags)
         overrides = aggregate(
             self.flagged,
             [],
@@ -219,9 +224,8 @@ def outlier_review(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     """Where each sampled short form ranks in its cell, and on which questions it is an outlier."""
     run = Run(spark, data_dir, settings)
     ranked = outliers.rank_returns(run.frozen.where(is_.BUSINESS))
-    review = ranked.where(is_.SHORT).selectExpr(
-        UNIT, "variable", "cellnumber", "value", "value_rank", "eligible_count", f"{outliers.is_clipped(settings.clips)} AS flagged"
-    )
+    judged = with_columns(ranked.where(is_.SHORT), flagged=outliers.is_clipped(settings.clips))
+    review = judged.select(UNIT, "variable", "cellnumber", "value", "value_rank", "eligible_count", "flagged")
     run.together(lambda: run.workspace.export("outlier_review", review), lambda: report_questions(run, ranked))
     return review
 
@@ -231,7 +235,8 @@ def flag_outliers(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     estimate = Estimate(Run(spark, data_dir, settings))
     flags = estimate.flagged.select(UNIT, "cellnumber", "auto_outlier", "outlier")
     estimate.run.together(
-        estimate.export_outlier_audits, lambda: _store_on_responses(estimate, "flagged_responses", flags.drop("cellnumber"))
+        estimate.export_outlier_audits,
+        lambda: _store_on_responses(estimate, "flagged_responses", flags.drop("cellnumber")),
     )
     return flags
 
@@ -246,7 +251,8 @@ def weight_units(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     estimate = Estimate(Run(spark, data_dir, settings))
     units = estimate.weighted.select(UNIT, "cellnumber", "outlier", *weights.WEIGHTS)
     estimate.run.together(
-        estimate.export_weight_audit, lambda: _store_on_responses(estimate, "weighted_responses", units.drop("cellnumber"))
+        estimate.export_weight_audit,
+        lambda: _store_on_responses(estimate, "weighted_responses", units.drop("cellnumber")),
     )
     return units
 

@@ -126,7 +126,8 @@ _BASE: Steps = {
     "base": _grossed("unweighted"),
 }
 BUSINESS_BASE = BUSINESS_IMPUTED | WEIGHTED | _APPORTIONED | _BASE
-NONPROFIT_BASE = NONPROFIT_IMPUTED | {"weighted": "SELECT *, 1 AS a_weight, 1 AS g_weight FROM heads"} | _APPORTIONED | _BASE
+_UNWEIGHTED: Steps = {"weighted": "SELECT *, 1 AS a_weight, 1 AS g_weight FROM heads"}
+NONPROFIT_BASE = NONPROFIT_IMPUTED | _UNWEIGHTED | _APPORTIONED | _BASE
 PUBLICATION_BASE = statement(
     BUSINESS_BASE,
     f"SELECT reference, instance, q200, pg_alpha, pg_numeric, itl, itl2, itl1, a_weight, g_weight, {VALUES} FROM base",

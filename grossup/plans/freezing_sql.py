@@ -47,7 +47,8 @@ def _without(rows: str, keys: str) -> str:
 
 _CLOSES = "instance = 0 AND q604 = 'No'"
 _ZEROED = each(
-    q.STAFF_QUESTIONS + q.SHORT_FORM_QUESTIONS + q.SHORT_FORM_TOTALS, f"CASE WHEN {_CLOSES} THEN 0 ELSE {{c}} END AS {{c}}"
+    q.STAFF_QUESTIONS + q.SHORT_FORM_QUESTIONS + q.SHORT_FORM_TOTALS,
+    f"CASE WHEN {_CLOSES} THEN 0 ELSE {{c}} END AS {{c}}",
 )
 REFROZEN: Steps = {
     "review": """
@@ -73,7 +74,9 @@ REFROZEN: Steps = {
         UNION ALL SELECT {_ROW} FROM additions""",
     "refrozen": _without("extended", "FROM deleted WHERE edit_file = 'deletions'"),
 }
-REFREEZE_REVIEWED_CHANGES = statement(REFROZEN, f"SELECT reference, instance, {each(MAIN_COLUMNS)}, {_STAMP} FROM refrozen")
+REFREEZE_REVIEWED_CHANGES = statement(
+    REFROZEN, f"SELECT reference, instance, {each(MAIN_COLUMNS)}, {_STAMP} FROM refrozen"
+)
 
 _DIFFERENT = {
     c: f"coalesce(o.{c}, '') <> coalesce(n.{c}, '')"

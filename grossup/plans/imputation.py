@@ -9,7 +9,7 @@ from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.sql import is_in
 from grossup.operators.checks import rule_violations
-from grossup.operators.frames import aggregate, union_all
+from grossup.operators.frames import aggregate, project, union_all
 from grossup.operators.imputation import breakdowns, civil_defence, means, prepare, ratios
 from grossup.operators.imputation.backdata import as_backdata
 from grossup.operators.imputation.targets import CLASS, SERIES
@@ -45,12 +45,19 @@ class Imputation:
     """
 
     def __init__(self, run: Run, responses: DataFrame | None = None, values: Sequence[str] = q.VALUE_COLUMNS):
-        """Impute ``values`` in ``responses``, by default the frozen ones. Parts need their masters, and all need spend."""
+        """Impute ``values`` in ``responses``, which are by default the frozen ones.
+
+        ``values`` is ``VALUE_COLUMNS``, ``SPEND_AND_STAFF`` or ``SPEND``.
+        """
         self.run = run
         self.settings = run.settings
         self.responses = prepare.with_construction_flags(run.frozen if responses is None else responses)
         self.values = values
 
+    @property
+    def backdata(self) -> DataFrame:
+        return self.run.inputs["backdata"]
+
     @once
     def units(self) -> DataFrame:
         """The survey's units, as their head rows describe them."""
@@ -64,7 +71,8 @@ class Imputation:
 
     @once
     def short_lines(self) -> DataFrame:
-        return self._store(prepare.prepare_short_forms(self.units, self.run.inputs["code_lookups"], self.run.flags("trim")))
+        code_lookups, trims = self.run.inputs["code_lookups"], self.run.flags("trim")
+        return self._store(prepare.prepare_short_forms(self.units, code_lookups, trims))
 
     def _store(self, lines: DataFrame) -> DataFrame:
         return materialise(lines.drop(*set(q.VALUE_COLUMNS).difference(self.values)), "lines")
@@ -78,16 +86,16 @@ class Imputation:
 
     @once
     def carried_units(self) -> DataFrame:
-        units = ratios.units_to_carry(self.lines, self.run.inputs["backdata"], self.settings.carry_short_forms)
+        units = ratios.units_to_carry(self.lines, self.backdata, self.settings.carry_short_forms)
         return materialise(units, "carried_units")
 
     @once
     def carried(self) -> DataFrame:
-        return ratios.carry_forward(self.carried_units, self.run.inputs["backdata"], self.settings.survey_type, self.values)
+        return ratios.carry_forward(self.carried_units, self.backdata, self.settings.survey_type, self.values)
 
     @once
     def growth(self) -> DataFrame:
-        return ratios.growth_ratios(self.lines, self.run.inputs["backdata"])
+        return ratios.growth_ratios(self.lines, self.backdata)
 
     @once
     def trimmed_growth(self) -> DataFrame:
@@ -119,7 +127,8 @@ class Imputation:
 
     @once
     def proportions(self) -> breakdowns.Proportions:
-        return breakdowns.donor_proportions(self.drawn(self.long_lines), self.class_means, self.settings.expansion_donors)
+        lines = self.drawn(self.long_lines)
+        return breakdowns.donor_proportions(lines, self.class_means, self.settings.expansion_donors)
 
     def _uncarried(self, lines: DataFrame) -> DataFrame:
         return ratios.without_carried(lines, self.carried_units) if self.settings.use_backdata else lines
@@ -129,7 +138,7 @@ class Imputation:
 
     @once
     def averaged_long(self) -> DataFrame:
-        """The long lines that may need imputing and aren't carried forward, with class means filled in and broken down."""
+        """The long lines that may need imputing and aren't carried, with class means filled in and broken down."""
         open_lines = self.drawn(self._uncarried(self.long_lines.where(MAY_CHANGE)))
         averaged = means.impute_trimmed_means(open_lines, self.class_means)
         if not self._needs(q.BREAKDOWNS["q211"] + q.BREAKDOWNS["q305"]):
@@ -167,16 +176,17 @@ class Imputation:
 
     def export_donors(self) -> None:
         """Write the donors and their trim flags, with an empty column in which analysts mark manual trims."""
-        self.run.workspace.export("donor_trimming", self.donors.selectExpr(*DONOR_AUDIT, "boolean(NULL) AS manual_trim"))
+        donors = self.donors.selectExpr(*DONOR_AUDIT, "boolean(NULL) AS manual_trim")
+        self.run.workspace.export("donor_trimming", donors)
 
     def export_audits(self) -> None:
         """Write the tables with which analysts check where imputed values came from."""
         workspace, population = self.run.workspace, is_.POPULATIONS[self.settings.survey_type]
-        contradicted = prepare.contradicted_no_activity(self.responses.selectExpr(*q.RESPONSE_COLUMNS)).where(population)
+        contradicted = prepare.contradicted_no_activity(self.responses.selectExpr(*q.RESPONSE_COLUMNS))
         audits = [
             self.export_donors,
             lambda: workspace.export("trim_counts", self.class_means.select(*MEAN_AUDIT)),
-            lambda: workspace.report_rows("no_activity_with_detail", contradicted),
+            lambda: workspace.report_rows("no_activity_with_detail", contradicted.where(population)),
         ]
         if self.settings.use_backdata:
             audits.append(self._export_links)
@@ -188,9 +198,8 @@ class Imputation:
         self.run.workspace.report_rows("imputed_identity_violations", broken_sums(imputed))
 
     def _export_links(self) -> None:
-        growth = self.trimmed_growth.selectExpr(
-            *SERIES, UNIT, "current_value", "previous_value", "value AS ratio", "trimmed AND value IS NOT NULL AS trimmed"
-        )
+        layout = (*SERIES, UNIT, "current_value", "previous_value", "ratio", "trimmed")
+        growth = project(self.trimmed_growth, layout, ratio="value", trimmed="trimmed AND value IS NOT NULL")
         self.run.workspace.export("growth_links", growth.join(broadcast_if_small(self.links), list(SERIES)))
 
     def _report_defence(self) -> None:

@@ -80,7 +80,8 @@ RESHAPED: Steps = {
         SELECT *, source_instance AS instance FROM long_answers
         WHERE NOT unreturned AND (q604 IS DISTINCT FROM 'No' OR source_instance = 0)
         UNION ALL
-        SELECT *, 1 FROM long_answers WHERE CASE WHEN unreturned THEN is_head ELSE q604 = 'No' AND source_instance = 0 END""",
+        SELECT *, 1 FROM long_answers
+        WHERE CASE WHEN unreturned THEN is_head ELSE q604 = 'No' AND source_instance = 0 END""",
 }
 STAFF_APPORTIONMENT = statement(RESHAPED, "FROM staff")
 SHORT_FORM_TO_LONG = statement(RESHAPED, f"SELECT reference, instance, q200, {each(q.MASTERS)} FROM short_lines")
@@ -93,7 +94,8 @@ NO_ACTIVITY_CONTRADICTIONS = statement(
 
 
 def _business_class(q200: str, letter: str, cell: str) -> str:
-    return f"coalesce({q200}, 'nan') || '_' || coalesce({letter}, 'nan') || CASE WHEN {cell} = 817 THEN '_817' ELSE '' END"
+    suffix = f"CASE WHEN {cell} = 817 THEN '_817' ELSE '' END"
+    return f"coalesce({q200}, 'nan') || '_' || coalesce({letter}, 'nan') || {suffix}"
 
 
 def _melted(rows: str, columns: list[str] | tuple[str, ...]) -> str:
@@ -179,12 +181,13 @@ def _grown(business: bool) -> Steps:
         f"{c} * CASE WHEN {_LONG} THEN {link_of(q.LONG_FORM, c)} ELSE {link_of(q.SHORT_FORM, c)} END AS {c}"
         for c in q.VALUE_COLUMNS
     )
+    carried_class = _business_class("b.q200", "b.q201", "u.cellnumber") if business else "u.imp_class"
     return {
         "prior": """SELECT DISTINCT * REPLACE (CASE formtype WHEN 1 THEN '0001' WHEN 6 THEN '0006' END AS formtype)
                     FROM backdata""",
         "carried": f"""
-            SELECT reference, b.instance, b.q200, b.q201 AS pg_alpha, u.pg_numeric, {postcode("b.q601")} AS q601, b.q602,
-                   b.q604, {_business_class("b.q200", "b.q201", "u.cellnumber") if business else "u.imp_class"} AS imp_class,
+            SELECT reference, b.instance, b.q200, b.q201 AS pg_alpha, u.pg_numeric, {postcode("b.q601")} AS q601,
+                   b.q602, b.q604, {carried_class} AS imp_class,
                    'CF' AS imp_marker, {each(q.VALUE_COLUMNS, "coalesce(b.{c}, 0) AS {c}")}, u.formtype
             FROM (FROM prior WHERE {GOOD}) b JOIN (
                 FROM prepared WHERE {BAD} AND {_IMPUTABLE} WINDOW unit AS {_WHOLE_UNIT}
@@ -227,7 +230,8 @@ def _averaged() -> Steps:
     classed = f"instance > 0 AND {_IMPUTABLE} AND NOT manual_trim AND {_VALID}"
     return {
         "donors": f"""
-            SELECT *, row_number() OVER (series ORDER BY value, employees DESC NULLS LAST, reference, instance) AS value_rank,
+            SELECT *, row_number() OVER (series ORDER BY value, employees DESC NULLS LAST, reference, instance)
+                      AS value_rank,
                    count(*) OVER series AS n, count(*) FILTER (value > 0) OVER series AS p,
                    {_trimmed("value_rank", "n", "p")} AS trimmed
             FROM {_melted(f"drawn WHERE {CLEAR} AND {classed} AND {_NOT_POSTCODE_ONLY}", _TARGET_COLUMNS)}
@@ -259,7 +263,9 @@ def _expanded() -> Steps:
     ordinary = f"{_VALID} AND NOT contains(imp_class, '_817')"
     steps = {"short_returns": f"FROM overlaid WHERE {_SHORT} AND imp_marker IN ('R', 'TMI') AND {ordinary}"}
     for master, parts in q.BREAKDOWNS.items():
-        ratios = each(parts, f"CASE WHEN sum({master}) > 0 THEN sum(coalesce({{c}}, 0)) / sum({master}) ELSE 0 END AS {{c}}")
+        ratios = each(
+            parts, f"CASE WHEN sum({master}) > 0 THEN sum(coalesce({{c}}, 0)) / sum({master}) ELSE 0 END AS {{c}}"
+        )
         steps[f"{master}_pool"] = f"""
             FROM drawn ANTI JOIN (FROM donors WHERE trimmed AND variable = '{"q305" if master == "q305" else "q211"}')
             USING (reference, instance) WHERE {CLEAR} AND {_LONG} AND {ordinary}"""
@@ -284,7 +290,8 @@ def _imputed(business: bool) -> Steps:
         **_averaged(),
         **_expanded(),
         "combined": f"""
-            SELECT o.* REPLACE ({each(q.MASTER_OF, "coalesce(e.{c}, o.{c}) AS {c}")}), e.reference IS NOT NULL AS is_expanded
+            SELECT o.* REPLACE ({each(q.MASTER_OF, "coalesce(e.{c}, o.{c}) AS {c}")}),
+                   e.reference IS NOT NULL AS is_expanded
             FROM overlaid o LEFT JOIN expanded e ON e.reference = o.reference AND e.instance = o.instance
             UNION ALL BY NAME FROM grown""",
         "imputed": f"""
@@ -292,22 +299,27 @@ def _imputed(business: bool) -> Steps:
                 CASE WHEN {_LONG} THEN emp_researcher + emp_technician + emp_other ELSE emp_total END AS emp_total,
                 CASE WHEN {_LONG} OR is_expanded THEN {men} ELSE headcount_tot_m END AS headcount_tot_m,
                 CASE WHEN {_LONG} OR is_expanded THEN {women} ELSE headcount_tot_f END AS headcount_tot_f,
-                CASE WHEN {_LONG} THEN ({men}) + ({women}) ELSE headcount_total END AS headcount_total) FROM combined)""",
+                CASE WHEN {_LONG} THEN ({men}) + ({women}) ELSE headcount_total END AS headcount_total
+            ) FROM combined)""",
     }
 
 
 BUSINESS_IMPUTED, NONPROFIT_IMPUTED = _imputed(business=True), _imputed(business=False)
 
-IMPUTATION_INPUT = statement(BUSINESS_IMPUTED, f"SELECT {_CODES.replace('q602, ', '')}, {VALUES}, manual_trim FROM prepared")
+IMPUTATION_INPUT = statement(
+    BUSINESS_IMPUTED, f"SELECT {_CODES.replace('q602, ', '')}, {VALUES}, manual_trim FROM prepared"
+)
 CIVIL_DEFENCE_DRAW = statement(
-    BUSINESS_IMPUTED, "SELECT reference, instance, tier, civil_share, new_q200 AS q200, new_class AS imp_class FROM draws"
+    BUSINESS_IMPUTED,
+    "SELECT reference, instance, tier, civil_share, new_q200 AS q200, new_class AS imp_class FROM draws",
 )
 CARRY_FORWARD = statement(BUSINESS_IMPUTED, f"SELECT {_CODES}, {VALUES} FROM carried")
 GROWTH_RATIOS = statement(BUSINESS_IMPUTED, "FROM growth")
 GROWTH_LINKS = statement(BUSINESS_IMPUTED, "FROM links")
 RATIO_IMPUTATION = statement(BUSINESS_IMPUTED, f"SELECT {_CODES}, {VALUES} FROM grown")
 DONOR_TRIMMING = statement(
-    BUSINESS_IMPUTED, "SELECT reference, instance, variable, formtype, imp_class, value, value_rank, trimmed FROM donors"
+    BUSINESS_IMPUTED,
+    "SELECT reference, instance, variable, formtype, imp_class, value, value_rank, trimmed FROM donors",
 )
 TRIMMED_CLASS_MEANS = statement(BUSINESS_IMPUTED, "FROM class_means")
 TRIMMED_MEAN_IMPUTATION = statement(BUSINESS_IMPUTED, "FROM averaged")
@@ -330,6 +342,7 @@ SHORTER_VALUES = tuple(c for c in q.VALUE_COLUMNS if not "q242" <= c <= "q250")
 NEXT_PERIOD_BACKDATA = statement(
     BUSINESS_IMPUTED,
     f"""SELECT reference, i.instance, period, status, CAST(i.formtype AS BIGINT) AS formtype, cellnumber, i.q200,
-               pg_alpha AS q201, pg_numeric, i.q601, i.q602, i.q604, {each(SHORTER_VALUES, "i.{c}")}, imp_class, imp_marker
+               pg_alpha AS q201, pg_numeric, i.q601, i.q602, i.q604, {each(SHORTER_VALUES, "i.{c}")},
+               imp_class, imp_marker
         FROM imputed i JOIN heads USING (reference) WHERE {GOOD}""",
 )

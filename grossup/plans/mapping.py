@@ -25,7 +25,7 @@ LOOKUP_KEYS = {
 
 
 def require_sound_lookups(workspace: Workspace, **tables: DataFrame) -> None:
-    """Report the lookups' nulls, and stop on a repeated key or an impossible cell, which would multiply or misweight rows.
+    """Report the lookups' nulls, and stop on an impossible cell or on a repeated key, which would multiply rows.
 
     The code lists may repeat a key, since they are reduced to one target per code before use.
     """
@@ -33,7 +33,7 @@ def require_sound_lookups(workspace: Workspace, **tables: DataFrame) -> None:
     def check(name: str) -> DataFrame:
         faults = {f"null_{column}": f"{column} IS NULL" for column in TABLES[name]}
         if name == "cell_universe":
-            faults["cell_range"] = checks.outside("cell_no", q.FIRST_CELL, q.REFERENCE_LIST_CELL)
+            faults["cell_range"] = checks.outside("cell_no", *q.CELL_RANGE)
         return checks.check_table(tables[name], LOOKUP_KEYS[name], faults).withColumn("lookup", F.lit(name))
 
     failed = union_all(*map(check, tables)).where("NOT passed").collect()
@@ -52,7 +52,7 @@ def fully_mapped(responses: DataFrame, inputs: Inputs) -> DataFrame:
 def report_mapping(run: Run, mapped: DataFrame) -> None:
     """Report codes with two targets and keys that found none. Strict mode stops on a cell without a population."""
     workspace = run.workspace
-    unmatched = lookups.unmatched_keys(mapped, run.inputs["unit_owners"])
+    unmatched = lookups.unmatched_keys(mapped, run.inputs["unit_owners"], run.inputs["code_lookups"])
     figures, _ = run.together(
         lambda: workspace.report_rows("unmatched_keys", unmatched, cells="count_if(lookup_name = 'cell')"),
         lambda: workspace.report_rows("lookup_conflicts", lookups.conflicting_codes(run.inputs["code_lookups"])),
@@ -104,7 +104,7 @@ def lookup_consistency(spark: SparkSession, data_dir: str, settings: Settings =
 def unmatched_lookup_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The keys in the frozen data that each lookup fails to match, with the rows and units affected."""
     run = Run(spark, data_dir, settings)
-    inputs = run.inputs
-    coded = lookups.add_population(lookups.add_product_group(run.frozen, inputs["code_lookups"]), inputs["cell_universe"])
-    located = lookups.add_regions(lookups.add_local_area(coded, inputs["postcode_directory"]), inputs["code_lookups"])
-    return lookups.unmatched_keys(located, inputs["unit_owners"])
+    inputs, code_lookups = run.inputs, run.inputs["code_lookups"]
+    coded = lookups.add_population(lookups.add_product_group(run.frozen, code_lookups), inputs["cell_universe"])
+    located = lookups.add_regions(lookups.add_local_area(coded, inputs["postcode_directory"]), code_lookups)
+    return lookups.unmatched_keys(located, inputs["unit_owners"], code_lookups)

@@ -84,8 +84,9 @@ BAD = "status IN ('Form sent out', 'Check needed')"
 BUSINESS = "legalstatus IS DISTINCT FROM '7'"
 SURVEY_TYPE = "CASE WHEN legalstatus = '7' THEN 'nonprofit' ELSE 'business' END"
 SAMPLED_RETURN = f"{BUSINESS} AND selectiontype = 'P' AND {CLEAR} AND instance = 0 AND cellnumber IS NOT NULL"
-AREA = f"CASE WHEN region IN {q.SOUTH_EAST_REGIONS} THEN 'area_se' WHEN region IN {q.OTHER_GB_REGIONS} THEN 'area_oth' END"
-FORM_STATUS = f"CASE statusencoded {' '.join(f'WHEN {old!r} THEN {new}' for old, new in q.FORM_STATUS_CODES.items())} END"
+AREA = f"""CASE WHEN region IN {q.SOUTH_EAST_REGIONS} THEN 'area_se'
+                WHEN region IN {q.OTHER_GB_REGIONS} THEN 'area_oth' END"""
+FORM_STATUS = f"(MAP {q.FORM_STATUS_CODES})[statusencoded]"
 SIZE_BAND = """CASE WHEN employment >= 250 THEN 6 WHEN employment >= 100 THEN 5 WHEN employment >= 50 THEN 4
                     WHEN employment >= 20 THEN 3 WHEN employment >= 10 THEN 2 WHEN employment >= 0 THEN 1 END"""
 VALUES = each(q.VALUE_COLUMNS)

@@ -1,5 +1,7 @@
 """The published tables and extracts. Each ``export_`` function writes one from an estimate and returns it."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup import questionnaire as q
@@ -20,7 +22,9 @@ UNRETURNED_ARCHIVE_COLUMNS = (
 )
 
 
-def _export_table(estimate: Estimate, name: str, table: DataFrame, order: list[str], split_by: tuple[str, ...] = ()) -> DataFrame:
+def _export_table(
+    estimate: Estimate, name: str, table: DataFrame, order: Sequence[str] = (), split_by: Sequence[str] = ()
+) -> DataFrame:
     table = materialise(table, name)
     estimate.run.workspace.export(name, table, order, split_by)
     return table
@@ -51,13 +55,14 @@ def export_by_country(estimate: Estimate) -> DataFrame:
 
 
 def export_fte_totals(estimate: Estimate) -> DataFrame:
-    return _export_table(estimate, "fte_totals", tables.fte_totals(estimate.base), [])
+    return _export_table(estimate, "fte_totals", tables.fte_totals(estimate.base))
 
 
 def export_short_form(estimate: Estimate) -> DataFrame:
     inputs = estimate.inputs
     units = lookups.add_product_group(estimate.owned, inputs["code_lookups"])
-    return _export_table(estimate, "short_form", extracts.short_form(lookups.add_local_area(units, inputs["postcode_directory"])), [])
+    located = lookups.add_local_area(units, inputs["postcode_directory"])
+    return _export_table(estimate, "short_form", extracts.short_form(located))
 
 
 def export_long_form(estimate: Estimate) -> DataFrame:

@@ -50,7 +50,8 @@ SPEND_BY_INDUSTRY = statement(
 SPEND_BY_REGION = statement(
     PUBLISHED,
     f"""SELECT scope, region_level, region_code,
-               (SELECT min(label) FROM code_lookups WHERE mapper = region_level AND to_code = region_code) AS region_name,
+               (SELECT min(label) FROM code_lookups
+                WHERE mapper = region_level AND to_code = region_code) AS region_name,
                {each(("q211", *q.STAFF_COLUMNS), "coalesce(sum({c}), 0) AS {c}")}
         FROM (SELECT *, unnest(['itl1', 'itl2']) AS region_level, unnest([itl1, itl2]) AS region_code
               FROM scoped WHERE itl1 || itl2 IS NOT NULL)
@@ -58,7 +59,8 @@ SPEND_BY_REGION = statement(
 )
 SPEND_BY_CIVIL_DEFENCE = statement(
     PUBLISHED,
-    """SELECT q200, CASE q200 WHEN 'C' THEN 'Civil' WHEN 'D' THEN 'Defence' ELSE q200 END AS category, sum(q211) AS spend
+    """SELECT q200, CASE q200 WHEN 'C' THEN 'Civil' WHEN 'D' THEN 'Defence' ELSE q200 END AS category,
+              sum(q211) AS spend
        FROM base WHERE q200 IS NOT NULL GROUP BY q200""",
 )
 SPEND_BY_COUNTRY = statement(
@@ -87,7 +89,8 @@ SHORT_FORM_EXTRACT = statement(
                {SIZE_BAND} AS sizeband, q604, q605, {each(q.SHORT_FORM_QUESTIONS)},
                {each(["q706"], _HEADCOUNT)} AS headcount_civil, {each(["q707"], _HEADCOUNT)} AS headcount_defence,
                {each(("q713", "q714"), _YES_NO)}
-        FROM grossed JOIN (SELECT reference, instance, itl, ultfoc, pg_alpha FROM mapped) USING (reference, instance)""",
+        FROM grossed
+        JOIN (SELECT reference, instance, itl, ultfoc, pg_alpha FROM mapped) USING (reference, instance)""",
 )
 LONG_FORM_EXTRACT = statement(
     PUBLISHED,
@@ -132,7 +135,8 @@ MERGED_ARCHIVE_EXTRACT = statement(
 _THOUSANDS = f"CASE WHEN {{c}} > 0 THEN {half_even('{c} / 1000')} ELSE {{c}} END AS {{c}}"
 NATIONAL_ACCOUNTS_EXTRACT = statement(
     NONPROFIT_BASE,
-    f"""SELECT reference, instance, q200, pg_alpha, pg_numeric, form_status, postcode, {added(("q210", "q221"))} AS q0202,
+    f"""SELECT reference, instance, q200, pg_alpha, pg_numeric, form_status, postcode,
+               {added(("q210", "q221"))} AS q0202,
                coalesce(q209, 0) - coalesce(q221, 0) AS q0208, {added(("q211", "q221"))} AS q0222,
                {each(c for c in q.VALUE_COLUMNS if c not in q.questions(209, 210, 211))}
         FROM (SELECT * REPLACE ({each(q.MONEY_COLUMNS, _THOUSANDS)}) FROM base)""",

@@ -19,7 +19,7 @@ INPUT_CHECKS = {
     "contributors": (
         [q.UNIT],
         {
-            "cell_range": checks.outside("cellnumber", q.FIRST_CELL, q.REFERENCE_LIST_CELL),
+            "cell_range": checks.outside("cellnumber", *q.CELL_RANGE),
             "formtype_allowed": checks.not_among("formtype", [q.LONG_FORM, q.SHORT_FORM]),
             "employment_valid": "employment IS NULL OR employment < 0",
         },
@@ -30,11 +30,13 @@ INPUT_CHECKS = {
     ),
     "frozen_responses": (q.ROW_KEY, {"spend_non_negative": "q211 < 0"}),
     "backdata": (q.ROW_KEY, {"marker_allowed": checks.not_among("imp_marker", q.HISTORY_MARKERS)}),
-    "unit_owners": (["ruref"], {"owner_present": is_blank("ultfoc"), "owner_format": checks.malformed("ultfoc", "[A-Z]{2}")}),
+    "unit_owners": (
+        ["ruref"], {"owner_present": is_blank("ultfoc"), "owner_format": checks.malformed("ultfoc", "[A-Z]{2}")}
+    ),
     "postcode_directory": (["pcd2"], {"itl_present": is_blank("itl")}),
     "cell_universe": (
         ["cell_no"],
-        {"cell_range": checks.outside("cell_no", q.FIRST_CELL, q.REFERENCE_LIST_CELL), "population_positive": "uni_count < 1"},
+        {"cell_range": checks.outside("cell_no", *q.CELL_RANGE), "population_positive": "uni_count < 1"},
     ),
 }
 

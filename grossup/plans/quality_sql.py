@@ -11,7 +11,8 @@ def table_checks(table: str, grain: str, **faults: str) -> str:
         **{check: f"SELECT count(*) FROM {table} WHERE {fault}" for check, fault in faults.items()},
     }
     return " UNION ALL ".join(
-        f"SELECT '{table}' AS subject, '{check}' AS check_name, ({count}) AS violations" for check, count in counts.items()
+        f"SELECT '{table}' AS subject, '{check}' AS check_name, ({count}) AS violations"
+        for check, count in counts.items()
     )
 
 
@@ -24,7 +25,10 @@ _INPUT_CHECKS = (
         employment_valid="coalesce(employment, -1) < 0",
     ),
     table_checks(
-        "responses", "reference, instance, questioncode", instance_present="instance IS NULL", response_present=blank("response")
+        "responses",
+        "reference, instance, questioncode",
+        instance_present="instance IS NULL",
+        response_present=blank("response"),
     ),
     table_checks("frozen_responses", "reference, instance", spend_non_negative="q211 < 0"),
     table_checks("backdata", "reference, instance", marker_allowed="imp_marker NOT IN ('R', 'CF', 'MoR', 'TMI')"),
@@ -35,7 +39,9 @@ _INPUT_CHECKS = (
         owner_format=f"NOT {blank('ultfoc')} AND NOT regexp_full_match(ultfoc, '[A-Z][A-Z]')",
     ),
     table_checks("postcode_directory", "pcd2", itl_present=blank("itl")),
-    table_checks("cell_universe", "cell_no", cell_range="cell_no NOT BETWEEN 1 AND 817", population_positive="uni_count < 1"),
+    table_checks(
+        "cell_universe", "cell_no", cell_range="cell_no NOT BETWEEN 1 AND 817", population_positive="uni_count < 1"
+    ),
 )
 INPUT_QUALITY_REPORT = f"""
     SELECT subject AS table_name, check_name, violations, violations = 0 AS passed

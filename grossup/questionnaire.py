@@ -25,7 +25,8 @@ CLEAR_STATUSES = ("Clear", "Clear - overridden")
 UNRETURNED_STATUS = "Form sent out"
 BAD_STATUSES = (UNRETURNED_STATUS, "Check needed")
 PLACEHOLDER_STATUSES = (UNRETURNED_STATUS, "Ceased trading (NIL4)", "Out of scope (NIL3)", "Dormant (NIL5)")
-FIRST_CELL, REFERENCE_LIST_CELL = 1, 817
+REFERENCE_LIST_CELL = 817
+CELL_RANGE = (1, REFERENCE_LIST_CELL)
 SOUTH_EAST_REGIONS = ("JG", "GF", "GG", "HH")
 OTHER_GB_REGIONS = ("AA", "BA", "BB", "DC", "ED", "FE", "KJ", "WW", "XX")
 NI_REGION = "YY"
@@ -119,10 +120,8 @@ SHORT_FORM_TOTALS = questions(709, 710, 711)
 
 NUMBER_COLUMNS = tuple(sorted((*MONEY_COLUMNS, *STAFF_QUESTIONS, "q602", *SHORT_FORM_QUESTIONS, *SHORT_FORM_TOTALS)))
 TEXT_ANSWERS = questions(200, 251, 307, 308, 309, 601, 604, 605, 708, 712, 713, 714)
-ANSWER_TYPES = dict(
-    sorted({**dict.fromkeys(NUMBER_COLUMNS, "double"), **dict.fromkeys(TEXT_ANSWERS, "string"), "q201": "bigint"}.items())
-)
-ANSWER_COLUMNS = tuple(ANSWER_TYPES)
+ANSWER_COLUMNS = tuple(sorted((*NUMBER_COLUMNS, *TEXT_ANSWERS, "q201")))
+ANSWER_TYPES = {name: "string" if name in TEXT_ANSWERS else "double" for name in ANSWER_COLUMNS} | {"q201": "bigint"}
 RESPONSE_COLUMNS = ROW_KEY + UNIT_COLUMNS + ANSWER_COLUMNS
 
 

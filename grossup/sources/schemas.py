@@ -99,6 +99,11 @@ OPTIONAL_COLUMNS = frozenset(
 )
 
 
+def required(table: str) -> Schema:
+    """A table's layout without the columns that it may lack."""
+    return {name: data_type for name, data_type in TABLES[table].items() if name not in OPTIONAL_COLUMNS}
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())

@@ -21,8 +21,9 @@ class StoredTable:
     table, so replacing data only stops it from being read. There is one writer at a time.
     """
 
-    def __init__(self, location: Location):
+    def __init__(self, location: Location, rows_per_file: int | None = None):
         self.location = location
+        self.write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
 
     def exists(self) -> bool:
         return self.receipt() is not None
@@ -60,7 +61,7 @@ class StoredTable:
     def write_files(self, rows: DataFrame, split_by: Sequence[str] = ()) -> int:
         """The first half of every write: the data files, which count for nothing until their receipt follows."""
         number = self.location.next_number(f"{WRITE}=")
-        rows.write.partitionBy(*split_by).parquet(self._folder(number).path)
+        rows.write.options(**self.write_options).partitionBy(*split_by).parquet(self._folder(number).path)
         return number
 
     def _folder(self, number: int) -> Location:

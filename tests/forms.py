@@ -57,7 +57,13 @@ def prior_line(reference: int, instance: int = 1, **cells: Any) -> Row:
 
 def answer(reference: int, instance: int | None, code: int, response: str | None, month: int = 3, day: int = 1) -> Row:
     created = datetime(2024, month, day, 23, 30, tzinfo=UTC)
-    return {"reference": reference, "instance": instance, "questioncode": str(code), "response": response, "createddate": created}
+    return {
+        "reference": reference,
+        "instance": instance,
+        "questioncode": str(code),
+        "response": response,
+        "createddate": created,
+    }
 
 
 def numbered(*lines: Row, **shared: Any) -> list[Row]:

@@ -31,7 +31,9 @@ KEYED_BY_INSTANCE = {"frozen_responses", "backdata"}
 
 POSTCODES = ["''", "'ab1'", "'far too long'", "lower({c})", "chr(9) || {c}"]
 ODD_VALUES = {
-    "response": ["''", "' 7 '", "'-1e3'", "'1e999'", "'12d'", "'.5'", "'2.5'", "chr(9) || '4'", "'4' || chr(10)", "'No'"],
+    "response": [
+        "''", "' 7 '", "'-1e3'", "'1e999'", "'12d'", "'.5'", "'2.5'", "chr(9) || '4'", "'4' || chr(10)", "'No'"
+    ],
     "q200": ["'X'", "'nan'", "''", "'D'"],
     "q201": ["'999'"],
     "q202": ["0", "-{c}"],
@@ -70,7 +72,9 @@ def write_rough_copy(source: str, target: Path, seed: int = 0) -> str:
                 choices = [*([] if filled else ["NULL"]), *ODD_VALUES.get(column, [])]
                 if column == "instance" and table in KEYED_BY_INSTANCE:
                     choices = ["nullif({c}, 0)", "if({c} = 0, -1, {c})"]
-                branches = " ".join(f"WHEN {index} THEN {value.format(c=column)}" for index, value in enumerate(choices))
+                branches = " ".join(
+                    f"WHEN {index} THEN {value.format(c=column)}" for index, value in enumerate(choices)
+                )
                 cells.append(f"CASE {draw(column)} {branches} ELSE {column} END AS {column}" if choices else column)
 
             rows = f"SELECT {', '.join(cells)} FROM '{source}/{table}.parquet' WHERE {draw('dropped')} > 0"

@@ -16,7 +16,11 @@ from tests.support import assert_same_rows, run_sql, write_inputs
 def _statements() -> dict[str, str]:
     """A job's statement has its name, in the ``_sql`` module beside its own."""
     modules = {name: f"{job.__module__}_sql" for name, job in jobs().items()}
-    found = {name: vars(importlib.import_module(module)).get(name.upper()) for name, module in modules.items() if find_spec(module)}
+    found = {
+        name: vars(importlib.import_module(module)).get(name.upper())
+        for name, module in modules.items()
+        if find_spec(module)
+    }
     return {name: sql for name, sql in found.items() if sql}
 
 

@@ -22,7 +22,11 @@ def test_raking_equals_rescaling_every_respondent_in_turn(spark, tmp_path):
     rng = random.Random(3)
     choices = {"region": ["AA", "BA", "BB"], "employment": [1, 15, 300], "formtype": ["0001", "0006"]}
     units = [
-        unit(n, status=rng.choice(["Clear", "Form sent out"]), **{name: rng.choice(among) for name, among in choices.items()})
+        unit(
+            n,
+            status=rng.choice(["Clear", "Form sent out"]),
+            **{name: rng.choice(among) for name, among in choices.items()},
+        )
         for n in range(120)
     ]
     left_out = [unit(200, region=None), unit(201, employment=-1), unit(202, region="XX", status="Form sent out")]
@@ -44,7 +48,9 @@ def test_raking_equals_rescaling_every_respondent_in_turn(spark, tmp_path):
 
 def test_raking_says_when_the_margins_cannot_be_met(spark):
     cells = [("a", "x", True), ("b", "y", True), ("a", "y", False)]
-    rows = frame(spark, {"p": "string", "q": "string", "ok": "boolean"}, [dict(zip(("p", "q", "ok"), cell)) for cell in cells])
+    rows = frame(
+        spark, {"p": "string", "q": "string", "ok": "boolean"}, [dict(zip(("p", "q", "ok"), cell)) for cell in cells]
+    )
     raked = rake(rows, "ok", ["p", "q"])
     assert (raked.iterations, raked.converged, values(raked.respondents, "weight")) == (100, False, [(1.0,), (2.0,)])
     assert rake(rows, "false", ["p", "q"]).respondents.count() == 0
@@ -54,7 +60,9 @@ def huber(numbers, steps=200):
     centre = statistics.median(numbers)
     reach = 1.345 * 1.4826 * statistics.median(abs(number - centre) for number in numbers)
     for _ in range(steps if reach else 0):
-        before, centre = centre, statistics.fmean(min(max(number, centre - reach), centre + reach) for number in numbers)
+        before, centre = centre, statistics.fmean(
+            min(max(number, centre - reach), centre + reach) for number in numbers
+        )
         if abs(centre - before) < 1e-10:
             break
     return centre
@@ -62,9 +70,18 @@ def huber(numbers, steps=200):
 
 def test_robust_links_equal_iterating_over_every_unit(spark, tmp_path):
     rng = random.Random(5)
-    growth = {1: [rng.lognormvariate(0, rng.choice([0.1, 2])) for _ in range(300)], 2: [1.5], 3: [2.0, 2.0, 9.0], 4: [1.0, 3.0]}
+    growth = {
+        1: [rng.lognormvariate(0, rng.choice([0.1, 2])) for _ in range(300)],
+        2: [1.5],
+        3: [2.0, 2.0, 9.0],
+        4: [1.0, 3.0],
+    }
     ratios = [(division, ratio) for division, members in growth.items() for ratio in members]
-    frozen = [line for n, (division, ratio) in enumerate(ratios) for line in long_form(n, {"q211": ratio}, rusic=division * 1000 + 7)]
+    frozen = [
+        line
+        for n, (division, ratio) in enumerate(ratios)
+        for line in long_form(n, {"q211": ratio}, rusic=division * 1000 + 7)
+    ]
     frozen += [*long_form(901, {"q211": 5.0}, rusic=None), *long_form(902, {"q211": -5.0}), unreturned(903)]
     backdata = [prior_line(n, q211=1.0) for n in (0, *range(len(ratios)), 901, 902, 903)]
     links = analysis.robust_growth_links(spark, write_inputs(tmp_path, frozen_responses=frozen, backdata=backdata))
@@ -90,16 +107,29 @@ def holds_rank_near(ordered, value, level, slack):
 
 def test_sketched_quantiles_are_values_near_the_right_rank(spark):
     rng = random.Random(7)
-    groups = {n: sorted(float(round(rng.paretovariate(0.5))) for _ in range(size)) for n, size in enumerate([1, 9, 10, 20_000], 1)}
+    groups = {
+        n: sorted(float(round(rng.paretovariate(0.5))) for _ in range(size))
+        for n, size in enumerate([1, 9, 10, 20_000], 1)
+    }
     members = [(group, value) for group, numbers in groups.items() for value in [*numbers, 0.0, -1.0, None]]
 
-    lines = frame(spark, "frozen_responses", [row(n, 1, q200="C", q201=group, q211=value) for n, (group, value) in enumerate(members)])
-    bounds = values(sketches.trim_bounds(lines, Trim()), "q201", "donor_count", "lower_bound", "median_value", "upper_bound")
+    lines = frame(
+        spark,
+        "frozen_responses",
+        [row(n, 1, q200="C", q201=group, q211=value) for n, (group, value) in enumerate(members)],
+    )
+    bounds = values(
+        sketches.trim_bounds(lines, Trim()), "q201", "donor_count", "lower_bound", "median_value", "upper_bound"
+    )
     assert [found[:2] for found in bounds] == [(group, len(numbers)) for group, numbers in groups.items()]
     for group, _, *found in bounds:
         assert all(holds_rank_near(groups[group], value, level, 0.01) for value, level in zip(found, (0.15, 0.5, 0.85)))
 
-    forms = frame(spark, "frozen_responses", [short_form(n, cellnumber=group, q701=value) for n, (group, value) in enumerate(members)])
+    forms = frame(
+        spark,
+        "frozen_responses",
+        [short_form(n, cellnumber=group, q701=value) for n, (group, value) in enumerate(members)],
+    )
     cutoffs = values(sketches.outlier_cutoffs(forms, Clips()), "cellnumber", "cutoff", "above_count")
     assert [group for group, _, _ in cutoffs] == [3, 4]
     for group, cutoff, above in cutoffs:
@@ -117,7 +147,9 @@ def test_coverage_is_close_to_the_exact_counts(spark, large_dir):
 
 
 def test_repeats_and_blanks_do_not_add_to_coverage(spark):
-    answers = [answer(1, 0, 211, "5")] * 3 + [answer(1, 1, 211, "5", month=4), answer(2, 0, 211, " "), answer(3, 0, 211, None)]
+    answers = [answer(1, 0, 211, "5")] * 3 + [
+        answer(1, 1, 211, "5", month=4), answer(2, 0, 211, " "), answer(3, 0, 211, None)
+    ]
     found = values(sketches.question_coverage(frame(spark, "responses", answers)))
     assert found == [("211", "2024-03", 3, 1), ("211", "2024-04", 1, 1), ("211", "all", 4, 1)]
 
@@ -130,7 +162,9 @@ def test_bootstrap_errors_match_the_formula_however_cells_are_cut(spark, block_r
     members = [(cell, size, value, 1.0) for cell, (size, numbers) in cells.items() for value in numbers]
     sample = frame(spark, schema, [dict(zip(schema, (n, *member))) for n, member in enumerate(members)])
     strata = [(size, [value or 0.0 for value in numbers]) for size, numbers in cells.values()]
-    variance = sum(size**2 * statistics.variance(numbers) / len(numbers) for size, numbers in strata if len(numbers) > 1)
+    variance = sum(
+        size**2 * statistics.variance(numbers) / len(numbers) for size, numbers in strata if len(numbers) > 1
+    )
 
     found = bootstrap_totals(sample, ["spend", "flat"], block_rows=block_rows)
     (_, *flat), (_, estimate, error, lower, upper) = values(found)
@@ -151,12 +185,19 @@ def test_the_bootstrap_job_agrees_with_the_formula_on_the_survey(spark, rough_di
                          AND status IN ('Clear', 'Clear - overridden') AND instance = 0
                        GROUP BY variable, cellnumber, uni_count)
                  GROUP BY variable"""
-    expected = [(name, pytest.approx(total), pytest.approx(error, rel=0.2)) for name, total, error in values(run_sql(formula, rough_dir))]
-    assert values(analysis.bootstrap_standard_errors(spark, rough_dir), "variable", "estimate", "standard_error") == expected
+    expected = [
+        (name, pytest.approx(total), pytest.approx(error, rel=0.2))
+        for name, total, error in values(run_sql(formula, rough_dir))
+    ]
+    assert values(
+        analysis.bootstrap_standard_errors(spark, rough_dir), "variable", "estimate", "standard_error"
+    ) == expected
 
 
 def test_the_defence_model_beats_the_overall_share_and_can_score_later_returns(spark, large_dir, tmp_path):
-    scored = values(analysis.civil_defence_model(spark, large_dir, Settings(folder=str(tmp_path))), "label", "p_defence")
+    scored = values(
+        analysis.civil_defence_model(spark, large_dir, Settings(folder=str(tmp_path))), "label", "p_defence"
+    )
     assert all(0 <= chance <= 1 for _, chance in scored)
     pairs = [(float(label == "D"), chance) for label, chance in scored if label]
     error = statistics.fmean((truth - chance) ** 2 for truth, chance in pairs)
@@ -195,6 +236,8 @@ def test_the_spend_model_beats_the_mean_and_is_repeatable(spark, rough_dir):
 
 @pytest.mark.parametrize("status", ["Clear", "Check needed"])
 def test_models_still_score_with_little_or_nothing_to_learn_from(spark, tmp_path, status):
-    data_dir = write_inputs(tmp_path, frozen_responses=[*long_form(1, {"q211": 5.0}, status=status), row(2, 1, status="Check needed")])
+    data_dir = write_inputs(
+        tmp_path, frozen_responses=[*long_form(1, {"q211": 5.0}, status=status), row(2, 1, status="Check needed")]
+    )
     assert analysis.civil_defence_model(spark, data_dir).where("p_defence BETWEEN 0 AND 1").count() == 2
     assert analysis.spend_model_imputation(spark, data_dir).where("predicted_spend > 0").count() == 2

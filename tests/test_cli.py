@@ -7,7 +7,8 @@ from grossup.cli import build_parser, jobs, main, read_settings
 
 
 def test_options_become_settings():
-    options = "--run 9 --run-date 2025-03-04 --clips 0.1 0.02 --trim 5 10 8 --outputs archive --no-use-backdata --strict"
+    options = """--run 9 --run-date 2025-03-04 --clips 0.1 0.02 --trim 5 10 8
+                 --outputs archive --no-use-backdata --strict"""
     assert read_settings(build_parser().parse_args(["business_estimate", "in", *options.split()])) == Settings(
         run=9,
         run_date=date(2025, 3, 4),

@@ -11,7 +11,9 @@ from tests.support import exported, frame, read_export, reported, values, write_
 
 
 def patch(reference, instance, kind=None, **cells):
-    return {"edit_file": "construction", "reference": reference, "instance": instance, "construction_type": kind, **cells}
+    return {
+        "edit_file": "construction", "reference": reference, "instance": instance, "construction_type": kind, **cells
+    }
 
 
 def test_each_faulty_line_gets_its_first_reason(spark):
@@ -34,7 +36,9 @@ def test_each_faulty_line_gets_its_first_reason(spark):
 
 def test_patches_promotions_and_new_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corrections, "COPIES_PER_TASK", 2)
-    frozen = [unreturned(1), short_form(2, q701=5.0), row(3, 0, cellnumber=8), unreturned(4, formtype="0006"), row(5, 0)]
+    frozen = [
+        unreturned(1), short_form(2, q701=5.0), row(3, 0, cellnumber=8), unreturned(4, formtype="0006"), row(5, 0)
+    ]
     edits = numbered(
         patch(1, 1, q211=10.0, q601="ab1 2cd", force_imputation=True),
         *(patch(2, instance, "short_to_long", formtype="1.0") for instance in range(3)),
@@ -44,7 +48,9 @@ def test_patches_promotions_and_new_rows(spark, tmp_path, monkeypatch):
     )
     data_dir = write_inputs(tmp_path / "in", frozen_responses=frozen, analyst_edits=edits)
     rows = apply_constructions(spark, data_dir, Settings(folder=str(tmp_path)))
-    assert values(rows, "reference", "instance", "formtype", "cellnumber", "q211", "q601", "q604", "is_constructed") == [
+    assert values(
+        rows, "reference", "instance", "formtype", "cellnumber", "q211", "q601", "q604", "is_constructed"
+    ) == [
         (1, 1, "0001", 1, 10.0, "AB1  2CD", None, True),
         *((2, instance, "0001", 1, None, None, "Yes", True) for instance in range(3)),
         (3, 0, "0001", 8, None, None, None, False),
@@ -65,13 +71,17 @@ def test_an_analysts_postcode_is_kept_even_if_unlisted(spark, tmp_path):
     edits = numbered(*(line | {"edit_file": "postcode"} for line in lines))
     data_dir = write_inputs(tmp_path / "in", frozen_responses=frozen, analyst_edits=edits, **LOOKUPS)
     rows = postcode_corrections(spark, data_dir, Settings(folder=str(tmp_path)))
-    assert values(rows, "reference", "postcodes_harmonised", "itl1") == [(1, "AB1  2CD", "N"), (2, "ZZ1  1ZZ", None), (3, None, None)]
+    assert values(rows, "reference", "postcodes_harmonised", "itl1") == [
+        (1, "AB1  2CD", "N"), (2, "ZZ1  1ZZ", None), (3, None, None)
+    ]
     assert [line["reason"] for line in read_export(exported(tmp_path, "rejected_postcode_patches"))] == ["unmatched"]
     assert reported(tmp_path, "patched_postcodes_without_geography")["row_count"] == 1
 
 
 def test_a_listed_unit_that_is_absent_stops_a_strict_run(spark, tmp_path):
-    flags = numbered({"reference": 1}, {"reference": 1}, {"reference": 9}, flag_file="ref_list", formtype="1", cellnumber=3)
+    flags = numbered(
+        {"reference": 1}, {"reference": 1}, {"reference": 9}, flag_file="ref_list", formtype="1", cellnumber=3
+    )
     data_dir = write_inputs(tmp_path, frozen_responses=[row(1, 0), row(2, 0)], analyst_flags=flags)
     assert values(reference_list_override(spark, data_dir)) == [(1, 0, 817, "L", True), (2, 0, 1, "C", False)]
     with pytest.raises(DataError, match="absent_listed_units"):
@@ -99,7 +109,9 @@ def test_lookups_neither_lose_nor_multiply_rows(spark, tmp_path):
         map_responses(spark, data_dir, Settings(strict=True))
 
 
-@pytest.mark.parametrize(("cells", "check"), [([CELL, CELL], "unique_grain"), ([CELL | {"cell_no": 818}], "cell_range")])
+@pytest.mark.parametrize(
+    ("cells", "check"), [([CELL, CELL], "unique_grain"), ([CELL | {"cell_no": 818}], "cell_range")]
+)
 def test_unsound_cells_stop_mapping(spark, tmp_path, cells, check):
     with pytest.raises(DataError, match=f"cell_universe fails {check}"):
         map_responses(spark, write_inputs(tmp_path, cell_universe=cells))

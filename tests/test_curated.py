@@ -23,11 +23,17 @@ def factor(reference, site_id, proportion):
 def data_dir(tmp_path_factory):
     return write_inputs(
         tmp_path_factory.mktemp("in"),
-        contributors=[unit(1, **SHORT), unit(2, **SHORT), unit(3, status="Form sent out", **SHORT), unit(4, cellnumber=9)],
+        contributors=[
+            unit(1, **SHORT), unit(2, **SHORT), unit(3, status="Form sent out", **SHORT), unit(4, cellnumber=9)
+        ],
         responses=[answer(1, 0, 709, "100"), answer(2, 0, 709, "300"), answer(8, 0, 709, "5")],
         cell_universe=[{"cell_no": 1, "uni_count": 10, "uni_employment": 100}],
-        site_factors=[factor(1, "a", 0.25), factor(1, "b", 0.75), factor(2, "a", 0.9), factor(3, "a", 1.0), factor(9, "a", 1.0)],
-        analyst_flags=numbered({"outlier_reason": "one-off"}, flag_file="audited", reference=2, instance=0, manual_outlier="True"),
+        site_factors=[
+            factor(1, "a", 0.25), factor(1, "b", 0.75), factor(2, "a", 0.9), factor(3, "a", 1.0), factor(9, "a", 1.0)
+        ],
+        analyst_flags=numbered(
+            {"outlier_reason": "one-off"}, flag_file="audited", reference=2, instance=0, manual_outlier="True"
+        ),
     )
 
 
@@ -44,9 +50,13 @@ def warehouse(spark, data_dir, folder):
 
 
 def test_the_total_is_the_spend_that_could_be_allocated(warehouse, folder):
-    assert values(warehouse.table("curated").read(), "survey_year", "survey_type", "output_value") == [(2023, "business", 300.0)]
+    assert values(warehouse.table("curated").read(), "survey_year", "survey_type", "output_value") == [
+        (2023, "business", 300.0)
+    ]
     assert (folder / "tables/warehouse/estimated/write_no=1/survey_year=2023").is_dir()
-    counts = {"imputed": "imputed", "outlier_adjusted": "overridden", "estimated": "weighted", "site_apportioned": "split"}
+    counts = {
+        "imputed": "imputed", "outlier_adjusted": "overridden", "estimated": "weighted", "site_apportioned": "split"
+    }
     assert [reported(folder, f"{stage}_counts")[name] for stage, name in counts.items()] == [1, 1, 2, 2]
     assert reported(folder, "stage_checks")["failed"] == 0
 
@@ -113,8 +123,12 @@ def test_class_means_take_any_target_class_and_statuses(spark):
 def test_only_sound_decisions_override_automatic_flags(spark):
     schema = {"reference": "bigint", "instance": "bigint", "auto_outlier": "boolean"}
     rows = frame(spark, schema, [{"reference": n, "instance": 0, "auto_outlier": n < 3 or None} for n in (1, 2, 3, 4)])
-    lines = [{"reference": n} for n in (1, 2, 2, 9)] + [{"reference": 3, "manual_outlier": "1"}, {"reference": 4, "outlier_reason": " "}]
-    decisions = frame(spark, "analyst_flags", numbered(*lines, instance=0, manual_outlier="false", outlier_reason="checked"))
+    lines = [{"reference": n} for n in (1, 2, 2, 9)] + [
+        {"reference": 3, "manual_outlier": "1"}, {"reference": 4, "outlier_reason": " "}
+    ]
+    decisions = frame(
+        spark, "analyst_flags", numbered(*lines, instance=0, manual_outlier="false", outlier_reason="checked")
+    )
     judged = outliers.judge_decisions(decisions, rows)
     reasons = [reason for _, reason in values(judged, "line_no", "reason")]
     assert reasons == [None, "duplicate_key", "duplicate_key", "unmatched", "unreadable_flag", "no_reason"]
@@ -128,6 +142,8 @@ def test_only_sound_decisions_override_automatic_flags(spark):
 
 def test_a_null_measure_is_not_published(spark):
     rows = frame(spark, {"year": "bigint", "spend": "double"}, [{"spend": 1.0}, {"year": 2023}])
-    assert values(tables.curated_measures(rows.dropna(subset="spend"), {"all": "spend"}, ["year"])) == [(None, "all", 1.0)]
+    assert values(
+        tables.curated_measures(rows.dropna(subset="spend"), {"all": "spend"}, ["year"])
+    ) == [(None, "all", 1.0)]
     with pytest.raises(Exception, match="spend has nulls"):
         tables.curated_measures(rows, {"all": "spend"}, ["year"]).collect()

@@ -40,7 +40,12 @@ def test_an_analyst_overrules_the_clip(spark, tmp_path):
 
 def test_weights_gross_the_sample_up_to_firms_and_employment(spark, tmp_path):
     sample = [short_form(n, employment=10 * n) for n in (1, 2, 3, 4)]
-    others = [unreturned(5, formtype="0006", selectiontype="P"), row(6, 0), short_form(7, cellnumber=2), short_form(8, cellnumber=3)]
+    others = [
+        unreturned(5, formtype="0006", selectiontype="P"),
+        row(6, 0),
+        short_form(7, cellnumber=2),
+        short_form(8, cellnumber=3),
+    ]
     data_dir = write_inputs(
         tmp_path,
         frozen_responses=sample + others,
@@ -84,16 +89,31 @@ def site(postcode, percent):
             id="every product at every site",
         ),
         pytest.param(
-            [product(1, 80.0), site(NORTH, 20.0), site(NORTH, 30.0), site(SOUTH, 10.0), site(UNLISTED, 60.0), product(None, 5.0)],
+            [
+                product(1, 80.0),
+                site(NORTH, 20.0),
+                site(NORTH, 30.0),
+                site(SOUTH, 10.0),
+                site(UNLISTED, 60.0),
+                product(None, 5.0),
+            ],
             [(1, NORTH, 60.0), (1, SOUTH, 20.0)],
             [("no_product_code", 5.0)],
             id="repeated and unlisted sites",
         ),
-        pytest.param([product(1, 9.0), site(NORTH, None)], [(1, NORTH, 9.0)], [], id="an only site needs no percentage"),
-        pytest.param([product(1, 9.0), site(NORTH, None), site(SOUTH, 0.0)], [], [("no_percentages", 9.0)], id="no shares"),
-        pytest.param([product(1, 9.0, imp_marker="CF"), site(UNLISTED, 100.0)], [], [("no_listed_site", 9.0)], id="unlisted"),
+        pytest.param(
+            [product(1, 9.0), site(NORTH, None)], [(1, NORTH, 9.0)], [], id="an only site needs no percentage"
+        ),
+        pytest.param(
+            [product(1, 9.0), site(NORTH, None), site(SOUTH, 0.0)], [], [("no_percentages", 9.0)], id="no shares"
+        ),
+        pytest.param(
+            [product(1, 9.0, imp_marker="CF"), site(UNLISTED, 100.0)], [], [("no_listed_site", 9.0)], id="unlisted"
+        ),
         pytest.param([product(1, 4.0, imp_marker="TMI"), product(1, 5.0)], [(1, HOME, 9.0)], [], id="imputed at home"),
-        pytest.param([product(1, 4.0), product(None, 5.0)], [(1, HOME, 4.0), (None, HOME, 5.0)], [], id="no site named"),
+        pytest.param(
+            [product(1, 4.0), product(None, 5.0)], [(1, HOME, 4.0), (None, HOME, 5.0)], [], id="no site named"
+        ),
     ],
 )
 def test_spend_is_either_placed_or_reported_lost(spark, lines, placed, lost):

@@ -19,7 +19,9 @@ def edit(file, reference, instance, accept, **cells):
 @pytest.fixture
 def review(spark):
     def apply(frozen, *edits):
-        return changes.apply_review(frame(spark, "frozen_responses", frozen), frame(spark, "analyst_edits", numbered(*edits)))
+        return changes.apply_review(
+            frame(spark, "frozen_responses", frozen), frame(spark, "analyst_edits", numbered(*edits))
+        )
 
     return apply
 
@@ -46,12 +48,16 @@ def test_one_accepted_line_accepts_a_units_amendments_but_not_its_deletions(revi
         edit("amendments", 2, 1, False, q211=20.0),
         edit("amendments", 2, 1, True, q211=30.0),
     )
-    assert values(outcome.rows, "reference", "instance", "q211") == [(1, 0, None), (1, 1, 10.0), (1, 2, 2.0), (2, 1, 1.0)]
+    assert values(outcome.rows, "reference", "instance", "q211") == [
+        (1, 0, None), (1, 1, 10.0), (1, 2, 2.0), (2, 1, 1.0)
+    ]
     assert outcome.counts.first().asDict() == {"amended": 2, "added": 0, "removed": 0}
 
 
 def test_amending_to_no_research_removes_details_and_zeroes_staff(review):
-    outcome = review([row(1, 0, q405=3.0), row(1, 1)], edit("amendments", 1, 0, True, q604="No"), edit("amendments", 1, 2, True))
+    outcome = review(
+        [row(1, 0, q405=3.0), row(1, 1)], edit("amendments", 1, 0, True, q604="No"), edit("amendments", 1, 2, True)
+    )
     assert values(outcome.rows, "instance", "q405", "q709") == [(0, 0.0, 0.0)]
 
 

@@ -20,7 +20,9 @@ def folder(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def totals(spark, small_dir, folder):
-    return dict(values(business_estimate(spark, small_dir, Settings(folder=str(folder), run=7, run_date=date(2025, 1, 2)))))
+    return dict(
+        values(business_estimate(spark, small_dir, Settings(folder=str(folder), run=7, run_date=date(2025, 1, 2))))
+    )
 
 
 def spend_in(lines, column="q211"):
@@ -33,14 +35,18 @@ def test_every_output_is_named_by_year_date_and_run(totals, folder):
                  spend_by_industry spend_by_region spend_by_civil_defence fte_totals control_totals backdata
                  donor_trimming growth_links outlier_flags cell_weights unusable_rows"""
     assert {f"2023_{output}_25-01-02_v7.csv" for output in outputs.split()} <= names
-    assert {"mapped", "imputed", "flagged", "weighted", "apportioned"} <= {path.name for path in (folder / "tables").iterdir()}
+    assert {"mapped", "imputed", "flagged", "weighted", "apportioned"} <= {
+        path.name for path in (folder / "tables").iterdir()
+    }
 
 
 def test_control_totals_agree_with_the_written_tables(totals, folder):
     for scope in ("GB", "UK"):
         products = read_export(exported(folder, "spend_by_product_group") / f"scope={scope}")
         assert [int(line["ranking"]) for line in products] == sorted(int(line["ranking"]) for line in products)
-        assert totals[f"{scope.lower()}_by_product"] == spend_in((line for line in products if line["pg_alpha"] == "total"), "spend")
+        assert totals[f"{scope.lower()}_by_product"] == spend_in(
+            (line for line in products if line["pg_alpha"] == "total"), "spend"
+        )
         for level in ("itl1", "itl2"):
             regions = read_export(exported(folder, "spend_by_region") / f"scope={scope}" / f"region_level={level}")
             assert totals[f"{scope.lower()}_by_region"] == spend_in(regions)
@@ -56,7 +62,11 @@ def test_spend_lost_in_apportionment_is_accounted_for(totals, folder):
 
 
 def test_extracts_are_written_in_their_declared_order(totals, folder):
-    layouts = {"short_form": extracts.SHORT_FORM_LAYOUT, "long_form": extracts.LONG_FORM_LAYOUT, "archive": extracts.ARCHIVE_LAYOUT}
+    layouts = {
+        "short_form": extracts.SHORT_FORM_LAYOUT,
+        "long_form": extracts.LONG_FORM_LAYOUT,
+        "archive": extracts.ARCHIVE_LAYOUT,
+    }
     for name, layout in layouts.items():
         assert tuple(read_export(exported(folder, name))[0]) == layout
     keys = [(int(line["reference"]), int(line["instance"])) for line in read_export(exported(folder, "long_form"))]
@@ -103,7 +113,10 @@ def test_a_run_from_the_snapshot_applies_every_correction(spark, medium_dir, tmp
 def test_the_nonprofit_run_prefixes_its_files_and_labels_the_accounts_extract(spark, small_dir, tmp_path):
     rows = nonprofit_estimate(spark, small_dir, Settings(folder=str(tmp_path)))
     assert all(path.name.startswith("PNP_2023_") for path in (tmp_path / "files-1").glob("*.csv"))
-    files = [list(csv.reader(path.read_text().splitlines())) for path in exported(tmp_path, "national_accounts").glob("part-*")]
+    files = [
+        list(csv.reader(path.read_text().splitlines()))
+        for path in exported(tmp_path, "national_accounts").glob("part-*")
+    ]
     assert all(dict(zip(lines[1], lines[0])) == extracts.ACCOUNTS_LABELS for lines in files)
     assert sum(len(lines) - 2 for lines in files) == rows.count() > 0
 

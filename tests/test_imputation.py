@@ -19,7 +19,11 @@ CHECK = {"status": "Check needed"}
 
 FROZEN = [
     # Class C_A: four donors that spend half on salaries. Three have history, with growth of 2, 4 and 6.
-    *(line for n, spend in enumerate([20.0, 40.0, 60.0, 80.0], 1) for line in long_form(n, {"q211": spend, "q202": spend / 2})),
+    *(
+        line
+        for n, spend in enumerate([20.0, 40.0, 60.0, 80.0], 1)
+        for line in long_form(n, {"q211": spend, "q202": spend / 2})
+    ),
     # A fifth, which an analyst has trimmed.
     *long_form(5, {"q211": 800.0, "q202": 0.0}),
     # Class C_B: two donors that spend all on salaries, too few for a link or for proportions of their own.
@@ -40,12 +44,16 @@ BACKDATA = [
     prior_line(10, 3, q201="C", imp_class="C_C", q211=11.0),
     prior_line(10, 4, imp_marker="no_imputation", q211=13.0),
 ]
-TRIMS = numbered({"reference": 5, "manual_trim": True}, {"reference": 5, "instance": 1, "manual_trim": False}, flag_file="trim")
+TRIMS = numbered(
+    {"reference": 5, "manual_trim": True}, {"reference": 5, "instance": 1, "manual_trim": False}, flag_file="trim"
+)
 
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("in"), frozen_responses=FROZEN, backdata=BACKDATA, analyst_flags=TRIMS, **LOOKUPS)
+    return write_inputs(
+        tmp_path_factory.mktemp("in"), frozen_responses=FROZEN, backdata=BACKDATA, analyst_flags=TRIMS, **LOOKUPS
+    )
 
 
 @pytest.fixture(scope="module")
@@ -95,7 +103,9 @@ def test_audit_tables_show_where_values_came_from(imputed, folder):
 
 def test_imputing_only_spend_gives_the_same_spend(spark, data_dir, imputed):
     columns = ("reference", "instance", "imp_marker", "q211")
-    assert_same_rows(Imputation(Run(spark, data_dir), values=q.SPEND).imputed().select(*columns), imputed.select(*columns))
+    assert_same_rows(
+        Imputation(Run(spark, data_dir), values=q.SPEND).imputed().select(*columns), imputed.select(*columns)
+    )
 
 
 def test_without_backdata_or_trims_everyone_takes_the_plain_class_mean(spark, data_dir):
@@ -105,14 +115,18 @@ def test_without_backdata_or_trims_everyone_takes_the_plain_class_mean(spark, da
 
 def test_constructed_rows_sit_out_unless_forced(spark, data_dir):
     run = Run(spark, data_dir)
-    flagged = run.frozen.selectExpr("*", "reference IN (4, 11, 12) AS is_constructed", "reference = 12 AS force_imputation")
+    flagged = run.frozen.selectExpr(
+        "*", "reference IN (4, 11, 12) AS is_constructed", "reference = 12 AS force_imputation"
+    )
     rows = Imputation(run, flagged, q.SPEND).imputed().where("reference IN (4, 12) AND instance = 1")
     assert values(rows, "reference", "imp_marker", "q211") == [(4, "constructed", 80.0), (12, "TMI", 40.0)]
 
 
 def test_the_draw_uses_the_narrowest_tier_and_the_units_own_seed(spark, tmp_path):
     donors = long_form(1, {}, {"q200": "D"}, {"q201": 2}, {"q201": 2})
-    recipients = [unreturned(2000), unreturned(2001), unreturned(3001, q201=1, rusic=5), unreturned(4000, cellnumber=817)]
+    recipients = [
+        unreturned(2000), unreturned(2001), unreturned(3001, q201=1, rusic=5), unreturned(4000, cellnumber=817)
+    ]
     imputation = Imputation(Run(spark, write_inputs(tmp_path, frozen_responses=donors + recipients, **LOOKUPS)))
     drawn = imputation.drawn(imputation.long_lines).where("reference > 1")
     assert values(drawn, "reference", "tier", "civil_share", "imp_class") == [
@@ -137,7 +151,9 @@ def test_staff_follow_salaries(spark):
 
 
 def test_no_research_leaves_one_detail_row(spark):
-    frozen = frame(spark, "frozen_responses", [row(1, 0), row(1, 1, q604="No"), row(1, 2), unreturned(2), row(3, 1, q604="No")])
+    frozen = frame(
+        spark, "frozen_responses", [row(1, 0), row(1, 1, q604="No"), row(1, 2), unreturned(2), row(3, 1, q604="No")]
+    )
     repaired = prepare.repair_no_activity(prepare.long_forms(frozen))
     assert values(repaired, "reference", "instance", "source_instance") == [(1, 0, 0), (1, 1, 0), (2, 1, None)]
     assert prepare.contradicted_no_activity(frozen).count() == 4

@@ -87,7 +87,9 @@ def test_a_salted_join_equals_a_plain_one(spark, one_large_unit, at_scale, how):
 
 
 def test_a_hot_postcode_is_split_by_adaptive_execution(spark, at_scale, capsys):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("xxhash64(id) AS id", "if(id % 10 > 0, 'hot', string(id)) AS typed")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "xxhash64(id) AS id", "if(id % 10 > 0, 'hot', string(id)) AS typed"
+    )
     directory = spark.range(1000).selectExpr("string(id) AS pcd2", "'north' AS itl")
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",

@@ -19,7 +19,9 @@ from grossup.sources.workspace import Workspace
 from tests.forms import answer, unit
 from tests.support import frame, read_export, reported, values
 
-AWKWARD_TEXT = [None, "", " ", " a ", '"', '""', 'say "hi", go', "back\\slash\\", "a\nb", "a\r\nb", "\r", "#1", "007", "é😀"]
+AWKWARD_TEXT = [
+    None, "", " ", " a ", '"', '""', 'say "hi", go', "back\\slash\\", "a\nb", "a\r\nb", "\r", "#1", "007", "é😀"
+]
 
 
 def test_csv_returns_what_was_written(spark, tmp_path):

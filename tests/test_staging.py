@@ -58,13 +58,17 @@ def test_a_column_under_both_its_names_is_refused(spark):
 
 
 def test_staging_writes_its_table_and_reports(spark, tmp_path):
-    answers = [answer(1, 0, 604, "No"), answer(1, 0, 211, "40"), answer(1, 0, 219, "3"), answer(1, 1, 601, "not a postcode")]
+    answers = [
+        answer(1, 0, 604, "No"), answer(1, 0, 211, "40"), answer(1, 0, 219, "3"), answer(1, 1, 601, "not a postcode")
+    ]
     contributors = [unit(1), unit(2, legalstatus="7")]
     data_dir = write_inputs(tmp_path / "in", contributors=contributors, responses=answers, postcode_directory=POSTCODES)
     stage_snapshot(spark, data_dir, Settings(folder=str(tmp_path)))
 
     business = spark.read.parquet(str(tmp_path / "tables/staged/write_no=1/survey_type=business"))
     assert values(business, "instance", "q219") == [(0, 3.0), (1, None)]
-    assert [row["incorrect_postcode"] for row in read_export(exported(tmp_path, "invalid_postcodes"))] == ["not a postcode"]
+    assert [
+        row["incorrect_postcode"] for row in read_export(exported(tmp_path, "invalid_postcodes"))
+    ] == ["not a postcode"]
     assert reported(tmp_path, "spend_without_activity")["spend"] == 40
     assert reported(tmp_path, "response_rate")["response_rate"] == 0.5

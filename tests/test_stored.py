@@ -43,7 +43,9 @@ def test_an_append_must_have_the_same_columns_and_types(table, rows):
         table.append(rows().selectExpr("year", "kind", "int(amount) AS amount"))
     with pytest.raises(DataError, match="columns: kind"):
         table.append(rows().drop("kind"))
-    assert values(table.append(rows((2022, "a", 2.0)).select("amount", "kind", "year"))) == [(2022, "a", 2.0), (2023, "a", 1.0)]
+    assert values(table.append(rows((2022, "a", 2.0)).select("amount", "kind", "year"))) == [
+        (2022, "a", 2.0), (2023, "a", 1.0)
+    ]
 
 
 def test_replacing_a_slice_is_repeatable_and_leaves_other_files_alone(table, rows, tmp_path):
@@ -61,7 +63,9 @@ def test_replacing_a_slice_is_repeatable_and_leaves_other_files_alone(table, row
 def test_a_stopped_write_is_never_read(table, rows, tmp_path):
     table.write_files(rows((2023, "a", 1.0)))
     with pytest.raises(Exception, match="disk failed"):
-        table.create(rows((2023, "a", 1.0)).repartition(2).selectExpr("year", "string(raise_error('disk failed')) AS kind"))
+        table.create(
+            rows((2023, "a", 1.0)).repartition(2).selectExpr("year", "string(raise_error('disk failed')) AS kind")
+        )
     (tmp_path / "a table" / "write_no=1" / "_finished.json").write_text('{"schema": {"ty')
     assert not table.exists()
     with pytest.raises(DataError, match="does not exist"):
