@@ -35,6 +35,16 @@ def held(rows: DataFrame, columns: Iterable[str]) -> tuple[str, ...]:
     return tuple(name for name in columns if name in present)
 
 
+def pack(rows: DataFrame, in_use: Sequence[str]) -> DataFrame:
+    """Fold all columns but those ``in_use`` into one, which a chain of joins then copies as a block."""
+    others = ", ".join(quoted(name) for name in rows.columns if name not in in_use)
+    return rows.selectExpr(f"struct({others}) AS packed", *in_use)
+
+
+def unpack(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("packed.*", "* EXCEPT (packed)")
+
+
 def aggregate(
     rows: DataFrame, keys: Sequence[str], measures: Mapping[str, str] | None = None, /, **more: str
 ) -> DataFrame:

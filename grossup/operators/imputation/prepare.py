@@ -14,6 +14,7 @@ from grossup.operators.frames import aggregate, project, with_columns
 from grossup.operators.lookups import add_product_group
 from grossup.operators.units import first_answer, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY
+from grossup.sources.sizes import broadcast_if_small
 
 # Unit columns that every line takes from its head row.
 HEAD_COLUMNS = tuple("period status formtype selectiontype cellnumber rusic employees referencepostcode".split())
@@ -132,7 +133,8 @@ def mark_manual_trims(rows: DataFrame, trims: DataFrame | None) -> DataFrame:
     if trims is None:
         return with_columns(rows, manual_trim="false")
     decisions = aggregate(trims.fillna({"instance": 1}), ROW_KEY, manual_trim="min_by(manual_trim, line_no)")
-    return with_columns(rows.join(decisions, list(ROW_KEY), "left"), manual_trim="manual_trim <=> true")
+    marked = rows.join(broadcast_if_small(decisions.where("manual_trim")), list(ROW_KEY), "left")
+    return with_columns(marked, manual_trim="manual_trim IS NOT NULL")
 
 
 def prepare_long_forms(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from grossup.functions.codes import AREA, ROW_POSTCODE
 from grossup.functions.sql import first_true, is_in, literal
 from grossup.functions.text import is_blank, read_number, whole
-from grossup.operators.frames import aggregate, with_columns
+from grossup.operators.frames import aggregate, pack, unpack, with_columns
 from grossup.operators.units import join_units
 from grossup.questionnaire import REFERENCE_LIST_CELL, UNIT
 from grossup.sources.sizes import broadcast_if_small
@@ -64,9 +64,15 @@ def add_local_area(rows: DataFrame, directory: DataFrame, postcode: str = ROW_PO
     return located.drop("postcode").withColumnRenamed("pcd2", "postcode")
 
 
-def add_regions(rows: DataFrame, code_lookups: DataFrame) -> DataFrame:
-    """Add the finer region ``itl2`` and the coarser ``itl1`` of the local area."""
-    return look_up(rows, "itl", code_table(code_lookups, **{level: level for level in REGION_LEVELS}))
+def add_regions(rows: DataFrame, code_lookups: DataFrame, named: bool = False) -> DataFrame:
+    """Add the local area's finer region ``itl2`` and coarser ``itl1``, and if ``named`` a ``_name`` for each."""
+    regions = code_table(code_lookups, **{level: level for level in REGION_LEVELS})
+    for level in REGION_LEVELS if named else ():
+        names = region_names(code_lookups).where(F.col("region_level") == level)
+        regions = regions.join(
+            names.selectExpr(f"region_code AS {level}", f"region_name AS {level}_name"), level, "left"
+        )
+    return look_up(rows, "itl", regions)
 
 
 def region_names(code_lookups: DataFrame) -> DataFrame:
@@ -76,26 +82,21 @@ def region_names(code_lookups: DataFrame) -> DataFrame:
     return aggregate(regions, ["region_level", "region_code"], region_name="min(label)")
 
 
-def add_region_names(rows: DataFrame, code_lookups: DataFrame) -> DataFrame:
-    """Add ``itl2_name`` and ``itl1_name``."""
-    for level in REGION_LEVELS:
-        names = region_names(code_lookups).where(F.col("region_level") == level)
-        rows = look_up(rows, level, names.selectExpr("region_code AS from_code", f"region_name AS {level}_name"))
-    return rows
-
-
 def map_rows(
-    rows: DataFrame, code_lookups: DataFrame, unit_owners: DataFrame, cell_universe: DataFrame, directory: DataFrame
+    rows: DataFrame,
+    code_lookups: DataFrame,
+    postcode_directory: DataFrame,
+    unit_owners: DataFrame | None = None,
+    cell_universe: DataFrame | None = None,
 ) -> DataFrame:
-    """Add product group, owner, cell population and geography."""
-    enriched = add_population(add_owner(add_product_group(rows, code_lookups), unit_owners), cell_universe)
-    return add_geography(enriched, directory, code_lookups)
-
-
-def add_geography(rows: DataFrame, directory: DataFrame, code_lookups: DataFrame) -> DataFrame:
-    """Add the listed postcode, its local area and named regions, and the register region's ``area``."""
-    located = add_regions(add_local_area(rows, directory), code_lookups)
-    return add_region_names(located, code_lookups).withColumn("area", F.expr(AREA))
+    """Add product group and geography, and owner and cell population if their lookups are given."""
+    keys = with_columns(rows.drop("ultfoc"), postcode=ROW_POSTCODE, area=AREA)
+    mapped = add_product_group(pack(keys, [UNIT, "q201", "rusic", "cellnumber", "postcode"]), code_lookups)
+    if unit_owners is not None:
+        mapped = add_owner(mapped, unit_owners)
+    if cell_universe is not None:
+        mapped = add_population(mapped, cell_universe)
+    return unpack(add_regions(add_local_area(mapped, postcode_directory, "postcode"), code_lookups, named=True))
 
 
 def unmatched_keys(mapped: DataFrame, unit_owners: DataFrame, code_lookups: DataFrame) -> DataFrame:

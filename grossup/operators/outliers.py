@@ -15,6 +15,7 @@ from grossup.operators.frames import aggregate, first_per_key, with_columns
 from grossup.operators.ranking import rank_within
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import Clips
+from grossup.sources.sizes import broadcast_if_small
 
 QUESTION_FLAGS = {question: f"{question}_outlier" for question in q.SHORT_FORM_QUESTIONS}
 
@@ -46,7 +47,8 @@ def flag_units(units: DataFrame, ranked: DataFrame, clips: Clips) -> DataFrame:
         {flag: f"bool_or(variable = '{question}')" for question, flag in QUESTION_FLAGS.items()},
         auto_outlier="bool_or(true)",
     )
-    return units.join(clipped, UNIT, "left").fillna(False, [*QUESTION_FLAGS.values(), "auto_outlier"])
+    flagged = units.join(broadcast_if_small(clipped), UNIT, "left")
+    return flagged.fillna(False, [*QUESTION_FLAGS.values(), "auto_outlier"])
 
 
 def override_units(flagged: DataFrame, overrides: DataFrame | None) -> DataFrame:
@@ -56,7 +58,8 @@ def override_units(flagged: DataFrame, overrides: DataFrame | None) -> DataFrame
     decisions = first_per_key(overrides, [UNIT]).selectExpr(
         UNIT, f"coalesce({read_flag('manual_outlier')}, auto_override_outlier_status) AS outlier"
     )
-    return flagged.join(decisions, UNIT, "left").withColumn("outlier", F.coalesce("outlier", "auto_outlier"))
+    decided = flagged.join(broadcast_if_small(decisions), UNIT, "left")
+    return with_columns(decided, outlier="coalesce(outlier, auto_outlier)")
 
 
 def question_counts(ranked: DataFrame, clips: Clips) -> DataFrame:

@@ -78,15 +78,12 @@ class Estimate:
 
     @once
     def mapped(self) -> DataFrame:
-        return self._stage("mapped", self._map_fully)
-
-    def _map_fully(self) -> DataFrame:
-        inputs = self.inputs
-        if self.settings.is_business:
-            mapping.require_sound_lookups(self.run.workspace, **{name: inputs[name] for name in mapping.LOOKUP_KEYS})
-            return mapping.fully_mapped(self.responses, inputs)
-        coded = lookups.add_product_group(self.responses, inputs["code_lookups"])
-        return lookups.add_geography(coded, inputs["postcode_directory"], inputs["code_lookups"])
+        def build() -> DataFrame:
+            if self.settings.is_business:
+                return mapping.fully_mapped(self.run, self.responses)
+            return lookups.map_rows(self.responses, self.inputs["code_lookups"], self.inputs["postcode_directory"])
+
+        return self._stage("mapped", build)
 
     @once
     def imputation(self) -> Imputation:

@@ -1,5 +1,7 @@
 """Starting the non-profit series: backdata from an extract of the system that came before."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup import questionnaire as q
@@ -21,7 +23,7 @@ EXTRACT_SCHEMA = {
 OLD_NAMES = {
     "RUReference": "reference",
     "Instance": "instance",
-    "IDBRPeriod": "period",
+    "Period": "period",
     "FormStatus": "form_status",
     "RUSICcur": "rusic",
     "Region": "region",
@@ -29,9 +31,9 @@ OLD_NAMES = {
 }
 
 
-def convert_extract(run: Run, path: str) -> DataFrame:
-    """Convert the CSV extract at ``path`` and export it in the backdata layout."""
-    extract = materialise(read_csv(run.spark, path, EXTRACT_SCHEMA, OLD_NAMES), "extract")
+def convert_extract(run: Run, path: str, renames: Mapping[str, str] = OLD_NAMES) -> DataFrame:
+    """Convert the CSV extract at ``path``, read through ``renames``, and export it in the backdata layout."""
+    extract = materialise(read_csv(run.spark, path, EXTRACT_SCHEMA, renames), "extract")
     backdata = materialise(convert_historic(extract, run.inputs["code_lookups"]), "backdata")
     run.workspace.export("backdata", backdata)
     return backdata

@@ -338,3 +338,11 @@ def next_period_backdata(spark: SparkSession, data_dir: str, settings: Settings
     run = Run(spark, data_dir, settings)
     path = run.workspace.export("backdata", as_backdata(Imputation(run).imputed()))
     return read_csv(spark, path, TABLES["backdata"]).drop(*FINER_FUNDING)
+
+
+def returns_as_backdata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Export the clear returns of a period that was never imputed as backdata, from which a series can start."""
+    run = Run(spark, data_dir, settings)
+    backdata = as_backdata(Imputation(run).lines)
+    run.workspace.export("backdata", backdata)
+    return backdata.drop(*FINER_FUNDING)

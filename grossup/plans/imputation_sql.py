@@ -339,10 +339,15 @@ UNUSABLE_ROWS = statement(
 )
 
 SHORTER_VALUES = tuple(c for c in q.VALUE_COLUMNS if not "q242" <= c <= "q250")
-NEXT_PERIOD_BACKDATA = statement(
-    BUSINESS_IMPUTED,
-    f"""SELECT reference, i.instance, period, status, CAST(i.formtype AS BIGINT) AS formtype, cellnumber, i.q200,
+
+
+def _backdata(rows: str) -> str:
+    return f"""
+        SELECT reference, i.instance, period, h.status, CAST(i.formtype AS BIGINT) AS formtype, h.cellnumber, i.q200,
                pg_alpha AS q201, pg_numeric, i.q601, i.q602, i.q604, {each(SHORTER_VALUES, "i.{c}")},
                imp_class, imp_marker
-        FROM imputed i JOIN heads USING (reference) WHERE {GOOD}""",
-)
+        FROM {rows} i JOIN heads h USING (reference) WHERE {GOOD}"""
+
+
+NEXT_PERIOD_BACKDATA = statement(BUSINESS_IMPUTED, _backdata("imputed"))
+RETURNS_AS_BACKDATA = statement(BUSINESS_IMPUTED, _backdata("prepared"))

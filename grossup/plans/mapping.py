@@ -11,7 +11,6 @@ from grossup.operators.second_source import conform_second_source
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.delimited import read_csv
-from grossup.sources.inputs import Inputs
 from grossup.sources.schemas import TABLES
 from grossup.sources.scratch import materialise
 from grossup.sources.workspace import Workspace
@@ -43,10 +42,11 @@ def require_sound_lookups(workspace: Workspace, **tables: DataFrame) -> None:
             raise DataError(f"{row.lookup} fails {row.check_name} on {row.violations} rows")
 
 
-def fully_mapped(responses: DataFrame, inputs: Inputs) -> DataFrame:
-    return lookups.map_rows(
-        responses, inputs["code_lookups"], inputs["unit_owners"], inputs["cell_universe"], inputs["postcode_directory"]
-    )
+def fully_mapped(run: Run, responses: DataFrame) -> DataFrame:
+    """``responses`` with everything that the lookups add, once these have been checked."""
+    tables = {name: run.inputs[name] for name in LOOKUP_KEYS}
+    require_sound_lookups(run.workspace, **tables)
+    return lookups.map_rows(responses, **tables)
 
 
 def report_mapping(run: Run, mapped: DataFrame) -> None:
@@ -64,8 +64,7 @@ def report_mapping(run: Run, mapped: DataFrame) -> None:
 def map_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every frozen row its product group, owner, cell population and geography."""
     run = Run(spark, data_dir, settings)
-    require_sound_lookups(run.workspace, **{name: run.inputs[name] for name in LOOKUP_KEYS})
-    mapped = run.workspace.resume("mapped", lambda: fully_mapped(run.frozen, run.inputs))
+    mapped = run.workspace.resume("mapped", lambda: fully_mapped(run, run.frozen))
     report_mapping(run, mapped)
     added = "pg_numeric pg_alpha ultfoc uni_count uni_employment postcode itl itl2 itl1 area"
     return mapped.select(*q.ROW_KEY, *added.split())

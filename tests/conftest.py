@@ -25,7 +25,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "8g")
         .config("spark.driver.extraJavaOptions", QUICK_JVM)
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
