@@ -14,7 +14,7 @@ from grossup.operators.frames import aggregate, project, with_columns
 from grossup.operators.lookups import add_product_group
 from grossup.operators.units import first_answer, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY
-from grossup.sources.sizes import broadcast_if_small
+from grossup.sources.sizes import broadcast_if_small, fill_cores
 
 # Unit columns that every line takes from its head row.
 HEAD_COLUMNS = tuple("period status formtype selectiontype cellnumber rusic employees referencepostcode".split())
@@ -55,7 +55,7 @@ def long_forms(responses: DataFrame) -> DataFrame:
         unit_constructed="bool_or(is_constructed)",
     )
     return with_columns(
-        join_summary(responses, facts.where(f"head.formtype = '{q.LONG_FORM}'")),
+        join_summary(fill_cores(responses), facts.where(f"head.formtype = '{q.LONG_FORM}'")),
         {name: f"head.{name}" for name in from_head_row},
         is_head="instance <=> head.instance",
         source_instance="instance",

@@ -14,7 +14,7 @@ from grossup.functions.text import is_blank, read_number, whole
 from grossup.operators.frames import aggregate, pack, unpack, with_columns
 from grossup.operators.units import join_units
 from grossup.questionnaire import REFERENCE_LIST_CELL, UNIT
-from grossup.sources.sizes import broadcast_if_small
+from grossup.sources.sizes import broadcast_if_small, fill_cores
 
 REGION_LEVELS = ("itl2", "itl1")
 CODE_MAPPERS = ("sic_pg_num", "pg_num_alpha", "sic_pg_alpha", *REGION_LEVELS)
@@ -91,7 +91,8 @@ def map_rows(
 ) -> DataFrame:
     """Add product group and geography, and owner and cell population if their lookups are given."""
     keys = with_columns(rows.drop("ultfoc"), postcode=ROW_POSTCODE, area=AREA)
-    mapped = add_product_group(pack(keys, [UNIT, "q201", "rusic", "cellnumber", "postcode"]), code_lookups)
+    packed = fill_cores(pack(keys, [UNIT, "q201", "rusic", "cellnumber", "postcode"]))
+    mapped = add_product_group(packed, code_lookups)
     if unit_owners is not None:
         mapped = add_owner(mapped, unit_owners)
     if cell_universe is not None:

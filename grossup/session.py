@@ -1,6 +1,6 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -15,10 +15,18 @@ PREFERRED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# A stream's state grows with the returns, so it is kept on disk and not on the heap.
+STREAMING_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the preferred settings, except those that the session has chosen itself."""
-    for key, value in PREFERRED_SETTINGS.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = PREFERRED_SETTINGS) -> SparkSession:
+    """Apply ``settings``, except those that the session has chosen itself."""
+    for key, value in settings.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -1,5 +1,6 @@
 """Choices that depend on how large a table's files are measured to be."""
 
+import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -9,24 +10,25 @@ from grossup.sources.files import Location
 
 BROADCAST_BYTES = 8 << 20
 
-# Spark makes no split smaller than this, so a smaller table is read by fewer tasks than there are cores.
+# Spark makes no split smaller than the first of these, but a task of costly work pays from the second.
 BYTES_PER_SPLIT = 4 << 20
+BYTES_PER_TASK = 400 << 10
 
 # A table of more files is taken to be large, without asking for the size of each.
 MEASURED_FILES = 128
 
 
-def fits_in(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` come from files that total no more than ``limit`` bytes."""
+def measured_bytes(rows: DataFrame) -> float:
+    """The size of the files that ``rows`` come from; infinite if there are very many, or none to measure."""
     files = rows.inputFiles()
     if not 0 < len(files) <= MEASURED_FILES:
-        return False
-    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files) <= limit
+        return math.inf
+    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
 
 
 def is_small(table: DataFrame) -> bool:
     """Whether a table that is no larger than the files it comes from may be broadcast."""
-    return fits_in(table, BROADCAST_BYTES)
+    return measured_bytes(table) <= BROADCAST_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -35,6 +37,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def fill_cores(rows: DataFrame) -> DataFrame:
-    """Spread a scan that is too small to occupy every core; a larger one is left alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if fits_in(rows, cores * BYTES_PER_SPLIT // 2) else rows
+    """Before costly work, spread a scan that would leave most cores idle. A large one is left alone."""
+    size, cores = measured_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = int(min(size / BYTES_PER_TASK, cores))
+    return rows.repartition(worthwhile) if worthwhile > 2 * max(size / BYTES_PER_SPLIT, 1) else rows

@@ -13,7 +13,7 @@ from grossup import DataError, Settings, SettingsError
 from grossup.sources.delimited import read_csv, write_csv, write_labelled_csv
 from grossup.sources.inputs import Inputs
 from grossup.sources.scratch import materialise, shared_folder
-from grossup.sources.sizes import fits_in
+from grossup.sources.sizes import is_small
 from grossup.sources.snapshot import read_snapshot, write_snapshot
 from grossup.sources.workspace import Workspace
 from tests.forms import answer, unit
@@ -101,7 +101,7 @@ def test_an_empty_or_incomplete_snapshot_is_refused(spark, tmp_path, responses,
 def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     stored = materialise(spark.range(10))
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in stored.inputFiles())
-    assert fits_in(stored, 1 << 20) and not fits_in(stored, 10) and not fits_in(spark.range(10), 1 << 20)
+    assert is_small(stored) and not is_small(spark.range(10))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
