@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from grossup import questionnaire as q
 from grossup.errors import DataError
 from grossup.functions.codes import ROW_POSTCODE, SURVEY_TYPE
+from grossup.functions.predicates import POPULATIONS
 from grossup.functions.sql import is_in
 from grossup.functions.text import is_blank, read_day_first_date, read_number, standard_postcode, whole
 from grossup.operators.frames import aggregate, constant_rows, project, union_all, with_columns
 from grossup.operators.lookups import add_local_area
-from grossup.operators.units import LAST_SLICE, join_summary, summarise_units
+from grossup.operators.units import LAST_SLICE, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
 
 CANONICAL_NAMES = {"survey": "survey_type", "period": "survey_year"}
@@ -81,6 +82,12 @@ def assemble_responses(
     )
 
 
+def survey_rows(responses: DataFrame, survey_type: str) -> DataFrame:
+    """The rows of the units that belong to one survey, going by their head row's legal status."""
+    units = summarise_units(responses, head=from_head(["legalstatus"])).select(UNIT, LAST_SLICE, "head.*")
+    return join_summary(responses, units.where(POPULATIONS[survey_type]), "semi")
+
+
 def harmonise_postcodes(rows: DataFrame, directory: DataFrame | None) -> DataFrame:
     """Add ``postcodes_harmonised`` and put ``q601`` in standard form. Without a directory every postcode passes."""
     if directory is None:

@@ -158,11 +158,11 @@ class Warehouse:
         """Land inputs as CSV and work from those copies, each parsed once."""
         run = self.run
 
-        def land(name: str) -> DataFrame:
-            return materialise(run.workspace.land(name, fill_cores(run.inputs[name])).select(*required(name)), name)
+        def land(name: str) -> None:
+            landed = run.workspace.land(name, fill_cores(run.inputs[name]))
+            run.inputs[name] = materialise(landed.select(*required(name)), name)
 
-        landed = run.together(*(partial(land, name) for name in names))
-        run.inputs = run.inputs.replacing(**dict(zip(names, landed)))
+        run.together(*(partial(land, name) for name in names))
 
     def _store(self, stage: str, rows: DataFrame) -> DataFrame:
         counts = {name: f"count_if({test})" for name, test in STAGES[stage].counts.items()}

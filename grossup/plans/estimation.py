@@ -14,6 +14,7 @@ from grossup.operators import lookups, outliers, sites, tables, weights
 from grossup.operators.extracts import ARCHIVE_ANSWERS, ENTERPRISE_COLUMNS
 from grossup.operators.frames import aggregate, first_per_key, with_columns
 from grossup.operators.second_source import conform_second_source
+from grossup.operators.staging import survey_rows
 from grossup.operators.units import join_units
 from grossup.plans import corrections, mapping
 from grossup.plans.imputation import Imputation, export_unusable
@@ -81,7 +82,8 @@ class Estimate:
         def build() -> DataFrame:
             if self.settings.is_business:
                 return mapping.fully_mapped(self.run, self.responses)
-            return lookups.map_rows(self.responses, self.inputs["code_lookups"], self.inputs["postcode_directory"])
+            nonprofits = survey_rows(self.responses, q.NONPROFIT)
+            return lookups.map_rows(nonprofits, self.inputs["code_lookups"], self.inputs["postcode_directory"])
 
         return self._stage("mapped", build)
 

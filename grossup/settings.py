@@ -45,7 +45,7 @@ class Settings:
         frozen_version: Start from this version frozen in ``folder``, not from the input ``frozen_responses``.
         review_folder: Take the marked review files from here as CSV, not from the input ``analyst_edits``.
         survey_type: ``business`` or ``nonprofit``.
-        year, run, run_date: Name the output files and stamp frozen versions.
+        year, run, run_date: Name the output files and stamp frozen versions. Repeat ``run`` only to restart it.
         clips: Outlier shares.
         trim: Trimming of class means and growth links.
         least_ratios: A growth link needs this many ratios after trimming, or it is 1.

@@ -1,7 +1,5 @@
 """The input tables of a run."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup.errors import DataError
@@ -16,21 +14,31 @@ class Inputs:
     """Tables in one folder, each named ``<table>.parquet`` or ``<table>.csv``.
 
     ``inputs["backdata"]`` is that table in its declared layout. A missing table or required
-    column is an error that names it. Frames in ``given`` stand in for the folder's tables.
+    column is an error that names it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, given: Mapping[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = tune(spark)
         self.folder = Location(spark, folder)
-        self._tables = dict(given or {})
+        self._tables: dict[str, DataFrame] = {}
+        self._raw: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
             self._tables[name] = conform(self.raw(name), TABLES[name])
         return self._tables[name]
 
+    def __setitem__(self, name: str, rows: DataFrame) -> None:
+        """Let ``rows`` stand in for one of the folder's tables."""
+        self._tables[name] = rows
+
     def raw(self, name: str) -> DataFrame:
         """The checked table; one kept as Parquet still has its undeclared columns."""
+        if name not in self._raw:
+            self._raw[name] = self._read(name)
+        return self._raw[name]
+
+    def _read(self, name: str) -> DataFrame:
         parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
         if parquet.exists():
             rows = self.spark.read.parquet(parquet.path)
@@ -40,9 +48,6 @@ class Inputs:
             return read_csv(self.spark, csv.path, TABLES[name])
         raise DataError(f"table {name} is missing from {self.folder}")
 
-    def replacing(self, **tables: DataFrame) -> "Inputs":
-        return Inputs(self.spark, self.folder.path, {**self._tables, **tables})
-
     def edits(self, *files: str) -> DataFrame:
         """The lines of some of the analysts' hand-edited response files."""
         return self["analyst_edits"].where(is_in("edit_file", files))

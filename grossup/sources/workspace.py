@@ -41,14 +41,19 @@ class Workspace:
     def table(self, name: str) -> StoredTable:
         return StoredTable(self.folder / "tables" / name)
 
+    def stage_table(self, name: str) -> StoredTable:
+        """A table that belongs to this run alone, so that a later run never takes over its results."""
+        settings = self.settings
+        return self.table(f"{settings.survey_type}_{settings.year}_v{settings.run}/{name}")
+
     def resume(self, name: str, build: Callable[[], DataFrame], split_by: Sequence[str] = ()) -> DataFrame:
-        """A stage's table, built only if no earlier start has finished it by the same method."""
-        table = self.table(name)
+        """A stage's table, built only if no earlier start of this run has finished it."""
+        table = self.stage_table(name)
         receipt = table.receipt()
         if receipt is None:
             return table.create(build(), split_by, method=self.settings.method)
         if receipt.get("method") != self.settings.method:
-            raise SettingsError(f"table {table.location} was built with other settings; use a new folder")
+            raise SettingsError(f"table {table.location} was built with other settings; take a new run number")
         log.info("reusing table %s", table.location)
         return table.read()
 

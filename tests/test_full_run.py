@@ -10,7 +10,8 @@ from grossup import Clips, Settings, SettingsError, Trim
 from grossup.operators import extracts, sites
 from grossup.plans.full_run import business_estimate, business_estimate_from_snapshot, nonprofit_estimate
 from grossup.plans.run import Run
-from tests.support import exported, file_times, read_export, reported, values
+from tests.forms import LOOKUPS, answer, numbered, unit
+from tests.support import exported, file_times, read_export, reported, values, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,7 @@ def test_every_output_is_named_by_year_date_and_run(totals, folder):
                  donor_trimming growth_links outlier_flags cell_weights unusable_rows"""
     assert {f"2023_{output}_25-01-02_v7.csv" for output in outputs.split()} <= names
     assert {"mapped", "imputed", "flagged", "weighted", "apportioned"} <= {
-        path.name for path in (folder / "tables").iterdir()
+        path.name for path in (folder / "tables/business_2023_v7").iterdir()
     }
 
 
@@ -81,10 +82,10 @@ def test_a_restart_reuses_finished_stages_and_gives_the_same_totals(spark, small
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(sites, "spread_over_sites", power_cut)
         business_estimate(spark, small_dir, settings)
-    finished = file_times(tmp_path / "tables" / "imputed")
+    finished = file_times(tmp_path / "tables/business_2023_v2/imputed")
 
     assert dict(values(business_estimate(spark, small_dir, replace(settings, outputs=("stage_copies",))))) == totals
-    assert finished and file_times(tmp_path / "tables" / "imputed") == finished
+    assert finished and file_times(tmp_path / "tables/business_2023_v2/imputed") == finished
     assert read_export(exported(tmp_path, "apportioned_responses", start=2))
     assert not list(tmp_path.glob("files-2/*archive*"))
     with pytest.raises(SettingsError, match="built with other settings"):
@@ -99,7 +100,7 @@ def test_a_run_from_the_snapshot_applies_every_correction(spark, medium_dir, tmp
     assert totals["uk"] > totals["gb"] >= totals["gb_by_region"] > 0
 
     run = Run(spark, medium_dir, settings)
-    imputed, relocated = (run.workspace.table(name).read() for name in ("imputed", "relocated"))
+    imputed, relocated = (run.workspace.stage_table(name).read() for name in ("imputed", "relocated"))
     assert imputed.count() == imputed.select("reference", "instance").distinct().count()
     patches = run.inputs.edits("construction").selectExpr("reference", "instance", "q211 AS patched").dropna()
     constructed = imputed.where("imp_marker = 'constructed' AND formtype = '0001' AND NOT q604 <=> 'No'")
@@ -110,6 +111,43 @@ def test_a_run_from_the_snapshot_applies_every_correction(spark, medium_dir, tmp
     assert 0 < relocated.exceptAll(imputed).count() <= run.inputs.edits("postcode").count()
 
 
+def test_a_small_snapshot_gives_the_totals_worked_by_hand(spark, tmp_path):
+    def line(reference, spend, site):
+        return [answer(reference, 1, code, text) for code, text in {200: "C", 201: "1", 211: spend, 601: site}.items()]
+
+    missing, sampled = {"status": "Form sent out"}, {"formtype": "0006", "selectiontype": "P"}
+    data_dir = write_inputs(
+        tmp_path,
+        contributors=[
+            unit(1), unit(1), unit(2), unit(3, **missing), unit(4, **missing), unit(5, rusic=None, **sampled)
+        ],
+        responses=[
+            *line(1, "100", "nowhere") * 2, *line(2, "5000", "nowhere"), answer(5, 0, 701, " 7 "), *line(9, "1", None)
+        ],
+        analyst_edits=numbered(
+            {"edit_file": "construction", "reference": 4, "instance": 1, "q200": "C", "q211": 30.0},
+            {"edit_file": "postcode", "reference": 1, "instance": 1, "q601": "ab1 2cd"},
+        ),
+        analyst_flags=numbered({"flag_file": "ref_list", "reference": 2, "formtype": "1", "cellnumber": 1}),
+        ni_responses=[{"ru_ref": 1, "period_year": 2023, "q211": 8.0}],
+        cell_universe=[{"cell_no": 1, "uni_count": 10, "uni_employment": 100}],
+        **LOOKUPS,
+    )
+    # Unit 1 returns 100 at a mended site. Unit 2's 5000 has no usable site and, being listed, is no donor,
+    # so unit 3 is imputed 100. Unit 4 is constructed as 30, and unit 5's 7 stands for ten firms of no industry.
+    assert dict(values(business_estimate_from_snapshot(spark, data_dir, Settings(outputs=())))) == {
+        "estimated": 5300,
+        "apportioned": 300,
+        "gb": 300,
+        "gb_by_product": 230,
+        "gb_by_industry": 230,
+        "gb_by_region": 300,
+        "uk": 308,
+        "uk_by_product": 230,
+        "uk_by_region": 300,
+    }
+
+
 def test_the_nonprofit_run_prefixes_its_files_and_labels_the_accounts_extract(spark, small_dir, tmp_path):
     rows = nonprofit_estimate(spark, small_dir, Settings(folder=str(tmp_path)))
     assert all(path.name.startswith("PNP_2023_") for path in (tmp_path / "files-1").glob("*.csv"))
