@@ -13,7 +13,7 @@ from grossup.operators.changes import spend_revisions
 from grossup.operators.lookups import add_population
 from grossup.operators.raking import rake
 from grossup.operators.staging import assemble_responses
-from grossup.plans.estimation import Estimate
+from grossup.plans.estimation import Estimate, PublishedEstimate
 from grossup.plans.run import Run
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import DEFAULTS, Settings
@@ -31,7 +31,7 @@ def imputation_share(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def top_contributors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three enterprise groups that dominate each published cell of region and product, for disclosure review."""
-    return tables.dominant_contributors(Estimate(Run(spark, data_dir, settings), q.SPEND).base)
+    return tables.dominant_contributors(PublishedEstimate(Run(spark, data_dir, settings), q.SPEND).base)
 
 
 def late_return_revisions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

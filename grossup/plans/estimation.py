@@ -9,7 +9,7 @@ from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.codes import FORM_STATUS, PERIOD_YEAR, SIZE_BAND
 from grossup.functions.measures import total
-from grossup.functions.sql import all_of
+from grossup.functions.sql import all_of, any_of
 from grossup.operators import lookups, outliers, sites, tables, weights
 from grossup.operators.extracts import ARCHIVE_ANSWERS, ENTERPRISE_COLUMNS
 from grossup.operators.frames import aggregate, first_per_key, with_columns
@@ -94,11 +94,14 @@ class Estimate:
     @once
     def imputed(self) -> DataFrame:
         """The imputed lines. Postcodes are corrected only now, so that carried-forward sites can be mended too."""
-        rows = self._stage("imputed", lambda: self.imputation.imputed())
+        rows = self._stage("imputed", self._impute)
         if not self.settings.postcode_corrections:
             return rows
         return self._stage("relocated", lambda: corrections.with_postcode_patches(self.run, rows).select(*rows.columns))
 
+    def _impute(self) -> DataFrame:
+        return self.imputation.imputed()
+
     @once
     def units(self) -> DataFrame:
         return with_columns(self.imputation.units, period_year=PERIOD_YEAR, sizeband=SIZE_BAND, form_status=FORM_STATUS)
@@ -204,6 +207,17 @@ class Estimate:
         )
 
 
+class PublishedEstimate(Estimate):
+    """An estimate for jobs that want only published rows.
+
+    Most short lines have no spend or no usable value and can never be published, so they are
+    left out before they are broken down and stored.
+    """
+
+    def _impute(self) -> DataFrame:
+        return super()._impute().where(any_of(sites.LONG_LINE, all_of(is_.USABLE, is_.PUBLISHED)))
+
+
 def report_questions(run: Run, ranked: DataFrame) -> None:
     """Report each question's eligible and flagged values, naming the questions that have none."""
     counts = outliers.question_counts(ranked, run.settings.clips).collect()
@@ -285,5 +299,5 @@ def site_spend_losses(spark: SparkSession, data_dir: str, settings: Settings = D
 def publication_base(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the weighted rows that are published, for the outputs to share."""
     run = Run(spark, data_dir, settings)
-    base = run.workspace.resume("publication_base", lambda: Estimate(run).base)
+    base = run.workspace.resume("publication_base", lambda: PublishedEstimate(run).base)
     return base.selectExpr(*ROW_KEY, *sites.PRODUCT, "itl", "itl2", "itl1", *weights.WEIGHTS, *q.VALUE_COLUMNS)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grossup import questionnaire as q
 from grossup.functions.measures import total
 from grossup.operators import extracts, lookups, tables
-from grossup.plans.estimation import Estimate
+from grossup.plans.estimation import Estimate, PublishedEstimate
 from grossup.plans.imputation import FINER_FUNDING
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
@@ -104,44 +104,44 @@ def export_national_accounts(estimate: Estimate) -> DataFrame:
 
 def _for_extract(spark: SparkSession, data_dir: str, settings: Settings) -> Estimate:
     """An extract is both exported and returned, so what it reads is stored."""
-    estimate = Estimate(Run(spark, data_dir, settings), keep=["publishable", "second_source"])
+    estimate = PublishedEstimate(Run(spark, data_dir, settings), keep=["publishable", "second_source"])
     estimate.run.together(lambda: estimate.publishable, lambda: estimate.second_source)
     return estimate
 
 
 def spend_by_product_group(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """In-house spend by product group on a fixed layout, for Great Britain and for the whole country."""
-    return export_by_product_group(Estimate(Run(spark, data_dir, settings), q.SPEND))
+    return export_by_product_group(PublishedEstimate(Run(spark, data_dir, settings), q.SPEND))
 
 
 def spend_by_industry(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """In-house spend by division of industry on a fixed layout, with small divisions merged."""
-    return export_by_industry(Estimate(Run(spark, data_dir, settings), q.SPEND))
+    return export_by_industry(PublishedEstimate(Run(spark, data_dir, settings), q.SPEND))
 
 
 def spend_by_region(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Spend and staff at two levels of region, with and without Northern Ireland."""
-    return export_by_region(Estimate(Run(spark, data_dir, settings), q.SPEND_AND_STAFF))
+    return export_by_region(PublishedEstimate(Run(spark, data_dir, settings), q.SPEND_AND_STAFF))
 
 
 def spend_by_civil_defence(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """In-house spend split into civil and defence."""
-    return export_by_civil_defence(Estimate(Run(spark, data_dir, settings), q.SPEND))
+    return export_by_civil_defence(PublishedEstimate(Run(spark, data_dir, settings), q.SPEND))
 
 
 def spend_by_country(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """In-house spend by the country where units are registered, to set beside the table by site."""
-    return export_by_country(Estimate(Run(spark, data_dir, settings), q.SPEND))
+    return export_by_country(PublishedEstimate(Run(spark, data_dir, settings), q.SPEND))
 
 
 def fte_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """National totals of full-time equivalent research staff by occupation."""
-    return export_fte_totals(Estimate(Run(spark, data_dir, settings), q.SPEND_AND_STAFF))
+    return export_fte_totals(PublishedEstimate(Run(spark, data_dir, settings), q.SPEND_AND_STAFF))
 
 
 def short_form_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weighted returns of clear short forms, with size band, status and recoded answers."""
-    return export_short_form(Estimate(Run(spark, data_dir, settings)))
+    return export_short_form(PublishedEstimate(Run(spark, data_dir, settings)))
 
 
 def long_form_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

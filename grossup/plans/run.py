@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grossup.session import together
+from grossup.session import together, tune
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.inputs import Inputs
 from grossup.sources.stored import StoredTable
@@ -37,6 +37,7 @@ class Run:
     """A job's inputs, settings and workspace."""
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS):
+        tune(spark)
         self.spark = spark
         self.settings = settings
         self.inputs = Inputs(spark, data_dir)

@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,7 +17,7 @@ PREFERRED_SETTINGS = {
 }
 
 # A stream's state grows with the returns, so it is kept on disk and not on the heap.
-STREAMING_SETTINGS = {
+STATE_STORE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,12 +25,24 @@ STREAMING_SETTINGS = {
 }
 
 
-def tune(spark: SparkSession, settings: Mapping[str, str] = PREFERRED_SETTINGS) -> SparkSession:
-    """Apply ``settings``, except those that the session has chosen itself."""
-    for key, value in settings.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+def tune(spark: SparkSession, settings: Mapping[str, str] = PREFERRED_SETTINGS) -> list[str]:
+    """Apply ``settings``, except those that the session has chosen itself, and return the keys applied."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
+
+
+@contextmanager
+def tuned_for_streaming(spark: SparkSession) -> Iterator[None]:
+    """Defaults for a stream started inside, which keeps them for life. State has one partition per core."""
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    applied = tune(spark, STATE_STORE_SETTINGS | partitions)
+    try:
+        yield
+    finally:
+        for key in applied:
+            spark.conf.unset(key)
 
 
 def session_builder(name: str = "grossup") -> SparkSession.Builder:

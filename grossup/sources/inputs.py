@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grossup.errors import DataError
 from grossup.functions.sql import is_in
-from grossup.session import tune
 from grossup.sources.delimited import read_csv
 from grossup.sources.files import Location
 from grossup.sources.schemas import TABLES, conform, require_columns
@@ -18,7 +17,7 @@ class Inputs:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = tune(spark)
+        self.spark = spark
         self.folder = Location(spark, folder)
         self._tables: dict[str, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}

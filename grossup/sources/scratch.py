@@ -12,6 +12,9 @@ from grossup.sources.files import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Intermediate rows are mostly doubles, for which dictionaries slow the write and save no space.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by the session. Only a single-machine session may do without one."""
@@ -45,5 +48,5 @@ def materialise(rows: DataFrame, label: str = "rows") -> DataFrame:
     measurable size on which to decide whether it may be broadcast.
     """
     with scratch_folder(rows.sparkSession, label) as path:
-        rows.write.parquet(path)
+        rows.write.options(**SCRATCH_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
