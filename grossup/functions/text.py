@@ -6,6 +6,7 @@ from grossup.questionnaire import LONG_FORM, SHORT_FORM
 # A plain decimal. A cast alone would also take 'NaN', '12d' and hexadecimal.
 DECIMAL_PATTERN = r"^ *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
 DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
+DAY_FIRST_FORMAT = "d/M/yyyy[ H:mm[:ss]]"
 
 
 def is_blank(text: str) -> str:
@@ -53,7 +54,8 @@ def read_as(text: str, data_type: str) -> str:
     if data_type == "boolean":
         return read_flag(text)
     if data_type in ("date", "timestamp"):
-        return f"coalesce(try_cast({text} AS {data_type}), cast({read_day_first_date(text)} AS {data_type}))"
+        day_first = f"try_to_timestamp({text}, '{DAY_FIRST_FORMAT}')"
+        return f"coalesce(try_cast({text} AS {data_type}), cast({day_first} AS {data_type}))"
     return f"try_cast({text} AS {data_type})"
 
 

@@ -1,8 +1,8 @@
 """Enriching rows from lookups. No lookup loses or multiplies a row, and a miss gives null.
 
 A lookup is broadcast only while its files measure small, as the code lists and cell populations
-always do. Owners and postcodes grow with the survey and are then joined by shuffle. Both sides are
-shuffled for that join alone, which lets adaptive execution split a hot or null key.
+always do. Owners and postcodes grow with the survey and are then joined by shuffle: owners on a
+salted key, and postcodes in a join of their own, whose hot and null keys adaptive execution splits.
 """
 
 from pyspark.sql import DataFrame
@@ -13,7 +13,7 @@ from grossup.functions.sql import first_true, is_in, literal
 from grossup.functions.text import is_blank, read_number, whole
 from grossup.operators.frames import aggregate, pack, unpack, with_columns
 from grossup.operators.units import join_units
-from grossup.questionnaire import REFERENCE_LIST_CELL, UNIT
+from grossup.questionnaire import REFERENCE_LIST_CELL, ROW_KEY, UNIT
 from grossup.sources.sizes import broadcast_if_small, fill_cores
 
 REGION_LEVELS = ("itl2", "itl1")
@@ -47,7 +47,7 @@ def owner_or_home(owner: str) -> str:
 def add_owner(rows: DataFrame, unit_owners: DataFrame) -> DataFrame:
     """Set ``ultfoc``, the owner's country, taking a unit without one to be home-owned."""
     owners = unit_owners.selectExpr(f"ruref AS {UNIT}", "ultfoc")
-    owned = rows.drop("ultfoc").join(broadcast_if_small(owners), UNIT, "left")
+    owned = join_units(rows.drop("ultfoc"), owners)
     return with_columns(owned, ultfoc=owner_or_home("ultfoc"))
 
 
@@ -91,7 +91,7 @@ def map_rows(
 ) -> DataFrame:
     """Add product group and geography, and owner and cell population if their lookups are given."""
     keys = with_columns(rows.drop("ultfoc"), postcode=ROW_POSTCODE, area=AREA)
-    packed = fill_cores(pack(keys, [UNIT, "q201", "rusic", "cellnumber", "postcode"]))
+    packed = fill_cores(pack(keys, [*ROW_KEY, "q201", "rusic", "cellnumber", "postcode"]))
     mapped = add_product_group(packed, code_lookups)
     if unit_owners is not None:
         mapped = add_owner(mapped, unit_owners)

@@ -29,10 +29,14 @@ SCORE_DECIMALS = 6
 
 @dataclass(frozen=True)
 class Learner:
-    """How to learn ``target`` from ``features``, and the score to give when there is nothing to learn from."""
+    """How to learn ``target`` from ``features``.
+
+    ``estimator`` is told the number of examples, so that it can shrink more where there are few.
+    ``prior`` is the score to give when there are none.
+    """
 
     features: tuple[str, ...]
-    estimator: Callable[[], Pipeline]
+    estimator: Callable[[int], Pipeline]
     output: Callable[[], Column]
     prior: float
 
@@ -60,11 +64,12 @@ def cross_fit(rows: DataFrame, learner: Learner, seed: int = 0, folds: int = 4)
     examples = materialise(aggregate(known, ["fold", "target", *learner.features], weight="count(*)"), "examples")
 
     def fit(training: DataFrame) -> PipelineModel | None:
-        if training.isEmpty():
+        size = training.agg(F.sum("weight")).first()[0]
+        if not size:
             return None
         # Reloading sheds the training summary, which holds the session and cannot be sent to tasks.
         with scratch_folder(rows.sparkSession, "model") as path:
-            learner.estimator().fit(training).save(path)
+            learner.estimator(size).fit(training).save(path)
         return PipelineModel.load(path)
 
     training_sets = [examples, *(examples.where(F.col("fold") != fold) for fold in range(folds))]
@@ -111,9 +116,11 @@ def line_features(responses: DataFrame) -> DataFrame:
     return lines.selectExpr(*ROW_KEY, f"{label} AS label", f"double({label} = 'D') AS target", *features)
 
 
-def _logistic_regression() -> Pipeline:
+def _logistic_regression(examples: int) -> Pipeline:
     hasher = FeatureHasher(inputCols=list(LINE_CATEGORIES), outputCol="features", numFeatures=8192)
-    regression = LogisticRegression(labelCol="target", weightCol="weight", family="binomial", regParam=0.01, tol=1e-4)
+    regression = LogisticRegression(
+        labelCol="target", weightCol="weight", family="binomial", regParam=40 / examples, tol=1e-4
+    )
     return Pipeline(stages=[hasher, regression])
 
 
@@ -149,10 +156,10 @@ def unit_features(responses: DataFrame, backdata: DataFrame) -> DataFrame:
     return in_scope.selectExpr(UNIT, f"{reported} AS reported_spend", f"ln({reported}) AS target", *features)
 
 
-def _ridge_regression() -> Pipeline:
+def _ridge_regression(examples: int) -> Pipeline:
     hasher = FeatureHasher(inputCols=list(UNIT_CATEGORIES), outputCol="categories", numFeatures=256)
     assembler = VectorAssembler(inputCols=[*UNIT_NUMBERS, "categories"], outputCol="features")
-    regression = LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=0.002)
+    regression = LinearRegression(labelCol="target", weightCol="weight", solver="normal", regParam=5 / examples)
     return Pipeline(stages=[hasher, assembler, regression])
 
 

@@ -15,6 +15,7 @@ from grossup.operators.frames import aggregate, constant_rows, project, union_al
 from grossup.operators.lookups import add_local_area
 from grossup.operators.units import LAST_SLICE, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
+from grossup.sources.sizes import broadcast_if_small
 
 CANONICAL_NAMES = {"survey": "survey_type", "period": "survey_year"}
 
@@ -106,7 +107,7 @@ def unlisted_postcodes(rows: DataFrame, directory: DataFrame) -> DataFrame:
         "coalesce(q601, referencepostcode) AS incorrect_postcode",
         f"{ROW_POSTCODE} AS standard_postcode",
         "if(q601 IS NULL, 'referencepostcode', 'q601') AS postcode_source",
-    ).join(directory.select("pcd2"), F.expr("standard_postcode = pcd2"), "anti")
+    ).join(broadcast_if_small(directory.select("pcd2")), F.expr("standard_postcode = pcd2"), "anti")
 
 
 def require_one_spelling(rows: DataFrame, name: str) -> None:

@@ -46,6 +46,12 @@ def test_file_cells_may_have_separators_and_trailing_zeros(check):
     check(text.read_as("x", "double"), {"1,234.5": 1234.5, "1.0E7": 1e7, "NaN": None, "n/a": None})
 
 
+def test_times_in_files_may_be_day_first(check):
+    moment = "2024-02-03 09:30:00"
+    cases = {"3/2/2024 9:30": moment, "2024-02-03T09:30:00Z": moment, "03/02/2024": "2024-02-03 00:00:00", "soon": None}
+    check(f"string({text.read_as('x', 'timestamp')})", cases)
+
+
 def test_postcodes_take_the_standard_form(check):
     cases = {"ab1 2cd": "AB1  2CD", "ab12cde": "AB12 CDE", " a1 2 cd": "A1   2CD", "ab1": "AB1     ", "": " " * 8}
     check(text.standard_postcode("x"), cases | {"abcd1234": None, "a1\t2cd": "A1\t  2CD", None: None})
