@@ -26,7 +26,7 @@ from grossup.plans import (
 )
 from grossup.questionnaire import BUSINESS, NONPROFIT
 from grossup.session import session_builder
-from grossup.settings import DEFAULTS, Clips, Settings, Trim
+from grossup.settings import DEFAULTS, EXISTING_CHOICES, Clips, Settings, Trim
 from grossup.streaming import replay
 
 Job = Callable[[SparkSession, str, Settings], DataFrame]
@@ -86,6 +86,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--least-ratios", type=int)
     parser.add_argument("--expansion-donors", type=int)
     parser.add_argument("--outputs", nargs="*", help="the files that a whole run writes")
+    parser.add_argument(
+        "--existing", choices=EXISTING_CHOICES, help="what curated_statistics does with finished tables"
+    )
+    parser.add_argument("--seed", type=int)
     for switch in SWITCHES:
         parser.add_argument(f"--{switch.replace('_', '-')}", action=argparse.BooleanOptionalAction)
     return parser

@@ -10,6 +10,8 @@ from grossup.errors import DataError
 from grossup.functions.sql import Scalar, all_of, literal, quoted
 
 SUMMARY_ROWS = 100_000
+HASH_BUCKETS = 16_384
+HARMLESS_EXCESS_ROWS = 5_000
 
 
 def with_columns(rows: DataFrame, columns: Mapping[str, str] | None = None, /, **more: str) -> DataFrame:
@@ -87,6 +89,13 @@ def pair_versions(old: DataFrame, new: DataFrame, keys: Sequence[str], columns:
     return join_null_safe(before, after, keys, "full")
 
 
+def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether no value of ``keys`` is hot, going by exact row counts in a fixed number of hash buckets."""
+    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), HASH_BUCKETS)).count()
+    excess = buckets.agg(F.max("count") - 2 * F.sum("count") / HASH_BUCKETS).first()[0]
+    return excess is None or excess <= HARMLESS_EXCESS_ROWS
+
+
 def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Scalar]]) -> DataFrame:
     """A few constants as a table that is part of the plan, so that no Python worker is started for it."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)

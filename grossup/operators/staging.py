@@ -11,7 +11,7 @@ from grossup.functions.codes import ROW_POSTCODE, SURVEY_TYPE
 from grossup.functions.predicates import POPULATIONS
 from grossup.functions.sql import is_in
 from grossup.functions.text import is_blank, read_day_first_date, read_number, standard_postcode, whole
-from grossup.operators.frames import aggregate, constant_rows, project, union_all, with_columns
+from grossup.operators.frames import aggregate, constant_rows, project, spreads_evenly, union_all, with_columns
 from grossup.operators.lookups import add_local_area
 from grossup.operators.units import LAST_SLICE, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
@@ -47,13 +47,16 @@ def pivot_answers(responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMN
     """Like ``earliest_answers``, but typed, and at a cost per answer that doesn't grow with the questions.
 
     For many questions, repeated and second answers are reduced first, so the map that is then
-    gathered for a row has at most one entry per question.
+    gathered for a row has at most one entry per question. One shuffle serves both steps, unless
+    some row has so many answers that they have to be reduced before they are shuffled.
     """
     if len(columns) <= FEW_QUESTIONS:
         cells = {name: _typed(name, name, read_number(name)) for name in columns}
         return with_columns(earliest_answers(responses, columns), cells)
 
     coded = with_columns(responses.where("instance IS NOT NULL"), code=_wanted_code(columns))
+    if spreads_evenly(coded, ROW_KEY):
+        coded = coded.repartition(*ROW_KEY)
     earliest = aggregate(coded, [*ROW_KEY, "code"], text=f"{EARLIEST_ANSWER}.response")
     entry = f"struct(code, struct(text, {read_number('text')} AS number))"
     forms = aggregate(earliest, ROW_KEY, answers=f"map_from_entries(collect_list({entry}))")

@@ -80,18 +80,16 @@ def approx_question_coverage(spark: SparkSession, data_dir: str, settings: Setti
     return sketches.question_coverage(Run(spark, data_dir, settings).inputs["responses"])
 
 
-def bootstrap_standard_errors(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0
-) -> DataFrame:
+def bootstrap_standard_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The grossed-up short-form totals, with resampling standard errors and 95% intervals."""
     run = Run(spark, data_dir, settings)
     sample = add_population(run.frozen.where(is_.BUSINESS).where(weights.SAMPLE), run.inputs["cell_universe"], "inner")
-    return bootstrap_totals(sample, q.SHORT_FORM_TOTALS, seed=seed)
+    return bootstrap_totals(sample, q.SHORT_FORM_TOTALS, seed=settings.seed)
 
 
-def _learn(run: Run, name: str, rows: DataFrame, learner: models.Learner, seed: int) -> DataFrame:
+def _learn(run: Run, name: str, rows: DataFrame, learner: models.Learner) -> DataFrame:
     """Cross-fit, report the held-out error beside the baseline's, and save the full model as ``name``."""
-    fit = models.cross_fit(rows, learner, seed)
+    fit = models.cross_fit(rows, learner, run.settings.seed)
     steps = [lambda: run.workspace.report(f"{name}_errors", **models.held_out_errors(fit.scored).first().asDict())]
     if fit.model is not None:
         steps.append(lambda: fit.model.save((run.workspace.files / name).path))
@@ -99,18 +97,16 @@ def _learn(run: Run, name: str, rows: DataFrame, learner: models.Learner, seed:
     return fit.scored
 
 
-def civil_defence_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0) -> DataFrame:
+def civil_defence_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance that each product line is defence work, as an alternative to drawing from class shares."""
     run = Run(spark, data_dir, settings)
-    scored = _learn(run, "civil_defence_model", models.line_features(run.frozen), models.DEFENCE_LEARNER, seed)
+    scored = _learn(run, "civil_defence_model", models.line_features(run.frozen), models.DEFENCE_LEARNER)
     return scored.selectExpr(*ROW_KEY, "label", "score AS p_defence", "if(score >= 0.5, 'D', 'C') AS predicted")
 
 
-def spend_model_imputation(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, seed: int = 0
-) -> DataFrame:
+def spend_model_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unit's spend as predicted from the register and last period, as a check on class-mean imputation."""
     run = Run(spark, data_dir, settings)
     units = models.unit_features(run.frozen, run.inputs["backdata"])
-    scored = _learn(run, "spend_model", units, models.SPEND_LEARNER, seed)
+    scored = _learn(run, "spend_model", units, models.SPEND_LEARNER)
     return scored.selectExpr(UNIT, "reported_spend", "exp(score) AS predicted_spend")

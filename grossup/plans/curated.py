@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
-from grossup.errors import DataError, SettingsError, TableExistsError
+from grossup.errors import DataError, TableExistsError
 from grossup.functions import predicates as is_
 from grossup.functions.codes import PERIOD_YEAR, ROW_SPEND
 from grossup.functions.measures import total
@@ -147,10 +147,8 @@ class Warehouse:
         return publish_checks(self.run, "stage_checks", check_stages(self.run.spark, self.table))
 
     def _pending(self, existing: str) -> list[str]:
-        if existing not in ("refuse", "reuse", "replace"):
-            raise SettingsError(f"existing must be refuse, reuse or replace, not {existing!r}")
         finished = [stage for stage in STAGES if self.table(stage).exists()]
-        if finished and existing == "refuse":
+        if finished and existing not in ("reuse", "replace"):
             raise TableExistsError(f"tables {finished} exist already; ask to reuse or to replace them")
         return list(dropwhile(finished.__contains__, STAGES)) if existing == "reuse" else list(STAGES)
 
@@ -241,12 +239,10 @@ def early_regional_estimate(spark: SparkSession, data_dir: str, settings: Settin
     )
 
 
-def curated_statistics(
-    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, existing: str = "refuse"
-) -> DataFrame:
+def curated_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the whole estimate from the inputs, landed as CSV, to the checked table of curated statistics."""
     warehouse = Warehouse(Run(spark, data_dir, settings))
-    warehouse.build(existing)
+    warehouse.build(settings.existing)
     warehouse.check()
     return warehouse.table("curated").read()
 

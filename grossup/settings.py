@@ -6,6 +6,8 @@ from datetime import date
 from grossup.errors import SettingsError
 from grossup.questionnaire import BUSINESS, NONPROFIT
 
+EXISTING_CHOICES = ("refuse", "reuse", "replace")
+
 
 @dataclass(frozen=True)
 class Clips:
@@ -56,6 +58,8 @@ class Settings:
         use_analyst_flags: Apply manual trims and outlier overrides.
         constructions, reference_list, postcode_corrections: Apply these analyst files.
         outputs: Names of the files to write, or ``None`` for the survey's usual ones.
+        existing: What the table-per-stage estimate does about finished tables: ``refuse``, ``reuse`` or ``replace``.
+        seed: Fixes the bootstrap's draws and the models' folds.
         strict: Stop on faulty data instead of setting it aside and reporting it.
     """
 
@@ -78,6 +82,8 @@ class Settings:
     reference_list: bool = False
     postcode_corrections: bool = False
     outputs: tuple[str, ...] | None = None
+    existing: str = "refuse"
+    seed: int = 0
     strict: bool = False
 
     def __post_init__(self) -> None:
@@ -87,8 +93,10 @@ class Settings:
             raise SettingsError(f"year must have four digits, not {self.year}")
         if self.run < 1:
             raise SettingsError(f"run must be positive, not {self.run}")
-        if self.least_ratios < 1 or self.expansion_donors < 0:
-            raise SettingsError("least_ratios must be positive and expansion_donors must not be negative")
+        if self.least_ratios < 1 or self.expansion_donors < 0 or self.seed < 0:
+            raise SettingsError("least_ratios must be positive, and expansion_donors and seed must not be negative")
+        if self.existing not in EXISTING_CHOICES:
+            raise SettingsError(f"existing must be one of {EXISTING_CHOICES}, not {self.existing!r}")
 
     @property
     def is_business(self) -> bool:
@@ -102,7 +110,7 @@ class Settings:
     @property
     def method(self) -> dict[str, str]:
         """The choices that stage tables depend on, and that a restart must therefore repeat."""
-        incidental = ("folder", "year", "run", "run_date", "outputs", "strict")
+        incidental = ("folder", "year", "run", "run_date", "outputs", "existing", "seed", "strict")
         return {name: str(value) for name, value in asdict(self).items() if name not in incidental}
 
     def for_survey(self, survey_type: str) -> "Settings":

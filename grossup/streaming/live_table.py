@@ -16,13 +16,12 @@ class LiveTable:
     into one write. Without ``resolve`` the table is a plain log.
     """
 
-    def __init__(self, stored: StoredTable, resolve: Callable[[DataFrame], DataFrame] | None = None):
+    def __init__(self, stored: StoredTable, resolve: Callable[[DataFrame], DataFrame] = lambda changes: changes):
         self.stored = stored
         self.resolve = resolve
 
     def read(self) -> DataFrame:
-        changes = self.stored.read()
-        return self.resolve(changes) if self.resolve else changes
+        return self.resolve(self.stored.read())
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless the table has it already because the stream is replaying it after a stop."""
@@ -32,7 +31,7 @@ class LiveTable:
         elif batch_id <= receipt["batch_id"]:
             # The batch must still be computed, or stateful steps before it would not commit their state.
             changes.write.format("noop").mode("append").save()
-        elif self.resolve and len(receipt["writes"]) >= WRITES_BEFORE_COMPACTION:
+        elif len(receipt["writes"]) >= WRITES_BEFORE_COMPACTION:
             self.stored.create(self.resolve(self.stored.read().unionByName(changes)), replace=True, batch_id=batch_id)
         else:
             self.stored.append(changes, batch_id=batch_id)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from grossup.operators.frames import spreads_evenly
 from grossup.operators.lookups import add_local_area
 from grossup.operators.ranking import exact_medians, rank_within, trim_by_rank
+from grossup.operators.staging import pivot_answers
 from grossup.operators.units import first_answer, head_rows, join_summary, join_units, summarise_units
 from grossup.settings import Trim
 from tests.support import assert_same_rows, frame, spark_settings, values
@@ -102,6 +104,21 @@ def test_a_hot_postcode_is_split_by_adaptive_execution(spark, at_scale, capsys):
     assert "skew=true" in capsys.readouterr().out
 
 
+def test_a_mass_of_copies_of_one_answer_is_reduced_before_it_is_shuffled(spark, capsys):
+    answers = spark.range(30_000, numPartitions=4).selectExpr(
+        "if(id < 20000, 0, id) AS reference",
+        "0L AS instance",
+        "'211' AS questioncode",
+        "string(id) AS response",
+        "timestamp_seconds(30000 - id) AS createddate",
+    )
+    assert spreads_evenly(answers.where("reference > 0"), ["reference", "instance"])
+    pivoted = pivot_answers(answers)
+    pivoted.explain()
+    assert "REPARTITION" not in capsys.readouterr().out
+    assert values(pivoted, "reference", "q211")[:2] == [(0, 19999.0), (20000, 20000.0)]
+
+
 def test_the_head_row_has_the_lowest_instance_and_null_sorts_last(spark):
     schema = {"reference": "string", "instance": "bigint", "status": "string"}
     cells = [("a", None, "last"), ("a", 2, "second"), ("a", 1, None), ("b", None, "only")]
