@@ -96,12 +96,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def read_settings(arguments: argparse.Namespace) -> Settings:
+    """The settings that the options choose; the rest keep their defaults."""
     chosen = {name: value for name, value in vars(arguments).items() if name in vars(DEFAULTS)}
     builders = {"clips": Clips, "trim": Trim, "outputs": lambda *names: names}
     return Settings(**{name: builders[name](*value) if name in builders else value for name, value in chosen.items()})
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job. Returns 1, after logging the reason, if the job refuses its data or settings."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log = logging.getLogger("grossup")

@@ -44,6 +44,7 @@ def pack(rows: DataFrame, in_use: Sequence[str]) -> DataFrame:
 
 
 def unpack(rows: DataFrame) -> DataFrame:
+    """Undo ``pack``."""
     return rows.selectExpr("packed.*", "* EXCEPT (packed)")
 
 

@@ -35,6 +35,7 @@ class Proportions(NamedTuple):
     table: DataFrame
 
     def attach(self, rows: DataFrame, pool: str) -> DataFrame:
+        """Add the array of shares of each row's pool, as a column named for the kind of pool."""
         key, _ = POOLS[pool]
         shares = self.table.where(F.col("pool") == pool).selectExpr(f"member AS {key}", f"shares AS {pool}")
         return rows.join(broadcast_if_small(shares), key, "left")

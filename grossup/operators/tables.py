@@ -84,6 +84,7 @@ def by_region(gb: DataFrame, ni: DataFrame | None, code_lookups: DataFrame) -> D
 
 
 def by_civil_defence(base: DataFrame) -> DataFrame:
+    """Spend by civil or defence; an unknown code keeps its own line."""
     category = recode("q200", {"C": "Civil", "D": "Defence"}, otherwise="q200")
     sums = aggregate(base.where("q200 IS NOT NULL"), ["q200"], spend=total("q211"))
     return sums.selectExpr("q200", f"{category} AS category", "spend")

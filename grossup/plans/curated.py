@@ -4,14 +4,14 @@ from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import replace
 from functools import partial
-from itertools import dropwhile
+from itertools import dropwhile, pairwise
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
-from grossup.errors import DataError, TableExistsError
+from grossup.errors import TableExistsError
 from grossup.functions import predicates as is_
 from grossup.functions.codes import PERIOD_YEAR, ROW_SPEND
 from grossup.functions.measures import total
@@ -64,10 +64,12 @@ def map_rows(run: Run, staged: DataFrame) -> DataFrame:
 
 
 def impute_rows(run: Run, rows: DataFrame) -> DataFrame:
+    """Give unreturned and doubtful responses the mean spend of their cell."""
     return impute_class_means(rows, "spend", CELL)
 
 
 def adjust_outliers(run: Run, rows: DataFrame) -> DataFrame:
+    """Apply the sound audited decisions and report the others."""
     judged = materialise(outliers.judge_decisions(run.inputs.flags("audited"), rows), "decisions")
     run.workspace.reject("rejected_outlier_decisions", judged.where("reason IS NOT NULL"))
     return outliers.apply_decisions(rows, judged)
@@ -80,6 +82,7 @@ def weigh_rows(run: Run, rows: DataFrame) -> DataFrame:
 
 
 def allocate_rows(run: Run, rows: DataFrame) -> DataFrame:
+    """Split imputed spend by the declared site factors, reporting what cannot be split."""
     factors, spend = run.inputs["site_factors"], rows.withColumn("spend", F.col("spend_imputed"))
     sets = materialise(sites.factor_sets(factors), "factor_sets")
     run.workspace.reject("unallocated", sites.allocation_gaps(spend, sets, ["spend"]))
@@ -87,8 +90,7 @@ def allocate_rows(run: Run, rows: DataFrame) -> DataFrame:
 
 
 def curate_rows(run: Run, rows: DataFrame) -> DataFrame:
-    if rows.isEmpty():
-        raise DataError("no spend was allocated to sites, so there is nothing to publish")
+    """Total the allocated spend by year and survey."""
     return tables.curated_measures(
         rows,
         {SPEND_MEASURE: "spend_apportioned"},
@@ -116,6 +118,7 @@ STAGES = {
     "site_apportioned": Stage(allocate_rows, ("site_factors",), {"split": "site_proportion < 1"}),
     "curated": Stage(curate_rows),
 }
+PREVIOUS = {stage: before for before, stage in pairwise(STAGES)}
 
 
 class Warehouse:
@@ -147,10 +150,20 @@ class Warehouse:
         return publish_checks(self.run, "stage_checks", check_stages(self.run.spark, self.table))
 
     def _pending(self, existing: str) -> list[str]:
+        if existing == "reuse":
+            return list(dropwhile(self._is_current, STAGES))
         finished = [stage for stage in STAGES if self.table(stage).exists()]
-        if finished and existing not in ("reuse", "replace"):
+        if finished and existing != "replace":
             raise TableExistsError(f"tables {finished} exist already; ask to reuse or to replace them")
-        return list(dropwhile(finished.__contains__, STAGES)) if existing == "reuse" else list(STAGES)
+        return list(STAGES)
+
+    def _is_current(self, stage: str) -> bool:
+        """Whether a table is finished, and wasn't left behind by a replacement that stopped before reaching it."""
+        receipt = self.table(stage).receipt()
+        return receipt is not None and receipt.get("built_from") == self._source_writes(stage)
+
+    def _source_writes(self, stage: str) -> list[int] | None:
+        return self.table(PREVIOUS[stage]).receipt()["writes"] if stage in PREVIOUS else None
 
     def _land(self, names: list[str]) -> None:
         """Land inputs as CSV and work from those copies, each parsed once."""
@@ -165,7 +178,7 @@ class Warehouse:
     def _store(self, stage: str, rows: DataFrame) -> DataFrame:
         counts = {name: f"count_if({test})" for name, test in STAGES[stage].counts.items()}
         counted, observation = observed(rows, row_count="count(*)", **counts)
-        stored = self.table(stage).create(counted, ["survey_year"], replace=True)
+        stored = self.table(stage).create(counted, ["survey_year"], replace=True, built_from=self._source_writes(stage))
         self.run.workspace.report(f"{stage}_counts", **observation.get)
         return stored
 

@@ -79,6 +79,8 @@ class Estimate:
 
     @once
     def mapped(self) -> DataFrame:
+        """The responses with product groups and geography, and for businesses owners and populations."""
+
         def build() -> DataFrame:
             if self.settings.is_business:
                 return mapping.fully_mapped(self.run, self.responses)
@@ -104,6 +106,7 @@ class Estimate:
 
     @once
     def units(self) -> DataFrame:
+        """The head rows with their published codes."""
         return with_columns(self.imputation.units, period_year=PERIOD_YEAR, sizeband=SIZE_BAND, form_status=FORM_STATUS)
 
     @once
@@ -112,6 +115,8 @@ class Estimate:
 
     @once
     def flagged(self) -> DataFrame:
+        """The units with their automatic and final outlier flags."""
+
         def build() -> DataFrame:
             clipped = outliers.flag_units(self.units, self.ranked_returns, self.settings.clips)
             return outliers.override_units(clipped, self.run.flags("outlier"))
@@ -120,6 +125,7 @@ class Estimate:
 
     @once
     def cell_weights(self) -> DataFrame:
+        """One row per sampled cell."""
         return materialise(weights.cell_weights(self.flagged, self.inputs["cell_universe"]), "cell_weights")
 
     @once
@@ -138,10 +144,13 @@ class Estimate:
 
     @once
     def candidate_sites(self) -> DataFrame:
+        """The sites that long forms name or fall back on."""
         return materialise(sites.candidate_sites(self.imputed, self.inputs["postcode_directory"]), "sites")
 
     @once
     def apportioned(self) -> DataFrame:
+        """The usable lines by product and site, unweighted."""
+
         def build() -> DataFrame:
             return sites.spread_over_sites(self.imputed, self.candidate_sites, self.inputs["postcode_directory"])
 

@@ -12,7 +12,7 @@ from grossup.operators.checks import rule_violations
 from grossup.operators.frames import aggregate, project, union_all
 from grossup.operators.imputation import breakdowns, civil_defence, means, prepare, ratios
 from grossup.operators.imputation.backdata import as_backdata
-from grossup.operators.imputation.targets import CLASS, SERIES
+from grossup.operators.imputation.targets import ALL_TARGETS, CLASS, SERIES
 from grossup.operators.units import from_head, head_rows
 from grossup.plans.run import Run, once
 from grossup.questionnaire import ROW_KEY, UNIT
@@ -47,7 +47,7 @@ class Imputation:
     def __init__(self, run: Run, responses: DataFrame | None = None, values: Sequence[str] = q.VALUE_COLUMNS):
         """Impute ``values`` in ``responses``, which are by default the frozen ones.
 
-        ``values`` is ``VALUE_COLUMNS``, ``SPEND_AND_STAFF`` or ``SPEND``.
+        ``values`` is ``VALUE_COLUMNS``, ``SPEND_AND_STAFF`` or ``SPEND``; ``ALL_TARGETS`` will do for the statistics.
         """
         self.run = run
         self.settings = run.settings
@@ -66,11 +66,13 @@ class Imputation:
 
     @once
     def long_lines(self) -> DataFrame:
+        """Long forms before imputation."""
         code_lookups, trims = self.run.inputs["code_lookups"], self.run.flags("trim")
         return self._store(prepare.prepare_long_forms(self.responses, code_lookups, trims, self.settings.survey_type))
 
     @once
     def short_lines(self) -> DataFrame:
+        """Short forms before imputation."""
         code_lookups, trims = self.run.inputs["code_lookups"], self.run.flags("trim")
         return self._store(prepare.prepare_short_forms(self.units, code_lookups, trims))
 
@@ -86,6 +88,7 @@ class Imputation:
 
     @once
     def carried_units(self) -> DataFrame:
+        """The non-responders whose lines are replaced by last period's."""
         units = ratios.units_to_carry(self.lines, self.backdata, self.settings.carry_short_forms)
         return materialise(units, "carried_units")
 
@@ -95,6 +98,7 @@ class Imputation:
 
     @once
     def growth(self) -> DataFrame:
+        """Responders' growth ratios by class and target."""
         return ratios.growth_ratios(self.lines, self.backdata)
 
     @once
@@ -103,10 +107,12 @@ class Imputation:
 
     @once
     def links(self) -> DataFrame:
+        """The growth that each class's carried lines are given."""
         return materialise(ratios.growth_links(self.trimmed_growth, self.settings.least_ratios), "links")
 
     @once
     def grown(self) -> DataFrame:
+        """The carried lines after that growth."""
         return ratios.apply_links(*self.run.together(lambda: self.carried, lambda: self.links))
 
     @once
@@ -119,6 +125,7 @@ class Imputation:
 
     @once
     def donors(self) -> DataFrame:
+        """Donors by class and target, ranked and flagged for trimming."""
         return means.trim_donors(self.drawn(self.lines), self.settings.trim)
 
     @once
@@ -127,6 +134,7 @@ class Imputation:
 
     @once
     def proportions(self) -> breakdowns.Proportions:
+        """How donors' masters break down into parts."""
         lines = self.drawn(self.long_lines)
         return breakdowns.donor_proportions(lines, self.class_means, self.settings.expansion_donors)
 
@@ -209,6 +217,7 @@ class Imputation:
 
 
 def broken_sums(imputed: DataFrame) -> DataFrame:
+    """The money identities that imputed lines miss."""
     return rule_violations(imputed.where(is_.IMPUTED), q.MONEY_IDENTITIES)
 
 
@@ -262,7 +271,7 @@ def imputation_input(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def civil_defence_draw(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lines for which civil or defence is drawn, with the share and tier that the draw used."""
-    imputation = Imputation(Run(spark, data_dir, settings))
+    imputation = Imputation(Run(spark, data_dir, settings), values=q.SPEND)
     drawn = imputation.drawn(imputation.long_lines.where(civil_defence.RECIPIENT))
     return drawn.select(*ROW_KEY, "tier", "civil_share", "q200", "imp_class")
 
@@ -274,12 +283,12 @@ def carry_forward(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def growth_ratios(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Growth since last period, by unit, class and variable, among units that responded in both."""
-    return Imputation(Run(spark, data_dir, settings)).growth
+    return Imputation(Run(spark, data_dir, settings), values=ALL_TARGETS).growth
 
 
 def growth_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each class's growth link: the trimmed mean of its units' ratios."""
-    return Imputation(Run(spark, data_dir, settings)).links
+    return Imputation(Run(spark, data_dir, settings), values=ALL_TARGETS).links
 
 
 def ratio_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -289,14 +298,14 @@ def ratio_imputation(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def donor_trimming(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each class's donors ranked on each variable, flagging the extremes that its means leave out."""
-    imputation = Imputation(Run(spark, data_dir, settings))
+    imputation = Imputation(Run(spark, data_dir, settings), values=ALL_TARGETS)
     imputation.export_donors()
     return imputation.donors.select(*DONOR_AUDIT)
 
 
 def trimmed_class_means(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trimmed mean and audit counts of every class and variable."""
-    return Imputation(Run(spark, data_dir, settings)).class_means.select(*MEAN_AUDIT)
+    return Imputation(Run(spark, data_dir, settings), values=ALL_TARGETS).class_means.select(*MEAN_AUDIT)
 
 
 def trimmed_mean_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -321,6 +330,7 @@ def imputed_identity_violations(spark: SparkSession, data_dir: str, settings: Se
 
 
 def export_unusable(run: Run, imputed: DataFrame) -> DataFrame:
+    """Write and return the lines whose marker keeps them out of all results."""
     columns = "formtype status selectiontype cellnumber imp_class imp_marker q211"
     unusable = materialise(imputed.where(f"NOT {is_.USABLE}").select(*ROW_KEY, *columns.split()), "unusable")
     run.workspace.report_rows("unusable_rows", unusable)

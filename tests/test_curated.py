@@ -1,5 +1,7 @@
 """The table-per-stage estimate."""
 
+import shutil
+
 import pytest
 
 from grossup import DataError, Settings, TableExistsError
@@ -99,6 +101,15 @@ def test_a_restart_completes_the_run_and_checks_name_what_was_missing(spark, dat
     assert [detail for _, _, detail in failed[1:]] == ["table estimated lacks required columns: g_weight"] * 3
 
 
+def test_a_stopped_replacement_leaves_no_stale_table_in_use(spark, data_dir, folder, tmp_path):
+    shutil.copytree(folder / "tables", tmp_path / "tables")
+    settings = Settings(folder=str(tmp_path))
+    with pytest.raises(InterruptedError):
+        InterruptedWarehouse(Run(spark, data_dir, settings)).build("replace")
+    actions = Warehouse(Run(spark, data_dir, settings)).build("reuse")
+    assert list(actions.values()) == ["reused"] * 3 + ["built"] * 4
+
+
 def test_strict_mode_stops_on_faults(spark, data_dir, small_dir):
     strict = Settings(strict=True)
     with pytest.raises(DataError, match="quarantined_responses: 2 rows"):
