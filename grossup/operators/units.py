@@ -4,6 +4,7 @@ A window over ``reference`` would hand that unit to a single task, and so would
 aggregate by ``reference``, which adaptive execution cannot split. Here a unit's facts are
 aggregated, which shrinks them before the shuffle, and joined back on a salted key: the unit
 and a *slice* of its instances. An ordinary unit has one slice, so only large ones are copied.
+While the facts measure small they are broadcast instead.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,7 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grossup.operators.frames import aggregate
+from grossup.operators.frames import aggregate, with_columns
 from grossup.questionnaire import UNIT
 from grossup.sources.sizes import is_small
 
@@ -46,12 +47,13 @@ def summarise_units(rows: DataFrame, measures: Mapping[str, str] | None = None,
 
 def join_summary(rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
     """Join a summary back to rows whose instances are among those that it was made from."""
-    copies = summary.withColumn("slice", F.expr(f"explode(sequence(0L, coalesce({LAST_SLICE}, 0L)))")).drop(LAST_SLICE)
-    return rows.withColumn("slice", F.expr(SLICE)).join(copies, [UNIT, "slice"], how).drop("slice")
+    if how != "full" and is_small(summary):
+        return rows.join(F.broadcast(summary.drop(LAST_SLICE)), UNIT, how)
+    return _join_salted(rows, summary, how)
 
 
 def join_units(rows: DataFrame, units: DataFrame, how: str = "left", extent: DataFrame | None = None) -> DataFrame:
-    """Join any table with a few rows per unit to ``rows``: by broadcast while it is small, and otherwise salted.
+    """Join any table with a few rows per unit to ``rows``.
 
     The large units are found by a second, two-column pass over ``rows``. Where these are costly
     to compute, give as ``extent`` a cheaper table that holds at least the same keys.
@@ -59,4 +61,12 @@ def join_units(rows: DataFrame, units: DataFrame, how: str = "left", extent: Dat
     if is_small(units):
         return rows.join(F.broadcast(units), UNIT, how)
     large = summarise_units((rows if extent is None else extent).where(f"{SLICE} > 0"))
-    return join_summary(rows, units.join(large, UNIT, "left"), how)
+    return _join_salted(rows, units.join(large, UNIT, "left"), how)
+
+
+def _join_salted(rows: DataFrame, units: DataFrame, how: str) -> DataFrame:
+    copies = with_columns(units, slice=f"explode(sequence(0L, coalesce({LAST_SLICE}, 0L)))").drop(LAST_SLICE)
+    if how == "inner":
+        # Left to choose, Spark may broadcast the rows instead, and the large unit's would all meet in one task.
+        copies = copies.hint("merge")
+    return with_columns(rows, slice=SLICE).join(copies, [UNIT, "slice"], how).drop("slice")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from grossup import questionnaire as q
 from grossup.errors import DataError
 from grossup.functions.sql import quoted
-from grossup.functions.text import read_as
+from grossup.functions.text import is_blank, read_as
 
 Schema = Mapping[str, str]
 
@@ -93,6 +93,8 @@ TABLES: dict[str, Schema] = {
     "code_lookups": {**typed("string", "mapper", "from_code", "to_code", "label"), "ranking": "bigint"},
 }
 
+UNIT_KEYS = ("reference", "ruref", "ru_ref")
+
 # No result depends on these, so an input may lack them.
 OPTIONAL_COLUMNS = frozenset(
     "adjustedresponse createdby lastupdatedby lastupdateddate receiptdate referencename company_name".split()
@@ -118,7 +120,11 @@ def require_columns(present: Iterable[str], wanted: Iterable[str], name: str) ->
 
 
 def conform(rows: DataFrame, schema: Schema) -> DataFrame:
-    """Exactly the declared columns, in order and typed. Absent columns and unreadable cells become null."""
+    """Exactly the declared columns, in order and typed.
+
+    Absent columns and unreadable cells become null. Only an unreadable unit reference fails the
+    job, since as nulls different units would merge into one.
+    """
     found = dict(rows.dtypes)
     if list(found.items()) == list(schema.items()):
         return rows
@@ -126,8 +132,11 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     def convert(name: str, data_type: str) -> str:
         if name not in found:
             return f"cast(NULL AS {data_type})"
-        if found[name] == "string":
-            return read_as(quoted(name), data_type)
-        return f"try_cast({quoted(name)} AS {data_type})"
+        cell = quoted(name)
+        value = read_as(cell, data_type) if found[name] == "string" else f"try_cast({cell} AS {data_type})"
+        if name in UNIT_KEYS and found[name] != data_type:
+            failure = f"raise_error(concat('{name} is not a whole number: ', string({cell})))"
+            return f"coalesce({value}, if({is_blank(f'string({cell})')}, NULL, {failure}))"
+        return value
 
     return rows.selectExpr(*(f"{convert(name, kind)} AS {quoted(name)}" for name, kind in schema.items()))

@@ -82,6 +82,12 @@ def test_a_summary_is_joined_back_without_gathering_the_large_unit(one_large_uni
     assert largest_task_share(joined) < 0.2
 
 
+def test_rows_that_look_small_to_spark_are_still_not_broadcast(spark, one_large_unit, at_scale):
+    units = spark.range(1, 2_000_000).selectExpr("id AS reference")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert largest_task_share(join_units(one_large_unit, units, "inner")) < 0.2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, one_large_unit, at_scale, how):
     units = spark.range(1, 12_000, 2).selectExpr("id AS reference", "explode(array('x', 'y')) AS product")

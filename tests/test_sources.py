@@ -52,6 +52,12 @@ def test_csv_is_read_by_name_and_bad_cells_become_null(spark, tmp_path):
         read_csv(spark, str(tmp_path / "absent.csv"), {})
 
 
+def test_an_unreadable_reference_fails_instead_of_merging_units(spark, tmp_path):
+    (tmp_path / "unit_owners.csv").write_text("ruref,ultfoc\n1,FR\nfirm two,DE\n")
+    with pytest.raises(Exception, match="ruref is not a whole number: firm two"):
+        Inputs(spark, str(tmp_path))["unit_owners"].collect()
+
+
 def test_sorted_export_is_in_order_across_files_with_nulls_last(spark, tmp_path, at_scale):
     rows = spark.range(500).selectExpr("nullif(499 - id, 7) AS key", "'x' AS other")
     write_csv(rows, str(tmp_path / "out"), order=["key"])
