@@ -59,22 +59,27 @@ def donor_proportions(long_lines: DataFrame, means: DataFrame, least_donors: int
 
 
 def _kept_sums(long_lines: DataFrame, means: DataFrame, parts: Sequence[str]) -> DataFrame:
-    """A few rows per class and part: the sums of the ``part`` and of its ``whole``, and the positive ``donors``."""
-    masters = held(long_lines, q.MASTERS)
-    ranges = by_class(means, "struct(lowest_kept, highest_kept)", "kept")
+    """A few rows per class and part: the sums of the ``part`` and of its ``whole``, and the positive ``donors``.
+
+    The lines are summed while still wide, by whether they were trimmed; only those few sums are then unpivoted.
+    """
     standing = {"is_donor": DONOR}
     for master in held(long_lines, q.MONEY_MASTERS):
         kept = f"{donor_place(master)} BETWEEN kept['{master}'].lowest_kept AND kept['{master}'].highest_kept"
         standing[f"{master}_trimmed"] = f"{DONOR} AND NOT {kept}"
+
+    def master_sums(master: str) -> str:
+        trimmed = f"{master if master in q.MONEY_MASTERS else 'q211'}_trimmed"
+        return f"struct({total(master)} AS whole, count_if({master} > 0) AS donors, {trimmed} AS trimmed)"
+
+    kept_ranges = broadcast_if_small(by_class(means, "struct(lowest_kept, highest_kept)", "kept"))
+    lines = with_columns(long_lines.where(is_.CLEAR).join(kept_ranges, list(CLASS), "left"), standing)
+    masters = held(long_lines, q.MASTERS)
     sums = aggregate(
-        with_columns(long_lines.where(is_.CLEAR).join(broadcast_if_small(ranges), list(CLASS), "left"), standing),
+        lines,
         ["imp_class", "q200", *standing],
         parts=array_of(map(total, parts)),
-        masters=array_of(
-            f"struct({total(master)} AS whole, count_if({master} > 0) AS donors, "
-            f"{master if master in q.MONEY_MASTERS else 'q211'}_trimmed AS trimmed)"
-            for master in masters
-        ),
+        masters=array_of(map(master_sums, masters)),
     )
     master_numbers = array_of(str(masters.index(q.MASTER_OF[part])) for part in parts)
     return (
