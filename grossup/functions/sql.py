@@ -50,5 +50,5 @@ def first_true(conditions: Mapping[str, str]) -> str:
 
 def all_true(conditions: Mapping[str, str]) -> str:
     """An array of the names of the conditions that hold, ascending."""
-    names = array_of(f"if({conditions[name]}, {literal(name)}, NULL)" for name in sorted(conditions))
-    return f"filter({names}, name -> name IS NOT NULL)"
+    names = array_of(f"if({conditions[name]}, {literal(name)}, '')" for name in sorted(conditions))
+    return f"array_remove({names}, '')"

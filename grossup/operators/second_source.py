@@ -10,6 +10,7 @@ from grossup.operators.corrections import overwrite_cells
 from grossup.operators.frames import aggregate, join_null_safe, with_columns
 from grossup.operators.lookups import add_product_group, add_regions, owner_or_home
 from grossup.questionnaire import UNIT
+from grossup.sources.sizes import broadcast_if_small
 
 RENAMES = {
     "ru_ref": "reference",
@@ -44,8 +45,8 @@ def conform_second_source(returns: DataFrame, patches: DataFrame, code_lookups:
     A unit's first patch applies to all its rows. Repeated rows stay, since the source has no key.
     """
     first_patch = aggregate(patches, [UNIT], patch=f"min_by(struct({', '.join(PATCHABLE)}), line_no)")
-    # On null-safe keys both sides are shuffled anew, which lets adaptive execution split a large unit.
-    paired = join_null_safe(returns.withColumnsRenamed(RENAMES), first_patch, [UNIT], "left")
+    # If the patches are many, null-safe keys shuffle both sides anew, so adaptive execution can split a large unit.
+    paired = join_null_safe(returns.withColumnsRenamed(RENAMES), broadcast_if_small(first_patch), [UNIT], "left")
     conformed = with_columns(
         add_product_group(overwrite_cells(paired, PATCHABLE), code_lookups),
         dict(zip(q.FTE_COLUMNS, map(civil_or_defence, q.CIVIL_FTE_QUESTIONS, q.DEFENCE_FTE_QUESTIONS))),

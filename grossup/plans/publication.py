@@ -67,7 +67,7 @@ def export_short_form(estimate: Estimate) -> DataFrame:
 
 def export_long_form(estimate: Estimate) -> DataFrame:
     extract = extracts.long_form(estimate.base, estimate.second_source)
-    estimate.run.workspace.export("long_form", extract, order=q.ROW_KEY)
+    estimate.run.workspace.export("long_form", extract, order=[*q.ROW_KEY, "q200", "product_group", "q211"])
     return extract
 
 
