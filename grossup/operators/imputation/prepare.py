@@ -26,6 +26,9 @@ DESCRIPTION = (*ROW_KEY, *HEAD_COLUMNS, *LINE_COLUMNS)
 CONSTRUCTION_FLAGS = ("is_constructed", "force_imputation")
 MARKER = first_true({"constructed": "is_constructed AND NOT force_imputation", "R": is_.CLEAR, "no_imputation": "true"})
 
+# Aggregate: a unit's answer to each staff question.
+FIRST_STAFF_ANSWERS = array_of(map(first_answer, q.STAFF_QUESTIONS))
+
 # The short-form questions that hold each master's civil and defence amounts.
 SHORT_FORM_SOURCES = {"q211": ("q701", "q702"), "q305": ("q703", "q704"), "emp_total": ("q706", "q707")}
 
@@ -48,7 +51,7 @@ def long_forms(responses: DataFrame) -> DataFrame:
         responses,
         head=from_head(["instance", *from_head_row]),
         unit_q604=first_answer("q604"),
-        unit_staff=array_of(map(first_answer, q.STAFF_QUESTIONS)),
+        unit_staff=FIRST_STAFF_ANSWERS,
         unit_salaries=total("q202"),
         unit_civil_salaries=total("q202", where="q200 = 'C'"),
         unit_defence_salaries=total("q202", where="q200 = 'D'"),

@@ -39,16 +39,23 @@ CONSTANTS = {
 }
 
 
-def conform_second_source(returns: DataFrame, patches: DataFrame, code_lookups: DataFrame) -> DataFrame:
-    """Rename, correct and map the returns, so that they can be united with the main survey's published rows.
+def rename(returns: DataFrame) -> DataFrame:
+    """The returns under the main survey's column names, which the other steps here expect."""
+    return returns.withColumnsRenamed(RENAMES)
 
-    A unit's first patch applies to all its rows. Repeated rows stay, since the source has no key.
-    """
+
+def apply_patches(returns: DataFrame, patches: DataFrame) -> DataFrame:
+    """Apply each unit's first patch to all its rows, since the source has no finer key."""
     first_patch = aggregate(patches, [UNIT], patch=f"min_by(struct({', '.join(PATCHABLE)}), line_no)")
     # If the patches are many, null-safe keys shuffle both sides anew, so adaptive execution can split a large unit.
-    paired = join_null_safe(returns.withColumnsRenamed(RENAMES), broadcast_if_small(first_patch), [UNIT], "left")
+    paired = join_null_safe(returns, broadcast_if_small(first_patch), [UNIT], "left")
+    return overwrite_cells(paired, PATCHABLE).drop("patch")
+
+
+def conform(returns: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """Map the returns so that they can be united with the main survey's published rows. Repeated rows stay."""
     conformed = with_columns(
-        add_product_group(overwrite_cells(paired, PATCHABLE), code_lookups),
+        add_product_group(returns, code_lookups),
         dict(zip(q.FTE_COLUMNS, map(civil_or_defence, q.CIVIL_FTE_QUESTIONS, q.DEFENCE_FTE_QUESTIONS))),
         **dict(zip(q.HEADCOUNT_COLUMNS, q.HEADCOUNT_QUESTIONS)),
         headcount_total="q507 + q508",
@@ -56,4 +63,4 @@ def conform_second_source(returns: DataFrame, patches: DataFrame, code_lookups:
         sizeband=SIZE_BAND,
         **CONSTANTS,
     )
-    return add_regions(conformed.drop("patch", "q201", *q.STAFF_QUESTIONS), code_lookups)
+    return add_regions(conformed.drop("q201", *q.STAFF_QUESTIONS), code_lookups)

@@ -13,20 +13,20 @@ from grossup.functions.sql import all_of, any_of
 from grossup.operators import lookups, outliers, sites, tables, weights
 from grossup.operators.extracts import ARCHIVE_ANSWERS, ENTERPRISE_COLUMNS
 from grossup.operators.frames import aggregate, first_per_key, with_columns
-from grossup.operators.second_source import conform_second_source
 from grossup.operators.staging import survey_rows
 from grossup.operators.units import join_units
 from grossup.plans import corrections, mapping
 from grossup.plans.imputation import Imputation, export_unusable
 from grossup.plans.run import Run, once
+from grossup.plans.staging import latest_responses
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.scratch import materialise
 
-STAGES = ("mapped", "imputed", "relocated", "flagged", "weighted", "apportioned", "publishable", "second_source")
+STAGES = tuple("staged mapped imputed relocated flagged weighted apportioned publishable second_source".split())
 
 # Each of these is read several times by the stages after it, so it is never left lazy.
-SHARED_STAGES = ("imputed", "relocated", "flagged")
+SHARED_STAGES = ("staged", "imputed", "relocated", "flagged")
 
 # The unit's columns that go on each of its published rows.
 PUBLISHED_UNIT_COLUMNS = (
@@ -45,20 +45,12 @@ class Estimate:
     Outliers and weights need only head rows, so they run beside imputation, one row per unit.
     """
 
-    def __init__(
-        self,
-        run: Run,
-        values: Sequence[str] = q.VALUE_COLUMNS,
-        keep: Collection[str] = (),
-        source: Callable[[], DataFrame] | None = None,
-    ):
-        """Estimate ``values`` from the wide responses that ``source`` gives, by default the run's frozen ones."""
+    def __init__(self, run: Run, values: Sequence[str] = q.VALUE_COLUMNS, keep: Collection[str] = ()):
         self.run = run
         self.settings = run.settings
         self.inputs = run.inputs
         self._values = values
         self._keep = keep
-        self._source = source or (lambda: run.frozen)
 
     def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if name in self._keep:
@@ -67,8 +59,11 @@ class Estimate:
 
     @once
     def responses(self) -> DataFrame:
-        """The source after the corrections that are switched on."""
-        rows = self._source()
+        """The frozen or the latest responses, after the corrections that are switched on."""
+        if self.settings.from_snapshot:
+            rows = self._stage("staged", lambda: latest_responses(self.run))
+        else:
+            rows = self.run.frozen
         if self.settings.constructions:
             # A constructed row can land on the key of the unreturned form that it stands in for.
             constructed_first = [F.desc("is_constructed"), F.xxhash64(*q.ANSWER_COLUMNS)]
@@ -175,13 +170,9 @@ class Estimate:
     @once
     def second_source(self) -> DataFrame | None:
         """Northern Ireland's rows, which join the business survey only in its outputs."""
-
-        def build() -> DataFrame:
-            inputs = self.inputs
-            return conform_second_source(inputs["ni_responses"], inputs.edits("ni"), inputs["code_lookups"])
-
-        wanted = self.settings.is_business and self.settings.use_second_source
-        return self._stage("second_source", build) if wanted else None
+        if not (self.settings.is_business and self.settings.use_second_source):
+            return None
+        return self._stage("second_source", lambda: mapping.conformed_returns(self.run, self.inputs["ni_responses"]))
 
     def export_outlier_audits(self) -> None:
         """Write the file in which analysts review outliers, and count flags and overrides."""

@@ -16,7 +16,7 @@ EXTRACT_SCHEMA = {
     **ROW_KEY,
     **typed("bigint", "period", "form_status", "rusic"),
     **typed("string", "region", "q601"),
-    **typed("double", "q602", *q.MONEY_COLUMNS),
+    **typed("double", "q602", *q.MONEY_COLUMNS, *q.STAFF_QUESTIONS),
 }
 
 # The old system's column names, and ours. It wrote question codes with four digits.
@@ -27,7 +27,7 @@ OLD_NAMES = {
     "FormStatus": "form_status",
     "RUSICcur": "rusic",
     "Region": "region",
-    **{name.replace("q", "q0"): name for name in ("q601", "q602", *q.MONEY_COLUMNS)},
+    **{name.replace("q", "q0"): name for name in ("q601", "q602", *q.MONEY_COLUMNS, *q.STAFF_QUESTIONS)},
 }
 
 

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.errors import DataError
-from grossup.operators import checks, lookups
+from grossup.operators import checks, lookups, second_source
 from grossup.operators.frames import union_all
-from grossup.operators.second_source import conform_second_source
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.delimited import read_csv
@@ -61,6 +60,14 @@ def report_mapping(run: Run, mapped: DataFrame) -> None:
         raise DataError(f"{figures['cells']} cells have no population, listed in {figures['path']}")
 
 
+def conformed_returns(run: Run, returns: DataFrame) -> DataFrame:
+    """The second source's returns in the published layout, with the analysts' patches if these are switched on."""
+    renamed = second_source.rename(returns)
+    if run.settings.second_source_corrections:
+        renamed = second_source.apply_patches(renamed, run.inputs.edits("ni"))
+    return second_source.conform(renamed, run.inputs["code_lookups"])
+
+
 def map_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Give every frozen row its product group, owner, cell population and geography."""
     run = Run(spark, data_dir, settings)
@@ -76,7 +83,7 @@ def ingest_ni_responses(spark: SparkSession, data_dir: str, settings: Settings =
 
     def conformed() -> DataFrame:
         returns = materialise(run.workspace.land("ni_responses", run.inputs["ni_responses"]), "ni_responses")
-        return conform_second_source(returns, run.inputs.edits("ni"), run.inputs["code_lookups"])
+        return conformed_returns(run, returns)
 
     codes = "reference period_year rusic employment ultfoc q200 pg_numeric pg_alpha itl2 itl1"
     return run.workspace.resume("second_source", conformed).selectExpr(*codes.split(), *q.VALUE_COLUMNS)

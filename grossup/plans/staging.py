@@ -17,28 +17,36 @@ MAIN_COLUMNS = (*q.UNIT_COLUMNS, *(name for name in q.ANSWER_COLUMNS if name not
 
 def latest_responses(run: Run) -> DataFrame:
     """The latest snapshot as wide rows with harmonised postcodes."""
-    assembled = staging.assemble_responses(run.inputs["contributors"], run.inputs["responses"])
-    return staging.harmonise_postcodes(assembled, run.inputs["postcode_directory"])
+    return _staged(run, run.inputs["contributors"], run.inputs["responses"])
 
 
 def stage_files(run: Run, snapshot_path: str) -> DataFrame:
     """Stage a JSON snapshot as the table ``staged``, and report what analysts should look at first."""
-    workspace, directory = run.workspace, run.inputs["postcode_directory"]
-    contributors, responses = read_snapshot(run.spark, snapshot_path)
-    rows = staging.harmonise_postcodes(staging.assemble_responses(contributors, responses), directory)
+    workspace = run.workspace
+    snapshot = read_snapshot(run.spark, snapshot_path)
     staged, _ = run.together(
-        lambda: workspace.table("staged").create(rows, ["survey_type"], replace=True),
-        lambda: workspace.report("response_rate", **staging.responding_share(contributors, responses).first().asDict()),
+        lambda: workspace.table("staged").create(_staged(run, *snapshot), ["survey_type"], replace=True),
+        lambda: workspace.report("response_rate", **staging.responding_share(*snapshot).first().asDict()),
     )
-    unlisted = staged.where("postcodes_harmonised IS NULL").withColumn("q601", F.col("q601_as_typed"))
     spenders = staged.where(f"{NO_ACTIVITY} AND q211 > 0").select(*q.ROW_KEY, "q604", "q211")
-    run.together(
-        lambda: workspace.report_rows("invalid_postcodes", staging.unlisted_postcodes(unlisted, directory)),
-        lambda: workspace.report_rows("spend_without_activity", spenders, spend="sum(q211)"),
-    )
+    reports = [lambda: workspace.report_rows("spend_without_activity", spenders, spend="sum(q211)")]
+    if run.settings.check_postcodes:
+        reports.append(lambda: _report_postcodes(run, staged))
+    run.together(*reports)
     return staged
 
 
+def _staged(run: Run, contributors: DataFrame, responses: DataFrame) -> DataFrame:
+    directory = run.inputs["postcode_directory"] if run.settings.check_postcodes else None
+    return staging.harmonise_postcodes(staging.assemble_responses(contributors, responses), directory)
+
+
+def _report_postcodes(run: Run, staged: DataFrame) -> None:
+    as_typed = staged.where("postcodes_harmonised IS NULL").withColumn("q601", F.col("q601_as_typed"))
+    unlisted = staging.unlisted_postcodes(as_typed, run.inputs["postcode_directory"])
+    run.workspace.report_rows("invalid_postcodes", unlisted)
+
+
 def stage_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage the JSON snapshot as typed, postcode-checked wide rows.
 

@@ -45,6 +45,7 @@ class Settings:
     Attributes:
         folder: Where tables and files are written. By default, a new folder under ``spark.checkpoint.dir``.
         frozen_version: Start from this version frozen in ``folder``, not from the input ``frozen_responses``.
+        from_snapshot: Estimate from the latest snapshot, not from a frozen version.
         review_folder: Take the marked review files from here as CSV, not from the input ``analyst_edits``.
         survey_type: ``business`` or ``nonprofit``.
         year, run, run_date: Name the output files and stamp frozen versions. Repeat ``run`` only to restart it.
@@ -52,11 +53,12 @@ class Settings:
         trim: Trimming of class means and growth links.
         least_ratios: A growth link needs this many ratios after trimming, or it is 1.
         expansion_donors: A class needs more positive donors than this to expand its short forms itself.
+        check_postcodes: When staging, blank the postcodes that the directory doesn't list.
         use_backdata: Carry last period's rows forward for non-responders.
         carry_short_forms: Also do so for census short forms; off when the backdata has none.
         use_second_source: Add Northern Ireland to the business outputs.
         use_analyst_flags: Apply manual trims and outlier overrides.
-        constructions, reference_list, postcode_corrections: Apply these analyst files.
+        constructions, reference_list, postcode_corrections, second_source_corrections: Apply these analyst files.
         outputs: Names of the files to write, or ``None`` for the survey's usual ones.
         existing: What the table-per-stage estimate does about finished tables: ``refuse``, ``reuse`` or ``replace``.
         seed: Fixes the bootstrap's draws and the models' folds.
@@ -65,6 +67,7 @@ class Settings:
 
     folder: str | None = None
     frozen_version: int | None = None
+    from_snapshot: bool = False
     review_folder: str | None = None
     survey_type: str = BUSINESS
     year: int = 2023
@@ -74,6 +77,7 @@ class Settings:
     trim: Trim = Trim()
     least_ratios: int = 3
     expansion_donors: int = 3
+    check_postcodes: bool = True
     use_backdata: bool = True
     carry_short_forms: bool = True
     use_second_source: bool = True
@@ -81,6 +85,7 @@ class Settings:
     constructions: bool = False
     reference_list: bool = False
     postcode_corrections: bool = False
+    second_source_corrections: bool = True
     outputs: tuple[str, ...] | None = None
     existing: str = "refuse"
     seed: int = 0

@@ -111,12 +111,13 @@ def test_a_run_from_the_snapshot_applies_every_correction(spark, medium_dir, tmp
     assert 0 < relocated.exceptAll(imputed).count() <= run.inputs.edits("postcode").count()
 
 
-def test_a_small_snapshot_gives_the_totals_worked_by_hand(spark, tmp_path):
+@pytest.fixture
+def small_snapshot(tmp_path):
     def line(reference, spend, site):
         return [answer(reference, 1, code, text) for code, text in {200: "C", 201: "1", 211: spend, 601: site}.items()]
 
     missing, sampled = {"status": "Form sent out"}, {"formtype": "0006", "selectiontype": "P"}
-    data_dir = write_inputs(
+    return write_inputs(
         tmp_path,
         contributors=[
             unit(1), unit(1), unit(2), unit(3, **missing), unit(4, **missing), unit(5, rusic=None, **sampled)
@@ -133,9 +134,12 @@ def test_a_small_snapshot_gives_the_totals_worked_by_hand(spark, tmp_path):
         cell_universe=[{"cell_no": 1, "uni_count": 10, "uni_employment": 100}],
         **LOOKUPS,
     )
+
+
+def test_a_corrected_snapshot_gives_the_totals_worked_by_hand(spark, small_snapshot):
     # Unit 1 returns 100 at a mended site. Unit 2's 5000 has no usable site and, being listed, is no donor,
     # so unit 3 is imputed 100. Unit 4 is constructed as 30, and unit 5's 7 stands for ten firms of no industry.
-    assert dict(values(business_estimate_from_snapshot(spark, data_dir, Settings(outputs=())))) == {
+    assert dict(values(business_estimate_from_snapshot(spark, small_snapshot, Settings(outputs=())))) == {
         "estimated": 5300,
         "apportioned": 300,
         "gb": 300,
@@ -148,6 +152,15 @@ def test_a_small_snapshot_gives_the_totals_worked_by_hand(spark, tmp_path):
     }
 
 
+def test_an_uncorrected_snapshot_needs_neither_edits_nor_the_second_source(spark, small_snapshot, tmp_path):
+    for table in ("analyst_edits", "ni_responses"):
+        (tmp_path / f"{table}.parquet").write_text("made up for the test: not Parquet")
+    settings = Settings(from_snapshot=True, check_postcodes=False, use_second_source=False, outputs=())
+    totals = dict(values(business_estimate(spark, small_snapshot, settings)))
+    # Both returns are lost for want of a site, and both non-responders take their mean of 2550.
+    assert (totals["estimated"], totals["gb"], "uk" in totals) == (10270, 5170, False)
+
+
 def test_the_nonprofit_run_prefixes_its_files_and_labels_the_accounts_extract(spark, small_dir, tmp_path):
     rows = nonprofit_estimate(spark, small_dir, Settings(folder=str(tmp_path)))
     assert all(path.name.startswith("PNP_2023_") for path in (tmp_path / "files-1").glob("*.csv"))

@@ -183,14 +183,15 @@ def test_an_old_extract_becomes_backdata_with_its_money_on_instance_one(spark, t
     with (tmp_path / "historic_extract.csv").open("w", newline="") as file:
         writer = csv.DictWriter(file, OLD_NAMES)
         writer.writeheader()
-        writer.writerow(usual | {"q0211": 1.5, "q0222": 2, "q0223": -3})
+        writer.writerow(usual | {"q0211": 1.5, "q0202": 1, "q0222": 2, "q0223": -3, "q0405": 4})
         writer.writerow(usual | {"Instance": 2, "q0601": "ab12cd"})
         writer.writerow(usual | {"RUReference": 2, "FormStatus": 200})
         writer.writerow(usual | {"RUReference": 3, "Instance": 1})
     backdata = historic_backdata(spark, data_dir)
     assert dict(backdata.dtypes) == TABLES["backdata"]
-    assert values(backdata, "reference", "instance", "q201", "imp_class", "q601", "q211", "q204") == [
-        (1, 0, "A", "area_oth", None, 0.0, 0.0),
-        (1, 1, "A", "area_oth", None, 1500.0, 1997.0),
-        (1, 2, "A", "area_oth", "AB1  2CD", 0.0, 0.0),
+    columns = ("reference", "instance", "q201", "imp_class", "q601", "q211", "q204", "emp_researcher")
+    assert values(backdata, *columns) == [
+        (1, 0, "A", "area_oth", None, 0.0, 0.0, 0.0),
+        (1, 1, "A", "area_oth", None, 1500.0, 2997.0, 4.0),
+        (1, 2, "A", "area_oth", "AB1  2CD", 0.0, 0.0, 0.0),
     ]

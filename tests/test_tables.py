@@ -3,8 +3,7 @@
 import pytest
 
 from grossup import questionnaire as q
-from grossup.operators import checks, extracts, tables
-from grossup.operators.second_source import conform_second_source
+from grossup.operators import checks, extracts, second_source, tables
 from tests.forms import CODE_LOOKUPS, numbered, row
 from tests.support import frame, values
 
@@ -56,11 +55,9 @@ def test_the_national_accounts_reclassify_software_after_scaling(spark):
 def test_a_second_source_patch_reaches_all_the_units_rows_before_they_are_mapped(spark):
     returned = {"ru_ref": 1, "current_sic": 10110, "ult_foc": "", "q200": "C", "q211": 5.0, "q411": 1.0, "q412": 2.0}
     patches = numbered({"q200": "D", "q201": 2}, {"q211": 99.0}, reference=1)
-    rows = conform_second_source(
-        frame(spark, "ni_responses", [returned, returned, returned | {"ru_ref": 2}]),
-        frame(spark, "analyst_edits", patches),
-        frame(spark, "code_lookups", CODE_LOOKUPS),
-    )
+    returns = second_source.rename(frame(spark, "ni_responses", [returned, returned, returned | {"ru_ref": 2}]))
+    patched = second_source.apply_patches(returns, frame(spark, "analyst_edits", patches))
+    rows = second_source.conform(patched, frame(spark, "code_lookups", CODE_LOOKUPS))
     assert values(rows, "reference", "pg_alpha", "q211", "emp_total", "ultfoc", "formtype") == [
         (1, "B", 5.0, 2.0, "GB", "0003"),
         (1, "B", 5.0, 2.0, "GB", "0003"),
