@@ -65,6 +65,14 @@ def write_labelled_csv(rows: DataFrame, path: str, labels: Mapping[str, str]) ->
     lines.write.options(**DIALECT, maxRecordsPerFile=0).csv(path)
 
 
+def read_cells(spark: SparkSession, path: str, keep_empty_text: bool = True) -> DataFrame:
+    """Every column of a CSV file or folder as text. All its files must have the same header."""
+    if not Location(spark, path).exists():
+        raise DataError(f"{path} does not exist")
+    null_text = UNUSED_TEXT if keep_empty_text else ""
+    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=null_text).csv(path)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -76,10 +84,7 @@ def read_csv(
 
     A missing file or required column is an error. A cell that isn't of its type becomes null.
     """
-    if not Location(spark, path).exists():
-        raise DataError(f"{path} does not exist")
-    null_text = UNUSED_TEXT if keep_empty_text else ""
-    cells = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=null_text).csv(path)
+    cells = read_cells(spark, path, keep_empty_text)
     if renames:
         cells = cells.toDF(*(renames.get(name, name) for name in cells.columns))
     require_columns(cells.columns, schema, path)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from grossup.errors import DataError
 from grossup.functions.sql import is_in
-from grossup.sources.delimited import read_csv
+from grossup.sources.delimited import read_cells
 from grossup.sources.files import Location
 from grossup.sources.schemas import TABLES, conform, require_columns
 
@@ -32,19 +32,19 @@ class Inputs:
         self._tables[name] = rows
 
     def raw(self, name: str) -> DataFrame:
-        """The checked table; one kept as Parquet still has its undeclared columns."""
+        """The checked table as it was stored, undeclared columns included."""
         if name not in self._raw:
-            self._raw[name] = self._read(name)
+            rows = self._read(name)
+            require_columns(rows.columns, TABLES[name], name)
+            self._raw[name] = rows
         return self._raw[name]
 
     def _read(self, name: str) -> DataFrame:
         parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
         if parquet.exists():
-            rows = self.spark.read.parquet(parquet.path)
-            require_columns(rows.columns, TABLES[name], name)
-            return rows
+            return self.spark.read.parquet(parquet.path)
         if csv.exists():
-            return read_csv(self.spark, csv.path, TABLES[name])
+            return read_cells(self.spark, csv.path)
         raise DataError(f"table {name} is missing from {self.folder}")
 
     def edits(self, *files: str) -> DataFrame:

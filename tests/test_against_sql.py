@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from grossup.cli import jobs
 from grossup.session import together
+from grossup.sources.delimited import write_csv
 from tests.support import assert_same_rows, run_sql, write_inputs
 
 
@@ -65,3 +66,9 @@ def test_empty_inputs_give_empty_results_and_zero_totals(spark, tmp_path):
     data_dir = write_inputs(tmp_path)
     names = ("business_estimate", "input_quality_report", "response_rate", "answer_coercion_report", *BROAD_JOBS[1:])
     together(spark, *(lambda name=name: compare(spark, name, data_dir) for name in names))
+
+
+def test_csv_inputs_give_the_same_results(spark, small_dir, tmp_path):
+    for table in ("frozen_responses", "analyst_flags", "cell_universe"):
+        write_csv(spark.read.parquet(f"{small_dir}/{table}.parquet"), str(tmp_path / f"{table}.csv"))
+    assert_same_rows(jobs()["cell_weights"](spark, str(tmp_path)), run_sql(STATEMENTS["cell_weights"], small_dir))

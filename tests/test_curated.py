@@ -10,6 +10,7 @@ from grossup.operators.imputation.means import impute_class_means
 from grossup.plans.curated import STAGES, InterruptedWarehouse, Warehouse, curated_mapped_responses, curated_statistics
 from grossup.plans.quality import input_quality_report, no_activity_spenders
 from grossup.plans.run import Run
+from grossup.sources.schemas import TABLES
 from tests.forms import answer, numbered, unit
 from tests.support import assert_same_rows, exported, file_times, frame, read_export, reported, values, write_inputs
 
@@ -120,6 +121,12 @@ def test_strict_mode_stops_on_faults(spark, data_dir, small_dir):
         no_activity_spenders(spark, small_dir, strict)
 
 
+def test_an_input_with_both_names_for_the_year_is_refused(spark, tmp_path):
+    (tmp_path / "contributors.csv").write_text(",".join([*TABLES["contributors"], "survey_year"]) + "\n")
+    with pytest.raises(DataError, match="contributors has both period and survey_year"):
+        curated_mapped_responses(spark, str(tmp_path))
+
+
 def test_class_means_take_any_target_class_and_statuses(spark):
     schema = {"kind": "string", "status": "string", "601": "double"}
     cells = [(None, "in", 1.0), (None, "in", 3.0), (None, "out", 9.0), ("lone", "out", 9.0), ("lone", "gone", None)]
