@@ -15,6 +15,7 @@ from grossup.operators.lookups import add_local_area, add_regions
 from grossup.operators.units import from_head, head_rows, join_units
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.sources.scratch import materialise
+from grossup.sources.sizes import fill_cores
 
 CELLS = q.UNIT_COLUMNS + q.ANSWER_COLUMNS
 POSTCODE_CELLS = ("q601", "referencepostcode")
@@ -100,7 +101,8 @@ def _rows_to_patch(responses: DataFrame, patches: DataFrame) -> DataFrame:
     """Give every patch a row to land on: number unreturned forms, and copy a promoted form once per patch."""
     promotions = aggregate(patches.where(PROMOTION), [UNIT], lines="count(*)")
     first_line = f"CASE WHEN {UNRETURNED} AND {LONG} THEN 1 WHEN {UNRETURNED} AND {SHORT} THEN 0 END"
-    others = with_columns(join_units(responses, promotions, "anti"), instance=f"coalesce(instance, {first_line})")
+    unpromoted = fill_cores(join_units(responses, promotions, "anti"))
+    others = with_columns(unpromoted, instance=f"coalesce(instance, {first_line})")
     copies = (
         head_rows(join_units(responses, promotions, "inner"), [*CELLS, "lines"])
         .withColumn("start", F.expr(f"explode(sequence(0L, lines - 1, {COPIES_PER_TASK}L))"))

@@ -48,6 +48,7 @@ OUTLIER_CLIP_SENSITIVITY = statement(
         "returns": f"""FROM frozen_responses JOIN cell_universe ON cell_no = cellnumber
                        WHERE {SAMPLED_RETURN} AND formtype = '0006'""",
         "ranked": ranked_returns("returns"),
+        "clips": "SELECT *, unnest([0, 5]) AS lower_percent FROM (SELECT unnest([0, 1, 2, 5, 10]) AS upper_percent)",
         "judged": """
             SELECT *, EXISTS (
                 FROM ranked WHERE ranked.reference = r.reference
@@ -61,6 +62,6 @@ OUTLIER_CLIP_SENSITIVITY = statement(
             FROM judged WINDOW cell AS (PARTITION BY upper_percent, lower_percent, cellnumber)""",
     },
     """SELECT upper_percent, lower_percent, count(*) FILTER (outlier) AS outlier_units,
-              sum(weight * coalesce(q709, 0)) AS estimated_spend
-       FROM grossed GROUP BY ALL""",
+              coalesce(sum(weight * q709), 0) AS estimated_spend
+       FROM clips LEFT JOIN grossed USING (upper_percent, lower_percent) GROUP BY ALL""",
 )

@@ -31,16 +31,13 @@ class Location:
     def has_content(self) -> bool:
         return self.exists() and self.size() > 0
 
-    def numbers(self, prefix: str) -> list[int]:
-        """The numbers of the children named ``prefix`` plus a number, ascending."""
+    def last_number(self, prefix: str) -> int:
+        """The highest number among the children named ``prefix`` plus a number, or 0."""
         file_system, path = self.resolve()
         children = file_system.listStatus(path) if file_system.exists(path) else []
         names = (child.getPath().getName() for child in children)
         suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
-        return sorted(int(suffix) for suffix in suffixes if suffix.isdigit())
-
-    def next_number(self, prefix: str) -> int:
-        return max(self.numbers(prefix), default=0) + 1
+        return max((int(suffix) for suffix in suffixes if suffix.isdigit()), default=0)
 
     def make_folder(self) -> None:
         file_system, path = self.resolve()

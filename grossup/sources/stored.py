@@ -24,13 +24,14 @@ class StoredTable:
     def __init__(self, location: Location, rows_per_file: int | None = None):
         self.location = location
         self.write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        self._writes_seen = 0
 
     def exists(self) -> bool:
         return self.receipt() is not None
 
     def receipt(self) -> dict[str, Any] | None:
         """What the last finished write recorded."""
-        for number in reversed(self.location.numbers(f"{WRITE}=")):
+        for number in range(self._last_write(), 0, -1):
             if receipt := (self._folder(number) / RECEIPT).read_json():
                 return receipt
         return None
@@ -60,13 +61,21 @@ class StoredTable:
 
     def write_files(self, rows: DataFrame, split_by: Sequence[str] = ()) -> int:
         """The first half of every write: the data files, which count for nothing until their receipt follows."""
-        number = self.location.next_number(f"{WRITE}=")
+        number = self._last_write() + 1
         rows.write.options(**self.write_options).partitionBy(*split_by).parquet(self._folder(number).path)
         return number
 
     def _folder(self, number: int) -> Location:
         return self.location / f"{WRITE}={number}"
 
+    def _last_write(self) -> int:
+        """The highest write begun. A stream makes very many, so the folder is listed only until one is found."""
+        number = self._writes_seen or self.location.last_number(f"{WRITE}=")
+        while self._folder(number + 1).exists():
+            number += 1
+        self._writes_seen = number
+        return number
+
     def _current(self) -> dict[str, Any]:
         receipt = self.receipt()
         if receipt is None:

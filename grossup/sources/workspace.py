@@ -35,7 +35,7 @@ class Workspace:
         self.spark = spark
         self.settings = settings
         self.folder = Location(spark, settings.folder or fresh_path(spark, "run"))
-        self.files = self.folder / f"files-{self.folder.next_number('files-')}"
+        self.files = self.folder / f"files-{self.folder.last_number('files-') + 1}"
         self.files.make_folder()
 
     def table(self, name: str) -> StoredTable:

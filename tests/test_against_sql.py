@@ -64,7 +64,8 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, m
 
 def test_empty_inputs_give_empty_results_and_zero_totals(spark, tmp_path):
     data_dir = write_inputs(tmp_path)
-    names = ("business_estimate", "input_quality_report", "response_rate", "answer_coercion_report", *BROAD_JOBS[1:])
+    fixed_rows = ("input_quality_report", "response_rate", "answer_coercion_report", "outlier_clip_sensitivity")
+    names = ("business_estimate", *fixed_rows, *BROAD_JOBS[1:])
     together(spark, *(lambda name=name: compare(spark, name, data_dir) for name in names))
 
 
