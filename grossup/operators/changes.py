@@ -113,7 +113,11 @@ def apply_review(frozen: DataFrame, edits: DataFrame) -> ReviewOutcome:
 
 
 def _open_ledger(frozen: DataFrame, edits: DataFrame) -> DataFrame:
-    """Each key of an edited unit with its first line in each file, and what was accepted for the unit."""
+    """One row for each key of an edited unit.
+
+    The structs ``frozen``, ``amendments``, ``additions`` and ``deletions`` describe the key's row or
+    first line in each place, and are null where it has none. The flags say what was accepted for the unit.
+    """
     line = (
         "struct(line_no, status, accept_changes <=> true AS accepted, "
         "edit_file = 'deletions' OR change_type <=> 'deletion' AS deletes, "

@@ -117,9 +117,9 @@ def line_features(responses: DataFrame) -> DataFrame:
 
 
 def _logistic_regression(examples: int) -> Pipeline:
-    hasher = FeatureHasher(inputCols=list(LINE_CATEGORIES), outputCol="features", numFeatures=8192)
+    hasher = FeatureHasher(inputCols=list(LINE_CATEGORIES), outputCol="features", numFeatures=2048)
     regression = LogisticRegression(
-        labelCol="target", weightCol="weight", family="binomial", regParam=40 / examples, tol=1e-4
+        labelCol="target", weightCol="weight", family="binomial", regParam=40 / examples, tol=1e-3
     )
     return Pipeline(stages=[hasher, regression])
 

@@ -68,13 +68,17 @@ def review_lines(run: Run) -> DataFrame:
 
 
 def freeze_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Stage one survey's part of the latest snapshot and save it as a new frozen version beside the earlier one."""
+    """Stage one survey's part of the latest snapshot and save it as a new frozen version beside any earlier one."""
     run = Run(spark, data_dir, settings)
-    population = latest_responses(run).where(F.col("survey_type") == settings.survey_type)
-    _, frozen = run.together(
-        lambda: save_version(run, FIRST_VERSION, lambda: run.inputs["frozen_responses"]),
-        lambda: freeze(run, lambda: population.selectExpr(*q.RESPONSE_COLUMNS, "postcodes_harmonised")),
-    )
+
+    def population() -> DataFrame:
+        rows = latest_responses(run).where(F.col("survey_type") == settings.survey_type)
+        return rows.selectExpr(*q.RESPONSE_COLUMNS, "postcodes_harmonised")
+
+    saves = [lambda: freeze(run, population)]
+    if "frozen_responses" in run.inputs:
+        saves.append(lambda: save_version(run, FIRST_VERSION, lambda: run.inputs["frozen_responses"]))
+    frozen, *_ = run.together(*saves)
     return frozen.selectExpr(*q.ROW_KEY, *MAIN_COLUMNS, "postcodes_harmonised", "last_frozen")
 
 

@@ -27,6 +27,9 @@ class Inputs:
             self._tables[name] = conform(self.raw(name), TABLES[name])
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        return any((self.folder / f"{name}.{extension}").exists() for extension in ("parquet", "csv"))
+
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         """Let ``rows`` stand in for one of the folder's tables."""
         self._tables[name] = rows

@@ -8,8 +8,8 @@ from grossup import Settings, SettingsError
 from grossup.operators import changes
 from grossup.plans.freezing import compare_snapshot, freeze_snapshot, refreeze_reviewed_changes
 from grossup.plans.run import Run
-from tests.forms import numbered, row, unreturned
-from tests.support import assert_same_rows, exported, file_times, frame, read_export, reported, values
+from tests.forms import answer, numbered, row, unit, unreturned
+from tests.support import assert_same_rows, exported, file_times, frame, read_export, reported, values, write_inputs
 
 
 def edit(file, reference, instance, accept, **cells):
@@ -116,6 +116,14 @@ def test_freezing_again_leaves_both_versions_as_they_are(spark, small_dir, tmp_p
         refreeze_reviewed_changes(spark, small_dir, Settings(folder=str(tmp_path), frozen_version=2, run=2))
 
 
+def test_the_first_freeze_needs_no_earlier_version_and_keeps_empty_text(spark, tmp_path):
+    answers = [answer(1, 0, 712, ""), answer(1, 1, 712, ' "a"\r\nb ')]
+    data_dir = write_inputs(tmp_path, contributors=[unit(1), unit(2), unit(3, legalstatus="7")], responses=answers)
+    (tmp_path / "frozen_responses.parquet").unlink()
+    frozen = freeze_snapshot(spark, data_dir)
+    assert values(frozen, "reference", "instance", "q712") == [(1, 0, ""), (1, 1, ' "a"\r\nb '), (2, None, None)]
+
+
 def test_runs_differ_only_beyond_the_tolerance_with_null_as_zero_or_empty(spark):
     schema = {"key": "string", "211": "double", "note": "string"}
     old = [{"key": "same", "211": 0.0, "note": ""}, {"key": None, "211": 1.0, "note": "a"}, {"key": "gone"}]
