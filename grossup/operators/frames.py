@@ -97,6 +97,11 @@ def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
     return excess is None or excess <= HARMLESS_EXCESS_ROWS
 
 
+def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Before a join on ``keys`` in which exact copies make no difference, merge them if they would overload a task."""
+    return rows if spreads_evenly(rows, keys) else rows.distinct()
+
+
 def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Scalar]]) -> DataFrame:
     """A few constants as a table that is part of the plan, so that no Python worker is started for it."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)

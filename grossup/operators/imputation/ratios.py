@@ -10,7 +10,7 @@ from grossup.functions.codes import BUSINESS_CLASS
 from grossup.functions.measures import or_zero, total
 from grossup.functions.sql import all_of, array_of, recode
 from grossup.functions.text import standard_postcode
-from grossup.operators.frames import aggregate, held, project, with_columns
+from grossup.operators.frames import aggregate, held, project, thin_copies, with_columns
 from grossup.operators.imputation.prepare import DESCRIPTION, HEAD_COLUMNS
 from grossup.operators.imputation.targets import ALL_TARGETS, CLASS, SERIES, by_class, per_target
 from grossup.operators.ranking import trim_by_rank
@@ -46,7 +46,7 @@ def carry_forward(
         *ROW_KEY, "q200", "q201 AS pg_alpha", "q601", "q602", "q604", f"{array_of(values)} AS amounts"
     )
     return project(
-        join_summary(prior, units).distinct(),
+        join_summary(thin_copies(prior, ROW_KEY), units).distinct(),
         [*DESCRIPTION, *values],
         q601=standard_postcode("q601"),
         imp_class=BUSINESS_CLASS if survey_type == q.BUSINESS else "imp_class",

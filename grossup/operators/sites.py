@@ -10,7 +10,7 @@ from grossup.functions import predicates as is_
 from grossup.functions.measures import or_zero, total
 from grossup.functions.sql import all_of, first_true, literal, quoted
 from grossup.functions.text import is_blank
-from grossup.operators.frames import aggregate, held, join_null_safe, project, with_columns
+from grossup.operators.frames import aggregate, held, join_null_safe, project, thin_copies, with_columns
 from grossup.operators.lookups import add_local_area
 from grossup.operators.units import first_answer, join_summary, join_units, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
@@ -136,7 +136,7 @@ def allocate_by_factors(rows: DataFrame, factors: DataFrame, sets: DataFrame, va
     """
     key = list(RESPONSE_KEY)
     covered = rows.dropna(subset=values).select(*key, *values).join(sets.where("NOT faulty"), key, "semi")
-    return join_null_safe(factors, covered, key).selectExpr(
+    return join_null_safe(thin_copies(factors, key), covered, key).selectExpr(
         *key,
         "site_id",
         "site_proportion",

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from grossup.operators.frames import spreads_evenly
+from grossup.operators.frames import spreads_evenly, thin_copies
 from grossup.operators.lookups import add_local_area
 from grossup.operators.ranking import exact_medians, rank_within, trim_by_rank
 from grossup.operators.staging import pivot_answers
@@ -125,6 +125,14 @@ def test_a_mass_of_copies_of_one_answer_is_reduced_before_it_is_shuffled(spark,
     assert values(pivoted, "reference", "q211")[:2] == [(0, 19999.0), (20000, 20000.0)]
 
 
+def test_copies_are_merged_before_a_join_only_where_they_are_a_mass(spark):
+    def count_after_thinning(copies):
+        rows = spark.range(20_000).selectExpr(f"greatest(id, {copies - 1}) AS reference")
+        return thin_copies(rows, ["reference"]).count()
+
+    assert (count_after_thinning(3), count_after_thinning(10_000)) == (20_000, 10_001)
+
+
 def test_the_head_row_has_the_lowest_instance_and_null_sorts_last(spark):
     schema = {"reference": "string", "instance": "bigint", "status": "string"}
     cells = [("a", None, "last"), ("a", 2, "second"), ("a", 1, None), ("b", None, "only")]
