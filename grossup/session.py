@@ -3,11 +3,14 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # These affect speed only, never results.
 PREFERRED_SETTINGS = {
     # Split a hot join key even where the next step then has to shuffle again.
@@ -34,15 +37,23 @@ def tune(spark: SparkSession, settings: Mapping[str, str] = PREFERRED_SETTINGS)
 
 
 @contextmanager
-def tuned_for_streaming(spark: SparkSession) -> Iterator[None]:
-    """Defaults for a stream started inside, which keeps them for life. State has one partition per core."""
-    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    applied = tune(spark, STATE_STORE_SETTINGS | partitions)
+def tuned_for_streaming(spark: SparkSession, state_partitions: int | None = None) -> Iterator[None]:
+    """Defaults for a stream started inside, which keeps them for life.
+
+    Its state has ``state_partitions``, else as many as the session has chosen for shuffles, else one per core.
+    """
+    chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    applied = tune(spark, STATE_STORE_SETTINGS)
+    spark.conf.set(SHUFFLE_PARTITIONS, state_partitions or chosen or spark.sparkContext.defaultParallelism)
     try:
         yield
     finally:
         for key in applied:
             spark.conf.unset(key)
+        if chosen is None:
+            spark.conf.unset(SHUFFLE_PARTITIONS)
+        else:
+            spark.conf.set(SHUFFLE_PARTITIONS, chosen)
 
 
 def session_builder(name: str = "grossup") -> SparkSession.Builder:
@@ -63,5 +74,5 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     others have ended.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

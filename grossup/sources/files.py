@@ -1,10 +1,15 @@
 """Folder listings and small notes, through the same Hadoop file systems that hold the tables."""
 
+import csv
+import io
 import json
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+from grossup.errors import DataError
+from grossup.functions.sql import Scalar
+
 
 class Location:
     """A file or folder on local disk, HDFS or an object store."""
@@ -19,6 +24,16 @@ class Location:
     def __str__(self) -> str:
         return self.path
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def partition(self, column: str, value: Scalar) -> "Location":
+        """The subfolder in which Spark's writers put the rows that have ``value`` in ``column``."""
+        names = getattr(self.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        text = value if value is None or isinstance(value, str) else json.dumps(value)
+        return self / names.getPartitionPathString(column, text)
+
     def exists(self) -> bool:
         file_system, path = self.resolve()
         return file_system.exists(path)
@@ -31,14 +46,30 @@ class Location:
     def has_content(self) -> bool:
         return self.exists() and self.size() > 0
 
+    def stamp(self) -> str | None:
+        """The number of files, their bytes and the time of the last change, by which other content is noticed."""
+        file_system, path = self.resolve()
+        if not file_system.exists(path):
+            return None
+        summary, changed = file_system.getContentSummary(path), file_system.getFileStatus(path).getModificationTime()
+        return f"{summary.getFileCount()} files, {summary.getLength()} bytes, changed at {changed}"
+
+    def children(self) -> list[str]:
+        file_system, path = self.resolve()
+        return [child.getPath().getName() for child in file_system.listStatus(path)] if file_system.exists(path) else []
+
     def last_number(self, prefix: str) -> int:
         """The highest number among the children named ``prefix`` plus a number, or 0."""
-        file_system, path = self.resolve()
-        children = file_system.listStatus(path) if file_system.exists(path) else []
-        names = (child.getPath().getName() for child in children)
-        suffixes = (name.removeprefix(prefix) for name in names if name.startswith(prefix))
+        suffixes = (name.removeprefix(prefix) for name in self.children() if name.startswith(prefix))
         return max((int(suffix) for suffix in suffixes if suffix.isdigit()), default=0)
 
+    def move_to(self, target: "Location") -> None:
+        """Rename to a path that doesn't exist yet."""
+        (file_system, path), (_, new_path) = self.resolve(), target.resolve()
+        file_system.mkdirs(new_path.getParent())
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
+            raise OSError(f"cannot move {self} to {target}")
+
     def make_folder(self) -> None:
         file_system, path = self.resolve()
         file_system.mkdirs(path)
@@ -54,14 +85,25 @@ class Location:
 
     def read_json(self) -> Any:
         """The file's content, or ``None`` if it is missing or its writer was cut off."""
-        file_system, path = self.resolve()
-        if not file_system.exists(path):
-            return None
-        stream = file_system.open(path)
         try:
-            return json.loads(stream.readAllBytes())
+            return json.loads(self._read_text()) if self.exists() else None
         except json.JSONDecodeError:
             return None
+
+    def read_records(self, *filled: str) -> list[dict[str, str]]:
+        """The lines of a short, hand-kept CSV file, each of which must have the ``filled`` cells."""
+        if not self.exists():
+            raise DataError(f"{self} does not exist")
+        lines = list(csv.DictReader(io.StringIO(self._read_text(), newline="")))
+        if lacking := [name for name in filled if not all(line.get(name) for line in lines)]:
+            raise DataError(f"{self} has lines without {', '.join(lacking)}")
+        return lines
+
+    def _read_text(self) -> str:
+        file_system, path = self.resolve()
+        stream = file_system.open(path)
+        try:
+            return stream.readAllBytes().decode("utf-8-sig")
         finally:
             stream.close()
 

@@ -1,9 +1,12 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +18,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Intermediate rows are mostly doubles, for which dictionaries slow the write and save no space.
 SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
 
+# The scratch folders made so far inside the innermost ``releasing_scratch`` function.
+_made: ContextVar[list[Location]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by the session. Only a single-machine session may do without one."""
+    """The folder named by the session. Only a single-process session may do without one."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise SettingsError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="grossup-"))
         folder = spark.sparkContext.getCheckpointDir()
@@ -34,11 +40,12 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """A fresh path to write a folder to. Once that has been made, it is set to go when the application ends."""
-    path = fresh_path(spark, f"scratch/{label}")
-    yield path
-    file_system, made = Location(spark, path).resolve()
+    """A fresh path to write a folder to. Once that has been made, it goes when the application ends, at the latest."""
+    folder = Location(spark, fresh_path(spark, f"scratch/{label}"))
+    yield folder.path
+    file_system, made = folder.resolve()
     file_system.deleteOnExit(made)
+    _made.get([]).append(folder)
 
 
 def materialise(rows: DataFrame, label: str = "rows") -> DataFrame:
@@ -50,3 +57,29 @@ def materialise(rows: DataFrame, label: str = "rows") -> DataFrame:
     with scratch_folder(rows.sparkSession, label) as path:
         rows.write.options(**SCRATCH_OPTIONS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def releasing_scratch[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """When ``function`` returns, remove the scratch folders that it made and that its result doesn't read.
+
+    It must leave no other DataFrame behind.
+    """
+
+    @wraps(function)
+    def call(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        folders: list[Location] = []
+        outer = _made.set(folders)
+        try:
+            result = function(*args, **kwargs)
+        finally:
+            _made.reset(outer)
+        in_use = {part for file in result.inputFiles() for part in file.split("/")}
+        for folder in folders:
+            if folder.name in in_use:
+                _made.get([]).append(folder)
+            else:
+                file_system, made = folder.resolve()
+                file_system.delete(made, True)
+        return result
+
+    return call
