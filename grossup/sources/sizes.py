@@ -1,6 +1,7 @@
 """Choices that depend on how large a table's files are measured to be."""
 
 import math
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -14,16 +15,19 @@ BROADCAST_BYTES = 8 << 20
 BYTES_PER_SPLIT = 4 << 20
 BYTES_PER_TASK = 400 << 10
 
-# A table of more files is taken to be large, without asking for the size of each.
-MEASURED_FILES = 128
+# A table spread over more places is taken to be large, without asking for the size of each.
+MEASURED_PLACES = 128
 
 
 def measured_bytes(rows: DataFrame) -> float:
-    """The size of the files that ``rows`` come from; infinite if there are very many, or none to measure."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= MEASURED_FILES:
+    """The size of the files that ``rows`` come from; infinite if there are very many, or none to measure.
+
+    The parts that Spark wrote to one folder are measured together.
+    """
+    places = {re.sub(r"/part-[^/]*$", "", file) for file in rows.inputFiles()}
+    if not 0 < len(places) <= MEASURED_PLACES:
         return math.inf
-    return sum(Location(rows.sparkSession, unquote(file)).size() for file in files)
+    return sum(Location(rows.sparkSession, unquote(place)).size() for place in places)
 
 
 def is_small(table: DataFrame) -> bool:
