@@ -23,7 +23,7 @@ from grossup.llm.documents import attach, keyed_texts, whole_text
 from grossup.llm.exchange import exchange_clusters
 from grossup.llm.hot_keys import look_up
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 
 # No word is empty, so the end of a text cannot be mistaken for one.
 END = ""
@@ -62,6 +62,7 @@ class ClassModel:
     transitions: np.ndarray
     class_mass: np.ndarray
 
+    @releasing_scratch
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``n_known``, the log10 probability ``score`` and ``perplexity``.
 

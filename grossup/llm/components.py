@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from grossup.llm.hot_keys import with_group_measures
+from grossup.llm.hot_keys import look_up
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 
 
+@releasing_scratch
 def connected_components(links: DataFrame) -> DataFrame:
     """For links between ``node`` and ``other``: each ``node`` with the smallest one it can reach, its ``root``.
 
@@ -24,6 +25,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
+def _with_lowest(edges: DataFrame) -> DataFrame:
+    return look_up(edges, aggregate(edges, ["node"], lowest="min(other)"), ["node"], "other")
+
+
 def _are_stars(edges: DataFrame) -> bool:
     """Whether no node with a smaller neighbour has any second neighbour."""
     nodes = aggregate(_both_ways(edges), ["node"], lowest="min(other)", neighbours="count(*)")
@@ -32,11 +37,11 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the smallest node of its neighbourhood."""
-    around = with_group_measures(_both_ways(edges), ["node"], "other", lowest="min(other)")
+    around = _with_lowest(_both_ways(edges))
     return around.where("other > node").selectExpr("other", "least(node, lowest)").toDF("node", "other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    around = with_group_measures(edges, ["node"], "other", lowest="min(other)")
+    around = _with_lowest(edges)
     return around.selectExpr("if(other = lowest, node, other)", "lowest").toDF("node", "other").distinct()

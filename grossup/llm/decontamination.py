@@ -15,7 +15,7 @@ from grossup.llm.documents import attach, keyed_texts, row_key, whole_text
 from grossup.llm.hot_keys import look_up, with_group_measures
 from grossup.llm.tiling import greedy_tiles, tokenise
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 from grossup.sources.sizes import broadcast_if_small
 
 # The bitmap that screens documents' seeds has 64-bit words: four per benchmark seed, and 32 MB at most.
@@ -27,6 +27,7 @@ ITEMS_PER_ROW = 64
 TILES = "array<struct<start:int,end:int,item_token:int,tokens:int>>"
 
 
+@releasing_scratch
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
 ) -> DataFrame:

@@ -94,10 +94,9 @@ def _class_bigrams(neighbours: DataFrame, class_of: np.ndarray, classes: int) ->
             partial[class_of[unit], class_of[unit]] += doubled
         return np.flatnonzero(partial), partial[partial > 0]
 
-    cells = aggregate(map_batches(neighbours, partial_counts, "cell long, n double"), ["cell"], n="sum(n)").toArrow()
-    counts = np.zeros(classes * classes)
-    counts[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return counts.reshape(classes, classes)
+    # The table of neighbours is bounded by the square of the units, and so are its batches.
+    cells = map_batches(neighbours, partial_counts, "cell long, n double").toArrow()
+    return np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), classes**2).reshape(classes, classes)
 
 
 def _after_best_moves(movers: DataFrame, class_of: np.ndarray, counts: np.ndarray) -> np.ndarray:

@@ -12,12 +12,13 @@ from grossup.errors import SettingsError
 from grossup.llm.documents import attach, keyed_texts, lines_at, whole_text
 from grossup.llm.hot_keys import with_group_measures
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 from grossup.sources.sizes import broadcast_if_small
 
 BLOCK_CHARS = 32
 
 
+@releasing_scratch
 def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 20) -> DataFrame:
     """Add ``deduped_text``, ``n_lines`` and ``n_removed_lines``.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from grossup.llm.documents import attach, keyed_texts
 from grossup.llm.hot_keys import look_up
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 from grossup.sources.sizes import broadcast_if_small
 
 # The look-behinds and possessive repeats change no match. They keep a long run of letters or digits
@@ -65,6 +65,7 @@ class Disclosure:
     generalise: Callable[[Column], Column] = stem
 
 
+@releasing_scratch
 def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
     """Add the ``spans`` to hide (kind, start, end, replacement; in code points, by start) and ``sanitised_text``.
 

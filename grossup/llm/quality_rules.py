@@ -12,7 +12,7 @@ from grossup.llm.batches import in_repeated_window, split_words, with_computed
 from grossup.llm.documents import attach, lines_at, row_key, whole_text
 from grossup.llm.hot_keys import look_up
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW_WORDS = 8
@@ -34,6 +34,7 @@ class QualityLimits:
     min_remaining_percent: int = 25
 
 
+@releasing_scratch
 def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source") -> DataFrame:
     """Add the text's measures, ``clean_text`` without boilerplate, ``n_removed_lines`` and the verdicts.
 

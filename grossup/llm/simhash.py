@@ -22,7 +22,7 @@ from grossup.llm.components import connected_components
 from grossup.llm.documents import attach, keyed_texts
 from grossup.llm.hot_keys import look_up, with_group_measures
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 
 BITS = 64
 HASH_SEED = 42
@@ -37,6 +37,7 @@ PIVOTS = (0, *TILE_PIVOTS, *SCATTERED_PIVOTS)
 AGREEING_BANDS = 4
 
 
+@releasing_scratch
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, crowded_cell: int = 16
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from grossup.llm.documents import attach, row_key
 from grossup.llm.hot_keys import look_up
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 
 URL_PARTS = "://([^/?#]*)([^?#]*)"
 UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -21,6 +21,7 @@ UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 PUSH, POINT, POP = 1, 0, -1
 
 
+@releasing_scratch
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
     """Add each page's ``host`` and ``path``, the ``rule`` that decides it, and the ``verdict``.
 
