@@ -15,7 +15,7 @@ from grossup.llm.jobs import token_digests
 from grossup.llm.line_dedup import dedup_lines
 from grossup.llm.quality_rules import apply_quality_rules
 from grossup.llm.simhash import near_duplicate_groups
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
 
 
 def _packed(docs: DataFrame, *in_use: str) -> DataFrame:
@@ -69,6 +69,7 @@ STAGES = [
 ]
 
 
+@releasing_scratch
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
