@@ -21,6 +21,7 @@ from grossup.sources.scratch import materialise
 REVIEW_FILES = ("amendments", "additions", "deletions")
 COMPARED_CODES = ("q200", "q201", "q601", "q604", "status")
 AMENDMENT_TOLERANCE = 1e-5
+OUTCOMES = ("old_only", "new_only", "different", "same")
 
 # Unit-level answers that become 0 when a unit is amended to doing no research.
 ACTIVITY_QUESTIONS = q.STAFF_QUESTIONS + q.SHORT_FORM_QUESTIONS + q.SHORT_FORM_TOTALS
@@ -195,6 +196,25 @@ def diff_runs(
     )
 
 
+def compare_sums(old: DataFrame, new: DataFrame, keys: Sequence[str], value: str, tolerance: float) -> DataFrame:
+    """For each key of either side: both sides' number of rows and sum of ``value``, and the ``outcome``.
+
+    The sides are aggregated together and never joined, so repeated keys multiply nothing.
+    """
+    keys, sums = [quoted(key) for key in keys], {side: f"{value}_{side}" for side in ("old", "new")}
+    amount = or_zero(f"double({quoted(value)})")
+    sides = union_all(old.selectExpr(*keys, f"{amount} AS old_value"), new.selectExpr(*keys, f"{amount} AS new_value"))
+    compared = aggregate(
+        sides,
+        keys,
+        {f"rows_{side}": f"count({side}_value)" for side in sums},
+        **{name: f"sum({side}_value)" for side, name in sums.items()},
+    )
+    apart = f"abs({quoted(sums['new'])} - {quoted(sums['old'])}) > {literal(tolerance)}"
+    tests = ("rows_new = 0", "rows_old = 0", apart, "true")
+    return with_columns(compared, outcome=first_true(dict(zip(OUTCOMES, tests))))
+
+
 def spend_revisions(old: DataFrame, new: DataFrame) -> DataFrame:
     """By cell, how clear spend moves between versions through units entering, leaving and revising."""
     before = old.where(CLEAR).selectExpr("cellnumber", UNIT, f"{or_zero(ROW_SPEND)} AS old")

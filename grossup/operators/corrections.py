@@ -132,6 +132,16 @@ def patch_postcodes(rows: DataFrame, judged: DataFrame) -> DataFrame:
     return with_columns(patched, is_constructed="patch IS NOT NULL", patched_postcode="patch.postcode").drop("patch")
 
 
+def relocate_lines(patched: DataFrame) -> DataFrame:
+    """Make imputed lines after ``patch_postcodes`` fit to be grouped by site.
+
+    Their sites are in standard form, so a patch must be too. It moves the line's site even if it gives only
+    the unit's address.
+    """
+    site = "if(is_constructed AND q601 IS NOT NULL, patched_postcode, q601)"
+    return with_columns(patched, q601=site).drop("is_constructed")
+
+
 def refresh_geography(patched: DataFrame, directory: DataFrame, code_lookups: DataFrame) -> DataFrame:
     """Locate rows after ``patch_postcodes``. An analyst's postcode is kept even if it isn't listed."""
     located = add_local_area(patched, directory, f"if(is_constructed, patched_postcode, {ROW_POSTCODE})")

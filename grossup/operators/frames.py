@@ -3,15 +3,13 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from grossup.errors import DataError
 from grossup.functions.sql import Scalar, all_of, literal, quoted
+from grossup.sources.sizes import is_small
 
-SUMMARY_ROWS = 100_000
-HASH_BUCKETS = 16_384
-HARMLESS_EXCESS_ROWS = 5_000
+SALTS = 1024
 
 
 def with_columns(rows: DataFrame, columns: Mapping[str, str] | None = None, /, **more: str) -> DataFrame:
@@ -90,27 +88,22 @@ def pair_versions(old: DataFrame, new: DataFrame, keys: Sequence[str], columns:
     return join_null_safe(before, after, keys, "full")
 
 
-def spreads_evenly(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether no value of ``keys`` is hot, going by exact row counts in a fixed number of hash buckets."""
-    buckets = rows.groupBy(F.pmod(F.xxhash64(*keys), HASH_BUCKETS)).count()
-    excess = buckets.agg(F.max("count") - 2 * F.sum("count") / HASH_BUCKETS).first()[0]
-    return excess is None or excess <= HARMLESS_EXCESS_ROWS
-
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``table`` to ``rows``, of which one key, or the null key, may hold a large share.
 
-def thin_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Before a join on ``keys`` in which exact copies make no difference, merge them if they would overload a task."""
-    return rows if spreads_evenly(rows, keys) else rows.distinct()
+    A table that measures small is broadcast. Otherwise the rows are salted by a hash of ``spread_by``, and
+    a second, narrow pass over them finds the salts that each key of the table has to be copied for.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(*map(quoted, spread_by)), SALTS))
+    copies = salted.select(*keys, "salt").distinct().join(table, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def constant_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[Sequence[Scalar]]) -> DataFrame:
     """A few constants as a table that is part of the plan, so that no Python worker is started for it."""
     values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
     return spark.sql(f"VALUES {values} AS constants({', '.join(columns)})")
-
-
-def collect_summary(summary: DataFrame, what: str) -> list[Row]:
-    """Fetch an aggregate whose size the code lists bound. If it is too large to be one, stop; nothing is cut off."""
-    rows = summary.take(SUMMARY_ROWS + 1)
-    if len(rows) > SUMMARY_ROWS:
-        raise DataError(f"there are more than {SUMMARY_ROWS} {what}, so their codes cannot be sound")
-    return rows

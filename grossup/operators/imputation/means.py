@@ -72,6 +72,27 @@ def impute_trimmed_means(rows: DataFrame, means: DataFrame) -> DataFrame:
     return with_columns(marked, targets, q604="if(means IS NULL, q604, 'Yes')").drop("means")
 
 
+def trimming_sheet(lines: DataFrame, donors: DataFrame, imputed: DataFrame) -> DataFrame:
+    """The donors, the imputed lines and the manually trimmed ones, each with its ``role``.
+
+    Every value is shown before and after imputation, and every target has its trim flag. Carried lines
+    are last period's, so they have nothing before.
+    """
+    values = held(imputed, q.VALUE_COLUMNS)
+    before = lines.selectExpr(*ROW_KEY, f"struct({', '.join(values)}) AS before", "manual_trim")
+    trims = aggregate(donors, ROW_KEY, trimmed_for="collect_list(if(trimmed, variable, NULL))")
+    roles = {"imputed": is_.IMPUTED, "donor": "trimmed_for IS NOT NULL", "manual": "manual_trim"}
+    paired = join_null_safe(join_null_safe(imputed, before, ROW_KEY, "left"), trims, ROW_KEY, "left")
+    return with_columns(paired, role=first_true(roles)).dropna(subset="role").selectExpr(
+        *ROW_KEY,
+        *"role formtype status selectiontype cellnumber q200 pg_alpha imp_class imp_marker".split(),
+        *(f"if(imp_marker IN ('CF', 'MoR'), NULL, before.{name}) AS {name}" for name in values),
+        *(f"{name} AS {name}_imputed" for name in values),
+        *(f"array_contains(trimmed_for, '{name}') <=> true AS {name}_trim" for name in values if name in ALL_TARGETS),
+        "role = 'manual' AS manual_trim",
+    )
+
+
 def impute_class_means(
     rows: DataFrame,
     target: str,

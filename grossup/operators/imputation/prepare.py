@@ -10,7 +10,7 @@ from grossup.functions.codes import BUSINESS_CLASS, NONPROFIT_CLASS
 from grossup.functions.measures import civil_or_defence, headcount_share, round_staff, total
 from grossup.functions.sql import all_of, array_of, first_true
 from grossup.functions.text import standard_postcode
-from grossup.operators.frames import aggregate, project, with_columns
+from grossup.operators.frames import aggregate, held, project, with_columns
 from grossup.operators.lookups import add_product_group
 from grossup.operators.units import first_answer, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY
@@ -23,6 +23,7 @@ LINE_COLUMNS = ("q200", "pg_alpha", "pg_numeric", "q601", "q602", "q604", "imp_c
 # What a line holds besides its values.
 DESCRIPTION = (*ROW_KEY, *HEAD_COLUMNS, *LINE_COLUMNS)
 
+PRODUCT_GROUP = ("pg_numeric", "pg_alpha")
 CONSTRUCTION_FLAGS = ("is_constructed", "force_imputation")
 MARKER = first_true({"constructed": "is_constructed AND NOT force_imputation", "R": is_.CLEAR, "no_imputation": "true"})
 
@@ -140,6 +141,11 @@ def mark_manual_trims(rows: DataFrame, trims: DataFrame | None) -> DataFrame:
     return with_columns(marked, manual_trim="manual_trim IS NOT NULL")
 
 
+def _with_product_group(rows: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """Mapped rows have theirs already."""
+    return rows if held(rows, PRODUCT_GROUP) else add_product_group(rows, code_lookups)
+
+
 def prepare_long_forms(
     responses: DataFrame, code_lookups: DataFrame, trims: DataFrame | None, survey_type: str = q.BUSINESS
 ) -> DataFrame:
@@ -151,11 +157,11 @@ def prepare_long_forms(
     needed = [*ROW_KEY, *q.UNIT_COLUMNS, *q.questions(200, 201, 202, 211, 601, 602, 604), *q.STAFF_QUESTIONS]
     packed = project(
         with_construction_flags(responses),
-        [*needed, *CONSTRUCTION_FLAGS, "money"],
+        [*needed, *held(responses, PRODUCT_GROUP), *CONSTRUCTION_FLAGS, "money"],
         q601=standard_postcode("q601"),
         money=array_of(q.MONEY_COLUMNS),
     )
-    rows = long_forms(add_product_group(packed, code_lookups)).where(is_.POPULATIONS[survey_type])
+    rows = long_forms(_with_product_group(packed, code_lookups)).where(is_.POPULATIONS[survey_type])
     lines = apportion_staff(mark_manual_trims(repair_no_activity(rows), trims))
     if survey_type == q.NONPROFIT:
         lines = remove_defence(lines, ["money", "q211", *q.STAFF_COLUMNS])
@@ -174,5 +180,5 @@ def prepare_long_forms(
 def prepare_short_forms(heads: DataFrame, code_lookups: DataFrame, trims: DataFrame | None) -> DataFrame:
     """Business head rows that are short forms, as lines like those of long forms but with only the masters."""
     described = with_columns(with_construction_flags(heads), q601=standard_postcode("q601"), imp_marker=MARKER)
-    lines = mark_manual_trims(split_short_forms(add_product_group(described, code_lookups)), trims)
+    lines = mark_manual_trims(split_short_forms(_with_product_group(described, code_lookups)), trims)
     return project(lines, [*DESCRIPTION, "manual_trim", *q.MASTERS], imp_class=BUSINESS_CLASS)

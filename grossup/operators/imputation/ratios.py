@@ -10,11 +10,11 @@ from grossup.functions.codes import BUSINESS_CLASS
 from grossup.functions.measures import or_zero, total
 from grossup.functions.sql import all_of, array_of, recode
 from grossup.functions.text import standard_postcode
-from grossup.operators.frames import aggregate, held, project, thin_copies, with_columns
+from grossup.operators.frames import aggregate, held, join_spread, project, with_columns
 from grossup.operators.imputation.prepare import DESCRIPTION, HEAD_COLUMNS
 from grossup.operators.imputation.targets import ALL_TARGETS, CLASS, SERIES, by_class, per_target
 from grossup.operators.ranking import trim_by_rank
-from grossup.operators.units import LAST_SLICE, from_head, join_summary, summarise_units
+from grossup.operators.units import LATER_SLICES, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import Trim
 from grossup.sources.sizes import broadcast_if_small
@@ -30,11 +30,11 @@ def units_to_carry(rows: DataFrame, backdata: DataFrame, short_forms: bool = Tru
         head=from_head([*HEAD_COLUMNS, "pg_numeric", "imp_class"]),
         untouched=f"bool_and({is_.IN_IMPUTATION})",
     )
-    history = summarise_units(backdata.where(is_.HISTORY)).withColumnRenamed(LAST_SLICE, "last_prior_slice")
+    history = summarise_units(backdata.where(is_.HISTORY)).withColumnRenamed(LATER_SLICES, "prior_slices")
     return (
         recipients.where("untouched")
         .join(history, UNIT)
-        .selectExpr(UNIT, "head.*", f"greatest({LAST_SLICE}, last_prior_slice) AS {LAST_SLICE}")
+        .selectExpr(UNIT, "head.*", f"array_union({LATER_SLICES}, prior_slices) AS {LATER_SLICES}")
     )
 
 
@@ -46,7 +46,7 @@ def carry_forward(
         *ROW_KEY, "q200", "q201 AS pg_alpha", "q601", "q602", "q604", f"{array_of(values)} AS amounts"
     )
     return project(
-        join_summary(thin_copies(prior, ROW_KEY), units).distinct(),
+        join_summary(prior.distinct(), units),
         [*DESCRIPTION, *values],
         q601=standard_postcode("q601"),
         imp_class=BUSINESS_CLASS if survey_type == q.BUSINESS else "imp_class",
@@ -76,8 +76,18 @@ def growth_ratios(rows: DataFrame, backdata: DataFrame) -> DataFrame:
 
 
 def trim_ratios(ratios: DataFrame, trim: Trim) -> DataFrame:
-    """The ratios, as ``value``, ranked within their class with the extremes flagged."""
-    return trim_by_rank(ratios.withColumnRenamed("ratio", "value"), SERIES, [UNIT], trim)
+    """The ratios, as ``value``, ranked within their class with the extremes flagged.
+
+    Ratios tie when they differ only by the order in which their lines were added.
+    """
+    return trim_by_rank(ratios.withColumnRenamed("ratio", "value"), SERIES, [UNIT], trim, "round(value, 9)")
+
+
+def audit_ratios(trimmed_ratios: DataFrame, links: DataFrame) -> DataFrame:
+    """Each ratio with its trim flag, which a null ratio never has, beside its class's link."""
+    layout = ("formtype", UNIT, "imp_class", "variable", "current_value", "previous_value", "ratio", "trimmed")
+    linked = join_spread(trimmed_ratios, links, SERIES, [UNIT])
+    return project(linked, (*layout, "kept_count", "link"), ratio="value", trimmed="trimmed AND value IS NOT NULL")
 
 
 def growth_links(trimmed_ratios: DataFrame, least_ratios: int) -> DataFrame:

@@ -1,8 +1,7 @@
 """Enriching rows from lookups. No lookup loses or multiplies a row, and a miss gives null.
 
 A lookup is broadcast only while its files measure small, as the code lists and cell populations
-always do. Owners and postcodes grow with the survey and are then joined by shuffle: owners on a
-salted key, and postcodes in a join of their own, whose hot and null keys adaptive execution splits.
+always do. Owners and postcodes grow with the survey and are then joined by shuffle, on salted keys.
 """
 
 from pyspark.sql import DataFrame
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from grossup.functions.codes import AREA, ROW_POSTCODE
 from grossup.functions.sql import first_true, is_in, literal
 from grossup.functions.text import is_blank, read_number, whole
-from grossup.operators.frames import aggregate, pack, unpack, with_columns
+from grossup.operators.frames import aggregate, join_spread, pack, unpack, with_columns
 from grossup.operators.units import join_units
 from grossup.questionnaire import REFERENCE_LIST_CELL, ROW_KEY, UNIT
 from grossup.sources.sizes import broadcast_if_small, fill_cores
@@ -59,9 +58,9 @@ def add_population(rows: DataFrame, cell_universe: DataFrame, how: str = "left")
 
 def add_local_area(rows: DataFrame, directory: DataFrame, postcode: str = ROW_POSTCODE) -> DataFrame:
     """Set ``postcode``, null unless the directory lists it, and its local area ``itl``."""
-    areas = broadcast_if_small(directory.select("pcd2", "itl"))
-    located = with_columns(rows, postcode=postcode).join(areas, F.expr("postcode = pcd2"), "left")
-    return located.drop("postcode").withColumnRenamed("pcd2", "postcode")
+    areas = directory.selectExpr("pcd2 AS sought", "pcd2 AS postcode", "itl")
+    seeking = with_columns(rows, sought=postcode).drop("postcode")
+    return join_spread(seeking, areas, ["sought"], ROW_KEY, "left").drop("sought")
 
 
 def add_regions(rows: DataFrame, code_lookups: DataFrame, named: bool = False) -> DataFrame:

@@ -82,7 +82,9 @@ def judge_decisions(decisions: DataFrame, rows: DataFrame) -> DataFrame:
         "no_reason": is_blank("outlier_reason"),
         "unmatched": "existing IS NULL",
     }
-    return with_columns(mark_existing(lines, rows), reason=first_true(faults)).drop("repeats", "existing")
+    # A decision serves every year in which its key occurs.
+    marked = mark_existing(lines, rows.select(*ROW_KEY).distinct())
+    return with_columns(marked, reason=first_true(faults)).drop("repeats", "existing")
 
 
 def apply_decisions(rows: DataFrame, judged: DataFrame, default: bool = False) -> DataFrame:

@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grossup.operators.frames import aggregate, collect_summary, constant_rows
+from grossup.operators.frames import aggregate, join_spread
+from grossup.sources.scratch import materialise
+from grossup.sources.workspace import observed
+
+ITERATIONS_PER_PASS = 5
 
 
 class Raked(NamedTuple):
@@ -27,27 +30,33 @@ def rake(
     reduces the frame to its contingency table, the iterations work on that table, and a second
     pass hands the weights out. Rows in a category without any respondent are left out of the targets.
     """
+
+    def in_category(amount: str | Column, margin: str) -> Column:
+        return F.sum(amount).over(Window.partitionBy(margin))
+
+    def coverage(weight: str, margin: str) -> Column:
+        """The weighted respondents of a cell's category, as a share of its target."""
+        return in_category(F.col(weight) * F.col("respondents"), margin) / in_category("units", margin)
+
     counts = aggregate(frame, margins, units="count(*)", respondents=f"count_if({responded})")
-    cells = sorted(collect_summary(counts, "combinations of categories"))
-    represented = {(margin, cell[margin]) for cell in cells if cell.respondents for margin in margins}
-    cells = [cell for cell in cells if all((margin, cell[margin]) in represented for margin in margins)]
-    respondents = frame.where(responded)
-    if not cells:
-        return Raked(respondents.withColumn("weight", F.lit(1.0)), 0, True)
-
-    responding = np.array([cell.respondents for cell in cells], dtype=float)
-    categories = [np.unique([cell[margin] for cell in cells], return_inverse=True)[1] for margin in margins]
-    targets = [np.bincount(category, [cell.units for cell in cells]) for category in categories]
-    weights, iterations, converged = np.ones(len(cells)), 0, False
+    fewest = F.array_min(F.array(*(in_category("respondents", margin) for margin in margins)))
+    cells = counts.withColumns({"fewest": fewest, "weight": F.lit(1.0)}).where("fewest > 0")
+
+    iterations, converged = 0, False
     while not converged and iterations < max_iterations:
-        iterations += 1
-        for category, target in zip(categories, targets):
-            weights *= (target / np.bincount(category, weights * responding))[category]
-        converged = all(
-            np.allclose(np.bincount(category, weights * responding), target, rtol=tolerance, atol=0)
-            for category, target in zip(categories, targets)
-        )
-
-    fitted = [(*cell[: len(margins)], weight) for cell, weight in zip(cells, weights.tolist())]
-    table = constant_rows(frame.sparkSession, [*margins, "weight"], fitted)
-    return Raked(respondents.join(F.broadcast(table), list(margins)), iterations, converged)
+        # A pass keeps the weights after each of its iterations, so that the first to converge can be taken.
+        trials = [f"weight_{no}" for no in range(min(ITERATIONS_PER_PASS, max_iterations - iterations))]
+        for trial in trials:
+            for margin in margins:
+                cells = cells.withColumn("weight", F.col("weight") / coverage("weight", margin))
+            cells = cells.withColumn(trial, F.col("weight"))
+        misses = {f"{trial}_misses": F.array(*(F.abs(coverage(trial, m) - 1) for m in margins)) for trial in trials}
+        unmet = {trial: f"count_if(array_max({trial}_misses) > {tolerance})" for trial in trials}
+        watched, cells_off_target = observed(cells.withColumns(misses), **unmet)
+        stored = materialise(watched.select(*margins, "units", "respondents", *trials), "cells")
+        chosen = next((trial for trial in trials if not cells_off_target.get[trial]), trials[-1])
+        iterations, converged = iterations + trials.index(chosen) + 1, not cells_off_target.get[chosen]
+        cells = stored.select(*margins, "units", "respondents", F.col(chosen).alias("weight"))
+
+    weighted = join_spread(frame.where(responded), cells.select(*margins, "weight"), margins, frame.columns)
+    return Raked(weighted, iterations, converged)

@@ -39,7 +39,9 @@ def rank_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Colu
     return placed.withColumn("value_rank", F.col("position") + F.col("offset")).drop(*places, "offset")
 
 
-def trim_by_rank(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], trim: Trim) -> DataFrame:
+def trim_by_rank(
+    rows: DataFrame, keys: Sequence[str], ties: Sequence[str], trim: Trim, ranked_as: str = "value"
+) -> DataFrame:
     """Rank ``value`` within ``keys`` and flag as ``trimmed`` what lies outside ``first_kept`` to ``last_kept``.
 
     The cut at each end is the percentage of the group's *positive* values, rounded up, and the
@@ -50,7 +52,7 @@ def trim_by_rank(rows: DataFrame, keys: Sequence[str], ties: Sequence[str], trim
         beyond = f"greatest(ceil(positive_count * {literal(percent / 100)}) - 1, 0)"
         return f"if(positive_count > {trim.threshold}, {beyond}, 0)"
 
-    order = [F.asc_nulls_last("value"), *ties]
+    order = [F.expr(ranked_as).asc_nulls_last(), *ties]
     ranked = rank_within(rows, keys, order, value_count="value IS NOT NULL", positive_count="value > 0")
     first_kept, last_kept = f"1 + {cut(trim.lower_percent)}", f"value_count - {cut(trim.upper_percent)}"
     trimmed = f"value_rank < {first_kept} OR value_rank > {last_kept}"

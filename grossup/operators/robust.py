@@ -1,19 +1,16 @@
 """Growth by industry from Huber's robust mean, as a check on the trimmed links."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from grossup.functions import predicates as is_
 from grossup.functions.codes import DIVISION
 from grossup.functions.measures import total
-from grossup.operators.frames import aggregate, collect_summary, constant_rows, with_columns
+from grossup.functions.sql import literal
+from grossup.operators.frames import aggregate, join_spread, with_columns
 from grossup.operators.ranking import exact_medians
 from grossup.operators.units import from_head
 from grossup.questionnaire import ROW_KEY, UNIT
-from grossup.sources.scratch import materialise
-from grossup.sources.sizes import broadcast_if_small
+from grossup.sources.scratch import materialise, releasing_scratch
 
 # For normal data: the standard deviation per median absolute deviation, and the clip that is 95% efficient.
 MAD_TO_DEVIATION = 1.4826
@@ -31,61 +28,35 @@ def log_growth(responses: DataFrame, backdata: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class _Fit:
-    """One group's estimate so far."""
-
-    centre: float
-    reach: float
-    steps_left: int
-    converged: bool
-
-    @property
-    def running(self) -> bool:
-        return self.steps_left > 0 and not self.converged
-
-    def advance(self, tally: Row, tolerance: float) -> None:
-        """Take steps for as long as the same values stay clipped as when ``tally`` was made."""
-        start = self.centre
-        while self.running and abs(self.centre - start) <= tally.slack:
-            clipped = tally.below * (self.centre - self.reach) + tally.above * (self.centre + self.reach)
-            mean = (tally.inside + clipped) / tally.size
-            self.converged = abs(mean - self.centre) < tolerance
-            self.centre = mean
-            self.steps_left -= 1
-
-
+@releasing_scratch
 def huber_means(rows: DataFrame, group: str, tolerance: float = 1e-10, max_steps: int = 200) -> DataFrame:
     """The robust ``centre`` of ``value`` in each ``group`` of units, with ``value_count`` and whether it ``converged``.
 
     The centre starts at the median, and each step moves it to the mean of the values clipped to
-    a fixed reach around it. The values stay distributed: a pass tallies them against every
-    group's current clip, and that one tally serves until some value would cross it.
+    a fixed reach around it. A pass tallies the values against their group's current clip, and that
+    one tally serves for as many steps as leave the same values clipped.
     """
-    spark, values = rows.sparkSession, materialise(rows, "values")
-    medians = materialise(exact_medians(values, [group], [UNIT]).withColumnRenamed("median", "start"), "medians")
-    started = values.join(broadcast_if_small(medians.select(group, "start")), group)
-    distances = with_columns(started, value="abs(value - start)")
-    fits = {
-        row[group]: _Fit(row.start, HUBER_CLIP * (MAD_TO_DEVIATION * row.median), max_steps, converged=row.median == 0)
-        for row in collect_summary(exact_medians(distances, [group, "start"], [UNIT]), f"values of {group}")
-    }
-
-    while running := [(key, fit.centre, fit.reach) for key, fit in fits.items() if fit.running]:
+    values = materialise(rows, "values")
+    medians = materialise(exact_medians(values, [group], [UNIT]).selectExpr(group, "median AS centre"), "medians")
+    distances = with_columns(join_spread(values, medians, [group], [UNIT]), value="abs(value - centre)")
+    reach = f"{literal(HUBER_CLIP)} * ({literal(MAD_TO_DEVIATION)} * median)"
+    spreads = exact_medians(distances, [group, "centre"], [UNIT])
+    fits = materialise(with_columns(spreads, reach=reach, steps="0", converged="median = 0").drop("median"), "fits")
+
+    mean = "(inside + below * (fit.centre - reach) + above * (fit.centre + reach)) / value_count"
+    advanced = f"""aggregate(sequence(1, {max_steps}), struct(centre, steps, converged), (fit, _) -> if(
+        NOT fit.converged AND fit.steps < {max_steps} AND abs(fit.centre - centre) <= slack,
+        struct({mean} AS centre, fit.steps + 1 AS steps, abs({mean} - fit.centre) < {literal(tolerance)} AS converged),
+        fit))"""
+    while not (running := fits.where(f"NOT converged AND steps < {max_steps}")).isEmpty():
         tallies = aggregate(
-            values.join(F.broadcast(constant_rows(spark, [group, "centre", "reach"], running)), group),
+            join_spread(values, running.select(group, "centre", "reach"), [group], [UNIT]),
             [group],
-            size="count(*)",
             below="count_if(value - centre < -reach)",
             above="count_if(value - centre > reach)",
             inside=total("value", where="abs(value - centre) <= reach"),
             slack="min(abs(abs(value - centre) - reach))",
         )
-        for tally in tallies.collect():
-            fits[tally[group]].advance(tally, tolerance)
-
-    counts = medians.select(group, "value_count")
-    if not fits:
-        return with_columns(counts, centre="0D", converged="true")
-    results = [(key, fit.centre, fit.converged) for key, fit in fits.items()]
-    return counts.join(constant_rows(spark, [group, "centre", "converged"], results), group)
+        stepped = with_columns(fits.join(tallies, group, "left"), fit=advanced)
+        fits = materialise(stepped.select(group, "value_count", "reach", "fit.*"), "fits")
+    return fits.select(group, "value_count", "centre", "converged")

@@ -7,10 +7,9 @@ from grossup.functions.codes import SIZE_BAND
 from grossup.functions.measures import civil_or_defence
 from grossup.functions.sql import literal
 from grossup.operators.corrections import overwrite_cells
-from grossup.operators.frames import aggregate, join_null_safe, with_columns
+from grossup.operators.frames import aggregate, join_spread, with_columns
 from grossup.operators.lookups import add_product_group, add_regions, owner_or_home
 from grossup.questionnaire import UNIT
-from grossup.sources.sizes import broadcast_if_small
 
 RENAMES = {
     "ru_ref": "reference",
@@ -47,8 +46,7 @@ def rename(returns: DataFrame) -> DataFrame:
 def apply_patches(returns: DataFrame, patches: DataFrame) -> DataFrame:
     """Apply each unit's first patch to all its rows, since the source has no finer key."""
     first_patch = aggregate(patches, [UNIT], patch=f"min_by(struct({', '.join(PATCHABLE)}), line_no)")
-    # If the patches are many, null-safe keys shuffle both sides anew, so adaptive execution can split a large unit.
-    paired = join_null_safe(returns, broadcast_if_small(first_patch), [UNIT], "left")
+    paired = join_spread(returns, first_patch, [UNIT], PATCHABLE, "left")
     return overwrite_cells(paired, PATCHABLE).drop("patch")
 
 

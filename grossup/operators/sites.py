@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.functions import predicates as is_
+from grossup.functions.codes import ROW_POSTCODE
 from grossup.functions.measures import or_zero, total
 from grossup.functions.sql import all_of, first_true, literal, quoted
 from grossup.functions.text import is_blank
-from grossup.operators.frames import aggregate, held, join_null_safe, project, thin_copies, with_columns
+from grossup.operators.frames import aggregate, held, join_null_safe, join_spread, project, with_columns
 from grossup.operators.lookups import add_local_area
 from grossup.operators.units import first_answer, join_summary, join_units, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
@@ -32,17 +33,28 @@ def candidate_sites(imputed: DataFrame, directory: DataFrame) -> DataFrame:
     """One row for each site that a long form ``named``, and one for its address if it may need it.
 
     A site named twice takes its largest percentage, as the sum could pass 100. ``postcode`` is
-    null unless the directory lists it.
+    null unless the directory lists it or an analyst gave it.
     """
     sites = aggregate(
-        imputed.where(all_of(LONG_LINE, HAS_SITE)),
+        _with_patches(imputed).where(all_of(LONG_LINE, HAS_SITE)),
         [UNIT, "q601"],
         instance="min(instance)",
         referencepostcode="min_by(referencepostcode, instance)",
+        patched_postcode=first_answer("patched_postcode"),
         percent=f"max({or_zero('q602')})",
         mentions="count(*)",
     )
-    return add_local_area(sites, directory).withColumn("named", F.isnotnull("q601")).drop("referencepostcode")
+    return _located(sites, directory).withColumn("named", F.isnotnull("q601")).drop("referencepostcode")
+
+
+def _with_patches(rows: DataFrame) -> DataFrame:
+    return rows if "patched_postcode" in rows.columns else with_columns(rows, patched_postcode="string(NULL)")
+
+
+def _located(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """Add ``postcode`` and ``itl``. An analyst's ``patched_postcode`` comes first, and stays even if unlisted."""
+    located = add_local_area(_with_patches(rows), directory, f"coalesce(patched_postcode, {ROW_POSTCODE})")
+    return with_columns(located, postcode="coalesce(patched_postcode, postcode)").drop("patched_postcode")
 
 
 def weigh_sites(candidates: DataFrame) -> DataFrame:
@@ -87,7 +99,7 @@ def spread_over_sites(imputed: DataFrame, candidates: DataFrame, directory: Data
 
     siteless = summarise_units(imputed.where(LONG_LINE), has_site=f"bool_or({HAS_SITE})").where("NOT has_site")
     whole = usable.where(f"NOT {LONG_LINE}").unionByName(join_summary(lines.where(f"NOT {HAS_SITE}"), siteless, "semi"))
-    located = add_local_area(whole, directory)
+    located = _located(whole, directory)
     return spread.union(project(located, layout, q602=f"if({is_.SHORT}, 100D, q602)"))
 
 
@@ -106,15 +118,19 @@ def lost_spend(imputed: DataFrame, candidates: DataFrame) -> DataFrame:
     return aggregate(judged.dropna(subset="reason"), [UNIT, "reason"], line_count="sum(line_count)", spend="sum(spend)")
 
 
-def factor_sets(factors: DataFrame, tolerance: float = FACTOR_TOLERANCE) -> DataFrame:
-    """One row for each response's set of declared proportions, with its faults counted and flagged as ``faulty``."""
-    sites = aggregate(
+def factor_sites(factors: DataFrame) -> DataFrame:
+    """One row for each site of each response, however often it is declared."""
+    return aggregate(
         factors,
         [*RESPONSE_KEY, "site_id"],
         mentions="count(*)",
         bad="count_if(site_proportion IS NULL OR site_proportion < 0)",
         proportion="sum(site_proportion)",
     )
+
+
+def factor_sets(sites: DataFrame, tolerance: float = FACTOR_TOLERANCE) -> DataFrame:
+    """One row for each response's set of ``factor_sites``, with its faults counted and flagged as ``faulty``."""
     blank = is_blank("site_id")
     sets = aggregate(
         sites,
@@ -129,14 +145,15 @@ def factor_sets(factors: DataFrame, tolerance: float = FACTOR_TOLERANCE) -> Data
     return with_columns(sets, faulty=faulty)
 
 
-def allocate_by_factors(rows: DataFrame, factors: DataFrame, sets: DataFrame, values: Sequence[str]) -> DataFrame:
+def allocate_by_factors(rows: DataFrame, sites: DataFrame, sets: DataFrame, values: Sequence[str]) -> DataFrame:
     """Split ``values`` over the sites of each response's sound set of factors, as ``<value>_apportioned``.
 
     A response without a value or without sound factors gives no row; see ``allocation_gaps``.
     """
     key = list(RESPONSE_KEY)
     covered = rows.dropna(subset=values).select(*key, *values).join(sets.where("NOT faulty"), key, "semi")
-    return join_null_safe(thin_copies(factors, key), covered, key).selectExpr(
+    shares = sites.selectExpr(*key, "site_id", "proportion AS site_proportion")
+    return join_spread(shares, covered, key, ["site_id"]).selectExpr(
         *key,
         "site_id",
         "site_proportion",

@@ -7,21 +7,20 @@ from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.errors import DataError
-from grossup.functions.codes import ROW_POSTCODE, SURVEY_TYPE
+from grossup.functions.codes import PERIOD_YEAR, ROW_POSTCODE, SURVEY_TYPE
 from grossup.functions.predicates import POPULATIONS
 from grossup.functions.sql import is_in
 from grossup.functions.text import is_blank, read_day_first_date, read_number, standard_postcode, whole
-from grossup.operators.frames import aggregate, constant_rows, project, spreads_evenly, union_all, with_columns
+from grossup.operators.frames import aggregate, constant_rows, project, union_all, with_columns
 from grossup.operators.lookups import add_local_area
-from grossup.operators.units import LAST_SLICE, from_head, join_summary, summarise_units
+from grossup.operators.units import LATER_SLICES, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
-from grossup.sources.sizes import broadcast_if_small
+from grossup.sources.scratch import materialise
 
 CANONICAL_NAMES = {"survey": "survey_type", "period": "survey_year"}
 
 # Aggregate: of several answers to a question the earliest counts, and of those the smallest text.
 EARLIEST_ANSWER = "min(struct(createddate, response))"
-FEW_QUESTIONS = 8
 
 
 def question_code(column: str) -> str:
@@ -46,20 +45,13 @@ def earliest_answers(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
 def pivot_answers(responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMNS) -> DataFrame:
     """Like ``earliest_answers``, but typed, and at a cost per answer that doesn't grow with the questions.
 
-    For many questions, repeated and second answers are reduced first, so the map that is then
-    gathered for a row has at most one entry per question. One shuffle serves both steps, unless
-    some row has so many answers that they have to be reduced before they are shuffled.
+    Repeated and second answers are reduced before they are shuffled, so the map that is then gathered
+    for a row has at most one entry per question. The maps are stored, and the answers never read again.
     """
-    if len(columns) <= FEW_QUESTIONS:
-        cells = {name: _typed(name, name, read_number(name)) for name in columns}
-        return with_columns(earliest_answers(responses, columns), cells)
-
     coded = with_columns(responses.where("instance IS NOT NULL"), code=_wanted_code(columns))
-    if spreads_evenly(coded, ROW_KEY):
-        coded = coded.repartition(*ROW_KEY)
     earliest = aggregate(coded, [*ROW_KEY, "code"], text=f"{EARLIEST_ANSWER}.response")
     entry = f"struct(code, struct(text, {read_number('text')} AS number))"
-    forms = aggregate(earliest, ROW_KEY, answers=f"map_from_entries(collect_list({entry}))")
+    forms = materialise(aggregate(earliest, ROW_KEY, answers=f"map_from_entries(collect_list({entry}))"), "forms")
     entries = {name: f"answers[{question_code(name)}]" for name in columns}
     cells = {name: _typed(name, f"{entry}.text", f"{entry}.number") for name, entry in entries.items()}
     return project(forms, [*ROW_KEY, *columns], **cells)
@@ -78,17 +70,26 @@ def assemble_responses(
     contributors: DataFrame, responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMNS
 ) -> DataFrame:
     """Pivoted answers beside their unit's columns, plus a null-instance row for each contributor without any."""
-    answering = summarise_units(responses.where("instance IS NOT NULL"))
-    units = contributors.select(UNIT, *q.UNIT_COLUMNS).distinct().join(answering, UNIT, "left")
-    rows = join_summary(pivot_answers(responses, columns), units.withColumn("silent", F.isnull(LAST_SLICE)), "full")
+    pivoted = pivot_answers(responses, columns)
+    units = contributors.select(UNIT, *q.UNIT_COLUMNS).distinct().join(summarise_units(pivoted), UNIT, "left")
+    rows = join_summary(pivoted, units.withColumn("silent", F.isnull(LATER_SLICES)), "full")
     return rows.where("instance IS NOT NULL OR silent").selectExpr(
         *ROW_KEY, f"{SURVEY_TYPE} AS survey_type", *q.UNIT_COLUMNS, *columns
     )
 
 
+def assemble_by_year(
+    contributors: DataFrame, responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMNS
+) -> DataFrame:
+    """Like ``assemble_responses`` for inputs that span several years, whose answers and contributors never meet."""
+    yearly = {UNIT: f"struct({PERIOD_YEAR} AS year, {UNIT} AS unit)"}
+    rows = assemble_responses(with_columns(contributors, yearly), with_columns(responses, yearly), columns)
+    return with_columns(rows, {UNIT: f"{UNIT}.unit"})
+
+
 def survey_rows(responses: DataFrame, survey_type: str) -> DataFrame:
     """The rows of the units that belong to one survey, going by their head row's legal status."""
-    units = summarise_units(responses, head=from_head(["legalstatus"])).select(UNIT, LAST_SLICE, "head.*")
+    units = summarise_units(responses, head=from_head(["legalstatus"])).select(UNIT, LATER_SLICES, "head.*")
     return join_summary(responses, units.where(POPULATIONS[survey_type]), "semi")
 
 
@@ -103,14 +104,15 @@ def harmonise_postcodes(rows: DataFrame, directory: DataFrame | None) -> DataFra
 
 def unlisted_postcodes(rows: DataFrame, directory: DataFrame) -> DataFrame:
     """One row for each row whose postcode is missing or not in the directory, with the text as typed."""
-    return rows.selectExpr(
+    typed = rows.selectExpr(
         *ROW_KEY,
         "formtype",
         "legalstatus",
         "coalesce(q601, referencepostcode) AS incorrect_postcode",
         f"{ROW_POSTCODE} AS standard_postcode",
         "if(q601 IS NULL, 'referencepostcode', 'q601') AS postcode_source",
-    ).join(broadcast_if_small(directory.select("pcd2")), F.expr("standard_postcode = pcd2"), "anti")
+    )
+    return add_local_area(typed, directory, "standard_postcode").where("postcode IS NULL").select(*typed.columns)
 
 
 def require_one_spelling(rows: DataFrame, name: str) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
+from grossup.errors import DataError
 from grossup.functions import predicates as is_
 from grossup.functions.codes import COUNTRY, DIVISION
 from grossup.functions.measures import or_zero, total
@@ -169,8 +170,11 @@ def curated_measures(
 ) -> DataFrame:
     """Unweighted sums as rows of ``output_measure`` and ``output_value``, stamped with where they came from.
 
-    ``measures`` maps each published name to its column. A null in one of them fails the job.
+    ``measures`` maps each published name to its column. A null in one of them fails the job, and so
+    does having no rows, which would publish nothing as if it were a result.
     """
+    if rows.isEmpty():
+        raise DataError("cannot publish: there are no rows to total")
 
     def checked(column: str) -> str:
         return f"coalesce({quoted(column)}, raise_error({literal(f'cannot publish: {column} has nulls')}))"

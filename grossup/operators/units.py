@@ -19,7 +19,9 @@ from grossup.sources.sizes import is_small
 INSTANCES_PER_SLICE = 64
 SLICES = 16_384
 SLICE = f"pmod(coalesce(instance, 0) div {INSTANCES_PER_SLICE}, {SLICES})"
-LAST_SLICE = "last_slice"
+
+# The column of a summary that lists the slices, besides the first, in which the unit has rows.
+LATER_SLICES = "later_slices"
 
 # Sorts a null instance last.
 INSTANCE_ORDER = "coalesce(instance, 9223372036854775807L)"
@@ -42,13 +44,13 @@ def head_rows(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def summarise_units(rows: DataFrame, measures: Mapping[str, str] | None = None, /, **more: str) -> DataFrame:
     """One row per unit with the named aggregates, ready for ``join_summary``."""
-    return aggregate(rows, [UNIT], measures, **more, **{LAST_SLICE: f"max({SLICE})"})
+    return aggregate(rows, [UNIT], measures, **more, **{LATER_SLICES: f"collect_set(nullif({SLICE}, 0))"})
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, how: str = "inner") -> DataFrame:
     """Join a summary back to rows whose instances are among those that it was made from."""
     if how != "full" and is_small(summary):
-        return rows.join(F.broadcast(summary.drop(LAST_SLICE)), UNIT, how)
+        return rows.join(F.broadcast(summary.drop(LATER_SLICES)), UNIT, how)
     return _join_salted(rows, summary, how)
 
 
@@ -65,7 +67,7 @@ def join_units(rows: DataFrame, units: DataFrame, how: str = "left", extent: Dat
 
 
 def _join_salted(rows: DataFrame, units: DataFrame, how: str) -> DataFrame:
-    copies = with_columns(units, slice=f"explode(sequence(0L, coalesce({LAST_SLICE}, 0L)))").drop(LAST_SLICE)
+    copies = with_columns(units, slice=f"explode(array(0L) || coalesce({LATER_SLICES}, array()))").drop(LATER_SLICES)
     if how == "inner":
         # Left to choose, Spark may broadcast the rows instead, and the large unit's would all meet in one task.
         copies = copies.hint("merge")

@@ -99,6 +99,14 @@ def test_a_robust_mean_that_runs_out_of_steps_is_flagged(spark):
     assert values(found, "centre", "converged") == [(pytest.approx(huber(numbers, steps=2)), False)]
 
 
+def test_neither_iteration_limits_the_number_of_groups(spark):
+    rows = spark.range(2 * 110_000).selectExpr("id AS reference", "id div 2 AS grp", "double(id) AS value")
+    centres = robust.huber_means(rows, "grp")
+    assert centres.where("converged AND centre = 2 * grp + 0.5").count() == 110_000
+    raked = rake(rows.selectExpr("*", "grp % 7 AS band"), "reference % 2 = 0", ["grp", "band"])
+    assert (raked.iterations, raked.respondents.where("weight = 2").count()) == (1, 110_000)
+
+
 def holds_rank_near(ordered, value, level, slack):
     lowest, highest = bisect.bisect_left(ordered, value) + 1, bisect.bisect_right(ordered, value)
     room = slack * len(ordered) + 1

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from grossup.operators.frames import spreads_evenly, thin_copies
+from grossup.operators import staging
+from grossup.operators.frames import join_spread
 from grossup.operators.lookups import add_local_area
 from grossup.operators.ranking import exact_medians, rank_within, trim_by_rank
-from grossup.operators.staging import pivot_answers
 from grossup.operators.units import first_answer, head_rows, join_summary, join_units, summarise_units
 from grossup.settings import Trim
 from tests.support import assert_same_rows, frame, spark_settings, values
@@ -94,23 +94,27 @@ def test_a_salted_join_equals_a_plain_one(spark, one_large_unit, at_scale, how):
     assert_same_rows(join_units(one_large_unit, units, how), one_large_unit.join(units, "reference", how))
 
 
-def test_a_hot_postcode_is_split_by_adaptive_execution(spark, at_scale, capsys):
-    rows = spark.range(60_000, numPartitions=8).selectExpr(
-        "xxhash64(id) AS id", "if(id % 10 > 0, 'hot', string(id)) AS typed"
-    )
+@pytest.mark.parametrize("hot", ["'7'", "NULL"])
+def test_a_hot_or_null_postcode_is_spread_over_the_tasks(spark, one_large_unit, at_scale, hot):
     directory = spark.range(1000).selectExpr("string(id) AS pcd2", "'north' AS itl")
-    small_tasks = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
-    }
-    with spark_settings(spark, small_tasks):
-        located = add_local_area(rows, directory, "typed")
-        assert located.toArrow().num_rows == 60_000
-        located.explain()
-    assert "skew=true" in capsys.readouterr().out
-
-
-def test_a_mass_of_copies_of_one_answer_is_reduced_before_it_is_shuffled(spark, capsys):
+    located = add_local_area(one_large_unit, directory, f"if(reference = 1, {hot}, string(reference))")
+    assert located.where("itl = 'north'").count() == 998 + (20_000 if hot != "NULL" else 0)
+    assert largest_task_share(located.where("itl IS NULL OR postcode IS NOT NULL")) < 0.2
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_spread_join_equals_a_plain_one(spark, one_large_unit, at_scale, how):
+    table = spark.range(1, 12_000, 2).selectExpr("id AS reference", "explode(array('x', 'y')) AS product")
+    joined = join_spread(one_large_unit, table, ["reference"], ["instance"], how)
+    assert_same_rows(joined, one_large_unit.join(table, "reference", how))
+
+
+def test_a_unit_is_copied_only_for_the_slices_that_it_uses(spark):
+    rows = spark.range(1).selectExpr("1L AS reference", "explode(array(0L, 5L, 999999L)) AS instance")
+    assert values(summarise_units(rows)) == [(1, [999_999 // 64])]
+
+
+def test_a_mass_of_copies_of_one_answer_is_reduced_before_it_is_shuffled(spark, capsys, monkeypatch):
     answers = spark.range(30_000, numPartitions=4).selectExpr(
         "if(id < 20000, 0, id) AS reference",
         "0L AS instance",
@@ -118,21 +122,14 @@ def test_a_mass_of_copies_of_one_answer_is_reduced_before_it_is_shuffled(spark,
         "string(id) AS response",
         "timestamp_seconds(30000 - id) AS createddate",
     )
-    assert spreads_evenly(answers.where("reference > 0"), ["reference", "instance"])
-    pivoted = pivot_answers(answers)
+    monkeypatch.setattr(staging, "materialise", lambda rows, _: rows)
+    pivoted = staging.pivot_answers(answers)
     pivoted.explain()
-    assert "REPARTITION" not in capsys.readouterr().out
+    *_, before_any_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "partial_min" in before_any_shuffle
     assert values(pivoted, "reference", "q211")[:2] == [(0, 19999.0), (20000, 20000.0)]
 
 
-def test_copies_are_merged_before_a_join_only_where_they_are_a_mass(spark):
-    def count_after_thinning(copies):
-        rows = spark.range(20_000).selectExpr(f"greatest(id, {copies - 1}) AS reference")
-        return thin_copies(rows, ["reference"]).count()
-
-    assert (count_after_thinning(3), count_after_thinning(10_000)) == (20_000, 10_001)
-
-
 def test_the_head_row_has_the_lowest_instance_and_null_sorts_last(spark):
     schema = {"reference": "string", "instance": "bigint", "status": "string"}
     cells = [("a", None, "last"), ("a", 2, "second"), ("a", 1, None), ("b", None, "only")]
