@@ -8,6 +8,12 @@ from grossup.questionnaire import BUSINESS, NONPROFIT
 
 EXISTING_CHOICES = ("refuse", "reuse", "replace")
 
+# No stage table depends on these.
+INCIDENTAL_SETTINGS = frozenset(
+    """folder layout_folder year run run_date outputs existing seed strict
+    stream_batch_bytes stream_buckets state_partitions""".split()
+)
+
 
 @dataclass(frozen=True)
 class Clips:
@@ -47,6 +53,8 @@ class Settings:
         frozen_version: Start from this version frozen in ``folder``, not from the input ``frozen_responses``.
         from_snapshot: Estimate from the latest snapshot, not from a frozen version.
         review_folder: Take the marked review files from here as CSV, not from the input ``analyst_edits``.
+        layout_folder: An export is written under the layout in this folder's ``<output>.csv``, if there is one.
+        text_references: Units are identified by any text, and not by whole numbers.
         survey_type: ``business`` or ``nonprofit``.
         year, run, run_date: Name the output files and stamp frozen versions. Repeat ``run`` only to restart it.
         clips: Outlier shares.
@@ -63,12 +71,17 @@ class Settings:
         existing: What the table-per-stage estimate does about finished tables: ``refuse``, ``reuse`` or ``replace``.
         seed: Fixes the bootstrap's draws and the models' folds.
         strict: Stop on faulty data instead of setting it aside and reporting it.
+        stream_batch_bytes: The most input that a stream takes in one batch while it catches up.
+        stream_buckets: Into how many parts, by key, a new stream divides its tables. A batch rewrites one.
+        state_partitions: Over how many tasks a new stream spreads its state. It cannot change this later.
     """
 
     folder: str | None = None
     frozen_version: int | None = None
     from_snapshot: bool = False
     review_folder: str | None = None
+    layout_folder: str | None = None
+    text_references: bool = False
     survey_type: str = BUSINESS
     year: int = 2023
     run: int = 2
@@ -90,6 +103,9 @@ class Settings:
     existing: str = "refuse"
     seed: int = 0
     strict: bool = False
+    stream_batch_bytes: int = 8 << 30
+    stream_buckets: int = 8
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         if self.survey_type not in (BUSINESS, NONPROFIT):
@@ -100,6 +116,8 @@ class Settings:
             raise SettingsError(f"run must be positive, not {self.run}")
         if self.least_ratios < 1 or self.expansion_donors < 0 or self.seed < 0:
             raise SettingsError("least_ratios must be positive, and expansion_donors and seed must not be negative")
+        if any(size < 1 for size in (self.stream_batch_bytes, self.stream_buckets, self.state_partitions or 1)):
+            raise SettingsError("a stream's batch size, buckets and partitions must be positive")
         if self.existing not in EXISTING_CHOICES:
             raise SettingsError(f"existing must be one of {EXISTING_CHOICES}, not {self.existing!r}")
 
@@ -115,8 +133,11 @@ class Settings:
     @property
     def method(self) -> dict[str, str]:
         """The choices that stage tables depend on, and that a restart must therefore repeat."""
-        incidental = ("folder", "year", "run", "run_date", "outputs", "existing", "seed", "strict")
-        return {name: str(value) for name, value in asdict(self).items() if name not in incidental}
+        return {name: str(value) for name, value in asdict(self).items() if name not in INCIDENTAL_SETTINGS}
+
+    def live(self) -> "Settings":
+        """The same run from the latest snapshot, with all the analysts' corrections."""
+        return replace(self, from_snapshot=True, constructions=True, reference_list=True, postcode_corrections=True)
 
     def for_survey(self, survey_type: str) -> "Settings":
         return replace(self, survey_type=survey_type)

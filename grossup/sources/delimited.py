@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossup.errors import DataError
-from grossup.functions.sql import array_of, literal, quoted
+from grossup.functions.sql import all_of, array_of, literal, quoted
 from grossup.sources.files import Location
-from grossup.sources.schemas import Schema, conform, require_columns
+from grossup.sources.schemas import Schema, conform, ddl, require_columns
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -50,19 +50,30 @@ def write_csv(
 
 
 def write_labelled_csv(rows: DataFrame, path: str, labels: Mapping[str, str]) -> None:
-    """Write CSV files that each start with a row of labels above the row of column codes.
+    """Write CSV files that each start with a row of labels above the row of column codes, even if there are no rows.
 
-    The labels are the header, and each task puts the codes in front of its first row. A column
-    without a label is labelled with its code.
+    Each task puts both in front of its first row. A column without a label is labelled with its code.
     """
-    codes = array_of(map(literal, rows.columns))
-    cells = array_of(f"string({quoted(name)})" for name in rows.columns)
+    header = [array_of(literal(names.get(name, name)) for name in rows.columns) for names in (labels, {})]
+    cells = rows.selectExpr(array_of(f"string({quoted(name)})" for name in rows.columns) + " AS cells")
+    # Spark's first task writes a file even without rows. This row, itself unwritten, gives that file its header.
+    placeholder = rows.sparkSession.range(1, numPartitions=1).selectExpr("CAST(NULL AS array<string>) AS cells")
     lines = (
-        rows.selectExpr(f"{cells} AS cells", "monotonically_increasing_id() AS position")
-        .selectExpr(f"explode(if(position % shiftleft(1L, 33) = 0, array({codes}, cells), array(cells))) AS cells")
-        .selectExpr(*(f"cells[{i}] AS {quoted(labels.get(name, name))}" for i, name in enumerate(rows.columns)))
+        placeholder.union(cells)
+        .withColumn("is_first", F.expr("monotonically_increasing_id() % shiftleft(1L, 33) = 0"))
+        .selectExpr(f"explode(if(is_first, {array_of([*header, 'cells'])}, array(cells))) AS cells")
+        .where("cells IS NOT NULL")
+        .selectExpr(*(f"cells[{place}] AS {quoted(name)}" for place, name in enumerate(rows.columns)))
     )
-    lines.write.options(**DIALECT, maxRecordsPerFile=0).csv(path)
+    lines.write.options(**DIALECT, maxRecordsPerFile=0).csv(path, header=False)
+
+
+def read_labelled_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """The typed rows that ``write_labelled_csv`` wrote with the columns of ``schema``, without the header rows."""
+    reader = spark.read.options(**DIALECT, multiLine=True, nullValue=UNUSED_TEXT)
+    cells = reader.csv(path, ddl(dict.fromkeys(schema, "string")))
+    is_codes = all_of(*(f"{quoted(name)} <=> {literal(name)}" for name in schema))
+    return conform(cells.where(f"NOT {is_codes}"), schema)
 
 
 def read_cells(spark: SparkSession, path: str, keep_empty_text: bool = True) -> DataFrame:

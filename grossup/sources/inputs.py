@@ -6,7 +6,11 @@ from grossup.errors import DataError
 from grossup.functions.sql import is_in
 from grossup.sources.delimited import read_cells
 from grossup.sources.files import Location
-from grossup.sources.schemas import TABLES, conform, require_columns
+from grossup.sources.schemas import TABLES, Schema, conform, require_columns, with_references
+from grossup.sources.scratch import materialise
+
+# The folder of a JSON snapshot, which may lie beside the tables.
+SNAPSHOT = "snapshot"
 
 
 class Inputs:
@@ -16,15 +20,19 @@ class Inputs:
     column is an error that names it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, text_references: bool = False):
         self.spark = spark
+        self.text_references = text_references
         self.folder = Location(spark, folder)
         self._tables: dict[str, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}
+        self._delimited: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
-            self._tables[name] = conform(self.raw(name), TABLES[name])
+            rows = conform(self.raw(name), self.declared(TABLES[name]))
+            # A CSV file may hold quoted line breaks and so cannot be split. It is parsed once, not at every scan.
+            self._tables[name] = materialise(rows, name) if name in self._delimited else rows
         return self._tables[name]
 
     def __contains__(self, name: str) -> bool:
@@ -34,6 +42,15 @@ class Inputs:
         """Let ``rows`` stand in for one of the folder's tables."""
         self._tables[name] = rows
 
+    def declared(self, schema: Schema) -> Schema:
+        """A layout with the type of unit reference that these inputs use."""
+        return with_references(schema, "string") if self.text_references else schema
+
+    def identity(self) -> dict[str, str | None]:
+        """A stamp of each input, which tells whether a stored table was built from these very files."""
+        names = [name for name in self.folder.children() if name.partition(".")[0] in (*TABLES, SNAPSHOT)]
+        return {name: (self.folder / name).stamp() for name in names}
+
     def raw(self, name: str) -> DataFrame:
         """The checked table as it was stored, undeclared columns included."""
         if name not in self._raw:
@@ -47,6 +64,7 @@ class Inputs:
         if parquet.exists():
             return self.spark.read.parquet(parquet.path)
         if csv.exists():
+            self._delimited.add(name)
             return read_cells(self.spark, csv.path)
         raise DataError(f"table {name} is missing from {self.folder}")
 

@@ -106,6 +106,11 @@ def required(table: str) -> Schema:
     return {name: data_type for name, data_type in TABLES[table].items() if name not in OPTIONAL_COLUMNS}
 
 
+def with_references(schema: Schema, data_type: str) -> Schema:
+    """The layout with its unit references of another type."""
+    return {name: data_type if name in UNIT_KEYS else declared for name, declared in schema.items()}
+
+
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in schema.items())
@@ -135,7 +140,7 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
         cell = quoted(name)
         value = read_as(cell, data_type) if found[name] == "string" else f"try_cast({cell} AS {data_type})"
         if name in UNIT_KEYS and found[name] != data_type:
-            failure = f"raise_error(concat('{name} is not a whole number: ', string({cell})))"
+            failure = f"raise_error(concat('{name} is not a whole number: ', string({cell}), '; see text_references'))"
             return f"coalesce({value}, if({is_blank(f'string({cell})')}, NULL, {failure}))"
         return value
 

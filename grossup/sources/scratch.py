@@ -59,21 +59,22 @@ def materialise(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def releasing_scratch[**P](function: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+def releasing_scratch[**P, R: DataFrame | None](function: Callable[P, R]) -> Callable[P, R]:
     """When ``function`` returns, remove the scratch folders that it made and that its result doesn't read.
 
     It must leave no other DataFrame behind.
     """
 
     @wraps(function)
-    def call(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+    def call(*args: P.args, **kwargs: P.kwargs) -> R:
         folders: list[Location] = []
         outer = _made.set(folders)
         try:
             result = function(*args, **kwargs)
         finally:
             _made.reset(outer)
-        in_use = {part for file in result.inputFiles() for part in file.split("/")}
+        files = [] if result is None else result.inputFiles()
+        in_use = {part for file in files for part in file.split("/")}
         for folder in folders:
             if folder.name in in_use:
                 _made.get([]).append(folder)

@@ -1,40 +1,40 @@
-"""Parquet tables that a stopped job can neither damage nor leave looking finished."""
+"""Stored tables. Each is a plain folder of Parquet that any reader can open, with a small receipt inside."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from grossup.errors import DataError, TableExistsError
 from grossup.functions.sql import Scalar, all_of, literal, quoted
 from grossup.sources.files import Location
 
-WRITE = "write_no"
 RECEIPT = "_finished.json"
 
 
 class StoredTable:
-    """A folder of numbered Parquet writes, none of which is ever changed or removed.
+    """A table that a stopped job cannot leave looking finished: it counts once its receipt follows its files.
 
-    A write counts once its receipt exists. The latest receipt says which writes make up the
-    table, so replacing data only stops it from being read. There is one writer at a time.
+    No file is ever overwritten or deleted. After a stop, or to replace the table, it is written again beside
+    the first folder, as ``<name>.2`` and so on, and the last finished one counts. There is one writer at a time.
     """
 
-    def __init__(self, location: Location, rows_per_file: int | None = None):
+    def __init__(self, location: Location):
         self.location = location
-        self.write_options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        self._writes_seen = 0
 
     def exists(self) -> bool:
         return self.receipt() is not None
 
     def receipt(self) -> dict[str, Any] | None:
         """What the last finished write recorded."""
-        for number in range(self._last_write(), 0, -1):
-            if receipt := (self._folder(number) / RECEIPT).read_json():
-                return receipt
-        return None
+        receipts = ((self._folder(number) / RECEIPT).read_json() for number in range(self._writes_begun(), 0, -1))
+        return next(filter(None, receipts), None)
+
+    def folder(self) -> Location:
+        """Where the current rows are."""
+        return self._folder(self._current()["write"])
 
     def read(self) -> DataFrame:
         """The table as of now, with the columns and types that it was created with."""
@@ -44,36 +44,50 @@ class StoredTable:
         """Store ``rows`` as the whole table, in one subfolder for each value of ``split_by``."""
         if not replace and self.exists():
             raise TableExistsError(f"table {self.location} exists already")
-        empty = {"schema": rows.schema.jsonValue(), "split_by": list(split_by), "writes": [], "retired": []}
-        return self._write(rows, {**empty, **notes})
+        number = self.write_files(rows, split_by)
+        receipt = {"schema": rows.schema.jsonValue(), "split_by": list(split_by), "write": number, **notes}
+        (self._folder(number) / RECEIPT).write_json(receipt)
+        return self._scan(receipt)
+
+    def write_files(self, rows: DataFrame, split_by: Sequence[str] = ()) -> int:
+        """The first half of ``create``: the data files, which count for nothing until their receipt follows."""
+        number = self._writes_begun() + 1
+        rows.write.partitionBy(*split_by).parquet(self._folder(number).path)
+        return number
 
-    def append(self, rows: DataFrame, **notes: Any) -> DataFrame:
+    def append(self, rows: DataFrame) -> DataFrame:
         """Add rows that have the table's columns and types."""
-        return self._write(rows, {**self._accepting(rows), **notes})
+        receipt = self._current()
+        self._conforming(rows).write.partitionBy(*receipt["split_by"]).parquet(self.folder().path, mode="append")
+        return self._scan(receipt)
 
     def replace_slice(self, rows: DataFrame, **where: Scalar) -> DataFrame:
-        """Replace the slice with these ``split_by`` values by the ``rows`` that belong to it."""
-        receipt = self._accepting(rows)
-        if not where or not set(where) <= set(receipt["split_by"]):
-            raise DataError(f"table {self.location} is divided by {receipt['split_by']}, not {list(where)}")
-        retired = {"until": receipt["writes"][-1], "slice": where}
-        return self._write(rows.where(_in_slice(where)), {**receipt, "retired": [*receipt["retired"], retired]})
+        """Replace the subfolder with these leading ``split_by`` values by the ``rows`` that belong to it.
 
-    def write_files(self, rows: DataFrame, split_by: Sequence[str] = ()) -> int:
-        """The first half of every write: the data files, which count for nothing until their receipt follows."""
-        number = self._last_write() + 1
-        rows.write.options(**self.write_options).partitionBy(*split_by).parquet(self._folder(number).path)
-        return number
+        The new rows are written first and then moved in. The old ones are kept under ``<name>.replaced``.
+        """
+        receipt = self._current()
+        named, others = receipt["split_by"][: len(where)], receipt["split_by"][len(where) :]
+        if not where or set(where) != set(named):
+            raise DataError(f"table {self.location} is divided by {receipt['split_by']}, not {list(where)}")
+        in_slice = all_of(*(f"{quoted(column)} <=> {literal(value)}" for column, value in where.items()))
+        current = reduce(lambda folder, column: folder.partition(column, where[column]), named, self.folder())
+
+        history = Location(self.location.spark, f"{self.location}.replaced")
+        change = history / f"change-{history.last_number('change-') + 1}"
+        self._conforming(rows).where(in_slice).drop(*named).write.partitionBy(*others).parquet((change / "new").path)
+        if current.exists():
+            current.move_to(change / "old")
+        (change / "new").move_to(current)
+        return self._scan(receipt)
 
     def _folder(self, number: int) -> Location:
-        return self.location / f"{WRITE}={number}"
+        return self.location if number == 1 else Location(self.location.spark, f"{self.location}.{number}")
 
-    def _last_write(self) -> int:
-        """The highest write begun. A stream makes very many, so the folder is listed only until one is found."""
-        number = self._writes_seen or self.location.last_number(f"{WRITE}=")
+    def _writes_begun(self) -> int:
+        number = 0
         while self._folder(number + 1).exists():
             number += 1
-        self._writes_seen = number
         return number
 
     def _current(self) -> dict[str, Any]:
@@ -82,28 +96,21 @@ class StoredTable:
             raise DataError(f"table {self.location} does not exist")
         return receipt
 
-    def _accepting(self, rows: DataFrame) -> dict[str, Any]:
-        receipt = self._current()
-        stored = {(field.name, field.dataType.simpleString()) for field in StructType.fromJson(receipt["schema"])}
-        if mismatched := sorted({name for name, _ in stored.symmetric_difference(rows.dtypes)}):
+    def _conforming(self, rows: DataFrame) -> DataFrame:
+        stored = self.read()
+        if mismatched := sorted({name for name, _ in set(stored.dtypes).symmetric_difference(rows.dtypes)}):
             raise DataError(f"rows differ from table {self.location} in columns: {', '.join(mismatched)}")
-        return receipt
-
-    def _write(self, rows: DataFrame, receipt: dict[str, Any]) -> DataFrame:
-        number = self.write_files(rows, receipt["split_by"])
-        receipt = {**receipt, "writes": [*receipt["writes"], number]}
-        (self._folder(number) / RECEIPT).write_json(receipt)
-        return self._scan(receipt)
+        return rows.selectExpr(*map(quoted, stored.columns))
 
     def _scan(self, receipt: dict[str, Any]) -> DataFrame:
         schema = StructType.fromJson(receipt["schema"])
-        reader = self.location.spark.read.schema(StructType([*schema, StructField(WRITE, LongType())]))
-        folders = [self._folder(number).path for number in receipt["writes"]]
-        rows = reader.option("basePath", self.location.path).parquet(*folders)
-        for retired in receipt["retired"]:
-            rows = rows.where(f"NOT ({WRITE} <= {retired['until']} AND {_in_slice(retired['slice'])})")
+        rows = self.location.spark.read.schema(schema).parquet(self._folder(receipt["write"]).path)
         return rows.selectExpr(*map(quoted, schema.names))
 
 
-def _in_slice(values: dict[str, Scalar]) -> str:
-    return all_of(*(f"{quoted(column)} <=> {literal(value)}" for column, value in values.items()))
+def read_stored(location: Location) -> DataFrame:
+    """A table that a job has stored, or any other Parquet table."""
+    if not location.exists():
+        raise DataError(f"table {location} does not exist")
+    table = StoredTable(location)
+    return table.read() if table.exists() else location.spark.read.parquet(location.path)

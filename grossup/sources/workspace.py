@@ -1,17 +1,20 @@
 """The folder that a job writes to."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import cache, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grossup.errors import DataError, SettingsError
+from grossup.functions.sql import all_of, literal, quoted
 from grossup.settings import Settings
-from grossup.sources.delimited import LANDING_CODEC, read_csv, write_csv
+from grossup.sources.delimited import LANDING_CODEC, read_csv, write_csv, write_labelled_csv
 from grossup.sources.files import Location
-from grossup.sources.schemas import TABLES
+from grossup.sources.layouts import Layout
+from grossup.sources.schemas import Schema
 from grossup.sources.scratch import fresh_path
 from grossup.sources.stored import StoredTable
 
@@ -24,16 +27,22 @@ def observed(rows: DataFrame, **figures: str) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in figures.items())), observation
 
 
+def differences(recorded: Mapping[str, Any], current: Mapping[str, Any]) -> str:
+    """The names whose values differ, or that only one side has."""
+    return ", ".join(sorted(name for name in {*recorded, *current} if recorded.get(name) != current.get(name)))
+
+
 class Workspace:
     """Stage tables, which a restarted job reuses, and exported files, which it writes afresh.
 
     Tables go under ``tables/``. Each start of a job exports to its own ``files-<n>/``, so files
-    that were handed out earlier never change.
+    that were handed out earlier never change. ``identify`` gives the stamps of the job's inputs.
     """
 
-    def __init__(self, spark: SparkSession, settings: Settings):
+    def __init__(self, spark: SparkSession, settings: Settings, identify: Callable[[], dict[str, Any]] = dict):
         self.spark = spark
         self.settings = settings
+        self.identify = cache(identify)
         self.folder = Location(spark, settings.folder or fresh_path(spark, "run"))
         self.files = self.folder / f"files-{self.folder.last_number('files-') + 1}"
         self.files.make_folder()
@@ -46,37 +55,79 @@ class Workspace:
         settings = self.settings
         return self.table(f"{settings.survey_type}_{settings.year}_v{settings.run}/{name}")
 
-    def resume(self, name: str, build: Callable[[], DataFrame], split_by: Sequence[str] = ()) -> DataFrame:
+    def resume(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """A stage's table, built only if no earlier start of this run has finished it."""
-        table = self.stage_table(name)
+        return self.resume_table(self.stage_table(name), build)
+
+    def resume_table(self, table: StoredTable, build: Callable[[], DataFrame]) -> DataFrame:
+        """Reuse a finished table or build it. One that was built with other settings or inputs is refused."""
+        origin = {"settings": self.settings.method, "inputs": self.identify()}
         receipt = table.receipt()
         if receipt is None:
-            return table.create(build(), split_by, method=self.settings.method)
-        if receipt.get("method") != self.settings.method:
-            raise SettingsError(f"table {table.location} was built with other settings; take a new run number")
+            return table.create(build(), **origin)
+        for what, current in origin.items():
+            if changed := differences(receipt.get(what, {}), current):
+                raise SettingsError(f"{table.location} was built with other {what} ({changed}); take a new run number")
         log.info("reusing table %s", table.location)
         return table.read()
 
     def export_path(self, name: str) -> str:
         return (self.files / self.settings.file_name(name)).path
 
-    def export(self, name: str, rows: DataFrame, order: Sequence[str] = (), split_by: Sequence[str] = ()) -> str:
-        """Write CSV named by year, ``name``, date and run, and return its path."""
-        path = self.export_path(name)
-        write_csv(rows, path, order, split_by)
+    def export(
+        self,
+        name: str,
+        rows: DataFrame,
+        order: Sequence[str] = (),
+        split_by: Sequence[str] = (),
+        labels: Mapping[str, str] | None = None,
+        layout: Layout | None = None,
+    ) -> str:
+        """Write CSV named by year, ``name``, date and run, and return its path.
+
+        A ``layout``, or else the layout folder's file of that name, replaces the columns and ``labels``.
+        """
+        path, layout = self.export_path(name), layout or self._supplied_layout(name)
+        if not (layout or labels):
+            write_csv(rows, path, order, split_by)
+            return path
+        # Exports are split only by a few codes, such as the scope.
+        parts = [part.asDict() for part in rows.select(*split_by).distinct().collect()] if split_by else []
+        for part in parts or [{}]:
+            folder = reduce(lambda parent, cell: parent.partition(*cell), part.items(), Location(self.spark, path))
+            lines = rows.where(all_of(*(f"{quoted(column)} <=> {literal(value)}" for column, value in part.items())))
+            lines = lines.orderBy(*map(F.asc_nulls_last, order)) if order else lines
+            lines, headings = (layout.apply(lines), layout.labels) if layout else (lines, labels)
+            if headings:
+                write_labelled_csv(lines, folder.path, headings)
+            else:
+                write_csv(lines, folder.path)
         return path
 
-    def land(self, name: str, rows: DataFrame) -> DataFrame:
+    def _supplied_layout(self, name: str) -> Layout | None:
+        if self.settings.layout_folder is None:
+            return None
+        folder = Location(self.spark, self.settings.layout_folder)
+        if not folder.exists():
+            raise SettingsError(f"the layout folder {folder} does not exist")
+        return Layout(folder / f"{name}.csv") if (folder / f"{name}.csv").exists() else None
+
+    def land(self, name: str, rows: DataFrame, schema: Schema) -> DataFrame:
         """Keep a CSV copy of an input as it was received, and read the job's input from that copy."""
         path = (self.files / "landed" / f"{name}.csv").path
         write_csv(rows, path, compression=LANDING_CODEC)
-        return read_csv(self.spark, path, TABLES[name])
+        return read_csv(self.spark, path, schema)
 
     def report(self, name: str, **figures: Any) -> None:
         """Log a few figures and keep them as ``<name>.json``."""
         log.info("%s: %s", name, figures)
         (self.files / f"{name}.json").write_json(figures)
 
+    def report_columns(self, old: DataFrame, new: DataFrame) -> None:
+        """Report the columns that only one of two compared tables has."""
+        before, after = set(old.columns), set(new.columns)
+        self.report("columns_in_one_run", old_only=sorted(before - after), new_only=sorted(after - before))
+
     def report_rows(self, name: str, rows: DataFrame, split_by: Sequence[str] = (), **figures: str) -> dict[str, Any]:
         """Export rows, and report how many there are along with any further aggregates of them."""
         counted, observation = observed(rows, row_count="count(*)", **figures)

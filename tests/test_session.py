@@ -13,7 +13,8 @@ def test_a_sessions_own_settings_are_respected(spark):
     session = spark.newSession()
     session.conf.set(SETTING, "12345")
     tune(session)
-    with tuned_for_streaming(session):
+    with tuned_for_streaming(session, state_partitions=40):
+        assert session.conf.get("spark.sql.shuffle.partitions") == "40"
         assert "RocksDB" in session.conf.get(STATE_STORE)
     assert "RocksDB" not in session.conf.get(STATE_STORE)
     assert (session.conf.get(SETTING), session.conf.get("spark.sql.shuffle.partitions")) == ("12345", "8")

@@ -3,6 +3,7 @@
 import csv
 import json
 from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,9 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from grossup import DataError, Settings, SettingsError
+from grossup.session import together
 from grossup.sources.delimited import read_csv, write_csv, write_labelled_csv
 from grossup.sources.inputs import Inputs
-from grossup.sources.scratch import materialise, shared_folder
+from grossup.sources.scratch import materialise, releasing_scratch, shared_folder
 from grossup.sources.sizes import is_small
 from grossup.sources.snapshot import read_snapshot, write_snapshot
 from grossup.sources.workspace import Workspace
@@ -69,7 +71,7 @@ def test_every_labelled_file_has_labels_above_codes(spark, tmp_path):
     rows = spark.range(30, numPartitions=3).selectExpr("id AS q1", "double(NULL) AS q2")
     write_labelled_csv(rows, str(tmp_path / "out"), {"q1": "First, in full"})
     files = [list(csv.reader(file.read_text().splitlines())) for file in (tmp_path / "out").glob("part-*")]
-    assert [lines[:2] for lines in files] == [[["First, in full", "q2"], ["q1", "q2"]]] * 3
+    assert len(files) >= 3 and all(lines[:2] == [["First, in full", "q2"], ["q1", "q2"]] for lines in files)
     assert sorted(int(line[0]) for lines in files for line in lines[2:]) == list(range(30))
 
 
@@ -110,6 +112,19 @@ def test_intermediate_tables_go_to_the_sessions_shared_folder(spark):
     assert is_small(stored) and not is_small(spark.range(10))
 
 
+def test_a_step_releases_only_the_scratch_that_it_made_and_no_longer_needs(spark):
+    earlier = materialise(spark.range(3), "released_never")
+
+    @releasing_scratch
+    def step():
+        (halfway,) = together(spark, lambda: materialise(earlier, "released_halfway"))
+        return materialise(halfway, "released_result")
+
+    assert step().count() == 3
+    left = Path(shared_folder(spark)).glob("grossup/scratch/released_*")
+    assert sorted(folder.name.partition("-")[0] for folder in left) == ["released_never", "released_result"]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):

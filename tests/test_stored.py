@@ -1,5 +1,6 @@
-"""Stored tables are all-or-nothing and never touch earlier files."""
+"""Stored tables are plain Parquet, all-or-nothing, and never lose earlier files."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from grossup import DataError, TableExistsError
@@ -50,12 +51,14 @@ def test_an_append_must_have_the_same_columns_and_types(table, rows):
 
 def test_replacing_a_slice_is_repeatable_and_leaves_other_files_alone(table, rows, tmp_path):
     table.create(rows((2022, "a", 1.0), (2023, "a", 2.0), (2023, "b", 3.0), (None, "b", 4.0)), ["year", "kind"])
-    before = file_times(tmp_path)
+    others = {path: time for path, time in file_times(tmp_path).items() if "year=2023/kind=b" not in str(path)}
     for _ in range(2):
         replaced = table.replace_slice(rows((2023, "b", 30.0), (2022, "b", 99.0)), year=2023, kind="b")
         assert values(replaced, "amount") == [(1.0,), (2.0,), (4.0,), (30.0,)]
+    assert values(pq.read_table(tmp_path / "a table", columns=["amount"])) == values(replaced, "amount")
+    assert values(pq.read_table(tmp_path / "a table.replaced/change-1/old")) == [(3.0,)]
+    assert others.items() <= file_times(tmp_path).items()
     assert values(table.replace_slice(rows(), year=2023), "amount") == [(1.0,), (4.0,)]
-    assert before.items() <= file_times(tmp_path).items()
     with pytest.raises(DataError, match="is divided by"):
         table.replace_slice(rows(), amount=1.0)
 
@@ -66,7 +69,7 @@ def test_a_stopped_write_is_never_read(table, rows, tmp_path):
         table.create(
             rows((2023, "a", 1.0)).repartition(2).selectExpr("year", "string(raise_error('disk failed')) AS kind")
         )
-    (tmp_path / "a table" / "write_no=1" / "_finished.json").write_text('{"schema": {"ty')
+    (tmp_path / "a table" / "_finished.json").write_text('{"schema": {"ty')
     assert not table.exists()
     with pytest.raises(DataError, match="does not exist"):
         table.read()
