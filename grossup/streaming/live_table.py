@@ -1,37 +1,83 @@
-"""Exactly-once upserts from a stream into a Parquet table."""
+"""Exactly-once upserts from a stream into Parquet, at a cost that follows the batch and not the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from grossup.errors import DataError
+from grossup.sources.files import Location
 from grossup.sources.stored import StoredTable
 
-WRITES_BEFORE_COMPACTION = 32
+BUCKET = "bucket"
+
+
+def with_bucket(rows: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), buckets).cast("int"))
 
 
 class LiveTable:
-    """A stored table that takes each batch's changes as an append and resolves them by key when read.
+    """Each batch's changes, stored by a hash bucket of ``keys``, and merged by key when read.
 
-    A batch therefore costs its own size and not the table's. Now and then the changes are folded
-    into one write. Without ``resolve`` the table is a plain log.
+    With its changes, a batch also rewrites one bucket whole, taking the buckets in turn. So the last
+    ``buckets`` writes are the table, and an older one is removed if this object wrote it. Writes from before a
+    restart are left alone. ``merge`` reduces changes to a row per key, and rows that fail ``live`` are deletions.
     """
 
-    def __init__(self, stored: StoredTable, resolve: Callable[[DataFrame], DataFrame] = lambda changes: changes):
-        self.stored = stored
-        self.resolve = resolve
+    def __init__(
+        self,
+        location: Location,
+        keys: Sequence[str],
+        buckets: int,
+        merge: Callable[[DataFrame], DataFrame] = lambda changes: changes,
+        live: str = "true",
+    ):
+        self.location, self.keys, self.merge, self.live = location, keys, merge, live
+        self._last = location.last_number("write-")
+        if self._last and not self._write(self._last).exists():
+            self._last -= 1
+        receipt = self._write(self._last).receipt() or {"buckets": buckets, "batch_id": -1}
+        self.buckets, self._batch_id = receipt["buckets"], receipt["batch_id"]
+        self._written: dict[int, Location] = {}
+
+    def exists(self) -> bool:
+        return self._last > 0
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        return [row[BUCKET] for row in with_bucket(rows, self.keys, self.buckets).select(BUCKET).distinct().collect()]
 
-    def read(self) -> DataFrame:
-        return self.resolve(self.stored.read())
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current rows, of all buckets or of some. Use them before the next batch is applied."""
+        if not self.exists():
+            raise DataError(f"table {self.location} has had no batch yet")
+        return self.merge(self._changes(range(self.buckets) if buckets is None else buckets)).where(self.live)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         """Take in a batch, unless the table has it already because the stream is replaying it after a stop."""
-        receipt = self.stored.receipt()
-        if receipt is None:
-            self.stored.create(changes, batch_id=batch_id)
-        elif batch_id <= receipt["batch_id"]:
-            # The batch must still be computed, or stateful steps before it would not commit their state.
-            changes.write.format("noop").mode("append").save()
-        elif len(receipt["writes"]) >= WRITES_BEFORE_COMPACTION:
-            self.stored.create(self.resolve(self.stored.read().unionByName(changes)), replace=True, batch_id=batch_id)
-        else:
-            self.stored.append(changes, batch_id=batch_id)
+        if batch_id <= self._batch_id:
+            return
+        number = self._last + 1
+        whole = number % self.buckets
+        if self.exists():
+            changes = changes.unionByName(self._changes([whole]), allowMissingColumns=True)
+        merged = with_bucket(self.merge(changes), self.keys, self.buckets).where(f"{BUCKET} != {whole} OR {self.live}")
+        self._write(number).create(merged.hint("rebalance", BUCKET), [BUCKET], buckets=self.buckets, batch_id=batch_id)
+        self._last, self._batch_id = number, batch_id
+
+        self._written[number] = self._write(number).folder()
+        if superseded := self._written.pop(number - self.buckets, None):
+            file_system, own_write = superseded.resolve()
+            file_system.delete(own_write, True)
+
+    def _write(self, number: int) -> StoredTable:
+        return StoredTable(self.location / f"write-{number}")
+
+    def _changes(self, buckets: Sequence[int]) -> DataFrame:
+        """The stored rows of some buckets, each from the write that last held it whole."""
+        parts = []
+        for age in range(min(self.buckets, self._last)):
+            wanted = [bucket for bucket in buckets if age <= (self._last - bucket) % self.buckets]
+            if wanted or not parts:
+                parts.append(self._write(self._last - age).read().where(F.col(BUCKET).isin(wanted)))
+        return reduce(DataFrame.unionByName, parts).drop(BUCKET)
