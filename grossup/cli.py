@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grossup.errors import DataError, SettingsError, TableExistsError
 from grossup.plans import (
     analysis,
+    comparison,
     corrections,
     curated,
     estimation,
@@ -42,6 +43,7 @@ JOB_MODULES = (
     estimation,
     publication,
     full_run,
+    comparison,
     curated,
     storage,
     analysis,
@@ -49,6 +51,18 @@ JOB_MODULES = (
 )
 SWITCHES = tuple(name for name, value in vars(DEFAULTS).items() if isinstance(value, bool))
 
+# Options that only some jobs take, as parameters of the same name.
+JOB_OPTIONS = {
+    "old": {"help": "the earlier stored table to compare"},
+    "new": {"help": "the later stored table to compare"},
+    "keys": {"nargs": "+", "help": "the columns on which two runs are matched"},
+    "value": {"help": "the column whose sums are compared"},
+    "tolerance": {"type": float, "help": "how far apart two numbers may be and count as the same"},
+    "table": {"help": "the stored table to export"},
+    "layout": {"help": "CSV file of an export's columns"},
+    "rename_map": {"help": "CSV file of a historic extract's old and new column names"},
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every public function that is called as ``job(spark, data_dir, settings)``, by name."""
@@ -77,6 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--folder", help="where stage tables and files go; give it again to restart")
     parser.add_argument("--frozen-version", type=int, help="start from this version frozen in the folder")
     parser.add_argument("--review-folder", help="folder of marked amendments.csv, additions.csv and deletions.csv")
+    parser.add_argument("--layout-folder", help="folder of <output>.csv layouts that replace the usual columns")
     parser.add_argument("--survey-type", choices=(BUSINESS, NONPROFIT))
     parser.add_argument("--year", type=int)
     parser.add_argument("--run", type=int)
@@ -89,7 +104,10 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--existing", choices=EXISTING_CHOICES, help="what curated_statistics does with finished tables"
     )
-    parser.add_argument("--seed", type=int)
+    for number in ("seed", "stream-batch-bytes", "stream-buckets", "state-partitions"):
+        parser.add_argument(f"--{number}", type=int)
+    for option, details in JOB_OPTIONS.items():
+        parser.add_argument(f"--{option.replace('_', '-')}", **details)
     for switch in SWITCHES:
         parser.add_argument(f"--{switch.replace('_', '-')}", action=argparse.BooleanOptionalAction)
     return parser
@@ -102,6 +120,16 @@ def read_settings(arguments: argparse.Namespace) -> Settings:
     return Settings(**{name: builders[name](*value) if name in builders else value for name, value in chosen.items()})
 
 
+def read_job_options(arguments: argparse.Namespace) -> dict[str, object]:
+    """The job's own options. One that it doesn't take, or needs and lacks, is an error."""
+    options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
+    try:
+        inspect.signature(jobs()[arguments.job]).bind(None, arguments.data_dir, **options)
+    except TypeError as mismatch:
+        raise SettingsError(f"{arguments.job}: {mismatch}") from None
+    return options
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job. Returns 1, after logging the reason, if the job refuses its data or settings."""
     arguments = build_parser().parse_args(argv)
@@ -109,8 +137,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     log = logging.getLogger("grossup")
     log.setLevel(logging.INFO)
     try:
-        settings = read_settings(arguments)
-        result = jobs()[arguments.job](session_builder(arguments.job).getOrCreate(), arguments.data_dir, settings)
+        settings, options = read_settings(arguments), read_job_options(arguments)
+        spark = session_builder(arguments.job).getOrCreate()
+        result = jobs()[arguments.job](spark, arguments.data_dir, settings, **options)
     except (DataError, SettingsError, TableExistsError) as refusal:
         log.error("%s", refusal)
         return 1

@@ -13,6 +13,7 @@ from grossup.operators.changes import spend_revisions
 from grossup.operators.lookups import add_population
 from grossup.operators.raking import rake
 from grossup.operators.staging import assemble_responses
+from grossup.plans.corrections import starting_responses
 from grossup.plans.estimation import Estimate, PublishedEstimate
 from grossup.plans.run import Run
 from grossup.questionnaire import ROW_KEY, UNIT
@@ -45,7 +46,7 @@ def outlier_clip_sensitivity(spark: SparkSession, data_dir: str, settings: Setti
     """How the grossed-up short-form spend depends on the choice of outlier clips."""
     run = Run(spark, data_dir, settings)
     percents = list(product(UPPER_PERCENTS, LOWER_PERCENTS))
-    return weights.clip_sensitivity(run.frozen.where(is_.BUSINESS), run.inputs["cell_universe"], percents)
+    return weights.clip_sensitivity(starting_responses(run).where(is_.BUSINESS), run.inputs["cell_universe"], percents)
 
 
 def raked_response_weights(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -60,19 +61,20 @@ def raked_response_weights(spark: SparkSession, data_dir: str, settings: Setting
 def robust_growth_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Growth in spend by division of industry from an iterated robust mean, as a check on the trimmed links."""
     run = Run(spark, data_dir, settings)
-    centres = robust.huber_means(robust.log_growth(run.frozen, run.inputs["backdata"]), "division")
+    centres = robust.huber_means(robust.log_growth(starting_responses(run), run.inputs["backdata"]), "division")
     run.workspace.report_rows("unconverged_divisions", centres.where("NOT converged"))
     return centres.selectExpr("division", "value_count AS unit_count", "exp(centre) AS link")
 
 
 def approx_trim_bounds(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Preview each product class's trimming bounds and median without ranking its donors."""
-    return sketches.trim_bounds(Run(spark, data_dir, settings).frozen, settings.trim)
+    return sketches.trim_bounds(starting_responses(Run(spark, data_dir, settings)), settings.trim)
 
 
 def approx_outlier_cutoffs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The value above which a return would be clipped, by cell and question, for screening new returns."""
-    return sketches.outlier_cutoffs(Run(spark, data_dir, settings).frozen.where(is_.BUSINESS), settings.clips)
+    businesses = starting_responses(Run(spark, data_dir, settings)).where(is_.BUSINESS)
+    return sketches.outlier_cutoffs(businesses, settings.clips)
 
 
 def approx_question_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -83,7 +85,8 @@ def approx_question_coverage(spark: SparkSession, data_dir: str, settings: Setti
 def bootstrap_standard_errors(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The grossed-up short-form totals, with resampling standard errors and 95% intervals."""
     run = Run(spark, data_dir, settings)
-    sample = add_population(run.frozen.where(is_.BUSINESS).where(weights.SAMPLE), run.inputs["cell_universe"], "inner")
+    returns = starting_responses(run).where(is_.BUSINESS).where(weights.SAMPLE)
+    sample = add_population(returns, run.inputs["cell_universe"], "inner")
     return bootstrap_totals(sample, q.SHORT_FORM_TOTALS, seed=settings.seed)
 
 
@@ -100,13 +103,13 @@ def _learn(run: Run, name: str, rows: DataFrame, learner: models.Learner) -> Dat
 def civil_defence_model(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The chance that each product line is defence work, as an alternative to drawing from class shares."""
     run = Run(spark, data_dir, settings)
-    scored = _learn(run, "civil_defence_model", models.line_features(run.frozen), models.DEFENCE_LEARNER)
+    scored = _learn(run, "civil_defence_model", models.line_features(starting_responses(run)), models.DEFENCE_LEARNER)
     return scored.selectExpr(*ROW_KEY, "label", "score AS p_defence", "if(score >= 0.5, 'D', 'C') AS predicted")
 
 
 def spend_model_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unit's spend as predicted from the register and last period, as a check on class-mean imputation."""
     run = Run(spark, data_dir, settings)
-    units = models.unit_features(run.frozen, run.inputs["backdata"])
+    units = models.unit_features(starting_responses(run), run.inputs["backdata"])
     scored = _learn(run, "spend_model", units, models.SPEND_LEARNER)
     return scored.selectExpr(UNIT, "reported_spend", "exp(score) AS predicted_spend")

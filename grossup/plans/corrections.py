@@ -1,12 +1,13 @@
 """Jobs that check and apply the files in which analysts correct the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.operators import corrections, lookups
 from grossup.operators.checks import rule_violations
 from grossup.plans.run import Run
-from grossup.plans.staging import MAIN_COLUMNS
+from grossup.plans.staging import MAIN_COLUMNS, latest_responses
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.scratch import materialise
 
@@ -14,6 +15,32 @@ from grossup.sources.scratch import materialise
 CONSTRUCTED_TOLERANCE = 1e-6
 
 
+def starting_responses(run: Run) -> DataFrame:
+    """What estimates are made from: the frozen or the latest responses, after the corrections that are switched on."""
+    staged = materialise(latest_responses(run), "staged") if run.settings.from_snapshot else run.frozen
+    return corrected(run, staged)
+
+
+def corrected(run: Run, responses: DataFrame) -> DataFrame:
+    """Apply the constructions and the reference list, if they are switched on."""
+    if run.settings.constructions:
+        responses = _one_row_per_key(run, constructed(run, responses))
+    return with_reference_list(run, responses) if run.settings.reference_list else responses
+
+
+def _one_row_per_key(run: Run, rows: DataFrame) -> DataFrame:
+    """A constructed row can land on the key of the unreturned form that it stands in for. It displaces that row."""
+    constructed_first = Window.partitionBy(*q.ROW_KEY).orderBy(F.desc("is_constructed"), F.xxhash64(*q.ANSWER_COLUMNS))
+    placed = materialise(rows.withColumn("displaced", F.row_number().over(constructed_first) > 1), "placed")
+    run.workspace.report_rows("rows_displaced_by_constructions", placed.where("displaced").drop("displaced"))
+    return placed.where("NOT displaced").drop("displaced")
+
+
+def relocated(run: Run, imputed: DataFrame) -> DataFrame:
+    """Imputed lines after the postcode patches, which come this late so that carried sites can be mended too."""
+    return corrections.relocate_lines(with_postcode_patches(run, imputed))
+
+
 def constructed(run: Run, responses: DataFrame) -> DataFrame:
     """Apply the sound constructions and store the result, reporting the rest and any sums that they break."""
     workspace, constructions = run.workspace, run.inputs.edits("construction")

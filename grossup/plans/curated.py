@@ -17,7 +17,7 @@ from grossup.functions.codes import PERIOD_YEAR, ROW_SPEND
 from grossup.functions.measures import total
 from grossup.functions.sql import first_true
 from grossup.operators import lookups, outliers, sites, staging, tables, weights
-from grossup.operators.frames import aggregate, union_all, with_columns
+from grossup.operators.frames import aggregate, join_spread, union_all, with_columns
 from grossup.operators.imputation.means import impute_class_means
 from grossup.plans.curated_checks import SPEND_MEASURE, SURVEY, check_stages
 from grossup.plans.mapping import require_sound_lookups
@@ -29,7 +29,7 @@ from grossup.sources.schemas import required
 from grossup.sources.scratch import materialise
 from grossup.sources.sizes import fill_cores
 from grossup.sources.stored import StoredTable
-from grossup.sources.workspace import observed
+from grossup.sources.workspace import differences, observed
 
 CELL = (*SURVEY, "cellnumber")
 SPEND_QUESTIONS = ("q211", "q709")
@@ -40,11 +40,12 @@ MAPPED_COLUMNS = (
 )
 
 
-def stage_rows(run: Run, columns: tuple[str, ...] = q.ANSWER_COLUMNS) -> DataFrame:
+def stage_rows(run: Run, columns: tuple[str, ...] = q.ANSWER_COLUMNS, by_year: bool = False) -> DataFrame:
     """The latest snapshot as wide rows, under the canonical names for year and type."""
     for name in ("contributors", "responses"):
         staging.require_one_spelling(run.inputs.raw(name), name)
-    rows = staging.assemble_responses(run.inputs["contributors"], run.inputs["responses"], columns)
+    assemble = staging.assemble_by_year if by_year else staging.assemble_responses
+    rows = assemble(run.inputs["contributors"], run.inputs["responses"], columns)
     return staging.canonical_names(with_columns(rows.drop("survey"), period=PERIOD_YEAR))
 
 
@@ -83,7 +84,8 @@ def weigh_rows(run: Run, rows: DataFrame) -> DataFrame:
 
 def allocate_rows(run: Run, rows: DataFrame) -> DataFrame:
     """Split imputed spend by the declared site factors, reporting what cannot be split."""
-    factors, spend = run.inputs["site_factors"], rows.withColumn("spend", F.col("spend_imputed"))
+    factors = materialise(sites.factor_sites(run.inputs["site_factors"]), "factor_sites")
+    spend = rows.withColumn("spend", F.col("spend_imputed"))
     sets = materialise(sites.factor_sets(factors), "factor_sets")
     run.workspace.reject("unallocated", sites.allocation_gaps(spend, sets, ["spend"]))
     return sites.allocate_by_factors(spend, factors, sets, ["spend"])
@@ -104,13 +106,13 @@ def curate_rows(run: Run, rows: DataFrame) -> DataFrame:
 class Stage(NamedTuple):
     """How a table is built from the one before, the inputs that it is the first to need, and what is counted in it."""
 
-    build: Callable[[Run, DataFrame], DataFrame]
+    build: Callable[[Run, DataFrame], DataFrame] | None
     inputs: tuple[str, ...] = ()
     counts: dict[str, str] = {}
 
 
 STAGES = {
-    "staged": Stage(lambda run, _: stage_rows(run), ("contributors", "responses")),
+    "staged": Stage(None, ("contributors", "responses")),
     "mapped": Stage(map_rows, ("unit_owners", "cell_universe")),
     "imputed": Stage(impute_rows, (), {"imputed": "imp_marker = 'TMI'"}),
     "outlier_adjusted": Stage(adjust_outliers, ("analyst_flags",), {"overridden": "outlier_adjustment_applied"}),
@@ -122,10 +124,11 @@ PREVIOUS = {stage: before for before, stage in pairwise(STAGES)}
 
 
 class Warehouse:
-    """The stage tables of the estimate, in the run's folder."""
+    """The stage tables of the estimate, in the run's folder. With ``by_year`` the inputs may span several years."""
 
-    def __init__(self, run: Run):
+    def __init__(self, run: Run, by_year: bool = False):
         self.run = run
+        self.by_year = by_year
 
     def table(self, stage: str) -> StoredTable:
         return self.run.workspace.table(f"warehouse/{stage}")
@@ -137,12 +140,11 @@ class Warehouse:
         """
         pending = self._pending(existing)
         self._land([name for stage in pending for name in STAGES[stage].inputs])
-        rows = None
-        for stage in STAGES:
-            if stage in pending:
-                rows = self._store(stage, STAGES[stage].build(self.run, rows))
+        for stage in pending:
+            if stage in PREVIOUS:
+                self._store(stage, STAGES[stage].build(self.run, self.table(PREVIOUS[stage]).read()))
             else:
-                rows = self.table(stage).read()
+                self._store(stage, stage_rows(self.run, by_year=self.by_year))
         return {stage: "built" if stage in pending else "reused" for stage in STAGES}
 
     def check(self) -> DataFrame:
@@ -158,39 +160,51 @@ class Warehouse:
         return list(STAGES)
 
     def _is_current(self, stage: str) -> bool:
-        """Whether a table is finished, and wasn't left behind by a replacement that stopped before reaching it."""
+        """Whether a table is finished, and wasn't left behind by a replacement that stopped before reaching it.
+
+        One that was built from other inputs is refused.
+        """
         receipt = self.table(stage).receipt()
-        return receipt is not None and receipt.get("built_from") == self._source_writes(stage)
+        if receipt is None or receipt.get("built_from") != self._source_write(stage):
+            return False
+        if changed := differences(receipt.get("origin", {}), self._origin(stage)):
+            raise TableExistsError(f"table {stage} was built from another {changed}; ask to replace it")
+        return True
 
-    def _source_writes(self, stage: str) -> list[int] | None:
-        return self.table(PREVIOUS[stage]).receipt()["writes"] if stage in PREVIOUS else None
+    def _source_write(self, stage: str) -> int | None:
+        return self.table(PREVIOUS[stage]).receipt()["write"] if stage in PREVIOUS else None
+
+    def _origin(self, stage: str) -> dict[str, object]:
+        stamps = self.run.workspace.identify().items()
+        inputs = {name: stamp for name, stamp in stamps if name.partition(".")[0] in STAGES[stage].inputs}
+        return {**inputs, "by_year": self.by_year, "text_references": self.run.settings.text_references}
 
     def _land(self, names: list[str]) -> None:
-        """Land inputs as CSV and work from those copies, each parsed once."""
+        """Land inputs as CSV and work from those copies."""
         run = self.run
 
         def land(name: str) -> None:
-            landed = run.workspace.land(name, fill_cores(run.inputs[name]))
-            run.inputs[name] = materialise(landed.select(*required(name)), name)
+            layout = run.inputs.declared(required(name))
+            run.inputs[name] = run.workspace.land(name, fill_cores(run.inputs.raw(name)), layout)
 
         run.together(*(partial(land, name) for name in names))
 
-    def _store(self, stage: str, rows: DataFrame) -> DataFrame:
+    def _store(self, stage: str, rows: DataFrame) -> None:
         counts = {name: f"count_if({test})" for name, test in STAGES[stage].counts.items()}
         counted, observation = observed(rows, row_count="count(*)", **counts)
-        stored = self.table(stage).create(counted, ["survey_year"], replace=True, built_from=self._source_writes(stage))
+        notes = {"built_from": self._source_write(stage), "origin": self._origin(stage)}
+        self.table(stage).create(counted, ["survey_year"], replace=True, **notes)
         self.run.workspace.report(f"{stage}_counts", **observation.get)
-        return stored
 
 
 class InterruptedWarehouse(Warehouse):
     """For rehearsing a restart: stops with the outlier-adjusted table's files written but not yet finished."""
 
-    def _store(self, stage: str, rows: DataFrame) -> DataFrame:
-        if stage != "outlier_adjusted":
-            return super()._store(stage, rows)
-        self.table(stage).write_files(rows, ["survey_year"])
-        raise InterruptedError(f"stopped while writing {stage}")
+    def _store(self, stage: str, rows: DataFrame) -> None:
+        if stage == "outlier_adjusted":
+            self.table(stage).write_files(rows, ["survey_year"])
+            raise InterruptedError(f"stopped while writing {stage}")
+        super()._store(stage, rows)
 
 
 def _mapped(run: Run) -> DataFrame:
@@ -236,7 +250,8 @@ def explicit_site_allocation(spark: SparkSession, data_dir: str, settings: Setti
 
 def site_factor_faults(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The sets of site proportions that cannot be used for allocation, with their faults counted."""
-    return sites.factor_sets(Run(spark, data_dir, settings).inputs["site_factors"]).where("faulty").drop("faulty")
+    factors = sites.factor_sites(Run(spark, data_dir, settings).inputs["site_factors"])
+    return sites.factor_sets(factors).where("faulty").drop("faulty")
 
 
 def early_regional_estimate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -260,6 +275,16 @@ def curated_statistics(spark: SparkSession, data_dir: str, settings: Settings =
     return warehouse.table("curated").read()
 
 
+def curated_statistics_by_year(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the estimate for each year of the inputs apart, and give each unit's part of its year's published total."""
+    warehouse = Warehouse(Run(spark, data_dir, settings), by_year=True)
+    warehouse.build(settings.existing)
+    warehouse.check()
+    allocated, published = warehouse.table("site_apportioned").read(), warehouse.table("curated").read()
+    units = aggregate(allocated, [*SURVEY, UNIT], site_rows="count(*)", spend="sum(spend_apportioned)")
+    return join_spread(units, published.select(*SURVEY, "output_value"), SURVEY, [UNIT])
+
+
 def curated_stage_checks(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Build any stage tables that are missing, then check them all and reconcile the published totals."""
     warehouse = Warehouse(Run(spark, data_dir, settings))

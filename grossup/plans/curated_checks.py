@@ -10,8 +10,7 @@ from grossup.functions.sql import literal
 from grossup.functions.text import is_blank
 from grossup.operators import checks
 from grossup.operators.frames import constant_rows, union_all, with_columns
-from grossup.operators.sites import FACTOR_TOLERANCE
-from grossup.questionnaire import ROW_KEY
+from grossup.operators.sites import FACTOR_TOLERANCE, RESPONSE_KEY
 from grossup.sources.schemas import require_columns
 from grossup.sources.stored import StoredTable
 
@@ -30,7 +29,7 @@ class Expectations(NamedTuple):
 
 EXPECTATIONS = {
     "mapped": Expectations(
-        ROW_KEY,
+        RESPONSE_KEY,
         ("ultfoc", "cellnumber", "uni_count", "uni_employment"),
         {
             "owner_present": is_blank("ultfoc"),
@@ -38,22 +37,24 @@ EXPECTATIONS = {
         },
     ),
     "imputed": Expectations(
-        ROW_KEY,
+        RESPONSE_KEY,
         ("spend_imputed", "imp_marker"),
         {"value_present": "spend_imputed IS NULL AND NOT imp_marker <=> 'no_mean_found'"},
     ),
     "outlier_adjusted": Expectations(
-        ROW_KEY,
+        RESPONSE_KEY,
         ("outlier", "outlier_adjustment_applied", "outlier_reason"),
         {"reason_present": f"outlier_adjustment_applied AND {is_blank('outlier_reason')}"},
     ),
     "estimated": Expectations(
-        ROW_KEY,
+        RESPONSE_KEY,
         ("a_weight", "g_weight"),
         {"weights_positive": f"{checks.not_positive('a_weight')} OR {checks.not_positive('g_weight')}"},
     ),
     "site_apportioned": Expectations(
-        (*ROW_KEY, "site_id"), ("site_proportion", "spend_apportioned"), {"value_non_negative": "spend_apportioned < 0"}
+        (*RESPONSE_KEY, "site_id"),
+        ("site_proportion", "spend_apportioned"),
+        {"value_non_negative": "spend_apportioned < 0"},
     ),
     "curated": Expectations((*SURVEY, "output_measure"), ("output_value",), {}),
 }
@@ -80,7 +81,7 @@ def check_stages(spark: SparkSession, table: Callable[[str], StoredTable]) -> Da
 
     def proportions_sum(stage: str) -> DataFrame:
         return checks.check_group_sums(
-            "proportions_sum", read(stage), ROW_KEY, "site_proportion", 1.0, FACTOR_TOLERANCE
+            "proportions_sum", read(stage), RESPONSE_KEY, "site_proportion", 1.0, FACTOR_TOLERANCE
         )
 
     def reconciles(stage: str) -> DataFrame:

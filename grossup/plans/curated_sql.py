@@ -71,6 +71,13 @@ CURATED_RESPONSE_WEIGHTS = statement(_STAGES, f"SELECT {_KEY}, {_CELL}, outlier,
 EXPLICIT_SITE_ALLOCATION = statement(_STAGES, "FROM site_apportioned")
 CURATED_STATISTICS = statement(_STAGES, "FROM curated")
 
+# For inputs of one year.
+CURATED_STATISTICS_BY_YEAR = statement(
+    _STAGES,
+    """SELECT survey_year, survey_type, reference, count(*) AS site_rows, sum(spend_apportioned) AS spend, output_value
+       FROM site_apportioned JOIN curated USING (survey_year, survey_type) GROUP BY ALL""",
+)
+
 CURATED_STATISTICS_RESUME = statement(
     _STAGES,
     """SELECT 'mapped' AS stage, 'reused' AS action, count(*) AS row_count FROM mapped

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.functions import predicates as is_
@@ -12,7 +11,7 @@ from grossup.functions.measures import total
 from grossup.functions.sql import all_of, any_of
 from grossup.operators import lookups, outliers, sites, tables, weights
 from grossup.operators.extracts import ARCHIVE_ANSWERS, ENTERPRISE_COLUMNS
-from grossup.operators.frames import aggregate, first_per_key, with_columns
+from grossup.operators.frames import aggregate, with_columns
 from grossup.operators.staging import survey_rows
 from grossup.operators.units import join_units
 from grossup.plans import corrections, mapping
@@ -58,19 +57,16 @@ class Estimate:
         return materialise(build(), name) if name in SHARED_STAGES else build()
 
     @once
-    def responses(self) -> DataFrame:
-        """The frozen or the latest responses, after the corrections that are switched on."""
+    def staged(self) -> DataFrame:
+        """The frozen or the latest responses, as they came."""
         if self.settings.from_snapshot:
-            rows = self._stage("staged", lambda: latest_responses(self.run))
-        else:
-            rows = self.run.frozen
-        if self.settings.constructions:
-            # A constructed row can land on the key of the unreturned form that it stands in for.
-            constructed_first = [F.desc("is_constructed"), F.xxhash64(*q.ANSWER_COLUMNS)]
-            rows = first_per_key(corrections.constructed(self.run, rows), ROW_KEY, constructed_first)
-        if self.settings.reference_list:
-            rows = corrections.with_reference_list(self.run, rows)
-        return rows
+            return self._stage("staged", lambda: latest_responses(self.run))
+        return self.run.frozen
+
+    @once
+    def responses(self) -> DataFrame:
+        """The responses after the corrections that are switched on."""
+        return corrections.corrected(self.run, self.staged)
 
     @once
     def mapped(self) -> DataFrame:
@@ -90,11 +86,11 @@ class Estimate:
 
     @once
     def imputed(self) -> DataFrame:
-        """The imputed lines. Postcodes are corrected only now, so that carried-forward sites can be mended too."""
+        """The imputed lines, after any postcode patches."""
         rows = self._stage("imputed", self._impute)
         if not self.settings.postcode_corrections:
             return rows
-        return self._stage("relocated", lambda: corrections.with_postcode_patches(self.run, rows).select(*rows.columns))
+        return self._stage("relocated", lambda: corrections.relocated(self.run, rows))
 
     def _impute(self) -> DataFrame:
         return self.imputation.imputed()
@@ -236,7 +232,7 @@ def _store_on_responses(estimate: Estimate, name: str, units: DataFrame) -> None
 def outlier_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where each sampled short form ranks in its cell, and on which questions it is an outlier."""
     run = Run(spark, data_dir, settings)
-    ranked = outliers.rank_returns(run.frozen.where(is_.BUSINESS))
+    ranked = outliers.rank_returns(corrections.starting_responses(run).where(is_.BUSINESS))
     judged = with_columns(ranked.where(is_.SHORT), flagged=outliers.is_clipped(settings.clips))
     review = judged.select(UNIT, "variable", "cellnumber", "value", "value_rank", "eligible_count", "flagged")
     run.together(lambda: run.workspace.export("outlier_review", review), lambda: report_questions(run, ranked))
@@ -296,8 +292,11 @@ def site_spend_losses(spark: SparkSession, data_dir: str, settings: Settings = D
     return sites.lost_spend(estimate.imputed, estimate.candidate_sites)
 
 
+def stored_base(run: Run) -> DataFrame:
+    return run.workspace.resume("publication_base", lambda: PublishedEstimate(run).base)
+
+
 def publication_base(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Store the weighted rows that are published, for the outputs to share."""
-    run = Run(spark, data_dir, settings)
-    base = run.workspace.resume("publication_base", lambda: PublishedEstimate(run).base)
+    base = stored_base(Run(spark, data_dir, settings))
     return base.selectExpr(*ROW_KEY, *sites.PRODUCT, "itl", "itl2", "itl1", *weights.WEIGHTS, *q.VALUE_COLUMNS)

@@ -1,22 +1,25 @@
 """Freeze, compare, review, refreeze: how late returns reach the data that estimates are made from."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
-from grossup.errors import SettingsError
+from grossup.errors import SettingsError, TableExistsError
 from grossup.operators import changes
-from grossup.operators.frames import union_all
+from grossup.operators.frames import join_null_safe, union_all
 from grossup.operators.staging import assemble_responses
 from grossup.plans.run import Run
 from grossup.plans.staging import MAIN_COLUMNS, latest_responses
 from grossup.settings import DEFAULTS, Settings
-from grossup.sources.delimited import read_csv
+from grossup.sources.delimited import read_cells, read_csv, write_csv
 from grossup.sources.files import Location
 from grossup.sources.schemas import TABLES, WIDE_RESPONSES, conform
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
+from grossup.sources.workspace import differences
 
 # The number under which the input ``frozen_responses`` is kept among the versions.
 FIRST_VERSION = 1
@@ -24,49 +27,101 @@ FIRST_VERSION = 1
 REVIEW_FILE_SCHEMA = {**WIDE_RESPONSES, "change_type": "string", "accept_changes": "boolean"}
 
 
-def save_version(run: Run, number: int, build: Callable[[], DataFrame]) -> DataFrame:
-    """A frozen version as reloaded. One that is finished is never written again, so a rerun changes nothing."""
+def save_version(run: Run, number: int, build: Callable[[], DataFrame], origin: dict[str, object]) -> DataFrame:
+    """A frozen version as reloaded. One that is finished is never written again, so a rerun changes nothing.
+
+    A version that has the number but another ``origin`` is refused.
+    """
     version = run.version(number)
-    return version.read() if version.exists() else version.create(build())
+    receipt = version.receipt()
+    if receipt is None:
+        return version.create(build(), origin=origin)
+    if changed := differences(receipt.get("origin", {}), origin):
+        raise TableExistsError(f"frozen version {number} exists already, with another {changed}; take a new run number")
+    return version.read()
+
 
+def freeze(run: Run, job: str, build: Callable[[], DataFrame], **sources: str | None) -> DataFrame:
+    """Stamp rows with the run's date and number, and save them as the version of that number.
 
-def freeze(run: Run, build: Callable[[], DataFrame]) -> DataFrame:
-    """Stamp rows with the run's date and number, and save them as the version of that number."""
+    Its origin is the ``job``, the run's settings and inputs, and the stamps of any other ``sources``.
+    """
     settings = run.settings
     if settings.run <= (settings.frozen_version or FIRST_VERSION):
         raise SettingsError(f"run {settings.run} is not later than the frozen version that it follows")
-    return save_version(run, settings.run, lambda: build().withColumn("last_frozen", F.lit(settings.stamp)))
+    origin = {"job": job, **settings.method, **run.workspace.identify(), **sources}
+    return save_version(run, settings.run, lambda: build().withColumn("last_frozen", F.lit(settings.stamp)), origin)
 
 
 def refreeze(run: Run) -> DataFrame:
-    """Freeze the outcome of a review, reporting what it changed and any keys that blocked its additions."""
+    """Freeze the outcome of the review that the settings name."""
+    folder = run.settings.review_folder
+    if folder is None:
+        return freeze(run, "refreeze", lambda: _reviewed(run, run.inputs.edits(*changes.REVIEW_FILES)))
+    files = _review_files(Location(run.spark, folder))
+    stamps = {location.name: location.stamp() for location in files.values()}
+    return freeze(run, "refreeze", lambda: _reviewed(run, review_lines(run, files)), **stamps)
+
+
+def _reviewed(run: Run, lines: DataFrame) -> DataFrame:
+    """The frozen rows after a review, reporting what it changed and any keys that blocked its additions."""
+    outcome = changes.apply_review(run.frozen, lines)
+    run.together(
+        lambda: run.workspace.report_rows("keys_blocking_additions", outcome.blocking_keys),
+        lambda: run.workspace.report("refreeze", **outcome.counts.first().asDict()),
+    )
+    return outcome.rows
 
-    def reviewed() -> DataFrame:
-        outcome = changes.apply_review(run.frozen, review_lines(run))
-        run.together(
-            lambda: run.workspace.report_rows("keys_blocking_additions", outcome.blocking_keys),
-            lambda: run.workspace.report("refreeze", **outcome.counts.first().asDict()),
-        )
-        return outcome.rows
 
-    return freeze(run, reviewed)
+def _review_files(folder: Location) -> dict[str, Location]:
+    return {file: folder / f"{file}.csv" for file in changes.REVIEW_FILES}
 
 
-def review_lines(run: Run) -> DataFrame:
-    """The lines of the three review files in their declared layout and order. A missing or empty file is skipped."""
-    spark, folder = run.spark, run.settings.review_folder
-    if folder is None:
-        return run.inputs.edits(*changes.REVIEW_FILES)
-    locations = {file: Location(spark, folder) / f"{file}.csv" for file in changes.REVIEW_FILES}
-    files = [
-        read_csv(spark, location.path, REVIEW_FILE_SCHEMA).withColumn("edit_file", F.lit(file))
-        for file, location in locations.items()
+def review_lines(run: Run, files: dict[str, Location]) -> DataFrame:
+    """The lines of the three review files in their declared layout and order. A missing or empty file is skipped.
+
+    Spreadsheets don't keep empty text apart from null, so both are read as null.
+    """
+    schema = run.inputs.declared(REVIEW_FILE_SCHEMA)
+    parts = [
+        read_csv(run.spark, location.path, schema, keep_empty_text=False).withColumn("edit_file", F.lit(file))
+        for file, location in files.items()
         if location.has_content()
     ]
-    lines = union_all(conform(spark.range(0), TABLES["analyst_edits"]), *files)
+    lines = union_all(conform(run.spark.range(0), run.inputs.declared(TABLES["analyst_edits"])), *parts)
     return materialise(lines.withColumn("line_no", F.monotonically_increasing_id()), "review")
 
 
+def write_review_files(run: Run, latest: DataFrame) -> DataFrame:
+    """What ``latest`` changes in the frozen version. The changes are also written for review, none yet accepted."""
+    detected = materialise(changes.detect_changes(run.frozen, latest), "changes")
+    found = materialise(changes.assign_review_files(detected), "changes")
+
+    def export(file: str) -> None:
+        rows = found.where(F.col("review_file") == file).drop("review_file")
+        if file != "amendments":
+            rows = rows.drop("changed_columns", *(name for name in rows.columns if name.endswith("_diff")))
+        run.workspace.export(f"{file}_to_review", rows, order=q.ROW_KEY, split_by=["survey_type"])
+
+    run.together(
+        *(partial(export, file) for file in changes.REVIEW_FILES),
+        lambda: run.workspace.report("compared_with", frozen_version=run.frozen.agg(F.max("last_frozen")).first()[0]),
+    )
+    return found
+
+
+def accept_all(run: Run, found: DataFrame) -> dict[str, Location]:
+    """Save the review files that were written for ``found`` again, as analysts would, with every row accepted."""
+    files = _review_files(run.workspace.files / "reviewed")
+
+    def accept(file: str) -> None:
+        cells = read_cells(run.spark, run.workspace.export_path(f"{file}_to_review"))
+        write_csv(cells.withColumn("accept_changes", F.lit(True)), files[file].path)
+
+    run.together(*(partial(accept, row.review_file) for row in found.select("review_file").distinct().collect()))
+    return files
+
+
 def freeze_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage one survey's part of the latest snapshot and save it as a new frozen version beside any earlier one."""
     run = Run(spark, data_dir, settings)
@@ -75,9 +130,10 @@ def freeze_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEF
         rows = latest_responses(run).where(F.col("survey_type") == settings.survey_type)
         return rows.selectExpr(*q.RESPONSE_COLUMNS, "postcodes_harmonised")
 
-    saves = [lambda: freeze(run, population)]
-    if "frozen_responses" in run.inputs:
-        saves.append(lambda: save_version(run, FIRST_VERSION, lambda: run.inputs["frozen_responses"]))
+    saves = [lambda: freeze(run, "freeze_snapshot", population)]
+    if settings.frozen_version is None and "frozen_responses" in run.inputs:
+        origin = {name: stamp for name, stamp in run.workspace.identify().items() if name.startswith("frozen_")}
+        saves.append(lambda: save_version(run, FIRST_VERSION, lambda: run.inputs["frozen_responses"], origin))
     frozen, *_ = run.together(*saves)
     return frozen.selectExpr(*q.ROW_KEY, *MAIN_COLUMNS, "postcodes_harmonised", "last_frozen")
 
@@ -85,19 +141,7 @@ def freeze_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def compare_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List what the latest snapshot changes in the frozen version, and write the files in which analysts accept it."""
     run = Run(spark, data_dir, settings)
-    latest = assemble_responses(run.inputs["contributors"], run.inputs["responses"])
-    found = changes.assign_review_files(materialise(changes.detect_changes(run.frozen, latest), "changes"))
-
-    def export(file: str) -> None:
-        rows = found.where(F.col("review_file") == file).drop("review_file")
-        if file != "amendments":
-            rows = rows.drop("changed_columns", *(name for name in rows.columns if name.endswith("_diff")))
-        run.workspace.export(f"{file}_to_review", rows, order=q.ROW_KEY, split_by=["survey_type"])
-
-    run.together(
-        *(lambda file=file: export(file) for file in changes.REVIEW_FILES),
-        lambda: run.workspace.report("compared_with", frozen_version=run.frozen.agg(F.max("last_frozen")).first()[0]),
-    )
+    found = write_review_files(run, assemble_responses(run.inputs["contributors"], run.inputs["responses"]))
     summary = "review_file change_type survey_type status q211 q211_diff changed_columns accept_changes"
     return found.select(*q.ROW_KEY, *summary.split())
 
@@ -108,6 +152,30 @@ def refreeze_reviewed_changes(spark: SparkSession, data_dir: str, settings: Sett
     return refreeze(run).selectExpr(*q.ROW_KEY, *MAIN_COLUMNS, "last_frozen")
 
 
+@releasing_scratch
+def freeze_review_cycle(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Compare, accept every change, refreeze and compare again, to show which changes were settled and which remain.
+
+    Some can remain: amending a unit to no research removes detail rows that the snapshot still holds. With
+    a ``review_folder``, the analysts' own marked files are applied instead.
+    """
+    run = Run(spark, data_dir, replace(settings, layout_folder=None))
+    latest = materialise(assemble_responses(run.inputs["contributors"], run.inputs["responses"]), "latest")
+    found = write_review_files(run, latest)
+    if settings.review_folder:
+        saved = refreeze(run)
+    else:
+        saved = freeze(run, "freeze_review_cycle", lambda: _reviewed(run, review_lines(run, accept_all(run, found))))
+    remaining = materialise(changes.detect_changes(saved, latest), "remaining")
+    run.workspace.report_rows("remaining_changes", remaining)
+
+    before = found.select(*q.ROW_KEY, "review_file", "change_type")
+    after = remaining.selectExpr(*q.ROW_KEY, "change_type AS remaining_change", "changed_columns AS remaining_columns")
+    now = saved.selectExpr(*q.ROW_KEY, "true AS in_new_version", "status", "q211")
+    reported = join_null_safe(before, after, q.ROW_KEY, "full")
+    return join_null_safe(reported, now, q.ROW_KEY, "left").fillna({"in_new_version": False})
+
+
 def run_to_run_diff(
     spark: SparkSession,
     data_dir: str,
@@ -119,11 +187,7 @@ def run_to_run_diff(
     """Refreeze, then compare the two stored versions key by key, naming the columns that differ."""
     run = Run(spark, data_dir, settings)
     old, new = run.frozen, refreeze(run)
-    run.workspace.report(
-        "columns_in_one_run",
-        old_only=sorted(set(old.columns) - set(new.columns)),
-        new_only=sorted(set(new.columns) - set(old.columns)),
-    )
-    differences = materialise(changes.diff_runs(old, new, keys, columns, tolerance, shown=["q211"]), "differences")
-    run.workspace.export("run_differences", differences)
-    return differences
+    run.workspace.report_columns(old, new)
+    differing = materialise(changes.diff_runs(old, new, keys, columns, tolerance, shown=["q211"]), "differences")
+    run.workspace.export("run_differences", differing)
+    return differing

@@ -19,26 +19,31 @@ _AMENDED = {
     **{c: f"n.{c} IS DISTINCT FROM o.{c}" for c in ("q200", "q201", "q604", "status")},
     "q601": f"n.q601 IS DISTINCT FROM {postcode('o.q601')}",
 }
-COMPARE_SNAPSHOT = statement(
-    {
-        **STAGED,
-        "changed": f"""
-            SELECT n.reference, n.instance, 'amendment' AS change_type, n.survey_type, n.status, n.q211,
-                   n.q211 - o.q211 AS q211_diff, {names_where(_AMENDED)} AS changed_columns
-            FROM staged n JOIN frozen_responses o ON {same_key("n", "o")} WHERE len(changed_columns) > 0
-            UNION ALL
-            SELECT reference, instance, 'addition', survey_type, status, q211, NULL, NULL
-            FROM staged n ANTI JOIN frozen_responses o ON {same_key("n", "o")}
-            UNION ALL
-            SELECT reference, instance, 'deletion', {SURVEY_TYPE}, status, q211, NULL, NULL
-            FROM frozen_responses o ANTI JOIN staged n ON {same_key("n", "o")}""",
-    },
-    """SELECT reference, instance,
-              CASE WHEN bool_or(change_type = 'amendment') OVER (PARTITION BY reference) THEN 'amendments'
-                   WHEN change_type = 'addition' THEN 'additions' ELSE 'deletions' END AS review_file,
-              change_type, survey_type, status, q211, q211_diff, changed_columns, false AS accept_changes
-       FROM changed""",
-)
+
+
+def _changes_to(old: str) -> str:
+    return f"""
+        SELECT n.reference, n.instance, 'amendment' AS change_type, n.survey_type, n.status, n.q211,
+               n.q211 - o.q211 AS q211_diff, {names_where(_AMENDED)} AS changed_columns
+        FROM staged n JOIN {old} o ON {same_key("n", "o")} WHERE len(changed_columns) > 0
+        UNION ALL
+        SELECT reference, instance, 'addition', survey_type, status, q211, NULL, NULL
+        FROM staged n ANTI JOIN {old} o ON {same_key("n", "o")}
+        UNION ALL
+        SELECT reference, instance, 'deletion', {SURVEY_TYPE}, status, q211, NULL, NULL
+        FROM {old} o ANTI JOIN staged n ON {same_key("n", "o")}"""
+
+
+_COMPARED: Steps = {
+    **STAGED,
+    "compared": f"""
+        SELECT reference, instance,
+               CASE WHEN bool_or(change_type = 'amendment') OVER (PARTITION BY reference) THEN 'amendments'
+                    WHEN change_type = 'addition' THEN 'additions' ELSE 'deletions' END AS review_file,
+               change_type, survey_type, status, q211, q211_diff, changed_columns, false AS accept_changes
+        FROM ({_changes_to("frozen_responses")})""",
+}
+COMPARE_SNAPSHOT = statement(_COMPARED, "FROM compared")
 
 
 def _without(rows: str, keys: str) -> str:
@@ -94,3 +99,21 @@ RUN_TO_RUN_DIFF = statement(
         FROM frozen_responses o FULL JOIN refrozen n ON {same_key("o", "n")}
         WHERE outcome <> 'different' OR len(different_columns) > 0""",
 )
+
+_CELLS = ", ".join(
+    f"nullif(r.{c}, '') AS {c}" if data_type == "string" else f"r.{c}"
+    for c, data_type in {**q.UNIT_COLUMN_TYPES, **q.ANSWER_TYPES}.items()
+)
+_ACCEPTED_LINES = " UNION ALL ".join(
+    f"""SELECT review_file AS edit_file, change_type, true AS accept_changes, r.reference, r.instance, {_CELLS}
+        FROM compared c JOIN {rows} r ON {same_key("c", "r")} WHERE change_type {test} 'deletion'"""
+    for rows, test in (("staged", "<>"), ("frozen_responses", "="))
+)
+FREEZE_REVIEW_CYCLE = statement(
+    {**_COMPARED, **REFROZEN, "review": _ACCEPTED_LINES, "remaining": _changes_to("refrozen")},
+    f"""SELECT k.reference, k.instance, c.review_file, c.change_type, r.change_type AS remaining_change,
+               r.changed_columns AS remaining_columns, v.reference IS NOT NULL AS in_new_version, v.status, v.q211
+        FROM (SELECT reference, instance FROM compared UNION SELECT reference, instance FROM remaining) k
+        LEFT JOIN compared c ON {same_key("k", "c")} LEFT JOIN remaining r ON {same_key("k", "r")}
+        LEFT JOIN refrozen v ON {same_key("k", "v")}""",
+)

@@ -1,15 +1,21 @@
 """Starting the non-profit series: backdata from an extract of the system that came before."""
 
-from collections.abc import Mapping
+from collections import defaultdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup import questionnaire as q
+from grossup.errors import DataError
+from grossup.functions.measures import add_up
+from grossup.functions.sql import quoted
+from grossup.functions.text import read_as
+from grossup.operators.frames import project
 from grossup.operators.imputation.backdata import convert_historic
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
-from grossup.sources.delimited import read_csv
-from grossup.sources.schemas import ROW_KEY, typed
+from grossup.sources.delimited import read_cells
+from grossup.sources.files import Location
+from grossup.sources.schemas import ROW_KEY, conform, require_columns, typed
 from grossup.sources.scratch import materialise
 
 EXTRACT_SCHEMA = {
@@ -19,27 +25,47 @@ EXTRACT_SCHEMA = {
     **typed("double", "q602", *q.MONEY_COLUMNS, *q.STAFF_QUESTIONS),
 }
 
-# The old system's column names, and ours. It wrote question codes with four digits.
-OLD_NAMES = {
-    "RUReference": "reference",
-    "Instance": "instance",
-    "Period": "period",
-    "FormStatus": "form_status",
-    "RUSICcur": "rusic",
-    "Region": "region",
-    **{name.replace("q", "q0"): name for name in ("q601", "q602", *q.MONEY_COLUMNS, *q.STAFF_QUESTIONS)},
-}
+
+def read_rename_map(file: Location) -> dict[str, list[str]]:
+    """The old columns behind each of ours, from a CSV file of ``old_name`` and ``new_name``.
+
+    Only an amount may have several: the old system split some questions.
+    """
+    sources = defaultdict(list)
+    for line in file.read_records("old_name", "new_name"):
+        if line["old_name"] not in sources[line["new_name"]]:
+            sources[line["new_name"]].append(line["old_name"])
+    require_columns(sources, (*q.ROW_KEY, "form_status"), f"rename map {file}")
+    for name, old_names in sources.items():
+        if name not in EXTRACT_SCHEMA or (len(old_names) > 1 and EXTRACT_SCHEMA[name] != "double"):
+            raise DataError(f"rename map {file} cannot make {name} from {', '.join(old_names)}")
+    return dict(sources)
 
 
-def convert_extract(run: Run, path: str, renames: Mapping[str, str] = OLD_NAMES) -> DataFrame:
-    """Convert the CSV extract at ``path``, read through ``renames``, and export it in the backdata layout."""
-    extract = materialise(read_csv(run.spark, path, EXTRACT_SCHEMA, renames), "extract")
+def convert_extract(run: Run, path: str, rename_map: str) -> DataFrame:
+    """Convert the CSV extract at ``path`` and export it in the backdata layout. Unmapped questions are empty."""
+    sources, cells = read_rename_map(Location(run.spark, rename_map)), read_cells(run.spark, path)
+    require_columns(cells.columns, [old for old_names in sources.values() for old in old_names], path)
+
+    def combined(old_names: list[str]) -> str:
+        if len(old_names) == 1:
+            return quoted(old_names[0])
+        parts = [read_as(quoted(old), "double") for old in old_names]
+        return f"if(coalesce({', '.join(parts)}) IS NULL, NULL, {add_up(parts)})"
+
+    renamed = project(cells, list(sources), **{name: combined(old_names) for name, old_names in sources.items()})
+    extract = materialise(conform(renamed, run.inputs.declared(EXTRACT_SCHEMA)), "extract")
     backdata = materialise(convert_historic(extract, run.inputs["code_lookups"]), "backdata")
     run.workspace.export("backdata", backdata)
     return backdata
 
 
-def historic_backdata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Convert ``historic_extract.csv``, in thousands and held per unit, into backdata for non-profit imputation."""
+def historic_backdata(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, rename_map: str
+) -> DataFrame:
+    """Convert ``historic_extract.csv``, in thousands and held per unit, into backdata for non-profit imputation.
+
+    Old question codes resemble today's but mean other things, so ``rename_map`` has no default.
+    """
     run = Run(spark, data_dir, settings.for_survey(q.NONPROFIT))
-    return convert_extract(run, (run.inputs.folder / "historic_extract.csv").path)
+    return convert_extract(run, (run.inputs.folder / "historic_extract.csv").path, rename_map)

@@ -9,18 +9,18 @@ from grossup import questionnaire as q
 from grossup.functions import predicates as is_
 from grossup.functions.sql import is_in
 from grossup.operators.checks import rule_violations
-from grossup.operators.frames import aggregate, project, union_all
+from grossup.operators.frames import aggregate, union_all
 from grossup.operators.imputation import breakdowns, civil_defence, means, prepare, ratios
 from grossup.operators.imputation.backdata import as_backdata
 from grossup.operators.imputation.targets import ALL_TARGETS, CLASS, SERIES
 from grossup.operators.units import from_head, head_rows
+from grossup.plans.corrections import relocated, starting_responses
 from grossup.plans.run import Run, once
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.delimited import read_csv
 from grossup.sources.schemas import TABLES
 from grossup.sources.scratch import materialise
-from grossup.sources.sizes import broadcast_if_small
 
 LINES = (*ROW_KEY, *prepare.LINE_COLUMNS, *q.VALUE_COLUMNS)
 DONOR_AUDIT = (*ROW_KEY, "variable", *CLASS, "value", "value_rank", "trimmed")
@@ -45,13 +45,13 @@ class Imputation:
     """
 
     def __init__(self, run: Run, responses: DataFrame | None = None, values: Sequence[str] = q.VALUE_COLUMNS):
-        """Impute ``values`` in ``responses``, which are by default the frozen ones.
+        """Impute ``values`` in ``responses``, by default those that the run starts from.
 
         ``values`` is ``VALUE_COLUMNS``, ``SPEND_AND_STAFF`` or ``SPEND``; ``ALL_TARGETS`` will do for the statistics.
         """
         self.run = run
         self.settings = run.settings
-        self.responses = prepare.with_construction_flags(run.frozen if responses is None else responses)
+        self.responses = prepare.with_construction_flags(starting_responses(run) if responses is None else responses)
         self.values = values
 
     @property
@@ -197,7 +197,7 @@ class Imputation:
             lambda: workspace.report_rows("no_activity_with_detail", contradicted.where(population)),
         ]
         if self.settings.use_backdata:
-            audits.append(self._export_links)
+            audits.append(self.export_ratios)
         if not self.settings.is_business:
             audits.append(self._report_defence)
         self.run.together(*audits)
@@ -205,10 +205,15 @@ class Imputation:
     def report_broken_sums(self, imputed: DataFrame) -> None:
         self.run.workspace.report_rows("imputed_identity_violations", broken_sums(imputed))
 
-    def _export_links(self) -> None:
-        layout = (*SERIES, UNIT, "current_value", "previous_value", "ratio", "trimmed")
-        growth = project(self.trimmed_growth, layout, ratio="value", trimmed="trimmed AND value IS NOT NULL")
-        self.run.workspace.export("growth_links", growth.join(broadcast_if_small(self.links), list(SERIES)))
+    def export_ratios(self) -> DataFrame:
+        audit = ratios.audit_ratios(self.trimmed_growth, self.links)
+        self.run.workspace.export("growth_links", audit)
+        return audit
+
+    def export_trimming_sheet(self, imputed: DataFrame) -> DataFrame:
+        sheet = materialise(means.trimming_sheet(self.lines, self.donors, imputed), "trimming_sheet")
+        self.run.workspace.export("trimming_audit", sheet)
+        return sheet
 
     def _report_defence(self) -> None:
         units = aggregate(self.responses, [UNIT], head=from_head(["legalstatus"]), defence_rows="count_if(q200 = 'D')")
@@ -225,7 +230,7 @@ def _impute(run: Run) -> DataFrame:
     imputation = Imputation(run)
     imputed, _ = run.together(lambda: run.workspace.resume("imputed", imputation.imputed), imputation.export_audits)
     imputation.report_broken_sums(imputed)
-    return imputed.selectExpr(*LINES)
+    return (relocated(run, imputed) if run.settings.postcode_corrections else imputed).selectExpr(*LINES)
 
 
 def impute_business(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -240,27 +245,29 @@ def impute_nonprofit(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def staff_apportionment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each long-form row's share of its unit's staff, in proportion to salaries."""
-    rows = prepare.long_forms(Run(spark, data_dir, settings).frozen)
+    rows = prepare.long_forms(starting_responses(Run(spark, data_dir, settings)))
     return prepare.apportion_staff(rows).select(*ROW_KEY, *q.STAFF_COLUMNS)
 
 
 def short_form_to_long(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each short form in the long form's layout, with one civil and one defence line."""
-    heads = head_rows(Run(spark, data_dir, settings).frozen, ["formtype", "status", *q.SHORT_FORM_QUESTIONS])
+    responses = starting_responses(Run(spark, data_dir, settings))
+    heads = head_rows(responses, ["formtype", "status", *q.SHORT_FORM_QUESTIONS])
     return prepare.split_short_forms(heads).select(*ROW_KEY, "q200", *q.MASTERS)
 
 
 def no_activity_repair(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The long forms once unreturned and no-research ones have a single detail row; contradictions are exported."""
     run = Run(spark, data_dir, settings)
-    run.workspace.report_rows("no_activity_with_detail", prepare.contradicted_no_activity(run.frozen))
-    repaired = prepare.repair_no_activity(prepare.long_forms(run.frozen))
+    responses = starting_responses(run)
+    run.workspace.report_rows("no_activity_with_detail", prepare.contradicted_no_activity(responses))
+    repaired = prepare.repair_no_activity(prepare.long_forms(responses))
     return repaired.select(*ROW_KEY, "source_instance", "q604", "q200", "q211")
 
 
 def no_activity_contradictions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of long forms that report no research and yet have detail rows, which imputation will drop."""
-    rows = prepare.contradicted_no_activity(Run(spark, data_dir, settings).frozen)
+    rows = prepare.contradicted_no_activity(starting_responses(Run(spark, data_dir, settings)))
     return rows.select(*ROW_KEY, "status", "q604", "q200", "q201", "q211", "q601")
 
 
@@ -291,6 +298,11 @@ def growth_links(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
     return Imputation(Run(spark, data_dir, settings), values=ALL_TARGETS).links
 
 
+def growth_ratio_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each unit's growth ratio with its trim flag and its class's link, to show what made each link."""
+    return Imputation(Run(spark, data_dir, settings), values=ALL_TARGETS).export_ratios()
+
+
 def ratio_imputation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The carried-forward lines, grown by their class's links."""
     return Imputation(Run(spark, data_dir, settings)).grown.selectExpr(*LINES)
@@ -303,6 +315,16 @@ def donor_trimming(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return imputation.donors.select(*DONOR_AUDIT)
 
 
+def trimming_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Donors, imputed lines and manually trimmed lines on one sheet, from which analysts decide manual trims.
+
+    The file has every value; the result has only the targets.
+    """
+    imputation = Imputation(Run(spark, data_dir, settings))
+    others = [name + suffix for name in q.VALUE_COLUMNS if name not in ALL_TARGETS for suffix in ("", "_imputed")]
+    return imputation.export_trimming_sheet(imputation.imputed()).drop(*others)
+
+
 def trimmed_class_means(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trimmed mean and audit counts of every class and variable."""
     return Imputation(Run(spark, data_dir, settings), values=ALL_TARGETS).class_means.select(*MEAN_AUDIT)
@@ -347,7 +369,7 @@ def next_period_backdata(spark: SparkSession, data_dir: str, settings: Settings
     """Export this period's returned and imputed rows as next period's backdata, and read them back as it will."""
     run = Run(spark, data_dir, settings)
     path = run.workspace.export("backdata", as_backdata(Imputation(run).imputed()))
-    return read_csv(spark, path, TABLES["backdata"]).drop(*FINER_FUNDING)
+    return read_csv(spark, path, run.inputs.declared(TABLES["backdata"])).drop(*FINER_FUNDING)
 
 
 def returns_as_backdata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -16,6 +16,7 @@ from grossup.plans.plain_sql import (
     each,
     four_decimals,
     postcode,
+    same_key,
     statement,
 )
 
@@ -198,14 +199,15 @@ def _grown(business: bool) -> Steps:
                    nullif(c.amount, 0) / nullif(p.amount, 0) AS ratio
             FROM ({summed("prepared WHERE selectiontype IS DISTINCT FROM 'P' AND NOT manual_trim")}) c
             JOIN ({summed("prior")}) p USING (formtype, reference, imp_class, variable)""",
-        "links": f"""
+        "ranked_growth": f"""
+            SELECT *, row_number() OVER (series ORDER BY round(ratio, 9) NULLS LAST, reference) AS place,
+                   count(ratio) OVER series AS n, count(*) FILTER (ratio > 0) OVER series AS p,
+                   CASE WHEN NOT {_trimmed("place", "n", "p")} THEN ratio END AS kept
+            FROM growth WINDOW series AS (PARTITION BY formtype, imp_class, variable)""",
+        "links": """
             SELECT formtype, imp_class, variable, count(ratio) AS ratio_count, count(kept) AS kept_count,
                    CASE WHEN count(kept) >= 3 THEN avg(kept) ELSE 1 END AS link
-            FROM (SELECT *, row_number() OVER (series ORDER BY ratio NULLS LAST) AS place,
-                         count(ratio) OVER series AS n, count(*) FILTER (ratio > 0) OVER series AS p,
-                         CASE WHEN NOT {_trimmed("place", "n", "p")} THEN ratio END AS kept
-                  FROM growth WINDOW series AS (PARTITION BY formtype, imp_class, variable))
-            GROUP BY ALL""",
+            FROM ranked_growth GROUP BY ALL""",
         "grown": f"""
             SELECT carried.* REPLACE (CASE WHEN factors IS NULL THEN 'CF' ELSE 'MoR' END AS imp_marker, {grown})
             FROM carried LEFT JOIN (
@@ -316,11 +318,33 @@ CIVIL_DEFENCE_DRAW = statement(
 CARRY_FORWARD = statement(BUSINESS_IMPUTED, f"SELECT {_CODES}, {VALUES} FROM carried")
 GROWTH_RATIOS = statement(BUSINESS_IMPUTED, "FROM growth")
 GROWTH_LINKS = statement(BUSINESS_IMPUTED, "FROM links")
+GROWTH_RATIO_AUDIT = statement(
+    BUSINESS_IMPUTED,
+    """SELECT formtype, reference, imp_class, variable, current_value, previous_value, ratio,
+              ratio IS NOT NULL AND kept IS NULL AS trimmed, kept_count, link
+       FROM ranked_growth JOIN links USING (formtype, imp_class, variable)""",
+)
 RATIO_IMPUTATION = statement(BUSINESS_IMPUTED, f"SELECT {_CODES}, {VALUES} FROM grown")
 DONOR_TRIMMING = statement(
     BUSINESS_IMPUTED,
     "SELECT reference, instance, variable, formtype, imp_class, value, value_rank, trimmed FROM donors",
 )
+_SHEET_TARGETS = [c for c in q.VALUE_COLUMNS if c in _TARGET_COLUMNS]
+TRIMMING_AUDIT = statement(
+    BUSINESS_IMPUTED,
+    f"""SELECT i.reference, i.instance,
+               CASE WHEN d.reference IS NOT NULL THEN 'donor' WHEN i.imp_marker IN ('CF', 'MoR', 'TMI') THEN 'imputed'
+                    WHEN p.manual_trim THEN 'manual' END AS role,
+               h.formtype, h.status, h.selectiontype, h.cellnumber, i.q200, i.pg_alpha, i.imp_class, i.imp_marker,
+               {each(_SHEET_TARGETS, "CASE WHEN i.imp_marker NOT IN ('CF', 'MoR') THEN p.{c} END AS {c}")},
+               {each(_SHEET_TARGETS, "i.{c} AS {c}_imputed")},
+               {each(_SHEET_TARGETS, "coalesce(list_contains(cut, '{c}'), false) AS {c}_trim")},
+               role = 'manual' AS manual_trim
+        FROM imputed i JOIN heads h USING (reference) LEFT JOIN prepared p ON {same_key("i", "p")}
+        LEFT JOIN (SELECT reference, instance, list(variable) FILTER (trimmed) AS cut FROM donors GROUP BY ALL) d
+            ON {same_key("i", "d")}
+        WHERE role IS NOT NULL""",
+)
 TRIMMED_CLASS_MEANS = statement(BUSINESS_IMPUTED, "FROM class_means")
 TRIMMED_MEAN_IMPUTATION = statement(BUSINESS_IMPUTED, "FROM averaged")
 SHORT_FORM_EXPANSION = statement(

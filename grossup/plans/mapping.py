@@ -7,6 +7,7 @@ from grossup import questionnaire as q
 from grossup.errors import DataError
 from grossup.operators import checks, lookups, second_source
 from grossup.operators.frames import union_all
+from grossup.plans.corrections import starting_responses
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.delimited import read_csv
@@ -69,9 +70,9 @@ def conformed_returns(run: Run, returns: DataFrame) -> DataFrame:
 
 
 def map_responses(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Give every frozen row its product group, owner, cell population and geography."""
-    run = Run(spark, data_dir, settings)
-    mapped = run.workspace.resume("mapped", lambda: fully_mapped(run, run.frozen))
+    """Give every response its product group, owner, cell population and geography."""
+    run = Run(spark, data_dir, settings.for_survey(q.BUSINESS))
+    mapped = run.workspace.resume("mapped", lambda: fully_mapped(run, starting_responses(run)))
     report_mapping(run, mapped)
     added = "pg_numeric pg_alpha ultfoc uni_count uni_employment postcode itl itl2 itl1 area"
     return mapped.select(*q.ROW_KEY, *added.split())
@@ -82,8 +83,9 @@ def ingest_ni_responses(spark: SparkSession, data_dir: str, settings: Settings =
     run = Run(spark, data_dir, settings)
 
     def conformed() -> DataFrame:
-        returns = materialise(run.workspace.land("ni_responses", run.inputs["ni_responses"]), "ni_responses")
-        return conformed_returns(run, returns)
+        received = run.inputs["ni_responses"]
+        landed = run.workspace.land("ni_responses", received, dict(received.dtypes))
+        return conformed_returns(run, materialise(landed, "ni_responses"))
 
     codes = "reference period_year rusic employment ultfoc q200 pg_numeric pg_alpha itl2 itl1"
     return run.workspace.resume("second_source", conformed).selectExpr(*codes.split(), *q.VALUE_COLUMNS)
@@ -92,8 +94,9 @@ def ingest_ni_responses(spark: SparkSession, data_dir: str, settings: Settings =
 def reduce_postcode_directory(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cut the wide postcode directory down to a CSV lookup from postcode to local area, and read that back."""
     run = Run(spark, data_dir, settings)
-    reduced = run.workspace.land("postcode_directory", run.inputs.raw("postcode_directory"))
-    return read_csv(spark, run.workspace.export("postcode_lookup", reduced), TABLES["postcode_directory"])
+    layout = TABLES["postcode_directory"]
+    reduced = run.workspace.land("postcode_directory", run.inputs.raw("postcode_directory"), layout)
+    return read_csv(spark, run.workspace.export("postcode_lookup", reduced), layout)
 
 
 def lookup_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -104,13 +107,14 @@ def lookup_conflicts(spark: SparkSession, data_dir: str, settings: Settings = DE
 def lookup_consistency(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Industries on whose product letter the lookups disagree, with the number of units that each fault touches."""
     run = Run(spark, data_dir, settings)
-    return lookups.inconsistent_industries(run.inputs["code_lookups"], run.frozen)
+    return lookups.inconsistent_industries(run.inputs["code_lookups"], starting_responses(run))
 
 
 def unmatched_lookup_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The keys in the frozen data that each lookup fails to match, with the rows and units affected."""
     run = Run(spark, data_dir, settings)
     inputs, code_lookups = run.inputs, run.inputs["code_lookups"]
-    coded = lookups.add_population(lookups.add_product_group(run.frozen, code_lookups), inputs["cell_universe"])
+    grouped = lookups.add_product_group(starting_responses(run), code_lookups)
+    coded = lookups.add_population(grouped, inputs["cell_universe"])
     located = lookups.add_regions(lookups.add_local_area(coded, inputs["postcode_directory"]), code_lookups)
     return lookups.unmatched_keys(located, inputs["unit_owners"], code_lookups)

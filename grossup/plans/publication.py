@@ -11,7 +11,6 @@ from grossup.plans.estimation import Estimate, PublishedEstimate
 from grossup.plans.imputation import FINER_FUNDING
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
-from grossup.sources.delimited import write_labelled_csv
 from grossup.sources.scratch import materialise
 
 UNRETURNED_ARCHIVE_COLUMNS = (
@@ -98,7 +97,7 @@ def export_merged_archive(estimate: Estimate) -> DataFrame:
 
 def export_national_accounts(estimate: Estimate) -> DataFrame:
     extract = extracts.national_accounts(estimate.base)
-    write_labelled_csv(extract, estimate.run.workspace.export_path("national_accounts"), extracts.ACCOUNTS_LABELS)
+    estimate.run.workspace.export("national_accounts", extract, labels=extracts.ACCOUNTS_LABELS)
     return extract
 
 

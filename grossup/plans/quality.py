@@ -10,6 +10,7 @@ from grossup.functions.text import is_blank
 from grossup.operators import checks
 from grossup.operators.frames import union_all
 from grossup.operators.staging import unlisted_postcodes
+from grossup.plans.corrections import starting_responses
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.scratch import materialise
@@ -62,13 +63,14 @@ def input_quality_report(spark: SparkSession, data_dir: str, settings: Settings
 
 def identity_violations(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Clear returns whose breakdowns don't add up to their totals, or exceed what contains them."""
-    return checks.rule_violations(Run(spark, data_dir, settings).frozen.where(CLEAR), q.IDENTITIES, q.INEQUALITIES)
+    returns = starting_responses(Run(spark, data_dir, settings)).where(CLEAR)
+    return checks.rule_violations(returns, q.IDENTITIES, q.INEQUALITIES)
 
 
 def no_activity_spenders(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Units that say they do no research and yet report spending on it."""
     run = Run(spark, data_dir, settings)
-    spenders = materialise(checks.spenders_without_activity(run.frozen), "spenders")
+    spenders = materialise(checks.spenders_without_activity(starting_responses(run)), "spenders")
     run.workspace.reject("no_activity_spenders", spenders, total_spend=total("spend"))
     return spenders
 
@@ -76,6 +78,6 @@ def no_activity_spenders(spark: SparkSession, data_dir: str, settings: Settings
 def invalid_postcodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The frozen rows whose postcode isn't in the directory, for analysts to correct."""
     run = Run(spark, data_dir, settings)
-    unlisted = materialise(unlisted_postcodes(run.frozen, run.inputs["postcode_directory"]), "unlisted")
+    unlisted = materialise(unlisted_postcodes(starting_responses(run), run.inputs["postcode_directory"]), "unlisted")
     run.workspace.report_rows("invalid_postcodes", unlisted)
     return unlisted

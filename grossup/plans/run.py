@@ -40,11 +40,11 @@ class Run:
         tune(spark)
         self.spark = spark
         self.settings = settings
-        self.inputs = Inputs(spark, data_dir)
+        self.inputs = Inputs(spark, data_dir, settings.text_references)
 
     @once
     def workspace(self) -> Workspace:
-        return Workspace(self.spark, self.settings)
+        return Workspace(self.spark, self.settings, self.inputs.identity)
 
     @once
     def frozen(self) -> DataFrame:

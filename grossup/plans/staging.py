@@ -8,6 +8,7 @@ from grossup.functions.predicates import NO_ACTIVITY
 from grossup.operators import staging
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
+from grossup.sources.inputs import SNAPSHOT
 from grossup.sources.snapshot import read_snapshot, write_snapshot
 
 # Stored tables hold every answer; results leave out the finer breakdowns of money.
@@ -21,19 +22,24 @@ def latest_responses(run: Run) -> DataFrame:
 
 
 def stage_files(run: Run, snapshot_path: str) -> DataFrame:
-    """Stage a JSON snapshot as the table ``staged``, and report what analysts should look at first."""
-    workspace = run.workspace
-    snapshot = read_snapshot(run.spark, snapshot_path)
-    staged, _ = run.together(
-        lambda: workspace.table("staged").create(_staged(run, *snapshot), ["survey_type"], replace=True),
-        lambda: workspace.report("response_rate", **staging.responding_share(*snapshot).first().asDict()),
-    )
+    """Stage a JSON snapshot as the table ``staged``, and report on it."""
+    snapshot = read_snapshot(run.spark, snapshot_path, run.settings.text_references)
+    staged = run.workspace.table("staged").create(_staged(run, *snapshot), ["survey_type"], replace=True)
+    report_staging(run, staged, *snapshot)
+    return staged
+
+
+def report_staging(run: Run, staged: DataFrame, contributors: DataFrame, responses: DataFrame) -> None:
+    """Report what analysts should look at first: the response rate, spend without research, and unlisted postcodes."""
+    workspace, share = run.workspace, staging.responding_share(contributors, responses)
     spenders = staged.where(f"{NO_ACTIVITY} AND q211 > 0").select(*q.ROW_KEY, "q604", "q211")
-    reports = [lambda: workspace.report_rows("spend_without_activity", spenders, spend="sum(q211)")]
+    reports = [
+        lambda: workspace.report("response_rate", **share.first().asDict()),
+        lambda: workspace.report_rows("spend_without_activity", spenders, spend="sum(q211)"),
+    ]
     if run.settings.check_postcodes:
         reports.append(lambda: _report_postcodes(run, staged))
     run.together(*reports)
-    return staged
 
 
 def _staged(run: Run, contributors: DataFrame, responses: DataFrame) -> DataFrame:
@@ -54,9 +60,9 @@ def stage_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     tables of contributors and responses.
     """
     run = Run(spark, data_dir, settings)
-    snapshot = run.inputs.folder / "snapshot"
+    snapshot = run.inputs.folder / SNAPSHOT
     if not snapshot.exists():
-        snapshot = run.workspace.files / "snapshot"
+        snapshot = run.workspace.files / SNAPSHOT
         write_snapshot(run.inputs["contributors"], run.inputs["responses"], snapshot.path)
     staged = stage_files(run, snapshot.path)
     return staged.selectExpr(*q.ROW_KEY, "survey_type", *MAIN_COLUMNS, "postcodes_harmonised")

@@ -7,9 +7,13 @@ from grossup.functions.codes import PERIOD_YEAR, SURVEY_TYPE
 from grossup.functions.measures import total
 from grossup.operators.frames import aggregate, apply_layout, project
 from grossup.operators.staging import assemble_responses
+from grossup.plans.estimation import stored_base
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
-from grossup.sources.delimited import read_csv
+from grossup.sources.delimited import read_csv, read_labelled_csv
+from grossup.sources.files import Location
+from grossup.sources.layouts import Layout
+from grossup.sources.stored import read_stored
 
 EXPORT_SCHEMA = {
     "ru_ref": "bigint",
@@ -41,7 +45,21 @@ def csv_export_round_trip(spark: SparkSession, data_dir: str, settings: Settings
     run = Run(spark, data_dir, settings)
     rows = apply_layout(run.frozen, tuple(EXPORT_SCHEMA), **EXPORT_SOURCES)
     path = run.workspace.export("responses", rows, order=["ru_ref", "instance"])
-    return read_csv(spark, path, EXPORT_SCHEMA, keep_empty_text=False)
+    return read_csv(spark, path, run.inputs.declared(EXPORT_SCHEMA), keep_empty_text=False)
+
+
+def export_table(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, layout: str, table: str | None = None
+) -> DataFrame:
+    """Export a stored ``table``, by default the publication base, under the caller's ``layout`` file, and read it back.
+
+    The file is CSV with a line per output column: ``name``, ``source``, and optionally a ``label`` and a
+    column to ``add`` or ``subtract``.
+    """
+    run, columns = Run(spark, data_dir, settings), Layout(Location(spark, layout))
+    rows = stored_base(run) if table is None else read_stored(Location(spark, table))
+    path = run.workspace.export(Location(spark, layout).name.removesuffix(".csv"), rows, layout=columns)
+    return (read_labelled_csv if columns.labels else read_csv)(spark, path, dict(columns.apply(rows).dtypes))
 
 
 def stage_table_backfill(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -33,3 +33,9 @@ def test_a_job_writes_its_result(spark, small_dir, tmp_path):
 def test_a_refusal_is_a_message_and_a_failing_exit_code(spark, tmp_path, caplog):
     assert main(["response_rate", str(tmp_path)]) == 1
     assert "table contributors is missing" in caplog.text
+
+
+def test_a_job_refuses_options_that_it_lacks_or_needs(tmp_path, caplog):
+    assert main(["response_rate", str(tmp_path), "--layout", "theirs.csv"]) == 1
+    assert main(["historic_backdata", str(tmp_path)]) == 1
+    assert "'layout'" in caplog.text and "'rename_map'" in caplog.text

@@ -1,5 +1,6 @@
 """The table-per-stage estimate."""
 
+import csv
 import shutil
 
 import pytest
@@ -7,7 +8,14 @@ import pytest
 from grossup import DataError, Settings, TableExistsError
 from grossup.operators import outliers, tables
 from grossup.operators.imputation.means import impute_class_means
-from grossup.plans.curated import STAGES, InterruptedWarehouse, Warehouse, curated_mapped_responses, curated_statistics
+from grossup.plans.curated import (
+    STAGES,
+    InterruptedWarehouse,
+    Warehouse,
+    curated_mapped_responses,
+    curated_statistics,
+    curated_statistics_by_year,
+)
 from grossup.plans.quality import input_quality_report, no_activity_spenders
 from grossup.plans.run import Run
 from grossup.sources.schemas import TABLES
@@ -56,7 +64,7 @@ def test_the_total_is_the_spend_that_could_be_allocated(warehouse, folder):
     assert values(warehouse.table("curated").read(), "survey_year", "survey_type", "output_value") == [
         (2023, "business", 300.0)
     ]
-    assert (folder / "tables/warehouse/estimated/write_no=1/survey_year=2023").is_dir()
+    assert (folder / "tables/warehouse/estimated/survey_year=2023").is_dir()
     counts = {
         "imputed": "imputed", "outlier_adjusted": "overridden", "estimated": "weighted", "site_apportioned": "split"
     }
@@ -165,3 +173,42 @@ def test_a_null_measure_is_not_published(spark):
     ) == [(None, "all", 1.0)]
     with pytest.raises(Exception, match="spend has nulls"):
         tables.curated_measures(rows, {"all": "spend"}, ["year"]).collect()
+    with pytest.raises(DataError, match="no rows"):
+        tables.curated_measures(rows.limit(0), {"all": "spend"}, ["year"])
+
+
+def test_tables_from_other_inputs_are_not_reused(spark, folder, tmp_path):
+    with pytest.raises(TableExistsError, match="staged was built from another contributors"):
+        Warehouse(Run(spark, write_inputs(tmp_path), Settings(folder=str(folder)))).build("reuse")
+
+
+def test_years_stay_apart_and_text_references_compare_exactly(spark, tmp_path):
+    # "SYN 3" returns only in 2023, so in 2022 it is imputed the mean of that year's 10 and 30.
+    spend = {(2022, "007"): "10", (2022, "7"): "30", (2022, "SYN 3"): None, (2023, "007"): "500", (2023, "SYN 3"): "1"}
+    inputs = {
+        "contributors": [
+            unit(name, period=year * 100 + 12, status="Clear" if text else "Form sent out", **SHORT)
+            for (year, name), text in spend.items()
+        ],
+        "responses": [answer(name, 0, 709, text) | {"period": year * 100 + 12} for (year, name), text in spend.items()],
+        "site_factors": [factor(name, site, 0.5) | {"survey_year": year} for year, name in spend for site in "ab"],
+        "cell_universe": [{"cell_no": 1, "uni_count": 10, "uni_employment": 100}],
+        "unit_owners": [{"ruref": "007", "ultfoc": "FR"}],
+        "analyst_flags": numbered(
+            {"outlier_reason": "one-off"}, flag_file="audited", reference="007", instance=0, manual_outlier="True"
+        ),
+    }
+    for name, rows in inputs.items():
+        with (tmp_path / f"{name}.csv").open("w", newline="") as file:
+            writer = csv.DictWriter(file, TABLES[name])
+            writer.writeheader()
+            writer.writerows(rows)
+
+    series = curated_statistics_by_year(spark, str(tmp_path), Settings(text_references=True, strict=True))
+    assert values(series, "survey_year", "reference", "site_rows", "spend", "output_value") == [
+        (2022, "007", 2, 10.0, 60.0),
+        (2022, "7", 2, 30.0, 60.0),
+        (2022, "SYN 3", 2, 20.0, 60.0),
+        (2023, "007", 2, 500.0, 501.0),
+        (2023, "SYN 3", 2, 1.0, 501.0),
+    ]

@@ -8,9 +8,17 @@ import pytest
 
 from grossup import Clips, Settings, SettingsError, Trim
 from grossup.operators import extracts, sites
-from grossup.plans.full_run import business_estimate, business_estimate_from_snapshot, nonprofit_estimate
+from grossup.plans.corrections import starting_responses
+from grossup.plans.estimation import apportion_sites
+from grossup.plans.full_run import (
+    business_estimate,
+    business_estimate_from_snapshot,
+    nonprofit_estimate,
+    stage_audit_extracts,
+)
 from grossup.plans.run import Run
-from tests.forms import LOOKUPS, answer, numbered, unit
+from grossup.plans.stage_copies import COPIES
+from tests.forms import LOOKUPS, answer, long_form, numbered, unit, unreturned
 from tests.support import exported, file_times, read_export, reported, values, write_inputs
 
 
@@ -84,7 +92,8 @@ def test_a_restart_reuses_finished_stages_and_gives_the_same_totals(spark, small
         business_estimate(spark, small_dir, settings)
     finished = file_times(tmp_path / "tables/business_2023_v2/imputed")
 
-    assert dict(values(business_estimate(spark, small_dir, replace(settings, outputs=("stage_copies",))))) == totals
+    restarted = business_estimate(spark, small_dir, replace(settings, outputs=("apportioned_responses",)))
+    assert dict(values(restarted)) == totals
     assert finished and file_times(tmp_path / "tables/business_2023_v2/imputed") == finished
     assert read_export(exported(tmp_path, "apportioned_responses", start=2))
     assert not list(tmp_path.glob("files-2/*archive*"))
@@ -108,7 +117,7 @@ def test_a_run_from_the_snapshot_applies_every_correction(spark, medium_dir, tmp
     assert kept and all(value == patched for value, patched in kept)
     listed = run.inputs.flags("ref_list").where("formtype = '1' AND cellnumber <> 817")
     assert values(imputed.join(listed, "reference", "semi").select("cellnumber").distinct()) == [(817,)]
-    assert 0 < relocated.exceptAll(imputed).count() <= run.inputs.edits("postcode").count()
+    assert 0 < relocated.select(*imputed.columns).exceptAll(imputed).count() <= run.inputs.edits("postcode").count()
 
 
 @pytest.fixture
@@ -136,10 +145,10 @@ def small_snapshot(tmp_path):
     )
 
 
-def test_a_corrected_snapshot_gives_the_totals_worked_by_hand(spark, small_snapshot):
+def test_a_corrected_snapshot_gives_the_totals_worked_by_hand_and_every_output(spark, small_snapshot, tmp_path):
     # Unit 1 returns 100 at a mended site. Unit 2's 5000 has no usable site and, being listed, is no donor,
     # so unit 3 is imputed 100. Unit 4 is constructed as 30, and unit 5's 7 stands for ten firms of no industry.
-    assert dict(values(business_estimate_from_snapshot(spark, small_snapshot, Settings(outputs=())))) == {
+    assert dict(values(business_estimate_from_snapshot(spark, small_snapshot, Settings(folder=str(tmp_path))))) == {
         "estimated": 5300,
         "apportioned": 300,
         "gb": 300,
@@ -150,6 +159,58 @@ def test_a_corrected_snapshot_gives_the_totals_worked_by_hand(spark, small_snaps
         "uk_by_product": 230,
         "uk_by_region": 300,
     }
+    assert reported(tmp_path, "response_rate")["response_rate"] == 4 / 5
+    unlisted = read_export(exported(tmp_path, "invalid_postcodes"))
+    assert sorted(line["reference"] for line in unlisted) == ["1", "2", "9"]
+    for report in ("spend_without_activity", "rows_displaced_by_constructions"):
+        assert reported(tmp_path, report)["row_count"] == 0
+    roles = {line["reference"]: line["role"] for line in read_export(exported(tmp_path, "trimming_audit"))}
+    assert roles == {"1": "donor", "2": "donor", "3": "imputed"}
+    copies = {stage: read_export(exported(tmp_path, f"{stage}_responses")) for stage in COPIES}
+    assert [spend_in(lines) for lines in copies.values()] == [5101, 5131, 5237, 5237, 237]
+    assert spend_in(copies["estimated"], "q211_estimated") == 5300
+
+
+def test_units_are_traced_through_the_stage_copies(spark, small_snapshot):
+    traced = stage_audit_extracts(spark, small_snapshot).where("reference = 5").drop("reference")
+    assert values(traced) == [
+        ("apportioned", 3, 7.0, False, 10.0, 1.0, 70.0),
+        ("estimated", 3, 7.0, False, 10.0, 1.0, 70.0),
+        ("flagged", 3, 7.0, False, None, None, None),
+        ("mapped", 1, 0.0, None, None, None, None),
+        ("staged", 1, 0.0, None, None, None, None),
+    ]
+
+
+def test_a_postcode_patch_moves_its_site_in_any_spelling(spark, tmp_path):
+    lines = [
+        {"q211": 900.0, "q601": "AB1 2CD", "q602": 40.0},
+        {"q601": "nowhere", "q602": 40.0},
+        {"q601": "AB12 3CD", "q602": 20.0},
+    ]
+    patches = [{"q601": "ab1 2cd"}, {"q601": "AB1  2CD"}, {"referencepostcode": "ab12cd"}, {"q601": "ne1 1ew"}]
+    data_dir = write_inputs(
+        tmp_path,
+        frozen_responses=[line for no in range(4) for line in long_form(no, *lines)],
+        analyst_edits=numbered(
+            *({"reference": no, **patch} for no, patch in enumerate(patches)), edit_file="postcode", instance=2
+        ),
+        **LOOKUPS,
+    )
+    apportioned = apportion_sites(spark, data_dir, Settings(postcode_corrections=True)).where("q211 > 0")
+    # Named twice, the first site keeps its 40 against 20. An unlisted postcode stays because an analyst gave it.
+    merged = [(no, *site) for no in range(3) for site in (("AB1  2CD", 600.0), ("AB12 3CD", 300.0))]
+    kept_apart = [(3, "AB1  2CD", 360.0), (3, "AB12 3CD", 180.0), (3, "NE1  1EW", 360.0)]
+    assert values(apportioned, "reference", "postcode", "q211") == merged + kept_apart
+
+
+def test_a_row_displaced_by_a_construction_is_reported(spark, tmp_path):
+    new_line = {"edit_file": "construction", "construction_type": "new", "reference": 1, "instance": 1, "q211": 5.0}
+    data_dir = write_inputs(tmp_path, frozen_responses=[unreturned(1)], analyst_edits=numbered(new_line))
+    rows = starting_responses(Run(spark, data_dir, Settings(folder=str(tmp_path), constructions=True)))
+    assert values(rows, "instance", "q211") == [(1, 5.0)]
+    (displaced,) = read_export(exported(tmp_path, "rows_displaced_by_constructions"))
+    assert displaced["status"] == "Form sent out"
 
 
 def test_an_uncorrected_snapshot_needs_neither_edits_nor_the_second_source(spark, small_snapshot, tmp_path):

@@ -1,14 +1,15 @@
 """Imputation on a survey small enough to work out by hand."""
 
 import csv
+from pathlib import Path
 
 import pytest
 
-from grossup import Settings
+from grossup import DataError, Settings
 from grossup import questionnaire as q
 from grossup.operators.imputation import prepare
 from grossup.operators.imputation.backdata import rebuild_totals
-from grossup.plans.historic import OLD_NAMES, historic_backdata
+from grossup.plans.historic import historic_backdata
 from grossup.plans.imputation import Imputation, impute_business, impute_nonprofit
 from grossup.plans.run import Run
 from grossup.sources.schemas import TABLES
@@ -180,14 +181,20 @@ def test_later_totals_use_earlier_ones(spark):
 def test_an_old_extract_becomes_backdata_with_its_money_on_instance_one(spark, tmp_path):
     data_dir = write_inputs(tmp_path, **LOOKUPS)
     usual = {"RUReference": 1, "Instance": 0, "FormStatus": 800, "RUSICcur": 10110, "Region": "YY"}
+    rename_map = Path(__file__).parents[1] / "examples/historic_renames.csv"
+    old_names = dict.fromkeys(line["old_name"] for line in csv.DictReader(rename_map.read_text().splitlines()))
     with (tmp_path / "historic_extract.csv").open("w", newline="") as file:
-        writer = csv.DictWriter(file, OLD_NAMES)
+        writer = csv.DictWriter(file, old_names)
         writer.writeheader()
-        writer.writerow(usual | {"q0211": 1.5, "q0202": 1, "q0222": 2, "q0223": -3, "q0405": 4})
+        split = {"q0303": 1, "q0327": 0.25, "q0208": 3, "q0210": 2}
+        writer.writerow(usual | split | {"q0222": 1.5, "q0214": 1, "q0216": 2, "q0218": -3, "q0509": 4})
         writer.writerow(usual | {"Instance": 2, "q0601": "ab12cd"})
         writer.writerow(usual | {"RUReference": 2, "FormStatus": 200})
         writer.writerow(usual | {"RUReference": 3, "Instance": 1})
-    backdata = historic_backdata(spark, data_dir)
+    with pytest.raises(DataError, match="absent.csv does not exist"):
+        historic_backdata(spark, data_dir, rename_map=str(tmp_path / "absent.csv"))
+    backdata = historic_backdata(spark, data_dir, rename_map=str(rename_map))
+    assert values(backdata.where("instance = 1"), "q214", "q209", "q221") == [(1250.0, 5000.0, 2000.0)]
     assert dict(backdata.dtypes) == TABLES["backdata"]
     columns = ("reference", "instance", "q201", "imp_class", "q601", "q211", "q204", "emp_researcher")
     assert values(backdata, *columns) == [
