@@ -23,8 +23,9 @@ from grossup.operators.frames import aggregate
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
-# The split pattern of byte-level BPE vocabularies.
-PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The split pattern of byte-level BPE vocabularies. White space is matched in blocks, with the usual result,
+# because one character at a time overflows the matcher's stack on a very long run.
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{200})*\s{1,200}(?!\S)|\s"""
 
 # Between two such characters a pre-token ends, whatever comes before and after them.
 SAFE_CUT = regex.compile(r"\S[ \t\r\n]|\p{L}\p{P}")

@@ -9,10 +9,11 @@ import tiktoken
 from grossup.llm import jobs
 from grossup.llm.documents import read_table
 from grossup.llm.pii import masking_edits
-from grossup.llm.token_counts import DEFAULT_FILE, PRE_TOKEN, TokenCounter
+from grossup.llm.token_counts import DEFAULT_FILE, TokenCounter
 from grossup.sources.scratch import materialise
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, prose, stored, table
 
+PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 EDITS = "doc_id long, start int, end int, replacement string"
 
 
@@ -55,6 +56,11 @@ def test_a_small_edit_of_a_long_text_encodes_little(spark, count):
     assert (row.n_tokens, row.token_change) == (count(row.text), count(row.text) - count(text))
 
 
+def test_an_endless_run_of_spaces_is_counted(spark):
+    # This vocabulary has no token for several spaces.
+    assert TokenCounter(spark).index(documents(spark, [" " * 1_500_000 + "x"])).first().n_tokens == 1_500_000
+
+
 def test_odd_edits(spark):
     edits = [(0, 0, 4, "X"), (0, 2, 3, None), (1, -5, 99, "all"), (2, 3, 1, "+"), (2, 3, 1, "+")]
     edits += [(3, None, 1, "x"), (None, 0, 1, "x"), (99, 0, 1, "x"), (4, 7, 9, "new")]
