@@ -45,10 +45,8 @@ class WordBpe:
     def __init__(self, spark: SparkSession, path: str | None = None):
         spec = json.loads(read_vocabulary(path, DEFAULT_FILE))
         model = spec["model"]
-        splitters = [step["type"] for step in (spec["pre_tokenizer"] or {}).get("pretokenizers", [])]
-        normalisers = (spec["normalizer"] or {}).get("normalizers")
-        if not model.get("end_of_word_suffix") or normalisers != NORMALISERS or splitters != ["Split", "ByteLevel"]:
-            raise SettingsError("the tokenizer is not a lower-case, byte-level BPE with word ends")
+        if not _is_supported(spec):
+            raise SettingsError("the tokenizer is not a plain lower-case, byte-level BPE with word ends")
 
         automaton = compile_merges(model["vocab"], model["merges"], model["end_of_word_suffix"])
         without_model = spec | {"model": model | {"vocab": {}, "merges": []}}
@@ -80,6 +78,18 @@ class WordBpe:
         return with_computed(encoded, emit_labels, "decoded string", "token_ids")
 
 
+def _is_supported(spec: dict) -> bool:
+    model, splitters = spec["model"], (spec["pre_tokenizer"] or {}).get("pretokenizers", [])
+    variations = [model.get(option) for option in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    variations += [added["normalized"] or added["single_word"] for added in spec["added_tokens"]]
+    return (
+        bool(model.get("end_of_word_suffix"))
+        and (spec["normalizer"] or {}).get("normalizers") == NORMALISERS
+        and [step["type"] for step in splitters] == ["Split", "ByteLevel"]
+        and not any(variations)
+    )
+
+
 class _Remembered(dict):
     """The results of a function, forgotten all at once when there are too many."""
 
