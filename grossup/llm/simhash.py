@@ -48,7 +48,8 @@ def near_duplicate_groups(
 
     A null, empty or blank text has fingerprint zero and links like any other; long texts are read
     whole. A null ``doc_id`` names a component only if it has no other. Texts that share the smallest
-    id are told apart by their hash, and repeated rows all get the same result. Other columns pass through.
+    id are told apart by their hash. Rows with the same id and text all get the same result, and ``n_repeats``
+    counts the others. Other columns pass through.
     """
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise SettingsError(f"shingles need a word or more, and the distance must be 0 to {MAX_DISTANCE} bits")
@@ -68,11 +69,12 @@ def near_duplicate_groups(
     leaders = materialise(named.select("fingerprint", "leader"), "leaders")
     return attach(
         docs,
-        look_up(prints.distinct(), leaders, ["fingerprint"], "row_key"),
+        look_up(aggregate(prints, prints.columns, n_repeats="count(*) - 1"), leaders, ["fingerprint"], "row_key"),
         lambda found: {
             "fingerprint": found["fingerprint"],
             "component_id": found["leader"]["id"],
             "is_representative": found["leader"] == found["row_key"],
+            "n_repeats": found["n_repeats"],
         },
     )
 
