@@ -1,8 +1,9 @@
 import random
 import re
 
+from grossup.llm.__main__ import main
 from grossup.llm.url_rules import judge_urls
-from tests.llm.corpus import in_order, table
+from tests.llm.corpus import in_order, stored, table
 
 PAGES = "page_id long, url string"
 RULES = "host string, path string, verdict string"
@@ -55,3 +56,8 @@ def test_repeated_rows_null_ids_long_urls_and_clashing_columns(spark):
 def test_no_pages_or_no_rules(spark):
     assert judge_urls(table(spark, PAGES, []), table(spark, RULES, [("org", "/", "block")])).collect() == []
     assert judge_urls(table(spark, PAGES, [(1, "h://org/")]), table(spark, RULES, [])).first().verdict == "allow"
+
+
+def test_a_job_runs_from_the_command_line(spark, small_dir, tmp_path):
+    main(["url_verdicts", small_dir, str(tmp_path / "verdicts.parquet")])
+    assert len(stored(str(tmp_path), "verdicts")) == len(stored(small_dir, "pages"))
