@@ -44,7 +44,9 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id."""
     representatives = near_duplicate_groups(_packed(docs), shingle_words=3, max_distance=2).where("is_representative")
-    return representatives.select("fingerprint", "original").dropDuplicates(["fingerprint"]).select("original.*")
+    # Only rows that are repeated, id and all, have to be shuffled to choose among them.
+    repeated = representatives.where("n_repeats > 0").dropDuplicates(["fingerprint"])
+    return representatives.where("n_repeats = 0").unionByName(repeated).select("original.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
