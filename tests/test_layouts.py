@@ -12,7 +12,12 @@ from tests.support import exported, file_times, frame, read_export, reported, va
 
 SCHEMA = {"site": "string", "spend": "double", "software": "double"}
 ROWS = [{"site": "AB1  ", "spend": 5.0, "software": 2.0}, {"site": "AB1  ", "software": 1.0}, {"spend": 4.0}]
-LAYOUT = "name,source,label,add,subtract\nplace,site,Where\ngross,spend,Sum,software\nnet,spend,Sum,,software\nx,absent\n"
+LAYOUT = """name,source,label,add,subtract
+place,site,Where
+gross,spend,Sum,software
+net,spend,Sum,,software
+x,absent
+"""
 
 
 @pytest.fixture

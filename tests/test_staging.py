@@ -65,7 +65,7 @@ def test_staging_writes_its_table_and_reports(spark, tmp_path):
     data_dir = write_inputs(tmp_path / "in", contributors=contributors, responses=answers, postcode_directory=POSTCODES)
     stage_snapshot(spark, data_dir, Settings(folder=str(tmp_path)))
 
-    business = spark.read.parquet(str(tmp_path / "tables/staged/write_no=1/survey_type=business"))
+    business = spark.read.parquet(str(tmp_path / "tables/staged/survey_type=business"))
     assert values(business, "instance", "q219") == [(0, 3.0), (1, None)]
     assert [
         row["incorrect_postcode"] for row in read_export(exported(tmp_path, "invalid_postcodes"))
