@@ -13,13 +13,11 @@ BLANKED = {
 }
 
 
-@pytest.mark.parametrize(
-    "job, sql, name",
-    [(jobs.quality_verdicts, jobs_sql.QUALITY_VERDICTS, "documents"), (jobs.url_verdicts, jobs_sql.URL_VERDICTS, "pages")],
-    ids=["quality", "urls"],
-)
-def test_job_equals_its_sql(spark, medium_dir, tmp_path, job, sql, name):
+@pytest.mark.parametrize("job, name", [(jobs.quality_verdicts, "documents"), (jobs.url_verdicts, "pages")])
+def test_job_equals_its_sql(spark, medium_dir, tmp_path, job, name):
+    sql = getattr(jobs_sql, job.__name__.upper())
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE TABLE {name} AS SELECT * REPLACE ({BLANKED[name]}) FROM '{medium_dir}/{name}.parquet'")
+        blanked = f"SELECT * REPLACE ({BLANKED[name]}) FROM '{medium_dir}/{name}.parquet'"
+        connection.execute(f"CREATE TABLE {name} AS {blanked}")
         connection.execute(f"COPY {name} TO '{tmp_path}/{name}.parquet'")
         assert_same_rows(job(spark, str(tmp_path)), pa.table(connection.sql(sql)))

@@ -42,7 +42,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, data_dir):
     ],
 )
 def test_each_stage_takes_odd_rows_and_keeps_columns_named_like_its_outputs(spark, data_dir, name, expected):
-    rows = [(1, prose(30, 1), "a")] * 2 + [(None, LEAKED, None), (2, None, "a"), (3, "", "a"), (4, prose(50_000, 4), "")]
+    rows = [(1, prose(30, 1), "a")] * 2
+    rows += [(None, LEAKED, None), (2, None, "a"), (3, "", "a"), (4, prose(50_000, 4), "")]
     clashing = ["kept", "original", "deduped_text", "fingerprint", "contaminated"]
     docs = table(spark, "doc_id long, text string, source string", rows).withColumns(dict.fromkeys(clashing, F.lit(7)))
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, data_dir).orderBy("doc_id").collect()
