@@ -11,6 +11,7 @@ a token next to those that will inherit from it, so each gadget closes one range
 
 from array import array
 from bisect import bisect_left, bisect_right
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
@@ -78,23 +79,25 @@ def compile_merges(vocabulary: Mapping[str, int], merges: Sequence[Sequence[str]
         column[symbol], free = free, free + heirs[symbol]
         reserved[symbol] = free
 
-    closed = [array("I")]
-    for left, right, merged in rules:
+    closed, arrivals = {START: array("I")}, Counter(target)
+    for state, (left, right, merged) in enumerate(rules, START + 1):
         lost = column[right], reserved[right]
         column[merged], reserved[merged] = reserved[left] - heirs[merged], reserved[left]
         reserved[left] = column[merged]
         between = closed[target[left]]
         if left in usable and right in usable and not bisect_right(between, column[right]) & 1:
             usable.add(merged)
-            target[merged] = target[right]
-            target[left] = len(closed)
-            closed.append(_with_range(between, *lost))
+            closed[state] = _with_range(between, *lost)
+            former, target[merged], target[left] = target[left], target[right], state
+            arrivals.update([target[merged], state])
+            arrivals[former] -= 1
+            if not arrivals[former]:
+                del closed[former]
 
     labels = {label: token for label, token in vocabulary.items() if token in usable}
     inner = {label: token for label, token in labels.items() if not label.endswith(word_end)}
     final = {label.removesuffix(word_end): token for label, token in labels.items() if label.endswith(word_end)}
-    reachable = {state: closed[state] for state in {START, *target}}
-    return Automaton(inner, final, max(map(len, [*inner, *final])), column, target, reachable)
+    return Automaton(inner, final, max(map(len, [*inner, *final])), column, target, closed)
 
 
 def _with_range(bounds: array, start: int, end: int) -> array:

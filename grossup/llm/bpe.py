@@ -3,13 +3,13 @@
 import json
 import re
 from array import array
-from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
@@ -25,7 +25,7 @@ NORMALISERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-REMEMBERED_WORDS = 400_000
+REMEMBERED_CHUNKS = 340_000
 
 # Below the combining marks, text is already composed, and every Unicode version classifies it alike.
 FIRST_COMBINING_MARK = "\N{COMBINING GRAVE ACCENT}"
@@ -66,16 +66,25 @@ class WordBpe:
         That is how a tokenizer without a decoder spells ids; word ends stay marked. Null and unknown ids
         are skipped, and a null list gives an empty text.
         """
-        labels = self._labels
+        return with_computed(encoded, partial(_emit_labels, self._labels), "decoded string", "token_ids")
 
-        def emit_labels(lists: pa.Array) -> tuple:
-            ids = lists.flatten()
-            known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(labels.value)))
-            emitted = labels.value.take(pc.if_else(known, ids, None))
-            owners = pc.list_parent_indices(lists).filter(emitted.is_valid()).to_numpy()
-            return (pc.binary_join(as_lists(emitted.drop_null(), np.bincount(owners, minlength=len(lists))), " "),)
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """``encode`` and then ``decode``, in one Python process per task instead of two."""
+        encoder, labels = self._encoder, self._labels
 
-        return with_computed(encoded, emit_labels, "decoded string", "token_ids")
+        def both(texts: pa.Array) -> tuple:
+            (ids,) = encoder(texts)
+            return ids, *_emit_labels(labels, ids)
+
+        return with_computed(docs, both, "token_ids array<int>, decoded string", whole_text())
+
+
+def _emit_labels(labels: Broadcast, lists: pa.Array) -> tuple:
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(labels.value)))
+    emitted = labels.value.take(pc.if_else(known, ids, None))
+    owners = pc.list_parent_indices(lists).filter(emitted.is_valid()).to_numpy()
+    return (pc.binary_join(as_lists(emitted.drop_null(), np.bincount(owners, minlength=len(lists))), " "),)
 
 
 def _is_supported(spec: dict) -> bool:
@@ -90,23 +99,14 @@ def _is_supported(spec: dict) -> bool:
     )
 
 
-class _Remembered(dict):
-    """The results of a function, forgotten all at once when there are too many."""
-
-    def __init__(self, function: Callable):
-        self.function = function
-
-    def __missing__(self, key: bytes | str) -> bytes:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        value = self[key] = self.function(key)
-        return value
+class _Encoder(dict):
+    """Encodes a task's texts by *chunks* between ASCII white space, across which no step of tokenizing looks.
 
+    It maps the chunks that it has seen to their ids, packed as bytes. When it is full it forgets the later
+    half, since the frequent chunks are among the first to be seen.
+    """
 
-class _Encoder:
-    """Splits a task's texts into words and sends each new word through the automaton. Ids travel as packed bytes."""
-
-    def __init__(self, tables, spec: dict):
+    def __init__(self, tables: Broadcast, spec: dict):
         self.tables = tables
         self.spec = spec
         self.special = {added["content"]: array("i", [added["id"]]).tobytes() for added in spec["added_tokens"]}
@@ -119,31 +119,30 @@ class _Encoder:
         return Tokenizer.from_str(json.dumps(self.spec))
 
     @cached_property
-    def word_ids(self) -> _Remembered:
-        automaton = Automaton(*self.tables.value)
-        return _Remembered(lambda word: array("i", automaton.encode(word)).tobytes())
-
-    @cached_property
-    def chunk_ids(self) -> _Remembered:
-        return _Remembered(self.encode_chunk)
+    def automaton(self) -> Automaton:
+        return Automaton(*self.tables.value)
 
     def __call__(self, texts: pa.Array) -> tuple:
-        ids_of = self.chunk_ids.__getitem__
-        packed = [b"".join(map(ids_of, text.split())) for text in texts.cast(pa.large_binary()).to_pylist()]
+        packed = [b"".join(map(self.__getitem__, text.split())) for text in texts.cast(pa.large_binary()).to_pylist()]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return (as_lists(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize),)
 
-    def encode_chunk(self, chunk: bytes) -> bytes:
-        """Encode text without ASCII white space, across which neither normalising nor splitting looks."""
-        packed = []
-        for part in self.special_pattern.split(chunk.decode()):
-            packed += [self.special[part]] if part in self.special else map(self.word_ids.__getitem__, self.words(part))
-        return b"".join(packed)
+    def __missing__(self, chunk: bytes) -> bytes:
+        if len(self) >= REMEMBERED_CHUNKS:
+            for _ in range(REMEMBERED_CHUNKS // 2):
+                self.popitem()
+        parts = self.special_pattern.split(chunk.decode())
+        ids = self[chunk] = b"".join([self.special.get(part) or self.encode_plain(part) for part in parts])
+        return ids
 
-    def words(self, text: str) -> list[str]:
-        """Normalise and pre-split. Beyond Latin text this takes the tokenizer library's own Unicode tables."""
+    def encode_plain(self, text: str) -> bytes:
+        """Normalise, pre-split and encode. Beyond Latin text this takes the tokenizer library's own Unicode tables."""
         if text.isascii() or max(text) < FIRST_COMBINING_MARK:
             found = self.word_pattern.findall(text.lower())
-            return [word.encode().decode("latin-1").translate(BYTE_SYMBOLS) for word in found]
-        normalised = self.splitter.normalizer.normalize_str(text)
-        return [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(normalised)]
+            if found != [text]:
+                return b"".join([self[word.encode()] for word in found])
+            words = [text.encode().decode("latin-1").translate(BYTE_SYMBOLS)]
+        else:
+            normalised = self.splitter.normalizer.normalize_str(text)
+            words = [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(normalised)]
+        return b"".join([array("i", self.automaton.encode(word)) for word in words])

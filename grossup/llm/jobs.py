@@ -79,9 +79,7 @@ def token_digests() -> list[Column]:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of both."""
-    bpe = WordBpe(spark)
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs).drop("text")).select("doc_id", *token_digests())
+    return WordBpe(spark).round_trip(read_table(spark, data_dir, "documents")).select("doc_id", *token_digests())
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
