@@ -57,9 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with their number and digests of them and of their decoding."""
-    bpe = WordBpe(spark)
-    encoded = bpe.encode(docs.select("doc_id", "text")).drop("text")
-    return bpe.decode(encoded).select("doc_id", *token_digests(), "token_ids")
+    return WordBpe(spark).round_trip(docs).select("doc_id", *token_digests(), "token_ids")
 
 
 STAGES = [
