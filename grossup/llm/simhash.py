@@ -3,7 +3,7 @@
 By the triangle inequality, two fingerprints ``r`` bits apart differ by at most ``r`` in their distance
 to any pivot. The pivots are chosen so that the table also gives join keys, and no pair of unrelated
 fingerprints is ever formed: one pivot is zero, and each *tile* pivot sets two bits of its own. The
-distance to a tile less the distance to zero changes only when one of those two bits does. Deal the
+distance to a tile less the distance to zero changes only when one of those two bits does. Group the
 tiles into bands, and close fingerprints agree on these differences in all but ``r`` bands.
 """
 
@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grossup.errors import SettingsError
+from grossup.functions.sql import array_of
 from grossup.llm.batches import scrambled, with_computed
 from grossup.llm.components import connected_components
 from grossup.llm.documents import attach, keyed_texts
 from grossup.llm.hot_keys import look_up, with_group_measures
-from grossup.operators.frames import aggregate
+from grossup.operators.frames import aggregate, with_columns
 from grossup.sources.scratch import materialise, releasing_scratch
 
 BITS = 64
@@ -29,9 +30,9 @@ HASH_SEED = 42
 MAX_DISTANCE = 4
 
 TILES = BITS // 2
-TILE_PIVOTS = (np.uint64(3) << np.arange(0, BITS, 2, dtype=np.uint64)).view(np.int64).tolist()
-SCATTERED_PIVOTS = scrambled(np.arange(15)).view(np.int64).tolist()
-PIVOTS = (0, *TILE_PIVOTS, *SCATTERED_PIVOTS)
+TILE_PIVOTS = np.uint64(3) << np.arange(0, BITS, 2, dtype=np.uint64)
+SCATTERED_PIVOTS = scrambled(np.arange(15))
+PIVOTS = np.concatenate([np.zeros(1, np.uint64), TILE_PIVOTS, SCATTERED_PIVOTS]).view(np.int64)
 
 # A cell fixes this many bands, whatever the distance searched.
 AGREEING_BANDS = 4
@@ -89,12 +90,12 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
 
 
 def pivot_distances(column: str) -> Column:
-    return F.expr(f"array({', '.join(f'tinyint(bit_count({column} ^ {pivot}L))' for pivot in PIVOTS)})")
+    return F.transform(F.lit(PIVOTS), lambda pivot: F.bit_count(F.col(column).bitwiseXOR(pivot)).cast("tinyint"))
 
 
 def close_fingerprints(table: DataFrame, max_distance: int, crowded_cell: int) -> DataFrame:
     """Verified links (``node``, ``other``) that connect the same fingerprints as all close pairs would."""
-    cells = table.select("fingerprint", F.explode(_cells(max_distance)).alias("cell"))
+    cells = _cells(table, max_distance)
     shared = with_group_measures(cells, ["cell"], "fingerprint", "members > 1", members="count(*)")
     points = shared.join(table, "fingerprint").selectExpr("cell", "members", "struct(fingerprint, distances) AS point")
     points = materialise(points, "cells")
@@ -111,14 +112,14 @@ def close_fingerprints(table: DataFrame, max_distance: int, crowded_cell: int) -
     return verified.selectExpr("point.fingerprint AS node", "partner.fingerprint AS other")
 
 
-def _cells(max_distance: int) -> Column:
-    """A key for each choice of bands that may agree. Fingerprints within the distance share at least one."""
-    bands = AGREEING_BANDS + max_distance
-    keys = []
-    for choice, agreeing in enumerate(combinations(range(bands), AGREEING_BANDS)):
-        offsets = (f"distances[{tile + 1}] - distances[0]" for tile in range(TILES) if tile % bands in agreeing)
-        keys.append(f"xxhash64({choice}, {', '.join(offsets)})")
-    return F.expr(f"array({', '.join(keys)})")
+def _cells(table: DataFrame, max_distance: int) -> DataFrame:
+    """A ``cell`` for each choice of bands that may agree. Fingerprints within the distance share at least one."""
+    bands = {
+        f"band_{no}": f"xxhash64(transform(slice(distances, {tiles[0] + 2}, {len(tiles)}), d -> d - distances[0]))"
+        for no, tiles in enumerate(np.array_split(np.arange(TILES), AGREEING_BANDS + max_distance))
+    }
+    keys = (f"xxhash64({no}, {', '.join(chosen)})" for no, chosen in enumerate(combinations(bands, AGREEING_BANDS)))
+    return with_columns(table, bands).selectExpr("fingerprint", f"explode({array_of(keys)}) AS cell")
 
 
 def _met_halfway(crowd: DataFrame, max_distance: int) -> DataFrame:
