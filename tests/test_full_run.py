@@ -4,10 +4,12 @@ import csv
 from dataclasses import replace
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from grossup import Clips, Settings, SettingsError, Trim
 from grossup.operators import extracts, sites
+from grossup.plans.comparison import compare_stored_runs
 from grossup.plans.corrections import starting_responses
 from grossup.plans.estimation import apportion_sites
 from grossup.plans.full_run import (
@@ -18,8 +20,9 @@ from grossup.plans.full_run import (
 )
 from grossup.plans.run import Run
 from grossup.plans.stage_copies import COPIES
+from grossup.sources.schemas import TABLES
 from tests.forms import LOOKUPS, answer, long_form, numbered, unit, unreturned
-from tests.support import exported, file_times, read_export, reported, values, write_inputs
+from tests.support import arrow_table, exported, file_times, read_export, reported, values, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -182,6 +185,14 @@ def test_units_are_traced_through_the_stage_copies(spark, small_snapshot):
     ]
 
 
+def test_the_two_runs_are_stored_apart_and_compared(spark, small_snapshot, tmp_path):
+    compared = compare_stored_runs(spark, small_snapshot, Settings(folder=str(tmp_path))).where("q211_new > 0")
+    # Nothing was frozen, so all that the snapshot run apportions is new.
+    expected = [(1, 100.0), (3, 100.0), (4, 30.0), (5, 7.0)]
+    assert values(compared.where("outcome = 'new_only'"), "reference", "q211_new") == expected
+    assert len(list(tmp_path.glob("from_*/tables/*/apportioned"))) == 2
+
+
 def test_a_postcode_patch_moves_its_site_in_any_spelling(spark, tmp_path):
     lines = [
         {"q211": 900.0, "q601": "AB1 2CD", "q602": 40.0},
@@ -204,6 +215,17 @@ def test_a_postcode_patch_moves_its_site_in_any_spelling(spark, tmp_path):
     assert values(apportioned, "reference", "postcode", "q211") == merged + kept_apart
 
 
+def test_the_whole_run_takes_text_references(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, **LOOKUPS)
+    frozen = [*long_form("007", {"q211": 10.0}), *long_form("7", {"q211": 30.0}), unreturned("SYN001")]
+    as_text = TABLES["frozen_responses"] | {"reference": "string"}
+    pq.write_table(arrow_table(as_text, frozen), tmp_path / "frozen_responses.parquet")
+    settings = Settings(folder=str(tmp_path), text_references=True, outputs=("backdata",))
+    assert dict(values(business_estimate(spark, data_dir, settings)))["gb"] == 60
+    spend = {line["reference"]: line["q211"] for line in read_export(exported(tmp_path, "backdata")) if line["q211"]}
+    assert spend == {"007": "10.0", "7": "30.0", "SYN001": "20.0"}
+
+
 def test_a_row_displaced_by_a_construction_is_reported(spark, tmp_path):
     new_line = {"edit_file": "construction", "construction_type": "new", "reference": 1, "instance": 1, "q211": 5.0}
     data_dir = write_inputs(tmp_path, frozen_responses=[unreturned(1)], analyst_edits=numbered(new_line))
