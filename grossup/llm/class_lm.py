@@ -24,13 +24,21 @@ from grossup.llm.exchange import exchange_clusters
 from grossup.llm.hot_keys import look_up
 from grossup.operators.frames import aggregate
 from grossup.sources.scratch import materialise, releasing_scratch
+from grossup.sources.sizes import broadcast_if_small
 
 # No word is empty, so the end of a text cannot be mistaken for one.
 END = ""
 
 ENDING_CHARS = 3
 ENDING_UNITS = 1024
+
+# Tasks hold no word that is longer, or that has a smaller share of all tokens: few batches would meet it.
 MAX_LISTED_WORD_BYTES = 64
+MIN_LISTED_SHARE = 5e-7
+RARE_TEXTS_PER_BATCH = 8
+
+# Logarithms from different tasks are added as whole multiples of one over this, so their order cannot matter.
+FIXED_POINT = 2**34
 
 
 class Lexicon(NamedTuple):
@@ -76,30 +84,44 @@ class ClassModel:
         def score_listed(texts: pa.Array) -> tuple:
             tokens = _tokens(texts)
             unit, count = Lexicon(*shared.value).locate(tokens.vocabulary)
-            classes, unlisted = class_of[unit][tokens.code], (count == 0)[tokens.code]
-            rare = tokens.vocabulary.take(tokens.code[unlisted])
+            classes = class_of[unit][tokens.code]
+            unlisted = (count == 0)[tokens.code]
+            pairs, uses = np.unique((tokens.text_no << 32 | tokens.code)[unlisted], return_counts=True)
+            text_no, code = np.divmod(pairs, 1 << 32)
+            recurs = np.bincount(code)[code] > RARE_TEXTS_PER_BATCH
+
+            def listing(wanted: np.ndarray) -> pa.Array:
+                columns = [tokens.vocabulary.take(code[wanted]), pa.array(uses[wanted])]
+                per_text = np.bincount(text_no[wanted], minlength=len(texts))
+                return as_lists(pa.StructArray.from_arrays(columns, ["word", "uses"]), per_text)
+
             return (
                 tokens.per_text,
+                np.bincount(tokens.text_no[~unlisted], minlength=len(texts)),
                 np.bincount(tokens.text_no, class_terms[np.roll(classes, 1), classes]),
                 np.bincount(tokens.text_no, np.log10(count + 1)[tokens.code]),
-                as_lists(rare, np.bincount(tokens.text_no[unlisted], minlength=len(texts))),
+                listing(~recurs),
+                listing(recurs),
             )
 
-        schema = "n_tokens long, class_terms double, word_terms double, rare array<string>"
+        schema = """n_tokens long, n_listed long, class_terms double, word_terms double,
+                    rare array<struct<word:string,uses:int>>, recurring array<struct<word:string,uses:int>>"""
         computed = with_computed(keyed_texts(docs), score_listed, schema, "text").drop("text")
-        listed = materialise(computed.dropDuplicates(["row_key"]), "listed_scores")
-
-        # The counts of all other words are joined in, however many there are.
-        counted = look_up(listed.selectExpr("row_key", "explode(rare) AS word"), self.vocabulary, ["word"], "row_key")
-        # Summed as decimals, so that the order of the rows cannot change a score.
-        rare_terms = "double(sum(CAST(log10(n + 1) AS DECIMAL(16, 14))))"
-        rare = aggregate(counted, ["row_key"], rare_known="count(*)", rare_terms=rare_terms)
-        sums = listed.join(rare, "row_key", "left").selectExpr(
+        # Once stored, a row keeps its number, which is far smaller to shuffle than its key.
+        listed = materialise(computed.withColumn("row_no", F.monotonically_increasing_id()), "listed_scores")
+
+        # The counts of all other words are joined in. Only one in many of a batch's texts can be a hot key.
+        rare, recurring = (listed.select("row_no", F.inline(words)) for words in ("rare", "recurring"))
+        salted = look_up(recurring, self.vocabulary, ["word"], "row_no")
+        counted = rare.join(broadcast_if_small(self.vocabulary), "word").unionByName(salted)
+        joined_terms = f"sum(uses * bigint(rint(log10(n + 1) * {FIXED_POINT}))) / {FIXED_POINT}"
+        joined = aggregate(counted, ["row_no"], n_joined="sum(uses)", joined_terms=joined_terms)
+        sums = listed.join(joined, "row_no", "left").selectExpr(
             "row_key",
             "n_tokens",
             "class_terms",
-            "n_tokens - size(rare) + coalesce(rare_known, 0) AS n_known",
-            "word_terms + coalesce(rare_terms, 0) AS word_terms",
+            "n_listed + coalesce(n_joined, 0) AS n_known",
+            "word_terms + coalesce(joined_terms, 0) AS word_terms",
         )
 
         def outputs(found: Column) -> dict[str, Column]:
@@ -113,7 +135,7 @@ class ClassModel:
                 "perplexity": F.pow(10.0, -score / found["n_tokens"]),
             }
 
-        return attach(docs, sums, outputs)
+        return attach(docs, sums.dropDuplicates(["row_key"]), outputs)
 
 
 def fit_class_model(
@@ -182,11 +204,12 @@ def _tokens(texts: pa.Array) -> Words:
 
 
 def _most_frequent(vocabulary: DataFrame, at_most: int) -> tuple[pa.Array, np.ndarray]:
-    """The words above the lowest count that leaves ``at_most`` of them, and their counts."""
+    """The words worth listing, above the lowest count that leaves ``at_most`` of them, and their counts."""
     short = vocabulary.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
     # Counts that sum to N take fewer than sqrt(2N) different values, so this window is over a small table.
     as_frequent = F.sum("words").over(Window.partitionBy(F.lit(0)).orderBy(F.desc("n")))
     levels = aggregate(short, ["n"], words="count(*)").withColumn("as_frequent", as_frequent)
-    floor = levels.where(F.col("as_frequent") > at_most).agg(F.max("n")).first()[0] or 0
+    floors = f"max(if(as_frequent > {at_most}, n, 0)), bigint(sum(n * words) * {MIN_LISTED_SHARE}), 0"
+    floor = levels.selectExpr(f"greatest({floors})").first()[0]
     table = short.where(F.col("n") > floor).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
     return table["word"].combine_chunks(), table["n"].to_numpy()

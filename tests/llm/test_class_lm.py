@@ -39,7 +39,7 @@ def test_classes_learn_a_grammar_and_scores_follow_the_model(spark, at_scale):
     model = fit_class_model(documents(spark, texts), classes=6, clustered_words=25, passes=10, listed_words=25)
 
     counts = Counter(token for text in texts for token in tokens(text))
-    probes = ["who1 does2 what3", "what3 does2 who1", "who1 unheard", *AWKWARD_TEXTS]
+    probes = ["who1 does2 what3", "what3 does2 who1", "who1 unheard", *AWKWARD_TEXTS] + ["one one"] * 99
 
     def class_of(word: str) -> int:
         return model.class_of[model.lexicon.locate(pa.array([word]))[0][0]]
