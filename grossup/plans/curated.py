@@ -180,12 +180,12 @@ class Warehouse:
         return {**inputs, "by_year": self.by_year, "text_references": self.run.settings.text_references}
 
     def _land(self, names: list[str]) -> None:
-        """Land inputs as CSV and work from those copies."""
+        """Land the inputs' required columns as CSV and work from those copies."""
         run = self.run
 
         def land(name: str) -> None:
             layout = run.inputs.declared(required(name))
-            run.inputs[name] = run.workspace.land(name, fill_cores(run.inputs.raw(name)), layout)
+            run.inputs[name] = run.workspace.land(name, fill_cores(run.inputs.raw(name).select(*layout)), layout)
 
         run.together(*(partial(land, name) for name in names))
 

@@ -111,7 +111,7 @@ def lookup_consistency(spark: SparkSession, data_dir: str, settings: Settings =
 
 
 def unmatched_lookup_keys(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The keys in the frozen data that each lookup fails to match, with the rows and units affected."""
+    """The keys in the responses that each lookup fails to match, with the rows and units affected."""
     run = Run(spark, data_dir, settings)
     inputs, code_lookups = run.inputs, run.inputs["code_lookups"]
     grouped = lookups.add_product_group(starting_responses(run), code_lookups)

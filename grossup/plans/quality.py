@@ -76,7 +76,7 @@ def no_activity_spenders(spark: SparkSession, data_dir: str, settings: Settings
 
 
 def invalid_postcodes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The frozen rows whose postcode isn't in the directory, for analysts to correct."""
+    """The responses whose postcode isn't in the directory, for analysts to correct."""
     run = Run(spark, data_dir, settings)
     unlisted = materialise(unlisted_postcodes(starting_responses(run), run.inputs["postcode_directory"]), "unlisted")
     run.workspace.report_rows("invalid_postcodes", unlisted)
