@@ -52,10 +52,12 @@ def attach(
 
     ``findings`` has at most one row per ``row_key``. ``outputs`` gets that row as a struct, null if there is none.
     """
-    found = unused_name(rows, "found")
+    found, sought = unused_name(rows, "found"), unused_name(rows, "sought")
     packed = broadcast_if_small(materialise(findings, "findings").select(F.struct("*").alias(found)))
-    joined = rows.join(packed, (row_key() if key is None else key) == F.col(found)["row_key"], "left")
-    return joined.withColumns(dict(outputs(F.col(found)))).drop(found)
+    # With the key as a column, a text that only the key needs is dropped before any shuffle.
+    keyed = rows.withColumn(sought, row_key() if key is None else key)
+    joined = keyed.join(packed, F.col(sought) == F.col(found)["row_key"], "left")
+    return joined.withColumns(dict(outputs(F.col(found)))).drop(found, sought)
 
 
 def lines_at(numbers: Column) -> Column:
