@@ -1,9 +1,12 @@
 """Finding benchmark items in documents by greedy string tiling, also when their parts have been reordered.
 
 Every tile starts with a *seed*, a window of as many tokens as the shortest tile. Documents and items
-are joined on their seeds, and only the pairs that could reach the coverage are tiled.
+are joined on their seeds, and only the pairs that could reach the coverage are tiled, with those that share
+a *passage*, a window too long to be shared by chance.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -13,7 +16,7 @@ from grossup.errors import SettingsError
 from grossup.llm.batches import as_lists, span_hashes, window_starts, with_computed
 from grossup.llm.documents import attach, keyed_texts, row_key, whole_text
 from grossup.llm.hot_keys import look_up, with_group_measures
-from grossup.llm.tiling import greedy_tiles, tokenise
+from grossup.llm.tiling import Tokens, greedy_tiles, tokenise
 from grossup.operators.frames import aggregate
 from grossup.sources.scratch import materialise, releasing_scratch
 from grossup.sources.sizes import broadcast_if_small
@@ -29,14 +32,17 @@ TILES = "array<struct<start:int,end:int,item_token:int,tokens:int>>"
 
 @releasing_scratch
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5
+    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, min_passage: int = 13
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the ``item_id``, ``coverage`` and ``tiles`` of the best-covered item.
 
     ``benchmark`` has ``item_id`` and ``text``. An item counts when tiles of ``min_match`` tokens or more
-    cover at least ``min_coverage`` of its tokens. Tokens are runs of letters and digits, in any case.
-    A tile gives its code points in the document, its first token in the item and its length. Of equally
-    covered items the smallest id is named; without any, the item is null and the coverage 0.
+    cover at least ``min_coverage`` of its tokens. An excerpt counts too, however long the item: a tile of
+    ``min_passage`` tokens, unless items with other texts hold these as well, as with a shared instruction.
+
+    Tokens are runs of letters and digits, in any case. A tile gives its code points in the document, its
+    first token in the item and its length. Of equally covered items the smallest id is named; without any,
+    the item is null and the coverage 0.
 
     Null, empty and shorter texts than ``min_match`` match nothing, on either side; long ones are searched
     whole. Repeated items count once. Repeated rows and null ids get their results like any other, an
@@ -44,18 +50,22 @@ def flag_contaminated(
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise SettingsError("a tile needs a token or more, and the coverage must be above 0 and at most 1")
-    texts = keyed_texts(docs)
+    texts, min_passage = keyed_texts(docs), max(min_passage, min_match)
+    widths = {"seeds": min_match, "passages": min_passage}
     distinct_items = benchmark.select(row_key("item_id").alias("item"), whole_text().alias("text")).distinct()
-    items = materialise(_with_seeds(distinct_items, min_match), "items")
-    probes = materialise(_probes(items, min_match, min_coverage), "probes")
+    items = materialise(_with_windows(distinct_items, widths), "items")
+    probes = _probes(items, min_match, min_coverage).unionByName(_own_passages(items), allowMissingColumns=True)
+    probes = materialise(probes, "probes")
 
-    screened = _with_seeds(texts, min_match, _screen(probes))
-    hits = materialise(screened.selectExpr("row_key", "explode(array_distinct(seeds)) AS seed"), "hits")
+    screened = _with_windows(texts, widths, _screen(probes))
+    hits = materialise(screened.selectExpr("row_key", "explode(array_union(seeds, passages)) AS seed"), "hits")
     shared = look_up(hits, probes, ["seed"], "row_key")
     reach = f"(sum(places) + max(skipped)) * {min_match} / max(item_tokens)"
-    candidates = aggregate(shared, ["row_key", "item"], reach=reach).where(F.col("reach") >= min_coverage)
+    pairs = aggregate(shared, ["row_key", "item"], reach=reach, shares_passage="count(is_passage) > 0")
+    candidates = pairs.where((F.col("reach") >= min_coverage) | F.col("shares_passage"))
 
-    covered = _tiled(texts, candidates, items, min_match).where(F.col("coverage") >= min_coverage)
+    excerpted = F.col("shares_passage") & (F.array_max("tiles.tokens") >= min_passage)
+    covered = _tiled(texts, candidates, items, min_match).where((F.col("coverage") >= min_coverage) | excerpted)
     best = "min(struct(-coverage AS rank, item, coverage, tiles))"
     return attach(
         docs,
@@ -70,20 +80,23 @@ def flag_contaminated(
     )
 
 
-def _with_seeds(texts: DataFrame, width: int, screen: np.ndarray | None = None) -> DataFrame:
-    """Add the text's ``seeds`` in order: all of them, or those whose bit is set in ``screen``."""
+def _with_windows(texts: DataFrame, widths: Mapping[str, int], screen: np.ndarray | None = None) -> DataFrame:
+    """Add a column of the text's hashed windows for each width: all in order, or those whose bit ``screen`` sets."""
     shared = texts.sparkSession.sparkContext.broadcast(screen)
 
-    def seeds_of(batch: pa.Array) -> tuple:
-        tokens = tokenise(batch.to_pylist())
+    def windows(tokens: Tokens, width: int, batch_size: int) -> pa.Array:
         starts = window_starts(tokens.text_no, width)
         seeds = span_hashes(tokens.hashes, starts, starts + width).view(np.int64)
         if (bitmap := shared.value) is not None:
             passed = (bitmap[(seeds >> 6) % len(bitmap)] >> (seeds & 63)) & 1 == 1
             starts, seeds = starts[passed], seeds[passed]
-        return (as_lists(seeds, np.bincount(tokens.text_no[starts], minlength=len(batch))),)
+        return as_lists(seeds, np.bincount(tokens.text_no[starts], minlength=batch_size))
 
-    return with_computed(texts, seeds_of, "seeds array<long>", "text")
+    def of_each_width(batch: pa.Array) -> tuple:
+        tokens = tokenise(batch.to_pylist())
+        return tuple(windows(tokens, width, len(batch)) for width in widths.values())
+
+    return with_computed(texts, of_each_width, ", ".join(f"{name} array<long>" for name in widths), "text")
 
 
 def _screen(probes: DataFrame) -> np.ndarray:
@@ -115,6 +128,13 @@ def _probes(items: DataFrame, width: int, min_coverage: float) -> DataFrame:
     return probes.withColumn("skipped", F.col("item_tokens") - (width - 1) - probed)
 
 
+def _own_passages(items: DataFrame) -> DataFrame:
+    """As a further ``seed`` of each item, every passage that no item with another text holds."""
+    passages = items.selectExpr("item", "explode(array_distinct(passages)) AS seed")
+    own = with_group_measures(passages, ["seed"], "item", "one_text", one_text="min(item.content) = max(item.content)")
+    return own.selectExpr("item", "seed", "true AS is_passage")
+
+
 def _tiled(texts: DataFrame, candidates: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
     """The ``coverage`` and ``tiles`` of each candidate pair. A document travels once for a batch of its items."""
 
@@ -132,10 +152,10 @@ def _tiled(texts: DataFrame, candidates: DataFrame, items: DataFrame, min_match:
     spelled = look_up(candidates, items.select("item", "text"), ["item"], "row_key")
     batch = F.floor(F.row_number().over(Window.partitionBy("row_key").orderBy("item")) / ITEMS_PER_ROW)
     batches = aggregate(
-        spelled.withColumn("batch", batch), ["row_key", "batch"], items="collect_list(struct(item, text))"
+        spelled.withColumn("batch", batch), ["row_key", "batch"], items="collect_list(struct(item, shares_passage, text))"
     )
     paired = texts.join(broadcast_if_small(materialise(batches, "candidates")), "row_key")
     schema = f"results array<struct<coverage:double,tiles:{TILES}>>"
     tiled = with_computed(paired, tile_all, schema, "text", "items.text")
     pairs = tiled.selectExpr("row_key", "inline(arrays_zip(items, results))")
-    return pairs.select("row_key", "items.item", "results.*")
+    return pairs.select("row_key", "items.item", "items.shares_passage", "results.*")

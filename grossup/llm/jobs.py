@@ -63,7 +63,7 @@ def token_counts_after_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds half or more of a benchmark item, and where."""
+    """Whether each document holds half of a benchmark item or a long excerpt of one, and where."""
     flagged = flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", F.to_json("tiles").alias("tiles"))
 

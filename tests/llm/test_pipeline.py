@@ -51,6 +51,14 @@ def test_each_stage_takes_odd_rows_and_keeps_columns_named_like_its_outputs(spar
     assert name == "bpe_encoding" or {row[column] for row in result for column in clashing} == {7}
 
 
+def test_what_line_dedup_leaves_of_a_leaked_item_is_still_dropped(spark, data_dir):
+    words = LEAKED.split()
+    question, answer = " ".join(words[:14]), " ".join(words[14:])
+    texts = [*(f"{prose(30, no)} {question}\n{answer}" for no in range(2)), prose(30, 2)]
+    documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
+    assert [row.doc_id for row in corpus_pipeline.run(spark, data_dir).collect()] == [2]
+
+
 @pytest.mark.parametrize("texts, survivors", [([], []), (["short", prose(30, 1), prose(30, 1), LEAKED], [1])])
 def test_whole_run(spark, data_dir, texts, survivors):
     documents(spark, texts).write.parquet(f"{data_dir}/documents.parquet")
