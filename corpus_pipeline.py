@@ -50,7 +50,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold half or more of an item of the folder's ``benchmark``."""
+    """Drop documents that hold half of an item of the folder's ``benchmark``, or a long excerpt of one."""
     flagged = flag_contaminated(_packed(docs), read_table(spark, data_dir, "benchmark"))
     return flagged.where("NOT contaminated").select("original.*")
 
