@@ -47,12 +47,21 @@ class Location:
         return self.exists() and self.size() > 0
 
     def stamp(self) -> str | None:
-        """The number of files, their bytes and the time of the last change, by which other content is noticed."""
+        """The number of files, their bytes and their times of change, by which other content is noticed.
+
+        A folder is stamped by a listing of its data files. Its own time misses changes further down,
+        and on an object store it has none.
+        """
         file_system, path = self.resolve()
         if not file_system.exists(path):
             return None
-        summary, changed = file_system.getContentSummary(path), file_system.getFileStatus(path).getModificationTime()
-        return f"{summary.getFileCount()} files, {summary.getLength()} bytes, changed at {changed}"
+        status = file_system.getFileStatus(path)
+        if status.isFile():
+            return f"1 files, {status.getLen()} bytes, changed at {status.getModificationTime()}"
+        listing = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        totals = listing.selectExpr("count(*)", "sum(length)", "hex(bit_xor(xxhash64(path, length, modificationTime)))")
+        files, size, digest = totals.first()
+        return f"{files} files, {size or 0} bytes, listing {digest}"
 
     def children(self) -> list[str]:
         file_system, path = self.resolve()

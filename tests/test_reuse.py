@@ -9,6 +9,7 @@ from grossup.plans.freezing import freeze_snapshot, refreeze_reviewed_changes
 from grossup.plans.full_run import business_estimate
 from grossup.plans.imputation import impute_business
 from grossup.plans.mapping import map_responses
+from grossup.sources.files import Location
 from tests.forms import LOOKUPS, answer, long_form, numbered, row, unit
 from tests.support import values, write_inputs
 
@@ -25,6 +26,18 @@ def test_tables_built_from_other_inputs_are_refused(spark, tmp_path):
     assert values(map_responses(spark, second, replace(settings, run=3)), "reference") == [(2,)]
 
 
+def test_a_folder_is_stamped_by_its_data_files_at_any_depth(spark, tmp_path):
+    part, folder = tmp_path / "year=2023" / "part-0.csv", Location(spark, tmp_path)
+    part.parent.mkdir()
+    empty = folder.stamp()
+    part.write_text("reference\n1\n")
+    before = folder.stamp()
+    (tmp_path / "_SUCCESS").touch()
+    assert folder.stamp() == before != empty
+    part.write_text("reference\n2\n")
+    assert folder.stamp() != before
+
+
 def test_single_stages_apply_the_corrections_that_the_whole_run_then_relies_on(spark, tmp_path):
     data_dir = write_inputs(
         tmp_path / "in",
