@@ -15,6 +15,13 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 1_000_000
 
+# A larger file is worth a first pass to learn whether several tasks can share it.
+LARGE_FILE_BYTES = 128 << 20
+
+# A line that is a record by itself. Spark would skip one of mere white space when it reads by lines.
+CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+WHOLE_RECORD = rf"\A(?![\x00-\x20]++\z){CELL}(?:,{CELL})*+\z"
+
 # For landed copies of inputs, which are bulky and read only by Spark.
 LANDING_CODEC = "snappy"
 
@@ -81,7 +88,15 @@ def read_cells(spark: SparkSession, path: str, keep_empty_text: bool = True) ->
     if not Location(spark, path).exists():
         raise DataError(f"{path} does not exist")
     null_text = UNUSED_TEXT if keep_empty_text else ""
-    return spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, nullValue=null_text).csv(path)
+    reader = spark.read.options(**DIALECT, enforceSchema=False, nullValue=null_text)
+    return reader.csv(path, multiLine=not _worth_splitting(spark, path))
+
+
+def _worth_splitting(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large, and no record spans lines."""
+    lines = spark.read.text(path)
+    in_large_files = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)
+    return not in_large_files.isEmpty() and lines.where(~F.col("value").rlike(WHOLE_RECORD)).isEmpty()
 
 
 def read_csv(

@@ -12,20 +12,37 @@ from hypothesis import strategies as st
 
 from grossup import DataError, Settings, SettingsError
 from grossup.session import together
-from grossup.sources.delimited import read_csv, write_csv, write_labelled_csv
+from grossup.sources import delimited
+from grossup.sources.delimited import read_cells, read_csv, write_csv, write_labelled_csv
 from grossup.sources.inputs import Inputs
 from grossup.sources.scratch import materialise, releasing_scratch, shared_folder
 from grossup.sources.sizes import is_small
 from grossup.sources.snapshot import read_snapshot, write_snapshot
 from grossup.sources.workspace import Workspace
 from tests.forms import answer, unit
-from tests.support import frame, read_export, reported, values
+from tests.support import frame, read_export, reported, spark_settings, values
 
 AWKWARD_TEXT = [
     None, "", " ", " a ", '"', '""', 'say "hi", go', "back\\slash\\", "a\nb", "a\r\nb", "\r", "#1", "007", "é😀"
 ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+@pytest.mark.parametrize("last, split", [("9,z", True), ('9,"a\nb"', False), ('9"x,"a\nb""', False), ("  ", False)])
+def test_a_large_csv_file_is_split_if_each_line_is_a_record(spark, tmp_path, monkeypatch, line_end, last, split):
+    cells = ["", '""', " a ", '"say ""hi"", go"', "back\\", "#1", "é😀", '"' + '""x' * 5000 + '"']
+    lines = ['\N{BYTE ORDER MARK}"no",text', *(f"{no},{cell}" for no, cell in enumerate(cells * 4)), "", "#,x", last]
+    path = tmp_path / "large.csv"
+    path.write_bytes(line_end.join(lines).encode())
+    in_one_task = values(read_cells(spark, str(path)), "no", "text")
+
+    monkeypatch.setattr(delimited, "LARGE_FILE_BYTES", 10_000)
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        rows = read_cells(spark, str(path))
+        assert (rows.selectExpr("spark_partition_id()").distinct().count() > 1) == split
+        assert values(rows, "no", "text") == in_one_task
+
+
 def test_csv_returns_what_was_written(spark, tmp_path):
     schema = {"text": "string", "amount": "double", "count": "bigint", "flag": "boolean", "moment": "timestamp"}
     filled = {"amount": 0.1 + 0.2, "count": 2**62 + 1, "flag": False, "moment": datetime(2024, 2, 3, 4, 5, 6, 7, UTC)}
