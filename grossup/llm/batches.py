@@ -94,11 +94,16 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Karp-Rabin hashes of spans of ``values``, each got in constant time from one running sum."""
-    powers = np.cumprod(np.full(len(values), HASH_BASE, np.uint64))
-    inverses = np.cumprod(np.full(len(values), pow(HASH_BASE, -1, 1 << 64), np.uint64))
+    # With a value per character this is a task's largest array, so every step reuses it.
     running = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(powers * values, out=running[1:])
-    return scrambled((running[ends] - running[starts]) * inverses[starts])
+    terms = _powers(HASH_BASE, running[1:])
+    np.cumsum(np.multiply(terms, values, out=terms), out=terms)
+    shifted = running[ends] - running[starts]
+    return scrambled(shifted * _powers(pow(HASH_BASE, -1, 1 << 64), terms)[starts])
+
+
+def _powers(base: int, out: np.ndarray) -> np.ndarray:
+    return np.cumprod(np.broadcast_to(np.uint64(base), out.shape), out=out)
 
 
 def window_starts(run_no: np.ndarray, width: int) -> np.ndarray:
