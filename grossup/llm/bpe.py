@@ -2,21 +2,20 @@
 
 import json
 import re
-from array import array
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
 from grossup.errors import SettingsError
 from grossup.llm.automaton import Automaton, compile_merges
-from grossup.llm.batches import as_lists, with_computed
+from grossup.llm.batches import Words, as_lists, offsets_of, split_words, with_computed
 from grossup.llm.documents import whole_text
+from grossup.llm.lockstep import Tables, tabulate
 from grossup.llm.vocabularies import read_vocabulary
 
 DEFAULT_FILE = "word_bpe_49k.json"
@@ -25,14 +24,19 @@ NORMALISERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-REMEMBERED_CHUNKS = 340_000
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 # Below the combining marks, text is already composed, and every Unicode version classifies it alike.
-FIRST_COMBINING_MARK = "\N{COMBINING GRAVE ACCENT}"
+# The exceptions are two further kinds of white space, and the one capital whose lower case is two characters.
+UNUSUAL_CHARACTER = r"[^\x00-\x{2FF}]|[\x{85}\x{A0}\x{130}]"
+
+# A longer word is encoded alone, as it would keep a batch stepping long after the other words have ended.
+LOCKSTEP_BYTES = 256
 
 # Byte-level vocabularies write each byte that is not a visible Latin-1 character as a letter from U+0100 on.
 INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 BYTE_SYMBOLS = {byte: 0x100 + place for place, byte in enumerate(INVISIBLE_BYTES)}
+SYMBOL_BYTES = {symbol: byte for byte, symbol in BYTE_SYMBOLS.items()}
 
 
 class WordBpe:
@@ -49,12 +53,13 @@ class WordBpe:
             raise SettingsError("the tokenizer is not a plain lower-case, byte-level BPE with word ends")
 
         automaton = compile_merges(model["vocab"], model["merges"], model["end_of_word_suffix"])
-        without_model = spec | {"model": model | {"vocab": {}, "merges": []}}
-        self._encoder = _Encoder(spark.sparkContext.broadcast(tuple(automaton)), without_model)
+        tables = tabulate(automaton, lambda label: label.translate(SYMBOL_BYTES).encode("latin-1"))
+        share = spark.sparkContext.broadcast
+        self._encoder = _Encoder(share(tuple(automaton)), share(tuple(tables)), spec)
 
         by_id = {token: label for label, token in model["vocab"].items()}
         by_id |= {added["id"]: added["content"] for added in spec["added_tokens"]}
-        self._labels = spark.sparkContext.broadcast(pa.array(map(by_id.get, range(max(by_id) + 1))))
+        self._labels = share(pa.array(map(by_id.get, range(max(by_id) + 1))))
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add ``token_ids`` for the whole ``text``, none for a null or blank one. No special token is added."""
@@ -95,54 +100,71 @@ def _is_supported(spec: dict) -> bool:
         bool(model.get("end_of_word_suffix"))
         and (spec["normalizer"] or {}).get("normalizers") == NORMALISERS
         and [step["type"] for step in splitters] == ["Split", "ByteLevel"]
+        and splitters[0]["pattern"] == {"Regex": WORD}
+        # Spelled with both brackets and letters, a special token cannot be mistaken for a word.
+        and all(re.fullmatch(r"[<\[]\S*[A-Za-z]\S*", added["content"]) for added in spec["added_tokens"])
         and not any(variations)
     )
 
 
-class _Encoder(dict):
-    """Encodes a task's texts by *chunks* between ASCII white space, across which no step of tokenizing looks.
+class _Encoder:
+    """Encodes texts by *chunks* between ASCII white space, across which no step of tokenizing looks.
 
-    It maps the chunks that it has seen to their ids, packed as bytes. When it is full it forgets the later
-    half, since the frequent chunks are among the first to be seen.
+    Each distinct chunk of a batch is pre-split once, and each distinct word encoded once. Nothing is kept
+    between batches.
     """
 
-    def __init__(self, tables: Broadcast, spec: dict):
-        self.tables = tables
-        self.spec = spec
-        self.special = {added["content"]: array("i", [added["id"]]).tobytes() for added in spec["added_tokens"]}
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self.special_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self.word_pattern = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+    def __init__(self, automaton: Broadcast, tables: Broadcast, spec: dict):
+        self.automaton, self.tables = automaton, tables
+        self.special = {added["content"]: added["id"] for added in spec["added_tokens"]}
+        self.special_patterns = [re.escape(content) for content in sorted(self.special, key=len, reverse=True)]
+        self.splitter_spec = spec | {
+            "model": spec["model"] | {"vocab": {}, "merges": []},
+            "pre_tokenizer": spec["pre_tokenizer"]["pretokenizers"][0],
+        }
 
     @cached_property
     def splitter(self) -> Tokenizer:
-        return Tokenizer.from_str(json.dumps(self.spec))
-
-    @cached_property
-    def automaton(self) -> Automaton:
-        return Automaton(*self.tables.value)
+        return Tokenizer.from_str(json.dumps(self.splitter_spec))
 
     def __call__(self, texts: pa.Array) -> tuple:
-        packed = [b"".join(map(self.__getitem__, text.split())) for text in texts.cast(pa.large_binary()).to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return (as_lists(ids, np.fromiter(map(len, packed), np.int64) // ids.itemsize),)
-
-    def __missing__(self, chunk: bytes) -> bytes:
-        if len(self) >= REMEMBERED_CHUNKS:
-            for _ in range(REMEMBERED_CHUNKS // 2):
-                self.popitem()
-        parts = self.special_pattern.split(chunk.decode())
-        ids = self[chunk] = b"".join([self.special.get(part) or self.encode_plain(part) for part in parts])
-        return ids
-
-    def encode_plain(self, text: str) -> bytes:
-        """Normalise, pre-split and encode. Beyond Latin text this takes the tokenizer library's own Unicode tables."""
-        if text.isascii() or max(text) < FIRST_COMBINING_MARK:
-            found = self.word_pattern.findall(text.lower())
-            if found != [text]:
-                return b"".join([self[word.encode()] for word in found])
-            words = [text.encode().decode("latin-1").translate(BYTE_SYMBOLS)]
-        else:
-            normalised = self.splitter.normalizer.normalize_str(text)
-            words = [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(normalised)]
-        return b"".join([array("i", self.automaton.encode(word)) for word in words])
+        chunks = split_words(texts.cast(pa.string()))
+        words = split_words(self.pre_split(chunks.vocabulary))
+        return (_strung_together(_strung_together(self.encode_words(words.vocabulary), words), chunks),)
+
+    def pre_split(self, chunks: pa.Array) -> pa.Array:
+        """Each chunk normalised, with spaces between its words and special tokens."""
+        unusual = pc.match_substring_regex(chunks, "|".join([UNUSUAL_CHARACTER, *self.special_patterns]))
+        one_by_one = pa.array(map(self.pre_split_unusual, chunks.filter(unusual).to_pylist()), chunks.type)
+        spaced = pc.replace_substring_regex(pc.utf8_lower(chunks), WORD, r" \0")
+        return pc.replace_with_mask(spaced, unusual, one_by_one)
+
+    def pre_split_unusual(self, chunk: str) -> str:
+        """Beyond Latin text this takes the tokenizer library's own Unicode tables."""
+        words = []
+        for part in re.split(f"({'|'.join(self.special_patterns) or '(?!)'})", chunk):
+            if part in self.special:
+                words.append(part)
+            else:
+                normalised = self.splitter.normalizer.normalize_str(part)
+                words += [word for word, _ in self.splitter.pre_tokenizer.pre_tokenize_str(normalised)]
+        return " ".join(words)
+
+    def encode_words(self, words: pa.Array) -> pa.Array:
+        is_special = pc.is_in(words, pa.array(list(self.special), words.type)).to_numpy(zero_copy_only=False)
+        alone = is_special | (pc.binary_length(words).to_numpy() > LOCKSTEP_BYTES)
+        together = Tables(*self.tables.value).encode(words.filter(~alone))
+        singly = pa.array(map(self.encode_alone, words.filter(alone).to_pylist()), together.type)
+        place = np.where(alone, len(together) + np.cumsum(alone), np.cumsum(~alone)) - 1
+        return pa.concat_arrays([together, singly]).take(place)
+
+    def encode_alone(self, word: str) -> list[int]:
+        if word in self.special:
+            return [self.special[word]]
+        return Automaton(*self.automaton.value).encode(word.encode().decode("latin-1").translate(BYTE_SYMBOLS))
+
+
+def _strung_together(lists: pa.Array, parts: Words) -> pa.Array:
+    """For each text, the ``lists`` of its ``parts`` end to end."""
+    in_order = lists.take(parts.code)
+    return pa.ListArray.from_arrays(in_order.offsets.take(offsets_of(parts.per_text)), in_order.values)

@@ -3,6 +3,7 @@ import os
 import random
 from itertools import product
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,7 +12,8 @@ from tokenizers import Tokenizer
 from grossup.errors import SettingsError
 from grossup.llm import jobs
 from grossup.llm.automaton import START, compile_merges
-from grossup.llm.bpe import DEFAULT_FILE, WordBpe
+from grossup.llm.bpe import DEFAULT_FILE, LOCKSTEP_BYTES, WordBpe
+from grossup.llm.lockstep import tabulate
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, stored, table
 
 
@@ -31,15 +33,20 @@ def merged_in_order(word: str, merges: list[tuple[str, str]]) -> list[str]:
     return tokens
 
 
-@settings(max_examples=100, deadline=None)
-@given(st.randoms(use_true_random=True))
-def test_automaton_accepts_just_what_merging_in_order_gives(draw):
+def random_merges(draw: random.Random) -> tuple[list[str], list[tuple[str, str]]]:
     labels, merges = ["a", "b", "a$", "b$"], []
     for _ in range(14):
         left, right = draw.choice([label for label in labels if "$" not in label]), draw.choice(labels)
         if left + right not in labels:
             labels.append(left + right)
             merges.append((left, right))
+    return labels, merges
+
+
+@settings(max_examples=100, deadline=None)
+@given(st.randoms(use_true_random=True))
+def test_automaton_accepts_just_what_merging_in_order_gives(draw):
+    labels, merges = random_merges(draw)
     automaton = compile_merges({label: token for token, label in enumerate(labels)}, merges, "$")
 
     for word in ("".join(letters) for size in range(1, 8) for letters in product("ab", repeat=size)):
@@ -49,6 +56,30 @@ def test_automaton_accepts_just_what_merging_in_order_gives(draw):
         assert accepted == (merged_in_order(first + last, merges) == [first, last + "$"])
 
 
+@settings(max_examples=50, deadline=None)
+@given(st.randoms(use_true_random=True))
+def test_words_that_step_together_get_what_merging_in_order_gives(draw):
+    labels, merges = random_merges(draw)
+    labels += [chr(byte) + end for byte in range(256) for end in ("", "$") if chr(byte) not in "ab$"]
+    # The word end is respelled, so that the dollar sign can have its own two tokens.
+    spelled = [*(label.replace("$", "</w>") for label in labels), "$", "$</w>"]
+    rules = [(left, right.replace("$", "</w>")) for left, right in merges]
+    automaton = compile_merges({label: token for token, label in enumerate(spelled)}, rules, "</w>")
+    tables = tabulate(automaton, lambda label: label.encode("latin-1"))
+
+    words = ["".join(draw.choices("aaabbbc", k=draw.randint(1, 30))) for _ in range(100)]
+    encoded = tables.encode(pa.array(words)).to_pylist()
+    assert [[labels[token] for token in ids] for ids in encoded] == [merged_in_order(word, merges) for word in words]
+
+
+def test_batches_without_a_short_word_and_words_around_the_lockstep_bound(spark, library):
+    bpe = WordBpe(spark)
+    around = [("thering" * 50)[: LOCKSTEP_BYTES + more] for more in (-1, 0, 1)]
+    for texts in ([None, " "], ["\N{NO-BREAK SPACE}"], ["<|endoftext|>"], around[2:], around):
+        rows = in_order(bpe.round_trip(documents(spark, texts).coalesce(1)))
+        assert [row.token_ids for row in rows] == [library.encode(text or "").ids for text in texts]
+
+
 def test_equals_the_tokenizer_library_on_awkward_texts(spark, library):
     draw = random.Random(0)
     alphabet = [chr(point) for point in (*range(0x3000), *range(0x1F600, 0x1F650), *range(0x10D00, 0x10E00))]
@@ -77,3 +108,5 @@ def test_other_kinds_of_tokenizer_are_refused(spark):
         WordBpe(spark, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     with pytest.raises(ValueError, match="before making it"):
         compile_merges({"a": 0, "aa": 1, "aaa": 2}, [("aa", "a"), ("a", "a")], "$")
+    with pytest.raises(ValueError, match="lacks a token"):
+        tabulate(compile_merges({"a": 0, "a$": 1}, [], "$"), str.encode)
