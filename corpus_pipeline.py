@@ -8,6 +8,7 @@ first stage; every stage also accepts them, repeated rows and empty tables, as i
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grossup.llm.batches import bound_batches
 from grossup.llm.bpe import WordBpe
 from grossup.llm.decontamination import flag_contaminated
 from grossup.llm.documents import read_table
@@ -17,6 +18,9 @@ from grossup.llm.quality_rules import apply_quality_rules
 from grossup.llm.simhash import near_duplicate_groups
 from grossup.sources.scratch import materialise, releasing_scratch
 
+# One Python worker serves all stages and keeps what memory each has taken, so batches are smaller than usual.
+BATCH_BYTES = 1 << 20
+
 
 def _packed(docs: DataFrame, *in_use: str) -> DataFrame:
     """What an operator reads, beside the ``original`` row, whose columns its outputs then cannot replace."""
@@ -31,6 +35,7 @@ def _with_text(rows: DataFrame, text: str) -> DataFrame:
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove each source's boilerplate, and drop documents that are short, repetitive or depleted."""
+    bound_batches(spark, BATCH_BYTES)
     return _with_text(apply_quality_rules(_packed(docs, "source")).where("kept"), "clean_text")
 
 
@@ -43,6 +48,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id."""
+    bound_batches(spark, BATCH_BYTES)
     representatives = near_duplicate_groups(_packed(docs), shingle_words=3, max_distance=2).where("is_representative")
     # Only rows that are repeated, id and all, have to be shuffled to choose among them.
     repeated = representatives.where("n_repeats > 0").dropDuplicates(["fingerprint"])
@@ -51,12 +57,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold half of an item of the folder's ``benchmark``, or a long excerpt of one."""
+    bound_batches(spark, BATCH_BYTES)
     flagged = flag_contaminated(_packed(docs), read_table(spark, data_dir, "benchmark"))
     return flagged.where("NOT contaminated").select("original.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's ``token_ids``, with their number and digests of them and of their decoding."""
+    bound_batches(spark, BATCH_BYTES)
     return WordBpe(spark).round_trip(docs).select("doc_id", *token_digests(), "token_ids")
 
 

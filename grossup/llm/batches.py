@@ -6,7 +6,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,7 +15,7 @@ from grossup.llm.documents import unused_name
 from grossup.session import tune
 
 # Arrays with an entry per character are many times the size of their batch. One longer text is a batch of its own.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 << 20)}
+BATCH_BYTES = 2 << 20
 
 # Any odd number has an inverse modulo 2**64; this one has well-mixed bits.
 HASH_BASE = 0x9E3779B97F4A7C15
@@ -23,6 +23,11 @@ HASH_BASE = 0x9E3779B97F4A7C15
 BatchFunction = Callable[..., tuple]
 
 
+def bound_batches(spark: SparkSession, batch_bytes: int = BATCH_BYTES) -> None:
+    """Set the size of the session's Arrow batches, unless it has one already. Results do not depend on it."""
+    tune(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)})
+
+
 def _as_batch(columns: tuple, schema: pa.Schema) -> pa.RecordBatch:
     arrays = [
         values.cast(field.type) if isinstance(values, pa.Array) else pa.array(values, field.type)
@@ -33,7 +38,7 @@ def _as_batch(columns: tuple, schema: pa.Schema) -> pa.RecordBatch:
 
 def with_computed(rows: DataFrame, function: BatchFunction, schema: str, *inputs: str | Column) -> DataFrame:
     """Add the columns of ``schema``, which ``function`` returns for Arrow arrays of ``inputs``, a value per row."""
-    tune(rows.sparkSession, BATCH_SETTINGS)
+    bound_batches(rows.sparkSession)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
@@ -49,7 +54,7 @@ def with_computed(rows: DataFrame, function: BatchFunction, schema: str, *inputs
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """The rows of ``schema``, any number of them, that ``function`` returns for Arrow arrays of all columns."""
-    tune(rows.sparkSession, BATCH_SETTINGS)
+    bound_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
