@@ -30,14 +30,13 @@ QUALITY_VERDICTS = r"""
         SELECT *, trim(regexp_replace(regexp_replace(lower(line), '[\x20\x09-\x0D]+', ' ', 'g'), '[0-9]+', '0', 'g'),
                        ' ') AS normalised
         FROM (SELECT doc_id, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line
-              FROM texts) JOIN (SELECT doc_id, count(DISTINCT body) OVER (PARTITION BY source) AS host_documents
-                                FROM texts) USING (doc_id)
+              FROM texts)
         WHERE normalised <> ''),
     by_line AS (
         SELECT doc_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (frequent) AS n_removed_lines,
                sum(length(line) + 1) FILTER (frequent) AS removed_chars
         FROM (SELECT *, count(DISTINCT content) OVER (PARTITION BY source, normalised) AS holders,
-                     holders > 3 AND 100 * holders > host_documents AS frequent FROM lines)
+                     holders > 3 AS frequent FROM lines)
         GROUP BY doc_id),
     measured AS (
         SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -25,9 +25,8 @@ class QualityLimits:
     min_words: int = 20
     max_repeat_percent: int = 30
 
-    # A line is boilerplate when the documents of its host that hold it exceed both of these.
+    # A line is boilerplate when more documents of its host than this hold it, however large the host is.
     max_line_documents: int = 3
-    max_line_percent: float = 1.0
 
     # A document that lost lines is depleted when what is left falls short of either.
     min_remaining_chars: int = 50
@@ -99,12 +98,9 @@ def _boilerplate(docs: DataFrame, key: Column, host: str, limits: QualityLimits)
     hashed = {"chars": F.length("line") + 1, "line": F.when(F.col("line").rlike(r"\S"), F.xxhash64(normalised))}
     lines = materialise(split.withColumns(hashed), "lines")
 
-    documents = "count(DISTINCT row_key.content)"
-    hosts = materialise(aggregate(lines.where("line_no = 0"), ["host"], host_documents=documents), "hosts")
     worded = lines.where("line IS NOT NULL")
-    counted = aggregate(worded, ["host", "line"], documents=documents)
-    repeated = look_up(counted.where(F.col("documents") > limits.max_line_documents), hosts, ["host"], "line")
-    frequent = repeated.where(100 * F.col("documents") > limits.max_line_percent * F.col("host_documents"))
+    counted = aggregate(worded, ["host", "line"], documents="count(DISTINCT row_key.content)")
+    frequent = counted.where(F.col("documents") > limits.max_line_documents)
     removed = look_up(worded, materialise(frequent.select("host", "line"), "boilerplate"), ["host", "line"], "row_key")
     once = removed.select("row_key", "line_no", "chars").distinct()
     return aggregate(once, ["row_key"], numbers="collect_list(line_no)", chars="sum(chars)")

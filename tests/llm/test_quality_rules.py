@@ -1,6 +1,9 @@
 from collections import Counter
 
-from grossup.llm.quality_rules import QualityLimits, apply_quality_rules, measure_texts
+import duckdb
+
+from grossup.llm.jobs_sql import QUALITY_VERDICTS
+from grossup.llm.quality_rules import apply_quality_rules, measure_texts
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, prose, stored, table
 
 SCHEMA = "doc_id long, text string, source string"
@@ -35,11 +38,23 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark, at
     assert (judged[0].clean_text, judged[3].clean_text) == (prose(40, 1) + "\n", "sale")
 
 
-def test_copies_and_rare_lines_of_a_large_host_are_not_boilerplate(spark):
+def test_copies_are_not_boilerplate_but_a_line_of_five_different_texts_is(spark):
     texts = [prose(30, 0)] * 30 + [f"{prose(30, no)}\nshared by five" for no in range(1, 6)]
     texts += [prose(30, no) for no in range(6, 10)]
-    judged = apply_quality_rules(documents(spark, texts), QualityLimits(max_line_percent=50)).collect()
-    assert all(row.kept and row.clean_text == row.text for row in judged)
+    judged = apply_quality_rules(documents(spark, texts)).collect()
+    assert all(row.kept and row.clean_text == row.text.removesuffix("\nshared by five") for row in judged)
+
+
+def test_a_footer_goes_however_large_its_host_is(spark):
+    footer, at_the_limit = prose(30, 10_000), prose(5, 10_001)
+    texts = [f"{prose(2, no)}\n{footer}" for no in range(50)]
+    texts += [f"{prose(20, no)}\n{at_the_limit}" for no in range(50, 53)]
+    texts += [prose(20, no) for no in range(53, 10_000)]
+    docs, expected = documents(spark, texts), [(1, False)] * 50 + [(0, True)] * 9950
+    assert [(row.n_removed_lines, row.kept) for row in in_order(apply_quality_rules(docs))] == expected
+    with duckdb.connect() as connection:
+        connection.register("documents", docs.toArrow())
+        assert connection.sql(QUALITY_VERDICTS).order("doc_id").select("n_removed_lines, kept").fetchall() == expected
 
 
 def test_short_and_repetitive_texts_fail_beyond_the_limits_but_not_at_them(spark):
