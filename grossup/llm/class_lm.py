@@ -3,7 +3,7 @@
 P(word | previous) = P(class | previous class) * P(word | class). Tokens are the words between ASCII white
 space, with A-Z in lower case, and then an end, which is also the context of a text's first word.
 
-Every word has a class and an exact count. The most frequent words are clustered one by one. The others
+Every word has a class and an exact count. All words above a count floor are clustered one by one. The others
 have too few neighbours for that, and move together with those that end alike, which also places words never
 seen in training. Each such word or group of words is a *unit*.
 """
@@ -18,11 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grossup.llm.batches import Words, as_lists, map_batches, split_words, with_computed
+from grossup.llm.batches import Words, as_lists, map_batches, offsets_of, split_words, with_computed
+from grossup.llm.count_blocks import pack, sum_in_blocks, unpack
 from grossup.llm.documents import attach, keyed_texts, whole_text
-from grossup.llm.exchange import exchange_clusters
+from grossup.llm.exchange import UNIT_BITS, exchange_clusters
 from grossup.llm.hot_keys import look_up
 from grossup.operators.frames import aggregate
+from grossup.operators.ranking import rank_within
 from grossup.sources.scratch import materialise, releasing_scratch
 from grossup.sources.sizes import broadcast_if_small
 
@@ -32,6 +34,9 @@ END = ""
 ENDING_CHARS = 3
 ENDING_UNITS = 1024
 
+# A larger corpus has more blocks of bigrams, not larger ones.
+TOKENS_PER_BLOCK = 500_000
+
 # Tasks hold no word that is longer, or that has a smaller share of all tokens: few batches would meet it.
 MAX_LISTED_WORD_BYTES = 64
 MIN_LISTED_SHARE = 5e-7
@@ -42,24 +47,22 @@ FIXED_POINT = 2**34
 
 
 class Lexicon(NamedTuple):
-    """The frequent ``words`` that tasks hold, commonest first. The first ``clustered`` are units of their own."""
+    """The frequent ``words`` that tasks hold, with their ``counts`` and own ``units``, null where they have none."""
 
     words: pa.Array
     counts: np.ndarray
-    clustered: int
+    units: pa.Array
 
     def locate(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's unit, and its count, which is 0 if it is not listed."""
-        place = pc.index_in(vocabulary, self.words).fill_null(len(self.words)).to_numpy()
-        endings = pc.utf8_slice_codeunits(vocabulary, -ENDING_CHARS).dictionary_encode()
-        hashed = np.fromiter((crc32(ending.encode()) for ending in endings.dictionary.to_pylist()), np.int64)
-        unit = np.where(place < self.clustered, ENDING_UNITS + place, hashed[endings.indices.to_numpy()] % ENDING_UNITS)
-        return unit, np.append(self.counts, 0)[place]
+        """Each word's unit and count. One that is not listed gets its ending's unit and 0, until it is joined."""
+        place = pc.index_in(vocabulary, self.words)
+        counts = np.append(self.counts, 0)[place.fill_null(len(self.words)).to_numpy()]
+        return _units(vocabulary, self.units.take(place)), counts
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    # Every training ``word`` with its count ``n``; the sum and number of these; and the frequent ones.
+    # Every training ``word`` with its count ``n`` and own ``unit``, if any; their sum and number; the frequent ones.
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
@@ -84,39 +87,58 @@ class ClassModel:
         def score_listed(texts: pa.Array) -> tuple:
             tokens = _tokens(texts)
             unit, count = Lexicon(*shared.value).locate(tokens.vocabulary)
-            classes = class_of[unit][tokens.code]
             unlisted = (count == 0)[tokens.code]
-            pairs, uses = np.unique((tokens.text_no << 32 | tokens.code)[unlisted], return_counts=True)
+            keys = (tokens.text_no << 32 | tokens.code)[unlisted]
+            pairs, pair_no, uses = np.unique(keys, return_inverse=True, return_counts=True)
             text_no, code = np.divmod(pairs, 1 << 32)
             recurs = np.bincount(code)[code] > RARE_TEXTS_PER_BATCH
 
+            # A token's slot has its class so far and, if it is not listed, its word's number in the text, from 1.
+            word_no = np.arange(len(pairs)) - np.searchsorted(text_no, text_no) + 1
+            slots = class_of[unit][tokens.code].astype(np.int64)
+            slots[unlisted] += word_no[pair_no] * len(class_terms)
+
             def listing(wanted: np.ndarray) -> pa.Array:
-                columns = [tokens.vocabulary.take(code[wanted]), pa.array(uses[wanted])]
+                columns = [tokens.vocabulary.take(code[wanted]), pa.array(uses[wanted]), pa.array(word_no[wanted])]
                 per_text = np.bincount(text_no[wanted], minlength=len(texts))
-                return as_lists(pa.StructArray.from_arrays(columns, ["word", "uses"]), per_text)
+                return as_lists(pa.StructArray.from_arrays(columns, ["word", "uses", "word_no"]), per_text)
 
             return (
                 tokens.per_text,
                 np.bincount(tokens.text_no[~unlisted], minlength=len(texts)),
-                np.bincount(tokens.text_no, class_terms[np.roll(classes, 1), classes]),
+                list(map(pack, np.split(slots, offsets_of(tokens.per_text)[1:-1]))),
                 np.bincount(tokens.text_no, np.log10(count + 1)[tokens.code]),
                 listing(~recurs),
                 listing(recurs),
             )
 
-        schema = """n_tokens long, n_listed long, class_terms double, word_terms double,
-                    rare array<struct<word:string,uses:int>>, recurring array<struct<word:string,uses:int>>"""
+        def score_classes(packed: pa.Array, own_units: pa.Array) -> tuple:
+            sums = []
+            for slots, own in zip(packed.to_pylist(), own_units):
+                word_no, classes = np.divmod(unpack(slots), len(class_terms))
+                if own.is_valid and len(own):
+                    own_class = np.full(word_no.max() + 1, -1)
+                    own_class[own.values.field("word_no").to_numpy()] = class_of[own.values.field("unit").to_numpy()]
+                    classes = np.where(own_class[word_no] < 0, classes, own_class[word_no])
+                sums.append(class_terms[np.roll(classes, 1), classes].sum())
+            return (sums,)
+
+        listing_type = "array<struct<word:string,uses:int,word_no:int>>"
+        schema = f"""n_tokens long, n_listed long, slots binary, word_terms double,
+                     rare {listing_type}, recurring {listing_type}"""
         computed = with_computed(keyed_texts(docs), score_listed, schema, "text").drop("text")
         # Once stored, a row keeps its number, which is far smaller to shuffle than its key.
         listed = materialise(computed.withColumn("row_no", F.monotonically_increasing_id()), "listed_scores")
 
-        # The counts of all other words are joined in. Only one in many of a batch's texts can be a hot key.
+        # All other words' counts and units are joined in. Only one in many of a batch's texts can be a hot key.
         rare, recurring = (listed.select("row_no", F.inline(words)) for words in ("rare", "recurring"))
         salted = look_up(recurring, self.vocabulary, ["word"], "row_no")
         counted = rare.join(broadcast_if_small(self.vocabulary), "word").unionByName(salted)
         joined_terms = f"sum(uses * bigint(rint(log10(n + 1) * {FIXED_POINT}))) / {FIXED_POINT}"
-        joined = aggregate(counted, ["row_no"], n_joined="sum(uses)", joined_terms=joined_terms)
-        sums = listed.join(joined, "row_no", "left").selectExpr(
+        own_units = "collect_list(struct(word_no, unit)) FILTER (WHERE unit IS NOT NULL)"
+        joined = aggregate(counted, ["row_no"], n_joined="sum(uses)", joined_terms=joined_terms, own_units=own_units)
+        whole = listed.drop("rare", "recurring").join(joined, "row_no", "left")
+        sums = with_computed(whole, score_classes, "class_terms double", "slots", "own_units").selectExpr(
             "row_key",
             "n_tokens",
             "class_terms",
@@ -138,13 +160,11 @@ class ClassModel:
         return attach(docs, sums.dropDuplicates(["row_key"]), outputs)
 
 
-def fit_class_model(
-    docs: DataFrame, classes: int = 32, clustered_words: int = 4096, passes: int = 6, listed_words: int = 200_000
-) -> ClassModel:
+def fit_class_model(docs: DataFrame, classes: int = 32, passes: int = 6, listed_words: int = 200_000) -> ClassModel:
     """Count all of ``docs``, and cluster its words into ``classes`` by up to ``passes`` of exchange.
 
-    Up to ``clustered_words`` words that occur more often than there are classes move on their own.
-    Tasks hold the counts of at most ``listed_words``, and the rest are joined, with the same result.
+    Every word that occurs more often than there are classes moves on its own.
+    Tasks hold the counts and units of at most ``listed_words``, and the rest are joined, with the same result.
     Emissions are smoothed by adding one, with room in each class for an unknown word, and transitions
     by Witten-Bell interpolation with the classes' own shares.
 
@@ -152,31 +172,17 @@ def fit_class_model(
     by spelling. A model of no documents gives each token the probability of one class.
     """
     texts = docs.select(whole_text().alias("text"))
+    vocabulary = _vocabulary(texts, classes)
+    lexicon = _most_frequent(vocabulary, listed_words)
+    tokens, clustered = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(unit)").first()
+    blocks = max(tokens // TOKENS_PER_BLOCK, docs.sparkSession.sparkContext.defaultParallelism)
+    bigrams = _bigrams(texts, vocabulary, lexicon, blocks)
+    class_of, class_bigrams = exchange_clusters(bigrams, ENDING_UNITS + clustered, classes, passes, blocks)
 
-    def count_words(batch: pa.Array) -> tuple:
-        tokens = _tokens(batch)
-        return tokens.vocabulary, np.bincount(tokens.code)
-
-    counted = aggregate(map_batches(texts, count_words, "word string, n long"), ["word"], n="sum(n)")
-    vocabulary = materialise(counted, "vocabulary")
-    words, counts = _most_frequent(vocabulary, max(listed_words, clustered_words))
-    clustered = min(clustered_words, int((counts > classes).sum()))
-    own_units = Lexicon(pa.array(words[:clustered].to_pylist(), words.type), counts[:clustered], clustered)
-    units = ENDING_UNITS + clustered
-
-    def count_pairs(batch: pa.Array) -> tuple:
-        tokens = _tokens(batch)
-        unit = own_units.locate(tokens.vocabulary)[0][tokens.code]
-        return np.unique(np.roll(unit, 1) * units + unit, return_counts=True)
+    def count_members(words: pa.Array, own_units: pa.Array) -> tuple:
+        return np.unique(class_of[_units(words, own_units)], return_counts=True)
 
-    pairs = aggregate(map_batches(texts, count_pairs, "pair long, n long"), ["pair"], n="sum(n)")
-    bigrams = pairs.selectExpr(f"int(pair div {units}) AS earlier", f"int(pair % {units}) AS later", "n")
-    class_of, class_bigrams = exchange_clusters(bigrams, units, classes, passes)
-
-    def count_members(batch: pa.Array) -> tuple:
-        return np.unique(class_of[own_units.locate(batch)[0]], return_counts=True)
-
-    members = map_batches(vocabulary.select("word"), count_members, "class long, n long")
+    members = map_batches(vocabulary.select("word", "unit"), count_members, "class long, n long")
     class_words = np.zeros(classes, np.int64)
     for number, size in aggregate(members, ["class"], n="sum(n)").collect():
         class_words[number] = size
@@ -188,7 +194,7 @@ def fit_class_model(
         vocabulary=vocabulary,
         tokens=int(class_tokens.sum()),
         distinct_tokens=int(class_words.sum()),
-        lexicon=Lexicon(words, counts, clustered),
+        lexicon=lexicon,
         class_of=class_of,
         transitions=(class_bigrams + novelty * shares) / (class_bigrams.sum(axis=1, keepdims=True) + novelty),
         class_mass=class_tokens + class_words + 1,
@@ -203,8 +209,59 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(vocabulary, code, np.repeat(np.arange(len(texts)), words.per_text + 1), words.per_text + 1)
 
 
-def _most_frequent(vocabulary: DataFrame, at_most: int) -> tuple[pa.Array, np.ndarray]:
-    """The words worth listing, above the lowest count that leaves ``at_most`` of them, and their counts."""
+def _units(words: pa.Array, own_units: pa.Array) -> np.ndarray:
+    """Each word's own unit or, where that is null, the unit of its ending."""
+    endings = pc.utf8_slice_codeunits(words, -ENDING_CHARS).dictionary_encode()
+    hashed = np.fromiter((crc32(ending.encode()) for ending in endings.dictionary.to_pylist()), np.int64)
+    return pc.coalesce(own_units, pa.array(hashed % ENDING_UNITS).take(endings.indices)).to_numpy()
+
+
+@releasing_scratch
+def _vocabulary(texts: DataFrame, floor: int) -> DataFrame:
+    """Each ``word`` with its count ``n``. Those above ``floor`` have a ``unit``, numbered from the commonest."""
+
+    def count_words(batch: pa.Array) -> tuple:
+        tokens = _tokens(batch)
+        return tokens.vocabulary, np.bincount(tokens.code)
+
+    counted = aggregate(map_batches(texts, count_words, "word string, n long"), ["word"], n="sum(n)")
+    counted = materialise(counted, "word_counts")
+    ranked = rank_within(counted.where(F.col("n") > floor), [], [F.desc("n"), "word"])
+    frequent = ranked.selectExpr("word", "n", f"value_rank + {ENDING_UNITS - 1} AS unit")
+    return materialise(frequent.unionByName(counted.where(F.col("n") <= floor), allowMissingColumns=True), "vocabulary")
+
+
+@releasing_scratch
+def _bigrams(texts: DataFrame, vocabulary: DataFrame, lexicon: Lexicon, blocks: int) -> DataFrame:
+    """Blocks with the count of every pair of units."""
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(lexicon))
+
+    def encode(batch: pa.Array) -> tuple:
+        tokens = _tokens(batch)
+        unit, count = Lexicon(*shared.value).locate(tokens.vocabulary)
+        code = np.flatnonzero(count == 0)
+        unlisted = pa.StructArray.from_arrays([tokens.vocabulary.take(code), pa.array(code)], ["word", "code"])
+        return [pack(tokens.code)], [pack(unit)], as_lists(unlisted, [len(code)])
+
+    def count_pairs(codes: bytes, units: bytes, own_units: list[int] | None) -> tuple:
+        unit = unpack(units)
+        code, own = np.divmod(np.array(own_units or [], np.int64), 1 << UNIT_BITS)
+        unit[code] = own
+        sequence = unit[unpack(codes)]
+        return np.unique(np.roll(sequence, 1) << UNIT_BITS | sequence, return_counts=True)
+
+    encoded = map_batches(texts, encode, "codes binary, units binary, unlisted array<struct<word:string,code:long>>")
+    batches = materialise(encoded.withColumn("batch", F.monotonically_increasing_id()), "batches")
+    # A batch asks once for each word that is not listed, so none is a hot key.
+    frequent = materialise(vocabulary.select("word", "unit").dropna(), "own_units")
+    found = batches.select("batch", F.inline("unlisted")).join(broadcast_if_small(frequent), "word")
+    found = aggregate(found, ["batch"], own_units=f"collect_list(shiftleft(code, {UNIT_BITS}) + unit)")
+    whole = batches.join(found, "batch", "left").select("codes", "units", "own_units")
+    return materialise(sum_in_blocks(whole, count_pairs, blocks), "bigrams")
+
+
+def _most_frequent(vocabulary: DataFrame, at_most: int) -> Lexicon:
+    """The words worth listing, above the lowest count that leaves ``at_most`` of them."""
     short = vocabulary.where(F.octet_length("word") <= MAX_LISTED_WORD_BYTES)
     # Counts that sum to N take fewer than sqrt(2N) different values, so this window is over a small table.
     as_frequent = F.sum("words").over(Window.partitionBy(F.lit(0)).orderBy(F.desc("n")))
@@ -212,4 +269,4 @@ def _most_frequent(vocabulary: DataFrame, at_most: int) -> tuple[pa.Array, np.nd
     floors = f"max(if(as_frequent > {at_most}, n, 0)), bigint(sum(n * words) * {MIN_LISTED_SHARE}), 0"
     floor = levels.selectExpr(f"greatest({floors})").first()[0]
     table = short.where(F.col("n") > floor).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    return table["word"].combine_chunks(), table["n"].to_numpy()
+    return Lexicon(table["word"].combine_chunks(), table["n"].to_numpy(), table["unit"].combine_chunks())

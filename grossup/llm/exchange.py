@@ -9,31 +9,41 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from grossup.llm.batches import map_batches
+from grossup.llm.batches import map_batches, scrambled
+from grossup.llm.count_blocks import entries_of, pack, sum_in_blocks, unpack
 from grossup.operators.frames import aggregate
 from grossup.sources.scratch import materialise
 
+# The key of a pair of units has the second in this many low bits.
+UNIT_BITS = 32
+LOW_UNIT = (1 << UNIT_BITS) - 1
 
-def exchange_clusters(bigrams: DataFrame, units: int, classes: int, passes: int) -> tuple[np.ndarray, np.ndarray]:
+
+def exchange_clusters(
+    bigrams: DataFrame, units: int, classes: int, passes: int, blocks: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The class of each unit, and the counts of class bigrams.
 
-    ``bigrams`` has a count ``n`` for each pair of units ``earlier`` and ``later``, numbered below ``units``.
+    ``bigrams`` has blocks of counts of pairs of units, numbered below ``units``. The units are dealt into
+    ``blocks``, each with all its neighbours, so that tasks share only the classes: a byte a unit, for up to 256.
     Moves made at once can undo each other's gain. A pass that does not raise the likelihood is
     dropped, and half as many units move from then on.
     """
-    sides = bigrams.selectExpr(f"stack(2, earlier, later, later, earlier + {units}) AS (unit, other)", "n")
+
+    def both_sides(*block: bytes) -> tuple:
+        pairs, counts = entries_of(*block)
+        mirrored = (pairs & LOW_UNIT) << UNIT_BITS | ((pairs >> UNIT_BITS) + units)
+        return np.concatenate([pairs, mirrored]), np.tile(counts, 2)
+
     # However frequent a unit is, it has at most one entry for each unit on each side.
-    gathered = aggregate(sides, ["unit"], seen="collect_list(struct(other, n))")
-    neighbours = materialise(gathered.selectExpr("unit", "seen.other AS others", "seen.n AS counts"), "neighbours")
+    neighbours = materialise(sum_in_blocks(bigrams, both_sides, blocks, UNIT_BITS), "neighbours")
 
-    class_of = np.arange(units) % classes
+    class_of = np.resize(np.arange(classes, dtype=np.min_scalar_type(classes - 1)), units)
     counts = _class_bigrams(neighbours, class_of, classes)
     stride = 1
     for turn in range(passes):
-        movers = neighbours.where(F.pmod(F.xxhash64("unit"), stride) == turn % stride)
-        proposed = _after_best_moves(movers, class_of, counts)
+        proposed = _after_best_moves(neighbours, class_of, counts, stride, turn)
         if stride == 1 and np.array_equal(proposed, class_of):
             break
         recounted = _class_bigrams(neighbours, proposed, classes)
@@ -76,35 +86,47 @@ def best_class(counts: np.ndarray, current: int, after: np.ndarray, before: np.n
 
 
 def _contexts(columns: tuple[pa.Array, ...], class_of: np.ndarray, classes: int) -> Iterator[tuple]:
-    """For each row of neighbours: the unit, the classes after and before it, and how often it follows itself."""
-    slot = np.concatenate([class_of, class_of + classes])
-    for unit, others, counts in zip(columns[0].to_pylist(), *columns[1:]):
-        others, counts = others.values.to_numpy(), counts.values.to_numpy()
-        doubled = counts[others == unit].sum()
-        around = np.bincount(slot[others], counts, 2 * classes).reshape(2, classes)
-        around[:, class_of[unit]] -= doubled
-        yield unit, *around, doubled
+    """For each block of neighbours: its units, the classes after and before each, and how often each follows itself."""
+    for steps, counts in zip(*columns):
+        keys, counts = entries_of(steps.as_py(), counts.as_py())
+        unit, other = keys >> UNIT_BITS, keys & LOW_UNIT
+        is_first = np.diff(unit, prepend=-1) > 0
+        members, row = unit[is_first], np.cumsum(is_first) - 1
+        side = 2 * row + (other >= len(class_of))
+        around = np.bincount(side * classes + class_of.take(other, mode="wrap"), counts, len(members) * 2 * classes)
+        around = around.reshape(-1, 2, classes)
+        doubled = np.bincount(row[unit == other], counts[unit == other], len(members))
+        around[np.arange(len(members)), :, class_of[members]] -= doubled[:, None]
+        yield members, around[:, 0], around[:, 1], doubled
 
 
 def _class_bigrams(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
     def partial_counts(*columns: pa.Array) -> tuple:
         partial = np.zeros((classes, classes))
-        for unit, after, _, doubled in _contexts(columns, class_of, classes):
-            partial[class_of[unit]] += after
-            partial[class_of[unit], class_of[unit]] += doubled
+        for members, after, _, doubled in _contexts(columns, class_of, classes):
+            np.add.at(partial, class_of[members], after)
+            partial += np.diag(np.bincount(class_of[members], doubled, classes))
         return np.flatnonzero(partial), partial[partial > 0]
 
-    # The table of neighbours is bounded by the square of the units, and so are its batches.
-    cells = map_batches(neighbours, partial_counts, "cell long, n double").toArrow()
+    cells = aggregate(map_batches(neighbours, partial_counts, "cell long, n double"), ["cell"], n="sum(n)").toArrow()
     return np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), classes**2).reshape(classes, classes)
 
 
-def _after_best_moves(movers: DataFrame, class_of: np.ndarray, counts: np.ndarray) -> np.ndarray:
+def _after_best_moves(
+    neighbours: DataFrame, class_of: np.ndarray, counts: np.ndarray, stride: int, turn: int
+) -> np.ndarray:
+    """The classes once one unit in ``stride`` has made its best move."""
+
     def choose(*columns: pa.Array) -> tuple:
-        contexts = _contexts(columns, class_of, len(counts))
-        return columns[0], [best_class(counts, class_of[unit], *context) for unit, *context in contexts]
+        movers, choices = [], []
+        for block in _contexts(columns, class_of, len(counts)):
+            due = scrambled(block[0]) % stride == turn % stride
+            contexts = zip(*(values[due] for values in block))
+            movers.append(pack(block[0][due]))
+            choices.append(pack(np.array([best_class(counts, class_of[unit], *rest) for unit, *rest in contexts])))
+        return movers, choices
 
-    moves = map_batches(movers, choose, "unit int, chosen int").toArrow()
     proposed = class_of.copy()
-    proposed[moves["unit"].to_numpy()] = moves["chosen"].to_numpy()
+    for movers, chosen in map_batches(neighbours, choose, "movers binary, chosen binary").collect():
+        proposed[unpack(movers)] = unpack(chosen)
     return proposed

@@ -36,7 +36,7 @@ def test_classes_learn_a_grammar_and_scores_follow_the_model(spark, at_scale):
     draw = random.Random(0)
     roles = [[f"{role}{no}" for no in range(8)] for role in ("who", "does", "what")]
     texts = [" ".join(draw.choice(role) for role in roles * 4) for _ in range(200)] + AWKWARD_TEXTS
-    model = fit_class_model(documents(spark, texts), classes=6, clustered_words=25, passes=10, listed_words=25)
+    model = fit_class_model(documents(spark, texts), classes=6, passes=10, listed_words=25)
 
     counts = Counter(token for text in texts for token in tokens(text))
     probes = ["who1 does2 what3", "what3 does2 who1", "who1 unheard", *AWKWARD_TEXTS] + ["one one"] * 99
@@ -57,6 +57,39 @@ def test_classes_learn_a_grammar_and_scores_follow_the_model(spark, at_scale):
     assert rows[0].score > rows[0].base_score + 1 > rows[1].score + 4
 
 
+def test_thousands_of_words_that_end_alike_are_classed_by_their_own_neighbours(spark):
+    texts = [f"{('left', 'right')[no % 2]} w{no:04}ing " * 5 for no in range(5000)]
+    model = fit_class_model(documents(spark, texts), classes=4)
+    probes = ["left w4998ing", "left w4999ing", "right w4999ing", "right w4998ing"]
+    scores = [row.score for row in in_order(model.score(documents(spark, probes)))]
+    assert scores[0] > scores[1] + 1 and scores[2] > scores[3] + 1
+
+
+def test_joined_words_are_clustered_and_scored_like_listed_ones(spark, at_scale):
+    draw = random.Random(1)
+    words = ["long" * 30, *(f"w{no}" for no in range(300))]
+    texts = [" ".join(draw.choices(words, [1 / no for no in range(1, 302)], k=30)) for _ in range(200)] + AWKWARD_TEXTS
+    docs, sequence = documents(spark, texts), [token for text in texts for token in tokens(text)]
+    listed, joined = (fit_class_model(docs, classes=5, passes=2, listed_words=limit) for limit in (1000, 7))
+    assert np.array_equal(listed.class_of, joined.class_of)
+
+    counts, own = Counter(sequence), {row.word: row.unit for row in joined.vocabulary.dropna().collect()}
+    assert own.keys() == {word for word, n in counts.items() if n > 5} and len(set(own.values())) == len(own)
+    class_of = {word: joined.class_of[own.get(word, zlib.crc32(word[-3:].encode()) % 1024)] for word in counts}
+    bigrams = np.zeros((5, 5))
+    for previous, word in zip([END, *sequence], sequence):
+        bigrams[class_of[previous], class_of[word]] += 1
+    novelty, shares = (bigrams > 0).sum(axis=1, keepdims=True), (bigrams.sum(axis=0) + 1) / (len(sequence) + 5)
+    assert joined.transitions == pytest.approx((bigrams + novelty * shares) / (bigrams.sum(axis=1)[:, None] + novelty))
+
+    def log_chance(previous: str, word: str) -> float:
+        emission = (counts[word] + 1) / joined.class_mass[class_of[word]]
+        return math.log10(joined.transitions[class_of[previous], class_of[word]] * emission)
+
+    expected = [sum(map(log_chance, [END, *text], text)) for text in map(tokens, texts)]
+    assert [row.score for row in in_order(joined.score(docs))] == pytest.approx(expected)
+
+
 def test_job_counts_exactly_and_beats_unigrams_on_held_out_texts(spark, medium_dir):
     texts = {doc["doc_id"]: tokens(doc["text"]) for doc in stored(medium_dir)}
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 7 == 2}
