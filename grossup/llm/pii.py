@@ -1,7 +1,7 @@
 """Sanitising personal data, and the terms that give it away (after Sánchez and Batet, 2016).
 
 Patterns find the protected entities. A term discloses the share PMI(entity; term) / IC(entity) of an
-entity's information, estimated from the documents in which it stands near that entity. The share is 1
+entity's information, estimated from the documents that hold both, however far apart. The share is 1
 when the term never occurs without it, and 0 when the two are independent.
 """
 
@@ -55,10 +55,7 @@ class Disclosure:
     threshold: float = 0.8
     threshold_elsewhere: float = 0.99
 
-    # Terms on each side of a mention that count as near it, up to the next match of the same pattern.
-    context_terms: int = 10
-
-    # Different texts that must show a term near an entity. With one, every rare word would seem to reveal it.
+    # Different texts that must show a term with an entity. With one, every rare word would seem to reveal it.
     min_support: int = 3
 
     # A lower-case term's broader form, or null. Pass a lookup in a taxonomy where there is one.
@@ -78,7 +75,7 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
     Other columns pass through.
     """
     texts = keyed_texts(docs)
-    mentions = materialise(_mentions(texts, disclosure.context_terms), "mentions")
+    mentions = materialise(_mentions(texts), "mentions")
     revealing = materialise(revealing_terms(texts, mentions, disclosure), "revealing_terms")
     spans = _masked(mentions).unionByName(_term_spans(texts, revealing, disclosure), allowMissingColumns=True)
 
@@ -102,26 +99,31 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 def masking_edits(docs: DataFrame) -> DataFrame:
     """The edits (``doc_id``, ``start``, ``end``, ``replacement``) that mask what the patterns find. None overlap."""
-    spans = _with_hidden_before(_masked(_mentions(keyed_texts(docs), 0))).where("end > hidden_before")
+    spans = _with_hidden_before(_masked(_mentions(keyed_texts(docs)))).where("end > hidden_before")
     return spans.selectExpr("row_key.id AS doc_id", "greatest(start, hidden_before) AS start", "end", "replacement")
 
 
 def revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
     """Each ``term`` or broader form that reaches a threshold, with the largest share of an entity ``disclosed``."""
-
-    def each_form(terms: Column) -> Column:
-        forms = F.transform(F.array_distinct(terms), lambda term: F.array(term, disclosure.generalise(term)))
-        return F.explode(F.array_distinct(F.flatten(forms))).alias("term")
-
-    mentioned = mentions.selectExpr(f"{ENTITY} AS entity", "row_key", "copies", "context")
-    entities = aggregate(mentioned.drop("context").distinct(), ["entity"], with_entity="sum(copies)")
-    near = mentioned.select("entity", "row_key", "copies", each_form(F.col("context"))).dropna(subset="term").distinct()
-    pairs = aggregate(near, ["entity", "term"], with_both="sum(copies)", support="count(DISTINCT row_key.content)")
-    supported = materialise(pairs.where(F.col("support") >= disclosure.min_support), "pairs")
-
-    terms = aggregate(texts.select(each_form(_terms(F.col("text")))), ["term"], with_term="count(*)")
+    own_terms = F.array_distinct(_terms(F.col("text")))
+    forms = F.transform(own_terms, lambda term: F.array(term, disclosure.generalise(term)))
+    each_form = F.explode(F.array_distinct(F.flatten(forms))).alias("term")
+    support, has_support = "count(DISTINCT row_key.content)", F.col("support") >= disclosure.min_support
+
+    # A pair has no more support than its entity, so only the documents of supported entities are paired.
+    mentioned = mentions.selectExpr(f"{ENTITY} AS entity", "row_key", "copies").distinct()
+    entities = aggregate(mentioned, ["entity"], with_entity="sum(copies)", support=support)
+    entities = materialise(entities.where(has_support).drop("support"), "entities")
+    held = aggregate(look_up(mentioned, entities, ["entity"], "row_key"), ["row_key"], entities="collect_set(entity)")
+    holders = texts.join(broadcast_if_small(materialise(held, "held_entities")), "row_key")
+    worded = holders.select("row_key", "entities", each_form).dropna(subset="term")
+    together = worded.selectExpr("row_key", "term", "explode(entities) AS entity")
+    pairs = aggregate(together, ["entity", "term"], with_both="count(*)", support=support)
+    supported = materialise(pairs.where(has_support), "pairs")
+
+    terms = aggregate(texts.select(each_form), ["term"], with_term="count(*)")
     terms = materialise(terms.where(F.col("with_term") >= disclosure.min_support), "terms")
-    counted = look_up(supported, materialise(entities, "entities"), ["entity"], "term")
+    counted = look_up(supported, entities, ["entity"], "term")
     # PMI = IC(entity) + ln P(entity | term). An entity in every document has no information to disclose.
     share = f"1 + try_divide(ln(with_both / with_term), ln({texts.count()} / with_entity))"
     shares = aggregate(look_up(counted, terms, ["term"], "entity"), ["term"], disclosed=f"max({share})")
@@ -132,16 +134,16 @@ def _terms(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
 
 
-def _mentions(texts: DataFrame, context_terms: int) -> DataFrame:
-    return _matches(texts.where(F.col("text").rlike("[0-9@]")), PATTERNS, context_terms)
+def _mentions(texts: DataFrame) -> DataFrame:
+    return _matches(texts.where(F.col("text").rlike("[0-9@]")), PATTERNS)
 
 
 def _masked(mentions: DataFrame) -> DataFrame:
     return mentions.selectExpr("row_key", "kind", "start", "end", "'[' || upper(kind) || ']' AS replacement")
 
 
-def _matches(texts: DataFrame, patterns: Mapping[str, str], context_terms: int) -> DataFrame:
-    """Each valid match's ``kind``, ``value``, ``start``, ``end`` and ``context``, and the ``copies`` of its row.
+def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Each valid match's ``kind``, ``value``, ``start`` and ``end``, and the ``copies`` of its row.
 
     Spark's patterns report no positions, so these are running sums of the matches and the gaps between them.
     """
@@ -154,19 +156,15 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str], context_terms: int)
         for kind, pattern in patterns.items()
     )
     by_kind = texts.select("row_key", F.inline(F.array(*cuts))).where("size(value) > 0")
-    framed = by_kind.withColumn("after", F.expr("slice(before, 2, size(value))"))
-    pieces = framed.selectExpr("row_key", "kind", "posexplode(arrays_zip(before, value, after)) AS (no, piece)")
+    pieces = by_kind.selectExpr("row_key", "kind", "posexplode(arrays_zip(before, value)) AS (no, piece)")
     checked = pieces.select("*", "piece.*").where("value IS NOT NULL").withColumn("valid", F.expr(IS_VALID))
 
-    sides = (F.reverse(_terms(F.col("before"))), _terms(F.col("after")))
-    context = F.concat(*(F.slice(side, 1, context_terms) for side in sides))
     narrow = checked.select(
         "row_key",
         "kind",
         "no",
         (F.length("before") + F.length("value")).alias("advance"),
         F.when(F.col("valid"), F.col("value")).alias("value"),
-        F.when(F.col("valid") & F.lit(context_terms > 0), context).alias("context"),
     )
     end = F.sum("advance").over(Window.partitionBy("row_key", "kind").orderBy("no")).cast("int")
     placed = aggregate(narrow, narrow.columns, copies="count(*)").withColumn("end", end).where("value IS NOT NULL")
@@ -183,7 +181,7 @@ def _term_spans(texts: DataFrame, revealing: DataFrame, disclosure: Disclosure)
 
     held = texts.select("row_key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     holders = materialise(look_up(held, stand_ins, ["term"], "row_key").select("row_key").distinct(), "holders")
-    terms = _matches(texts.join(broadcast_if_small(holders), "row_key"), {TERM_KIND: TERM}, 0)
+    terms = _matches(texts.join(broadcast_if_small(holders), "row_key"), {TERM_KIND: TERM})
     spelled = terms.selectExpr("row_key", "kind", "start", "end", "lower(value) AS term")
     return look_up(spelled, stand_ins, ["term"], "row_key").drop("term")
 

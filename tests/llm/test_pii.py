@@ -61,6 +61,17 @@ def test_revealing_terms_are_generalised_or_removed(spark, at_scale):
     assert sanitised[56] == "Vexmoor keeps [IP]"
 
 
+def test_a_term_reveals_an_entity_from_anywhere_in_its_documents(spark):
+    # The names, the address and the card number are made up for the test.
+    texts = [f"Zyxlor {prose(30, no)} zq@mail.example" for no in range(3)]
+    texts += [f"Quimby is 42, card 4111 1111 1111 1111 {prose(3, no)}" for no in range(3, 6)]
+    texts += [f"a card is {prose(3, no)}" for no in range(10, 40)]
+    sanitised = [row.sanitised_text for row in in_order(sanitise(documents(spark, texts)))]
+    assert sanitised[0] == f"[REMOVED] {prose(30, 0)} [EMAIL]"
+    assert sanitised[3] == f"[REMOVED] is [REMOVED], card [CARD] {prose(3, 3)}"
+    assert sanitised[6:] == texts[6:]
+
+
 def test_overlapping_spans_and_very_long_runs(spark):
     texts = ["😀 +1 10.20.30.40 55 end", "7" * 200_000, "a" * 200_000 + " @", "x@y" + ".z" * 50_000, "a@b.c " * 5000]
     rows = in_order(sanitise(documents(spark, texts)))
