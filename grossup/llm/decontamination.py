@@ -32,13 +32,19 @@ TILES = "array<struct<start:int,end:int,item_token:int,tokens:int>>"
 
 @releasing_scratch
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, min_match: int = 4, min_coverage: float = 0.5, min_passage: int = 13
+    docs: DataFrame,
+    benchmark: DataFrame,
+    min_match: int = 4,
+    min_coverage: float = 0.5,
+    min_passage: int = 13,
+    max_passage_items: int = 20,
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the ``item_id``, ``coverage`` and ``tiles`` of the best-covered item.
 
     ``benchmark`` has ``item_id`` and ``text``. An item counts when tiles of ``min_match`` tokens or more
     cover at least ``min_coverage`` of its tokens. An excerpt counts too, however long the item: a tile of
-    ``min_passage`` tokens, unless items with other texts hold these as well, as with a shared instruction.
+    ``min_passage`` tokens, unless over ``max_passage_items`` items hold these, as with a shared instruction.
+    For that limit, items with the same tokens are one.
 
     Tokens are runs of letters and digits, in any case. A tile gives its code points in the document, its
     first token in the item and its length. Of equally covered items the smallest id is named; without any,
@@ -54,7 +60,8 @@ def flag_contaminated(
     widths = {"seeds": min_match, "passages": min_passage}
     distinct_items = benchmark.select(row_key("item_id").alias("item"), whole_text().alias("text")).distinct()
     items = materialise(_with_windows(distinct_items, widths), "items")
-    probes = _probes(items, min_match, min_coverage).unionByName(_own_passages(items), allowMissingColumns=True)
+    passages = _telling_passages(items, max_passage_items)
+    probes = _probes(items, min_match, min_coverage).unionByName(passages, allowMissingColumns=True)
     probes = materialise(probes, "probes")
 
     screened = _with_windows(texts, widths, _screen(probes))
@@ -128,11 +135,12 @@ def _probes(items: DataFrame, width: int, min_coverage: float) -> DataFrame:
     return probes.withColumn("skipped", F.col("item_tokens") - (width - 1) - probed)
 
 
-def _own_passages(items: DataFrame) -> DataFrame:
-    """As a further ``seed`` of each item, every passage that no item with another text holds."""
-    passages = items.selectExpr("item", "explode(array_distinct(passages)) AS seed")
-    own = with_group_measures(passages, ["seed"], "item", "one_text", one_text="min(item.content) = max(item.content)")
-    return own.selectExpr("item", "seed", "true AS is_passage")
+def _telling_passages(items: DataFrame, max_items: int) -> DataFrame:
+    """As a further ``seed`` of each item, every passage that at most ``max_items`` differently worded items hold."""
+    worded = items.selectExpr("item", "xxhash64(seeds) AS wording", "passages")
+    passages = worded.selectExpr("item", "wording", "explode(array_distinct(passages)) AS seed")
+    few = with_group_measures(passages, ["seed"], "item", f"holders <= {max_items}", holders="count(DISTINCT wording)")
+    return few.selectExpr("item", "seed", "true AS is_passage")
 
 
 def _tiled(texts: DataFrame, candidates: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
