@@ -19,12 +19,13 @@ BLOCK_CHARS = 32
 
 
 @releasing_scratch
-def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 20) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 1) -> DataFrame:
     """Add ``deduped_text``, ``n_lines`` and ``n_removed_lines``.
 
     A line goes if any earlier line, kept or not, is within ``max_edits`` (0 or 1) insertions, deletions
     or substitutions of a code point. Earlier means by ``doc_id``, null first, then by line number; texts
-    that share an id are ordered by their hash. Lines shorter than ``min_fuzzy_chars`` match only exactly.
+    that share an id are ordered by their hash. The bound holds for lines of every length, unless
+    ``min_fuzzy_chars`` is raised: shorter lines than that match only exactly.
 
     Blank lines always stay, so an empty text stays empty, and a null text null. Lines of any length
     take linear time. Repeated rows are one document and get the same result. Other columns pass through.
@@ -38,7 +39,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 20)
         # A blank line is given an identity of its own, so that it repeats no other.
         F.when(F.col("line").rlike(r"\S"), F.xxhash64("line")).otherwise(F.xxhash64("row_key", "line_no")).alias("id"),
         F.hash("line").alias("second_id"),
-        F.when(F.length("line") >= max(min_fuzzy_chars, 2), _halves()).alias("halves"),
+        F.when(F.length("line") >= min_fuzzy_chars, _halves()).alias("halves"),
     )
     # Only the first copy of a line can stay, so the others are never needed again and no line is a hot key.
     firsts = aggregate(described, ["id", "second_id"], place="min(place)", halves="first(halves)")
@@ -86,7 +87,8 @@ def _blocks(lines: DataFrame) -> DataFrame:
         "place", f"regexp_extract_all(line, {cut}, 0) AS own", f"regexp_extract_all(substr(line, 2), {cut}, 0) AS moved"
     )
     blocks = both.selectExpr("place", "posexplode(arrays_zip(own, moved)) AS (no, cuts)")
-    blocks = blocks.select("place", "no", "cuts.*")
+    # A line of one character can be shortened too, to nothing.
+    blocks = blocks.selectExpr("place", "no", "cuts.own", "coalesce(cuts.moved, if(no = 0, '', NULL)) AS moved")
 
     line = Window.partitionBy("place").orderBy("no")
     so_far = line.rowsBetween(Window.unboundedPreceding, 0)

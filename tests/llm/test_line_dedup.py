@@ -31,7 +31,7 @@ def edited(line: str, draw: random.Random) -> str:
     return line[:at] + draw.choice(["", "a", "é", "😀"]) + line[at + draw.randint(0, 1) :]
 
 
-@pytest.mark.parametrize("min_fuzzy_chars", [2, 20])
+@pytest.mark.parametrize("min_fuzzy_chars", [1, 2, 20])
 def test_equals_comparing_every_pair_of_lines(spark, at_scale, min_fuzzy_chars):
     draw = random.Random(min_fuzzy_chars)
     lines = ["".join(draw.choices("ab é", k=size)) for size in (2, 3, 19, 20, 21, 31, 32, 33, 64, 65, 200) * 6]
@@ -43,6 +43,11 @@ def test_equals_comparing_every_pair_of_lines(spark, at_scale, min_fuzzy_chars):
     assert [row.deduped_text for row in rows] == plain_dedup(texts, min_fuzzy_chars)
 
 
+def test_short_lines_are_held_to_the_edit_bound_by_default(spark):
+    docs = documents(spark, ["Page 1 of 10\na", "Page 2 of 10\nb\n\nax\nPage 3 of 11"])
+    assert [row.deduped_text for row in in_order(dedup_lines(docs))] == ["Page 1 of 10\na", "\nPage 3 of 11"]
+
+
 def test_one_edit_is_found_in_a_very_long_line_but_a_swap_is_two(spark):
     head, tail = prose(30_000, 1), prose(20_000, 2)
     texts = [f"{head}{middle}{tail}" for middle in ("xy", "yx", "xyz")]
