@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from grossup.llm.bpe import WordBpe
 from grossup.llm.class_lm import fit_class_model
+from grossup.llm.conversations import repair_conversations, repaired_turns
 from grossup.llm.decontamination import flag_contaminated
 from grossup.llm.documents import read_table
+from grossup.llm.embedding_dedup import near_duplicate_vectors
 from grossup.llm.line_dedup import dedup_lines
 from grossup.llm.pii import PATTERNS, TERM_KIND, masking_edits, sanitise
 from grossup.llm.quality_model import fit_quality_model
@@ -16,6 +18,7 @@ from grossup.llm.quality_rules import apply_quality_rules
 from grossup.llm.simhash import near_duplicate_groups
 from grossup.llm.token_counts import TokenCounter
 from grossup.llm.url_rules import judge_urls
+from grossup.llm.whitening import fit_whitening
 from grossup.operators.frames import constant_rows
 
 # The crawl's rules: host, path and verdict.
@@ -123,3 +126,20 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash of three-word shingles, and its group of fingerprints linked at two bits."""
     grouped = near_duplicate_groups(read_table(spark, data_dir, "documents"))
     return grouped.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's number of links at a cosine of 0.9, its group, and whether it is the one that stays."""
+    grouped = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return grouped.select("vec_id", "n_links", "component_id", "kept", "recall")
+
+
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The turns of every conversation after the cheapest edits that make it well formed."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector on the 16 leading principal axes, scaled to unit variance."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return fit_whitening(vectors).apply(vectors).drop("embedding")
