@@ -1,12 +1,18 @@
 """Reading typed-in text. Whatever cannot be read gives null and never stops a job."""
 
-from grossup.functions.sql import recode
+import re
+
+from grossup.functions.sql import literal, recode
 from grossup.questionnaire import LONG_FORM, SHORT_FORM
 
 # A plain decimal. A cast alone would also take 'NaN', '12d' and hexadecimal.
 DECIMAL_PATTERN = r"^ *+[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+ *+\z"
 DAY_FIRST_PATTERN = r"^[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4}\z"
 DAY_FIRST_FORMAT = "d/M/yyyy[ H:mm[:ss]]"
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+NESTED_TYPES = ("array", "map", "struct")
+JSON_OPTIONS = f"map('timestampFormat', {literal(TIMESTAMP_FORMAT)})"
 
 
 def is_blank(text: str) -> str:
@@ -29,6 +35,13 @@ def whole(number: str) -> str:
     return f"if({number} = rint({number}), try_cast({number} AS bigint), NULL)"
 
 
+def read_integer(text: str) -> str:
+    """A number that is whole and fits a bigint. It is read as a decimal, since a double holds only 15 digits."""
+    number, exact = read_number(text), f"try_cast({text} AS decimal(38, 18))"
+    checked = f"if({exact} % 1 = 0, try_cast({exact} AS bigint), NULL)"
+    return f"CASE WHEN abs({number}) BETWEEN 1 AND 1e19 THEN {checked} WHEN {number} = 0 THEN 0L END"
+
+
 def read_flag(text: str) -> str:
     """``true`` or ``false`` in any case; '1' and 'yes' are not flags."""
     return recode(f"lower(trim({text}))", {"true": True, "false": False})
@@ -44,6 +57,7 @@ def read_as(text: str, data_type: str) -> str:
     """A cell of a delimited file as ``data_type``.
 
     Numbers may have thousands separators, whole numbers may end in '.0', and dates may be day first.
+    This also undoes ``as_cell``.
     """
     digits = f"replace({text}, ',', '')"
     if data_type in ("bigint", "int"):
@@ -56,7 +70,19 @@ def read_as(text: str, data_type: str) -> str:
     if data_type in ("date", "timestamp"):
         day_first = f"try_to_timestamp({text}, '{DAY_FIRST_FORMAT}')"
         return f"coalesce(try_cast({text} AS {data_type}), cast({day_first} AS {data_type}))"
-    return f"try_cast({text} AS {data_type})"
+    if data_type.startswith(NESTED_TYPES):
+        with_text_keys = re.sub(r"map<\w+(\([0-9,]+\))?,", "map<string,", data_type)
+        return f"cast(from_json({text}, {literal(with_text_keys)}, {JSON_OPTIONS}) AS {data_type})"
+    return f"try_to_binary({text}, 'hex')" if data_type == "binary" else f"try_cast({text} AS {data_type})"
+
+
+def as_cell(value: str, data_type: str) -> str:
+    """A value as text for a delimited file: nested values as JSON, bytes in hexadecimal, instants with their zone."""
+    if data_type.startswith(NESTED_TYPES):
+        return f"to_json({value}, {JSON_OPTIONS})"
+    if data_type == "timestamp":
+        return f"date_format({value}, {literal(TIMESTAMP_FORMAT)})"
+    return f"hex({value})" if data_type == "binary" else f"string({value})"
 
 
 def standard_postcode(text: str) -> str:

@@ -1,16 +1,21 @@
-"""CSV that loses nothing: padding, quotes, line breaks, microseconds, and null as against empty text."""
+"""CSV that keeps every row, and padding, quotes, line breaks, microseconds, nested values and empty text.
 
-from collections.abc import Mapping, Sequence
+Null is a cell with nothing in it, and empty text a pair of quotes. But in a file of one column a null would be an
+empty line, which readers skip. There it is written as a pair of quotes too, and both are read as null.
+"""
+
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossup.errors import DataError
-from grossup.functions.sql import all_of, array_of, literal, quoted
+from grossup.functions.sql import array_of, literal, quoted
+from grossup.functions.text import NESTED_TYPES, TIMESTAMP_FORMAT, as_cell
 from grossup.sources.files import Location
 from grossup.sources.schemas import Schema, conform, ddl, require_columns
-
-TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small
 
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 1_000_000
@@ -49,20 +54,34 @@ def write_csv(
     """
     if order:
         rows = rows.orderBy(*split_by, *map(F.asc_nulls_last, order))
-    lists = {name: F.array_join(name, " ") for name, data_type in rows.dtypes if data_type.startswith("array")}
-    if lists:
-        rows = rows.withColumns(lists)
+    types = {name: data_type for name, data_type in rows.dtypes if name not in split_by}
+    spelled = [name for name in types if len(types) == 1 or types[name].startswith((*NESTED_TYPES, "binary", "void"))]
+    if spelled:
+        cells = _cells(types)
+        rows = rows.withColumns({name: F.expr(cells[name]) for name in spelled})
     writer = rows.write.options(**DIALECT, timestampFormat=TIMESTAMP_FORMAT, maxRecordsPerFile=ROWS_PER_FILE)
     writer.partitionBy(*split_by).csv(path, compression=compression)
 
 
+def _cells(types: Schema) -> dict[str, str]:
+    cells = {name: as_cell(quoted(name), data_type) for name, data_type in types.items()}
+    return cells if len(cells) > 1 else {name: f"coalesce({cell}, '')" for name, cell in cells.items()}
+
+
+def _with_nulls(cells: DataFrame) -> DataFrame:
+    """Read the empty text of a file of one column as null."""
+    if len(cells.columns) != 1:
+        return cells
+    return cells.selectExpr(f"nullif({quoted(cells.columns[0])}, '')").toDF(*cells.columns)
+
+
 def write_labelled_csv(rows: DataFrame, path: str, labels: Mapping[str, str]) -> None:
     """Write CSV files that each start with a row of labels above the row of column codes, even if there are no rows.
 
     Each task puts both in front of its first row. A column without a label is labelled with its code.
     """
     header = [array_of(literal(names.get(name, name)) for name in rows.columns) for names in (labels, {})]
-    cells = rows.selectExpr(array_of(f"string({quoted(name)})" for name in rows.columns) + " AS cells")
+    cells = rows.selectExpr(array_of(_cells(dict(rows.dtypes)).values()) + " AS cells")
     # Spark's first task writes a file even without rows. This row, itself unwritten, gives that file its header.
     placeholder = rows.sparkSession.range(1, numPartitions=1).selectExpr("CAST(NULL AS array<string>) AS cells")
     lines = (
@@ -76,11 +95,17 @@ def write_labelled_csv(rows: DataFrame, path: str, labels: Mapping[str, str]) ->
 
 
 def read_labelled_csv(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """The typed rows that ``write_labelled_csv`` wrote with the columns of ``schema``, without the header rows."""
-    reader = spark.read.options(**DIALECT, multiLine=True, nullValue=UNUSED_TEXT)
-    cells = reader.csv(path, ddl(dict.fromkeys(schema, "string")))
-    is_codes = all_of(*(f"{quoted(name)} <=> {literal(name)}" for name in schema))
-    return conform(cells.where(f"NOT {is_codes}"), schema)
+    """The typed rows that ``write_labelled_csv`` wrote with the columns of ``schema``.
+
+    The first two records of each file are its header, so a row that merely reads like one is kept.
+    """
+    places = _places(schema)
+    below_labels = spark.read.options(**DIALECT, multiLine=True, nullValue=UNUSED_TEXT).csv(path, ddl(places))
+    numbered = below_labels.select("*", "_metadata.file_path", F.monotonically_increasing_id().alias("record"))
+    records = materialise(numbered, "records")
+    codes = materialise(records.groupBy("file_path").agg(F.min("record").alias("record")).drop("file_path"), "headers")
+    cells = records.join(broadcast_if_small(codes), "record", "anti").select(*places).toDF(*schema)
+    return conform(_with_nulls(cells), schema)
 
 
 def read_cells(spark: SparkSession, path: str, keep_empty_text: bool = True) -> DataFrame:
@@ -89,10 +114,21 @@ def read_cells(spark: SparkSession, path: str, keep_empty_text: bool = True) ->
         raise DataError(f"{path} does not exist")
     null_text = UNUSED_TEXT if keep_empty_text else ""
     reader = spark.read.options(**DIALECT, enforceSchema=False, nullValue=null_text)
-    return reader.csv(path, multiLine=not _worth_splitting(spark, path))
+    return _with_nulls(reader.csv(path, multiLine=not _worth_splitting(spark, path)))
+
+
+def read_known_cells(spark: SparkSession, files: list[str], header: Sequence[str]) -> DataFrame:
+    """Like ``read_cells`` for files known to have ``header``. Unnamed and repeated columns are left out."""
+    reader = spark.read.options(**DIALECT, nullValue=UNUSED_TEXT, multiLine=not _worth_splitting(spark, files))
+    cells = reader.csv(files, ddl(_places(header)))
+    return cells.selectExpr(*(f"cell_{header.index(name)} AS {quoted(name)}" for name in dict.fromkeys(header) if name))
+
+
+def _places(columns: Collection[str]) -> Schema:
+    return {f"cell_{place}": "string" for place in range(len(columns))}
 
 
-def _worth_splitting(spark: SparkSession, path: str) -> bool:
+def _worth_splitting(spark: SparkSession, path: str | list[str]) -> bool:
     """Whether some file is large, and no record spans lines."""
     lines = spark.read.text(path)
     in_large_files = lines.where(F.col("_metadata.file_size") > LARGE_FILE_BYTES)

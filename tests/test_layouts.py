@@ -82,3 +82,24 @@ def test_two_stored_tables_are_compared_by_their_sums(spark, store, tmp_path):
         compare_stored_runs(spark, "unused", **options | {"value": "software"})
     with pytest.raises(DataError, match="absent does not exist"):
         compare_stored_runs(spark, "unused", **options | {"old": str(tmp_path / "absent")})
+
+
+@pytest.mark.parametrize("label", ["", "A label"])
+@pytest.mark.parametrize("columns", [["site"], ["spend"], ["absent"], ["site", "note"], ["codes"], ["codes", "nested"]])
+def test_any_layout_keeps_every_row(spark, tmp_path, columns, label):
+    """The rows are blank, hold only spaces, read like the header, or have nested values."""
+    table = spark.sql(
+        """SELECT *, named_struct('at', timestamp'2024-02-03 04:05:06.000007Z', 'by', map(1, spend)) AS nested
+           FROM VALUES (NULL, NULL, NULL, NULL), (NULL, NULL, NULL, array()), ('  ', '', 0.1D, array('a b', NULL, '"')),
+                       ('site', 'note', 2D, array('')), ('A label', 'A label', 3D, array('x')),
+                       ('#', NULL, NULL, NULL) AS cells(site, note, spend, codes)"""
+    )
+    table.repartition(2).write.parquet(str(tmp_path / "table"))
+    (tmp_path / "theirs.csv").write_text("name,source,label\n" + "".join(f"{c},{c},{label}\n" for c in columns))
+    files = {"layout": str(tmp_path / "theirs.csv"), "table": str(tmp_path / "table")}
+    result = export_table(spark, "unused", Settings(folder=str(tmp_path)), **files)
+
+    expected = table.selectExpr("*", "string(NULL) AS absent").select(*columns)
+    assert sorted(map(str, result.collect())) == sorted(map(str, expected.collect()))
+    parts = [list(csv.reader(file.read_text().splitlines())) for file in exported(tmp_path, "theirs").glob("part-*")]
+    assert [len(record) for records in parts for record in records[2 if label else 1 :]] == [len(columns)] * 6
