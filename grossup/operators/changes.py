@@ -5,7 +5,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from grossup import questionnaire as q
 from grossup.functions.codes import ROW_SPEND, SURVEY_TYPE
@@ -159,43 +158,6 @@ def _apply_additions(ledger: DataFrame) -> DataFrame:
     return with_columns(ledger, source=source)
 
 
-def diff_runs(
-    old: DataFrame,
-    new: DataFrame,
-    keys: Sequence[str] = ROW_KEY,
-    columns: Sequence[str] | None = None,
-    tolerance: float = 0.001,
-    shown: Sequence[str] = (),
-) -> DataFrame:
-    """The keys on which two results disagree, with the names of the differing columns.
-
-    By default all shared columns are compared. Null counts as 0 or as empty text, since results
-    that have been through CSV don't keep them apart. Both sides of the ``shown`` columns are given.
-    """
-    if columns is None:
-        columns = [name for name in old.columns if name in new.columns and name not in keys]
-
-    def differs(name: str) -> str:
-        before, after = f"old.{quoted(name)}", f"new.{quoted(name)}"
-        if all(isinstance(rows.schema[name].dataType, NumericType) for rows in (old, new)):
-            gap = f"try_subtract(coalesce({after}, 0), coalesce({before}, 0))"
-            return f"coalesce(abs(double({gap})) > {literal(tolerance)}, true)"
-        return f"coalesce(string({after}), '') <> coalesce(string({before}), '')"
-
-    outcome = first_true({"old_only": "new IS NULL", "new_only": "old IS NULL", "different": "true"})
-    different = all_true({name: differs(name) for name in columns})
-    return (
-        pair_versions(old, new, keys, list(dict.fromkeys([*columns, *shown])))
-        .selectExpr(
-            *keys,
-            f"{outcome} AS outcome",
-            f"if(old IS NULL OR new IS NULL, NULL, {different}) AS different_columns",
-            *(f"{side}.{quoted(name)} AS {quoted(f'{name}_{side}')}" for name in shown for side in ("old", "new")),
-        )
-        .where("NOT array_size(different_columns) <=> 0")
-    )
-
-
 def compare_sums(old: DataFrame, new: DataFrame, keys: Sequence[str], value: str, tolerance: float) -> DataFrame:
     """For each key of either side: both sides' number of rows and sum of ``value``, and the ``outcome``.
 

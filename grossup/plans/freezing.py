@@ -11,6 +11,7 @@ from grossup import questionnaire as q
 from grossup.errors import SettingsError, TableExistsError
 from grossup.operators import changes
 from grossup.operators.frames import join_null_safe, union_all
+from grossup.operators.run_diff import diff_runs
 from grossup.operators.staging import assemble_responses
 from grossup.plans.run import Run
 from grossup.plans.staging import MAIN_COLUMNS, latest_responses
@@ -188,6 +189,6 @@ def run_to_run_diff(
     run = Run(spark, data_dir, settings)
     old, new = run.frozen, refreeze(run)
     run.workspace.report_columns(old, new)
-    differing = materialise(changes.diff_runs(old, new, keys, columns, tolerance, shown=["q211"]), "differences")
+    differing = materialise(diff_runs(old, new, keys, columns, tolerance, shown=["q211"]), "differences")
     run.workspace.export("run_differences", differing)
     return differing

@@ -6,6 +6,7 @@ import pytest
 
 from grossup import Settings, SettingsError
 from grossup.operators import changes
+from grossup.operators.run_diff import diff_runs
 from grossup.plans.freezing import compare_snapshot, freeze_snapshot, refreeze_reviewed_changes
 from grossup.plans.run import Run
 from tests.forms import answer, numbered, row, unit, unreturned
@@ -128,5 +129,5 @@ def test_runs_differ_only_beyond_the_tolerance_with_null_as_zero_or_empty(spark)
     schema = {"key": "string", "211": "double", "note": "string"}
     old = [{"key": "same", "211": 0.0, "note": ""}, {"key": None, "211": 1.0, "note": "a"}, {"key": "gone"}]
     new = [{"key": "same"}, {"key": None, "211": 1.005, "note": "A"}, {"key": "come"}]
-    found = changes.diff_runs(frame(spark, schema, old), frame(spark, schema, new), ["key"], tolerance=0.01)
+    found = diff_runs(frame(spark, schema, old), frame(spark, schema, new), ["key"], tolerance=0.01)
     assert values(found) == [("come", "new_only", None), ("gone", "old_only", None), (None, "different", ["note"])]
