@@ -67,6 +67,7 @@ def stage_table_backfill(spark: SparkSession, data_dir: str, settings: Settings
 
     It is created from the frozen version and back-filled with last period. This year's
     non-profits are then replaced from the latest snapshot, without touching any other slice.
+    A restart of the same run finishes what is left. For another run, or other inputs, the existing table is refused.
     """
     run = Run(spark, data_dir, settings)
 
@@ -74,8 +75,10 @@ def stage_table_backfill(spark: SparkSession, data_dir: str, settings: Settings
         return project(rows, (*q.ROW_KEY, "q211", *SLICE), survey_year=PERIOD_YEAR, survey_type=survey_type)
 
     table = run.workspace.table("response_history")
-    table.create(history(run.frozen, SURVEY_TYPE), SLICE)
-    table.append(history(run.inputs["backdata"], BACKDATA_SURVEY_TYPE).distinct())
+    origin = {"run": settings.run, "settings": settings.method, "inputs": run.workspace.identify()}
+    if (table.receipt() or {}).get("origin") != origin:
+        table.create(history(run.frozen, SURVEY_TYPE), SLICE, origin=origin)
+    table.append(history(run.inputs["backdata"], BACKDATA_SURVEY_TYPE).distinct(), label="backdata")
     latest = assemble_responses(run.inputs["contributors"], run.inputs["responses"], ["q211"])
     rows = table.replace_slice(history(latest, "survey_type"), survey_year=settings.year, survey_type=q.NONPROFIT)
     return aggregate(rows, SLICE, row_count="count(*)", unit_count=f"count(DISTINCT {q.UNIT})", spend=total("q211"))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -13,12 +14,19 @@ from grossup.sources.files import Location
 
 RECEIPT = "_finished.json"
 
+# What a change's folder of new rows is called while it is written, and then by what is to be done with it.
+WRITING, TO_APPEND, TO_REPLACE = "writing", "append-", "slice-"
+
 
 class StoredTable:
     """A table that a stopped job cannot leave looking finished: it counts once its receipt follows its files.
 
     No file is ever overwritten or deleted. After a stop, or to replace the table, it is written again beside
     the first folder, as ``<name>.2`` and so on, and the last finished one counts. There is one writer at a time.
+
+    An append or a replaced slice is first written under ``<name>.replaced``, and takes effect with one rename there.
+    Its files are then moved into the table. If a job stops before the rename, the table is as it was. If it stops
+    after, whoever next opens the table makes the remaining moves.
     """
 
     def __init__(self, location: Location):
@@ -55,31 +63,48 @@ class StoredTable:
         rows.write.partitionBy(*split_by).parquet(self._folder(number).path)
         return number
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows that have the table's columns and types."""
-        receipt = self._current()
-        self._conforming(rows).write.partitionBy(*receipt["split_by"]).parquet(self.folder().path, mode="append")
-        return self._scan(receipt)
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add rows that have the table's columns and types. A ``label`` is added once, however often a job restarts."""
+        receipt, ready = self._current(), TO_APPEND + quote(label, safe="")
+        history = self._history(receipt)
+        if not (label and any((history / change / ready).exists() for change in history.children())):
+            writer, change = self._conforming(rows).write, self._next_change(receipt)
+            writer.partitionBy(*receipt["split_by"]).parquet((change / WRITING).path)
+            (change / WRITING).move_to(change / ready)
+        return self.read()
 
     def replace_slice(self, rows: DataFrame, **where: Scalar) -> DataFrame:
         """Replace the subfolder with these leading ``split_by`` values by the ``rows`` that belong to it.
 
-        The new rows are written first and then moved in. The old ones are kept under ``<name>.replaced``.
+        The old rows are kept under ``<name>.replaced``.
         """
         receipt = self._current()
         named, others = receipt["split_by"][: len(where)], receipt["split_by"][len(where) :]
         if not where or set(where) != set(named):
             raise DataError(f"table {self.location} is divided by {receipt['split_by']}, not {list(where)}")
         in_slice = all_of(*(f"{quoted(column)} <=> {literal(value)}" for column, value in where.items()))
-        current = reduce(lambda folder, column: folder.partition(column, where[column]), named, self.folder())
-
-        history = Location(self.location.spark, f"{self.location}.replaced")
-        change = history / f"change-{history.last_number('change-') + 1}"
-        self._conforming(rows).where(in_slice).drop(*named).write.partitionBy(*others).parquet((change / "new").path)
-        if current.exists():
-            current.move_to(change / "old")
-        (change / "new").move_to(current)
-        return self._scan(receipt)
+        change = self._next_change(receipt)
+        new = reduce(lambda folder, column: folder.partition(column, where[column]), named, change / WRITING)
+        self._conforming(rows).where(in_slice).drop(*named).write.partitionBy(*others).parquet(new.path)
+        (change / WRITING).move_to(change / f"{TO_REPLACE}{len(named)}")
+        return self.read()
+
+    def _history(self, receipt: dict[str, Any]) -> Location:
+        return Location(self.location.spark, f"{self._folder(receipt['write'])}.replaced")
+
+    def _next_change(self, receipt: dict[str, Any]) -> Location:
+        history = self._history(receipt)
+        return history / f"change-{history.last_number('change-') + 1}"
+
+    def _finish_change(self, receipt: dict[str, Any]) -> None:
+        """Make what is left of the last change's moves. Its subfolders, named like the table's, say where to."""
+        history, table = self._history(receipt), self._folder(receipt["write"])
+        change = history / f"change-{history.last_number('change-')}"
+        for name in change.children():
+            if name.startswith(TO_APPEND):
+                _move_files(change / name, table)
+            elif name.startswith(TO_REPLACE):
+                _swap_slice(change / name, table, int(name.removeprefix(TO_REPLACE)), change / "old")
 
     def _folder(self, number: int) -> Location:
         return self.location if number == 1 else Location(self.location.spark, f"{self.location}.{number}")
@@ -94,6 +119,7 @@ class StoredTable:
         receipt = self.receipt()
         if receipt is None:
             raise DataError(f"table {self.location} does not exist")
+        self._finish_change(receipt)
         return receipt
 
     def _conforming(self, rows: DataFrame) -> DataFrame:
@@ -108,6 +134,28 @@ class StoredTable:
         return rows.selectExpr(*map(quoted, schema.names))
 
 
+def _move_files(source: Location, target: Location) -> None:
+    """Merge one tree into another. Spark names each write's files uniquely, so only subfolders can be in both."""
+    present = set(target.children())
+    for name in source.children():
+        if "=" in name and name in present:
+            _move_files(source / name, target / name)
+        elif name not in present:
+            (source / name).move_to(target / name)
+
+
+def _swap_slice(source: Location, target: Location, depth: int, old: Location) -> None:
+    """Put the one subfolder ``depth`` levels down ``source``, if it is still there, in its place under ``target``."""
+    if depth:
+        for name in source.children():
+            _swap_slice(source / name, target / name, depth - 1, old)
+        return
+    if not old.exists():
+        target.make_folder()
+        target.move_to(old)
+    source.move_to(target)
+
+
 def read_stored(location: Location) -> DataFrame:
     """A table that a job has stored, or any other Parquet table."""
     if not location.exists():

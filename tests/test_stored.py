@@ -1,12 +1,16 @@
 """Stored tables are plain Parquet, all-or-nothing, and never lose earlier files."""
 
+from itertools import count
+
 import pyarrow.parquet as pq
 import pytest
 
-from grossup import DataError, TableExistsError
+from grossup import DataError, Settings, TableExistsError
+from grossup.plans.storage import stage_table_backfill
+from grossup.plans.storage_sql import STAGE_TABLE_BACKFILL
 from grossup.sources.files import Location
 from grossup.sources.stored import StoredTable
-from tests.support import file_times, frame, values
+from tests.support import assert_same_rows, file_times, frame, run_sql, values
 
 SCHEMA = {"year": "bigint", "kind": "string", "amount": "double"}
 
@@ -74,3 +78,51 @@ def test_a_stopped_write_is_never_read(table, rows, tmp_path):
     with pytest.raises(DataError, match="does not exist"):
         table.read()
     assert values(table.create(rows((2023, "a", 2.0))), "amount") == [(2.0,)]
+
+
+def stop_at_move(monkeypatch, number: int) -> None:
+    """Make a job stop just before its ``number``-th rename, counted from 0."""
+    moves, move_to = count(), Location.move_to
+
+    def stopping(source: Location, target: Location) -> None:
+        if next(moves) == number:
+            raise InterruptedError
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", stopping)
+
+
+@pytest.mark.parametrize(
+    "change, moves, changed",
+    [
+        (lambda table, new: table.replace_slice(new, year=2023, kind="a/b"), 3, [1.0, 10.0]),
+        (lambda table, new: table.replace_slice(new, year=None), 3, [1.0, 2.0, 20.0]),
+        (lambda table, new: table.append(new, label="late/returns"), 3, [1.0, 2.0, 10.0, 20.0]),
+    ],
+)
+def test_a_change_stopped_at_any_step_is_all_or_nothing(spark, rows, tmp_path, monkeypatch, change, moves, changed):
+    new = rows((2023, "a/b", 10.0), (None, "c", 20.0)).coalesce(1)
+    for stop in range(moves):
+        location = Location(spark, str(tmp_path / f"stopped at {stop}"))
+        StoredTable(location).create(rows((2022, "a", 1.0), (2023, "a/b", 2.0)), ["year", "kind"])
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_at_move(patch, stop)
+            change(StoredTable(location), new)
+        assert [amount for (amount,) in values(StoredTable(location).read(), "amount")] == (changed if stop else [1, 2])
+        assert [amount for (amount,) in values(change(StoredTable(location), new), "amount")] == changed
+        assert sorted(pq.read_table(location.path)["amount"].to_pylist()) == changed
+
+
+def test_a_stopped_backfill_finishes_on_restart_but_another_run_is_refused(spark, small_dir, tmp_path, monkeypatch):
+    settings, replace_slice = Settings(folder=str(tmp_path)), StoredTable.replace_slice
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+
+        def stopping_between_the_moves(*arguments, **where):
+            stop_at_move(patch, 2)
+            return replace_slice(*arguments, **where)
+
+        patch.setattr(StoredTable, "replace_slice", stopping_between_the_moves)
+        stage_table_backfill(spark, small_dir, settings)
+    assert_same_rows(stage_table_backfill(spark, small_dir, settings), run_sql(STAGE_TABLE_BACKFILL, small_dir))
+    with pytest.raises(TableExistsError):
+        stage_table_backfill(spark, small_dir, Settings(folder=str(tmp_path), run=3))
