@@ -21,7 +21,8 @@ def literal(value: Scalar) -> str:
 
 def is_in(value: str, choices: Iterable[Scalar]) -> str:
     """Membership that is false for null, so that its negation keeps nulls."""
-    return f"({value} IS NOT NULL AND {value} IN ({', '.join(map(literal, choices))}))"
+    listed = ", ".join(map(literal, choices))
+    return f"({value} IS NOT NULL AND {value} IN ({listed}))" if listed else "false"
 
 
 def all_of(*conditions: str) -> str:

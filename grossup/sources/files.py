@@ -95,20 +95,21 @@ class Location:
     def read_json(self) -> Any:
         """The file's content, or ``None`` if it is missing or its writer was cut off."""
         try:
-            return json.loads(self._read_text()) if self.exists() else None
+            return json.loads(self.read_text()) if self.exists() else None
         except json.JSONDecodeError:
             return None
 
     def read_records(self, *filled: str) -> list[dict[str, str]]:
         """The lines of a short, hand-kept CSV file, each of which must have the ``filled`` cells."""
-        if not self.exists():
-            raise DataError(f"{self} does not exist")
-        lines = list(csv.DictReader(io.StringIO(self._read_text(), newline="")))
+        lines = list(csv.DictReader(io.StringIO(self.read_text(), newline="")))
         if lacking := [name for name in filled if not all(line.get(name) for line in lines)]:
             raise DataError(f"{self} has lines without {', '.join(lacking)}")
         return lines
 
-    def _read_text(self) -> str:
+    def read_text(self) -> str:
+        """The content of a short file, which must exist."""
+        if not self.exists():
+            raise DataError(f"{self} does not exist")
         file_system, path = self.resolve()
         stream = file_system.open(path)
         try:
