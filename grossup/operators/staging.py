@@ -11,9 +11,9 @@ from grossup.functions.codes import PERIOD_YEAR, ROW_POSTCODE, SURVEY_TYPE
 from grossup.functions.predicates import POPULATIONS
 from grossup.functions.sql import is_in
 from grossup.functions.text import is_blank, read_day_first_date, read_number, standard_postcode, whole
-from grossup.operators.frames import aggregate, constant_rows, project, union_all, with_columns
+from grossup.operators.frames import aggregate, constant_rows, held, join_null_safe, project, union_all, with_columns
 from grossup.operators.lookups import add_local_area
-from grossup.operators.units import LATER_SLICES, from_head, join_summary, summarise_units
+from grossup.operators.units import LATER_SLICES, from_head, join_summary, join_units, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.sources.scratch import materialise
 
@@ -22,6 +22,11 @@ CANONICAL_NAMES = {"survey": "survey_type", "period": "survey_year"}
 # Aggregate: of several answers to a question the earliest counts, and of those the smallest text.
 EARLIEST_ANSWER = "min(struct(createddate, response))"
 
+# A map from question code to answer, for the questions that have no column.
+OTHER_ANSWERS = "other_answers"
+
+RECORD_COUNTS = ("contributor_records", "response_records", "unplaced_responses")
+
 
 def question_code(column: str) -> str:
     return column.removeprefix("q")
@@ -42,19 +47,29 @@ def earliest_answers(responses: DataFrame, columns: Sequence[str]) -> DataFrame:
     return aggregate(coded, ROW_KEY, {name: f"({answer}).response" for name, answer in earliest.items()})
 
 
-def pivot_answers(responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMNS) -> DataFrame:
+def pivot_answers(
+    responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMNS, others: str | None = None
+) -> DataFrame:
     """Like ``earliest_answers``, but typed, and at a cost per answer that doesn't grow with the questions.
 
     Repeated and second answers are reduced before they are shuffled, so the map that is then gathered
     for a row has at most one entry per question. The maps are stored, and the answers never read again.
+
+    Answers to further questions that meet the condition ``others`` are kept unchanged in ``other_answers``.
     """
-    coded = with_columns(responses.where("instance IS NOT NULL"), code=_wanted_code(columns))
-    earliest = aggregate(coded, [*ROW_KEY, "code"], text=f"{EARLIEST_ANSWER}.response")
-    entry = f"struct(code, struct(text, {read_number('text')} AS number))"
-    forms = materialise(aggregate(earliest, ROW_KEY, answers=f"map_from_entries(collect_list({entry}))"), "forms")
+    codes = {"code": _wanted_code(columns)}
+    gathered = {"answers": f"collect_list(struct(code, struct(text, {read_number('text')} AS number)))"}
+    if others:
+        codes["other_code"] = f"if({others} AND NOT {asks(columns)} AND response IS NOT NULL, questioncode, NULL)"
+        gathered["answers"] += " FILTER (WHERE other_code IS NULL)"
+        gathered[OTHER_ANSWERS] = "sort_array(collect_list(nvl2(other_code, struct(other_code, text), NULL)))"
+    coded = with_columns(responses.where("instance IS NOT NULL"), codes)
+    earliest = aggregate(coded, [*ROW_KEY, *codes], text=f"{EARLIEST_ANSWER}.response")
+    maps = {name: f"map_from_entries({entries})" for name, entries in gathered.items()}
+    forms = materialise(aggregate(earliest, ROW_KEY, maps), "forms")
     entries = {name: f"answers[{question_code(name)}]" for name in columns}
     cells = {name: _typed(name, f"{entry}.text", f"{entry}.number") for name, entry in entries.items()}
-    return project(forms, [*ROW_KEY, *columns], **cells)
+    return project(forms, [*ROW_KEY, *columns, *held(forms, [OTHER_ANSWERS])], **cells)
 
 
 def _wanted_code(columns: Sequence[str]) -> str:
@@ -67,15 +82,22 @@ def _typed(column: str, text: str, number: str) -> str:
 
 
 def assemble_responses(
-    contributors: DataFrame, responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMNS
+    contributors: DataFrame, responses: DataFrame, columns: Sequence[str] = q.ANSWER_COLUMNS, keep_others: bool = False
 ) -> DataFrame:
-    """Pivoted answers beside their unit's columns, plus a null-instance row for each contributor without any."""
-    pivoted = pivot_answers(responses, columns)
-    units = contributors.select(UNIT, *q.UNIT_COLUMNS).distinct().join(summarise_units(pivoted), UNIT, "left")
-    rows = join_summary(pivoted, units.withColumn("silent", F.isnull(LATER_SLICES)), "full")
-    return rows.where("instance IS NOT NULL OR silent").selectExpr(
-        *ROW_KEY, f"{SURVEY_TYPE} AS survey_type", *q.UNIT_COLUMNS, *columns
-    )
+    """Pivoted answers beside their unit's columns, plus a null-instance row for each contributor without any.
+
+    With ``keep_others``, the answers to all other questions that occur are in ``other_answers``.
+    """
+    pivoted = pivot_answers(responses, columns, "true" if keep_others else None)
+    rows = beside_units(pivoted, contributors.select(UNIT, *q.UNIT_COLUMNS).distinct())
+    return rows.selectExpr(*ROW_KEY, f"{SURVEY_TYPE} AS survey_type", *q.UNIT_COLUMNS, *pivoted.columns[len(ROW_KEY) :])
+
+
+def beside_units(pivoted: DataFrame, units: DataFrame) -> DataFrame:
+    """Pivoted rows with the columns of their unit's one row, and a null-instance row for each unit without any."""
+    sliced = units.join(summarise_units(pivoted), UNIT, "left")
+    rows = join_summary(pivoted, sliced.withColumn("is_silent", F.isnull(LATER_SLICES)), "full")
+    return rows.where("instance IS NOT NULL OR is_silent").drop("is_silent")
 
 
 def assemble_by_year(
@@ -137,6 +159,23 @@ def responding_share(contributors: DataFrame, responses: DataFrame) -> DataFrame
     return counts.withColumn("response_rate", F.try_divide("responding_units", "contributor_units"))
 
 
+def records_by_file(contributors: DataFrame, responses: DataFrame) -> DataFrame:
+    """For each ``source_file``: its records of each kind, and the answers that reach no row for want of an instance."""
+    records = union_all(
+        contributors.selectExpr("source_file", "true AS contributor_records"),
+        responses.selectExpr("source_file", "true AS response_records", "instance IS NULL AS unplaced_responses"),
+    )
+    return aggregate(records, ["source_file"], {name: f"count_if({name})" for name in RECORD_COUNTS})
+
+
+def with_record_counts(staged: DataFrame, contributors: DataFrame, responses: DataFrame) -> DataFrame:
+    """Add how many ``response_records`` have the row's key and how many ``contributor_records`` its unit."""
+    answers = aggregate(responses.where("instance IS NOT NULL"), ROW_KEY, response_records="count(*)")
+    units = aggregate(contributors, [UNIT], contributor_records="count(*)")
+    counted = join_units(join_null_safe(staged, answers, ROW_KEY, "left"), units, extent=staged)
+    return counted.fillna(0, ["response_records", "contributor_records"])
+
+
 def coercion_losses(contributors: DataFrame, responses: DataFrame) -> DataFrame:
     """For each numeric question and the birth date, how many raw values are blank, readable and unreadable."""
     questions = (*q.NUMBER_COLUMNS, "q201")

@@ -1,15 +1,17 @@
 """Jobs that take in a snapshot of the collection system."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.functions.predicates import NO_ACTIVITY
-from grossup.operators import staging
+from grossup.operators import open_questions, staging
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.inputs import SNAPSHOT
-from grossup.sources.snapshot import read_snapshot, write_snapshot
+from grossup.sources.snapshot import PARTS, read_documents, read_snapshot, write_snapshot
 
 # Stored tables hold every answer; results leave out the finer breakdowns of money.
 FINER_ANSWERS = frozenset({*q.MASTER_OF, *q.questions(307, 308, 309)} - {"q202"})
@@ -23,12 +25,23 @@ def latest_responses(run: Run) -> DataFrame:
 
 def stage_files(run: Run, snapshot_path: str) -> DataFrame:
     """Stage a JSON snapshot as the table ``staged``, and report on it."""
-    snapshot = read_snapshot(run.spark, snapshot_path, run.settings.text_references)
-    staged = run.workspace.table("staged").create(_staged(run, *snapshot), ["survey_type"], replace=True)
-    report_staging(run, staged, *snapshot)
+    return _stored(run, *read_snapshot(run.spark, snapshot_path, run.settings.text_references))
+
+
+def _stored(run: Run, contributors: DataFrame, responses: DataFrame, keep_others: bool = False) -> DataFrame:
+    rows = _staged(run, contributors, responses, keep_others)
+    staged = run.workspace.table("staged").create(rows, ["survey_type"], replace=True)
+    report_staging(run, staged, contributors, responses)
     return staged
 
 
+def _delivered(run: Run) -> tuple[DataFrame, DataFrame]:
+    """The input folder's ``snapshot`` if there is one, and otherwise its tables of contributors and responses."""
+    if (run.inputs.folder / SNAPSHOT).exists():
+        return read_snapshot(run.spark, (run.inputs.folder / SNAPSHOT).path, run.settings.text_references)
+    return run.inputs["contributors"], run.inputs["responses"]
+
+
 def report_staging(run: Run, staged: DataFrame, contributors: DataFrame, responses: DataFrame) -> None:
     """Report what analysts should look at first: the response rate, spend without research, and unlisted postcodes."""
     workspace, share = run.workspace, staging.responding_share(contributors, responses)
@@ -42,9 +55,10 @@ def report_staging(run: Run, staged: DataFrame, contributors: DataFrame, respons
     run.together(*reports)
 
 
-def _staged(run: Run, contributors: DataFrame, responses: DataFrame) -> DataFrame:
+def _staged(run: Run, contributors: DataFrame, responses: DataFrame, keep_others: bool = False) -> DataFrame:
     directory = run.inputs["postcode_directory"] if run.settings.check_postcodes else None
-    return staging.harmonise_postcodes(staging.assemble_responses(contributors, responses), directory)
+    rows = staging.assemble_responses(contributors, responses, keep_others=keep_others)
+    return staging.harmonise_postcodes(rows, directory)
 
 
 def _report_postcodes(run: Run, staged: DataFrame) -> None:
@@ -68,6 +82,41 @@ def stage_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFA
     return staged.selectExpr(*q.ROW_KEY, "survey_type", *MAIN_COLUMNS, "postcodes_harmonised")
 
 
+def stage_documents(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, documents: str | None = None
+) -> DataFrame:
+    """Stage a folder of whole JSON ``documents``, by default ``snapshot``, and count the records behind each row.
+
+    The records are stored under ``loaded`` with their file and position, and are accounted for by file.
+    """
+    run = Run(spark, data_dir, settings)
+    parsed = read_documents(spark, documents or (run.inputs.folder / SNAPSHOT).path, settings.text_references)
+    tables = (run.workspace.table(f"loaded/{part}") for part in PARTS)
+    loaded = run.together(*(partial(table.create, rows, replace=True) for table, rows in zip(tables, parsed)))
+    totals = {name: f"sum({name})" for name in staging.RECORD_COUNTS}
+    staged, _ = run.together(
+        lambda: _stored(run, *loaded, keep_others=True),
+        lambda: run.workspace.report_rows("records_by_file", staging.records_by_file(*loaded), **totals),
+    )
+    shown = staged.select(*q.ROW_KEY, "survey_type", *MAIN_COLUMNS, "postcodes_harmonised")
+    return staging.with_record_counts(shown, *loaded)
+
+
+def stage_open_questionnaire(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Stage the snapshot with the answers to every question that occurs, declared or not, and list them as stored."""
+    run = Run(spark, data_dir, settings)
+    staged = _stored(run, *_delivered(run), keep_others=True)
+    run.workspace.report_rows("undeclared_questions", open_questions.profile_undeclared(staged), answers="sum(answers)")
+    return open_questions.answers_by_question(staged)
+
+
+def undeclared_questions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The questions that are answered but not declared, each with the narrowest type that loses none of its answers."""
+    _, responses = _delivered(Run(spark, data_dir, settings))
+    undeclared = responses.where(f"NOT {staging.asks(q.ANSWER_COLUMNS)}")
+    return open_questions.profile_undeclared(staging.pivot_answers(undeclared, (), others="true"))
+
+
 def response_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The units that have answered anything, as a share of the units asked."""
     inputs = Run(spark, data_dir, settings).inputs

@@ -1,7 +1,7 @@
 """What the staging jobs return, in plain SQL."""
 
 from grossup import questionnaire as q
-from grossup.plans.plain_sql import SURVEY_TYPE, Steps, blank, each, integer, number, postcode, statement
+from grossup.plans.plain_sql import SURVEY_TYPE, Steps, blank, each, flag, integer, number, postcode, statement
 from grossup.plans.staging import MAIN_COLUMNS
 
 STAGED: Steps = {
@@ -27,6 +27,39 @@ STAGE_SNAPSHOT = statement(
     STAGED, f"SELECT reference, instance, survey_type, {each(MAIN_COLUMNS)}, postcodes_harmonised FROM staged"
 )
 
+_UNDECLARED: Steps = {
+    **STAGED,
+    "undeclared": f"FROM earliest WHERE question NOT IN {q.ANSWER_COLUMNS} AND response IS NOT NULL",
+}
+_NUMBERS = each((*q.NUMBER_COLUMNS, "q201"), "CAST({c} AS DOUBLE) AS {c}")
+
+STAGE_OPEN_QUESTIONNAIRE = statement(
+    _UNDECLARED,
+    f"""SELECT reference, instance, question[2:] AS questioncode, survey_type, formtype,
+               question IN {q.ANSWER_COLUMNS} AS declared, number_value, text_value
+        FROM (FROM (UNPIVOT (SELECT reference, instance, {_NUMBERS} FROM staged)
+                    ON COLUMNS('^q') INTO NAME question VALUE number_value)
+              UNION ALL BY NAME
+              FROM (UNPIVOT (SELECT reference, instance, {each(q.TEXT_ANSWERS)} FROM staged)
+                    ON COLUMNS('^q') INTO NAME question VALUE text_value)
+              UNION ALL BY NAME
+              SELECT reference, instance, question, response AS text_value FROM undeclared)
+        JOIN staged USING (reference, instance)""",
+)
+
+UNDECLARED_QUESTIONS = statement(
+    _UNDECLARED,
+    rf"""SELECT question[2:] AS questioncode, count(DISTINCT reference) AS units, count(*) AS answers,
+               count(*) FILTER ({blank("response")}) AS blank_answers, count({integer("response")}) AS integer_answers,
+               count(amount) AS number_answers, count({flag("response")}) AS flag_answers,
+               count(*) FILTER (regexp_full_match(response, '\d\d/\d\d/\d\d\d\d')
+                                AND year(try_strptime(response, '%d/%m/%Y')) > 0) AS date_answers,
+               CASE nullif(answers - blank_answers, 0) WHEN integer_answers THEN 'integer'
+                    WHEN number_answers THEN 'number' WHEN flag_answers THEN 'flag' WHEN date_answers THEN 'date'
+                    ELSE 'text' END AS suggested_type
+        FROM undeclared GROUP BY question""",
+)
+
 RESPONSE_RATE = """
     SELECT *, responding_units / nullif(contributor_units, 0) AS response_rate
     FROM (SELECT (SELECT count(DISTINCT reference) FROM responses) AS responding_units,
