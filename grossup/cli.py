@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup.errors import DataError, SettingsError, TableExistsError
+from grossup.operators.file_weights import WeightColumns
 from grossup.plans import (
     analysis,
     comparison,
@@ -20,6 +21,7 @@ from grossup.plans import (
     historic,
     imputation,
     mapping,
+    own_files,
     publication,
     quality,
     staging,
@@ -34,6 +36,7 @@ Job = Callable[[SparkSession, str, Settings], DataFrame]
 
 JOB_MODULES = (
     staging,
+    own_files,
     quality,
     freezing,
     corrections,
@@ -58,7 +61,11 @@ JOB_OPTIONS = {
     "keys": {"nargs": "+", "help": "the columns on which two runs are matched"},
     "value": {"help": "the column whose sums are compared"},
     "tolerance": {"type": float, "help": "how far apart two numbers may be and count as the same"},
-    "table": {"help": "the stored table to export"},
+    "columns": {"nargs": "+", "help": "the columns in which two runs are compared"},
+    "table": {"help": "the stored table to export or to weight"},
+    "names": {"nargs": "+", "metavar": "ROLE=COLUMN", "help": "what the table to weight calls its columns"},
+    "schemas": {"nargs": "+", "help": "CSV or TOML files of column types; the first to name a column wins"},
+    "documents": {"help": "folder of whole JSON documents to stage"},
     "layout": {"help": "CSV file of an export's columns"},
     "rename_map": {"help": "CSV file of a historic extract's old and new column names"},
 }
@@ -104,7 +111,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--existing", choices=EXISTING_CHOICES, help="what curated_statistics does with finished tables"
     )
-    for number in ("seed", "stream-batch-bytes", "stream-buckets", "state-partitions"):
+    for number in ("seed", "stream-batch-bytes", "state-partitions"):
         parser.add_argument(f"--{number}", type=int)
     for option, details in JOB_OPTIONS.items():
         parser.add_argument(f"--{option.replace('_', '-')}", **details)
@@ -124,6 +131,8 @@ def read_job_options(arguments: argparse.Namespace) -> dict[str, object]:
     """The job's own options. One that it doesn't take, or needs and lacks, is an error."""
     options = {name: value for name, value in vars(arguments).items() if name in JOB_OPTIONS}
     try:
+        if "names" in options:
+            options["names"] = WeightColumns(**dict(pair.partition("=")[::2] for pair in options["names"]))
         inspect.signature(jobs()[arguments.job]).bind(None, arguments.data_dir, **options)
     except TypeError as mismatch:
         raise SettingsError(f"{arguments.job}: {mismatch}") from None

@@ -22,7 +22,15 @@ SAMPLE = all_of(is_.SAMPLED_RETURN, is_.SHORT)
 WEIGHTED_BY_FIRMS = q.MONEY_COLUMNS + q.questions(701, 702, 703, 704, 709, 710)
 WEIGHTED_BY_EMPLOYMENT = q.STAFF_COLUMNS + q.questions(705, 706, 707, 711)
 
+SAMPLE_TALLIES = {
+    "sample_units": "count(*)",
+    "outlier_units": "count_if(outlier)",
+    "sample_employment": "coalesce(sum(employment), 0)",
+    "outlier_employment": "coalesce(sum(if(outlier, employment, 0)), 0)",
+}
 DESIGN_WEIGHT = "coalesce(try_divide(uni_count - outlier_units, sample_units - outlier_units), 1D)"
+GROSSED_EMPLOYMENT = "(a_weight * (sample_employment - outlier_employment))"
+CALIBRATION_WEIGHT = f"if({GROSSED_EMPLOYMENT} > 0, (uni_employment - outlier_employment) / {GROSSED_EMPLOYMENT}, 1D)"
 
 
 def cell_weights(rows: DataFrame, cell_universe: DataFrame, by: Sequence[str] = ("cellnumber",)) -> DataFrame:
@@ -31,16 +39,8 @@ def cell_weights(rows: DataFrame, cell_universe: DataFrame, by: Sequence[str] =
     Outliers stand for themselves alone. The design weight ``a_weight`` makes the other returns
     stand for the remaining firms, and ``g_weight`` calibrates that to the remaining employment.
     """
-    samples = aggregate(
-        rows.where(SAMPLE),
-        by,
-        sample_units="count(*)",
-        outlier_units="count_if(outlier)",
-        sample_employment="coalesce(sum(employment), 0)",
-        outlier_employment="coalesce(sum(if(outlier, employment, 0)), 0)",
-    )
+    samples = aggregate(rows.where(SAMPLE), by, SAMPLE_TALLIES)
     cells = with_columns(add_population(samples, cell_universe, "inner"), a_weight=DESIGN_WEIGHT)
-    grossed = "(a_weight * (sample_employment - outlier_employment))"
     return cells.selectExpr(
         *by,
         "uni_count",
@@ -50,7 +50,7 @@ def cell_weights(rows: DataFrame, cell_universe: DataFrame, by: Sequence[str] =
         "sample_employment",
         "outlier_employment",
         "a_weight",
-        f"if({grossed} > 0, (uni_employment - outlier_employment) / {grossed}, 1D) AS g_weight",
+        f"{CALIBRATION_WEIGHT} AS g_weight",
     )
 
 
