@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
-from grossup.operators import corrections, lookups
+from grossup.functions.predicates import CLEAR
+from grossup.functions.sql import any_of
+from grossup.operators import corrections, lookups, zero_totals
 from grossup.operators.checks import rule_violations
+from grossup.operators.frames import held
 from grossup.plans.run import Run
 from grossup.plans.staging import MAIN_COLUMNS, latest_responses
 from grossup.settings import DEFAULTS, Settings
@@ -22,9 +25,11 @@ def starting_responses(run: Run) -> DataFrame:
 
 
 def corrected(run: Run, responses: DataFrame) -> DataFrame:
-    """Apply the constructions and the reference list, if they are switched on."""
+    """Apply the constructions, the filling of zero totals and the reference list, if they are switched on."""
     if run.settings.constructions:
         responses = _one_row_per_key(run, constructed(run, responses))
+    if run.settings.fill_zeros:
+        responses = with_zeros_filled(run, responses)
     return with_reference_list(run, responses) if run.settings.reference_list else responses
 
 
@@ -52,6 +57,21 @@ def constructed(run: Run, responses: DataFrame) -> DataFrame:
     return rows
 
 
+def _repairable(rows: DataFrame) -> str:
+    return any_of(CLEAR, *held(rows, ["is_constructed"]))
+
+
+def with_zeros_filled(run: Run, responses: DataFrame, table: str = "zero_filled_responses") -> DataFrame:
+    """Fill the parts of zero totals and store the result, reporting the repaired rows that still break an identity."""
+    repairable, passes = _repairable(responses), None if run.settings.fill_all_passes else 1
+    rows = run.workspace.resume(table, lambda: zero_totals.fill_zero_parts(responses, repairable, passes))
+    by_analysts = any_of(*held(rows, ["is_constructed"]))
+    broken = rule_violations(rows.where(by_analysts), tolerance=CONSTRUCTED_TOLERANCE)
+    broken = broken.union(rule_violations(rows.where(f"{CLEAR} AND NOT {by_analysts}")))
+    run.workspace.report_rows("identity_violations_after_filling", broken)
+    return rows
+
+
 def with_reference_list(run: Run, responses: DataFrame) -> DataFrame:
     """Move the listed units, reporting those that aren't in the data."""
     units = lookups.units_to_move(run.inputs.flags("ref_list"))
@@ -84,6 +104,17 @@ def apply_constructions(spark: SparkSession, data_dir: str, settings: Settings =
     return constructed(run, run.frozen).selectExpr(*q.ROW_KEY, *MAIN_COLUMNS, "is_constructed", "force_imputation")
 
 
+def fill_zero_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Fill the missing parts of zero totals on corrected and clear rows, and show the rule behind each cell.
+
+    The cells of all passes are returned. The stored table has those of the first, or with ``fill_all_passes`` all.
+    """
+    run = Run(spark, data_dir, settings)
+    rows = constructed(run, run.frozen)
+    with_zeros_filled(run, rows, "zero_filled")
+    return zero_totals.filled_cells(rows.where(_repairable(rows)), [*q.ROW_KEY, "is_constructed"])
+
+
 def reference_list_override(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each frozen row's cell and selection type once the listed large units have been moved to their own cell."""
     run = Run(spark, data_dir, settings)

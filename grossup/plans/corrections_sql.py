@@ -1,7 +1,7 @@
 """What the correction jobs return, in plain SQL."""
 
 from grossup import questionnaire as q
-from grossup.plans.plain_sql import HEADS, Steps, each, lookup, postcode, same_key, statement
+from grossup.plans.plain_sql import CLEAR, HEADS, Steps, each, lookup, names_where, postcode, same_key, statement
 from grossup.plans.staging import MAIN_COLUMNS
 
 _CELLS = q.UNIT_COLUMNS + q.ANSWER_COLUMNS
@@ -32,42 +32,64 @@ CONSTRUCTION_REJECTS = statement(
     JUDGED, "SELECT line_no, edit_file, reference, instance, reason FROM judged WHERE reason IS NOT NULL"
 )
 
+_CONSTRUCTED: Steps = {
+    **JUDGED,
+    "patches": """
+        SELECT * REPLACE (CASE WHEN formtype IN ('1', '1.0', '0001') THEN '0001'
+                               WHEN formtype IN ('6', '6.0', '0006') THEN '0006' END AS formtype,
+                          CASE WHEN kind = 'short_to_long' THEN 'Yes' ELSE q604 END AS q604)
+        FROM judged WHERE edit_file = 'construction' QUALIFY count(reason) OVER (PARTITION BY reference) = 0""",
+    "promoted": """
+        SELECT reference, row_number() OVER (PARTITION BY reference) - 1 AS copy_no
+        FROM patches WHERE kind = 'short_to_long'""",
+    "targets": """
+        SELECT h.* REPLACE (copy_no AS instance) FROM heads h JOIN promoted USING (reference)
+        UNION ALL
+        SELECT * REPLACE (CASE WHEN instance IS NULL AND status = 'Form sent out'
+                               THEN CASE formtype WHEN '0001' THEN 1 WHEN '0006' THEN 0 END
+                               ELSE instance END AS instance)
+        FROM frozen_responses ANTI JOIN promoted USING (reference)""",
+    "patched": f"""
+        SELECT t.reference, t.instance, {each(_CELLS, "coalesce(p.{c}, t.{c}) AS {c}")},
+               p.line_no IS NOT NULL AS is_constructed, p.force_imputation
+        FROM targets t LEFT JOIN (FROM patches WHERE kind IS DISTINCT FROM 'new') p ON {same_key("t", "p")}
+        UNION ALL
+        SELECT {each(q.RESPONSE_COLUMNS)}, true, force_imputation
+        FROM (SELECT p.* REPLACE ({each(("formtype", "cellnumber"), "coalesce(p.{c}, h.{c}) AS {c}")})
+              FROM patches p LEFT JOIN heads h ON h.reference = p.reference WHERE kind = 'new')""",
+    "finished": f"""
+        SELECT * REPLACE (
+            CASE WHEN formtype = '0006' AND status = 'Form sent out' THEN NULL ELSE instance END AS instance,
+            CASE WHEN is_constructed THEN {postcode("q601")} ELSE q601 END AS q601,
+            CASE WHEN is_constructed THEN {postcode("referencepostcode")}
+                 ELSE referencepostcode END AS referencepostcode,
+            coalesce(force_imputation, false) AS force_imputation)
+        FROM patched""",
+}
 APPLY_CONSTRUCTIONS = statement(
-    {
-        **JUDGED,
-        "patches": """
-            SELECT * REPLACE (CASE WHEN formtype IN ('1', '1.0', '0001') THEN '0001'
-                                   WHEN formtype IN ('6', '6.0', '0006') THEN '0006' END AS formtype,
-                              CASE WHEN kind = 'short_to_long' THEN 'Yes' ELSE q604 END AS q604)
-            FROM judged WHERE edit_file = 'construction' QUALIFY count(reason) OVER (PARTITION BY reference) = 0""",
-        "promoted": """
-            SELECT reference, row_number() OVER (PARTITION BY reference) - 1 AS copy_no
-            FROM patches WHERE kind = 'short_to_long'""",
-        "targets": """
-            SELECT h.* REPLACE (copy_no AS instance) FROM heads h JOIN promoted USING (reference)
-            UNION ALL
-            SELECT * REPLACE (CASE WHEN instance IS NULL AND status = 'Form sent out'
-                                   THEN CASE formtype WHEN '0001' THEN 1 WHEN '0006' THEN 0 END
-                                   ELSE instance END AS instance)
-            FROM frozen_responses ANTI JOIN promoted USING (reference)""",
-        "patched": f"""
-            SELECT t.reference, t.instance, {each(_CELLS, "coalesce(p.{c}, t.{c}) AS {c}")},
-                   p.line_no IS NOT NULL AS is_constructed, p.force_imputation
-            FROM targets t LEFT JOIN (FROM patches WHERE kind IS DISTINCT FROM 'new') p ON {same_key("t", "p")}
+    _CONSTRUCTED, f"SELECT reference, instance, {each(MAIN_COLUMNS)}, is_constructed, force_imputation FROM finished"
+)
+
+_RULES = ", ".join(repr((no, name, list(addends), total)) for no, (name, addends, total) in enumerate(q.IDENTITIES))
+
+# Each row walks through the identities one at a time, until a whole list of them has filled nothing.
+FILL_ZERO_TOTALS = statement(
+    {**_CONSTRUCTED, "rules": f"FROM (VALUES {_RULES}) AS listed(place, rule, addends, total)"},
+    f"""FROM (
+        WITH RECURSIVE walk AS (
+            SELECT reference, instance, is_constructed, -1 AS step, 0 AS idle, '' AS rule, []::VARCHAR[] AS filled,
+                   {names_where({name: f"{name} = 0" for name in q.NUMBER_COLUMNS})} AS zeros,
+                   {names_where({name: f"{name} IS NULL" for name in q.NUMBER_COLUMNS})} AS missing
+            FROM finished WHERE (is_constructed OR {CLEAR}) AND len(zeros) > 0
             UNION ALL
-            SELECT {each(q.RESPONSE_COLUMNS)}, true, force_imputation
-            FROM (SELECT p.* REPLACE ({each(("formtype", "cellnumber"), "coalesce(p.{c}, h.{c}) AS {c}")})
-                  FROM patches p LEFT JOIN heads h ON h.reference = p.reference WHERE kind = 'new')""",
-        "finished": f"""
-            SELECT * REPLACE (
-                CASE WHEN formtype = '0006' AND status = 'Form sent out' THEN NULL ELSE instance END AS instance,
-                CASE WHEN is_constructed THEN {postcode("q601")} ELSE q601 END AS q601,
-                CASE WHEN is_constructed THEN {postcode("referencepostcode")}
-                     ELSE referencepostcode END AS referencepostcode,
-                coalesce(force_imputation, false) AS force_imputation)
-            FROM patched""",
-    },
-    f"SELECT reference, instance, {each(MAIN_COLUMNS)}, is_constructed, force_imputation FROM finished",
+            SELECT reference, instance, is_constructed, step + 1, if(len(fills) > 0, 0, idle + 1), next_rule, fills,
+                   zeros || fills, [name FOR name IN missing IF NOT list_contains(fills, name)]
+            FROM (SELECT walk.*, rules.rule AS next_rule,
+                         if(list_contains(zeros, total), list_intersect(addends, missing), []) AS fills
+                  FROM walk JOIN rules ON place = (step + 1) % {len(q.IDENTITIES)} WHERE idle < {len(q.IDENTITIES)}))
+        SELECT reference, instance, is_constructed, unnest(filled) AS column_name, rule,
+               CAST(step // {len(q.IDENTITIES)} + 1 AS BIGINT) AS fill_pass
+        FROM walk)""",
 )
 
 REFERENCE_LIST_OVERRIDE = """

@@ -11,7 +11,7 @@ EXISTING_CHOICES = ("refuse", "reuse", "replace")
 # No stage table depends on these.
 INCIDENTAL_SETTINGS = frozenset(
     """folder layout_folder year run run_date outputs existing seed strict
-    stream_batch_bytes stream_buckets state_partitions""".split()
+    stream_batch_bytes state_partitions""".split()
 )
 
 
@@ -67,12 +67,13 @@ class Settings:
         use_second_source: Add Northern Ireland to the business outputs.
         use_analyst_flags: Apply manual trims and outlier overrides.
         constructions, reference_list, postcode_corrections, second_source_corrections: Apply these analyst files.
+        fill_zeros: Before estimating, fill the missing parts of zero totals on corrected and clear rows.
+        fill_all_passes: Follow those zeros through every dependent identity, and not just once through the list.
         outputs: Names of the files to write, or ``None`` for the survey's usual ones.
         existing: What the table-per-stage estimate does about finished tables: ``refuse``, ``reuse`` or ``replace``.
         seed: Fixes the bootstrap's draws and the models' folds.
         strict: Stop on faulty data instead of setting it aside and reporting it.
         stream_batch_bytes: The most input that a stream takes in one batch while it catches up.
-        stream_buckets: Into how many parts, by key, a new stream divides its tables. A batch rewrites one.
         state_partitions: Over how many tasks a new stream spreads its state. It cannot change this later.
     """
 
@@ -99,12 +100,13 @@ class Settings:
     reference_list: bool = False
     postcode_corrections: bool = False
     second_source_corrections: bool = True
+    fill_zeros: bool = False
+    fill_all_passes: bool = False
     outputs: tuple[str, ...] | None = None
     existing: str = "refuse"
     seed: int = 0
     strict: bool = False
     stream_batch_bytes: int = 8 << 30
-    stream_buckets: int = 8
     state_partitions: int | None = None
 
     def __post_init__(self) -> None:
@@ -116,8 +118,8 @@ class Settings:
             raise SettingsError(f"run must be positive, not {self.run}")
         if self.least_ratios < 1 or self.expansion_donors < 0 or self.seed < 0:
             raise SettingsError("least_ratios must be positive, and expansion_donors and seed must not be negative")
-        if any(size < 1 for size in (self.stream_batch_bytes, self.stream_buckets, self.state_partitions or 1)):
-            raise SettingsError("a stream's batch size, buckets and partitions must be positive")
+        if any(size < 1 for size in (self.stream_batch_bytes, self.state_partitions or 1)):
+            raise SettingsError("a stream's batch size and partitions must be positive")
         if self.existing not in EXISTING_CHOICES:
             raise SettingsError(f"existing must be one of {EXISTING_CHOICES}, not {self.existing!r}")
 
