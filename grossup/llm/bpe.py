@@ -43,7 +43,7 @@ class WordBpe:
     """A ``tokenizers`` file of lower-case, byte-level BPE with word ends, compiled once and broadcast.
 
     Both directions work row by row without a shuffle, so ids play no part, repeated rows get the same
-    result, an empty table stays empty and other columns pass through.
+    result, an empty table stays empty and other columns pass through, unless named like an output.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):

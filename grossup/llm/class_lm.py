@@ -79,7 +79,7 @@ class ClassModel:
 
         ``base_score`` is the log10 probability under add-one unigrams, for comparison. A null or empty text
         is just an end, and long texts are scored whole. Repeated rows and null ids get their results like
-        any other, and other columns pass through.
+        any other. No rows give no rows. Other columns pass through, unless named like an output.
         """
         shared = docs.sparkSession.sparkContext.broadcast(tuple(self.lexicon))
         class_of, class_terms = self.class_of, np.log10(self.transitions / self.class_mass)

@@ -28,7 +28,8 @@ def dedup_lines(docs: DataFrame, max_edits: int = 1, min_fuzzy_chars: int = 1) -
     ``min_fuzzy_chars`` is raised: shorter lines than that match only exactly.
 
     Blank lines always stay, so an empty text stays empty, and a null text null. Lines of any length
-    take linear time. Repeated rows are one document and get the same result. Other columns pass through.
+    take linear time. Repeated rows are one document and get the same result.
+    No rows give no rows. Other columns pass through, unless named like an output.
     """
     if max_edits not in (0, 1):
         raise SettingsError("max_edits must be 0 or 1: a line's variants grow as its length to that power")

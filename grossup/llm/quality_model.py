@@ -48,7 +48,8 @@ class QualityModel:
         """Add ``score``, the chance of label 1, and the ``attention`` paid to each passage, which sums to 1.
 
         Only the text is read, all of it. A null or empty text is one empty passage. Rows are scored one by
-        one, so repeated rows get the same result whatever their ids. Other columns pass through.
+        one, so repeated rows get the same result whatever their ids.
+        No rows give no rows. Other columns pass through, unless named like an output.
         """
         weights, centre, passage_words = self.weights, self.centre, self.passage_words
 

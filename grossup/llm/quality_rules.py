@@ -43,8 +43,8 @@ def apply_quality_rules(docs: DataFrame, limits: QualityLimits = QualityLimits()
     so copying a document never turns it into boilerplate.
 
     A null text measures as empty, fails, and stays null. Null hosts are one host. Blank lines stay, and a
-    count exactly at a limit passes. Long texts are read whole, repeated rows get the same result,
-    and other columns pass through.
+    count exactly at a limit passes. Long texts are read whole, and repeated rows get the same result.
+    No rows give no rows. Other columns pass through, unless named like an output.
     """
     key = row_key("doc_id", whole_text(), host)
 

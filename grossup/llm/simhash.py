@@ -50,7 +50,7 @@ def near_duplicate_groups(
     A null, empty or blank text has fingerprint zero and links like any other; long texts are read
     whole. A null ``doc_id`` names a component only if it has no other. Texts that share the smallest
     id are told apart by their hash. Rows with the same id and text all get the same result, and ``n_repeats``
-    counts the others. Other columns pass through.
+    counts the others. No rows give no rows. Other columns pass through, unless named like an output.
     """
     if shingle_words < 1 or not 0 <= max_distance <= MAX_DISTANCE:
         raise SettingsError(f"shingles need a word or more, and the distance must be 0 to {MAX_DISTANCE} bits")

@@ -45,7 +45,7 @@ class TokenCounter:
         """Add the trees ``char_sums`` and ``token_sums``, and ``n_tokens`` of the whole text.
 
         A null or empty text has no tokens. Rows are indexed one by one, whatever their ids, so repeated
-        rows get the same result. Other columns pass through.
+        rows get the same result. No rows give no rows. Other columns pass through, unless named like an output.
         """
         leaves = self._leaves
 

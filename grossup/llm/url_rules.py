@@ -32,7 +32,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A-Z in lower case, and the path on to
     ``?`` or ``#``; both are empty for a null URL or one without ``://``, and neither is limited in length. A
     rule with a null path fits every path, and one with a null host or verdict is ignored. Repeated rows
-    and null ids get their results like any other, and other columns pass through.
+    and null ids get their results like any other.
+    No rows give no rows. Other columns pass through, unless named like an output.
     """
     key = row_key("page_id", "url")
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), URL_PARTS, part) for part in (1, 2))

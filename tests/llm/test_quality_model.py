@@ -1,7 +1,10 @@
+import math
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
 from grossup.llm import attention, jobs, quality_model
 from grossup.llm.quality_model import fit_quality_model
@@ -25,6 +28,45 @@ def test_gradients_equal_finite_differences():
         assert (slope * nudge).sum() == pytest.approx((loss(name, nudge) - loss(name, -nudge)) / 2, rel=1e-4)
 
 
+def plain_passages(text: str, passage_words: int) -> list[list[float]]:
+    words = [word.decode() for word in text.encode().split()]
+
+    def repeated(width: int) -> set[int]:
+        windows = [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+        return {at + step for at, window in enumerate(windows) if windows.count(window) > 1 for step in range(width)}
+
+    def features(places: list[int]) -> list[float]:
+        held, size = [words[at] for at in places], max(len(places), 1)
+        style = [sum(bool(regex.search(shape, word)) for word in held) for shape in quality_model.WORD_SHAPES]
+        style += [len(repeated(width).intersection(places)) for width in (1, 3, 8)]
+        style.append(sum(at > 0 and words[at] == words[at - 1] for at in places))
+        bands = Counter(sum(len(word) >= bound for bound in quality_model.WORD_LENGTH_BOUNDS) for word in held)
+        buckets = Counter(zlib.crc32(word.lower().encode()) % 64 for word in held)
+        shares = [8 * count / size for count in style + [bands[band] for band in range(9)]]
+        return [*shares, *(math.sqrt(buckets[no] / size) for no in range(64)), len(places) / passage_words]
+
+    count = max(math.ceil(len(words) / passage_words), 1)
+    return [features([at for at in range(len(words)) if at * count // len(words) == no]) for no in range(count)]
+
+
+def test_scores_equal_working_through_each_passage_by_itself(spark):
+    random = np.random.default_rng(1)
+    shapes = {name: value.shape for name, value in attention.initial_weights(quality_model.FEATURES, random).items()}
+    weights = {name: random.normal(0, 0.2, shape) for name, shape in shapes.items()}
+    centre = random.random(quality_model.FEATURES)
+
+    def plain_score(text: str | None) -> float:
+        passages = plain_passages(text or "", 10)
+        embedded = [np.tanh((passage - centre) @ weights["embed"] + weights["embed_bias"]) for passage in passages]
+        gated = [np.tanh(row @ weights["content"]) / (1 + np.exp(-row @ weights["gate"])) for row in embedded]
+        pooled = np.average(embedded, axis=0, weights=[math.exp(row @ weights["attend"]) for row in gated])
+        return 1 / (1 + math.exp(-pooled @ weights["output"] - weights["output_bias"][0]))
+
+    texts = [None, " ", "one", f"{prose(9, 0)} Élan, élan élan NOW! 42 $$ {prose(9, 0)} end.", prose(95, 1)]
+    rows = in_order(quality_model.QualityModel(weights, centre, 10).score(documents(spark, texts)))
+    assert [row.score for row in rows] == pytest.approx(list(map(plain_score, texts)), abs=1e-6)
+
+
 def test_attention_finds_the_one_bad_passage_from_document_labels(spark):
     def text(no: int) -> str:
         # Odd documents have one passage of made-up spam among five.

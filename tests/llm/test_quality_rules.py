@@ -1,3 +1,5 @@
+import random
+import re
 from collections import Counter
 
 import duckdb
@@ -38,6 +40,32 @@ def test_a_hosts_frequent_lines_go_and_depleted_documents_are_rejected(spark, at
     assert (judged[0].clean_text, judged[3].clean_text) == (prose(40, 1) + "\n", "sale")
 
 
+def test_boilerplate_is_that_of_counting_every_line_in_every_document(spark):
+    draw, shared = random.Random(0), [f"{prose(6, no)} page 1" for no in range(25)]
+
+    def line() -> str:
+        usual = draw.choice(shared)
+        restyled = [usual.upper(), usual.replace(" ", " \t"), f" {usual}{draw.randrange(99)}\r"]
+        return draw.choice([usual, draw.choice(restyled), " ", prose(9, draw.randrange(100, 10_000))])
+
+    def normalised(text: str) -> list[str]:
+        return [re.sub("[0-9]+", "0", " ".join(line.lower().split())) for line in text.split("\n")]
+
+    rows = [("\n".join(line() for _ in range(5)), draw.choice(["a", "b", None])) for _ in range(100)]
+    rows += draw.sample(rows, 30)
+
+    def expected(text: str, host: str | None) -> tuple[str, bool]:
+        others = [normalised(other) for other, their_host in set(rows) if their_host == host]
+        goes = [bool(line) and sum(line in other for other in others) > 3 for line in normalised(text)]
+        left = len(text) - sum(len(line) + 1 for line, gone in zip(text.split("\n"), goes) if gone)
+        clean = "\n".join(line for line, gone in zip(text.split("\n"), goes) if not gone)
+        return clean, any(goes) and (left < 50 or 4 * left < len(text))
+
+    judged = in_order(apply_quality_rules(table(spark, SCHEMA, [(no, *row) for no, row in enumerate(rows)])))
+    assert [(row.clean_text, row.depleted) for row in judged] == [expected(*row) for row in rows]
+    assert {row.depleted for row in judged if row.n_removed_lines} == {True, False}
+
+
 def test_copies_are_not_boilerplate_but_a_line_of_five_different_texts_is(spark):
     texts = [prose(30, 0)] * 30 + [f"{prose(30, no)}\nshared by five" for no in range(1, 6)]
     texts += [prose(30, no) for no in range(6, 10)]
