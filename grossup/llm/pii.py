@@ -1,16 +1,23 @@
-"""Sanitising personal data, and the terms that give it away (after Sánchez and Batet, 2016).
+"""Sanitising personal data, and the terms that give it away.
 
-Patterns find the protected entities. A term discloses the share PMI(entity; term) / IC(entity) of an
-entity's information, estimated from the documents that hold both, however far apart. The share is 1
-when the term never occurs without it, and 0 when the two are independent.
+The protected entities are what patterns find and what the caller lists. ``disclosure`` tells which terms reveal them.
 """
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grossup.llm.disclosure import (
+    TERM,
+    TERM_CHARACTER,
+    Disclosure,
+    Generalisations,
+    distinct_terms,
+    form_of,
+    lower_terms,
+    revealing_forms,
+)
 from grossup.llm.documents import attach, keyed_texts
 from grossup.llm.hot_keys import look_up
 from grossup.operators.frames import aggregate
@@ -25,8 +32,7 @@ PATTERNS = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
-TERM = r"[\p{L}\p{M}\p{N}]+"
-TERM_KIND = "term"
+LISTED_KIND, TERM_KIND = "entity", "term"
 REMOVED = "[REMOVED]"
 SPANS = "array<struct<kind:string,start:int,end:int,replacement:string>>"
 
@@ -42,42 +48,34 @@ IS_VALID = f"""CASE kind
 ENTITY = f"xxhash64(kind, if(kind IN ('card', 'phone'), array_join({DIGITS}, ''), lower(value)))"
 
 
-def stem(term: Column) -> Column:
-    """Generalise a term to its first three characters; a term no longer than that has no broader form."""
-    return F.when(F.length(term) > 3, F.concat(F.substring(term, 1, 3), F.lit("*")))
-
-
-@dataclass(frozen=True)
-class Disclosure:
-    """When a term counts as revealing, and what stands in for it."""
-
-    # The share of an entity's information at which a term goes: in documents with personal data, and in others.
-    threshold: float = 0.8
-    threshold_elsewhere: float = 0.99
-
-    # Different texts that must show a term with an entity. With one, every rare word would seem to reveal it.
-    min_support: int = 3
-
-    # A lower-case term's broader form, or null. Pass a lookup in a taxonomy where there is one.
-    generalise: Callable[[Column], Column] = stem
-
-
 @releasing_scratch
-def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
+def sanitise(
+    docs: DataFrame,
+    disclosure: Disclosure = Disclosure(),
+    protected: DataFrame | None = None,
+    taxonomy: DataFrame | None = None,
+) -> DataFrame:
     """Add the ``spans`` to hide (kind, start, end, replacement; in code points, by start) and ``sanitised_text``.
 
-    Emails, IP addresses, card numbers and phone numbers are replaced by their kind. A revealing term is
-    generalised, or removed if its broader form is revealing too. Spans of different kinds may overlap:
-    all are listed, and the text hides their union. A share exactly at a threshold is revealing.
+    Emails, IP addresses, card numbers and phone numbers are replaced by their kind. So is each ``entity`` of
+    ``protected``: a name or phrase, found by its terms whatever their case and punctuation. A term that reveals any
+    of these climbs the ``taxonomy`` (``term``, ``broader``) to the first form that reveals none, or is removed.
+    Spans may overlap: all are listed, and the text hides their union. A share exactly at a threshold is revealing.
 
-    Null and empty texts have no spans and stay as they are; long ones take linear time. Repeated rows
-    add to the frequencies but not to the support, and get the same result, as do rows with a null id.
-    Other columns pass through.
+    Null and empty texts have no spans and stay as they are. Long texts are read whole; beyond its length, a text
+    costs only its rare terms times its entities that recur in different sets of texts. Repeated rows add to the
+    frequencies but not to the support, and get the same result, as do rows with a null id. Null entries of the
+    two lists are ignored. No rows give no rows. Other columns pass through, unless named like an output.
     """
-    texts = keyed_texts(docs)
-    mentions = materialise(_mentions(texts), "mentions")
-    revealing = materialise(revealing_terms(texts, mentions, disclosure), "revealing_terms")
-    spans = _masked(mentions).unionByName(_term_spans(texts, revealing, disclosure), allowMissingColumns=True)
+    texts, generalisations = keyed_texts(docs), Generalisations(disclosure.generalise, taxonomy)
+    mentions = _mentions(texts) if protected is None else _mentions(texts).unionByName(_listed(texts, protected))
+    mentions = materialise(mentions, "mentions")
+    mentioned = mentions.selectExpr(f"{ENTITY} AS entity", "row_key", "copies").distinct()
+    spans, revealing = _masked(mentions), revealing_forms(texts, mentioned, generalisations, disclosure)
+    if revealing.isEmpty():
+        spans = spans.withColumn("disclosed", F.lit(1.0))
+    else:
+        spans = spans.unionByName(_term_spans(texts, revealing, generalisations), allowMissingColumns=True)
 
     is_mention = F.col("kind") != TERM_KIND
     threshold = F.when(F.bool_or(is_mention).over(Window.partitionBy("row_key")), disclosure.threshold)
@@ -98,42 +96,15 @@ def sanitise(docs: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFram
 
 
 def masking_edits(docs: DataFrame) -> DataFrame:
-    """The edits (``doc_id``, ``start``, ``end``, ``replacement``) that mask what the patterns find. None overlap."""
+    """The edits (``doc_id``, ``start``, ``end``, ``replacement``) that mask what the patterns find.
+
+    No two edits of a text overlap. Null and empty texts have none, long ones are read whole, and repeated rows
+    give theirs once. No rows give no edits, and other columns are not read.
+    """
     spans = _with_hidden_before(_masked(_mentions(keyed_texts(docs)))).where("end > hidden_before")
     return spans.selectExpr("row_key.id AS doc_id", "greatest(start, hidden_before) AS start", "end", "replacement")
 
 
-def revealing_terms(texts: DataFrame, mentions: DataFrame, disclosure: Disclosure) -> DataFrame:
-    """Each ``term`` or broader form that reaches a threshold, with the largest share of an entity ``disclosed``."""
-    own_terms = F.array_distinct(_terms(F.col("text")))
-    forms = F.transform(own_terms, lambda term: F.array(term, disclosure.generalise(term)))
-    each_form = F.explode(F.array_distinct(F.flatten(forms))).alias("term")
-    support, has_support = "count(DISTINCT row_key.content)", F.col("support") >= disclosure.min_support
-
-    # A pair has no more support than its entity, so only the documents of supported entities are paired.
-    mentioned = mentions.selectExpr(f"{ENTITY} AS entity", "row_key", "copies").distinct()
-    entities = aggregate(mentioned, ["entity"], with_entity="sum(copies)", support=support)
-    entities = materialise(entities.where(has_support).drop("support"), "entities")
-    held = aggregate(look_up(mentioned, entities, ["entity"], "row_key"), ["row_key"], entities="collect_set(entity)")
-    holders = texts.join(broadcast_if_small(materialise(held, "held_entities")), "row_key")
-    worded = holders.select("row_key", "entities", each_form).dropna(subset="term")
-    together = worded.selectExpr("row_key", "term", "explode(entities) AS entity")
-    pairs = aggregate(together, ["entity", "term"], with_both="count(*)", support=support)
-    supported = materialise(pairs.where(has_support), "pairs")
-
-    terms = aggregate(texts.select(each_form), ["term"], with_term="count(*)")
-    terms = materialise(terms.where(F.col("with_term") >= disclosure.min_support), "terms")
-    counted = look_up(supported, entities, ["entity"], "term")
-    # PMI = IC(entity) + ln P(entity | term). An entity in every document has no information to disclose.
-    share = f"1 + try_divide(ln(with_both / with_term), ln({texts.count()} / with_entity))"
-    shares = aggregate(look_up(counted, terms, ["term"], "entity"), ["term"], disclosed=f"max({share})")
-    return shares.where(F.col("disclosed") >= min(disclosure.threshold, disclosure.threshold_elsewhere))
-
-
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(TERM), 0)
-
-
 def _mentions(texts: DataFrame) -> DataFrame:
     return _matches(texts.where(F.col("text").rlike("[0-9@]")), PATTERNS)
 
@@ -171,19 +142,58 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     return placed.withColumn("start", F.col("end") - F.length("value")).drop("no", "advance")
 
 
-def _term_spans(texts: DataFrame, revealing: DataFrame, disclosure: Disclosure) -> DataFrame:
+def _holding(texts: DataFrame, forms: DataFrame) -> DataFrame:
+    """The texts with a term whose ``form`` is in a stored table."""
+    held = texts.select("row_key", F.explode(distinct_terms()).alias("term")).withColumn("form", form_of("term"))
+    holders = look_up(held.drop("term"), forms, ["form"], "row_key").select("row_key").distinct()
+    return texts.join(broadcast_if_small(materialise(holders, "holders")), "row_key")
+
+
+def _phrases(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Every run of as many terms as one of ``sizes``: its ``start``, ``end`` and lower-case, spaced ``value``."""
+    # Once only first characters are 'x' and each takes four bytes, a term's start can be read off in constant time.
+    marked = F.regexp_replace(F.replace("text", F.lit("x"), F.lit("y")), f"(?<!{TERM_CHARACTER}){TERM_CHARACTER}", "x")
+
+    def starts_in(points: Column) -> Column:
+        places = F.sequence(F.lit(0), F.length("text"))
+        return F.filter(places, lambda at: F.substring(points, 4 * at + 1, 4) == F.lit("x".encode("utf-32-be")))
+
+    def runs(size: int) -> str:
+        last, value = f"no + {size - 1}", f"lower(array_join(slice(terms, no + 1, {size}), ' '))"
+        run = f"struct(start, starts[{last}] + length(terms[{last}]) AS end, {value} AS value)"
+        return f"transform(slice(starts, 1, greatest(size(starts) - {size - 1}, 0)), (start, no) -> {run})"
+
+    # As a function's argument the bytes are not copied for each look, as those of a column would be.
+    starts = F.transform(F.array(F.encode(marked, "UTF-32")), starts_in)[0]
+    located = F.struct(F.regexp_extract_all("text", F.lit(TERM), 0).alias("terms"), starts.alias("starts"))
+    placed = texts.select("row_key", F.inline(F.array(located)))
+    return placed.selectExpr("row_key", f"inline(concat({', '.join(map(runs, sizes))}))")
+
+
+def _listed(texts: DataFrame, protected: DataFrame) -> DataFrame:
+    """The mentions of the caller's entities."""
+    terms = protected.select(lower_terms("entity").alias("terms")).where("size(terms) > 0").distinct()
+    spelled = {"value": F.array_join("terms", " "), "size": F.size("terms"), "form": form_of(F.col("terms")[0])}
+    entities = materialise(terms.withColumns(spelled).drop("terms"), "protected")
+    sizes = [row["size"] for row in entities.select("size").distinct().collect()] or [1]
+    phrases = _phrases(_holding(texts, entities.select("form").distinct()), sizes)
+    found = look_up(phrases, entities.select("value"), ["value"], "row_key").withColumn("kind", F.lit(LISTED_KIND))
+    return aggregate(found, found.columns, copies="count(*)")
+
+
+def _term_spans(texts: DataFrame, revealing: DataFrame, generalisations: Generalisations) -> DataFrame:
     """Every occurrence of a revealing term, with what it has ``disclosed`` and its ``replacement``."""
-    broadened = revealing.withColumn("broader", disclosure.generalise(F.col("term")))
-    unsafe = look_up(broadened, revealing.selectExpr("term AS broader"), ["broader"], "term")
-    marked = broadened.join(unsafe.selectExpr("term", "true AS unsafe"), "term", "left")
-    replacement = F.coalesce(F.when(F.col("unsafe").isNull(), F.col("broader")), F.lit(REMOVED))
-    stand_ins = materialise(marked.select("term", "disclosed", replacement.alias("replacement")), "stand_ins")
-
-    held = texts.select("row_key", F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
-    holders = materialise(look_up(held, stand_ins, ["term"], "row_key").select("row_key").distinct(), "holders")
-    terms = _matches(texts.join(broadcast_if_small(holders), "row_key"), {TERM_KIND: TERM})
-    spelled = terms.selectExpr("row_key", "kind", "start", "end", "lower(value) AS term")
-    return look_up(spelled, stand_ins, ["term"], "row_key").drop("term")
+    terms = _phrases(_holding(texts, revealing), [1]).withColumnRenamed("value", "term")
+    found = look_up(terms.withColumn("form", form_of("term")), revealing, ["form"], "row_key")
+    found = materialise(found.drop("form"), "revealing_terms")
+
+    distinct = found.select("term").distinct()
+    rungs = generalisations.rungs(distinct).withColumn("form", form_of(F.lower("broader")))
+    safe = materialise(rungs.select("form").distinct().join(revealing, "form", "anti"), "safe_forms")
+    choices = look_up(rungs, safe, ["form"], "term").unionByName(distinct, allowMissingColumns=True)
+    stand_ins = aggregate(choices, ["term"], replacement=f"coalesce(min_by(broader, height), '{REMOVED}')")
+    spans = look_up(found, materialise(stand_ins, "stand_ins"), ["term"], "row_key").drop("term")
+    return spans.distinct().withColumn("kind", F.lit(TERM_KIND))
 
 
 def _with_hidden_before(spans: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Every address, number and name here is made up for the test."""
 
 import hashlib
+import math
 import random
 import re
 
 from grossup.llm import jobs
+from grossup.llm.disclosure import Disclosure
 from grossup.llm.pii import sanitise
-from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, prose, stored
+from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, prose, stored, table
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -72,6 +74,64 @@ def test_a_term_reveals_an_entity_from_anywhere_in_its_documents(spark):
     assert sanitised[6:] == texts[6:]
 
 
+def test_term_spans_are_those_of_the_shares_of_all_pairs(spark):
+    draw, words = random.Random(4), [f"{word}{ending}" for word in prose(25, 0).split() for ending in ("", "É𝐱")]
+
+    def text(no: int) -> str:
+        topic = no % 6
+        own = draw.choices(words[8 * topic : 8 * topic + 9], k=3) + draw.choices(words, k=no % 2)
+        addresses = [f"p{topic}@x.example", f"q{topic // 2}@x.example", "", ""][: draw.choice([0, 1, 2, 2, 2])]
+        return "😀 ".join(own + addresses * (topic < 5))
+
+    texts = [text(no) for no in range(90)]
+    texts += draw.sample(texts, 20)
+    terms = [list(re.finditer(r"[^\W_]+", text)) for text in texts]
+    stems = {term[0].lower(): term[0].lower()[:3] + "*" for found in terms for term in found if len(term[0]) > 3}
+    forms = [{form for term in found for form in (term[0].lower(), stems.get(term[0].lower()))} for found in terms]
+    emails = [list(re.finditer(PLAIN_PATTERNS["email"], text)) for text in texts]
+
+    def share(entity: str, form: str) -> float:
+        holders = [no for no, found in enumerate(emails) if entity in (email[0] for email in found)]
+        both = [texts[no] for no in holders if form in forms[no]]
+        if len(set(both)) < 3:
+            return 0
+        pmi = math.log(len(both) * len(texts) / (len(holders) * sum(form in held for held in forms)))
+        return pmi / math.log(len(texts) / len(holders))
+
+    entities = {email[0] for found in emails for email in found}
+    disclosed = {form: max(share(entity, form) for entity in entities) for form in set().union(*forms) if form}
+
+    def expected(no: int) -> list[tuple]:
+        spans = [term for term in terms[no] if disclosed[term[0].lower()] >= (0.7 if emails[no] else 0.85)]
+        spans = [term for term in spans if not any(email.start() <= term.start() < email.end() for email in emails[no])]
+        broader = (stems.get(term[0].lower()) for term in spans)
+        return [(*term.span(), to if disclosed.get(to, 1) < 0.7 else "[REMOVED]") for term, to in zip(spans, broader)]
+
+    rows = in_order(sanitise(documents(spark, texts), Disclosure(threshold=0.7, threshold_elsewhere=0.85)))
+    found = [[tuple(span)[1:] for span in row.spans if span.kind == "term"] for row in rows]
+    assert found == list(map(expected, range(len(texts))))
+    assert {span[2][-1] for spans in found for span in spans} == {"*", "]"}
+
+
+def test_listed_entities_are_hidden_and_their_terms_climb_to_a_safe_form(spark, at_scale):
+    texts = [f"{prose(2, no)} has Glim-Fever, takes Zorbex and vexol in Ulm" for no in range(3)]
+    texts += [f"{prose(2, no)} has fever and takes aspirin in town" for no in range(3, 40)]
+    protected = table(spark, "entity string", [("glim fever",), ("GLIM  FEVER",), ("absent",), (None,), ("",)])
+    steps = [("Zorbex", "antiviral"), ("antiviral", "A drug"), ("aspirin", "a drug"), ("a drug", "a thing")]
+    steps += [("vexol", "tonic"), ("tonic", "vexol"), ("town", None), (None, "x")]
+    taxonomy = table(spark, "term string, broader string", steps)
+    rows = in_order(sanitise(documents(spark, texts), protected=protected, taxonomy=taxonomy))
+    assert rows[0].sanitised_text == f"{prose(2, 0)} has [ENTITY], takes A drug and [REMOVED] in [REMOVED]"
+    assert [row.sanitised_text for row in rows[3:]] == texts[3:]
+
+
+def test_long_lists_of_addresses_are_not_paired_term_by_term(spark):
+    # Pairing each address with each term would make 2,400 million rows.
+    listing = ", ".join(f"Name{no} u{no}@mail.example" for no in range(20_000))
+    rows = in_order(sanitise(documents(spark, [*(f"{listing} {no}" for no in range(3)), "a name"])))
+    assert rows[1].sanitised_text == ", ".join(["nam* [EMAIL]"] * 20_000) + " 1"
+
+
 def test_overlapping_spans_and_very_long_runs(spark):
     texts = ["😀 +1 10.20.30.40 55 end", "7" * 200_000, "a" * 200_000 + " @", "x@y" + ".z" * 50_000, "a@b.c " * 5000]
     rows = in_order(sanitise(documents(spark, texts)))
