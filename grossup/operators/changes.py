@@ -12,9 +12,10 @@ from grossup.functions.measures import or_zero, total
 from grossup.functions.predicates import CLEAR, DETAIL, NO_ACTIVITY, UNIT_LEVEL
 from grossup.functions.sql import all_true, first_true, is_in, literal, quoted
 from grossup.functions.text import standard_postcode
-from grossup.operators.frames import aggregate, join_null_safe, pair_versions, union_all, with_columns
+from grossup.operators.frames import aggregate, held, join_null_safe, pair_versions, union_all, with_columns
+from grossup.operators.open_questions import differing_questions
 from grossup.operators.units import join_summary, join_units, summarise_units
-from grossup.questionnaire import ROW_KEY, UNIT
+from grossup.questionnaire import OTHER_ANSWERS, ROW_KEY, UNIT
 from grossup.sources.scratch import materialise
 
 REVIEW_FILES = ("amendments", "additions", "deletions")
@@ -37,8 +38,10 @@ def detect_changes(
 
     Null differs from any value. An amendment lists its ``changed_columns`` and has a ``_diff``
     for each compared column: new minus old for numbers, and the new value for a changed code.
+    If ``new`` keeps undeclared answers, a change in the text of one is listed too, though without a ``_diff``.
     """
-    cells = q.UNIT_COLUMNS + q.ANSWER_COLUMNS
+    others = held(new, [OTHER_ANSWERS])
+    cells = q.UNIT_COLUMNS + q.ANSWER_COLUMNS + others
     old, new = (rows.withColumn("q601", F.expr(standard_postcode("q601"))) for rows in (old, new))
     differs = {code: f"NOT old.{code} <=> new.{code}" for code in codes}
     diffs = {code: f"if({differs[code]}, new.{code}, NULL)" for code in codes}
@@ -46,12 +49,17 @@ def detect_changes(
         diffs[number] = f"new.{number} - old.{number}"
         differs[number] = f"coalesce(abs({diffs[number]}) > {literal(tolerance)}, NOT old.{number} <=> new.{number})"
 
+    named = all_true(differs)
+    if others:
+        named = f"sort_array({named} || {differing_questions(f'old.{OTHER_ANSWERS}', f'new.{OTHER_ANSWERS}')})"
+        old = old if held(old, others) else old.withColumn(OTHER_ANSWERS, F.lit(None).cast(q.OTHER_ANSWERS_TYPE))
+
     change_type = first_true({"addition": "old IS NULL", "deletion": "new IS NULL", "amendment": "true"})
     amended = "change_type = 'amendment'"
     changed = (
         pair_versions(old, new, ROW_KEY, cells)
         .withColumn("change_type", F.expr(change_type))
-        .selectExpr("*", f"if({amended}, {all_true(differs)}, NULL) AS changed_columns", "coalesce(new, old) AS latest")
+        .selectExpr("*", f"if({amended}, {named}, NULL) AS changed_columns", "coalesce(new, old) AS latest")
         .where("NOT array_size(changed_columns) <=> 0")
     )
     return changed.selectExpr(
@@ -87,6 +95,7 @@ def apply_review(frozen: DataFrame, edits: DataFrame) -> ReviewOutcome:
 
     The three files are played out on a narrow ledger that says, for each key of an edited unit,
     which ``source`` its row now comes from. The wide rows are then joined only once.
+    Undeclared answers are replaced with their row if the files have them, and otherwise stay with their key.
     """
     amended = materialise(_apply_amendments(_open_ledger(frozen, edits)), "ledger")
     blocking_keys = amended.where("additions IS NOT NULL AND source IS NOT NULL").select(*ROW_KEY)
@@ -108,8 +117,10 @@ def apply_review(frozen: DataFrame, edits: DataFrame) -> ReviewOutcome:
         added="count_if(frozen IS NULL AND source IS NOT NULL)",
         removed="count_if(frozen IS NOT NULL AND source IS NULL)",
     )
-    rows = kept.selectExpr(*q.RESPONSE_COLUMNS).union(edited.selectExpr(*q.RESPONSE_COLUMNS))
-    return ReviewOutcome(rows, blocking_keys, counts)
+    if OTHER_ANSWERS in frozen.columns and OTHER_ANSWERS not in edits.columns:
+        edited = join_null_safe(edited, frozen.select(*ROW_KEY, OTHER_ANSWERS), ROW_KEY, "left")
+    kept, edited = (rows.selectExpr(*q.RESPONSE_COLUMNS, *held(rows, [OTHER_ANSWERS])) for rows in (kept, edited))
+    return ReviewOutcome(kept.unionByName(edited, allowMissingColumns=True), blocking_keys, counts)
 
 
 def _open_ledger(frozen: DataFrame, edits: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from grossup.functions.sql import literal, quoted
 from grossup.operators.frames import aggregate, project, union_all, with_columns
-from grossup.operators.staging import OTHER_ANSWERS, asks, beside_units, pivot_answers, question_code
-from grossup.questionnaire import ROW_KEY, UNIT
+from grossup.operators.staging import asks, beside_units, pivot_answers, question_code
+from grossup.questionnaire import OTHER_ANSWERS, ROW_KEY, UNIT
 from grossup.sources.input_schemas import UNREADABLE, InputSchema
 from grossup.sources.schemas import require_columns
 from grossup.sources.scratch import materialise

@@ -14,7 +14,7 @@ from grossup.functions.text import is_blank, read_day_first_date, read_number, s
 from grossup.operators.frames import aggregate, constant_rows, held, join_null_safe, project, union_all, with_columns
 from grossup.operators.lookups import add_local_area
 from grossup.operators.units import LATER_SLICES, from_head, join_summary, join_units, summarise_units
-from grossup.questionnaire import ROW_KEY, UNIT
+from grossup.questionnaire import OTHER_ANSWERS, ROW_KEY, UNIT
 from grossup.sources.scratch import materialise
 
 CANONICAL_NAMES = {"survey": "survey_type", "period": "survey_year"}
@@ -22,9 +22,6 @@ CANONICAL_NAMES = {"survey": "survey_type", "period": "survey_year"}
 # Aggregate: of several answers to a question the earliest counts, and of those the smallest text.
 EARLIEST_ANSWER = "min(struct(createddate, response))"
 
-# A map from question code to answer, for the questions that have no column.
-OTHER_ANSWERS = "other_answers"
-
 RECORD_COUNTS = ("contributor_records", "response_records", "unplaced_responses")
 
 

@@ -25,7 +25,11 @@ def starting_responses(run: Run) -> DataFrame:
 
 
 def corrected(run: Run, responses: DataFrame) -> DataFrame:
-    """Apply the constructions, the filling of zero totals and the reference list, if they are switched on."""
+    """Apply the constructions, the filling of zero totals and the reference list, if they are switched on.
+
+    No estimate reads undeclared answers, so they stay behind.
+    """
+    responses = responses.drop(q.OTHER_ANSWERS)
     if run.settings.constructions:
         responses = _one_row_per_key(run, constructed(run, responses))
     if run.settings.fill_zeros:

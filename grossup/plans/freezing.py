@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grossup import questionnaire as q
 from grossup.errors import SettingsError, TableExistsError
 from grossup.operators import changes
-from grossup.operators.frames import join_null_safe, union_all
+from grossup.operators.frames import held, join_null_safe, union_all
 from grossup.operators.run_diff import diff_runs
 from grossup.operators.staging import assemble_responses
 from grossup.plans.run import Run
@@ -74,6 +74,11 @@ def _reviewed(run: Run, lines: DataFrame) -> DataFrame:
     return outcome.rows
 
 
+def _assembled(run: Run) -> DataFrame:
+    inputs = run.inputs
+    return assemble_responses(inputs["contributors"], inputs["responses"], keep_others=run.settings.open_questionnaire)
+
+
 def _review_files(folder: Location) -> dict[str, Location]:
     return {file: folder / f"{file}.csv" for file in changes.REVIEW_FILES}
 
@@ -83,7 +88,8 @@ def review_lines(run: Run, files: dict[str, Location]) -> DataFrame:
 
     Spreadsheets don't keep empty text apart from null, so both are read as null.
     """
-    schema = run.inputs.declared(REVIEW_FILE_SCHEMA)
+    others = {q.OTHER_ANSWERS: q.OTHER_ANSWERS_TYPE} if run.settings.open_questionnaire else {}
+    schema = run.inputs.declared(REVIEW_FILE_SCHEMA | others)
     parts = [
         read_csv(run.spark, location.path, schema, keep_empty_text=False).withColumn("edit_file", F.lit(file))
         for file, location in files.items()
@@ -129,7 +135,7 @@ def freeze_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
     def population() -> DataFrame:
         rows = latest_responses(run).where(F.col("survey_type") == settings.survey_type)
-        return rows.selectExpr(*q.RESPONSE_COLUMNS, "postcodes_harmonised")
+        return rows.selectExpr(*q.RESPONSE_COLUMNS, *held(rows, [q.OTHER_ANSWERS]), "postcodes_harmonised")
 
     saves = [lambda: freeze(run, "freeze_snapshot", population)]
     if settings.frozen_version is None and "frozen_responses" in run.inputs:
@@ -142,7 +148,7 @@ def freeze_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEF
 def compare_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List what the latest snapshot changes in the frozen version, and write the files in which analysts accept it."""
     run = Run(spark, data_dir, settings)
-    found = write_review_files(run, assemble_responses(run.inputs["contributors"], run.inputs["responses"]))
+    found = write_review_files(run, _assembled(run))
     summary = "review_file change_type survey_type status q211 q211_diff changed_columns accept_changes"
     return found.select(*q.ROW_KEY, *summary.split())
 
@@ -161,7 +167,7 @@ def freeze_review_cycle(spark: SparkSession, data_dir: str, settings: Settings =
     a ``review_folder``, the analysts' own marked files are applied instead.
     """
     run = Run(spark, data_dir, replace(settings, layout_folder=None))
-    latest = materialise(assemble_responses(run.inputs["contributors"], run.inputs["responses"]), "latest")
+    latest = materialise(_assembled(run), "latest")
     found = write_review_files(run, latest)
     if settings.review_folder:
         saved = refreeze(run)

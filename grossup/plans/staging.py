@@ -1,5 +1,6 @@
 """Jobs that take in a snapshot of the collection system."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +29,8 @@ def stage_files(run: Run, snapshot_path: str) -> DataFrame:
     return _stored(run, *read_snapshot(run.spark, snapshot_path, run.settings.text_references))
 
 
-def _stored(run: Run, contributors: DataFrame, responses: DataFrame, keep_others: bool = False) -> DataFrame:
-    rows = _staged(run, contributors, responses, keep_others)
-    staged = run.workspace.table("staged").create(rows, ["survey_type"], replace=True)
+def _stored(run: Run, contributors: DataFrame, responses: DataFrame) -> DataFrame:
+    staged = run.workspace.table("staged").create(_staged(run, contributors, responses), ["survey_type"], replace=True)
     report_staging(run, staged, contributors, responses)
     return staged
 
@@ -55,9 +55,9 @@ def report_staging(run: Run, staged: DataFrame, contributors: DataFrame, respons
     run.together(*reports)
 
 
-def _staged(run: Run, contributors: DataFrame, responses: DataFrame, keep_others: bool = False) -> DataFrame:
+def _staged(run: Run, contributors: DataFrame, responses: DataFrame) -> DataFrame:
     directory = run.inputs["postcode_directory"] if run.settings.check_postcodes else None
-    rows = staging.assemble_responses(contributors, responses, keep_others=keep_others)
+    rows = staging.assemble_responses(contributors, responses, keep_others=run.settings.open_questionnaire)
     return staging.harmonise_postcodes(rows, directory)
 
 
@@ -95,7 +95,7 @@ def stage_documents(
     loaded = run.together(*(partial(table.create, rows, replace=True) for table, rows in zip(tables, parsed)))
     totals = {name: f"sum({name})" for name in staging.RECORD_COUNTS}
     staged, _ = run.together(
-        lambda: _stored(run, *loaded, keep_others=True),
+        lambda: _stored(run, *loaded),
         lambda: run.workspace.report_rows("records_by_file", staging.records_by_file(*loaded), **totals),
     )
     shown = staged.select(*q.ROW_KEY, "survey_type", *MAIN_COLUMNS, "postcodes_harmonised")
@@ -104,8 +104,8 @@ def stage_documents(
 
 def stage_open_questionnaire(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Stage the snapshot with the answers to every question that occurs, declared or not, and list them as stored."""
-    run = Run(spark, data_dir, settings)
-    staged = _stored(run, *_delivered(run), keep_others=True)
+    run = Run(spark, data_dir, replace(settings, open_questionnaire=True))
+    staged = _stored(run, *_delivered(run))
     run.workspace.report_rows("undeclared_questions", open_questions.profile_undeclared(staged), answers="sum(answers)")
     return open_questions.answers_by_question(staged)
 

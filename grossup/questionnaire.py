@@ -124,6 +124,9 @@ ANSWER_COLUMNS = tuple(sorted((*NUMBER_COLUMNS, *TEXT_ANSWERS, "q201")))
 ANSWER_TYPES = {name: "string" if name in TEXT_ANSWERS else "double" for name in ANSWER_COLUMNS} | {"q201": "bigint"}
 RESPONSE_COLUMNS = ROW_KEY + UNIT_COLUMNS + ANSWER_COLUMNS
 
+# A map from question code to answer as typed, for the questions that have no column.
+OTHER_ANSWERS, OTHER_ANSWERS_TYPE = "other_answers", "map<string,string>"
+
 
 class Identity(NamedTuple):
     """A set of answers that should add up to another."""

@@ -61,6 +61,7 @@ class Settings:
         trim: Trimming of class means and growth links.
         least_ratios: A growth link needs this many ratios after trimming, or it is 1.
         expansion_donors: A class needs more positive donors than this to expand its short forms itself.
+        open_questionnaire: Keep the answers to undeclared questions through staging, frozen versions and reviews.
         check_postcodes: When staging, blank the postcodes that the directory doesn't list.
         use_backdata: Carry last period's rows forward for non-responders.
         carry_short_forms: Also do so for census short forms; off when the backdata has none.
@@ -91,6 +92,7 @@ class Settings:
     trim: Trim = Trim()
     least_ratios: int = 3
     expansion_donors: int = 3
+    open_questionnaire: bool = False
     check_postcodes: bool = True
     use_backdata: bool = True
     carry_short_forms: bool = True

@@ -5,7 +5,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from grossup.errors import DataError
-from grossup.functions.sql import quoted
+from grossup.functions.sql import literal, quoted
+from grossup.questionnaire import OTHER_ANSWERS
 from grossup.sources.files import Location
 
 
@@ -33,7 +34,10 @@ class Layout:
         return {column.name: column.label for column in self.columns if column.label}
 
     def apply(self, rows: DataFrame) -> DataFrame:
-        """Just the listed columns. A source that ``rows`` lacks gives null; sums count null as 0."""
+        """Just the listed columns. A source that ``rows`` lacks gives null; sums count null as 0.
+
+        Where ``rows`` keep undeclared answers, ``q`` plus any code is a source too, and gives the answer as typed.
+        """
 
         def cell(source: str) -> str:
             return quoted(source) if source in rows.columns else "NULL"
@@ -43,6 +47,9 @@ class Layout:
             if adjustments:
                 terms = (f"{sign} coalesce({cell(name)}, 0)" for sign, name in [("", column.source), *adjustments])
                 return " ".join(terms)
-            return quoted(column.source) if column.source in rows.columns else "string(NULL)"
+            if column.source in rows.columns:
+                return quoted(column.source)
+            is_kept = OTHER_ANSWERS in rows.columns and column.source.startswith("q")
+            return f"{OTHER_ANSWERS}[{literal(column.source.removeprefix('q'))}]" if is_kept else "string(NULL)"
 
         return rows.selectExpr(*(f"{expression(column)} AS {quoted(column.name)}" for column in self.columns))

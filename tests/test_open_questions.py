@@ -1,8 +1,12 @@
 """A questionnaire that has changed. The codes and answers are made up for the tests."""
 
+from dataclasses import replace
+
 from grossup import Settings
+from grossup.plans.freezing import freeze_review_cycle, freeze_snapshot, refreeze_reviewed_changes
 from grossup.plans.staging import stage_open_questionnaire
-from tests.forms import POSTCODES, answer, unit
+from grossup.plans.storage import export_table
+from tests.forms import POSTCODES, answer, row, unit
 from tests.support import exported, read_export, values, write_inputs
 
 
@@ -41,3 +45,27 @@ def test_every_answered_code_is_stored_and_comes_back(spark, tmp_path):
     profile = read_export(exported(tmp_path, "undeclared_questions"))
     suggested = {row["questioncode"]: row["suggested_type"] for row in profile}
     assert [suggested[code] for code in undeclared] == ["number", "flag", "text", "date", "text", "integer", "text"]
+
+
+def test_a_new_question_survives_freezing_review_and_export(spark, tmp_path):
+    def inputs(name: str, *answers, **tables) -> str:
+        return write_inputs(tmp_path / name, contributors=[unit(1), unit(2), unit(3)], responses=answers, **tables)
+
+    steady, awkward = [answer(1, 0, 9001, "as before"), answer(2, 0, 211, "5")], ' "later",\n\\ é'
+    july = inputs("july", *steady, answer(2, 0, 9001, "first"), answer(2, 0, 9002, "withdrawn"), answer(3, 0, 211, "1"))
+    amendment = row(1, 0, q211=8.0) | {"line_no": 1, "edit_file": "amendments", "accept_changes": True}
+    october = inputs("october", *steady, answer(2, 0, 9001, awkward), answer(3, 0, 211, "2"), analyst_edits=[amendment])
+    settings = Settings(folder=str(tmp_path), open_questionnaire=True, check_postcodes=False)
+
+    freeze_snapshot(spark, july, settings)
+    settled = freeze_review_cycle(spark, october, replace(settings, frozen_version=2, run=3))
+    assert values(settled, "reference", "remaining_change") == [(2, None), (3, None)]
+    reviewed = read_export(exported(tmp_path, "amendments_to_review", start=2))
+    assert [line["changed_columns"] for line in reviewed] == ['["q9001","q9002"]', '["q211"]']
+
+    # The analysts' own file knows nothing of the new question, whose answer stays with the amended row.
+    refreeze_reviewed_changes(spark, october, replace(settings, frozen_version=3, run=4))
+    (tmp_path / "theirs.csv").write_text("name,source\nunit,reference\nspend,q211\nnew,q9001\ngone,q9002\n")
+    files = {"layout": str(tmp_path / "theirs.csv"), "table": str(tmp_path / "tables/frozen/v4")}
+    expected = [(1, 8.0, "as before", None), (2, 5.0, awkward, None), (3, 2.0, None, None)]
+    assert values(export_table(spark, october, **files)) == expected
