@@ -59,7 +59,7 @@ def materialise(rows: DataFrame, label: str = "rows") -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def releasing_scratch[**P, R: DataFrame | None](function: Callable[P, R]) -> Callable[P, R]:
+def releasing_scratch[**P, R](function: Callable[P, R]) -> Callable[P, R]:
     """When ``function`` returns, remove the scratch folders that it made and that its result doesn't read.
 
     It must leave no other DataFrame behind.
@@ -73,7 +73,7 @@ def releasing_scratch[**P, R: DataFrame | None](function: Callable[P, R]) -> Cal
             result = function(*args, **kwargs)
         finally:
             _made.reset(outer)
-        files = [] if result is None else result.inputFiles()
+        files = result.inputFiles() if isinstance(result, DataFrame) else []
         in_use = {part for file in files for part in file.split("/")}
         for folder in folders:
             if folder.name in in_use:
