@@ -5,7 +5,7 @@ are joined on their seeds, and only the pairs that could reach the coverage are
 a *passage*, a window too long to be shared by chance.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,9 @@ from grossup.sources.sizes import broadcast_if_small
 SCREEN_WORDS_PER_SEED = 4
 MAX_SCREEN_WORDS = 4 << 20
 
+# A passage in more differently worded items than this is tiled with the shortest of them, for them all.
+TILED_WORDINGS = 20
+
 ITEMS_PER_ROW = 64
 TILES = "array<struct<start:int,end:int,item_token:int,tokens:int>>"
 
@@ -37,22 +40,23 @@ def flag_contaminated(
     min_match: int = 4,
     min_coverage: float = 0.5,
     min_passage: int = 13,
-    max_passage_items: int = 20,
+    instructions: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``contaminated``, ``n_items``, and the ``item_id``, ``coverage`` and ``tiles`` of the best-covered item.
 
     ``benchmark`` has ``item_id`` and ``text``. An item counts when tiles of ``min_match`` tokens or more
     cover at least ``min_coverage`` of its tokens. An excerpt counts too, however long the item: a tile of
-    ``min_passage`` tokens, unless over ``max_passage_items`` items hold these, as with a shared instruction.
-    For that limit, items with the same tokens are one.
+    ``min_passage`` tokens, however many items hold these. Only excerpts of the ``instructions``, texts that items
+    share and that are no leak, don't count. Items found only through several widely shared passages may overlap,
+    and ``n_items`` then counts those of the most widely shared one.
 
     Tokens are runs of letters and digits, in any case. A tile gives its code points in the document, its
     first token in the item and its length. Of equally covered items the smallest id is named; without any,
     the item is null and the coverage 0.
 
     Null, empty and shorter texts than ``min_match`` match nothing, on either side; long ones are searched
-    whole. Repeated items count once. Repeated rows and null ids get their results like any other, an
-    empty benchmark flags nothing, and other columns pass through.
+    whole. Repeated items count once. Repeated rows and null ids get their results like any other. An empty
+    benchmark flags nothing, and no rows give no rows. Other columns pass through, unless named like an output.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise SettingsError("a tile needs a token or more, and the coverage must be above 0 and at most 1")
@@ -60,7 +64,7 @@ def flag_contaminated(
     widths = {"seeds": min_match, "passages": min_passage}
     distinct_items = benchmark.select(row_key("item_id").alias("item"), whole_text().alias("text")).distinct()
     items = materialise(_with_windows(distinct_items, widths), "items")
-    passages = _telling_passages(items, max_passage_items)
+    passages = _telling_passages(items, instructions, min_passage)
     probes = _probes(items, min_match, min_coverage).unionByName(passages, allowMissingColumns=True)
     probes = materialise(probes, "probes")
 
@@ -68,15 +72,15 @@ def flag_contaminated(
     hits = materialise(screened.selectExpr("row_key", "explode(array_union(seeds, passages)) AS seed"), "hits")
     shared = look_up(hits, probes, ["seed"], "row_key")
     reach = f"(sum(places) + max(skipped)) * {min_match} / max(item_tokens)"
-    pairs = aggregate(shared, ["row_key", "item"], reach=reach, shares_passage="count(is_passage) > 0")
-    candidates = pairs.where((F.col("reach") >= min_coverage) | F.col("shares_passage"))
+    pairs = aggregate(shared, ["row_key", "item"], reach=reach, holders="max(holders)")
+    candidates = pairs.where((F.col("reach") >= min_coverage) | F.isnotnull("holders"))
 
-    excerpted = F.col("shares_passage") & (F.array_max("tiles.tokens") >= min_passage)
+    excerpted = F.isnotnull("holders") & (F.array_max("tiles.tokens") >= min_passage)
     covered = _tiled(texts, candidates, items, min_match).where((F.col("coverage") >= min_coverage) | excerpted)
     best = "min(struct(-coverage AS rank, item, coverage, tiles))"
     return attach(
         docs,
-        aggregate(covered, ["row_key"], n_items="count(DISTINCT item)", best=best),
+        aggregate(covered, ["row_key"], n_items="greatest(count(DISTINCT item), max(holders))", best=best),
         lambda found: {
             "contaminated": found.isNotNull(),
             "n_items": F.coalesce(found["n_items"], F.lit(0)),
@@ -135,12 +139,23 @@ def _probes(items: DataFrame, width: int, min_coverage: float) -> DataFrame:
     return probes.withColumn("skipped", F.col("item_tokens") - (width - 1) - probed)
 
 
-def _telling_passages(items: DataFrame, max_items: int) -> DataFrame:
-    """As a further ``seed`` of each item, every passage that at most ``max_items`` differently worded items hold."""
-    worded = items.selectExpr("item", "xxhash64(seeds) AS wording", "passages")
-    passages = worded.selectExpr("item", "wording", "explode(array_distinct(passages)) AS seed")
-    few = with_group_measures(passages, ["seed"], "item", f"holders <= {max_items}", holders="count(DISTINCT wording)")
-    return few.selectExpr("item", "seed", "true AS is_passage")
+def _telling_passages(items: DataFrame, instructions: Sequence[str], width: int) -> DataFrame:
+    """As a further ``seed`` of items, every passage but those of ``instructions``, with its number of ``holders``."""
+    tokens = tokenise(instructions)
+    starts = window_starts(tokens.text_no, width)
+    harmless = span_hashes(tokens.hashes, starts, starts + width).view(np.int64).tolist()
+
+    worded = items.selectExpr("item", "xxhash64(seeds) AS wording", "size(seeds) AS size", "passages")
+    passages = worded.withColumn("seed", F.explode(F.array_distinct("passages"))).drop("passages")
+    shared = with_group_measures(
+        passages.where(~F.col("seed").isin(harmless)),
+        ["seed"],
+        "item",
+        holders="count(*)",
+        wordings="count(DISTINCT wording)",
+        shortest="min(struct(size, item)).item",
+    )
+    return shared.where(f"wordings <= {TILED_WORDINGS} OR item = shortest").select("item", "seed", "holders")
 
 
 def _tiled(texts: DataFrame, candidates: DataFrame, items: DataFrame, min_match: int) -> DataFrame:
@@ -159,11 +174,10 @@ def _tiled(texts: DataFrame, candidates: DataFrame, items: DataFrame, min_match:
 
     spelled = look_up(candidates, items.select("item", "text"), ["item"], "row_key")
     batch = F.floor(F.row_number().over(Window.partitionBy("row_key").orderBy("item")) / ITEMS_PER_ROW)
-    batches = aggregate(
-        spelled.withColumn("batch", batch), ["row_key", "batch"], items="collect_list(struct(item, shares_passage, text))"
-    )
+    listed = "collect_list(struct(item, holders, text))"
+    batches = aggregate(spelled.withColumn("batch", batch), ["row_key", "batch"], items=listed)
     paired = texts.join(broadcast_if_small(materialise(batches, "candidates")), "row_key")
     schema = f"results array<struct<coverage:double,tiles:{TILES}>>"
     tiled = with_computed(paired, tile_all, schema, "text", "items.text")
     pairs = tiled.selectExpr("row_key", "inline(arrays_zip(items, results))")
-    return pairs.select("row_key", "items.item", "items.shares_passage", "results.*")
+    return pairs.select("row_key", "items.item", "items.holders", "results.*")

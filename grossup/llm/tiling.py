@@ -2,9 +2,7 @@
 
 import heapq
 import sys
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -21,8 +19,11 @@ class Tokens(NamedTuple):
     text_no: np.ndarray
     hashes: np.ndarray
 
-    def spelling(self, token: int) -> bytes:
-        return self.folded[self.start[token] : self.end[token]].tobytes()
+    def spelling(self, first: int, count: int) -> tuple[bytes, bytes]:
+        """The letters of ``count`` consecutive tokens, and their lengths."""
+        start, end = self.start[first : first + count], self.end[first : first + count]
+        points = self.folded[start[0] : end[-1]]
+        return points[points > 0].tobytes(), (end - start).tobytes()
 
 
 class Tile(NamedTuple):
@@ -56,7 +57,7 @@ def greedy_tiles(item: Tokens, text: Tokens, min_match: int) -> list[Tile]:
     while search >= min_match and item_free.any():
         queue = [(-length, *starts) for *starts, length in _matches(item, text, item_free, text_free, search)]
         heapq.heapify(queue)
-        while queue:
+        while queue and item_free.any():
             negated, in_item, in_text = heapq.heappop(queue)
             ours, theirs = slice(in_item, in_item - negated), slice(in_text, in_text - negated)
             free = item_free[ours] & text_free[theirs]
@@ -65,11 +66,9 @@ def greedy_tiles(item: Tokens, text: Tokens, min_match: int) -> list[Tile]:
                 tiles.append(Tile(in_item, in_text, -negated))
                 continue
             # A longer tile has taken part of this match; what is left of it queues again.
-            for is_free, run in groupby(free.tolist()):
-                length = len(list(run))
-                if is_free and length >= search:
-                    heapq.heappush(queue, (-length, in_item, in_text))
-                in_item, in_text = in_item + length, in_text + length
+            for first, after in np.flatnonzero(np.diff(free, prepend=False, append=False)).reshape(-1, 2).tolist():
+                if after - first >= search:
+                    heapq.heappush(queue, (first - after, in_item + first, in_text + first))
         search = max(search // 2, min_match) if search > min_match else 0
     return tiles
 
@@ -83,23 +82,20 @@ def _free_windows(tokens: Tokens, free: np.ndarray, width: int) -> tuple[np.ndar
 def _matches(item: Tokens, text: Tokens, item_free: np.ndarray, text_free: np.ndarray, search: int) -> Iterator[Tile]:
     """The unmarked matches of ``search`` tokens or more that extend neither way, checked by their spelling."""
 
-    def agree(in_item: int, in_text: int) -> bool:
-        inside = 0 <= in_item < len(item_free) and 0 <= in_text < len(text_free)
-        unmarked = inside and item_free[in_item] and text_free[in_text]
-        return unmarked and item.spelling(in_item) == text.spelling(in_text)
+    def agree(ours: slice | np.ndarray, theirs: slice | int) -> np.ndarray:
+        return item_free[ours] & text_free[theirs] & (item.hashes[ours] == text.hashes[theirs])
 
     item_starts, item_hashes = _free_windows(item, item_free, search)
     text_starts, text_hashes = _free_windows(text, text_free, search)
-    places = defaultdict(list)
-    for start, value in zip(item_starts.tolist(), item_hashes.tolist()):
-        places[value].append(start)
+    order = np.argsort(item_hashes)
+    values, firsts = np.unique(item_hashes[order], return_index=True)
+    places = dict(zip(values.tolist(), np.split(item_starts[order], firsts[1:])))
 
     hit = np.isin(text_hashes, item_hashes)
     for in_text, value in zip(text_starts[hit].tolist(), text_hashes[hit].tolist()):
-        for in_item in places[value]:
-            if not agree(in_item - 1, in_text - 1):
-                length = 0
-                while agree(in_item + length, in_text + length):
-                    length += 1
-                if length >= search:
-                    yield Tile(in_item, in_text, length)
+        starts = places[value]
+        for in_item in starts[(starts == 0) | (in_text == 0) | ~agree(starts - 1, in_text - 1)].tolist():
+            room = min(len(item_free) - in_item, len(text_free) - in_text)
+            length = int(np.append(agree(slice(in_item, in_item + room), slice(in_text, in_text + room)), 0).argmin())
+            if length >= search and item.spelling(in_item, length) == text.spelling(in_text, length):
+                yield Tile(in_item, in_text, length)
