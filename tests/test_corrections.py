@@ -104,7 +104,7 @@ def test_lookups_neither_lose_nor_multiply_rows(spark, tmp_path):
         (1, 0, 1, "A", "GB", 5, 50, "HO1  1ME", "south", "S2", "S", "area_se"),
         (2, 0, 99, None, "GB", None, None, None, None, None, None, "area_se"),
     ]
-    assert [line["targets"] for line in read_export(exported(tmp_path, "lookup_conflicts"))] == ["A Z"]
+    assert [line["targets"] for line in read_export(exported(tmp_path, "lookup_conflicts"))] == ['["A","Z"]']
     with pytest.raises(DataError, match="1 cells have no population"):
         map_responses(spark, data_dir, Settings(strict=True))
 
