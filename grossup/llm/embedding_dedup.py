@@ -238,7 +238,10 @@ def _verified(pairs: Edges, vectors: np.ndarray, threshold: float) -> Edges:
 
 
 def _recall(nodes: DataFrame, links: DataFrame, width: int, threshold: float, audited_nodes: int) -> float:
-    """The lesser of the audited nodes' mean share of links found, and the share of all their links together."""
+    """The share of the audited nodes' links that were found: the least of its means by link, by node and by group.
+
+    In the last a node counts for less the more links it has, so a mass of copies cannot hide the loss of lone pairs.
+    """
     is_audited = F.pmod("node", max(nodes.count(), 1)) < audited_nodes
     audited = nodes.where(is_audited).select("node", "vector").limit(2 * audited_nodes).toArrow()
     context = nodes.sparkSession.sparkContext
@@ -256,7 +259,8 @@ def _recall(nodes: DataFrame, links: DataFrame, width: int, threshold: float, au
     exact = map_batches(nodes.select("node", "copies", "vector"), count_links, "node long, exact long")
     both = exact.unionByName(links.where(is_audited).drop("other"), allowMissingColumns=True)
     linked = aggregate(both, ["node"], exact="sum(exact)", found="coalesce(sum(links), 0)").where("exact > 0")
-    return linked.selectExpr("least(avg(found / exact), sum(found) / sum(exact), 1D)").first()[0]
+    means = (f"sum(found / exact * {weight}) / sum({weight})" for weight in ("exact", "1", "1 / (exact + 1)"))
+    return linked.selectExpr(f"least({', '.join(means)}, 1D)").first()[0]
 
 
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:

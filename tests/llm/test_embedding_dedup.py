@@ -71,13 +71,14 @@ def test_a_deep_tree_and_crowded_cells_lose_and_double_nothing(spark, at_scale,
 
 
 def test_the_audit_widens_a_poor_index_or_stops_the_job(spark):
-    vectors, poor = mixture(), {"cell_size": 30, "overlap": 1, "min_recall": 0.97}
+    vectors, poor = mixture(), {"cell_size": 30, "overlap": 1, "min_recall": 0.97, "audited_nodes": 3000}
     with pytest.raises(DataError, match="recall"):
         found(spark, vectors, attempts=1, **poor)
     links, _, recall = found(spark, vectors, **poor)
     true_links, _ = brute_force(vectors)
+    links, true_links = links[true_links > 0], true_links[true_links > 0]
     assert recall >= 0.97
-    assert np.mean(links[true_links > 0] / true_links[true_links > 0]) == pytest.approx(recall, abs=0.02)
+    assert np.average(links / true_links, weights=1 / (true_links + 1)) == pytest.approx(recall, abs=0.005)
 
 
 def test_the_job_equals_all_pairs(spark, small_dir):
