@@ -1,6 +1,6 @@
 """The flat proximity graph of one shard of unit vectors, and its search (Subramanya et al., 2019).
 
-Vertices are row numbers. All of a shard's vertices are pruned together, and all its queries step together.
+Vertices are row numbers. All of a shard's vertices are pruned together, and its queries step together in chunks.
 """
 
 from typing import NamedTuple
@@ -9,8 +9,8 @@ import numpy as np
 
 from grossup.llm.batches import offsets_of
 
-# A query in a dense group meets every edge of it, so only this many queries expand at a time.
-QUERIES_PER_EXPANSION = 256
+# A query in a dense group meets every edge of it, so only this many queries step together.
+QUERIES_PER_CHUNK = 256
 
 
 class Edges(NamedTuple):
@@ -50,12 +50,19 @@ def range_search(
     A greedy descent from the medoid keeps the ``beam`` best vertices. The search list then grows for as long as
     it finds any in range. It grows from ``own_vertex`` too, which is -1 for a query that the shard doesn't hold.
     """
-    seeds = _descend(vectors, edges, queries, beam)
-    seeds = np.column_stack([seeds, np.where(own_vertex < 0, seeds[:, 0], own_vertex)])
+    medoid = int(np.argmax(vectors @ vectors.sum(axis=0)))
+    starts, neighbours = _adjacency(edges, len(vectors))
+    outgoing = np.full((len(vectors), max(np.diff(starts).max(), 1)), medoid)
+    outgoing[np.arange(outgoing.shape[1]) < np.diff(starts)[:, None]] = neighbours
     # Inside the range edges are followed both ways, since pruning can leave a vertex without any that lead to it.
-    lists = _adjacency(Edges(np.concatenate(edges), np.concatenate(edges[::-1])), len(vectors))
-    chunks = (slice(first, first + QUERIES_PER_EXPANSION) for first in range(0, len(queries), QUERIES_PER_EXPANSION))
-    return np.vstack([_expand(vectors, lists, queries[chunk], seeds[chunk], floor) for chunk in chunks])
+    both_ways = _adjacency(Edges(np.concatenate(edges), np.concatenate(edges[::-1])), len(vectors))
+
+    def search(first: int) -> np.ndarray:
+        chunk, own = queries[first : first + QUERIES_PER_CHUNK], own_vertex[first : first + QUERIES_PER_CHUNK]
+        best = _descend(vectors, outgoing, medoid, chunk, beam)
+        return _expand(vectors, both_ways, chunk, np.column_stack([best, np.where(own < 0, medoid, own)]), floor)
+
+    return np.vstack([search(first) for first in range(0, len(queries), QUERIES_PER_CHUNK)])
 
 
 def smallest_reachable(edges: Edges, size: int) -> np.ndarray:
@@ -77,14 +84,8 @@ def _adjacency(edges: Edges, size: int) -> tuple[np.ndarray, np.ndarray]:
     return offsets_of(np.bincount(source, minlength=size)), target
 
 
-def _descend(vectors: np.ndarray, edges: Edges, queries: np.ndarray, beam: int) -> np.ndarray:
+def _descend(vectors: np.ndarray, outgoing: np.ndarray, medoid: int, queries: np.ndarray, beam: int) -> np.ndarray:
     """Expand each query's best unexpanded vertex, until its ``beam`` best ones have all been expanded."""
-    medoid = np.argmax(vectors @ vectors.sum(axis=0))
-    starts, neighbours = _adjacency(edges, len(vectors))
-    degrees = np.diff(starts)
-    lists = np.full((len(vectors), max(degrees.max(), 1)), medoid)
-    lists[np.arange(lists.shape[1]) < degrees[:, None]] = neighbours
-
     best, score = np.full((len(queries), beam), medoid), np.full((len(queries), beam), -np.inf, np.float32)
     score[:, 0] = queries @ vectors[medoid]
     unexpanded, seen = np.isfinite(score), np.zeros((len(queries), len(vectors)), bool)
@@ -92,7 +93,7 @@ def _descend(vectors: np.ndarray, edges: Edges, queries: np.ndarray, beam: int)
     while len(active := np.flatnonzero(unexpanded.any(axis=1))):
         place = np.where(unexpanded[active], score[active], -np.inf).argmax(axis=1)
         unexpanded[active, place] = False
-        met = lists[best[active, place]]
+        met = outgoing[best[active, place]]
         is_new = ~seen[active[:, None], met]
         seen[active[:, None], met] = True
         similarity = np.where(is_new, (vectors[met] @ queries[active, :, None])[:, :, 0], -np.inf)
