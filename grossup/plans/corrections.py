@@ -8,11 +8,12 @@ from grossup.functions.predicates import CLEAR
 from grossup.functions.sql import any_of
 from grossup.operators import corrections, lookups, zero_totals
 from grossup.operators.checks import rule_violations
-from grossup.operators.frames import held
+from grossup.operators.frames import held, join_null_safe
 from grossup.plans.run import Run
 from grossup.plans.staging import MAIN_COLUMNS, latest_responses
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small
 
 # Analysts' own figures should add up exactly; this allows only for binary arithmetic.
 CONSTRUCTED_TOLERANCE = 1e-6
@@ -40,9 +41,11 @@ def corrected(run: Run, responses: DataFrame) -> DataFrame:
 def _one_row_per_key(run: Run, rows: DataFrame) -> DataFrame:
     """A constructed row can land on the key of the unreturned form that it stands in for. It displaces that row."""
     constructed_first = Window.partitionBy(*q.ROW_KEY).orderBy(F.desc("is_constructed"), F.xxhash64(*q.ANSWER_COLUMNS))
-    placed = materialise(rows.withColumn("displaced", F.row_number().over(constructed_first) > 1), "placed")
+    shared_keys = materialise(rows.groupBy(*q.ROW_KEY).count().where("count > 1").drop("count"), "shared_keys")
+    rivals, others = (join_null_safe(rows, broadcast_if_small(shared_keys), q.ROW_KEY, how) for how in ("semi", "anti"))
+    placed = materialise(rivals.withColumn("displaced", F.row_number().over(constructed_first) > 1), "placed")
     run.workspace.report_rows("rows_displaced_by_constructions", placed.where("displaced").drop("displaced"))
-    return placed.where("NOT displaced").drop("displaced")
+    return others.unionByName(placed.where("NOT displaced").drop("displaced"))
 
 
 def relocated(run: Run, imputed: DataFrame) -> DataFrame:
