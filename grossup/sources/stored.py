@@ -136,12 +136,11 @@ class StoredTable:
 
 def _move_files(source: Location, target: Location) -> None:
     """Merge one tree into another. Spark names each write's files uniquely, so only subfolders can be in both."""
-    present = set(target.children())
     for name in source.children():
-        if "=" in name and name in present:
-            _move_files(source / name, target / name)
-        elif name not in present:
+        if not (target / name).exists():
             (source / name).move_to(target / name)
+        elif "=" in name:
+            _move_files(source / name, target / name)
 
 
 def _swap_slice(source: Location, target: Location, depth: int, old: Location) -> None:
