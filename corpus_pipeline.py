@@ -3,6 +3,7 @@
 Each stage is ``stage(spark, docs, data_dir)`` and works on all that the one before it kept. All but the
 last return the columns of ``docs``, with ``n_chars`` following a changed text. Null and empty texts go in the
 first stage; every stage also accepts them, repeated rows and empty tables, as its operator describes.
+Long texts are worked on whole. A column of ``docs`` is kept as it is, even if an operator has an output of its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from grossup.llm.decontamination import flag_contaminated
 from grossup.llm.documents import read_table
 from grossup.llm.jobs import token_digests
 from grossup.llm.line_dedup import dedup_lines
-from grossup.llm.quality_rules import apply_quality_rules
+from grossup.llm.quality_rules import QualityLimits, apply_quality_rules
 from grossup.llm.simhash import near_duplicate_groups
 from grossup.sources.scratch import materialise, releasing_scratch
 
@@ -40,10 +41,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines within one edit of an earlier one, and drop documents that this leaves without a word."""
-    deduped = dedup_lines(_packed(docs))
-    emptied = (F.col("n_removed_lines") > 0) & ~F.col("deduped_text").rlike(r"\S")
-    return _with_text(deduped.where(~emptied), "deduped_text")
+    """Remove lines within one edit of an earlier one, and drop documents that this leaves short or depleted.
+
+    The limits are the first stage's. So a near copy goes whole, and is not kept for the few lines that differ.
+    """
+    limits, left = QualityLimits(), F.col("deduped_text")
+    has_words = left.rlike(rf"^\s*+(?:\S++\s*+){{{limits.min_words}}}")
+    has_share = 100.0 * F.length(left) >= float(limits.min_remaining_percent) * F.length("text")
+    stays = (F.col("n_removed_lines") == 0) | (has_words & has_share)
+    return _with_text(dedup_lines(_packed(docs)).where(stays), "deduped_text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
