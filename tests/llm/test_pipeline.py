@@ -51,6 +51,13 @@ def test_each_stage_takes_odd_rows_and_keeps_columns_named_like_its_outputs(spar
     assert name == "bpe_encoding" or {row[column] for row in result for column in clashing} == {7}
 
 
+def test_a_near_copy_of_many_lines_leaves_one_document(spark, data_dir):
+    lines = [prose(25, no) for no in range(8)]
+    texts = [lines, [f"{lines[0]} changed", *lines[1:]], [lines[1], prose(19, 8)], [lines[2], prose(20, 9)]]
+    kept = corpus_pipeline.remove_repeated_lines(spark, documents(spark, map("\n".join, texts)), data_dir)
+    assert [(row.doc_id, row.text) for row in in_order(kept)] == [(0, "\n".join(lines)), (3, prose(20, 9))]
+
+
 def test_what_line_dedup_leaves_of_a_leaked_item_is_still_dropped(spark, data_dir):
     words = LEAKED.split()
     question, answer = " ".join(words[:14]), " ".join(words[14:])
