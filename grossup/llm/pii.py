@@ -20,7 +20,7 @@ from grossup.llm.disclosure import (
 )
 from grossup.llm.documents import attach, keyed_texts
 from grossup.llm.hot_keys import look_up
-from grossup.operators.frames import aggregate
+from grossup.operators.frames import aggregate, with_columns
 from grossup.sources.scratch import materialise, releasing_scratch
 from grossup.sources.sizes import broadcast_if_small
 
@@ -36,6 +36,9 @@ LISTED_KIND, TERM_KIND = "entity", "term"
 REMOVED = "[REMOVED]"
 SPANS = "array<struct<kind:string,start:int,end:int,replacement:string>>"
 
+# A text's terms are checked in place against at most this many forms. With more, all are left to a join.
+SCANNED_FORMS = 256
+
 DIGITS = "regexp_extract_all(value, '[0-9]', 0)"
 LUHN_SUM = f"""aggregate(
     transform(reverse({DIGITS}), (digit, place) -> int(digit) * (1 + place % 2)),
@@ -142,32 +145,33 @@ def _matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     return placed.withColumn("start", F.col("end") - F.length("value")).drop("no", "advance")
 
 
-def _holding(texts: DataFrame, forms: DataFrame) -> DataFrame:
-    """The texts with a term whose ``form`` is in a stored table."""
-    held = texts.select("row_key", F.explode(distinct_terms()).alias("term")).withColumn("form", form_of("term"))
-    holders = look_up(held.drop("term"), forms, ["form"], "row_key").select("row_key").distinct()
-    return texts.join(broadcast_if_small(materialise(holders, "holders")), "row_key")
-
+def _phrases(texts: DataFrame, first_terms: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Runs of as many terms as one of ``sizes``: all that begin with a stored ``form``, and maybe others.
 
-def _phrases(texts: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """Every run of as many terms as one of ``sizes``: its ``start``, ``end`` and lower-case, spaced ``value``."""
-    # Once only first characters are 'x' and each takes four bytes, a term's start can be read off in constant time.
-    marked = F.regexp_replace(F.replace("text", F.lit("x"), F.lit("y")), f"(?<!{TERM_CHARACTER}){TERM_CHARACTER}", "x")
+    Each has its ``start``, ``end``, lower-case and spaced ``value``, and the ``copies`` of its row.
+    """
+    held = texts.select("row_key", F.explode(distinct_terms()).alias("term")).withColumn("form", form_of("term"))
+    found = look_up(held.drop("term"), first_terms, ["form"], "row_key")
+    holders = materialise(aggregate(found, ["row_key"], forms="collect_set(form)"), "holders")
 
-    def starts_in(points: Column) -> Column:
-        places = F.sequence(F.lit(0), F.length("text"))
-        return F.filter(places, lambda at: F.substring(points, 4 * at + 1, 4) == F.lit("x".encode("utf-32-be")))
+    # After the first, each piece is a term with the gap behind it.
+    pieces = F.split(F.concat(F.lit(" "), "text"), f"(?<!{TERM_CHARACTER})(?={TERM_CHARACTER})")
+    terms = F.regexp_extract_all("text", F.lit(TERM), 0)
+    cut = texts.join(broadcast_if_small(holders), "row_key").withColumns({"pieces": pieces, "terms": terms})
+    is_sought = f"size(forms) > {SCANNED_FORMS} OR array_contains(forms, xxhash64(lower(term)))"
+    sought = with_columns(cut, places=f"array_compact(transform(terms, (term, no) -> if({is_sought}, no, NULL)))")
 
-    def runs(size: int) -> str:
-        last, value = f"no + {size - 1}", f"lower(array_join(slice(terms, no + 1, {size}), ' '))"
-        run = f"struct(start, starts[{last}] + length(terms[{last}]) AS end, {value} AS value)"
-        return f"transform(slice(starts, 1, greatest(size(starts) - {size - 1}, 0)), (start, no) -> {run})"
+    def run(size: int) -> str:
+        chars = f"length(array_join(slice(pieces, no + 2, {size - 1}), '') || get(terms, no + {size - 1}))"
+        return f"struct({chars} AS chars, lower(array_join(slice(terms, no + 1, {size}), ' ')) AS value)"
 
-    # As a function's argument the bytes are not copied for each look, as those of a column would be.
-    starts = F.transform(F.array(F.encode(marked, "UTF-32")), starts_in)[0]
-    located = F.struct(F.regexp_extract_all("text", F.lit(TERM), 0).alias("terms"), starts.alias("starts"))
-    placed = texts.select("row_key", F.inline(F.array(located)))
-    return placed.selectExpr("row_key", f"inline(concat({', '.join(map(runs, sizes))}))")
+    previous = "coalesce(get(places, turn - 1), -1)"
+    advance = f"length(array_join(slice(pieces, {previous} + 2, no - {previous}), ''))"
+    step = f"struct(no, {advance} AS advance, array({', '.join(map(run, sizes))}) AS runs)"
+    steps = sought.selectExpr("row_key", f"inline(transform(places, (no, turn) -> {step}))")
+    start = (F.sum("advance").over(Window.partitionBy("row_key").orderBy("no")) - 1).cast("int")
+    placed = aggregate(steps, steps.columns, copies="count(*)").withColumn("start", start).select("*", F.inline("runs"))
+    return placed.dropna(subset="chars").selectExpr("row_key", "start", "start + chars AS end", "value", "copies")
 
 
 def _listed(texts: DataFrame, protected: DataFrame) -> DataFrame:
@@ -176,14 +180,13 @@ def _listed(texts: DataFrame, protected: DataFrame) -> DataFrame:
     spelled = {"value": F.array_join("terms", " "), "size": F.size("terms"), "form": form_of(F.col("terms")[0])}
     entities = materialise(terms.withColumns(spelled).drop("terms"), "protected")
     sizes = [row["size"] for row in entities.select("size").distinct().collect()] or [1]
-    phrases = _phrases(_holding(texts, entities.select("form").distinct()), sizes)
-    found = look_up(phrases, entities.select("value"), ["value"], "row_key").withColumn("kind", F.lit(LISTED_KIND))
-    return aggregate(found, found.columns, copies="count(*)")
+    phrases = _phrases(texts, entities.select("form").distinct(), sizes)
+    return look_up(phrases, entities.select("value"), ["value"], "row_key").withColumn("kind", F.lit(LISTED_KIND))
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame, generalisations: Generalisations) -> DataFrame:
     """Every occurrence of a revealing term, with what it has ``disclosed`` and its ``replacement``."""
-    terms = _phrases(_holding(texts, revealing), [1]).withColumnRenamed("value", "term")
+    terms = _phrases(texts, revealing, [1]).withColumnRenamed("value", "term").drop("copies")
     found = look_up(terms.withColumn("form", form_of("term")), revealing, ["form"], "row_key")
     found = materialise(found.drop("form"), "revealing_terms")
 
@@ -193,7 +196,7 @@ def _term_spans(texts: DataFrame, revealing: DataFrame, generalisations: General
     choices = look_up(rungs, safe, ["form"], "term").unionByName(distinct, allowMissingColumns=True)
     stand_ins = aggregate(choices, ["term"], replacement=f"coalesce(min_by(broader, height), '{REMOVED}')")
     spans = look_up(found, materialise(stand_ins, "stand_ins"), ["term"], "row_key").drop("term")
-    return spans.distinct().withColumn("kind", F.lit(TERM_KIND))
+    return spans.withColumn("kind", F.lit(TERM_KIND))
 
 
 def _with_hidden_before(spans: DataFrame) -> DataFrame:
