@@ -124,7 +124,7 @@ def _whole_parts(rows: DataFrame) -> DataFrame:
 def _cut_parts(rows: DataFrame, long: DataFrame, part_turns: int) -> DataFrame:
     """The parts of the ``long`` conversations, whose turns are numbered by a range sort."""
     # Where a row was read tells masses of equal rows apart, so that the sort can cut them too.
-    theirs = look_up(rows.withColumn("origin", F.spark_partition_id()), long, ["conversation"], "origin")
+    theirs = look_up(rows, long, ["conversation"], "turn").withColumn("origin", F.spark_partition_id())
     numbered = rank_within(materialise(theirs, "long_turns"), ["conversation"], ["turn", "role", "text", "origin"])
     worded = numbered.withColumn("wording", F.sha2("text", 256))
     marked = with_group_measures(worded, ["conversation", "role", "wording"], "value_rank", first="min(value_rank)")
