@@ -73,6 +73,11 @@ class ClassModel:
     transitions: np.ndarray
     class_mass: np.ndarray
 
+    # The passes of exchange, what further moves could still add to a token's log likelihood, and if that is little.
+    passes: int
+    remaining_gain: float
+    converged: bool
+
     @releasing_scratch
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens``, ``n_known``, the log10 probability ``score`` and ``perplexity``.
@@ -160,10 +165,20 @@ class ClassModel:
         return attach(docs, sums.dropDuplicates(["row_key"]), outputs)
 
 
-def fit_class_model(docs: DataFrame, classes: int = 32, passes: int = 6, listed_words: int = 200_000) -> ClassModel:
-    """Count all of ``docs``, and cluster its words into ``classes`` by up to ``passes`` of exchange.
-
-    Every word that occurs more often than there are classes moves on its own.
+def fit_class_model(
+    docs: DataFrame,
+    classes: int = 32,
+    passes: int | None = None,
+    listed_words: int = 200_000,
+    count_floor: int | None = None,
+    tolerance: float = 0.02,
+) -> ClassModel:
+    """Count all of ``docs``, and cluster its words into ``classes`` by exchange.
+
+    The exchange ends when all words' best moves together promise at most ``tolerance`` nats a token, which is
+    about that share of the perplexity, or after ``passes`` if given. The model says whether it has ``converged``.
+    Every word that occurs more often than ``count_floor`` moves on its own: with 0 all do, and by default those
+    that occur more often than there are classes.
     Tasks hold the counts and units of at most ``listed_words``, and the rest are joined, with the same result.
     Emissions are smoothed by adding one, with room in each class for an unknown word, and transitions
     by Witten-Bell interpolation with the classes' own shares.
@@ -172,12 +187,13 @@ def fit_class_model(docs: DataFrame, classes: int = 32, passes: int = 6, listed_
     by spelling. A model of no documents gives each token the probability of one class.
     """
     texts = docs.select(whole_text().alias("text"))
-    vocabulary = _vocabulary(texts, classes)
+    vocabulary = _vocabulary(texts, classes if count_floor is None else count_floor)
     lexicon = _most_frequent(vocabulary, listed_words)
     tokens, clustered = vocabulary.selectExpr("coalesce(sum(n), 0)", "count(unit)").first()
     blocks = max(tokens // TOKENS_PER_BLOCK, docs.sparkSession.sparkContext.defaultParallelism)
     bigrams = _bigrams(texts, vocabulary, lexicon, blocks)
-    class_of, class_bigrams = exchange_clusters(bigrams, ENDING_UNITS + clustered, classes, passes, blocks)
+    clustering = exchange_clusters(bigrams, ENDING_UNITS + clustered, classes, blocks, tolerance, passes)
+    class_of, class_bigrams = clustering.class_of, clustering.counts
 
     def count_members(words: pa.Array, own_units: pa.Array) -> tuple:
         return np.unique(class_of[_units(words, own_units)], return_counts=True)
@@ -198,6 +214,9 @@ def fit_class_model(docs: DataFrame, classes: int = 32, passes: int = 6, listed_
         class_of=class_of,
         transitions=(class_bigrams + novelty * shares) / (class_bigrams.sum(axis=1, keepdims=True) + novelty),
         class_mass=class_tokens + class_words + 1,
+        passes=clustering.passes,
+        remaining_gain=float(clustering.remaining_gain),
+        converged=bool(clustering.converged),
     )
 
 

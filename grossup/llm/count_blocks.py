@@ -1,12 +1,19 @@
 """Exact counts of very many integer keys, held as compressed arrays, since a row for each would dwarf the corpus."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from grossup.llm.batches import map_batches, scrambled
+from grossup.llm.batches import bound_batches, scrambled
+
+# A task adds up this many entries before it deals them into at most this many parts, so parts never become tiny.
+ENTRIES_PER_DEAL = 1 << 19
+PARTS_PER_DEAL = 512
+
+BLOCK = "steps binary, counts binary"
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -33,25 +40,43 @@ def entries_of(steps: bytes, counts: bytes) -> tuple[np.ndarray, np.ndarray]:
 def sum_in_blocks(rows: DataFrame, entries: Callable[..., tuple], blocks: int, low_bits: int = 0) -> DataFrame:
     """Add up the keys and counts that ``entries`` returns for each row, into a row per block for ``entries_of``.
 
-    Keys that differ only in their ``low_bits`` share a block.
+    Keys that differ only in their ``low_bits`` share a block. Very many blocks are reached in several shuffles,
+    each into narrower ranges of them.
     """
 
-    def deal(*columns: pa.Array) -> tuple:
-        parts = []
-        for row in zip(*columns):
-            keys, counts = _summed(*entries(*(value.as_py() for value in row)))
-            block = (scrambled(keys >> low_bits) % blocks).astype(np.min_scalar_type(blocks))
-            members = np.split(np.argsort(block, kind="stable"), np.cumsum(np.bincount(block)))
-            parts += [(no, *_packed(keys[at], counts[at])) for no, at in enumerate(members) if len(at)]
-        return tuple([part[column] for part in parts] for column in range(3))
-
     def merge(parts: pa.Table) -> pa.Table:
         held = map(entries_of, parts["steps"].to_pylist(), parts["counts"].to_pylist())
         steps, counts = _packed(*_summed(*map(np.concatenate, zip(*held))))
         return pa.table({"steps": [steps], "counts": [counts]})
 
-    schema = "steps binary, counts binary"
-    return map_batches(rows, deal, f"block int, {schema}").groupBy("block").applyInArrow(merge, schema)
+    bound_batches(rows.sparkSession)
+    for level in range(math.ceil(math.log(blocks, PARTS_PER_DEAL)) - 1, 0, -1):
+        ranges = _dealt(rows, entries, blocks, low_bits, PARTS_PER_DEAL**level)
+        rows, entries = ranges.hint("rebalance", "block").sortWithinPartitions("block").drop("block"), entries_of
+    return _dealt(rows, entries, blocks, low_bits, 1).groupBy("block").applyInArrow(merge, BLOCK)
+
+
+def _dealt(rows: DataFrame, entries: Callable[..., tuple], blocks: int, low_bits: int, span: int) -> DataFrame:
+    """The rows' entries in parts, each for one range of ``span`` blocks."""
+
+    def parts(held: list[tuple]) -> pa.RecordBatch:
+        keys, counts = _summed(*map(np.concatenate, zip(*held)))
+        block = (scrambled(keys >> low_bits) % blocks // span).astype(np.min_scalar_type(blocks))
+        members = np.split(np.argsort(block, kind="stable"), np.cumsum(np.bincount(block)))
+        dealt = [(no, *_packed(keys[at], counts[at])) for no, at in enumerate(members) if len(at)]
+        return pa.record_batch(list(map(pa.array, zip(*dealt))), ["block", "steps", "counts"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for row in (row for batch in batches for row in zip(*batch.columns)):
+            held.append(entries(*(value.as_py() for value in row)))
+            if (size := size + len(held[-1][0])) >= ENTRIES_PER_DEAL:
+                yield parts(held)
+                held, size = [], 0
+        if size:
+            yield parts(held)
+
+    return rows.mapInArrow(deal, f"block long, {BLOCK}")
 
 
 def _packed(keys: np.ndarray, counts: np.ndarray) -> tuple[bytes, bytes]:

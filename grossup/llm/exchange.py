@@ -1,35 +1,77 @@
 """Exchange clustering: moving words between classes to raise the likelihood of a class bigram model.
 
 The gain of a move is that of Martin, Liermann and Ney (1998). As in Uszkoreit and Brants (2008), tasks weigh
-the moves of a share of the words at once, and the class counts are then made afresh.
+the moves of all words at once, a share of the moves is made, and the class counts are then made afresh.
 """
 
+import logging
 from collections.abc import Iterator
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from grossup.errors import SettingsError
 from grossup.llm.batches import map_batches, scrambled
 from grossup.llm.count_blocks import entries_of, pack, sum_in_blocks, unpack
 from grossup.operators.frames import aggregate
-from grossup.sources.scratch import materialise
+from grossup.sources.scratch import materialise, releasing_scratch
+
+log = logging.getLogger("grossup")
 
 # The key of a pair of units has the second in this many low bits.
 UNIT_BITS = 32
 LOW_UNIT = (1 << UNIT_BITS) - 1
 
+# The units' classes are broadcast, at a byte a unit for up to 256 classes.
+MAX_CLASS_BYTES = 256 << 20
+
+UNITS_PER_ROW = 512
+
+# A unit is heavy if it has this share of the tokens of an average class.
+HEAVY_SHARE = 1 / 16
+
+# From arbitrary classes, all units may move together for this many passes.
+JOINT_PASSES = 2
+
+
+class Clustering(NamedTuple):
+    """Each unit's class, the counts of class bigrams, and how far the exchange came.
+
+    ``remaining_gain`` is what all units' best moves, each made alone, would add to the log likelihood of a token.
+    """
+
+    class_of: np.ndarray
+    counts: np.ndarray
+    passes: int
+    remaining_gain: float
+    converged: bool
+
 
+class Moves(NamedTuple):
+    units: np.ndarray
+    classes: np.ndarray
+    gain: float
+
+
+@releasing_scratch
 def exchange_clusters(
-    bigrams: DataFrame, units: int, classes: int, passes: int, blocks: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and the counts of class bigrams.
+    bigrams: DataFrame, units: int, classes: int, blocks: int, tolerance: float, passes: int | None = None
+) -> Clustering:
+    """Exchange until the remaining gain is within ``tolerance``, or else for ``passes`` if these are limited.
 
     ``bigrams`` has blocks of counts of pairs of units, numbered below ``units``. The units are dealt into
-    ``blocks``, each with all its neighbours, so that tasks share only the classes: a byte a unit, for up to 256.
-    Moves made at once can undo each other's gain. A pass that does not raise the likelihood is
-    dropped, and half as many units move from then on.
+    ``blocks``, each with all its neighbours, so that tasks share only the classes.
+
+    Moves made at once can undo each other's gain, above all when light units follow a heavy neighbour that is
+    itself leaving. So a pass moves one kind, whichever promises more. A pass that does not raise the likelihood is
+    dropped, and half as many of that kind move next time.
     """
+    class_type = np.min_scalar_type(classes - 1)
+    if units * class_type.itemsize > MAX_CLASS_BYTES:
+        raise SettingsError(f"the classes of {units} words are too large to broadcast; raise the count floor")
 
     def both_sides(*block: bytes) -> tuple:
         pairs, counts = entries_of(*block)
@@ -39,94 +81,129 @@ def exchange_clusters(
     # However frequent a unit is, it has at most one entry for each unit on each side.
     neighbours = materialise(sum_in_blocks(bigrams, both_sides, blocks, UNIT_BITS), "neighbours")
 
-    class_of = np.resize(np.arange(classes, dtype=np.min_scalar_type(classes - 1)), units)
-    counts = _class_bigrams(neighbours, class_of, classes)
-    stride = 1
-    for turn in range(passes):
-        proposed = _after_best_moves(neighbours, class_of, counts, stride, turn)
-        if stride == 1 and np.array_equal(proposed, class_of):
-            break
-        recounted = _class_bigrams(neighbours, proposed, classes)
+    class_of = np.resize(np.arange(classes, dtype=class_type), units)
+    contexts, counts = _surveyed(neighbours, class_of, classes)
+    offers, strides = _best_moves(contexts, counts), {False: 2, True: 1}
+    for turn in count():
+        remaining = sum(moves.gain for moves in offers.values()) / max(counts.sum(), 1)
+        if remaining <= tolerance or turn == passes:
+            log.info("exchange clustering: %d units, %d passes, remaining gain %.4f", units, turn, remaining)
+            return Clustering(class_of, counts, turn, remaining, remaining <= tolerance)
+
+        due = max(offers, key=lambda is_heavy: offers[is_heavy].gain / strides[is_heavy])
+        proposed = class_of.copy()
+        for is_heavy, stride in (dict.fromkeys(offers, 1) if turn < JOINT_PASSES else {due: strides[due]}).items():
+            moves = offers[is_heavy]
+            drawn = np.argsort(scrambled(turn << UNIT_BITS | moves.units))[::stride]
+            proposed[moves.units[drawn]] = moves.classes[drawn]
+        contexts, recounted = _surveyed(neighbours, proposed, classes)
         if log_likelihood(recounted) > log_likelihood(counts):
-            class_of, counts = proposed, recounted
+            class_of, counts, offers = proposed, recounted, _best_moves(contexts, recounted)
+            strides[due] = max(strides[due] // 2, 1 if due else 2)
+        elif strides[due] > 2 * len(offers[due].units):
+            # A single move has failed, so what these promise is only rounding.
+            del offers[due]
         else:
-            stride *= 2
-    return class_of, counts
+            strides[due] *= 2
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _growth(held: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(held + added) - _n_log_n(held)
+
+
 def log_likelihood(counts: np.ndarray) -> float:
     """The part of the training text's log likelihood that depends on the classes."""
     return _n_log_n(counts).sum() - _n_log_n(counts.sum(axis=0)).sum() - _n_log_n(counts.sum(axis=1)).sum()
 
 
-def best_class(counts: np.ndarray, current: int, after: np.ndarray, before: np.ndarray, doubled: float) -> int:
-    """Where a unit does most for the likelihood, given how often each class comes ``after`` and ``before`` it.
+def move_gains(
+    counts: np.ndarray, current: np.ndarray, after: np.ndarray, before: np.ndarray, doubled: np.ndarray
+) -> np.ndarray:
+    """For each unit and class, what moving just that unit there adds to the log likelihood.
 
-    These leave out the times that it is ``doubled``, following itself. On a tie it stays.
+    A unit has its ``current`` class, and a row of how often each class comes ``after`` and ``before`` it.
+    These leave out the times that it is ``doubled``, following itself.
     """
-    rest = counts.copy()
-    rest[current] -= after
-    rest[:, current] -= before
-    rest[current, current] -= doubled
-
-    def growth(held: np.ndarray, added: np.ndarray | float) -> np.ndarray:
-        return _n_log_n(held + added) - _n_log_n(held)
-
-    following, preceding, within = after > 0, before > 0, rest.diagonal()
-    gain = growth(rest[:, following], after[following]).sum(axis=1)
-    gain += growth(rest[preceding].T, before[preceding]).sum(axis=1)
-    gain += growth(within, after + before + doubled) - growth(within, after) - growth(within, before)
-    gain -= growth(rest.sum(axis=1) + before, after.sum() + doubled)
-    gain -= growth(rest.sum(axis=0) + after, before.sum() + doubled)
-    return int(gain.argmax()) if gain.max() > gain[current] + 1e-6 else current
-
-
-def _contexts(columns: tuple[pa.Array, ...], class_of: np.ndarray, classes: int) -> Iterator[tuple]:
-    """For each block of neighbours: its units, the classes after and before each, and how often each follows itself."""
-    for steps, counts in zip(*columns):
-        keys, counts = entries_of(steps.as_py(), counts.as_py())
-        unit, other = keys >> UNIT_BITS, keys & LOW_UNIT
-        is_first = np.diff(unit, prepend=-1) > 0
-        members, row = unit[is_first], np.cumsum(is_first) - 1
-        side = 2 * row + (other >= len(class_of))
-        around = np.bincount(side * classes + class_of.take(other, mode="wrap"), counts, len(members) * 2 * classes)
-        around = around.reshape(-1, 2, classes)
-        doubled = np.bincount(row[unit == other], counts[unit == other], len(members))
-        around[np.arange(len(members)), :, class_of[members]] -= doubled[:, None]
-        yield members, around[:, 0], around[:, 1], doubled
-
-
-def _class_bigrams(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> np.ndarray:
-    def partial_counts(*columns: pa.Array) -> tuple:
-        partial = np.zeros((classes, classes))
-        for members, after, _, doubled in _contexts(columns, class_of, classes):
-            np.add.at(partial, class_of[members], after)
-            partial += np.diag(np.bincount(class_of[members], doubled, classes))
-        return np.flatnonzero(partial), partial[partial > 0]
-
-    cells = aggregate(map_batches(neighbours, partial_counts, "cell long, n double"), ["cell"], n="sum(n)").toArrow()
-    return np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), classes**2).reshape(classes, classes)
-
-
-def _after_best_moves(
-    neighbours: DataFrame, class_of: np.ndarray, counts: np.ndarray, stride: int, turn: int
-) -> np.ndarray:
-    """The classes once one unit in ``stride`` has made its best move."""
-
-    def choose(*columns: pa.Array) -> tuple:
-        movers, choices = [], []
-        for block in _contexts(columns, class_of, len(counts)):
-            due = scrambled(block[0]) % stride == turn % stride
-            contexts = zip(*(values[due] for values in block))
-            movers.append(pack(block[0][due]))
-            choices.append(pack(np.array([best_class(counts, class_of[unit], *rest) for unit, *rest in contexts])))
-        return movers, choices
-
-    proposed = class_of.copy()
-    for movers, chosen in map_batches(neighbours, choose, "movers binary, chosen binary").collect():
-        proposed[unpack(movers)] = unpack(chosen)
-    return proposed
+
+    def along_rows(cells: np.ndarray, own: np.ndarray, crossing: np.ndarray) -> np.ndarray:
+        unit, other = np.nonzero(own)
+        added, rest, at_home = own[unit, other], cells.T[other], other == current[unit]
+        rest[at_home] -= crossing[unit[at_home]]
+        rest[np.arange(len(unit)), current[unit]] -= added + at_home * doubled[unit]
+        sums, firsts = np.zeros(own.shape), np.flatnonzero(np.diff(unit, prepend=-1))
+        sums[unit[firsts]] = np.add.reduceat(_growth(rest, added[:, None]), firsts)
+        return sums
+
+    home, own_cell = current[:, None] == np.arange(len(counts)), after + before + doubled[:, None]
+    within = counts.diagonal() - home * own_cell
+    gain = along_rows(counts, after, before) + along_rows(counts.T, before, after)
+    gain += _growth(within, own_cell) - _growth(within, after) - _growth(within, before)
+    for totals, side in ((counts.sum(axis=1), after), (counts.sum(axis=0), before)):
+        tokens = (side.sum(axis=1) + doubled)[:, None]
+        gain -= _growth(totals - home * tokens, tokens)
+    return gain - gain[home][:, None]
+
+
+def _contexts(steps: bytes, counts: bytes, class_of: np.ndarray, classes: int) -> Iterator[tuple]:
+    """A block of neighbours as rows of some units each: their packed context, and their part of the class bigrams.
+
+    A unit's context is its number, its class, how often it follows itself, and the classes after and before it.
+    """
+    keys, counts = entries_of(steps, counts)
+    unit, other = keys >> UNIT_BITS, keys & LOW_UNIT
+    is_first = np.diff(unit, prepend=-1) > 0
+    members, row = unit[is_first], np.cumsum(is_first) - 1
+    side = 2 * row + (other >= len(class_of))
+    around = np.bincount(side * classes + class_of.take(other, mode="wrap"), counts, len(members) * 2 * classes)
+    around, doubled = around.reshape(-1, 2, classes), np.bincount(row, counts * (unit == other))
+
+    for first in range(0, len(members), UNITS_PER_ROW):
+        some, partial = slice(first, first + UNITS_PER_ROW), np.zeros((classes, classes))
+        current, theirs = class_of[members[some]], around[some]
+        np.add.at(partial, current, theirs[:, 0])
+        theirs[np.arange(len(current)), :, current] -= doubled[some, None]
+        context = np.column_stack([members[some], current, doubled[some], theirs.reshape(len(current), -1)])
+        yield pack(context.ravel()), partial.ravel()
+
+
+def _surveyed(neighbours: DataFrame, class_of: np.ndarray, classes: int) -> tuple[DataFrame, np.ndarray]:
+    """The units' stored contexts under these classes, and the counts of class bigrams."""
+    shared = neighbours.sparkSession.sparkContext.broadcast(class_of)
+
+    def survey(steps: pa.Array, counts: pa.Array) -> tuple:
+        blocks = zip(steps.to_pylist(), counts.to_pylist())
+        return tuple(zip(*(row for block in blocks for row in _contexts(*block, shared.value, classes))))
+
+    contexts = materialise(map_batches(neighbours, survey, "context binary, partial array<double>"), "contexts")
+    shared.destroy()
+    cells = aggregate(contexts.selectExpr("posexplode(partial) AS (cell, n)"), ["cell"], n="sum(n)").toArrow()
+    counts = np.bincount(cells["cell"].to_numpy(), cells["n"].to_numpy(), classes**2)
+    return contexts.select("context"), counts.reshape(classes, classes)
+
+
+def _best_moves(contexts: DataFrame, counts: np.ndarray) -> dict[bool, Moves]:
+    """The best move of each unit that has one, by whether the unit is heavy. On a tie a unit stays."""
+
+    def choose(packed: pa.Array) -> tuple:
+        offers = []
+        for context in packed.to_pylist():
+            heads, after, before = np.hsplit(unpack(context).reshape(-1, 3 + 2 * len(counts)), [3, 3 + len(counts)])
+            unit, current, doubled = heads.T
+            gains = move_gains(counts, current, after, before, doubled)
+            best, heavy = gains.max(axis=1), after.sum(axis=1) + doubled > HEAVY_SHARE * counts.sum() / len(counts)
+            for is_heavy in (False, True):
+                moves = (best > 1e-6) & (heavy == is_heavy)
+                offers.append((is_heavy, pack(unit[moves]), pack(gains[moves].argmax(axis=1)), best[moves].sum()))
+        return tuple(zip(*offers))
+
+    rows = map_batches(contexts, choose, "is_heavy boolean, units binary, classes binary, gain double").collect()
+
+    def of_kind(is_heavy: bool) -> Moves:
+        units, classes, gains = zip(*(row[1:] for row in rows if row.is_heavy == is_heavy))
+        return Moves(np.concatenate(list(map(unpack, units))), np.concatenate(list(map(unpack, classes))), sum(gains))
+
+    return {is_heavy: of_kind(is_heavy) for is_heavy in sorted({row.is_heavy for row in rows if row.gain})}

@@ -7,9 +7,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from grossup.llm import jobs
+from grossup.llm import count_blocks, jobs
 from grossup.llm.class_lm import END, fit_class_model
-from grossup.llm.exchange import best_class, log_likelihood
+from grossup.llm.exchange import log_likelihood, move_gains
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, stored
 
 
@@ -27,9 +27,26 @@ def test_the_best_move_is_that_of_recounting_for_every_class(seed):
         return membership.T @ bigrams @ membership
 
     after, before = (np.bincount(class_of[1:], side[1:], 4) for side in (bigrams[0], bigrams[:, 0]))
-    chosen = best_class(class_counts(class_of[0]), class_of[0], after, before, bigrams[0, 0])
-    likelihoods = [log_likelihood(class_counts(candidate)) for candidate in range(4)]
-    assert likelihoods[chosen] == pytest.approx(max(likelihoods))
+    (gains,) = move_gains(class_counts(class_of[0]), class_of[:1], after[None], before[None], bigrams[0, :1])
+    likelihoods = np.array([log_likelihood(class_counts(candidate)) for candidate in range(4)])
+    assert gains == pytest.approx(likelihoods - likelihoods[class_of[0]])
+
+
+def test_without_floor_or_tolerance_no_word_is_left_with_a_better_class(spark, monkeypatch):
+    monkeypatch.setattr(count_blocks, "PARTS_PER_DEAL", 3)
+    texts = ["the cat sat", "a dog ran", "the dog sat", "a cat ran", "the bird flew"]
+    model = fit_class_model(documents(spark, texts), classes=3, count_floor=0, tolerance=0)
+    class_of = {row.word: model.class_of[row.unit] for row in model.vocabulary.collect()}
+
+    def likelihood(classes: dict[str, int]) -> float:
+        sequence, counts = [classes[token] for text in texts for token in tokens(text)], np.zeros((3, 3))
+        np.add.at(counts, (np.roll(sequence, 1), sequence), 1)
+        return log_likelihood(counts)
+
+    assert model.converged and model.passes > 0
+    moved = (likelihood(class_of | {word: other}) for word in class_of for other in range(3))
+    assert max(moved) == pytest.approx(likelihood(class_of))
+    assert not fit_class_model(documents(spark, texts), classes=3, count_floor=0, passes=0).converged
 
 
 def test_classes_learn_a_grammar_and_scores_follow_the_model(spark, at_scale):
