@@ -9,11 +9,10 @@ from pyspark.sql import functions as F
 from grossup import questionnaire as q
 from grossup.functions.sql import all_of, any_of, is_in, quoted
 from grossup.functions.text import is_blank, read_flag, read_integer, standard_formtype
-from grossup.operators.frames import aggregate, with_columns
+from grossup.operators.frames import aggregate, join_spread, with_columns
 from grossup.operators.weights import CALIBRATION_WEIGHT, DESIGN_WEIGHT, SAMPLE_TALLIES, WEIGHTS
 from grossup.sources.input_schemas import UNREADABLE, InputSchema
 from grossup.sources.schemas import require_columns
-from grossup.sources.sizes import broadcast_if_small
 
 POPULATION = ("uni_count", "uni_employment")
 
@@ -75,6 +74,7 @@ def read_for_weighting(
     cell = ", ".join(f"{text[role]} AS {role}" for role in ("survey_year", "survey_type", "cellnumber"))
     read = rows.selectExpr(
         "struct(*) AS original",
+        f"array({text['reference']}, {text['instance']}) AS row_key",
         f"struct({cell}) AS cell",
         f"{weighted} AS weighted",
         f"{returned} AND {target} IS NOT NULL AS returned",
@@ -106,7 +106,7 @@ def sample_weights(read: DataFrame) -> DataFrame:
 
 def weighted_rows(read: DataFrame, cells: DataFrame) -> DataFrame:
     """The original rows with their ``unreadable_columns`` and both weights, which are null if there are any."""
-    paired = read.join(broadcast_if_small(cells.select("cell", *WEIGHTS)), "cell", "left")
+    paired = join_spread(read, cells.select("cell", *WEIGHTS), ["cell"], ["row_key"], "left")
     row = F.col("original").withField("unreadable_columns", F.col(UNREADABLE)["column_name"])
     for weight in WEIGHTS:
         own = F.when(F.expr("weighted AND NOT outlier"), F.col(weight))

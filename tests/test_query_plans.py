@@ -1,14 +1,18 @@
 """Properties of the physical plans that decide whether a job scales."""
 
 import re
+from dataclasses import astuple
 
 import pytest
 
+from grossup.operators import file_weights, zero_totals
 from grossup.operators.imputation.prepare import prepare_long_forms
 from grossup.plans.estimation import Estimate
 from grossup.plans.quality import identity_violations
 from grossup.plans.run import Run
 from grossup.plans.staging import latest_responses, response_rate
+from grossup.settings import Settings
+from grossup.sources import snapshot
 
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "SinglePartition", "Window")
 
@@ -34,3 +38,25 @@ def test_the_wide_steps_use_only_equi_joins_and_aggregates(spark, small_dir, pla
 def test_scans_read_only_what_is_needed(spark, small_dir, plan):
     assert set(re.findall(r"ReadSchema: (.*)", plan(response_rate(spark, small_dir)))) == {"struct<reference:bigint>"}
     assert re.search(r"PushedFilters: .*In\(status", plan(identity_violations(spark, small_dir)))
+
+
+def test_open_staging_and_file_weights_gather_no_unit_or_cell(spark, small_dir, plan, at_scale):
+    cells = spark.range(9).selectExpr(*(f"string(id) AS {name}" for name in astuple(file_weights.WeightColumns())))
+    read = file_weights.read_for_weighting(cells)
+    staged = latest_responses(Run(spark, small_dir, Settings(open_questionnaire=True)))
+    for text in map(plan, (staged, file_weights.weighted_rows(read, file_weights.sample_weights(read)))):
+        assert [operator for operator in (*UNWANTED, "BroadcastExchange") if operator in text] == []
+
+
+def test_all_passes_over_zero_totals_are_one_scan(spark, small_dir, plan):
+    frozen = Run(spark, small_dir).frozen
+    for text in map(plan, (zero_totals.filled_cells(frozen), zero_totals.fill_zero_parts(frozen, passes=None))):
+        assert text.count("ReadSchema") == 1 and "Exchange" not in text
+
+
+def test_a_document_is_read_and_parsed_once(spark, tmp_path, plan, monkeypatch):
+    plans, store = [], snapshot.materialise
+    monkeypatch.setattr(snapshot, "materialise", lambda rows, label: plans.append(plan(rows)) or store(rows, label))
+    (tmp_path / "empty.json").write_text('{"contributors": [], "responses": []}')
+    snapshot.read_documents(spark, str(tmp_path))
+    assert [(text.count("ReadSchema"), text.count("from_json(")) for text in plans] == [(1, 1)]
