@@ -21,6 +21,7 @@ from grossup.plans import (
     historic,
     imputation,
     mapping,
+    new_questions,
     own_files,
     publication,
     quality,
@@ -44,6 +45,7 @@ JOB_MODULES = (
     historic,
     imputation,
     estimation,
+    new_questions,
     publication,
     full_run,
     comparison,
@@ -107,6 +109,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--trim", type=int, nargs=3, metavar=("LOWER_PERCENT", "UPPER_PERCENT", "THRESHOLD"))
     parser.add_argument("--least-ratios", type=int)
     parser.add_argument("--expansion-donors", type=int)
+    parser.add_argument("--least-donors", type=int)
     parser.add_argument("--outputs", nargs="*", help="the files that a whole run writes")
     parser.add_argument(
         "--existing", choices=EXISTING_CHOICES, help="what curated_statistics does with finished tables"

@@ -10,7 +10,7 @@ EXISTING_CHOICES = ("refuse", "reuse", "replace")
 
 # No stage table depends on these.
 INCIDENTAL_SETTINGS = frozenset(
-    """folder layout_folder year run run_date outputs existing seed strict
+    """folder layout_folder year run run_date outputs existing seed strict least_donors
     stream_batch_bytes state_partitions""".split()
 )
 
@@ -61,6 +61,7 @@ class Settings:
         trim: Trimming of class means and growth links.
         least_ratios: A growth link needs this many ratios after trimming, or it is 1.
         expansion_donors: A class needs more positive donors than this to expand its short forms itself.
+        least_donors: A class needs this many answers to a new question to impute its missing ones itself.
         open_questionnaire: Keep the answers to undeclared questions through staging, frozen versions and reviews.
         check_postcodes: When staging, blank the postcodes that the directory doesn't list.
         use_backdata: Carry last period's rows forward for non-responders.
@@ -92,6 +93,7 @@ class Settings:
     trim: Trim = Trim()
     least_ratios: int = 3
     expansion_donors: int = 3
+    least_donors: int = 3
     open_questionnaire: bool = False
     check_postcodes: bool = True
     use_backdata: bool = True
@@ -120,6 +122,8 @@ class Settings:
             raise SettingsError(f"run must be positive, not {self.run}")
         if self.least_ratios < 1 or self.expansion_donors < 0 or self.seed < 0:
             raise SettingsError("least_ratios must be positive, and expansion_donors and seed must not be negative")
+        if self.least_donors < 1:
+            raise SettingsError(f"least_donors must be positive, not {self.least_donors}")
         if any(size < 1 for size in (self.stream_batch_bytes, self.state_partitions or 1)):
             raise SettingsError("a stream's batch size and partitions must be positive")
         if self.existing not in EXISTING_CHOICES:
