@@ -6,18 +6,19 @@ eigensolver sums the centred products XᵀXQ of all blocks, at a cost linear in
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grossup.errors import SettingsError
+from grossup.errors import DataError, SettingsError
 from grossup.llm.batches import as_lists, map_batches, with_computed
 from grossup.llm.subspace import leading_eigenpairs
 from grossup.llm.vectors import as_matrix, is_finite
+from grossup.sources.files import Location
 from grossup.sources.scratch import materialise
 from grossup.sources.sizes import measured_bytes
 
@@ -67,6 +68,20 @@ class Whitening:
 
         return with_computed(rows, project, "whitened array<double>", F.when(_fits(len(mean)), F.col("embedding")))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the fit to a new JSON file, so that later vectors, such as queries, can be put in the same space."""
+        Location(spark, path).write_json({name: np.asarray(value).tolist() for name, value in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        """The fit that ``save`` wrote, bit for bit. A file that is missing, cut off or of another kind is an error."""
+        saved = Location(spark, path).read_json()
+        if not isinstance(saved, dict) or set(saved) != {field.name for field in fields(cls)}:
+            raise DataError(f"{path} holds no whitening")
+        total, variances = np.array(saved.pop("total")), np.array(saved.pop("variances"))
+        axes = np.reshape(saved.pop("axes"), (len(total), len(variances)))
+        return cls(total=total, axes=axes, variances=variances, **saved)
+
 
 def fit_whitening(rows: DataFrame, components: int = 16, tolerance: float = 1e-13) -> Whitening:
     """Find the leading principal axes of the distinct vectors in ``embedding``, dividing covariances by their number.

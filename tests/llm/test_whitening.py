@@ -6,9 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from grossup.errors import DataError
 from grossup.llm import jobs, whitening
 from grossup.llm.subspace import leading_eigenpairs
-from grossup.llm.whitening import fit_whitening
+from grossup.llm.whitening import Whitening, fit_whitening
 from tests.llm.corpus import in_order, stored, table
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -81,3 +82,25 @@ def test_there_are_only_as_many_axes_as_have_variance(spark, vectors, expected):
     rows = table(spark, SCHEMA, enumerate(vectors))
     result = in_order(fit_whitening(rows).apply(rows), "vec_id")
     assert [row.whitened and [round(value, 9) for value in row.whitened] for row in result] == expected
+
+
+@pytest.mark.parametrize("fitted", [0, 1, 40])
+def test_a_saved_fit_whitens_later_vectors_alike(spark, tmp_path, fitted):
+    vectors, path = np.random.default_rng(3).standard_normal((50, 6)) + 1e6, tmp_path / "whitening.json"
+    model, later = fit_whitening(table(spark, SCHEMA, enumerate(vectors[:fitted]))), vectors[40:]
+    model.save(spark, str(path))
+    loaded = Whitening.load(spark, str(path))
+    assert all(np.array_equal(value, vars(loaded)[name]) for name, value in vars(model).items())
+
+    whitened = [row.whitened for row in in_order(loaded.apply(table(spark, SCHEMA, enumerate(later))), "vec_id")]
+    if fitted > 1:
+        # With every axis kept, a whitened vector's length is its Mahalanobis distance from the fitted ones.
+        centred, covariance = later - vectors[:fitted].mean(axis=0), np.cov(vectors[:fitted].T, bias=True)
+        distances = np.einsum("ij,ji->i", centred, np.linalg.solve(covariance, centred.T))
+        np.testing.assert_allclose(np.square(whitened).sum(axis=1), distances, rtol=1e-7)
+    else:
+        assert whitened == [[] if fitted else None] * len(later)
+
+    (tmp_path / "cut.json").write_text(path.read_text()[:-5])
+    with pytest.raises(DataError, match="cut.json holds no whitening"):
+        Whitening.load(spark, str(tmp_path / "cut.json"))
