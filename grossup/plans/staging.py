@@ -12,6 +12,7 @@ from grossup.operators import open_questions, staging
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.inputs import SNAPSHOT
+from grossup.sources.scratch import materialise
 from grossup.sources.snapshot import PARTS, read_documents, read_snapshot, write_snapshot
 
 # Stored tables hold every answer; results leave out the finer breakdowns of money.
@@ -111,10 +112,17 @@ def stage_open_questionnaire(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def undeclared_questions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """The questions that are answered but not declared, each with the narrowest type that loses none of its answers."""
-    _, responses = _delivered(Run(spark, data_dir, settings))
+    """The questions that are answered but not declared, each with the narrowest type that loses none of its answers.
+
+    These types are also exported as ``draft_schema``, which the jobs that take schemas read as it is.
+    """
+    run = Run(spark, data_dir, settings)
+    _, responses = _delivered(run)
     undeclared = responses.where(f"NOT {staging.asks(q.ANSWER_COLUMNS)}")
-    return open_questions.profile_undeclared(staging.pivot_answers(undeclared, (), others="true"))
+    forms = staging.pivot_answers(undeclared, (), others="true")
+    profile = materialise(open_questions.profile_undeclared(forms), "profile")
+    run.workspace.export("draft_schema", open_questions.draft_schema(profile), order=["column"])
+    return profile
 
 
 def response_rate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -65,13 +65,15 @@ class InputSchema:
 
         A file is CSV with a line of ``column`` and ``type`` for each column or, if it is named ``.toml``,
         a table for each column with its ``type``. One that is missing or empty, or has an unknown type, is an error.
+        A name of digits alone is a question's code, and means that question's column: ``211`` is ``q211``.
         """
         types: dict[str, str] = {}
         for file in files:
             if not (entries := _toml_entries(file) if file.name.endswith(".toml") else _csv_entries(file)):
                 raise DataError(f"schema {file} is empty")
             for name, spelled in entries:
-                types.setdefault(name, _type_named(spelled, f"{name} in schema {file}"))
+                column = f"q{name}" if name.isdecimal() else name
+                types.setdefault(column, _type_named(spelled, f"{name} in schema {file}"))
         return cls(types)
 
     def only(self, columns: Iterable[str]) -> "InputSchema":
@@ -117,7 +119,9 @@ def _text(column: str) -> str:
 
 
 def _csv_entries(file: Location) -> list[tuple[str, str]]:
-    return [(line["column"], line["type"]) for line in file.read_records("column", "type")]
+    """The lines of a file, or of the parts of an exported folder."""
+    parts = [file / name for name in sorted(file.children()) if name.startswith("part-") and name != file.name]
+    return [(line["column"], line["type"]) for part in parts or [file] for line in part.read_records("column", "type")]
 
 
 def _toml_entries(file: Location) -> list[tuple[str, object]]:

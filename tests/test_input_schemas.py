@@ -8,9 +8,11 @@ import pytest
 
 from grossup import DataError, Settings
 from grossup.plans.own_files import stage_under_schemas
+from grossup.plans.staging import undeclared_questions
 from grossup.sources.files import Location
 from grossup.sources.input_schemas import InputSchema
-from tests.support import exported, frame, read_export, reported, values
+from tests.forms import answer, unit
+from tests.support import exported, frame, read_export, reported, values, write_inputs
 
 ANSWERS = """reference,instance,questioncode,response,createddate
 1,0,211,5.5,2024-03-01
@@ -115,3 +117,15 @@ def test_files_with_different_columns_go_from_load_to_export(spark, tmp_path):
     ]
     with pytest.raises(DataError, match="unreadable_cells: 3 rows"):
         stage_under_schemas(spark, str(tmp_path), Settings(strict=True, text_references=True), schemas=schemas)
+
+
+def test_a_drafted_schema_stages_new_questions_behind_one_that_names_bare_codes(spark, tmp_path):
+    given = {"211": "5.5", "0211": "7", "9001": "012", "uses": "TRUE", 'since, "about"': "31/01/2020"}
+    inputs = write_inputs(tmp_path, contributors=[unit(1)], responses=[answer(1, 0, *pair) for pair in given.items()])
+    undeclared_questions(spark, inputs, Settings(folder=str(tmp_path)))
+    (tmp_path / "theirs.toml").write_text('[211]\nDeduced_Data_Type = "float64"\n[9001]\nDeduced_Data_Type = "str"')
+
+    schemas = [str(tmp_path / "theirs.toml"), str(exported(tmp_path, "draft_schema"))]
+    (staged,) = stage_under_schemas(spark, inputs, schemas=schemas).drop("reference", "instance").collect()
+    drafted = {"q0211": 7, "quses": True, 'qsince, "about"': date(2020, 1, 31)}
+    assert staged.asDict() == {"q211": 5.5, "q9001": "012", **drafted}
