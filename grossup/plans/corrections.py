@@ -28,7 +28,7 @@ def starting_responses(run: Run) -> DataFrame:
 def corrected(run: Run, responses: DataFrame) -> DataFrame:
     """Apply the constructions, the filling of zero totals and the reference list, if they are switched on.
 
-    No estimate reads undeclared answers, so they stay behind.
+    No correction names an undeclared answer, so these stay behind in the staged rows.
     """
     responses = responses.drop(q.OTHER_ANSWERS)
     if run.settings.constructions:

@@ -16,7 +16,8 @@ ESTIMATE_NEW_QUESTIONS = statement(
             QUALIFY 2 * count(amount) OVER (PARTITION BY question) > count(*) OVER (PARTITION BY question)""",
         "represented": f"""
             SELECT reference, status, formtype, {SIZE_BAND} AS sizeband, rusic // 1000 AS division, a_weight
-            FROM weighted WHERE {CLEAR} OR {BAD} AND (formtype = '0001' OR formtype = '0006' AND selectiontype = 'C')""",
+            FROM weighted
+            WHERE {CLEAR} OR {BAD} AND (formtype = '0001' OR formtype = '0006' AND selectiontype = 'C')""",
         "returned": f"""
             SELECT reference, questioncode, formtype, sum(value) AS value
             FROM numbers JOIN represented USING (reference) WHERE {CLEAR}

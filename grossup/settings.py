@@ -62,7 +62,7 @@ class Settings:
         least_ratios: A growth link needs this many ratios after trimming, or it is 1.
         expansion_donors: A class needs more positive donors than this to expand its short forms itself.
         least_donors: A class needs this many answers to a new question to impute its missing ones itself.
-        open_questionnaire: Keep the answers to undeclared questions through staging, frozen versions and reviews.
+        open_questionnaire: Keep the answers to undeclared questions through staging, freezing, review and estimation.
         check_postcodes: When staging, blank the postcodes that the directory doesn't list.
         use_backdata: Carry last period's rows forward for non-responders.
         carry_short_forms: Also do so for census short forms; off when the backdata has none.
