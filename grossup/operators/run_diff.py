@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from grossup.functions.sql import all_true, first_true, literal, quoted
@@ -29,7 +30,8 @@ def diff_runs(
     through CSV don't keep them apart. Both sides of the ``shown`` columns are given: a key's sum, or its least text.
 
     A key's equal rows cancel one for one. The rest are sorted on each side, by their text before their numbers, and
-    compared in that order. A row left without a partner makes its key different, in the columns that it fills.
+    compared in that order. Numbers sort by their nearest multiple of ``tolerance`` first, so that rounding noise in one
+    rarely reorders them. A row left without a partner makes its key different, in the columns that it fills.
     """
     if columns is None:
         columns = [name for name in old.columns if name in new.columns and name not in keys]
@@ -56,12 +58,17 @@ def diff_runs(
             return f"NOT {after} <=> {before} AND coalesce(abs(double({gap})) > {literal(tolerance)}, true)"
         return f"coalesce({after}, '') <> coalesce({before}, '')"
 
+    def roughly(name: str) -> str:
+        cell = f"cells.{fields[name]}"
+        return f"rint(try_divide(double({cell}), {literal(tolerance)}))" if name in numeric else cell
+
     both = side_of(old, "old").unionByName(side_of(new, "new"), allowMissingColumns=True)
     netted = with_columns(aggregate(both, ["key", "cells"], tallies), surplus="nvl(old_rows, 0) - nvl(new_rows, 0)")
     netted = materialise(with_columns(netted, cells="if(surplus = 0, NULL, cells)"), "netted")
 
     named = all_true({name: differs(name) for name in fields}) if fields else "array('')"
-    pairs = with_columns(_paired(netted), unpaired="old IS NULL OR new IS NULL")
+    rough = f"struct({', '.join(map(roughly, fields)) or 0})"
+    pairs = with_columns(_paired(netted, rough), unpaired="old IS NULL OR new IS NULL")
     compared = pairs.selectExpr("key", "unpaired", f"explode_outer({named}) AS name")
     findings = compared.where("unpaired OR name <> ''").unionByName(netted.drop("cells"), allowMissingColumns=True)
     by_key = aggregate(findings, ["key"], tallies, findings="count(unpaired)", names="collect_set(nullif(name, ''))")
@@ -78,12 +85,12 @@ def _number_columns(rows: DataFrame) -> set[str]:
     return {field.name for field in rows.schema if isinstance(field.dataType, NumericType)}
 
 
-def _paired(netted: DataFrame) -> DataFrame:
+def _paired(netted: DataFrame, rough_cells: str) -> DataFrame:
     """The rows that didn't cancel, as ``old`` and ``new``. A range sort numbers them, so no task sorts a whole key."""
     steps = netted.where("surplus <> 0").selectExpr(
         "key", "cells", "surplus", f"explode(sequence(1L, abs(surplus), {COPIES_PER_STEP})) AS first"
     )
     numbers = f"sequence(first, least(first + {COPIES_PER_STEP - 1}, abs(surplus)))"
     copies = steps.selectExpr("key", "cells", "surplus > 0 AS is_old", f"explode({numbers}) AS copy")
-    ranked = rank_within(copies, ["key", "is_old"], ["cells", "copy"])
+    ranked = rank_within(copies, ["key", "is_old"], [F.expr(rough_cells), "cells", "copy"])
     return pair_versions(ranked.where("is_old"), ranked.where("NOT is_old"), ["key", "value_rank"], ["cells"])

@@ -40,3 +40,13 @@ def test_a_key_differs_exactly_when_its_rows_do_as_a_multiset(spark):
     old, new = table(spark, old), table(spark, new)
     assert values(diff_runs(old, new, ["key"]), "key") == sorted({row[:1] for row in surplus})
     assert values(diff_runs(old, new, list(SCHEMA)), *SCHEMA) == sorted(surplus)
+
+
+def test_rounding_noise_in_one_number_does_not_mispair_the_others(spark):
+    schema, draw = {"key": "string", "share": "double", "spend": "double"}, random.Random(1)
+    old, new = (
+        frame(spark, schema, [{"key": "a", "share": 0.3 + draw.gauss(0, 1e-12), "spend": no} for no in range(50)])
+        for _ in range(2)
+    )
+    assert values(diff_runs(old, new, ["key"])) == []
+    assert values(diff_runs(old, new, ["key"], tolerance=0), "outcome") == [("different",)]
