@@ -184,7 +184,8 @@ class Warehouse:
         run = self.run
 
         def land(name: str) -> None:
-            layout = run.inputs.declared(required(name))
+            # Loading a table that came as text also reports its unreadable cells, which the copy would lose unseen.
+            layout = dict(run.inputs[name].select(*required(name)).dtypes)
             run.inputs[name] = run.workspace.land(name, fill_cores(run.inputs.raw(name).select(*layout)), layout)
 
         run.together(*(partial(land, name) for name in names))

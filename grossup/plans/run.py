@@ -1,12 +1,11 @@
 """What every job is given."""
 
 from collections.abc import Callable
-from concurrent.futures import Future
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from grossup.session import together, tune
+from grossup.session import compute_once, together, tune
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.inputs import Inputs
 from grossup.sources.stored import StoredTable
@@ -23,14 +22,7 @@ class once[T]:
     def __get__(self, instance: Any, owner: type | None = None) -> T:
         if instance is None:
             return self
-        mine = Future()
-        outcome = vars(instance).setdefault(f"_{self.compute.__name__}_outcome", mine)
-        if outcome is mine:
-            try:
-                outcome.set_result(self.compute(instance))
-            except BaseException as error:
-                outcome.set_exception(error)
-        return outcome.result()
+        return compute_once(vars(instance), f"_{self.compute.__name__}_outcome", lambda: self.compute(instance))
 
 
 class Run:
@@ -40,7 +32,10 @@ class Run:
         tune(spark)
         self.spark = spark
         self.settings = settings
-        self.inputs = Inputs(spark, data_dir, settings.text_references)
+        self.inputs = Inputs(spark, data_dir, settings.text_references, self._reject_unreadable)
+
+    def _reject_unreadable(self, table: str, cells: DataFrame) -> None:
+        self.workspace.reject(f"unreadable_{table}", cells)
 
     @once
     def workspace(self) -> Workspace:

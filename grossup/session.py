@@ -1,7 +1,7 @@
 """Spark session settings, and running independent Spark actions side by side."""
 
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
@@ -78,3 +78,15 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def compute_once[T](outcomes: dict[str, Future], key: str, compute: Callable[[], T]) -> T:
+    """Compute the value of ``key`` a single time. Threads that ask meanwhile wait, and share it or its error."""
+    mine = Future()
+    outcome = outcomes.setdefault(key, mine)
+    if outcome is mine:
+        try:
+            outcome.set_result(compute())
+        except BaseException as error:
+            outcome.set_exception(error)
+    return outcome.result()

@@ -93,14 +93,9 @@ class InputSchema:
         return {name: value(name, COLUMN_TYPES[kind]) for name, kind in self.types.items()}
 
     def unreadable(self, rows: DataFrame) -> str:
-        """An array of the ``column_name`` and ``text`` of each cell that isn't blank but gives null, by name."""
-        values, tested = self.values(rows), [name for name in sorted(rows.columns) if name in self.types]
-        cells = [
-            f"if({values[name]} IS NULL AND NOT {is_blank(_text(name))}, struct({literal(name)}, {_text(name)}), NULL)"
-            for name in tested
-            if self.types[name] not in (BLANKED, "text")
-        ]
-        return f"cast(array_compact({array_of(cells)}) AS {UNREADABLE_TYPE})"
+        """The ``unreadable_cells`` among the declared columns that ``rows`` has."""
+        tested = {name for name in rows.columns if self.types.get(name) not in (None, BLANKED, "text")}
+        return unreadable_cells({name: value for name, value in self.values(rows).items() if name in tested})
 
     def cast(self, rows: DataFrame) -> DataFrame:
         """Just the declared columns, typed, followed by the row's ``unreadable_cells``."""
@@ -114,6 +109,15 @@ class InputSchema:
         return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in (cells | dates).items()))
 
 
+def unreadable_cells(values: Mapping[str, str]) -> str:
+    """An array of the ``column_name`` and ``text`` of each cell that isn't blank but whose value is null, by name."""
+    cells = [
+        f"if({value} IS NULL AND NOT {is_blank(_text(name))}, struct({literal(name)}, {_text(name)}), NULL)"
+        for name, value in sorted(values.items())
+    ]
+    return f"cast(array_compact({array_of(cells)}) AS {UNREADABLE_TYPE})"
+
+
 def _text(column: str) -> str:
     return f"cast({quoted(column)} AS string)"
 

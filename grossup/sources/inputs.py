@@ -1,46 +1,71 @@
 """The input tables of a run."""
 
+from collections.abc import Callable
+from concurrent.futures import Future
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grossup.errors import DataError
 from grossup.functions.sql import is_in
+from grossup.session import compute_once
 from grossup.sources.delimited import read_cells
 from grossup.sources.files import Location
-from grossup.sources.schemas import TABLES, Schema, conform, require_columns, with_references
+from grossup.sources.input_schemas import UNREADABLE
+from grossup.sources.schemas import (
+    TABLES,
+    UNIT_KEYS,
+    Schema,
+    conform,
+    conform_with_losses,
+    read_from_text,
+    require_columns,
+    with_references,
+)
 from grossup.sources.scratch import materialise
+from grossup.sources.workspace import observed
 
 # The folder of a JSON snapshot, which may lie beside the tables.
 SNAPSHOT = "snapshot"
 
+# Those of these columns that a table has tell an analyst which of its rows is meant.
+KEY_COLUMNS = ("line_no", *UNIT_KEYS, "instance", "questioncode", "site_id", "cell_no", "mapper", "from_code")
+
 
 class Inputs:
     """Tables in one folder, each named ``<table>.parquet`` or ``<table>.csv``.
 
     ``inputs["backdata"]`` is that table in its declared layout. A missing table or required
-    column is an error that names it.
+    column is an error that names it. Text that cannot be read as its column's type becomes null,
+    and ``on_unreadable`` is then given the table's name and those cells with their keys.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, text_references: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        text_references: bool = False,
+        on_unreadable: Callable[[str, DataFrame], None] | None = None,
+    ):
         self.spark = spark
         self.text_references = text_references
         self.folder = Location(spark, folder)
-        self._tables: dict[str, DataFrame] = {}
+        self._on_unreadable = on_unreadable
+        self._loads: dict[str, Future] = {}
+        self._stand_ins: dict[str, DataFrame] = {}
         self._raw: dict[str, DataFrame] = {}
         self._delimited: set[str] = set()
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._tables:
-            rows = conform(self.raw(name), self.declared(TABLES[name]))
-            # A CSV file may hold quoted line breaks and so cannot be split. It is parsed once, not at every scan.
-            self._tables[name] = materialise(rows, name) if name in self._delimited else rows
-        return self._tables[name]
+        if name in self._stand_ins:
+            return self._stand_ins[name]
+        return compute_once(self._loads, name, lambda: self._load(name))
 
     def __contains__(self, name: str) -> bool:
         return any((self.folder / f"{name}.{extension}").exists() for extension in ("parquet", "csv"))
 
     def __setitem__(self, name: str, rows: DataFrame) -> None:
         """Let ``rows`` stand in for one of the folder's tables."""
-        self._tables[name] = rows
+        self._stand_ins[name] = rows
 
     def declared(self, schema: Schema) -> Schema:
         """A layout with the type of unit reference that these inputs use."""
@@ -59,6 +84,18 @@ class Inputs:
             self._raw[name] = rows
         return self._raw[name]
 
+    def _load(self, name: str) -> DataFrame:
+        raw, layout = self.raw(name), self.declared(TABLES[name])
+        if name not in self._delimited and not read_from_text(raw, layout):
+            return conform(raw, layout)
+        # Text is parsed once, not at every scan, and what is lost is counted in that same pass.
+        counted, observation = observed(conform_with_losses(raw, layout), lost=f"sum(size({UNREADABLE}))")
+        rows = materialise(counted, name)
+        if self._on_unreadable and observation.get["lost"]:
+            keys = [key for key in KEY_COLUMNS if key in layout]
+            self._on_unreadable(name, rows.selectExpr(*keys, f"inline({UNREADABLE})"))
+        return rows.drop(UNREADABLE)
+
     def _read(self, name: str) -> DataFrame:
         parquet, csv = self.folder / f"{name}.parquet", self.folder / f"{name}.csv"
         if parquet.exists():

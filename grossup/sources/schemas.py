@@ -8,6 +8,7 @@ from grossup import questionnaire as q
 from grossup.errors import DataError
 from grossup.functions.sql import quoted
 from grossup.functions.text import is_blank, read_as
+from grossup.sources.input_schemas import UNREADABLE, unreadable_cells
 
 Schema = Mapping[str, str]
 
@@ -130,9 +131,25 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
     Absent columns and unreadable cells become null. Only an unreadable unit reference fails the
     job, since as nulls different units would merge into one.
     """
-    found = dict(rows.dtypes)
-    if list(found.items()) == list(schema.items()):
+    if rows.dtypes == list(schema.items()):
         return rows
+    return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in _conversions(rows, schema).items()))
+
+
+def conform_with_losses(rows: DataFrame, schema: Schema) -> DataFrame:
+    """Like ``conform``, followed by each row's ``unreadable_cells``: the text that became null."""
+    values = _conversions(rows, schema)
+    values[UNREADABLE] = unreadable_cells({name: values[name] for name in read_from_text(rows, schema)})
+    return rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in values.items()))
+
+
+def read_from_text(rows: DataFrame, schema: Schema) -> list[str]:
+    """The columns that ``rows`` holds as text, but that are declared as something else."""
+    return [name for name, found in rows.dtypes if found == "string" != schema.get(name, "string")]
+
+
+def _conversions(rows: DataFrame, schema: Schema) -> dict[str, str]:
+    found = dict(rows.dtypes)
 
     def convert(name: str, data_type: str) -> str:
         if name not in found:
@@ -144,4 +161,4 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
             return f"coalesce({value}, if({is_blank(f'string({cell})')}, NULL, {failure}))"
         return value
 
-    return rows.selectExpr(*(f"{convert(name, kind)} AS {quoted(name)}" for name, kind in schema.items()))
+    return {name: convert(name, data_type) for name, data_type in schema.items()}
