@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from grossup import questionnaire as q
 from grossup.functions.predicates import NO_ACTIVITY
 from grossup.operators import open_questions, staging
+from grossup.operators.frames import union_all
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
+from grossup.sources.input_schemas import UNREADABLE
 from grossup.sources.inputs import SNAPSHOT
 from grossup.sources.scratch import materialise
-from grossup.sources.snapshot import PARTS, read_documents, read_snapshot, write_snapshot
+from grossup.sources.snapshot import PARTS, SOURCE, read_documents, read_snapshot, write_snapshot
 
 # Stored tables hold every answer; results leave out the finer breakdowns of money.
 FINER_ANSWERS = frozenset({*q.MASTER_OF, *q.questions(307, 308, 309)} - {"q202"})
@@ -89,11 +91,14 @@ def stage_documents(
     """Stage a folder of whole JSON ``documents``, by default ``snapshot``, and count the records behind each row.
 
     The records are stored under ``loaded`` with their file and position, and are accounted for by file.
+    A field that cannot be read as its type is null and is listed with its record's place, or stops a strict run.
     """
     run = Run(spark, data_dir, settings)
     parsed = read_documents(spark, documents or (run.inputs.folder / SNAPSHOT).path, settings.text_references)
     tables = (run.workspace.table(f"loaded/{part}") for part in PARTS)
     loaded = run.together(*(partial(table.create, rows, replace=True) for table, rows in zip(tables, parsed)))
+    lost = (rows.selectExpr(f"'{part}' AS part", *SOURCE, f"inline({UNREADABLE})") for part, rows in zip(PARTS, loaded))
+    run.workspace.reject("unreadable_fields", union_all(*lost))
     totals = {name: f"sum({name})" for name in staging.RECORD_COUNTS}
     staged, _ = run.together(
         lambda: _stored(run, *loaded),

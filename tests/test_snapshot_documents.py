@@ -8,7 +8,7 @@ from grossup import DataError, Settings
 from grossup.plans.staging import stage_documents
 from grossup.sources.snapshot import read_documents
 from tests.forms import answer, unit
-from tests.support import reported, values
+from tests.support import exported, read_export, reported, values
 
 EMPTY = '{"contributors": [], "responses": []}'
 COMMENT = ' "007",\r\n\\ é😀 '
@@ -42,6 +42,20 @@ def test_documents_are_staged_together_and_every_record_is_accounted_for(spark,
     assert counts.items() <= reported(tmp_path, "records_by_file").items()
 
 
+def test_an_unreadable_field_is_named_with_its_file_and_place(spark, tmp_path):
+    answers = [answer(1, 0, 211, "n/a"), answer(1, "first", 211, "4")]
+    document = {"contributors": [unit(1, employment="n/a", rusic=" ")], "responses": answers}
+    (tmp_path / "snapshot").mkdir()
+    (tmp_path / "snapshot/march.json").write_text(json.dumps(document, default=str))
+
+    with pytest.raises(DataError, match="unreadable_fields: 2 rows"):
+        stage_documents(spark, str(tmp_path), Settings(folder=str(tmp_path), strict=True))
+    lines = read_export(exported(tmp_path, "unreadable_fields"))
+    assert all(line.pop("source_file").endswith("march.json") for line in lines)
+    expected = [("contributors", "0", "employment", "n/a"), ("responses", "1", "instance", "first")]
+    assert sorted(tuple(line.values()) for line in lines) == expected
+
+
 @pytest.mark.parametrize(
     "text, complaint",
     [
