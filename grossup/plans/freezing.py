@@ -13,14 +13,16 @@ from grossup.operators import changes
 from grossup.operators.frames import held, join_null_safe, union_all
 from grossup.operators.run_diff import diff_runs
 from grossup.operators.staging import assemble_responses
+from grossup.operators.units import join_units
 from grossup.plans.run import Run
 from grossup.plans.staging import MAIN_COLUMNS, latest_responses
 from grossup.settings import DEFAULTS, Settings
-from grossup.sources.delimited import read_cells, read_csv, write_csv
+from grossup.sources.delimited import read_cells, write_csv
 from grossup.sources.files import Location
-from grossup.sources.schemas import TABLES, WIDE_RESPONSES, conform
+from grossup.sources.input_schemas import UNREADABLE
+from grossup.sources.schemas import TABLES, WIDE_RESPONSES, conform_with_losses, require_columns
 from grossup.sources.scratch import materialise, releasing_scratch
-from grossup.sources.workspace import differences
+from grossup.sources.workspace import differences, observed
 
 # The number under which the input ``frozen_responses`` is kept among the versions.
 FIRST_VERSION = 1
@@ -86,17 +88,28 @@ def _review_files(folder: Location) -> dict[str, Location]:
 def review_lines(run: Run, files: dict[str, Location]) -> DataFrame:
     """The lines of the three review files in their declared layout and order. A missing or empty file is skipped.
 
-    Spreadsheets don't keep empty text apart from null, so both are read as null.
+    Spreadsheets don't keep empty text apart from null, so both are read as null. A cell that cannot be read as its
+    type would erase a frozen answer or a decision. It is listed, and stops a strict run. Otherwise all lines of its
+    unit are set aside, since they are accepted together, and the next comparison offers them again.
     """
     others = {q.OTHER_ANSWERS: q.OTHER_ANSWERS_TYPE} if run.settings.open_questionnaire else {}
     schema = run.inputs.declared(REVIEW_FILE_SCHEMA | others)
-    parts = [
-        read_csv(run.spark, location.path, schema, keep_empty_text=False).withColumn("edit_file", F.lit(file))
-        for file, location in files.items()
-        if location.has_content()
-    ]
-    lines = union_all(conform(run.spark.range(0), run.inputs.declared(TABLES["analyst_edits"])), *parts)
-    return materialise(lines.withColumn("line_no", F.monotonically_increasing_id()), "review")
+
+    def typed(file: str) -> DataFrame:
+        cells = read_cells(run.spark, files[file].path, keep_empty_text=False)
+        require_columns(cells.columns, schema, files[file].path)
+        return conform_with_losses(cells, schema).withColumn("edit_file", F.lit(file))
+
+    layout = conform_with_losses(run.spark.range(0), run.inputs.declared(TABLES["analyst_edits"]))
+    read = union_all(layout, *(typed(file) for file in files if files[file].has_content()))
+    counted, observation = observed(read, lost=f"sum(size({UNREADABLE}))")
+    lines = materialise(counted.withColumn("line_no", F.monotonically_increasing_id()), "review")
+    if observation.get["lost"]:
+        lost = lines.selectExpr("edit_file", *q.ROW_KEY, f"inline({UNREADABLE})")
+        run.reject_unreadable("review_files", lost)
+        spoiled = materialise(lost.select(q.UNIT).distinct(), "spoiled_units")
+        lines = materialise(join_units(lines, spoiled, "anti"), "review")
+    return lines.drop(UNREADABLE)
 
 
 def write_review_files(run: Run, latest: DataFrame) -> DataFrame:

@@ -32,9 +32,10 @@ class Run:
         tune(spark)
         self.spark = spark
         self.settings = settings
-        self.inputs = Inputs(spark, data_dir, settings.text_references, self._reject_unreadable)
+        self.inputs = Inputs(spark, data_dir, settings.text_references, self.reject_unreadable)
 
-    def _reject_unreadable(self, table: str, cells: DataFrame) -> None:
+    def reject_unreadable(self, table: str, cells: DataFrame) -> None:
+        """List the cells that an input lost when it was typed, or stop a strict run."""
         self.workspace.reject(f"unreadable_{table}", cells)
 
     @once

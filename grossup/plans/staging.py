@@ -29,7 +29,11 @@ def latest_responses(run: Run) -> DataFrame:
 
 def stage_files(run: Run, snapshot_path: str) -> DataFrame:
     """Stage a JSON snapshot as the table ``staged``, and report on it."""
-    return _stored(run, *read_snapshot(run.spark, snapshot_path, run.settings.text_references))
+    return _stored(run, *_read(run, snapshot_path))
+
+
+def _read(run: Run, snapshot_path: str) -> tuple[DataFrame, DataFrame]:
+    return read_snapshot(run.spark, snapshot_path, run.settings.text_references, run.reject_unreadable)
 
 
 def _stored(run: Run, contributors: DataFrame, responses: DataFrame) -> DataFrame:
@@ -41,7 +45,7 @@ def _stored(run: Run, contributors: DataFrame, responses: DataFrame) -> DataFram
 def _delivered(run: Run) -> tuple[DataFrame, DataFrame]:
     """The input folder's ``snapshot`` if there is one, and otherwise its tables of contributors and responses."""
     if (run.inputs.folder / SNAPSHOT).exists():
-        return read_snapshot(run.spark, (run.inputs.folder / SNAPSHOT).path, run.settings.text_references)
+        return _read(run, (run.inputs.folder / SNAPSHOT).path)
     return run.inputs["contributors"], run.inputs["responses"]
 
 

@@ -1,6 +1,8 @@
 """Input tables that came as text. The returns and their faulty cells are made up for the tests."""
 
 import csv
+import json
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,10 +10,12 @@ import pytest
 from grossup import DataError, Settings
 from grossup.plans.curated import curated_statistics
 from grossup.plans.estimation import cell_weights
+from grossup.plans.freezing import REVIEW_FILE_SCHEMA, refreeze_reviewed_changes
 from grossup.plans.run import Run
+from grossup.plans.staging import stage_snapshot
 from grossup.sources.schemas import TABLES
-from tests.forms import short_form
-from tests.support import arrow_table, exported, read_export, values
+from tests.forms import answer, row, short_form, unit
+from tests.support import arrow_table, exported, read_export, values, write_inputs
 
 RETURNS = [short_form(1, employment="1,000"), short_form(2, employment="n/a", q709="£5"), short_form(3, employment=" ")]
 CELLS = [{"cell_no": "1", "uni_count": "30.0", "uni_employment": "20000"}, {"cell_no": "2", "uni_count": "lots"}]
@@ -57,3 +61,41 @@ def test_a_strict_run_stops_for_everyone_who_asks_for_the_table(spark, inputs):
 def test_landing_a_copy_hides_no_loss(spark, inputs):
     with pytest.raises(DataError, match="unreadable_cell_universe"):
         curated_statistics(spark, inputs, Settings(strict=True))
+
+
+def test_a_snapshot_lists_the_fields_that_it_loses(spark, tmp_path):
+    parts = {
+        "contributors": [unit(1, employment="ten"), unit(2, employment=" ")],
+        "responses": [answer(1, 0, 211, "5"), answer(2, "first", 211, "7")],
+    }
+    for part, records in parts.items():
+        (tmp_path / "snapshot" / part).mkdir(parents=True)
+        lines = "\n".join(json.dumps(record, default=str) for record in records)
+        (tmp_path / "snapshot" / part / "records.json").write_text(lines)
+    inputs, settings = write_inputs(tmp_path), Settings(folder=str(tmp_path), check_postcodes=False)
+
+    staged = stage_snapshot(spark, inputs, settings)
+    assert values(staged, "reference", "employment", "q211") == [(1, None, 5.0), (2, None, None)]
+    listed = [tuple(line.values()) for part in parts for line in read_export(exported(tmp_path, f"unreadable_{part}"))]
+    assert listed == [("1", "employment", "ten"), ("2", "", "211", "instance", "first")]
+    with pytest.raises(DataError, match="unreadable_"):
+        stage_snapshot(spark, inputs, replace(settings, strict=True))
+
+
+def test_a_mistyped_review_leaves_its_unit_as_it_was_frozen(spark, tmp_path, at_scale):
+    accepted = {"change_type": "amendment", "accept_changes": "TRUE"}
+    amendments = [row(1, 1, q211="£12"), row(1, 2, q211="7"), row(2, 1, q211="1,200"), row(3, 1, accept_changes="yes")]
+    with (tmp_path / "amendments.csv").open("w", newline="", encoding="utf-8") as file:
+        writer = csv.DictWriter(file, list(REVIEW_FILE_SCHEMA))
+        writer.writeheader()
+        writer.writerows(accepted | line for line in amendments)
+    frozen = [row(line["reference"], line["instance"], q211=5.0) for line in amendments]
+    inputs = write_inputs(tmp_path / "inputs", frozen_responses=frozen)
+    settings = Settings(folder=str(tmp_path), review_folder=str(tmp_path))
+
+    with pytest.raises(DataError, match="unreadable_review_files: 2 rows"):
+        refreeze_reviewed_changes(spark, inputs, replace(settings, strict=True))
+    refrozen = refreeze_reviewed_changes(spark, inputs, settings)
+    assert values(refrozen, "reference", "q211") == [(1, 5.0), (1, 5.0), (2, 1200.0), (3, 5.0)]
+    listed = [tuple(line.values()) for line in read_export(exported(tmp_path, "unreadable_review_files", start=2))]
+    assert listed == [("amendments", "1", "1", "q211", "£12"), ("amendments", "3", "1", "accept_changes", "yes")]
