@@ -10,9 +10,9 @@ from grossup.functions import predicates as is_
 from grossup.functions.codes import ROW_POSTCODE
 from grossup.functions.measures import or_zero, total
 from grossup.functions.sql import all_of, first_true, literal, quoted
-from grossup.functions.text import is_blank
+from grossup.functions.text import is_blank, standard_postcode
 from grossup.operators.frames import aggregate, held, join_null_safe, join_spread, project, with_columns
-from grossup.operators.lookups import add_local_area
+from grossup.operators.lookups import REGION_LEVELS, add_local_area, add_regions
 from grossup.operators.units import first_answer, join_summary, join_units, summarise_units
 from grossup.questionnaire import ROW_KEY, UNIT
 
@@ -25,6 +25,8 @@ HAS_PRODUCT = all_of(*(f"{code} IS NOT NULL" for code in PRODUCT))
 # A line names its site; an imputed line that names none falls back on the unit's address.
 HAS_SITE = f"(q601 IS NOT NULL OR {is_.IMPUTED})"
 
+REGION = ("region_level", "region_code")
+
 RESPONSE_KEY = (*ROW_KEY, "survey_year", "survey_type")
 FACTOR_TOLERANCE = 1e-9
 
@@ -103,6 +105,20 @@ def spread_over_sites(imputed: DataFrame, candidates: DataFrame, directory: Data
     return spread.union(project(located, layout, q602=f"if({is_.SHORT}, 100D, q602)"))
 
 
+def regional_shares(units: DataFrame, sites: DataFrame, directory: DataFrame, code_lookups: DataFrame) -> DataFrame:
+    """The ``share`` of each unit's work in each of its regions, adding up to 1 at either ``region_level``.
+
+    A unit that has no ``sites`` from ``weigh_sites`` lies wholly at its address. A place whose region is unknown has a
+    null ``region_code``. However many sites a unit has, it gets no more rows than there are regions.
+    """
+    siteless = units.join(sites.select(UNIT).distinct(), UNIT, "anti")
+    addresses = siteless.selectExpr(UNIT, "0L AS instance", "referencepostcode", "1D AS site_weight")
+    at_home = add_local_area(addresses, directory, standard_postcode("referencepostcode"))
+    places = sites.select(UNIT, "itl", "site_weight").union(at_home.select(UNIT, "itl", "site_weight"))
+    levels = add_regions(places, code_lookups).unpivot([UNIT, "site_weight"], list(REGION_LEVELS), *REGION)
+    return aggregate(levels, [UNIT, *REGION], share="sum(site_weight)")
+
+
 def lost_spend(imputed: DataFrame, candidates: DataFrame) -> DataFrame:
     """The usable spend that ``spread_over_sites`` cannot place, by unit and ``reason``."""
     lines = with_columns(imputed.where(all_of(is_.USABLE, LONG_LINE, "q211 <> 0")), coded=HAS_PRODUCT)

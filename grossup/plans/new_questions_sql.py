@@ -1,42 +1,88 @@
-"""What the estimate of new questions returns, in plain SQL that imputes each unit's answer to each question."""
+"""What the estimates of new questions return, in plain SQL that imputes each unit's answer to each question."""
 
 from grossup import questionnaire as q
-from grossup.plans.estimation_sql import WEIGHTED
-from grossup.plans.plain_sql import BAD, CLEAR, SIZE_BAND, blank, number, statement
+from grossup.plans.estimation_sql import SITE_WEIGHTS, WEIGHTED
+from grossup.plans.plain_sql import BAD, CLEAR, SIZE_BAND, Steps, blank, lookup, number, postcode, statement
 from grossup.plans.staging_sql import STAGED
 
+_CLASSES = """WINDOW form AS (PARTITION BY questioncode, formtype),
+    band AS (PARTITION BY questioncode, formtype, sizeband),
+    industry AS (PARTITION BY questioncode, formtype, sizeband, division)"""
+
+_COMPLETED: Steps = {
+    **STAGED,
+    **WEIGHTED,
+    "heads": "FROM staged QUALIFY row_number() OVER (PARTITION BY reference ORDER BY instance NULLS LAST) = 1",
+    "numbers": f"""
+        SELECT reference, question[2:] AS questioncode, {number("response")} AS value FROM earliest
+        WHERE question NOT IN {q.ANSWER_COLUMNS} AND NOT {blank("response")}
+        QUALIFY 2 * count(amount) OVER (PARTITION BY question) > count(*) OVER (PARTITION BY question)""",
+    "represented": f"""
+        SELECT reference, status, formtype, {SIZE_BAND} AS sizeband, rusic // 1000 AS division, a_weight
+        FROM weighted
+        WHERE {CLEAR} OR {BAD} AND (formtype = '0001' OR formtype = '0006' AND selectiontype = 'C')""",
+    "returned": f"""
+        SELECT reference, questioncode, formtype, sum(value) AS value
+        FROM numbers JOIN represented USING (reference) WHERE {CLEAR}
+        GROUP BY ALL HAVING count(numbers.value) = count(*)""",
+    "paired": """
+        SELECT u.reference, asked.questioncode, u.formtype, sizeband, division, a_weight, value
+        FROM (SELECT DISTINCT questioncode, formtype FROM returned) asked
+        JOIN represented u ON u.formtype IS NOT DISTINCT FROM asked.formtype
+        LEFT JOIN returned r ON r.reference = u.reference AND r.questioncode = asked.questioncode""",
+    "completed": f"""
+        SELECT *,
+               CASE WHEN value IS NOT NULL THEN NULL WHEN count(value) OVER industry >= 3 THEN 'industry'
+                    WHEN count(value) OVER band >= 3 THEN 'band' ELSE 'form' END AS served_by,
+               CASE WHEN value IS NOT NULL THEN NULL
+                    WHEN count(value) OVER industry >= 3 THEN avg(value) OVER industry
+                    WHEN count(value) OVER band >= 3 THEN avg(value) OVER band
+                    ELSE avg(value) OVER form END AS imputed
+        FROM paired {_CLASSES}""",
+}
+
+
+def _totals(weight: str) -> str:
+    return f"""count(value) AS answering_units, count(imputed) AS imputed_units,
+        coalesce(sum(value * {weight}), 0) AS returned_total,
+        coalesce(sum(imputed * {weight}), 0) AS imputed_total, returned_total + imputed_total AS estimated_total"""
+
+
 ESTIMATE_NEW_QUESTIONS = statement(
+    _COMPLETED, f"SELECT questioncode, formtype, {_totals('a_weight')} FROM completed GROUP BY questioncode, formtype"
+)
+
+NEW_QUESTIONS_BY_REGION = statement(
     {
         **STAGED,
-        **WEIGHTED,
-        "heads": "FROM staged QUALIFY row_number() OVER (PARTITION BY reference ORDER BY instance NULLS LAST) = 1",
-        "numbers": f"""
-            SELECT reference, question[2:] AS questioncode, {number("response")} AS value FROM earliest
-            WHERE question NOT IN {q.ANSWER_COLUMNS} AND NOT {blank("response")}
-            QUALIFY 2 * count(amount) OVER (PARTITION BY question) > count(*) OVER (PARTITION BY question)""",
-        "represented": f"""
-            SELECT reference, status, formtype, {SIZE_BAND} AS sizeband, rusic // 1000 AS division, a_weight
-            FROM weighted
-            WHERE {CLEAR} OR {BAD} AND (formtype = '0001' OR formtype = '0006' AND selectiontype = 'C')""",
-        "returned": f"""
-            SELECT reference, questioncode, formtype, sum(value) AS value
-            FROM numbers JOIN represented USING (reference) WHERE {CLEAR}
-            GROUP BY ALL HAVING count(numbers.value) = count(*)""",
-        "completed": """
-            SELECT asked.questioncode, u.formtype, a_weight, value,
-                   CASE WHEN value IS NOT NULL THEN NULL
-                        WHEN count(value) OVER industry >= 3 THEN avg(value) OVER industry
-                        WHEN count(value) OVER band >= 3 THEN avg(value) OVER band
-                        ELSE avg(value) OVER form END AS imputed
-            FROM (SELECT DISTINCT questioncode, formtype FROM returned) asked
-            JOIN represented u ON u.formtype IS NOT DISTINCT FROM asked.formtype
-            LEFT JOIN returned r ON r.reference = u.reference AND r.questioncode = asked.questioncode
-            WINDOW form AS (PARTITION BY asked.questioncode, u.formtype),
-                   band AS (PARTITION BY asked.questioncode, u.formtype, sizeband),
-                   industry AS (PARTITION BY asked.questioncode, u.formtype, sizeband, division)""",
+        "staged_sites": f"WITH frozen_responses AS (FROM staged) FROM ({SITE_WEIGHTS})",
+        **_COMPLETED,
+        "places": f"""
+            SELECT reference, itl, site_weight FROM staged_sites JOIN postcode_directory ON pcd2 = postcode
+            UNION ALL
+            SELECT reference, itl, 1 FROM heads ANTI JOIN staged_sites USING (reference)
+            LEFT JOIN postcode_directory ON pcd2 = {postcode("referencepostcode")}""",
+        "shares": " UNION ALL ".join(
+            f"""SELECT reference, '{level}' AS region_level, region_code, sum(site_weight) AS share
+                FROM (SELECT *, {lookup(level, "itl")} AS region_code FROM places) GROUP BY ALL"""
+            for level in ("itl2", "itl1")
+        ),
     },
-    """SELECT questioncode, formtype, count(value) AS answering_units, count(imputed) AS imputed_units,
-              sum(value * a_weight) AS returned_total, coalesce(sum(imputed * a_weight), 0) AS imputed_total,
-              returned_total + imputed_total AS estimated_total
-       FROM completed GROUP BY questioncode, formtype""",
+    f"""SELECT questioncode, region_level, region_code,
+               (SELECT min(label) FROM code_lookups WHERE mapper = region_level AND to_code = region_code)
+                   AS region_name,
+               {_totals("a_weight * share")}
+        FROM completed JOIN shares USING (reference) GROUP BY questioncode, region_level, region_code""",
+)
+
+_TAKEN_OVER = " + ".join(
+    f"coalesce(sum(a_weight) FILTER (served_by = '{name}') OVER {name}, 0) / count(value) OVER {name}"
+    for name in ("form", "band", "industry")
+)
+NEW_QUESTION_MICRODATA = statement(
+    _COMPLETED,
+    f"""SELECT reference, questioncode, formtype, CAST(sizeband AS VARCHAR) AS sizeband,
+               CAST(division AS VARCHAR) AS division, value AS amount, a_weight,
+               a_weight + {_TAKEN_OVER} AS answer_weight
+        FROM completed {_CLASSES} QUALIFY value IS NOT NULL""",
 )
