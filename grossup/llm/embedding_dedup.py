@@ -23,7 +23,7 @@ from grossup.llm.documents import attach
 from grossup.llm.hot_keys import look_up, with_group_measures
 from grossup.llm.proximity_graph import Edges, range_search, robust_prune, smallest_reachable
 from grossup.llm.vector_clusters import with_cells
-from grossup.llm.vectors import as_matrix, cosines, directions, is_finite
+from grossup.llm.vectors import Condensed, as_matrix, is_finite
 from grossup.operators.frames import aggregate, with_columns
 from grossup.sources.scratch import materialise, releasing_scratch
 
@@ -37,6 +37,9 @@ RANGE_SLACK = 0.05
 
 AUDITED_ROWS_PER_STEP = 256
 
+# Tasks pad vectors to the longest, but to no more than this many times the geometric mean of the lengths.
+MAX_PADDING = 4
+
 
 @dataclass(frozen=True)
 class GraphIndex:
@@ -70,7 +73,8 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, index: Graph
     the audited nodes were given; if no attempt reaches the least recall, the job stops.
 
     A vector that is null, empty or zero, or has a null or non-finite entry, links with nothing. Shorter vectors
-    are read as padded with zeros. Equal vectors, told by a 64-bit hash, are always linked, and so are repeated rows.
+    are read as padded with zeros, and a very long one is compared whole without making the others take more room.
+    Equal vectors, told by a 64-bit hash, are always linked, and so are repeated rows.
     A null id names no component. No rows give no rows. Other columns pass through, unless named like an output.
     """
     if not 0 < threshold <= 1:
@@ -104,7 +108,8 @@ def near_duplicate_vectors(rows: DataFrame, threshold: float = 0.9, index: Graph
 
 def _search_and_audit(keyed: DataFrame, threshold: float, index: GraphIndex) -> tuple[DataFrame, DataFrame, float]:
     """The nodes; some of each node's ``links`` with an ``other`` node of its component; and the recall."""
-    width = keyed.selectExpr("coalesce(max(size(vector)), 1)").first()[0]
+    padded = f"least(max(size(vector)), bigint(rint({MAX_PADDING} * exp(avg(ln(size(vector)))))))"
+    width = keyed.selectExpr(f"coalesce({padded}, 1) + 1").first()[0]
     nodes = _placed_nodes(keyed, width, threshold, index)
     cores = nodes.select("node", "copies", "core").dropna()
     cores = with_group_measures(cores, ["core"], "node", "members > 1", members="sum(copies)", other="min(node)")
@@ -175,7 +180,7 @@ def _united_lists(shards: Shards, width: int, index: GraphIndex) -> DataFrame:
         if vertices.num_rows < 2:
             return pa.table({})
         node, cells = vertices["node"].to_numpy(), _cells_of(vertices)
-        source, target = robust_prune(directions(as_matrix(vertices["vector"], width)), index.degree, index.alpha)
+        source, target = robust_prune(Condensed.of(vertices["vector"], width).directions(), index.degree, index.alpha)
         lists = []
         for cell in cells.T:
             shared = (cells[target] == cell[source, None]).any(axis=1) & (cell[source] >= 0)
@@ -196,8 +201,8 @@ def _searched(shards: Shards, lists: DataFrame, width: int, threshold: float, be
         is_vertex, is_query = shard["is_vertex"].to_numpy(), shard["is_query"].to_numpy()
         if not (is_vertex.any() and is_query.any()):
             return pa.table({})
-        node, copies, exact = shard["node"].to_numpy(), shard["copies"].to_numpy(), as_matrix(shard["vector"], width)
-        unit, own_vertex = directions(exact), np.where(is_vertex, np.cumsum(is_vertex) - 1, -1)
+        node, copies, exact = shard["node"].to_numpy(), shard["copies"].to_numpy(), Condensed.of(shard["vector"], width)
+        unit, own_vertex = exact.directions(), np.where(is_vertex, np.cumsum(is_vertex) - 1, -1)
         edges, floor = _edges_among(node[is_vertex], united), threshold - RANGE_SLACK
         found = range_search(unit[is_vertex], edges, unit[is_query], own_vertex[is_query], floor, beam)
 
@@ -231,9 +236,9 @@ def _counted_here(shard: pa.Table, pairs: Edges) -> Edges:
     return Edges(query[counts], vertex[counts])
 
 
-def _verified(pairs: Edges, vectors: np.ndarray, threshold: float) -> Edges:
+def _verified(pairs: Edges, vectors: Condensed, threshold: float) -> Edges:
     (sources, row), (targets, column) = (np.unique(ends, return_inverse=True) for ends in pairs)
-    linked = cosines(vectors[sources], vectors[targets])[row, column] >= threshold
+    linked = vectors.take(sources).linked(vectors.take(targets), threshold)[row, column]
     return Edges(pairs.source[linked], pairs.target[linked])
 
 
@@ -245,14 +250,14 @@ def _recall(nodes: DataFrame, links: DataFrame, width: int, threshold: float, au
     is_audited = F.pmod("node", max(nodes.count(), 1)) < audited_nodes
     audited = nodes.where(is_audited).select("node", "vector").limit(2 * audited_nodes).toArrow()
     context = nodes.sparkSession.sparkContext
-    shared = context.broadcast((audited["node"].to_numpy(), as_matrix(audited["vector"], width)))
+    shared = context.broadcast((audited["node"].to_numpy(), Condensed.of(audited["vector"], width)))
 
     def count_links(node: pa.Array, copies: pa.Array, vectors: pa.Array) -> tuple:
         probes, probe_vectors = shared.value
         totals = np.zeros(len(probes), np.int64)
         for first in range(0, len(node), AUDITED_ROWS_PER_STEP):
             step = slice(first, first + AUDITED_ROWS_PER_STEP)
-            probe, row = np.nonzero(cosines(probe_vectors, as_matrix(vectors[step], width)) >= threshold)
+            probe, row = np.nonzero(probe_vectors.linked(Condensed.of(vectors[step], width), threshold))
             np.add.at(totals, probe, copies[step].to_numpy()[row] * (probes[probe] != node[step].to_numpy()[row]))
         return probes[totals > 0], totals[totals > 0]
 

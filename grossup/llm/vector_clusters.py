@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from grossup.llm.batches import as_lists, with_computed
 from grossup.llm.hot_keys import look_up
-from grossup.llm.vectors import as_matrix, directions
+from grossup.llm.vectors import Condensed, directions
 from grossup.operators.frames import aggregate, with_columns
 from grossup.sources.scratch import materialise
 
@@ -36,6 +36,7 @@ def with_cells(points: DataFrame, count: int, width: int, threshold: float, size
     angle of its centroid, which by the triangle inequality are all linked with each other. A group of near
     copies large enough to crowd a cell draws the centroid to itself, and so becomes the core. Whatever is linked
     with a core lies near its centroid too, so core points join only the other cells that are close by.
+    A vector that is condensed to fit ``width`` seems nearer to its like than it is, and is in no core.
     """
     levels = max(math.ceil(math.log(count / size, BRANCHES)), 1)
     points = with_columns(points, nearest="array(struct(1F AS similarity, 0L AS cell))")
@@ -53,7 +54,7 @@ def with_cells(points: DataFrame, count: int, width: int, threshold: float, size
         points = materialise(placed, "placed_points")
 
     angle = math.acos(threshold)
-    in_core = f"nearest[0].similarity >= {math.cos(angle / 2) + ROUNDING_MARGIN}"
+    in_core = f"nearest[0].similarity >= {math.cos(angle / 2) + ROUNDING_MARGIN} AND size(vector) < {width}"
     close = f"filter(nearest, choice -> choice.similarity >= {math.cos(2 * angle)})"
     placement = {"cells": f"if({in_core}, {close}, nearest).cell", "core": f"if({in_core}, nearest[0].cell, NULL)"}
     return with_columns(points, placement).drop("nearest")
@@ -74,7 +75,7 @@ def _centroids(members: DataFrame, width: int, threshold: float) -> DataFrame:
     """A row for each cell, with the centroids of its branches."""
 
     def fit(sample: pa.Table) -> pa.Table:
-        vectors = directions(as_matrix(sample.sort_by("node")["vector"], width))
+        vectors = Condensed.of(sample.sort_by("node")["vector"], width).directions()
         fitted = fit_centroids(vectors, sample["branches"][0].as_py(), threshold)
         return sample.select(["cell", "pieces"]).slice(0, 1).append_column("centroids", [[fitted.tobytes()]])
 
@@ -83,7 +84,7 @@ def _centroids(members: DataFrame, width: int, threshold: float) -> DataFrame:
 
 
 def _nearest(vectors: pa.Array, width: int, centroids: bytes, cell: int, overlap: int) -> pa.Array:
-    similarity = directions(as_matrix(vectors, width)) @ np.frombuffer(centroids, np.float32).reshape(-1, width).T
+    similarity = Condensed.of(vectors, width).directions() @ np.frombuffer(centroids, np.float32).reshape(-1, width).T
     chosen = np.argsort(-similarity, axis=1)[:, :overlap]
     fields = [np.take_along_axis(similarity, chosen, axis=1).ravel(), cell * BRANCHES + chosen.ravel()]
     return as_lists(pa.StructArray.from_arrays(fields, ["similarity", "cell"]), np.full(*chosen.shape))

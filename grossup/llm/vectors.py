@@ -1,6 +1,7 @@
 """Embeddings: telling the usable ones in Spark, and holding a batch of them as a matrix in a task."""
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -40,3 +41,40 @@ def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The cosine of each row of ``left`` with each row of ``right``, in double precision."""
     left, right = rescaled(left), rescaled(right)
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+
+
+class Condensed(NamedTuple):
+    """Vectors of any lengths as one ``matrix``, whose last column stands for all further entries by their norm.
+
+    That keeps the cosine of two vectors unless both reach so far, and then can only raise it. Only such long
+    vectors are also held ``whole``, so that they cost no more than their own size.
+    """
+
+    matrix: np.ndarray
+    whole: np.ndarray
+
+    @classmethod
+    def of(cls, lists: pa.Array | pa.ChunkedArray, width: int) -> "Condensed":
+        long = np.flatnonzero(pc.list_value_length(lists).to_numpy() >= width)
+        matrix = as_matrix(pc.list_slice(lists, 0, width - 1) if len(long) else lists, width)
+        whole = np.empty(len(matrix), object)
+        for row in long:
+            whole[row] = rescaled(lists[row].values.to_numpy().astype(float)[None])[0]
+            matrix[row] = np.append(whole[row][: width - 1], np.linalg.norm(whole[row][width - 1 :]))
+        return cls(matrix, whole)
+
+    def take(self, rows: np.ndarray) -> "Condensed":
+        return Condensed(self.matrix[rows], self.whole[rows])
+
+    def directions(self) -> np.ndarray:
+        return directions(self.matrix)
+
+    def linked(self, others: "Condensed", threshold: float) -> np.ndarray:
+        """For each of these and each of the others, whether the whole vectors' cosine is ``threshold`` or more."""
+        near = cosines(self.matrix, others.matrix) >= threshold
+        for row in np.flatnonzero(self.matrix[:, -1]):
+            for column in np.flatnonzero(near[row] & (others.matrix[:, -1] > 0)):
+                ours, theirs = self.whole[row], others.whole[column]
+                product = ours[: len(theirs)] @ theirs[: len(ours)]
+                near[row, column] = product / (np.linalg.norm(ours) * np.linalg.norm(theirs)) >= threshold
+        return near

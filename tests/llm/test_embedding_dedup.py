@@ -131,6 +131,16 @@ def test_odd_vectors_ties_repeats_and_clashing_columns(spark):
     assert {row[name] for row in result for name in list(clashing)[:-1]} == {"theirs"}
 
 
+def test_very_long_vectors_are_compared_whole_and_widen_no_others(spark):
+    draw = np.random.default_rng(2)
+    short, tail = directions(draw.standard_normal((3000, 48))), directions(draw.standard_normal((1, 500_000)))[0]
+    # Three share a start, but one of them points the other way after it. The last is little more than its start.
+    long = [np.append(short[0], 2 * tail), np.append(short[0], 2.1 * tail[:-9]), np.append(short[0], -2 * tail)]
+    links, label, recall = found(spark, [*short, *long, np.append(short[1], 0.1 * tail)])
+    assert {no: label[no] for no in np.flatnonzero(links)} == {1: 1, 3000: 3000, 3001: 3000, 3003: 1}
+    assert (links.max(), recall) == (1, 1.0)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, [1.0]), (2, [-1.0])]])
 def test_tables_without_anything_to_link(spark, rows):
     result = in_order(near_duplicate_vectors(table(spark, SCHEMA, rows)), "vec_id")
