@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from grossup.errors import DataError
-from grossup.functions.sql import array_of, literal, quoted
+from grossup.functions.sql import literal, quoted
 from grossup.functions.text import is_blank, read_as, read_day_first_date, read_flag, read_integer, read_number
 from grossup.sources.files import Location
 
@@ -111,11 +111,13 @@ class InputSchema:
 
 def unreadable_cells(values: Mapping[str, str]) -> str:
     """An array of the ``column_name`` and ``text`` of each cell that isn't blank but whose value is null, by name."""
-    cells = [
-        f"if({value} IS NULL AND NOT {is_blank(_text(name))}, struct({literal(name)}, {_text(name)}), NULL)"
-        for name, value in sorted(values.items())
-    ]
-    return f"cast(array_compact({array_of(cells)}) AS {UNREADABLE_TYPE})"
+
+    def if_lost(name: str) -> str:
+        cell = f"struct({literal(name)} AS column_name, {_text(name)} AS text)"
+        return f"if({values[name]} IS NULL AND NOT {is_blank(_text(name))}, array({cell}), array())"
+
+    # Filtering one array would be interpreted, and would read every cell a second time.
+    return f"cast(concat({', '.join(map(if_lost, sorted(values))) or 'array()'}) AS {UNREADABLE_TYPE})"
 
 
 def _text(column: str) -> str:
