@@ -1,6 +1,7 @@
 """Files in and out. The awkward text and broken files are made up for the tests."""
 
 import csv
+import gzip
 import json
 from datetime import UTC, datetime
 from pathlib import Path
@@ -156,3 +157,20 @@ def test_faults_are_reported_and_stop_only_a_strict_run(spark, tmp_path):
     with pytest.raises(DataError, match="faults: 3 rows"):
         strict.reject("faults", spark.range(3))
     assert len(read_export(tmp_path / "files-2" / "2023_faults_24-10-01_v2.csv")) == 3
+
+
+@pytest.mark.parametrize("labels", [None, {"id": "Number"}])
+def test_only_exports_from_large_tables_are_compressed(spark, tmp_path, monkeypatch, labels):
+    rows = materialise(spark.range(3000, numPartitions=1).selectExpr("id", "'two\\nlines' AS text"))
+
+    def export(**chosen):
+        workspace = Workspace(spark, Settings(folder=str(tmp_path), **chosen))
+        (file,) = Path(workspace.export("rows", rows, labels=labels)).glob("part-*")
+        return file
+
+    plain = export()
+    monkeypatch.setattr("grossup.sources.workspace.PLAIN_EXPORT_BYTES", 1000)
+    packed = export()
+    assert (plain.suffix, packed.suffix, export(compress_large_exports=False).suffix) == (".csv", ".gz", ".csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert values(read_cells(spark, str(packed.parent))) == values(read_cells(spark, str(plain.parent)))
