@@ -10,12 +10,12 @@ from grossup.functions.codes import ROW_POSTCODE
 from grossup.functions.predicates import LONG, SHORT, UNIT_LEVEL, UNRETURNED
 from grossup.functions.sql import first_true
 from grossup.functions.text import snake_case, standard_formtype, standard_postcode
-from grossup.operators.frames import aggregate, join_null_safe, union_all, with_columns
+from grossup.operators.frames import aggregate, join_null_safe, join_sparse, union_all, with_columns
 from grossup.operators.lookups import add_local_area, add_regions
 from grossup.operators.units import from_head, head_rows, join_units
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.sources.scratch import materialise
-from grossup.sources.sizes import fill_cores
+from grossup.sources.sizes import fill_cores, set_apart
 
 CELLS = q.UNIT_COLUMNS + q.ANSWER_COLUMNS
 POSTCODE_CELLS = ("q601", "referencepostcode")
@@ -72,7 +72,7 @@ def overwrite_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def patch_cells(rows: DataFrame, patches: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Overwrite cells by key, leaving each row's whole ``patch``, if any, beside it."""
     keyed = patches.selectExpr(*ROW_KEY, "struct(*) AS patch")
-    return overwrite_cells(join_null_safe(rows, keyed, ROW_KEY, "left"), columns)
+    return overwrite_cells(join_sparse(rows, keyed, ROW_KEY), columns)
 
 
 def construct(responses: DataFrame, constructions: DataFrame, faults: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def construct(responses: DataFrame, constructions: DataFrame, faults: DataFrame)
 
 def _rows_to_patch(responses: DataFrame, patches: DataFrame) -> DataFrame:
     """Give every patch a row to land on: number unreturned forms, and copy a promoted form once per patch."""
-    promotions = aggregate(patches.where(PROMOTION), [UNIT], lines="count(*)")
+    promotions = set_apart(aggregate(patches.where(PROMOTION), [UNIT], lines="count(*)"), "promotions")
     first_line = f"CASE WHEN {UNRETURNED} AND {LONG} THEN 1 WHEN {UNRETURNED} AND {SHORT} THEN 0 END"
     unpromoted = fill_cores(join_units(responses, promotions, "anti"))
     others = with_columns(unpromoted, instance=f"coalesce(instance, {first_line})")

@@ -13,7 +13,7 @@ from grossup.plans.run import Run
 from grossup.plans.staging import MAIN_COLUMNS, latest_responses
 from grossup.settings import DEFAULTS, Settings
 from grossup.sources.scratch import materialise
-from grossup.sources.sizes import broadcast_if_small
+from grossup.sources.sizes import broadcast_if_small, set_apart
 
 # Analysts' own figures should add up exactly; this allows only for binary arithmetic.
 CONSTRUCTED_TOLERANCE = 1e-6
@@ -81,7 +81,7 @@ def with_zeros_filled(run: Run, responses: DataFrame, table: str = "zero_filled_
 
 def with_reference_list(run: Run, responses: DataFrame) -> DataFrame:
     """Move the listed units, reporting those that aren't in the data."""
-    units = lookups.units_to_move(run.inputs.flags("ref_list"))
+    units = set_apart(lookups.units_to_move(run.inputs.flags("ref_list")), "listed_units")
     run.workspace.reject("absent_listed_units", units.join(responses.select(q.UNIT).distinct(), q.UNIT, "anti"))
     return lookups.move_to_reference_list(responses, units)
 
