@@ -14,7 +14,7 @@ from grossup.operators.frames import aggregate, held, project, with_columns
 from grossup.operators.lookups import add_product_group
 from grossup.operators.units import first_answer, from_head, join_summary, summarise_units
 from grossup.questionnaire import ROW_KEY
-from grossup.sources.sizes import broadcast_if_small, fill_cores
+from grossup.sources.sizes import broadcast_if_small, fill_cores, set_apart
 
 # Unit columns that every line takes from its head row.
 HEAD_COLUMNS = tuple("period status formtype selectiontype cellnumber rusic employees referencepostcode".split())
@@ -106,7 +106,7 @@ def contradicted_no_activity(responses: DataFrame) -> DataFrame:
         responses, head=from_head(["formtype"]), answer=first_answer("q604"), has_detail=f"bool_or({is_.DETAIL})"
     )
     contradicted = units.where(f"head.formtype = '{q.LONG_FORM}' AND answer = 'No' AND has_detail")
-    return join_summary(responses, contradicted, "semi")
+    return join_summary(responses, set_apart(contradicted, "contradicted"), "semi")
 
 
 def fill_zeros(rows: DataFrame, columns: Sequence[str], where: str) -> DataFrame:

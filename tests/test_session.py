@@ -2,7 +2,7 @@
 
 import pytest
 
-from grossup.plans.run import once
+from grossup.plans.run import Run, once
 from grossup.session import together, tune, tuned_for_streaming
 
 SETTING = "spark.sql.codegen.hugeMethodLimit"
@@ -39,3 +39,12 @@ def test_a_shared_step_runs_once_whether_it_succeeds_or_fails(spark):
     with pytest.raises(KeyError):
         together(spark, *[lambda: steps.broken] * 4)
     assert calls == ["counted", "broken"]
+
+
+@pytest.mark.parametrize("chosen, codec", [(None, "zstd"), ("snappy", "snappy")])
+def test_stage_tables_are_compressed_with_zstd_unless_the_session_chooses(spark, tmp_path, chosen, codec):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    stored = Run(session, str(tmp_path)).workspace.resume("numbers", lambda: session.range(3))
+    assert {file.split(".")[-2] for file in stored.inputFiles()} == {codec}

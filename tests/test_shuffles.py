@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grossup.operators import corrections, staging
+from grossup.operators.imputation.prepare import contradicted_no_activity
 from grossup.sources import sizes
 from grossup.sources.scratch import materialise
 from tests.support import assert_same_rows, values
@@ -42,3 +43,10 @@ def test_only_patched_rows_are_shuffled(large):
     patched = corrections.patch_cells(large, patches, ["q601"])
     assert_same_rows(patched.drop("patch"), large.withColumn("q601", F.expr(f"if({chosen}, 'mended', q601)")))
     assert tasks(patched, "patch IS NULL") == 1
+
+
+def test_contradicted_forms_are_found_without_shuffling_all_rows(large, capsys):
+    found = contradicted_no_activity(large)
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert_same_rows(found, large.where("reference = 15"))
