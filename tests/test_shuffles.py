@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from grossup.operators import corrections, staging
 from grossup.operators.imputation.prepare import contradicted_no_activity
+from grossup.operators.units import join_units
 from grossup.sources import sizes
 from grossup.sources.scratch import materialise
 from tests.support import assert_same_rows, values
@@ -50,3 +51,18 @@ def test_contradicted_forms_are_found_without_shuffling_all_rows(large, capsys):
     found.explain()
     assert "SortMergeJoin" not in capsys.readouterr().out
     assert_same_rows(found, large.where("reference = 15"))
+
+
+def test_a_table_of_units_is_shuffled_once_to_meet_its_rows(large, capsys):
+    units = large.where("instance = 0").selectExpr("reference", "q601 AS address")
+    joined = join_units(large, units)
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert_same_rows(joined, large.join(units, "reference", "left"))
+
+
+def test_a_unit_with_only_high_instances_gets_no_row_as_a_non_responder(spark, at_scale):
+    pivoted = spark.sql("VALUES (1L, 500L), (2L, 0L), (4L, 70L) AS forms(reference, instance)")
+    units = spark.range(1, 4).selectExpr("id AS reference", "'asked' AS status")
+    expected = [(1, 500, "asked"), (2, 0, "asked"), (3, None, "asked"), (4, 70, None)]
+    assert values(staging.beside_units(pivoted, units)) == expected
