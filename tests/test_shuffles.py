@@ -66,3 +66,19 @@ def test_a_unit_with_only_high_instances_gets_no_row_as_a_non_responder(spark, a
     units = spark.range(1, 4).selectExpr("id AS reference", "'asked' AS status")
     expected = [(1, 500, "asked"), (2, 0, "asked"), (3, None, "asked"), (4, 70, None)]
     assert values(staging.beside_units(pivoted, units)) == expected
+
+
+@pytest.mark.parametrize("repeats, shuffles", [(3, 1), (2000, 2)])
+def test_answers_are_shuffled_once_unless_their_row_is_crowded(spark, capsys, monkeypatch, repeats, shuffles):
+    answers = spark.range(repeats).selectExpr(
+        "1L AS reference",
+        "0L AS instance",
+        "explode(array('211', '601', 'new')) AS questioncode",
+        "if(id = 0, NULL, string(5000 - id)) AS response",
+        "timestamp_seconds((id + 1) div 2) AS createddate",
+    )
+    monkeypatch.setattr(staging, "materialise", lambda rows, _: rows)
+    pivoted = staging.pivot_answers(answers, ["q211", "q305", "q601"], others="true")
+    pivoted.explain()
+    assert capsys.readouterr().out.count("Exchange") == shuffles
+    assert [tuple(form) for form in pivoted.collect()] == [(1, 0, 4998.0, None, "4998", {"new": "4998"})]
