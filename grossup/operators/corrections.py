@@ -15,7 +15,7 @@ from grossup.operators.lookups import add_local_area, add_regions
 from grossup.operators.units import from_head, head_rows, join_units
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.sources.scratch import materialise
-from grossup.sources.sizes import fill_cores, set_apart
+from grossup.sources.sizes import broadcast_only_if_small, fill_cores, set_apart
 
 CELLS = q.UNIT_COLUMNS + q.ANSWER_COLUMNS
 POSTCODE_CELLS = ("q601", "referencepostcode")
@@ -36,7 +36,8 @@ def count_repeats(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def mark_existing(lines: DataFrame, rows: DataFrame) -> DataFrame:
     """Add ``existing``, true where ``rows`` has the line's key and otherwise null."""
-    return join_null_safe(lines, rows.selectExpr(*ROW_KEY, "true AS existing"), ROW_KEY, "left")
+    keys = broadcast_only_if_small(rows.selectExpr(*ROW_KEY, "true AS existing"))
+    return join_null_safe(lines, keys, ROW_KEY, "left")
 
 
 def faulty_corrections(corrections: DataFrame, responses: DataFrame) -> DataFrame:

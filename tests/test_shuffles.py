@@ -8,7 +8,7 @@ from grossup.operators.imputation.prepare import contradicted_no_activity
 from grossup.operators.units import join_units
 from grossup.sources import sizes
 from grossup.sources.scratch import materialise
-from tests.support import assert_same_rows, values
+from tests.support import assert_same_rows, spark_settings, values
 
 
 @pytest.fixture
@@ -82,3 +82,12 @@ def test_answers_are_shuffled_once_unless_their_row_is_crowded(spark, capsys, mo
     pivoted.explain()
     assert capsys.readouterr().out.count("Exchange") == shuffles
     assert [tuple(form) for form in pivoted.collect()] == [(1, 0, 4998.0, None, "4998", {"new": "4998"})]
+
+
+def test_the_keys_of_a_large_table_are_not_broadcast_however_small_they_look_to_spark(spark, large, capsys):
+    lines = spark.sql("VALUES (1L, 0L), (1L, 2L), (NULL, 1L) AS lines(reference, instance)")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        marked = corrections.mark_existing(lines, large)
+        marked.explain()
+        assert "Broadcast" not in capsys.readouterr().out
+        assert values(marked) == [(1, 0, True), (1, 2, None), (None, 1, True)]
