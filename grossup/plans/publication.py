@@ -89,8 +89,11 @@ def export_archive(estimate: Estimate) -> DataFrame:
     return extract
 
 
-def export_merged_archive(estimate: Estimate) -> DataFrame:
+def export_merged_archive(estimate: Estimate, reused: bool = False) -> DataFrame:
+    """An extract that is ``reused`` after its export is stored, so that the sites are summed only once."""
     extract = extracts.archive(estimate.base, estimate.second_source, merge_sites=True)
+    if reused:
+        extract = materialise(extract, "merged_archive")
     estimate.run.workspace.report_rows("merged_archive", extract, control_total=total("q211"))
     return extract
 
@@ -167,7 +170,7 @@ def archive_extract(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def merged_archive_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The archive extract with each unit's sites summed, leaving one row per unit and product."""
-    return export_merged_archive(_for_extract(spark, data_dir, settings)).drop(*UNRETURNED_ARCHIVE_COLUMNS)
+    return export_merged_archive(_for_extract(spark, data_dir, settings), reused=True).drop(*UNRETURNED_ARCHIVE_COLUMNS)
 
 
 def national_accounts_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from grossup.operators import file_weights, zero_totals
 from grossup.operators.imputation.prepare import prepare_long_forms
 from grossup.plans.estimation import Estimate
+from grossup.plans.publication import merged_archive_extract
 from grossup.plans.quality import identity_violations
 from grossup.plans.run import Run
 from grossup.plans.staging import latest_responses, response_rate
@@ -60,3 +61,7 @@ def test_a_document_is_read_and_parsed_once(spark, tmp_path, plan, monkeypatch):
     (tmp_path / "empty.json").write_text('{"contributors": [], "responses": []}')
     snapshot.read_documents(spark, str(tmp_path))
     assert [(text.count("ReadSchema"), text.count("from_json(")) for text in plans] == [(1, 1)]
+
+
+def test_the_merged_archive_is_not_summed_again_after_its_export(spark, small_dir, plan):
+    assert "Aggregate" not in plan(merged_archive_extract(spark, small_dir))
