@@ -48,3 +48,13 @@ def test_stage_tables_are_compressed_with_zstd_unless_the_session_chooses(spark,
         session.conf.set("spark.sql.parquet.compression.codec", chosen)
     stored = Run(session, str(tmp_path)).workspace.resume("numbers", lambda: session.range(3))
     assert {file.split(".")[-2] for file in stored.inputFiles()} == {codec}
+
+
+def test_a_task_reads_a_bounded_share_of_a_large_input(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    # A made-up file of which only the size counts.
+    with (tmp_path / "large.txt").open("wb") as file:
+        file.truncate(64 << 20)
+    Run(session, str(tmp_path))
+    assert session.read.text(str(tmp_path / "large.txt")).rdd.getNumPartitions() == 4
