@@ -165,12 +165,11 @@ def test_only_exports_from_large_tables_are_compressed(spark, tmp_path, monkeypa
 
     def export(**chosen):
         workspace = Workspace(spark, Settings(folder=str(tmp_path), **chosen))
-        (file,) = Path(workspace.export("rows", rows, labels=labels)).glob("part-*")
-        return file
+        return sorted(Path(workspace.export("rows", rows, labels=labels)).glob("part-*"))
 
     plain = export()
     monkeypatch.setattr("grossup.sources.workspace.PLAIN_EXPORT_BYTES", 1000)
-    packed = export()
-    assert (plain.suffix, packed.suffix, export(compress_large_exports=False).suffix) == (".csv", ".gz", ".csv")
-    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
-    assert values(read_cells(spark, str(packed.parent))) == values(read_cells(spark, str(plain.parent)))
+    packed, kept_plain = export(), export(compress_large_exports=False)
+    assert [{file.suffix for file in files} for files in (plain, packed, kept_plain)] == [{".csv"}, {".gz"}, {".csv"}]
+    assert [gzip.decompress(file.read_bytes()) for file in packed] == [file.read_bytes() for file in plain]
+    assert values(read_cells(spark, str(packed[0].parent))) == values(read_cells(spark, str(plain[0].parent)))
