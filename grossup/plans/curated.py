@@ -41,11 +41,11 @@ MAPPED_COLUMNS = (
 
 
 def stage_rows(run: Run, columns: tuple[str, ...] = q.ANSWER_COLUMNS, by_year: bool = False) -> DataFrame:
-    """The latest snapshot as wide rows, under the canonical names for year and type."""
+    """The latest snapshot as wide rows, under the canonical names for year and type. Store them before reuse."""
     for name in ("contributors", "responses"):
         staging.require_one_spelling(run.inputs.raw(name), name)
     assemble = staging.assemble_by_year if by_year else staging.assemble_responses
-    rows = assemble(run.inputs["contributors"], run.inputs["responses"], columns)
+    rows = assemble(run.inputs["contributors"], run.inputs["responses"], columns, read_once=True)
     return staging.canonical_names(with_columns(rows.drop("survey"), period=PERIOD_YEAR))
 
 

@@ -8,7 +8,8 @@ from grossup.operators.imputation.prepare import contradicted_no_activity
 from grossup.operators.units import join_units
 from grossup.sources import sizes
 from grossup.sources.scratch import materialise
-from tests.support import assert_same_rows, spark_settings, values
+from tests.forms import answer, unit
+from tests.support import assert_same_rows, frame, spark_settings, values
 
 
 @pytest.fixture
@@ -91,3 +92,22 @@ def test_the_keys_of_a_large_table_are_not_broadcast_however_small_they_look_to_
         marked.explain()
         assert "Broadcast" not in capsys.readouterr().out
         assert values(marked) == [(1, 0, True), (1, 2, None), (None, 1, True)]
+
+
+def test_rows_that_are_read_once_are_widened_after_their_last_shuffle(spark, at_scale, capsys):
+    contributors = frame(spark, "contributors", [unit(1), unit(1), unit(2), unit(3)])
+    answers = [answer(1, 0, 211, "9", day=5), answer(1, 0, 211, "4", day=2), answer(1, 0, 211, None)]
+    answers += [answer(2, 500, 211, "n/a"), answer(2, 500, 211, "1", day=2), answer(3, None, 211, "2")]
+    answers += [answer(4, 70, 9001, "new"), answer(4, 70, 601, ""), *[answer(1, 1, 201, "7.0")] * 1001]
+    responses, columns = frame(spark, "responses", answers), ["q201", "q211", "q601"]
+    rows = staging.assemble_responses(contributors, responses, columns, keep_others=True, read_once=True)
+    rows.explain()
+    _, before_last_shuffle = capsys.readouterr().out.split("Exchange", 1)
+    assert "q211" not in before_last_shuffle
+    assert values(rows, "reference", "instance", "status", *columns, "other_answers") == [
+        (1, 0, "Clear", None, 4.0, None, []),
+        (1, 1, "Clear", 7, None, None, []),
+        (2, 500, "Clear", None, None, None, []),
+        (3, None, "Clear", None, None, None, None),
+        (4, 70, None, None, None, "", [("9001", "new")]),
+    ]
