@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from grossup import questionnaire as q
 from grossup.functions import predicates as is_
@@ -13,8 +14,9 @@ from grossup.functions.text import standard_postcode
 from grossup.operators.frames import aggregate, held, project, with_columns
 from grossup.operators.lookups import add_product_group
 from grossup.operators.units import first_answer, from_head, join_summary, summarise_units
-from grossup.questionnaire import ROW_KEY
-from grossup.sources.sizes import broadcast_if_small, fill_cores, set_apart
+from grossup.questionnaire import ROW_KEY, UNIT
+from grossup.sources.scratch import materialise
+from grossup.sources.sizes import broadcast_if_small, fill_cores, is_small, set_apart
 
 # Unit columns that every line takes from its head row.
 HEAD_COLUMNS = tuple("period status formtype selectiontype cellnumber rusic employees referencepostcode".split())
@@ -146,6 +148,16 @@ def _with_product_group(rows: DataFrame, code_lookups: DataFrame) -> DataFrame:
     return rows if held(rows, PRODUCT_GROUP) else add_product_group(rows, code_lookups)
 
 
+def _possibly_long(responses: DataFrame) -> DataFrame:
+    """At least the units that have a long row, each with all its rows. Most units have none, and need not move."""
+    if is_small(responses):
+        return responses
+    units = aggregate(responses, [UNIT], is_mixed=f"bool_or({is_.LONG}) AND bool_or(NOT {is_.LONG})")
+    if not is_small(mixed := materialise(units.where("is_mixed"), "mixed_units")):
+        return responses
+    return responses.join(F.broadcast(mixed), UNIT, "left").where(f"{is_.LONG} OR is_mixed").drop("is_mixed")
+
+
 def prepare_long_forms(
     responses: DataFrame, code_lookups: DataFrame, trims: DataFrame | None, survey_type: str = q.BUSINESS
 ) -> DataFrame:
@@ -156,7 +168,7 @@ def prepare_long_forms(
     """
     needed = [*ROW_KEY, *q.UNIT_COLUMNS, *q.questions(200, 201, 202, 211, 601, 602, 604), *q.STAFF_QUESTIONS]
     packed = project(
-        with_construction_flags(responses),
+        with_construction_flags(_possibly_long(responses)),
         [*needed, *held(responses, PRODUCT_GROUP), *CONSTRUCTION_FLAGS, "money"],
         q601=standard_postcode("q601"),
         money=array_of(q.MONEY_COLUMNS),

@@ -4,9 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from grossup.operators import corrections, staging
+from grossup.operators.frames import with_columns
+from grossup.operators.imputation import prepare, ratios
 from grossup.operators.imputation.prepare import contradicted_no_activity
 from grossup.operators.units import join_units
 from grossup.sources import sizes
+from grossup.sources.schemas import TABLES, conform
 from grossup.sources.scratch import materialise
 from tests.forms import answer, unit
 from tests.support import assert_same_rows, frame, spark_settings, values
@@ -111,3 +114,24 @@ def test_rows_that_are_read_once_are_widened_after_their_last_shuffle(spark, at_
         (3, None, "Clear", None, None, None, None),
         (4, 70, None, None, None, "", [("9001", "new")]),
     ]
+
+
+def test_only_units_with_a_long_row_are_summarised_as_long_forms(spark, large, monkeypatch):
+    is_long = "reference = 1 OR (reference = 2 AND instance = 0) OR (reference = 3 AND instance = 1)"
+    frozen = conform(with_columns(large, formtype=f"if({is_long}, '0001', '0006')"), TABLES["frozen_responses"])
+    seen, summarise = [], prepare.summarise_units
+    monkeypatch.setattr(prepare, "summarise_units", lambda rows, **facts: seen.append(rows) or summarise(rows, **facts))
+    lines = prepare.prepare_long_forms(frozen, frame(spark, "code_lookups", []), None)
+    assert [rows.count() for rows in seen] == [6]
+    assert values(lines, "reference", "instance") == [(1, 0), (1, 1), (2, 0), (2, 1)]
+
+
+def test_repeats_are_removed_only_from_the_history_that_is_carried(large, capsys):
+    backdata = conform(with_columns(large.union(large), imp_marker="'R'", q211="5D"), TABLES["backdata"])
+    form = with_columns(conform(large, TABLES["frozen_responses"]).where("reference = 5"), status="'Form sent out'")
+    lines = with_columns(form, pg_numeric="1L", imp_class="'C_A'", imp_marker="'no_imputation'", manual_trim="false")
+    carried = ratios.carry_forward(materialise(ratios.units_to_carry(lines, backdata)), backdata, values=["q211"])
+    carried.explain()
+    _, before_join = capsys.readouterr().out.split("Join", 1)
+    assert "Aggregate" not in before_join
+    assert values(carried, "reference", "instance", "q211") == [(5, 0, 5.0), (5, 1, 5.0)]
