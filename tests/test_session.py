@@ -1,5 +1,6 @@
 """Session settings, and work that several threads share."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from grossup.plans.run import Run, once
@@ -58,3 +59,11 @@ def test_a_task_reads_a_bounded_share_of_a_large_input(spark, tmp_path):
         file.truncate(64 << 20)
     Run(session, str(tmp_path))
     assert session.read.text(str(tmp_path / "large.txt")).rdd.getNumPartitions() == 4
+
+
+def test_amounts_that_seldom_repeat_get_no_large_dictionary(spark, tmp_path):
+    session = spark.newSession()
+    amounts = session.range(300_000, numPartitions=1).selectExpr("if(id % 4 = 0, rand(1), 0D) AS amount")
+    (file,) = Run(session, str(tmp_path)).workspace.resume("amounts", lambda: amounts).inputFiles()
+    column = pq.read_metadata(file).row_group(0).column(0)
+    assert column.data_page_offset < 100_000

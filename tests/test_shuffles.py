@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grossup.operators import corrections, staging
-from grossup.operators.frames import with_columns
+from grossup.operators.frames import join_spread, with_columns
 from grossup.operators.imputation import prepare, ratios
 from grossup.operators.imputation.prepare import contradicted_no_activity
 from grossup.operators.units import join_units
@@ -135,3 +135,15 @@ def test_repeats_are_removed_only_from_the_history_that_is_carried(large, capsys
     _, before_join = capsys.readouterr().out.split("Join", 1)
     assert "Aggregate" not in before_join
     assert values(carried, "reference", "instance", "q211") == [(5, 0, 5.0), (5, 1, 5.0)]
+
+
+@pytest.mark.parametrize("how, crowded", [("inner", "code = 'hot'"), ("left", "code IS NULL")])
+def test_a_spread_join_shuffles_each_side_once_and_still_splits_crowded_keys(large, capsys, how, crowded):
+    code = "CASE WHEN reference < 700 THEN NULL WHEN reference < 2000 THEN 'hot' ELSE q601 END AS code"
+    rows = large.selectExpr("reference", "instance", code)
+    table = large.where("reference < 2900").selectExpr("if(reference = 1, 'hot', q601) AS code", "instance AS area")
+    joined = join_spread(rows, table, ["code"], ["reference", "instance"], how)
+    joined.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    assert_same_rows(joined, rows.join(table, "code", how))
+    assert tasks(joined, crowded) == 8
