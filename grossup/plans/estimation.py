@@ -214,6 +214,22 @@ class PublishedEstimate(Estimate):
         return super()._impute().where(any_of(sites.LONG_LINE, all_of(is_.USABLE, is_.PUBLISHED)))
 
 
+class LongFormEstimate(PublishedEstimate):
+    """An estimate for jobs that want only the published rows of long forms.
+
+    Short lines are far more numerous, and are left out before they are stored, located and weighted. The rest is kept
+    under a name of its own, so that no other job takes it for all published rows. Those are reused if they are stored.
+    """
+
+    def _impute(self) -> DataFrame:
+        return super()._impute().where(is_.LONG)
+
+    def _stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        if name == "publishable" and not self.run.workspace.stage_table(name).exists():
+            return self.run.workspace.resume("publishable_long_forms", build)
+        return super()._stage(name, build)
+
+
 def report_questions(run: Run, ranked: DataFrame) -> None:
     """Report each question's eligible and flagged values, naming the questions that have none."""
     counts = outliers.question_counts(ranked, run.settings.clips).collect()

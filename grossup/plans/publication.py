@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from grossup import questionnaire as q
 from grossup.functions.measures import total
 from grossup.operators import extracts, lookups, tables
-from grossup.plans.estimation import Estimate, PublishedEstimate
+from grossup.plans.estimation import Estimate, LongFormEstimate, PublishedEstimate
 from grossup.plans.imputation import FINER_FUNDING
 from grossup.plans.run import Run
 from grossup.settings import DEFAULTS, Settings
@@ -104,9 +104,11 @@ def export_national_accounts(estimate: Estimate) -> DataFrame:
     return extract
 
 
-def _for_extract(spark: SparkSession, data_dir: str, settings: Settings) -> Estimate:
+def _for_extract(
+    spark: SparkSession, data_dir: str, settings: Settings, kind: type[Estimate] = PublishedEstimate
+) -> Estimate:
     """An extract is both exported and returned, so what it reads is stored."""
-    estimate = PublishedEstimate(Run(spark, data_dir, settings), keep=["publishable", "second_source"])
+    estimate = kind(Run(spark, data_dir, settings), keep=["publishable", "second_source"])
     estimate.run.together(lambda: estimate.publishable, lambda: estimate.second_source)
     return estimate
 
@@ -148,7 +150,7 @@ def short_form_extract(spark: SparkSession, data_dir: str, settings: Settings =
 
 def long_form_extract(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weighted product-by-site rows of long forms, together with Northern Ireland's."""
-    return export_long_form(_for_extract(spark, data_dir, settings))
+    return export_long_form(_for_extract(spark, data_dir, settings, LongFormEstimate))
 
 
 def disclosure_microdata(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -9,8 +9,9 @@ from grossup.plans.freezing import freeze_snapshot, refreeze_reviewed_changes
 from grossup.plans.full_run import business_estimate
 from grossup.plans.imputation import impute_business
 from grossup.plans.mapping import map_responses
+from grossup.plans.publication import disclosure_microdata, long_form_extract
 from grossup.sources.files import Location
-from tests.forms import LOOKUPS, answer, long_form, numbered, row, unit
+from tests.forms import LOOKUPS, answer, long_form, numbered, row, short_form, unit
 from tests.support import values, write_inputs
 
 
@@ -70,3 +71,14 @@ def test_a_version_number_taken_by_another_job_or_review_is_refused(spark, tmp_p
     (tmp_path / "deletions.csv").touch()
     with pytest.raises(TableExistsError, match="another deletions.csv"):
         refreeze_reviewed_changes(spark, data_dir, from_files)
+
+
+def test_the_long_form_extract_stores_no_short_lines_and_costs_other_extracts_none(spark, tmp_path):
+    forms = [*long_form(1, {"q211": 100.0, "q601": "AB1 2CD"}), short_form(2, q701=30.0)]
+    data_dir = write_inputs(tmp_path / "in", frozen_responses=forms, **LOOKUPS)
+    settings = Settings(folder=str(tmp_path / "out"), use_second_source=False)
+    extract = long_form_extract(spark, data_dir, settings)
+    assert values(extract, "reference", "q211") == [(1, 100.0)]
+    assert values(spark.read.parquet(*extract.inputFiles()), "reference") == [(1,)]
+    assert values(disclosure_microdata(spark, data_dir, settings), "reference", "q211") == [(1, 100.0), (2, 30.0)]
+    assert values(long_form_extract(spark, data_dir, settings)) == values(extract)
