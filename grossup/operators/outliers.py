@@ -15,7 +15,7 @@ from grossup.operators.frames import aggregate, first_per_key, with_columns
 from grossup.operators.ranking import rank_within
 from grossup.questionnaire import ROW_KEY, UNIT
 from grossup.settings import Clips
-from grossup.sources.sizes import broadcast_if_small
+from grossup.sources.sizes import broadcast_if_small, set_apart
 
 QUESTION_FLAGS = {question: f"{question}_outlier" for question in q.SHORT_FORM_QUESTIONS}
 
@@ -47,7 +47,7 @@ def flag_units(units: DataFrame, ranked: DataFrame, clips: Clips) -> DataFrame:
         {flag: f"bool_or(variable = '{question}')" for question, flag in QUESTION_FLAGS.items()},
         auto_outlier="bool_or(true)",
     )
-    flagged = units.join(broadcast_if_small(clipped), UNIT, "left")
+    flagged = units.join(broadcast_if_small(set_apart(clipped, "clipped_units")), UNIT, "left")
     return flagged.fillna(False, [*QUESTION_FLAGS.values(), "auto_outlier"])
 
 

@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from grossup.operators import corrections, staging
+from grossup.operators import corrections, outliers, staging
 from grossup.operators.frames import join_spread, with_columns
 from grossup.operators.imputation import prepare, ratios
 from grossup.operators.imputation.prepare import contradicted_no_activity
 from grossup.operators.units import join_units
+from grossup.settings import Clips
 from grossup.sources import sizes
 from grossup.sources.schemas import TABLES, conform
 from grossup.sources.scratch import materialise
@@ -147,3 +148,12 @@ def test_a_spread_join_shuffles_each_side_once_and_still_splits_crowded_keys(lar
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
     assert_same_rows(joined, rows.join(table, "code", how))
     assert tasks(joined, crowded) == 8
+
+
+def test_units_are_flagged_as_outliers_without_being_shuffled(large, capsys):
+    units = large.where("instance = 0")
+    ranked = units.selectExpr("reference", "'q701' AS variable", "reference AS value_rank", "2999L AS eligible_count")
+    flagged = outliers.flag_units(units, ranked, Clips(0.001, 0))
+    assert values(flagged.where("auto_outlier"), "reference") == [(2997,), (2998,), (2999,)]
+    flagged.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
