@@ -159,19 +159,24 @@ def _possibly_long(responses: DataFrame) -> DataFrame:
 
 
 def prepare_long_forms(
-    responses: DataFrame, code_lookups: DataFrame, trims: DataFrame | None, survey_type: str = q.BUSINESS
+    responses: DataFrame,
+    code_lookups: DataFrame,
+    trims: DataFrame | None,
+    survey_type: str = q.BUSINESS,
+    values: Sequence[str] = q.VALUE_COLUMNS,
 ) -> DataFrame:
-    """One survey's long forms as lines with a class, a marker, staff and money.
+    """One survey's long forms as lines with a class, a marker, and the staff and money named in ``values``.
 
     Businesses are classed by civil or defence and product. Non-profits count as civil and are
     classed by area. The money travels as one array, so that the joins copy narrow rows.
     """
     needed = [*ROW_KEY, *q.UNIT_COLUMNS, *q.questions(200, 201, 202, 211, 601, 602, 604), *q.STAFF_QUESTIONS]
+    money = [name for name in q.MONEY_COLUMNS if name in values]
     packed = project(
         with_construction_flags(_possibly_long(responses)),
         [*needed, *held(responses, PRODUCT_GROUP), *CONSTRUCTION_FLAGS, "money"],
         q601=standard_postcode("q601"),
-        money=array_of(q.MONEY_COLUMNS),
+        money=array_of(money),
     )
     rows = long_forms(_with_product_group(packed, code_lookups)).where(is_.POPULATIONS[survey_type])
     lines = apportion_staff(mark_manual_trims(repair_no_activity(rows), trims))
@@ -181,10 +186,10 @@ def prepare_long_forms(
     answered = all_of(is_.CLEAR, is_.DETAIL, f"NOT {is_.POSTCODE_ONLY}")
     return project(
         with_columns(lines, empty_box=f"if({answered}, 0D, NULL)"),
-        [*DESCRIPTION, "manual_trim", *q.VALUE_COLUMNS],
+        [*DESCRIPTION, "manual_trim", *(name for name in q.VALUE_COLUMNS if name in values)],
         imp_class=BUSINESS_CLASS if survey_type == q.BUSINESS else NONPROFIT_CLASS,
         imp_marker=MARKER,
-        **{name: f"coalesce(money[{index}], empty_box)" for index, name in enumerate(q.MONEY_COLUMNS)},
+        **{name: f"coalesce(money[{index}], empty_box)" for index, name in enumerate(money)},
         **{name: f"coalesce({name}, empty_box)" for name in q.STAFF_COLUMNS},
     )
 

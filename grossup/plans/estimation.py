@@ -60,9 +60,15 @@ class Estimate:
     def staged(self) -> DataFrame:
         """The frozen or the latest responses, as they came."""
         if self.settings.from_snapshot:
-            return self._stage("staged", lambda: latest_responses(self.run))
+            return self._stage("staged", lambda: latest_responses(self.run).drop(*self._unread_money()))
         return self.run.frozen
 
+    def _unread_money(self) -> set[str]:
+        """The breakdowns that no kept stage, correction or estimated value needs. Salaries always apportion staff."""
+        if self._keep or self.settings.constructions or self.settings.fill_zeros:
+            return set()
+        return set(q.MONEY_COLUMNS).difference(self._values, ["q202"])
+
     @once
     def responses(self) -> DataFrame:
         """The responses after the corrections that are switched on."""

@@ -68,7 +68,8 @@ class Imputation:
     def long_lines(self) -> DataFrame:
         """Long forms before imputation."""
         code_lookups, trims = self.run.inputs["code_lookups"], self.run.flags("trim")
-        return self._store(prepare.prepare_long_forms(self.responses, code_lookups, trims, self.settings.survey_type))
+        lines = prepare.prepare_long_forms(self.responses, code_lookups, trims, self.settings.survey_type, self.values)
+        return self._store(lines)
 
     @once
     def short_lines(self) -> DataFrame:

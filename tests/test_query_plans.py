@@ -14,6 +14,8 @@ from grossup.plans.run import Run
 from grossup.plans.staging import latest_responses, response_rate
 from grossup.settings import Settings
 from grossup.sources import snapshot
+from tests.forms import answer, unit
+from tests.support import write_inputs
 
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "SinglePartition", "Window")
 
@@ -65,3 +67,11 @@ def test_a_document_is_read_and_parsed_once(spark, tmp_path, plan, monkeypatch):
 
 def test_the_merged_archive_is_not_summed_again_after_its_export(spark, small_dir, plan):
     assert "Aggregate" not in plan(merged_archive_extract(spark, small_dir))
+
+
+@pytest.mark.parametrize("keep, fill_zeros, stored", [((), False, False), (["staged"], False, True), ((), True, True)])
+def test_breakdowns_are_staged_only_if_an_estimate_may_read_them(spark, tmp_path, keep, fill_zeros, stored):
+    data_dir = write_inputs(tmp_path, contributors=[unit(1)], responses=[answer(1, 1, 211, "5")])
+    staged = Estimate(Run(spark, data_dir, Settings(from_snapshot=True, fill_zeros=fill_zeros)), ["q211"], keep).staged
+    assert ("q250" in spark.read.parquet(*staged.inputFiles()).columns) == stored
+    assert values(staged, "q202", "q211") == [(None, 5.0)]

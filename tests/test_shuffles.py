@@ -12,7 +12,7 @@ from grossup.settings import Clips
 from grossup.sources import sizes
 from grossup.sources.schemas import TABLES, conform
 from grossup.sources.scratch import materialise
-from tests.forms import answer, unit
+from tests.forms import POSTCODES, answer, long_form, unit
 from tests.support import assert_same_rows, frame, spark_settings, values
 
 
@@ -157,3 +157,24 @@ def test_units_are_flagged_as_outliers_without_being_shuffled(large, capsys):
     assert values(flagged.where("auto_outlier"), "reference") == [(2997,), (2998,), (2999,)]
     flagged.explain()
     assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_a_large_directory_checks_postcodes_without_a_shuffle_of_wide_rows(spark, large, capsys):
+    directory = large.selectExpr("q601 AS pcd2").union(frame(spark, "postcode_directory", POSTCODES).select("pcd2"))
+    units = [unit(1), unit(2, referencepostcode="zz99zz"), unit(3, referencepostcode=None)]
+    answers = [answer(1, no, 601, text) for no, text in enumerate([None, "ab12cd", "ZZ9 9ZZ", "", "far too long"])]
+    snapshot = frame(spark, "contributors", units), frame(spark, "responses", answers)
+    shown = ("reference", "instance", "q211", "postcodes_harmonised")
+    staged = staging.stage_responses(*snapshot, directory).select(*shown)
+    staged.explain()
+    _, before_last_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning", 1)
+    assert "q211" not in before_last_shuffle
+    assert [postcode for *_, postcode in values(staged)] == ["HO1  1ME", "AB1  2CD", None, None, None, None, None]
+
+
+def test_long_forms_carry_only_the_money_that_is_asked_for(spark, capsys):
+    frozen = materialise(frame(spark, "frozen_responses", long_form(1, {"q211": 100.0, "q250": 3.0})))
+    lines = prepare.prepare_long_forms(frozen, frame(spark, "code_lookups", []), None, values=["q211"])
+    lines.explain("formatted")
+    assert "q250" not in capsys.readouterr().out
+    assert values(lines, "instance", "q211") == [(0, None), (1, 100.0)]
