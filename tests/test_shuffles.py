@@ -117,6 +117,17 @@ def test_rows_that_are_read_once_are_widened_after_their_last_shuffle(spark, at_
     ]
 
 
+def test_answers_that_are_read_once_reach_their_units_in_one_shuffle(spark, at_scale, capsys):
+    contributors = frame(spark, "contributors", [unit(1), unit(2)])
+    responses = frame(spark, "responses", [answer(1, no, 211, "5") for no in range(6400)])
+    rows = staging.assemble_responses(contributors, responses, ["q211"], read_once=True)
+    rows.explain()
+    answers_side, _ = capsys.readouterr().out.split("Scan", 1)
+    assert "collect_list" in answers_side and answers_side.count("Exchange") == 1
+    assert values(rows, "reference", "instance", "q211") == [*((1, no, 5.0) for no in range(6400)), (2, None, None)]
+    assert tasks(rows, "reference = 1") == 8
+
+
 def test_only_units_with_a_long_row_are_summarised_as_long_forms(spark, large, monkeypatch):
     is_long = "reference = 1 OR (reference = 2 AND instance = 0) OR (reference = 3 AND instance = 1)"
     frozen = conform(with_columns(large, formtype=f"if({is_long}, '0001', '0006')"), TABLES["frozen_responses"])

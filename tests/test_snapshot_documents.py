@@ -42,6 +42,27 @@ def test_documents_are_staged_together_and_every_record_is_accounted_for(spark,
     assert counts.items() <= reported(tmp_path, "records_by_file").items()
 
 
+def test_records_are_counted_without_a_shuffle_of_the_staged_rows(spark, tmp_path, at_scale, capsys):
+    units = [*[unit(1)] * 3, unit(2), unit(2), unit(2, status="Check needed"), unit(3), unit(None)]
+    answers = [*[answer(1, 0, 211, "5")] * 1001, answer(1, 0, 999, None), answer(1, 500, 211, "6")]
+    answers += [answer(2, 0, 211, "7"), answer(3, None, 211, "8"), *[answer(None, 1, 211, "9")] * 2]
+    (tmp_path / "snapshot").mkdir()
+    (tmp_path / "snapshot/all.json").write_text(json.dumps({"contributors": units, "responses": answers}, default=str))
+
+    result = stage_documents(spark, str(tmp_path), Settings(folder=str(tmp_path), check_postcodes=False))
+    assert values(result, "reference", "instance", "status", "q211", "response_records", "contributor_records") == [
+        (1, 0, "Clear", 5.0, 1002, 3),
+        (1, 500, "Clear", 6.0, 1, 3),
+        (2, 0, "Check needed", 7.0, 1, 3),
+        (2, 0, "Clear", 7.0, 1, 3),
+        (3, None, "Clear", None, 0, 1),
+        (None, 1, None, 9.0, 2, 0),
+        (None, None, "Clear", None, 0, 0),
+    ]
+    result.explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
 def test_an_unreadable_field_is_named_with_its_file_and_place(spark, tmp_path):
     answers = [answer(1, 0, 211, "n/a"), answer(1, "first", 211, "4")]
     document = {"contributors": [unit(1, employment="n/a", rusic=" ")], "responses": answers}
