@@ -1,5 +1,7 @@
 """Steps that concern few rows of a large table leave the others where they are. The rows are made up."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -128,6 +130,37 @@ def test_answers_that_are_read_once_reach_their_units_in_one_shuffle(spark, at_s
     assert tasks(rows, "reference = 1") == 8
 
 
+@pytest.mark.parametrize(
+    "stage",
+    [
+        lambda contributors, responses: staging.assemble_responses(contributors, responses, ["q211"], True, True),
+        lambda contributors, responses: staging.assemble_responses(contributors, responses, ["q211"], True),
+        lambda _, responses: staging.pivot_answers(responses, ["q211"], others="true"),
+    ],
+    ids=["read once", "stored pivot", "pivot alone"],
+)
+def test_a_task_stages_no_more_when_answers_grow_in_number_or_length(spark, at_scale, monkeypatch, stage):
+    monkeypatch.setattr(sizes, "BYTES_PER_SORT", 40_000, raising=False)
+    monkeypatch.setattr(staging, "materialise", lambda rows, _: rows)
+
+    def most_rows_in_a_task(units: int, length: int) -> int:
+        responses = spark.range(units).selectExpr(
+            "id AS reference",
+            "id % 3 AS instance",
+            "'new' AS questioncode",
+            f"repeat('x', {length}) AS response",
+            "timestamp_seconds(0) AS createddate",
+        )
+        rows = stage(frame(spark, "contributors", [unit(1)]), responses)
+        placed = values(rows.selectExpr("reference", "length(other_answers.new)", "spark_partition_id()"))
+        assert [row[:2] for row in placed] == [(reference, length) for reference in range(units)]
+        return max(Counter(task for *_, task in placed).values())
+
+    usual = most_rows_in_a_task(2000, 100)
+    assert most_rows_in_a_task(8000, 100) < 1.5 * usual
+    assert most_rows_in_a_task(2000, 600) < usual / 2
+
+
 def test_only_units_with_a_long_row_are_summarised_as_long_forms(spark, large, monkeypatch):
     is_long = "reference = 1 OR (reference = 2 AND instance = 0) OR (reference = 3 AND instance = 1)"
     frozen = conform(with_columns(large, formtype=f"if({is_long}, '0001', '0006')"), TABLES["frozen_responses"])
